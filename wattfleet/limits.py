@@ -1,0 +1,29 @@
+"""Size limits that choose between a direct plan and a split one. They never change a result.
+
+Each can be overridden with the Spark setting of the same name.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+
+class Limit(NamedTuple):
+    setting: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        value = int(spark.conf.get(self.setting, str(self.default)))
+        if value < 1:
+            raise ValueError(f"{self.setting} must be positive, not {value}")
+        return value
+
+
+# Most rows of one group that a single task sorts or holds. A day logged every second and loaded twice fits.
+GROUP_ROWS = Limit("spark.wattfleet.groupRows", 250_000)
+
+# Most rows of a narrow lookup table that is broadcast.
+BROADCAST_ROWS = Limit("spark.wattfleet.broadcastRows", 500_000)
+
+# Rows per micro-batch when a table is replayed through a stream that depends on arrival order.
+REPLAY_ROWS = Limit("spark.wattfleet.replayRows", 2_000_000)

@@ -1,0 +1,128 @@
+"""The Fourier transform of series that are too long for one task, for any length.
+
+Bluestein's identity turns a transform of length n into a circular convolution with a chirp, whose length may be a
+power of two. That length is laid out as a matrix, so by the four-step method (Bailey, 1990) a transform needs only
+short transforms down the columns and along the rows:
+
+1. Each task takes a slab of columns, and transforms signal and chirp down them.
+2. Each task takes a band of rows, finishes both transforms, multiplies them, and starts the inverse.
+3. Each task takes a slab of columns again, and finishes the inverse.
+
+Between the steps the matrix is transposed by a shuffle of rectangular tiles.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from wattfleet.limits import GROUP_ROWS
+
+_KEY = ("meter_id", "n", "part")
+_TILES = "meter_id STRING, n BIGINT, part BIGINT, sender BIGINT, tile BINARY"
+
+
+class _Matrix(NamedTuple):
+    """The layout for a series of length ``n``. Place p is in row ``p // columns`` and column ``p % columns``."""
+
+    n: int
+    rows: int
+    columns: int
+    parts: int
+
+    @classmethod
+    def for_length(cls, n: int, part_bits: int) -> _Matrix:
+        bits = (2 * n - 1).bit_length()
+        row_bits = bits // 2
+        return cls(n, 1 << row_bits, 1 << (bits - row_bits), 1 << min(max(bits - part_bits, 0), row_bits))
+
+    @staticmethod
+    def slab_sql(part_bits: int) -> str:
+        """SQL for the slab that holds ``place``, in the layout that ``for_length`` chooses."""
+        bits = "length(bin(2 * n - 1))"
+        row_bits = f"shiftright({bits}, 1)"
+        part_count_bits = f"least(greatest({bits} - {part_bits}, 0), {row_bits})"
+        return f"shiftright(place % shiftleft(1L, {bits} - {row_bits}), {bits} - {row_bits} - {part_count_bits})"
+
+    @property
+    def size(self) -> int:
+        return self.rows * self.columns
+
+    def share(self, length: int, part: int) -> np.ndarray:
+        """The row or column numbers that belong to one part."""
+        return np.arange(length // self.parts) + part * (length // self.parts)
+
+    def places_in_slab(self, slab: int) -> np.ndarray:
+        return np.add.outer(np.arange(self.rows) * self.columns, self.share(self.columns, slab))
+
+    def twiddles_in_band(self, band: int) -> np.ndarray:
+        return np.exp(-2j * np.pi / self.size * np.outer(self.share(self.rows, band), np.arange(self.columns)))
+
+    def chirp(self, places: np.ndarray) -> np.ndarray:
+        """exp(iπp²/n). The square is reduced exactly and in two halves, since it outgrows both doubles and int64."""
+        period = 2 * self.n
+        high, low = np.divmod(places, 1 << 20)
+        return np.exp(1j * np.pi / self.n * ((((places * high % period) << 20) + places * low) % period))
+
+
+def squared_magnitudes(samples: DataFrame) -> DataFrame:
+    """``psd`` for each ``k``, from samples with ``meter_id``, their series' length ``n``, ``place`` and ``value``."""
+    part_bits = GROUP_ROWS.of(samples.sparkSession).bit_length() + 1
+
+    def step(rows: DataFrame, work: Callable[[_Matrix, tuple, pa.Table], pa.Table], schema: str) -> DataFrame:
+        def apply(key: tuple, group: pa.Table) -> pa.Table:
+            return work(_Matrix.for_length(key[1].as_py(), part_bits), key, group)
+
+        return rows.groupBy(*_KEY).applyInArrow(apply, schema)
+
+    slabs = samples.selectExpr("meter_id", "n", f"{_Matrix.slab_sql(part_bits)} AS part", "place", "value")
+    convolved = step(step(slabs, _down_columns, _TILES), _along_rows, _TILES)
+    return step(convolved, _back_up_columns, "meter_id STRING, n BIGINT, k BIGINT, psd DOUBLE")
+
+
+def _down_columns(matrix: _Matrix, key: tuple, samples: pa.Table) -> pa.Table:
+    cells = matrix.places_in_slab(key[2].as_py())
+    places, values = samples["place"].to_numpy(), samples["value"].to_numpy()
+    signal = np.zeros(cells.shape, complex)
+    signal[places // matrix.columns, places % cells.shape[1]] = values * matrix.chirp(places).conj()
+    distance = np.minimum(cells, matrix.size - cells)
+    kernel = np.where(distance < matrix.n, matrix.chirp(distance), 0)
+    both = np.fft.fft(np.stack([signal, kernel]), axis=1)
+    return _send(key, np.split(both, matrix.parts, axis=1))
+
+
+def _along_rows(matrix: _Matrix, key: tuple, tiles: pa.Table) -> pa.Table:
+    twiddles = matrix.twiddles_in_band(key[2].as_py())
+    signal, kernel = np.fft.fft(np.concatenate(_receive(matrix, tiles), axis=2) * twiddles, axis=2)
+    product = np.fft.ifft(signal * kernel, axis=1) * twiddles.conj()
+    return _send(key, np.split(product, matrix.parts, axis=1))
+
+
+def _back_up_columns(matrix: _Matrix, key: tuple, tiles: pa.Table) -> pa.Table:
+    meter_id, n, slab = key
+    k = matrix.places_in_slab(slab.as_py())
+    # Bluestein's last factor is a chirp of magnitude 1, which a power spectrum can do without.
+    terms = np.fft.ifft(np.concatenate(_receive(matrix, tiles), axis=1)[0], axis=0)[k < matrix.n]
+    return pa.table(
+        {
+            "meter_id": pa.repeat(meter_id, len(terms)),
+            "n": pa.repeat(n, len(terms)),
+            "k": k[k < matrix.n],
+            "psd": terms.real**2 + terms.imag**2,
+        }
+    )
+
+
+def _send(key: tuple, tiles: Sequence[np.ndarray]) -> pa.Table:
+    meter_id, n, sender = (pa.repeat(value, len(tiles)) for value in key)
+    packed = [tile.tobytes() for tile in tiles]
+    return pa.table({"meter_id": meter_id, "n": n, "part": np.arange(len(tiles)), "sender": sender, "tile": packed})
+
+
+def _receive(matrix: _Matrix, tiles: pa.Table) -> list[np.ndarray]:
+    shape = (-1, matrix.rows // matrix.parts, matrix.columns // matrix.parts)
+    return [np.frombuffer(tile, complex).reshape(shape) for tile in tiles.sort_by("sender")["tile"].to_pylist()]

@@ -1,0 +1,132 @@
+"""Exact quantiles of groups of any size.
+
+An exact quantile needs the sorted values, and one task cannot hold those of a very large group. For such groups a
+sketch first finds two values that are sure to enclose each quantile. Only the values strictly between them are
+gathered; the rest are merely counted. Every further pass narrows the bounds about a hundredfold.
+"""
+
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+
+from wattfleet.functions.sql import exprs
+from wattfleet.limits import GROUP_ROWS
+from wattfleet.operators.skew import attach, crowded_groups
+
+# The sketch is read at this many evenly spaced ranks, and errs by at most a quarter of their spacing.
+_STEPS = 500
+_SKETCH_ACCURACY = 4 * _STEPS
+_NARROWING = _STEPS // 5
+
+
+class Quantile(NamedTuple):
+    column: str
+    fraction: float
+
+
+def quantile_of_sorted(values: str, fraction: float) -> str:
+    """SQL for a quantile of a sorted array, interpolated linearly; null for an empty one."""
+    return _interpolated(f"get({values}, CAST({{rank}} AS INT))", f"size({values})", fraction)
+
+
+def aggregate_with_quantiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregates: Sequence[Column],
+    quantiles: Mapping[str, Quantile],
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """Group ``rows`` into ``aggregates`` and the named exact quantiles. Values must be finite or null.
+
+    ``sized_by`` may offer a cheaper way to find the large groups: a table of some of the keys that has at least as
+    many rows for each group as ``rows`` has.
+    """
+    if any(not 0 <= quantile.fraction <= 1 for quantile in quantiles.values()):
+        raise ValueError("Quantiles must lie between 0 and 1")
+    if not quantiles:
+        return rows.groupBy(*keys).agg(*aggregates)
+
+    sized_by = rows.select(*keys) if sized_by is None else sized_by
+    crowded = crowded_groups(sized_by, sized_by.columns)
+    bounded = _with_open_bounds(rows, quantiles) if crowded is None else _with_bounds(rows, keys, quantiles, crowded)
+
+    gathered = [
+        f"struct({_counts(name, column)}, sort_array(collect_list({_between(name, column)})) AS inside) AS {name}"
+        for name, (column, _) in quantiles.items()
+    ]
+    grouped = bounded.groupBy(*keys).agg(*aggregates, *exprs(*gathered))
+    picked = [_pick(name, fraction) for name, (_, fraction) in quantiles.items()]
+    return grouped.withColumns(dict(zip(quantiles, exprs(*picked), strict=True)))
+
+
+def _with_open_bounds(rows: DataFrame, quantiles: Mapping[str, Quantile]) -> DataFrame:
+    bounds = [(f"double('-inf') AS _{name}_low", f"double('inf') AS _{name}_high") for name in quantiles]
+    return rows.selectExpr("*", *(bound for pair in bounds for bound in pair))
+
+
+def _with_bounds(
+    rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile], crowded: DataFrame
+) -> DataFrame:
+    """Add bounds for each quantile with few enough values between them. Groups that are small keep open bounds."""
+    limit = GROUP_ROWS.of(rows.sparkSession)
+    remaining = crowded.selectExpr("max(count)").first()[0] // _NARROWING
+    crowded = crowded.drop("count")
+    bounds = _narrow(_with_open_bounds(attach(rows, crowded, crowded.columns), quantiles), keys, quantiles)
+    while remaining > limit:
+        bounds = _narrow(attach(rows, bounds, keys), keys, quantiles)
+        remaining //= _NARROWING
+    open_ends = {
+        f"_{name}_{end}": f"coalesce(_{name}_{end}, double('{infinity}'))"
+        for name in quantiles
+        for end, infinity in (("low", "-inf"), ("high", "inf"))
+    }
+    return attach(rows, bounds, keys, "left").withColumns(dict(zip(open_ends, exprs(*open_ends.values()), strict=True)))
+
+
+def _narrow(bounded: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile]) -> DataFrame:
+    """Tighter bounds per group: the sketched values one step outside the ranks that each quantile needs."""
+    ranks = ", ".join(f"{step / _STEPS}D" for step in range(_STEPS + 1))
+    sketches, bounds = [], []
+    for name, (column, fraction) in quantiles.items():
+        between = _between(name, column)
+        sketch = f"percentile_approx({between}, array({ranks}), {_SKETCH_ACCURACY})"
+        sketches.append(f"struct({_counts(name, column)}, count({between}) AS n_inside, {sketch} AS steps) AS {name}")
+        place = f"{fraction}D * ({name}.n - 1)"
+        per_value = f"{_STEPS} / greatest({name}.n_inside, 1)"
+        below = f"floor((floor({place}) - {name}.n_low) * {per_value}) - 1"
+        above = f"ceil((ceil({place}) - {name}.n_low + 1) * {per_value}) + 1"
+        for end, step in (
+            ("low", f"greatest(-1, least({below}, {_STEPS}))"),
+            ("high", f"greatest(0, least({above}, {_STEPS + 1}))"),
+        ):
+            bounds.append(f"coalesce(get({name}.steps, CAST({step} AS INT)), {name}.{end}) AS _{name}_{end}")
+    return bounded.groupBy(*keys).agg(*exprs(*sketches)).selectExpr(*keys, *bounds)
+
+
+def _between(name: str, column: str) -> str:
+    return f"IF({column} > _{name}_low AND {column} < _{name}_high, CAST({column} AS DOUBLE), NULL)"
+
+
+def _counts(name: str, column: str) -> str:
+    return (
+        f"max(_{name}_low) AS low, max(_{name}_high) AS high,"
+        f" count({column}) AS n, count_if({column} <= _{name}_low) AS n_low"
+    )
+
+
+def _pick(name: str, fraction: float) -> str:
+    """The quantile from a gathered group. A rank that is not among the gathered values sits on one of the bounds."""
+    at_rank = f"""CASE
+        WHEN {name}.n = 0 THEN NULL
+        WHEN {{rank}} < {name}.n_low THEN {name}.low
+        WHEN {{rank}} < {name}.n_low + size({name}.inside) THEN get({name}.inside, CAST({{rank}} - {name}.n_low AS INT))
+        ELSE {name}.high
+    END"""
+    return _interpolated(at_rank, f"{name}.n", fraction)
+
+
+def _interpolated(at_rank: str, count: str, fraction: float) -> str:
+    place = f"({fraction}D * ({count} - 1))"
+    lower, upper = at_rank.format(rank=f"floor({place})"), at_rank.format(rank=f"ceil({place})")
+    return f"({lower} + ({upper} - {lower}) * ({place} - floor({place})))"

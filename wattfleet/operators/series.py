@@ -1,0 +1,159 @@
+"""Order-dependent work on series that are too long for one task.
+
+A window partitioned by meter would sort a meter's whole history in a single task. Here each series is cut into
+consecutive blocks, normally calendar days. Windows run inside the blocks, and only a few rows or one total per
+block are brought together to mend the seams.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import Literal
+
+from pyspark.sql import DataFrame
+
+from wattfleet.functions.sql import exprs, listed, struct
+from wattfleet.functions.times import DAY
+from wattfleet.limits import GROUP_ROWS
+from wattfleet.operators.skew import crowded_groups
+from wattfleet.workspace import materialize
+
+BLOCK = "_block"
+ORDER = "ts, seq"
+MAX_RANGE_BLOCKS = 100_000
+
+
+@dataclass(frozen=True)
+class Series:
+    """One series per value of ``keys``, ordered by ``ts``, then ``seq``, which together must be unique in it.
+
+    ``rows`` carries a block number that never falls along a series.
+    """
+
+    rows: DataFrame
+    keys: Sequence[str] = ("meter_id",)
+    has_seams: bool = True
+
+    @classmethod
+    def by_day(cls, rows: DataFrame, keys: Sequence[str] = ("meter_id",)) -> Series:
+        """Cut at midnight without checking sizes: for series that hold at most one row per second."""
+        return cls(rows.selectExpr("*", f"unix_date({DAY}) AS {BLOCK}"), keys, has_seams="day" not in keys)
+
+    @classmethod
+    def split(cls, rows: DataFrame, keys: Sequence[str] = ("meter_id",)) -> Series:
+        """Cut at midnight or, if some day is too crowded for one task, into ranges of about equal size."""
+        daily = cls.by_day(rows, keys)
+        if crowded_groups(daily.rows, [*keys, BLOCK]) is None:
+            return daily
+        blocks = min(math.ceil(rows.count() / GROUP_ROWS.of(rows.sparkSession)), MAX_RANGE_BLOCKS)
+        ranged = rows.repartitionByRange(blocks, *keys, "ts", "seq")
+        # Range bounds come from a sample, so they are frozen before two parts of a plan can disagree on them.
+        return cls(materialize(ranged.selectExpr("*", f"spark_partition_id() AS {BLOCK}")), keys)
+
+    @property
+    def in_block(self) -> str:
+        """The window over one block, as SQL."""
+        return f"PARTITION BY {listed(self.keys)}, {BLOCK} ORDER BY {ORDER}"
+
+    def look_back(self, depth: int, columns: Callable[[str], Sequence[str]]) -> DataFrame:
+        """Add window expressions that read at most ``depth`` earlier rows. ``columns`` builds them for a window.
+
+        Only the first ``depth`` rows of a block look beyond it. They are computed in a second window that holds
+        nothing but the first and last ``depth`` rows of every block.
+        """
+        if not self.has_seams:
+            return self.rows.selectExpr("*", *columns(self.in_block))
+        is_head = f"lag(false, {depth}, true) OVER ({self.in_block}) AS _head"
+        is_tail = f"lead(false, {depth}, true) OVER ({self.in_block}) AS _tail"
+        inner = self.rows.selectExpr("*", is_head, *columns(self.in_block)).where("NOT _head")
+        edges = self.rows.selectExpr("*", is_head, is_tail).where("_head OR _tail").drop("_tail")
+        heads = edges.selectExpr("*", *columns(f"PARTITION BY {listed(self.keys)} ORDER BY {ORDER}")).where("_head")
+        return inner.union(heads).drop("_head")
+
+    def numbered(self, name: str) -> DataFrame:
+        """Add each row's place in its series, from 0."""
+        return (
+            self._with_earlier_blocks("sum", "1")
+            .selectExpr("*", f"coalesce(_earlier, 0) + row_number() OVER ({self.in_block}) - 1 AS {name}")
+            .drop("_earlier")
+        )
+
+    def latest(self, condition: str, columns: Sequence[str], name: str) -> DataFrame:
+        """Add a struct with ``ts``, ``seq`` and ``columns`` of the latest row so far that meets ``condition``."""
+        match = f"IF({condition}, {struct([ORDER, *columns])}, NULL)"
+        so_far = f"last({match}, true) OVER ({self.in_block} ROWS UNBOUNDED PRECEDING)"
+        return (
+            self._with_earlier_blocks("max", match)
+            .selectExpr("*", f"coalesce({so_far}, _earlier) AS {name}")
+            .drop("_earlier")
+        )
+
+    def runs(self, state: str, keep: str = "true") -> Series:
+        """One row per longest stretch of rows with an equal ``state``, for the runs that meet ``keep``.
+
+        A run has its ``state``, the ``ts`` and ``seq`` of its first row, ``last_ts``, ``n_rows`` and ``next_ts``,
+        the start of the run after it.
+        """
+        whole_block = f"{self.in_block} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        starts = (
+            self.rows.selectExpr(*self.keys, BLOCK, "ts", "seq", f"{state} AS state")
+            .selectExpr(
+                "*",
+                f"row_number() OVER ({self.in_block}) AS _place",
+                f"lag(state) OVER ({self.in_block}) AS _state_before",
+                f"lag(ts) OVER ({self.in_block}) AS _ts_before",
+                f"count(*) OVER ({whole_block}) AS _block_rows",
+                f"max(ts) OVER ({whole_block}) AS _block_end",
+            )
+            .where("_place = 1 OR state IS DISTINCT FROM _state_before")
+        )
+        pieces = starts.selectExpr(
+            "*",
+            f"coalesce(lead(_place) OVER ({self.in_block}), _block_rows + 1) - _place AS n_rows",
+            f"coalesce(lead(_ts_before) OVER ({self.in_block}), _block_end) AS last_ts",
+            f"lead(ts) OVER ({self.in_block}) AS next_ts",
+        )
+        return Series(self._join_at_seams(pieces, keep).where(keep), self.keys)
+
+    def _join_at_seams(self, pieces: DataFrame, keep: str) -> DataFrame:
+        """Merge runs that continue across blocks.
+
+        The first and last piece of every block meet in one lane per series. The others are final already, and
+        stay in a lane of their own block.
+        """
+        at_seam = "_place = 1 OR next_ts IS NULL"
+        lane = f"PARTITION BY {listed(self.keys)}, _lane ORDER BY {ORDER}"
+        return (
+            pieces.where(f"{at_seam} OR ({keep})")
+            .selectExpr("*", f"IF({at_seam}, NULL, {BLOCK}) AS _lane")
+            .selectExpr(
+                "*",
+                f"_place > 1 OR state IS DISTINCT FROM lag(state) OVER ({lane}) AS _opens",
+                f"coalesce(next_ts, lead(ts) OVER ({lane})) AS _next_ts",
+            )
+            .selectExpr("*", f"count_if(_opens) OVER ({lane} ROWS UNBOUNDED PRECEDING) AS _run")
+            .groupBy(*self.keys, "_lane", "_run", "state")
+            .agg(
+                *exprs(
+                    f"min({BLOCK}) AS {BLOCK}",
+                    "min(ts) AS ts",
+                    f"min_by(seq, {BLOCK}) AS seq",
+                    "max(last_ts) AS last_ts",
+                    "sum(n_rows) AS n_rows",
+                    f"max_by(_next_ts, {BLOCK}) AS next_ts",
+                )
+            )
+            .drop("_lane", "_run")
+        )
+
+    def _with_earlier_blocks(self, aggregate: Literal["sum", "max"], value: str) -> DataFrame:
+        """Add ``_earlier``, the aggregate of ``value`` over all blocks before the row's own."""
+        before = f"PARTITION BY {listed(self.keys)} ORDER BY {BLOCK} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        earlier = (
+            self.rows.groupBy(*self.keys, BLOCK)
+            .agg(*exprs(f"{aggregate}({value}) AS _total"))
+            .selectExpr(*self.keys, BLOCK, f"{aggregate}(_total) OVER ({before}) AS _earlier")
+        )
+        return self.rows.join(earlier.hint("shuffle_hash"), [*self.keys, BLOCK])

@@ -1,0 +1,45 @@
+"""Size checks and joins for tables in which one meter may hold a large share of all rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wattfleet.limits import BROADCAST_ROWS, GROUP_ROWS
+from wattfleet.workspace import materialize
+
+SALTS = 64
+
+
+def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The groups with too many rows for one task, each with its ``count``; ``None`` if there is none.
+
+    This runs a job at once. It reads only the keys and shuffles only counts.
+    """
+    crowded = rows.groupBy(*keys).count().where(f"count > {GROUP_ROWS.of(rows.sparkSession)}")
+    return None if crowded.coalesce(1).isEmpty() else crowded
+
+
+def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a narrow table with one row per key to ``rows``, without gathering the rows of any key.
+
+    The lookup is counted first. A small one is broadcast; a large one is joined on a salted key.
+    """
+    lookup = materialize(lookup)
+    if lookup.count() <= BROADCAST_ROWS.of(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    salted = rows.selectExpr("*", f"pmod(hash(*), {SALTS}) AS _salt")
+    copies = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are about to multiply, which Spark would otherwise pack into few tasks by their size."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of a small scan before heavy work on each row. A large scan is left as it is."""
+    if scan.isStreaming or scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism:
+        return scan
+    return fan_out(scan, key)

@@ -1,0 +1,71 @@
+"""Folders on any file system that Spark is set up for."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
+from pyarrow import fs as arrow_fs
+from pyspark.sql import SparkSession
+
+# Hadoop's names for file systems that Arrow knows by another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+class Folder:
+    """Small housekeeping steps between jobs, done through Spark's own Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        given = self._path_type(str(path))
+        self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._system.makeQualified(given).toString()
+
+    def exists(self, name: str = "") -> bool:
+        return self._system.exists(self._locate(name))
+
+    def names(self, subfolder: str = "") -> list[str]:
+        """The sorted names in a subfolder; none if it does not exist."""
+        if not self.exists(subfolder):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._locate(subfolder)))
+
+    def read_text(self, name: str) -> str:
+        with closing(self._system.open(self._locate(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Write a new file; fail if the name is taken."""
+        with closing(self._system.create(self._locate(name), False)) as stream:
+            stream.write(text.encode())
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file or folder its final name in one step; fail if the name is taken."""
+        target = self._locate(name)
+        self._system.mkdirs(target.getParent())
+        if self.exists(name) or not self._system.rename(self._locate(draft), target):
+            raise FileExistsError(f"Could not publish {self.path}/{name}: is another job writing there?")
+
+    @contextmanager
+    def temporary(self) -> Iterator[None]:
+        """Create this folder for the length of a block. One that exists is refused, so it is never removed."""
+        if self.exists():
+            raise FileExistsError(f"{self.path} exists already")
+        self._system.mkdirs(self._locate(""))
+        try:
+            yield
+        finally:
+            self._system.delete(self._locate(""), True)
+
+    def _locate(self, name: str):
+        return self._path_type(f"{self.path}/{name}")
+
+
+def open_in_task(folder: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The file system and path for a ``Folder.path``. Python tasks have no JVM, so they go through Arrow."""
+    scheme, _, rest = folder.partition(":")
+    if scheme == "file":
+        return arrow_fs.LocalFileSystem(), "/" + rest.strip("/")
+    authority, _, path = rest.strip("/").partition("/")
+    system, root = arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
+    return system, f"{root.rstrip('/')}/{path}".rstrip("/")
