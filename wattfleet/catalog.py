@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Row
 MEASURE_GROUPS = ("real_time", "total", "tariff1", "tariff2", "partial", "balance")
 STATE_GROUP = "state"
 PHASES = ("1", "2", "3", "sys")
+FLOAT_WORDS = 2
 MAX_CATALOG_ROWS = 1000
 
 

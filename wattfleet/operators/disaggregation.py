@@ -22,8 +22,8 @@ from wattfleet.workspace import materialize
 PHASE = ("meter_id", "measure")
 OTHER = "other"
 
-# Steps scatter more the larger they are, so a bin is 10 W plus 2.5% of the step wide.
-_BIN = "CAST(40 * ln(1 + abs(step_w) / 400) AS INT)"
+# A step may miss its appliance's power by this share, as it does when a smaller one switches at the same moment.
+_TOLERANCE = 0.12
 
 # Steps too small for an appliance are counted too, so that the tail of the noise is not taken for a peak.
 _NOISE_W = 15
@@ -43,12 +43,12 @@ def daily_appliance_energy(
     """
     intervals = _intervals(readings, measures, max_gap_s)
     edges = intervals.where(f"abs(step_w) >= {_NOISE_W}")
-    edges = materialize(edges.selectExpr(*IDENTITY, "measure", BLOCK, "step_w", f"{_BIN} AS bin"))
+    edges = materialize(edges.selectExpr(*IDENTITY, "measure", BLOCK, "step_w", f"{_bin('abs(step_w)')} AS bin"))
     switchings = attach(edges, _signatures(edges, min_cycles), [*PHASE, "bin"])
     appliances = (
         _split_at_midnight(_runs(switchings, max_run_s))
         .groupBy(*PHASE, "day", "power_w")
-        .agg(*exprs("count(*) AS n_runs", "sum(seconds) AS on_s", "sum(watts * seconds) / 3.6e6 AS kwh"))
+        .agg(*exprs("count(*) AS n_runs", "sum(seconds) AS on_s", "power_w * sum(seconds) / 3.6e6 AS kwh"))
         .groupBy(*PHASE, "day")
         .agg(*exprs("sum(kwh) AS _explained_kwh", "collect_list(struct(power_w, n_runs, on_s, kwh)) AS _appliances"))
     )
@@ -79,6 +79,11 @@ def daily_appliance_energy(
     )
 
 
+def _bin(watts: str) -> str:
+    """Steps scatter more the larger they are, so a bin is 10 W plus 2.5% of the step wide."""
+    return f"CAST(40 * ln(1 + {watts} / 400) AS INT)"
+
+
 def _intervals(readings: DataFrame, measures: Sequence[str], max_gap_s: int) -> DataFrame:
     """From each value of a phase to its next: the mean power ``watts`` from ``since`` to ``ts``, and the step."""
     return (
@@ -96,11 +101,13 @@ def _intervals(readings: DataFrame, measures: Sequence[str], max_gap_s: int) ->
 
 
 def _signatures(edges: DataFrame, min_cycles: int) -> DataFrame:
-    """The ``power_w`` of the appliance that each step bin belongs to: that of the fullest peak in or beside it."""
+    """The ``power_w`` of the appliance that each step bin belongs to: that of the nearest peak in reach."""
 
     def around(column: str) -> str:
         return f"({neighbouring_bin(column, -1)} + {column} + {neighbouring_bin(column, 1)})"
 
+    lowest, highest = (_bin(f"power_w * {1 + side * _TOLERANCE}D") for side in (-1, 1))
+    in_reach = f"sequence(least(bin - 1, {lowest}), greatest(bin + 1, {highest}))"
     return (
         edges.groupBy(*PHASE, "bin")
         .agg(*exprs("count(*) AS n", "count_if(step_w > 0) AS n_up", "sum(abs(step_w)) AS total_w"))
@@ -111,19 +118,19 @@ def _signatures(edges: DataFrame, min_cycles: int) -> DataFrame:
             f"{around('total_w')} / {around('n')} AS power_w",
         )
         .where(f"_is_peak AND _cycles >= {min_cycles} AND power_w >= {SMALLEST_SWITCHING_W}")
-        .selectExpr(*PHASE, "n", "power_w", "explode(sequence(bin - 1, bin + 1)) AS bin")
+        .selectExpr(*PHASE, "n", "power_w", "bin AS _peak", f"explode({in_reach}) AS bin")
         .groupBy(*PHASE, "bin")
-        .agg(*exprs("max(struct(n, power_w)).power_w AS power_w"))
+        .agg(*exprs("min(struct(abs(bin - _peak), -n, power_w)).power_w AS power_w"))
     )
 
 
 def _runs(switchings: DataFrame, max_run_s: int) -> DataFrame:
-    """Each step down that follows a step up of the same appliance, as ``watts`` drawn from ``since`` to ``ts``."""
+    """Each step down that follows a step up of the same appliance, as a run from ``since`` to ``ts``."""
     return (
         Series(switchings, [*PHASE, "power_w"])
         .look_back(1, lambda window: [f"lag(ts) OVER ({window}) AS since", f"lag(step_w) OVER ({window}) AS _up_w"])
         .where(f"step_w < 0 AND _up_w > 0 AND {seconds_between('since', 'ts')} <= {max_run_s}")
-        .selectExpr(*PHASE, "power_w", "since", "ts", "(_up_w - step_w) / 2 AS watts")
+        .select(*PHASE, "power_w", "since", "ts")
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from wattfleet.catalog import Measure
 from wattfleet.functions.sql import exprs, struct
 from wattfleet.functions.times import DAY, seconds_between
-from wattfleet.operators.quantiles import Quantile, aggregate_with_quantiles
+from wattfleet.operators.quantiles import aggregate_with_medians
 from wattfleet.operators.selection import IDENTITY
 from wattfleet.operators.series import Series
 from wattfleet.sources.xml_polls import distinct_polls, good_polls
@@ -36,7 +36,7 @@ def setting_history(devices: DataFrame, settings: Sequence[str] = TRACKED_SETTIN
 def clock_offsets(polls: DataFrame) -> DataFrame:
     """How far each meter's own clock, which stamps its logs, ran ahead of the collector's on each day."""
     offset = seconds_between("ts", "device_ts")
-    return aggregate_with_quantiles(
+    return aggregate_with_medians(
         materialize(good_polls(polls).selectExpr("meter_id", f"{DAY} AS day", f"{offset} AS _offset")),
         ["meter_id", "day"],
         exprs(
@@ -45,7 +45,7 @@ def clock_offsets(polls: DataFrame) -> DataFrame:
             "min(_offset) AS min_offset_s",
             "max(_offset) AS max_offset_s",
         ),
-        {"median_offset_s": Quantile("_offset", 0.5)},
+        {"median_offset_s": "_offset"},
     )
 
 

@@ -49,7 +49,8 @@ def day_shapes(readings: DataFrame, measure: str = "psys") -> DataFrame:
 def cluster_days(readings: DataFrame, clusters: int = 4, seed: int = 1) -> DayClusters:
     """Group the day shapes of all meters by k-means. Each day gets its distance to its cluster's mean shape."""
     shapes = materialize(day_shapes(readings))
-    if shapes.isEmpty():
+    clusters = shapes.select("shape").distinct().limit(clusters).count()
+    if clusters < 2:
         assigned = shapes.selectExpr("*", "0 AS cluster_no")
     else:
         vectors = shapes.withColumn("features", array_to_vector("shape"))

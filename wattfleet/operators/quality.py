@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 
 from wattfleet.functions.sql import exprs, struct
 from wattfleet.functions.times import DAY_SECONDS, bucket_start, in_clock_window, seconds_between
-from wattfleet.functions.values import fingerprint, finite, is_finite
+from wattfleet.functions.values import fingerprint, finite, finite_columns, is_finite
 from wattfleet.operators.buckets import fill_days
-from wattfleet.operators.selection import measure_columns
+from wattfleet.operators.selection import IDENTITY, measure_columns, project
 from wattfleet.operators.series import Series
 from wattfleet.operators.skew import attach
+from wattfleet.workspace import materialize
 
 # A reading after this time does not count as late data of its day.
 LATE_WINDOW_END = time(23, 55, 59)
@@ -92,16 +93,17 @@ def count_outliers(checked_days: DataFrame) -> DataFrame:
 
 def outages(readings: DataFrame, factor: float = 3, counter: str = "kwhsys_imp") -> DataFrame:
     """The pauses longer than ``factor`` times a meter's median interval, and the energy used during each."""
-    intervals = (
-        Series.by_day(_first_loaded(readings, {"_wh": finite(counter)}))
-        .look_back(1, lambda window: [f"lag(ts) OVER ({window}) AS gap_start", f"lag(_wh) OVER ({window}) AS _before"])
-        .selectExpr(
-            "meter_id",
-            "gap_start",
-            "ts AS gap_end",
-            f"{seconds_between('gap_start', 'ts')} AS gap_s",
-            "(_wh - _before) / 1000 AS missed_kwh",
+    intervals = materialize(
+        Series.one_per_second(project(readings, [counter]))
+        .look_back(
+            1,
+            lambda window: [
+                f"lag(ts) OVER ({window}) AS gap_start",
+                f"({counter} - lag({counter}) OVER ({window})) / 1000 AS missed_kwh",
+            ],
         )
+        .selectExpr("meter_id", "gap_start", "ts AS gap_end", "missed_kwh")
+        .selectExpr("*", f"{seconds_between('gap_start', 'gap_end')} AS gap_s")
     )
     # The median keeps one counter per distinct interval. Intervals are whole seconds and add up to the meter's
     # span, so even a century has fewer than 80,000 distinct ones.
@@ -116,23 +118,8 @@ def outages(readings: DataFrame, factor: float = 3, counter: str = "kwhsys_imp")
 def frozen_runs(readings: DataFrame, min_rows: int = 3, shown: str = "psys") -> DataFrame:
     """Stretches in which no measure changes, the mark of a gateway that keeps serving its last snapshot."""
     measures = measure_columns(readings)
-    first_hash, second_hash = fingerprint(measures)
-    state = {
-        "_first_hash": first_hash,
-        "_second_hash": second_hash,
-        "_has_value": f"coalesce({' OR '.join(map(is_finite, measures))}, false)",
-        shown: finite(shown),
-    }
-    runs = Series.by_day(_first_loaded(readings, state)).runs(
-        struct(state), keep=f"state._has_value AND n_rows >= {min_rows}"
-    )
+    has_value = f"coalesce({' OR '.join(map(is_finite, measures))}, false) AS has_value"
+    snapshot = struct([*fingerprint(measures), has_value, *finite_columns([shown])])
+    seconds = Series.one_per_second(readings.selectExpr(*IDENTITY, f"{snapshot} AS _snapshot"))
+    runs = seconds.runs("_snapshot", keep=f"state.has_value AND n_rows >= {min_rows}")
     return runs.rows.selectExpr("meter_id", "ts AS first_ts", "last_ts", "n_rows", f"state.{shown}")
-
-
-def _first_loaded(readings: DataFrame, values: dict[str, str]) -> DataFrame:
-    """One row per meter and second, with the named ``values`` of the reading that has the lowest ``seq``."""
-    return (
-        readings.selectExpr("meter_id", "ts", "seq", *(f"{value} AS {name}" for name, value in values.items()))
-        .groupBy("meter_id", "ts")
-        .agg(*exprs(*(f"min_by({name}, seq) AS {name}" for name in values), "min(seq) AS seq"))
-    )

@@ -1,28 +1,24 @@
 """Exact quantiles of groups of any size.
 
-An exact quantile needs the sorted values, and one task cannot hold those of a very large group. For such groups a
-sketch first finds two values that are sure to enclose each quantile. Only the values strictly between them are
-gathered; the rest are merely counted. Every further pass narrows the bounds about a hundredfold.
+A quantile needs the value at a given rank, and one task cannot sort a very large group. So the values are counted
+in narrow cells instead. The running count shows which cell holds the rank, and only that cell is divided further,
+until the rank falls on a cell's lowest or highest value. That usually takes one more pass over the rows, and every
+pass is an ordinary aggregation that shuffles counts, not values.
 """
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
-from wattfleet.functions.sql import exprs
+from wattfleet.functions.sql import exprs, listed
 from wattfleet.limits import GROUP_ROWS
 from wattfleet.operators.skew import attach, crowded_groups
+from wattfleet.workspace import materialize
 
-# The sketch is read at this many evenly spaced ranks, and errs by at most a quarter of their spacing.
-_STEPS = 500
-_SKETCH_ACCURACY = 4 * _STEPS
-_NARROWING = _STEPS // 5
-
-
-class Quantile(NamedTuple):
-    column: str
-    fraction: float
+# Cells are 0.4% wide, so that even the whole range of doubles has fewer than a million.
+_CELL = "coalesce(CAST(signum(value) * (200000 + floor(256 * ln(abs(value)))) AS INT), 0) AS cell"
+_EXTENT = ("min(value) AS low", "max(value) AS high", "count(*) AS n")
+_PARTS_OF_A_LARGE_CELL = 4096
 
 
 def quantile_of_sorted(values: str, fraction: float) -> str:
@@ -30,103 +26,86 @@ def quantile_of_sorted(values: str, fraction: float) -> str:
     return _interpolated(f"get({values}, CAST({{rank}} AS INT))", f"size({values})", fraction)
 
 
-def aggregate_with_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    aggregates: Sequence[Column],
-    quantiles: Mapping[str, Quantile],
-    sized_by: DataFrame | None = None,
+def value_cells(values: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+    """Count each group's finite ``value`` column in cells, which have ``low``, ``high``, ``n`` and ``aggregates``."""
+    return values.groupBy(*exprs(*keys, _CELL)).agg(*exprs(*_EXTENT, *aggregates))
+
+
+def exact_quantiles(
+    values: DataFrame, cells: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
+) -> DataFrame:
+    """One row per group with the named quantiles of ``values``, given their ``value_cells``."""
+    if not fractions or any(not 0 <= fraction <= 1 for fraction in fractions.values()):
+        raise ValueError("Give at least one quantile, each between 0 and 1")
+    ranks = [f"{side}({_place('total', fraction)})" for fraction in fractions.values() for side in ("floor", "ceil")]
+    holds_rank = " OR ".join(f"{rank} - below BETWEEN 0 AND n - 1" for rank in ranks)
+    hides_rank = f"low < high AND ({' OR '.join(f'{rank} - below BETWEEN 1 AND n - 2' for rank in ranks)})"
+
+    def with_ranks(parts: DataFrame) -> DataFrame:
+        """The parts that hold a wanted rank, with the number of values ``below`` each."""
+        running = f"sum(n) OVER (PARTITION BY {listed(keys)}, _start ORDER BY low ROWS UNBOUNDED PRECEDING)"
+        ranked = parts.selectExpr(*keys, "cell", "total", "low", "high", "n", f"_start + {running} - n AS below")
+        return ranked.where(holds_rank)
+
+    totals = f"sum(n) OVER (PARTITION BY {listed(keys)}) AS total"
+    cells = materialize(with_ranks(cells.selectExpr("*", totals, "0L AS _start")))
+    part = f"""IF(n <= {GROUP_ROWS.of(values.sparkSession)},
+        value, floor((value - low) / (high - low) * {_PARTS_OF_A_LARGE_CELL})) AS _part"""
+    while not cells.where(hides_rank).isEmpty():
+        parts = (
+            attach(values.selectExpr(*keys, "value", _CELL), cells.where(hides_rank), [*keys, "cell"])
+            .where("value >= low AND value <= high")
+            .groupBy(*exprs(*keys, "cell", "total", "below AS _start", part))
+            .agg(*exprs(*_EXTENT))
+        )
+        cells = materialize(cells.where(f"NOT ({hides_rank})").union(with_ranks(parts)))
+
+    at_rank = "max(CASE WHEN {rank} = below THEN low WHEN {rank} > below THEN high END)"
+    picked = (f"{_interpolated(at_rank, 'total', fraction)} AS {name}" for name, fraction in fractions.items())
+    return cells.groupBy(*keys, "total").agg(*exprs(*picked)).drop("total")
+
+
+def aggregate_with_medians(
+    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], medians: Mapping[str, str]
 ) -> DataFrame:
-    """Group ``rows`` into ``aggregates`` and the named exact quantiles. Values must be finite or null.
+    """Group ``rows`` into ``aggregates`` and the exact medians of some columns, whose values are finite or null.
 
-    ``sized_by`` may offer a cheaper way to find the large groups: a table of some of the keys that has at least as
-    many rows for each group as ``rows`` has.
+    A group that fits one task is sorted there. The others get their medians from ``exact_quantiles``.
     """
-    if any(not 0 <= quantile.fraction <= 1 for quantile in quantiles.values()):
-        raise ValueError("Quantiles must lie between 0 and 1")
-    if not quantiles:
+    if not medians:
         return rows.groupBy(*keys).agg(*aggregates)
-
-    sized_by = rows.select(*keys) if sized_by is None else sized_by
-    crowded = crowded_groups(sized_by, sized_by.columns)
-    bounded = _with_open_bounds(rows, quantiles) if crowded is None else _with_bounds(rows, keys, quantiles, crowded)
-
-    gathered = [
-        f"struct({_counts(name, column)}, sort_array(collect_list({_between(name, column)})) AS inside) AS {name}"
-        for name, (column, _) in quantiles.items()
-    ]
-    grouped = bounded.groupBy(*keys).agg(*aggregates, *exprs(*gathered))
-    picked = [_pick(name, fraction) for name, (_, fraction) in quantiles.items()]
-    return grouped.withColumns(dict(zip(quantiles, exprs(*picked), strict=True)))
-
-
-def _with_open_bounds(rows: DataFrame, quantiles: Mapping[str, Quantile]) -> DataFrame:
-    bounds = [(f"double('-inf') AS _{name}_low", f"double('inf') AS _{name}_high") for name in quantiles]
-    return rows.selectExpr("*", *(bound for pair in bounds for bound in pair))
-
-
-def _with_bounds(
-    rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile], crowded: DataFrame
+    crowded = crowded_groups(rows, keys)
+    if crowded is None:
+        return _with_sorted_medians(rows, keys, aggregates, medians)
+
+    marked = attach(rows, crowded.withColumnRenamed("count", "_crowd"), keys, "left")
+    uncrowded = {name: f"IF(_crowd IS NULL, {column}, NULL)" for name, column in medians.items()}
+    table = _with_sorted_medians(marked, keys, aggregates, uncrowded)
+    for name, column in medians.items():
+        values = marked.where(f"_crowd IS NOT NULL AND {column} IS NOT NULL")
+        values = values.selectExpr(*keys, f"CAST({column} AS DOUBLE) AS value")
+        found = exact_quantiles(values, value_cells(values, keys), keys, {"_median": 0.5})
+        table = attach(table, found, keys, "left").withColumn(name, *exprs(f"nvl({name}, _median)")).drop("_median")
+    return table
+
+
+def _with_sorted_medians(
+    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], medians: Mapping[str, str]
 ) -> DataFrame:
-    """Add bounds for each quantile with few enough values between them. Groups that are small keep open bounds."""
-    limit = GROUP_ROWS.of(rows.sparkSession)
-    remaining = crowded.selectExpr("max(count)").first()[0] // _NARROWING
-    crowded = crowded.drop("count")
-    bounds = _narrow(_with_open_bounds(attach(rows, crowded, crowded.columns), quantiles), keys, quantiles)
-    while remaining > limit:
-        bounds = _narrow(attach(rows, bounds, keys), keys, quantiles)
-        remaining //= _NARROWING
-    open_ends = {
-        f"_{name}_{end}": f"coalesce(_{name}_{end}, double('{infinity}'))"
-        for name in quantiles
-        for end, infinity in (("low", "-inf"), ("high", "inf"))
-    }
-    return attach(rows, bounds, keys, "left").withColumns(dict(zip(open_ends, exprs(*open_ends.values()), strict=True)))
-
-
-def _narrow(bounded: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile]) -> DataFrame:
-    """Tighter bounds per group: the sketched values one step outside the ranks that each quantile needs."""
-    ranks = ", ".join(f"{step / _STEPS}D" for step in range(_STEPS + 1))
-    sketches, bounds = [], []
-    for name, (column, fraction) in quantiles.items():
-        between = _between(name, column)
-        sketch = f"percentile_approx({between}, array({ranks}), {_SKETCH_ACCURACY})"
-        sketches.append(f"struct({_counts(name, column)}, count({between}) AS n_inside, {sketch} AS steps) AS {name}")
-        place = f"{fraction}D * ({name}.n - 1)"
-        per_value = f"{_STEPS} / greatest({name}.n_inside, 1)"
-        below = f"floor((floor({place}) - {name}.n_low) * {per_value}) - 1"
-        above = f"ceil((ceil({place}) - {name}.n_low + 1) * {per_value}) + 1"
-        for end, step in (
-            ("low", f"greatest(-1, least({below}, {_STEPS}))"),
-            ("high", f"greatest(0, least({above}, {_STEPS + 1}))"),
-        ):
-            bounds.append(f"coalesce(get({name}.steps, CAST({step} AS INT)), {name}.{end}) AS _{name}_{end}")
-    return bounded.groupBy(*keys).agg(*exprs(*sketches)).selectExpr(*keys, *bounds)
-
-
-def _between(name: str, column: str) -> str:
-    return f"IF({column} > _{name}_low AND {column} < _{name}_high, CAST({column} AS DOUBLE), NULL)"
-
-
-def _counts(name: str, column: str) -> str:
+    ordered = (f"sort_array(collect_list(CAST({value} AS DOUBLE))) AS _{name}" for name, value in medians.items())
     return (
-        f"max(_{name}_low) AS low, max(_{name}_high) AS high,"
-        f" count({column}) AS n, count_if({column} <= _{name}_low) AS n_low"
+        rows.groupBy(*keys)
+        .agg(*aggregates, *exprs(*ordered))
+        .selectExpr("*", *(f"{quantile_of_sorted(f'_{name}', 0.5)} AS {name}" for name in medians))
+        .drop(*(f"_{name}" for name in medians))
     )
 
 
-def _pick(name: str, fraction: float) -> str:
-    """The quantile from a gathered group. A rank that is not among the gathered values sits on one of the bounds."""
-    at_rank = f"""CASE
-        WHEN {name}.n = 0 THEN NULL
-        WHEN {{rank}} < {name}.n_low THEN {name}.low
-        WHEN {{rank}} < {name}.n_low + size({name}.inside) THEN get({name}.inside, CAST({{rank}} - {name}.n_low AS INT))
-        ELSE {name}.high
-    END"""
-    return _interpolated(at_rank, f"{name}.n", fraction)
+def _place(count: str, fraction: float) -> str:
+    return f"({fraction}D * ({count} - 1))"
 
 
 def _interpolated(at_rank: str, count: str, fraction: float) -> str:
-    place = f"({fraction}D * ({count} - 1))"
+    place = _place(count, fraction)
     lower, upper = at_rank.format(rank=f"floor({place})"), at_rank.format(rank=f"ceil({place})")
     return f"({lower} + ({upper} - {lower}) * ({place} - floor({place})))"

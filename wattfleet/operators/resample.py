@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wattfleet.functions.sql import exprs, listed, literal
 from wattfleet.functions.times import DAY_SECONDS, bucket_start, midnight, second_of_day
 from wattfleet.operators.buckets import Rule, fill_buckets, grid, lay_on, spans, with_buckets
-from wattfleet.operators.quantiles import Quantile, aggregate_with_quantiles
+from wattfleet.operators.quantiles import aggregate_with_medians
 from wattfleet.operators.selection import measure_columns, project
 
 POWERS = ("p1", "p2", "p3", "psys")
@@ -40,11 +40,11 @@ def bucket_statistics(readings: DataFrame, rule: Rule, statistics: Mapping[str,
     unknown = sorted({statistic for _, statistic in wanted} - set(STATISTICS))
     if unknown:
         raise ValueError(f"Unknown statistics {unknown}; choose from {', '.join(STATISTICS)}")
-    table = aggregate_with_quantiles(
+    table = aggregate_with_medians(
         with_buckets(project(readings, list(statistics)), rule),
         ["meter_id", "bucket"],
         [F.expr("count(*) AS n_rows"), *(_aggregate(measure, name) for measure, name in wanted if name != "median")],
-        {f"{measure}_median": Quantile(measure, 0.5) for measure, name in wanted if name == "median"},
+        {f"{measure}_median": measure for measure, name in wanted if name == "median"},
     )
     return table.selectExpr("meter_id", "bucket", "n_rows", *(f"{measure}_{name}" for measure, name in wanted))
 
@@ -109,11 +109,11 @@ def calendar_rollup(readings: DataFrame, measure: str = "psys") -> DataFrame:
     rules = {level: Rule.parse(text) for level, text in CALENDAR_LEVELS.items()}
     hours = project(readings, [measure]).selectExpr("meter_id", measure, f"{bucket_start(3600)} AS _hour")
     buckets = listed(f"{literal(level)}, {rule.bucket('_hour')}" for level, rule in rules.items())
-    table = aggregate_with_quantiles(
+    table = aggregate_with_medians(
         hours.selectExpr("meter_id", measure, f"stack({len(rules)}, {buckets}) AS (level, bucket)"),
         ["meter_id", "level", "bucket"],
         [F.expr(f"count({measure}) AS n_values"), *(_aggregate(measure, statistic) for statistic in BAND)],
-        {f"{measure}_median": Quantile(measure, 0.5)},
+        {f"{measure}_median": measure},
     )
     extent = spans(readings, "ts")
     grids = [

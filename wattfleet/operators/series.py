@@ -38,7 +38,7 @@ class Series:
 
     @classmethod
     def by_day(cls, rows: DataFrame, keys: Sequence[str] = ("meter_id",)) -> Series:
-        """Cut at midnight without checking sizes: for series that hold at most one row per second."""
+        """Cut at midnight, without checking sizes."""
         return cls(rows.selectExpr("*", f"unix_date({DAY}) AS {BLOCK}"), keys, has_seams="day" not in keys)
 
     @classmethod
@@ -52,6 +52,16 @@ class Series:
         # Range bounds come from a sample, so they are frozen before two parts of a plan can disagree on them.
         return cls(materialize(ranged.selectExpr("*", f"spark_partition_id() AS {BLOCK}")), keys)
 
+    @classmethod
+    def one_per_second(cls, rows: DataFrame) -> Series:
+        """Each meter's series with only the lowest ``seq`` of every second, so that a day always fits one task."""
+        daily = cls.by_day(rows)
+        if crowded_groups(daily.rows, [*daily.keys, BLOCK]) is None:
+            is_first = f"ts IS DISTINCT FROM lag(ts) OVER ({daily.in_block}) AS _first"
+            return cls(daily.rows.selectExpr("*", is_first).where("_first").drop("_first"))
+        firsts = (f"min_by({name}, seq) AS {name}" for name in rows.columns if name not in ("meter_id", "ts"))
+        return cls.by_day(rows.groupBy("meter_id", "ts").agg(*exprs(*firsts)))
+
     @property
     def in_block(self) -> str:
         """The window over one block, as SQL."""

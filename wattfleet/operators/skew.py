@@ -17,11 +17,11 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     This runs a job at once. It reads only the keys and shuffles only counts.
     """
     crowded = rows.groupBy(*keys).count().where(f"count > {GROUP_ROWS.of(rows.sparkSession)}")
-    return None if crowded.coalesce(1).isEmpty() else crowded
+    return None if crowded.isEmpty() else crowded
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a narrow table with one row per key to ``rows``, without gathering the rows of any key.
+    """Join a narrow table with few rows per key to ``rows``, without gathering the rows of any key.
 
     The lookup is counted first. A small one is broadcast; a large one is joined on a salted key.
     """

@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 from wattfleet.catalog import Catalog, column_names
 from wattfleet.functions.sql import exprs, listed, literal
 from wattfleet.operators.buckets import lay_on
-from wattfleet.operators.quantiles import Quantile, aggregate_with_quantiles
+from wattfleet.operators.quantiles import exact_quantiles, value_cells
 from wattfleet.operators.selection import catalog_frame, measure_columns, to_long
+from wattfleet.workspace import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 
+_SERIES = ["meter_id", "measure"]
+
 
 def available_measures(readings: DataFrame, catalog: Catalog) -> DataFrame:
     """The measures for which each meter has values, with their names, number of values and time span."""
@@ -37,23 +40,13 @@ def describe(
     """
     measures = measure_columns(readings, measures)
     columns = (f"abs({name}) AS {name}" if name in by_size else name for name in measures)
-    quantiles = {_column_name(fraction): Quantile("value", fraction) for fraction in percentiles}
-    described = aggregate_with_quantiles(
-        to_long(readings.selectExpr("meter_id", *columns), measures, keep=["meter_id"]),
-        ["meter_id", "measure"],
-        exprs(
-            "count(value) AS n",
-            "avg(value) AS mean_value",
-            "stddev_samp(value) AS std_value",
-            "min(value) AS min_value",
-            "max(value) AS max_value",
-        ),
-        quantiles,
-        sized_by=readings.select("meter_id"),
-    )
+    values = to_long(readings.selectExpr("meter_id", *columns), measures, keep=["meter_id"])
+    cells = materialize(value_cells(values, _SERIES, "var_pop(value) AS variance", "avg(value) AS mean"))
+    fractions = {_column_name(fraction): fraction for fraction in percentiles}
+    described = _moments(cells).join(exact_quantiles(values, cells, _SERIES, fractions), _SERIES)
     pairs = readings.select("meter_id").distinct().selectExpr("meter_id", f"explode({literal(measures)}) AS measure")
     return lay_on(pairs, described).selectExpr(
-        "meter_id", "measure", "coalesce(n, 0) AS n", "mean_value", "std_value", "min_value", *quantiles, "max_value"
+        *_SERIES, "coalesce(n, 0) AS n", "mean_value", "std_value", "min_value", *fractions, "max_value"
     )
 
 
@@ -67,5 +60,26 @@ def describe_as_json(readings: DataFrame, measure: str = "all") -> DataFrame:
     )
 
 
+def _moments(cells: DataFrame) -> DataFrame:
+    """Count, mean, deviation and extremes of each series. Its variance is that within cells plus that between them."""
+    series = f"OVER (PARTITION BY {listed(_SERIES)})"
+    # Means are taken relative to the smallest value, and kept within their cell, so that a constant series has none
+    # of the deviation that rounding in a long sum would give it.
+    return (
+        cells.selectExpr("*", f"least(greatest(mean, low), high) - min(low) {series} AS _above")
+        .selectExpr("*", f"sum(n * _above) {series} / sum(n) {series} AS _centre")
+        .groupBy(*_SERIES)
+        .agg(
+            *exprs(
+                "sum(n) AS n",
+                "min(low) + max(_centre) AS mean_value",
+                "sqrt(try_divide(sum(n * (variance + pow(_above - _centre, 2))), sum(n) - 1)) AS std_value",
+                "min(low) AS min_value",
+                "max(high) AS max_value",
+            )
+        )
+    )
+
+
 def _column_name(fraction: float) -> str:
     return f"q{100 * fraction:02g}".replace(".", "_")

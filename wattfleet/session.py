@@ -1,16 +1,25 @@
-"""A Spark session tuned for wide meter tables. Every job gives the same results on any other session."""
+"""Spark settings that suit wide meter tables. They change speed only; results are the same on any session."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 TUNING = {
-    "spark.ui.enabled": "false",
-    # The JVM never compiles a method above 8000 bytes, which a fused stage over 47 or 165 measures exceeds.
+    # The JVM never compiles a method above 8000 bytes. A stage fused over all measures is larger, and would run
+    # several times slower than the same operators do one by one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
+def tuned(spark: SparkSession) -> SparkSession:
+    """Apply each setting of ``TUNING`` that the session does not set itself."""
+    for setting, value in TUNING.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark
+
+
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or join the running one. ``settings`` take precedence over the tuning."""
-    return SparkSession.builder.appName("wattfleet").config(map={**TUNING, **(settings or {})}).getOrCreate()
+    """Start a tuned session, or join the running one."""
+    builder = SparkSession.builder.appName("wattfleet").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    return tuned(builder.getOrCreate())

@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattfleet.catalog import Measure
+from wattfleet.catalog import FLOAT_WORDS, Measure
 from wattfleet.functions.registers import ieee_float, joined_words, sign_and_magnitude
 from wattfleet.functions.sql import exprs, literal, once
 from wattfleet.operators.selection import catalog_frame
 
 FIRST_ERROR_CODE = 128
 MAX_WORDS = 255
-FLOAT_WORDS = 2
 POLL = ["seq", "meter_id", "ts"]
 
 # Why a reply cannot be decoded; null if it can.

@@ -22,6 +22,7 @@ from typing import Literal
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattfleet.functions.times import DAY
@@ -76,8 +77,7 @@ class Store:
                 paths.append(f"{root}/{write['folder']}")
             else:
                 paths += [f"{root}/{write['folder']}/day={day}" for day in wanted]
-        schema = StructType.fromJson({"fields": entry["columns"]})
-        return self.spark.read.schema(schema).option("basePath", root).parquet(*paths).drop("write")
+        return self.spark.read.schema(self._schema(table)).option("basePath", root).parquet(*paths).drop("write")
 
     def read_or_empty(self, table: str, schema: str) -> DataFrame:
         """A table or, if it has never been written, no rows with the given schema."""
@@ -127,7 +127,7 @@ class Store:
     def _write(self, change: Change) -> tuple[dict, list[dict]]:
         """Write rows to a new folder. Returns its entry for the commit record, and the columns written."""
         name = f"write=w{uuid.uuid4().hex}"
-        rows, partitioning = change.rows, []
+        rows, partitioning = self._in_stored_types(change), []
         if change.by_day:
             partitioning = ["day"]
             order = [column for column in ("meter_id", "ts") if column in rows.columns]
@@ -137,6 +137,20 @@ class Store:
         days = self._days_in(f"{change.table}/{name}")
         return {"folder": name, "days": days, "days_written": len(days)}, rows.schema.jsonValue()["fields"]
 
+    def _in_stored_types(self, change: Change) -> DataFrame:
+        """The new rows with their measures in the table's precision. Any other change of type is refused."""
+        if change.table not in self or change.mode == "replace":
+            return change.rows
+        stored = {field.name: field.dataType.simpleString() for field in self._schema(change.table)}
+        differing = {name: {kind, stored[name]} for name, kind in change.rows.dtypes if stored.get(name, kind) != kind}
+        clashing = [name for name, kinds in differing.items() if kinds != {"float", "double"}]
+        if clashing:
+            raise TypeError(f"Columns {clashing} of {change.table!r} are stored with another type")
+        return change.rows.withColumns({name: F.expr(f"CAST({name} AS {stored[name]})") for name in differing})
+
+    def _schema(self, table: str) -> StructType:
+        return StructType.fromJson({"fields": self._record["tables"][table]["columns"]})
+
     def _days_in(self, folder: str) -> list[str]:
         return [name.removeprefix("day=") for name in self.folder.names(folder) if name.startswith("day=")]
 
@@ -145,20 +159,11 @@ def _after_change(entry: dict | None, change: Change, write: dict, columns: list
     """A table's entry in the commit record once a change is applied."""
     if entry is None or change.mode == "replace":
         entry = {"columns": [], "writes": []}
-    types = {column["name"]: column["type"] for column in entry["columns"]}
-    clashing = [column["name"] for column in columns if _differs(types.get(column["name"]), column["type"])]
-    if clashing:
-        raise TypeError(f"Columns {clashing} of {change.table!r} are stored with another type")
-
+    known = {column["name"] for column in entry["columns"]}
     writes = entry["writes"]
     if change.mode == "replace_days":
         writes = [{**earlier, "days": sorted(set(earlier["days"]) - set(write["days"]))} for earlier in writes]
     return {
-        "columns": entry["columns"] + [column for column in columns if column["name"] not in types],
+        "columns": entry["columns"] + [column for column in columns if column["name"] not in known],
         "writes": [kept for kept in [*writes, write] if kept["days"] or not change.by_day],
     }
-
-
-def _differs(stored: str | dict | None, new: str | dict) -> bool:
-    """Whether two simple types differ. Nested ones also spell out nullability, which may vary between writes."""
-    return isinstance(stored, str) and stored != new

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattfleet.catalog import Catalog, Coil, coils_from_table
+from wattfleet.session import tuned
 
 # The measures that the readings table of a data folder keeps.
 STORED_MEASURES = """
@@ -46,7 +47,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return tuned(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ PARAMETER_COUNT = 167
 # and processing instructions follows it, which this pattern checks.
 _MISC = r"(?:\s|<\?.*?\?>|<!--.*?-->)*+"
 _DOCTYPE = r"(?:<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>)?+"
-_ONE_ROOT = rf"(?s)^{_MISC}{_DOCTYPE}{_MISC}<([^\s/>]++)(?>[^>]*/>|.*?</\1\s*>){_MISC}\z"
+_ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*+"""
+_ONE_ROOT = rf"(?s)^{_MISC}{_DOCTYPE}{_MISC}<([^\s/>]++){_ATTRIBUTES}(?>(?<=/)>|.*?</\1\s*>){_MISC}\z"
 
 
 def parse_polls(polls: DataFrame, measures: Sequence[Measure] = ()) -> DataFrame:
@@ -31,7 +32,7 @@ def parse_polls(polls: DataFrame, measures: Sequence[Measure] = ()) -> DataFrame
     options = "map('ignoreSurroundingSpaces', 'false', 'columnNameOfCorruptRecord', '_unparsed')"
     reason = f"""CASE
         WHEN payload IS NULL THEN 'no_reply'
-        WHEN _reply IS NULL OR _reply._unparsed IS NOT NULL OR payload NOT RLIKE r'{_ONE_ROOT}' THEN 'bad_xml'
+        WHEN _reply IS NULL OR _reply._unparsed IS NOT NULL OR payload NOT RLIKE {literal(_ONE_ROOT)} THEN 'bad_xml'
         WHEN try_cast(_reply.paracnt AS INT) IS DISTINCT FROM {PARAMETER_COUNT} THEN 'wrong_count'
     END"""
     date_text, time_text = (f"get(split(_reply.datet, ' ', 2), {part})" for part in range(2))

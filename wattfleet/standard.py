@@ -9,7 +9,7 @@ from collections.abc import Iterator, Sequence
 from itertools import product
 from typing import NamedTuple
 
-from wattfleet.catalog import PHASES, STATE_GROUP, Catalog, Coil, Measure
+from wattfleet.catalog import FLOAT_WORDS, PHASES, STATE_GROUP, Catalog, Coil, Measure
 
 # Instantaneous quantities: (symbol, places, description, unit, signed, words of the integer register).
 INSTANT_QUANTITIES = (
@@ -34,6 +34,9 @@ COUNTED_QUANTITIES = (
 IMPORT_AND_EXPORT = (("+", "imp", "taken in"), ("-", "exp", "given out"))
 BALANCE = (("", "BIL", "taken in less given out"),)
 
+# One header name breaks the scheme with a space.
+IRREGULAR_CSV_CODES = {"kWhSYS_exp": "kWh SYS_exp"}
+
 # The 40 alarm bits from bit 0, eight to a line; "-" is reserved. O is over, U under, V voltage and I current.
 ALARM_BITS = """
     OV∑  OV1  OV2  OV3  UV∑  UV1  UV2  UV3
@@ -43,8 +46,6 @@ ALARM_BITS = """
     F    -    -    -    -    -    -    -
 """.split()
 
-FLOAT_WORDS = 2
-
 
 class _Entry(NamedTuple):
     """A measure before it is given its number and addresses."""
@@ -121,9 +122,10 @@ def _counters(
     phases: Sequence[str], directions: Sequence[tuple[str, str, str]], code_mark: str, csv_mark: str, scope: str
 ) -> Iterator[_Entry]:
     for (symbol, load, quantity), (sign, ending, flow), phase in product(COUNTED_QUANTITIES, directions, phases):
+        csv_code = "_".join(filter(None, [symbol + phase.upper(), load, csv_mark, ending]))
         yield _Entry(
             code=sign + "-".join(filter(None, [symbol + phase.replace("sys", "∑"), load])) + code_mark,
-            csv_code="_".join(filter(None, [symbol + phase.upper(), load, csv_mark, ending])),
+            csv_code=IRREGULAR_CSV_CODES.get(csv_code, csv_code),
             descr=f"{quantity} {flow}, {_where([phase])}, {scope}",
             unit=symbol.removeprefix("k"),
             phases=[phase],
