@@ -32,7 +32,9 @@ def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))
 
 
-def series(spark: SparkSession, times: Sequence[datetime | str], meter_id: str = "A", **measures: Sequence) -> DataFrame:
+def series(
+    spark: SparkSession, times: Sequence[datetime | str], meter_id: str = "A", **measures: Sequence
+) -> DataFrame:
     """One meter's readings, numbered in the order given."""
     schema = ", ".join(["seq BIGINT", "meter_id STRING", "ts TIMESTAMP_NTZ", *(f"{name} DOUBLE" for name in measures)])
     stamps = [datetime.fromisoformat(time) if isinstance(time, str) else time for time in times]

@@ -27,7 +27,8 @@ def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table, absolute:
     assert found.num_rows == expected.num_rows
 
     sortable = [field for field in found.schema if not pa.types.is_nested(field.type)]
-    order = [(field.name, "ascending") for field in sorted(sortable, key=lambda field: pa.types.is_floating(field.type))]
+    floats_last = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in floats_last]
     found, expected = found.sort_by(order), expected.sort_by(order)
     for name in found.column_names:
         _assert_same_column(name, found[name], expected[name], absolute)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from wattfleet.catalog import Catalog
-from wattfleet.limits import BROADCAST_ROWS, GROUP_ROWS
+from wattfleet.scaling.limits import BROADCAST_ROWS, GROUP_ROWS
 from wattfleet.session import build_session
 from wattfleet.standard import standard_catalog
 

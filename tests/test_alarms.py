@@ -16,7 +16,8 @@ def test_limits_are_strict_and_missing_values_never_fire(spark):
 def test_an_episode_ends_only_at_a_sound_frame_with_its_bit_off(spark, either_plan):
     frames = [frame(seq, 5, OV1) for seq in range(100)]
     frames += [frame(100, DAY, length=39), frame(101, DAY + 1, OV1), frame(101, DAY + 1, OV1)]
-    frames += [frame(102, 2 * DAY), frame(103, 2 * DAY + 1), frame(104, 3 * DAY, OV1), frame(105, 3 * DAY + 1, OV1, OV2)]
+    frames += [frame(102, 2 * DAY), frame(103, 2 * DAY + 1)]
+    frames += [frame(104, 3 * DAY, OV1), frame(105, 3 * DAY + 1, OV1, OV2)]
     assert rows(alarms.episodes(table(spark, "coil_frames", frames), standard_coils()).drop("meter_id")) == [
         ("OV1", 0, at(5), at(DAY + 1), at(2 * DAY), 101, 2 * DAY - 5),
         ("OV1", 104, at(3 * DAY), at(3 * DAY + 1), None, 2, None),
@@ -26,8 +27,9 @@ def test_an_episode_ends_only_at_a_sound_frame_with_its_bit_off(spark, either_pl
 
 def test_an_alarm_gets_the_latest_value_of_the_last_five_minutes(spark):
     readings = series(spark, [at(-10), at(-10), at(5), at(292)], v1n=[280, 281, NAN, 282])
-    frames = table(spark, "coil_frames", [frame(0, -11, OV1), frame(1, 290, OV1, OV2, COM), frame(2, 291, OV1), frame(3, 292, OV1)])
-    assert rows(alarms.with_context(frames, standard_coils(), readings), "seq", "code", "reading_seq", "age_s", "value") == [
+    frames = [frame(0, -11, OV1), frame(1, 290, OV1, OV2, COM), frame(2, 291, OV1), frame(3, 292, OV1)]
+    found = alarms.with_context(table(spark, "coil_frames", frames), standard_coils(), readings)
+    assert rows(found, "seq", "code", "reading_seq", "age_s", "value") == [
         (0, "OV1", None, None, None),
         (1, "OV1", 1, 300, 281),
         (1, "OV2", None, None, None),

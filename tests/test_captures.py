@@ -61,11 +61,15 @@ def test_a_poll_must_be_well_formed_and_count_all_parameters(spark):
         "<html><body><p>Sign in</p></body></html>": "wrong_count",
         "<root/>": "wrong_count",
     }
-    assert [reason for _, reason in rows(xml_polls.parse_polls(polls(spark, *reasons)), "seq", "reason")] == [*reasons.values()]
+    parsed = xml_polls.parse_polls(polls(spark, *reasons))
+    assert rows(parsed, "seq", "reason") == list(enumerate(reasons.values()))
 
 
 def test_unreadable_parts_of_a_good_poll_are_null(spark, catalog):
-    payloads = [xml({0: "01", 1: "---", 2: " 5", 3: ""}, clock="3/2/2024 7:05:09"), xml(clock="0/0/0 0:00:00").replace(">A<", "><")]
+    payloads = [
+        xml({0: "01", 1: "---", 2: " 5", 3: ""}, clock="3/2/2024 7:05:09"),
+        xml(clock="0/0/0 0:00:00").replace(">A<", "><"),
+    ]
     assert rows(xml_polls.good_polls(polls(spark, *payloads), catalog.measures[:5]).drop("meter_id", "ts")) == [
         (0, "A", at(7 * 3600 + 309, days=-34), [1, None, None, None, None]),
         (1, None, None, [None] * 5),
@@ -74,7 +78,8 @@ def test_unreadable_parts_of_a_good_poll_are_null(spark, catalog):
 
 def test_a_failed_poll_repeats_the_last_good_snapshot_whole(spark, catalog):
     captured = polls(spark, None, xml({0: 230, 19: 5}), xml({0: 231}), "", xml({0: 9}, count=166))
-    assert rows(gateways.bridge_failed_polls(captured.union(captured), catalog.resolve([0, 19])).drop("meter_id", "ts")) == [
+    bridged = gateways.bridge_failed_polls(captured.union(captured), catalog.resolve([0, 19]))
+    assert rows(bridged.drop("meter_id", "ts")) == [
         (0, True, None, None, None, None),
         (1, False, 1, 0, 230, 5),
         (2, False, 2, 0, 231, None),
@@ -86,7 +91,8 @@ def test_a_failed_poll_repeats_the_last_good_snapshot_whole(spark, catalog):
 def test_configuration_words(spark, catalog):
     reads = table(spark, "device_blocks", [device_read(1, changes={8: 5, 23: 0x8205, 24: 0x00E9})] * 2)
     shown = ("serial", "m_serial", "model_amps", "model_wires", "firmware", "hardware", "full_scale_a", "wiring")
-    assert rows(devices.device_info(reads), *shown) == [("TM00000001", "\0é00000001", 80, 4, "2.13", "0.05", 80, "3P4W")]
+    [found] = rows(devices.device_info(reads), *shown)
+    assert found == ("TM00000001", "\0é00000001", 80, 4, "2.13", "0.05", 80, "3P4W")
     status = devices.partial_counter_status(reads, catalog.in_group("partial"))
     assert rows(status, "bit_no", "is_set") == [(bit, bit in (0, 2, 9)) for bit in range(10)]
 
@@ -129,7 +135,8 @@ def test_storing_the_same_polls_again_adds_nothing(spark, catalog, tmp_path):
     captured = [block(0, 0x1000, float_words(230)), block(1, 0x50B, [1]), block(2, 0, [], code=0x84)]
     store = Store(spark, str(tmp_path))
     for _ in range(2):
-        store_polls(table(spark, "register_blocks", captured), polls(spark, xml({0: 231, 165: 1}), None), store, catalog)
+        web_polls = polls(spark, xml({0: 231, 165: 1}), None)
+        store_polls(table(spark, "register_blocks", captured), web_polls, store, catalog)
     assert rows(store.read(), "transport", "seq", "n_values", "v1n") == [
         ("register", 0, 1, 230),
         ("register", 1, 0, None),

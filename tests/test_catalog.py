@@ -6,7 +6,8 @@ from wattfleet.standard import standard_coils
 
 
 def facts(entry) -> dict:
-    return {name: list(value) if name == "phases" else value for name, value in entry._asdict().items() if name != "descr"}
+    fields = entry._replace(descr="")._asdict()
+    return {name: list(value) if name == "phases" else value for name, value in fields.items()}
 
 
 def test_the_generated_catalogs_agree_with_the_catalog_tables(spark, data_dir, catalog):
@@ -24,7 +25,9 @@ def test_groups_and_phases(catalog):
     assert column_names(catalog.on_phase("2"))[:4] == ["v2n", "v12", "v23", "a2"]
 
 
-@pytest.mark.parametrize(("method", "name"), [("find", "p∑"), ("find", "167"), ("in_group", "state"), ("on_phase", "4")])
+@pytest.mark.parametrize(
+    ("method", "name"), [("find", "p∑"), ("find", "167"), ("in_group", "state"), ("on_phase", "4")]
+)
 def test_unknown_names_are_refused(catalog, method, name):
     with pytest.raises(ValueError, match="Unknown"):
         getattr(catalog, method)(name)

@@ -37,7 +37,7 @@ def test_incomplete_days_are_blanked_on_request(spark):
         kwh3_imp=[5, NAN, None],
     )
     days = summarize_days(readings, list(energy.PHASE_COUNTERS))
-    assert [row[2:] for row in rows(energy.use_per_day(days))] == [(True, 4.5, 1, 0, 5.5), (False, None, None, None, None)]
+    assert [row[2:] for row in rows(energy.use_per_day(days))] == [(True, 4.5, 1, 0, 5.5), (False, *[None] * 4)]
     assert rows(energy.use_per_day(days, mask=False))[1][2:] == (False, 0, 0, None, None)
 
 
@@ -66,13 +66,14 @@ def test_weekday_quantiles_whiskers_and_outliers(spark):
 def test_gains_survive_dropouts_and_resets(spark):
     times = [at(0), at(1), at(2), at(days=2), at(1, days=2), at(2, days=2)]
     used = energy.reset_aware_use(series(spark, times, kwhsys_imp=[5000, 0, 6000, 9000, 500, 700]))
-    assert rows(used, "day", "used_kwh", "range_kwh", "n_resets") == [(at().date(), 1, 1, 0), (at(days=2).date(), 3.7, 8.5, 1)]
+    assert rows(used.drop("meter_id")) == [(at().date(), 1, 1, 0), (at(days=2).date(), 3.7, 8.5, 1)]
 
 
 def test_power_is_checked_against_the_counter_between_close_readings(spark):
     times = [at(0), at(900), at(900), at(1801), at(-1, days=1), at(899, days=1)]
     readings = series(spark, times, psys=[1000, 3000, 0, 0, 400, 400], kwhsys_bil=[0, 500, 500, 9000, 9000, 9131])
-    assert [row[2:] for row in rows(energy.power_against_counter(readings))] == [(900, 500, 500, False), (900, 100, 131, True)]
+    checked = energy.power_against_counter(readings)
+    assert [row[2:] for row in rows(checked)] == [(900, 500, 500, False), (900, 100, 131, True)]
 
 
 def test_outages_are_pauses_beyond_three_usual_intervals(spark):
@@ -92,7 +93,7 @@ def test_frozen_runs_ignore_copies_and_rows_without_values(spark):
 def test_the_trend_and_its_residuals(spark):
     readings = series(spark, [at(1800 * step) for step in range(4)], kwhsys_bil=[1000, 1600, 1900, 2500])
     readings = readings.union(series(spark, [at()], "B", kwhsys_bil=[7]))
-    assert rows(trend.linear_trend(readings)) == [pytest.approx(("A", 4, 960, 8409.6, 1030)), ("B", 1, None, None, None)]
+    assert rows(trend.linear_trend(readings)) == [pytest.approx(("A", 4, 960, 8409.6, 1030)), ("B", 1, *[None] * 3)]
     assert [row[-1] for row in rows(trend.detrended(readings))] == pytest.approx([-0.03, 0.09, -0.09, 0.03, None])
 
 

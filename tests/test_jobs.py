@@ -3,8 +3,8 @@
 import pytest
 
 from tests.builders import NAN, at, rows, series, table, write_files
+from wattfleet.folders import Folder
 from wattfleet.jobs import daily_table, ingest, maintenance, reports
-from wattfleet.sources.folders import Folder
 from wattfleet.sources.store import READINGS, Change, Store
 
 
@@ -86,7 +86,11 @@ def test_deduplicating_keeps_the_first_copy_whole(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     readings = series(spark, [at(1), at(1), at(2), at(2), at(3)], p1=[None, 5, NAN, None, 3], f=[50] * 5)
     maintenance.deduplicate(readings, store)
-    assert rows(store.read(), "seq", "n_copies", "conflicting", "p1") == [(0, 2, True, None), (2, 2, False, None), (4, 1, False, 3)]
+    assert rows(store.read(), "seq", "n_copies", "conflicting", "p1") == [
+        (0, 2, True, None),
+        (2, 2, False, None),
+        (4, 1, False, 3),
+    ]
     maintenance.deduplicate(store.read(), store)
     assert rows(store.read(), "seq", "n_copies") == [(0, 1), (2, 1), (4, 1)]
 

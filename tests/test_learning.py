@@ -12,7 +12,8 @@ from wattfleet.operators import appliances, disaggregation, profiles
 from wattfleet.plans import learning
 
 HOURLY_MEANS = """
-SELECT meter_id, date_trunc('hour', ts) AS hour_start, avg(psys) AS watts FROM readings WHERE isfinite(psys) GROUP BY ALL"""
+SELECT meter_id, date_trunc('hour', ts) AS hour_start, avg(psys) AS watts
+FROM readings WHERE isfinite(psys) GROUP BY ALL"""
 
 
 def plain_k_means(sizes: list[float], iterations: int) -> list[tuple[float, int]]:
@@ -59,9 +60,11 @@ def test_size_classes_of_the_fleet_equal_plain_k_means(spark, data_dir):
 def test_planted_appliances_get_their_energy(spark, either_plan):
     minutes = np.arange(2 * 1440)
     planted = {120: (minutes + 10) % 53 < 20, 2000: (minutes + 30) % 360 < 47}
-    power = 60 + sum(watts * is_on for watts, is_on in planted.items()) + np.random.default_rng(0).normal(0, 2, len(minutes))
+    power = np.random.default_rng(0).normal(60, 2, len(minutes))
+    power += sum(watts * is_on for watts, is_on in planted.items())
     power[[200, 1700]] = NAN
-    readings = pd.DataFrame({"meter_id": "A", "seq": minutes, "ts": START + pd.to_timedelta(minutes, "min"), "p1": power})
+    times = START + pd.to_timedelta(minutes, "min")
+    readings = pd.DataFrame({"meter_id": "A", "seq": minutes, "ts": times, "p1": power})
     found = in_order(disaggregation.daily_appliance_energy(from_pandas(spark, readings), ["p1"]), "day", "appliance")
 
     energy = found.groupby("power_w")["energy_kwh"].sum()
@@ -126,4 +129,5 @@ def test_the_forecast_learns_weekends_and_never_sees_its_own_days(spark):
     start = START + timedelta(days=14)
     pattern = [1000 if time.weekday() < 5 and 8 <= time.hour < 17 else 100 for time in times]
     logged = [watts if time < start else 1e6 for time, watts in zip(times, pattern, strict=True)]
-    assert in_order(profiles.forecast(series(spark, times, psys=logged), start), "hour_start")["forecast_w"].tolist() == pattern[-72:]
+    found = in_order(profiles.forecast(series(spark, times, psys=logged), start), "hour_start")
+    assert found["forecast_w"].tolist() == pattern[-72:]

@@ -25,7 +25,9 @@ def files(spark, bodies: dict[str, str]):
 
 def test_each_file_is_bound_to_its_own_header(spark, catalog):
     logs = {
-        "x/A_1.csv": "SN;Date;Time;V1N;P1;kWh SYS_exp\r\nS;03/02/2024;00:00:04;231.250;nan;12.5\r\n;3/2/2024;7:5:9;1;2;\r\n",
+        "x/A_1.csv": (
+            "SN;Date;Time;V1N;P1;kWh SYS_exp\r\nS;03/02/2024;00:00:04;231.250;nan;12.5\r\n;3/2/2024;7:5:9;1;2;\r\n"
+        ),
         "x/B_1.CSV": "P1;Time;p1;P1;Date;ACTUAL_TARIFF_(EC)\n-5;23:59:59;6;7;29/02/2024;01",
         "x/C_1.log": "Date;Time;P1\n03/02/2024;00:00:04;1\n",
         "x/D_1.csv": "",
@@ -41,8 +43,13 @@ def test_each_file_is_bound_to_its_own_header(spark, catalog):
 
 
 def test_lines_that_cannot_be_loaded_get_the_first_reason_that_applies(spark):
-    lines = ["Date;Time;P1", "", "31/02/2024;25:00:00", "Date;Time;P1", "1/1/2024;24:00:00;1", "1/1/2024;1:00:00;1;", " "]
-    logs = {"A_1.csv": "\n".join(lines), "B_1.csv": "Date;P1\n1/1/2024;5", "C_1.csv": "1/1/2024;1:00:00\n1/1/2024;1:00:05"}
+    lines = ["Date;Time;P1", "", "31/02/2024;25:00:00", "Date;Time;P1"]
+    lines += ["1/1/2024;24:00:00;1", "1/1/2024;1:00:00;1;", " "]
+    logs = {
+        "A_1.csv": "\n".join(lines),
+        "B_1.csv": "Date;P1\n1/1/2024;5",
+        "C_1.csv": "1/1/2024;1:00:00\n1/1/2024;1:00:05",
+    }
     assert rows(rejected_lines(data_lines(files(spark, logs))), "file_path", "line_no", "reason") == [
         ("A_1.csv", 3, "field_count"),
         ("A_1.csv", 4, "bad_date"),

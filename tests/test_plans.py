@@ -6,8 +6,8 @@ import pytest
 
 from tests.builders import at, rows, series, table
 from wattfleet.operators.selection import within_range
-from wattfleet.operators.skew import attach
 from wattfleet.plans import all_queries
+from wattfleet.scaling.skew import attach
 from wattfleet.sources.store import READINGS, Change, Store
 
 

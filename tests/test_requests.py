@@ -8,7 +8,8 @@ DAY = 86_400
 
 @pytest.fixture
 def readings(spark):
-    return series(spark, [at(-DAY), at(0), at(419), at(DAY + 100), at(DAY + 130)], p1=[NAN, 10, 30, 50, 70], f=[None] * 5)
+    times = [at(-DAY), at(0), at(419), at(DAY + 100), at(DAY + 130)]
+    return series(spark, times, p1=[NAN, 10, 30, 50, 70], f=[None] * 5)
 
 
 def logged(spark, *calls: tuple):
@@ -16,7 +17,9 @@ def logged(spark, *calls: tuple):
 
 
 def test_buckets_count_from_the_first_selected_day_of_each_request(spark, readings):
-    calls = logged(spark, ("P1,p1,F", "2024-03-08,2024", "7min"), ("p1", "today", "7min"), ("P1", None, "2D"), ("P1", "today", ""))
+    calls = logged(
+        spark, ("P1,p1,F", "2024-03-08,2024", "7min"), ("p1", "today", "7min"), ("P1", None, "2D"), ("P1", "today", "")
+    )
     assert rows(requests.answer(calls, readings).drop("measure")) == [
         (0, at(0), 20),
         (0, at(DAY - 300), 50),

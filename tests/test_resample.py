@@ -37,11 +37,16 @@ def test_statistics_skip_missing_values_and_keep_empty_buckets(spark):
 
 def test_stacked_layers_keep_signs_and_pass_over_missing_means(spark):
     layers = resample.stacked_layers(series(spark, [at()], p1=[None], p2=[-30], p3=[100]))
-    assert rows(layers.drop("meter_id", "bucket")) == [(1, "p3", 100, 0, 100), (2, "p1", None, 100, 100), (3, "p2", -30, 100, 70)]
+    assert rows(layers.drop("meter_id", "bucket")) == [
+        (1, "p3", 100, 0, 100),
+        (2, "p1", None, 100, 100),
+        (3, "p2", -30, 100, 70),
+    ]
 
 
 def test_the_day_matrix_pads_to_whole_days(spark):
-    matrix = in_order(resample.day_matrix(series(spark, [at(130), at(days=1)], p1=[100, -5]), measures=["p1"]), "day", "slot")
+    readings = series(spark, [at(130), at(days=1)], p1=[100, -5])
+    matrix = in_order(resample.day_matrix(readings, measures=["p1"]), "day", "slot")
     assert len(matrix) == 2 * 720
     assert matrix["p1_mean"].dropna().to_dict() == {1: 100, 720: -5}
     assert matrix["p1_log"].dropna().to_dict() == {1: 2}

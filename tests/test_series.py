@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tests.builders import from_pandas, in_order, odd_fleet, rows
-from wattfleet.operators.series import BLOCK, Series
+from wattfleet.scaling.series import BLOCK, Series
 
 FLEET = odd_fleet()
 

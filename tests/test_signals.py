@@ -103,7 +103,8 @@ def test_every_full_segment_gets_its_plain_tapered_transform(spark, size, overla
                 density = abs(terms[k]) ** 2 / (12 * np.sum(taper**2)) * (1 if k in (0, size / 2) else 2)
                 expected.append((start // hop, k, (start + size / 2) / 12, 12 * k / size, density))
     found = spectra.short_time_spectrum(from_pandas(spark, readings), "p1", size, overlap)
-    np.testing.assert_allclose(in_order(found, "meter_id", "segment", "k").iloc[:, 1:-1], expected, rtol=1e-7, atol=1e-9)
+    figures = in_order(found, "meter_id", "segment", "k").drop(columns=["meter_id", "density_db"])
+    np.testing.assert_allclose(figures, expected, rtol=1e-7, atol=1e-9)
 
 
 def test_the_ready_made_signal_queries_equal_whole_series_computations(spark, data_dir):

@@ -7,9 +7,9 @@ import pytest
 from tests.builders import INF, NAN, at, in_order, rows, series, table
 from tests.compare import run_sql
 from wattfleet.operators import statistics
-from wattfleet.operators.quantiles import aggregate_with_medians, exact_quantiles, value_cells
 from wattfleet.plans import dashboard, quality
 from wattfleet.plans.sql_parts import LONG
+from wattfleet.scaling.quantiles import aggregate_with_medians, exact_quantiles, value_cells
 
 
 @pytest.fixture(scope="module")
@@ -96,7 +96,8 @@ def test_fleet_quantiles_stay_within_half_a_percent_of_their_rank(spark, data_di
 def test_coverage_estimates_are_close_to_the_true_counts(spark, data_dir):
     exact = run_sql(
         data_dir,
-        """SELECT *, (SELECT count(DISTINCT meter_id) FROM readings WHERE day - ts::DATE BETWEEN 0 AND 7) AS n_meters_week
+        """SELECT *,
+            (SELECT count(DISTINCT meter_id) FROM readings WHERE day - ts::DATE BETWEEN 0 AND 7) AS n_meters_week
         FROM (SELECT ts::DATE AS day, count(*) AS n_rows, count(DISTINCT meter_id) AS n_meters,
             count(DISTINCT (meter_id, ts)) AS n_points FROM readings GROUP BY day) ORDER BY day""",
     ).to_pandas()

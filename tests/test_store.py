@@ -3,7 +3,8 @@ from pathlib import Path
 import pytest
 
 from tests.builders import at, rows, series
-from wattfleet.sources.folders import Folder
+from wattfleet.folders import Folder
+from wattfleet.jobs.maintenance import compact
 from wattfleet.sources.store import READINGS, Change, Store
 from wattfleet.workspace import SHARED_FOLDER_SETTING, new_location, scratch_folder, shared_folder
 
@@ -28,6 +29,15 @@ def test_replacing_days_leaves_the_files_of_other_days_alone(spark, store):
     assert [folder.rpartition("/")[2] for folder in store.unused_folders()] == ["day=2024-03-08"]
 
 
+def test_compacting_keeps_the_rows_in_fewer_files(spark, store):
+    for power in (3, 4, 5):
+        store.commit(Change(READINGS, series(spark, [at()], p1=[power])))
+    compact(store, days={"2024-03-08"})
+    compacted = Store(spark, store.folder.path).read()
+    assert rows(compacted, "p1") == [(1,), (2,), (3,), (4,), (5,)]
+    assert len(compacted.inputFiles()) == 2
+
+
 def test_replacing_with_no_rows_leaves_an_empty_table(spark, store):
     store.commit(Change(READINGS, series(spark, [], f=[]), "replace"))
     assert store.read().columns == ["seq", "meter_id", "ts", "f", "day"]

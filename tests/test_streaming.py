@@ -9,8 +9,8 @@ import pytest
 from tests.builders import NAN, arrow_table, at, block, device_read, float_words, frame, rows, series, write_files, xml
 from tests.compare import assert_same_rows, run_sql
 from wattfleet.jobs.ingest import LEDGER, REJECTED_LINES
-from wattfleet.limits import REPLAY_ROWS
 from wattfleet.plans import streams
+from wattfleet.scaling.limits import REPLAY_ROWS
 from wattfleet.sources.rejects import REJECTED_CAPTURES
 from wattfleet.sources.store import Store
 from wattfleet.standard import standard_coils
@@ -109,7 +109,8 @@ def test_a_late_reading_revises_its_bucket_and_none_counts_twice(spark, tmp_path
 def test_a_late_read_never_overwrites_a_newer_configuration(spark, tmp_path):
     feed = Feed(spark, tmp_path, "device_blocks")
     invalid = device_read(3, 99, {5: 7})
-    for delivery in ([device_read(1, 50, {7: 100}), device_read(2, 50, {7: 101}), invalid], [device_read(4, 10), invalid]):
+    same_second = [device_read(1, 50, {7: 100}), device_read(2, 50, {7: 101})]
+    for delivery in ([*same_second, invalid], [device_read(4, 10), invalid]):
         feed.deliver(delivery)
         feed.run(inventory.keep_inventory)
     assert rows(feed.read(inventory.INVENTORY), "seq", "first_seen", "firmware") == [(2, at(10), "1.01")]
@@ -160,7 +161,8 @@ def test_the_first_file_to_arrive_under_a_name_is_the_one_loaded(spark, catalog,
         os.utime(tmp_path / "logs" / name, (second, second))
 
     def catch_up() -> None:
-        watch_logs(spark, str(tmp_path / "logs"), str(tmp_path / "store"), catalog, files_per_batch=3).awaitTermination()
+        stream = watch_logs(spark, str(tmp_path / "logs"), str(tmp_path / "store"), catalog, files_per_batch=3)
+        stream.awaitTermination()
 
     land(10**9, "z/A_1.csv", 1, "1;1")
     land(10**9 + 1, "z/A_2.csv")

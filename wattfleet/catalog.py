@@ -9,7 +9,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 MEASURE_GROUPS = ("real_time", "total", "tariff1", "tariff2", "partial", "balance")
 STATE_GROUP = "state"
@@ -17,6 +19,10 @@ PHASES = ("1", "2", "3", "sys")
 FLOAT_WORDS = 2
 MAX_CATALOG_ROWS = 1000
 
+MEASURE_SCHEMA = """
+    measure STRING, api_no BIGINT, code STRING, csv_code STRING, descr STRING, unit STRING, phases ARRAY<STRING>,
+    measure_group STRING, is_signed BOOLEAN, int_addr INT, int_words INT, int_divisor INT, ieee_addr INT"""
+
 
 class Measure(NamedTuple):
     """One quantity that a meter reports, with its names and its place in the registers."""
@@ -104,6 +110,12 @@ def column_names(measures: Iterable[Measure]) -> list[str]:
     return [entry.measure for entry in measures]
 
 
+def catalog_frame(spark: SparkSession, measures: Sequence[Measure]) -> DataFrame:
+    """Catalog entries as a table, marked for broadcast. A catalog's size is checked when it is loaded."""
+    entries = pa.table({field: [getattr(entry, field) for entry in measures] for field in Measure._fields})
+    return F.broadcast(spark.createDataFrame(entries, MEASURE_SCHEMA))
+
+
 def _catalog_rows(table: DataFrame, columns: Sequence[str]) -> list[Row]:
     rows = table.selectExpr(*columns).take(MAX_CATALOG_ROWS + 1)
     if len(rows) > MAX_CATALOG_ROWS:

@@ -15,7 +15,7 @@ from wattfleet.plans import all_queries
 from wattfleet.session import build_session
 from wattfleet.sources.downloads import LogFolder
 from wattfleet.sources.exports import LOG_STYLES, LogStyle, log_lines, write_text_files
-from wattfleet.sources.store import Store
+from wattfleet.sources.store import READINGS, Store
 from wattfleet.standard import standard_catalog, standard_coils
 from wattfleet.streaming import band, inventory, loggers, stateful
 from wattfleet.streaming.feeds import read_feed
@@ -74,6 +74,13 @@ def _dedupe(spark: SparkSession, _catalog: Catalog, options: argparse.Namespace)
     maintenance.deduplicate(store.read(), store)
 
 
+def _compact(spark: SparkSession, _catalog: Catalog, options: argparse.Namespace) -> None:
+    """Rewrite a table of a store into few files, and list the folders that the store no longer uses."""
+    store = Store(spark, options.store)
+    maintenance.compact(store, options.table, options.days)
+    print(*store.unused_folders(), sep="\n")
+
+
 def _reports(spark: SparkSession, _catalog: Catalog, options: argparse.Namespace) -> DataFrame:
     """Write the quality checks and the standard reports."""
     return reports.write_reports(spark, options.store, options.output, options.names)
@@ -108,12 +115,13 @@ def _measures(_spark: SparkSession, catalog: Catalog, _options: argparse.Namespa
 
 def _follow(spark: SparkSession, catalog: Catalog, options: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files that land in a folder."""
-    feed = read_feed(spark, options.feed, FEEDS[options.job], options.files_per_batch)
-    output, every = options.output, options.every
+    columns = band.FEED_COLUMNS if options.job == "band" else ()
+    feed = read_feed(spark, options.feed, FEEDS[options.job], columns, options.files_per_batch)
+    output, names, every = options.output, options.measures, options.every
     jobs = {
-        "register-log": lambda: loggers.log_register_polls(feed, output, catalog, options.measures, options.style, every),
-        "xml-log": lambda: loggers.log_xml_polls(feed, output, catalog, options.measures, options.style, every),
-        "throttle": lambda: stateful.throttle(feed, output, catalog.resolve(options.measures), every=every),
+        "register-log": lambda: loggers.log_register_polls(feed, output, catalog, names, options.style, every),
+        "xml-log": lambda: loggers.log_xml_polls(feed, output, catalog, names, options.style, every),
+        "throttle": lambda: stateful.throttle(feed, output, catalog.resolve(names), every=every),
         "alarms": lambda: stateful.notify_transitions(feed, output, standard_coils(), every),
         "inventory": lambda: inventory.keep_inventory(feed, output, every),
         "band": lambda: band.keep_band(feed, output, every=every),
@@ -139,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
         "job": {"choices": list(FEEDS)},
         "what": {"nargs": "?", "default": "power", "help": f"{', '.join(requests.PRESETS)}, or such as P1,P2"},
         "--append": {"action": "store_true", "help": "keep the store's earlier readings"},
+        "--days": {"nargs": "+", "help": "such as 2024-03-05 (default: all)"},
         "--every": {"help": "keep running at this interval, such as '1 minute'"},
         "--files-per-batch": {"type": int, "help": "most files in one micro-batch"},
         "--measure": {"default": "all"},
@@ -146,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
         "--range": {"default": "", "help": "such as yesterday, today-3, 2024-02 or 2024-02-29,2024-03-04"},
         "--rule": {"default": requests.DEFAULT_RULE, "help": "such as 30s, 5min, 1H, 2D, W-MON or M"},
         "--style": {"choices": list(LOG_STYLES), "default": "plain"},
+        "--table": {"default": READINGS},
         "--today": {"type": date.fromisoformat, "help": "the day that relative ranges count from"},
     }
     commands: dict[Command, str] = {
@@ -153,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
         _convert: "source store --append",
         _upsert: "logs store",
         _dedupe: "store",
+        _compact: "store --table --days",
         _reports: "store output names",
         _export: "source output --measures --style --range --today",
         _series: "source what --range --rule --today",

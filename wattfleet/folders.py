@@ -30,6 +30,9 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._locate(subfolder)))
 
+    def create(self, subfolder: str = "") -> None:
+        self._system.mkdirs(self._locate(subfolder))
+
     def read_text(self, name: str) -> str:
         with closing(self._system.open(self._locate(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -51,7 +54,7 @@ class Folder:
         """Create this folder for the length of a block. One that exists is refused, so it is never removed."""
         if self.exists():
             raise FileExistsError(f"{self.path} exists already")
-        self._system.mkdirs(self._locate(""))
+        self.create()
         try:
             yield
         finally:

@@ -9,6 +9,7 @@ from wattfleet.catalog import Catalog
 from wattfleet.jobs.ingest import LEDGER, ledger_entries, new_logs, read_ledger
 from wattfleet.operators.energy import SYSTEM_COUNTER, used_on_day
 from wattfleet.operators.quality import COMPLETE, merge_summaries, summarize_days
+from wattfleet.scaling.skew import attach
 from wattfleet.sources.logs import read_logs
 from wattfleet.sources.store import Change, Store
 from wattfleet.workspace import materialize
@@ -25,7 +26,7 @@ def build(store: Store, readings: DataFrame, ledger: DataFrame) -> None:
 def refresh(store: Store, files: DataFrame, catalog: Catalog) -> None:
     """Merge in the logs that have not been counted. Days and ledger change together, so no file counts twice."""
     chosen = materialize(new_logs(files, read_ledger(store)))
-    lines = read_logs(files.join(chosen, "file_path", "left_semi"), catalog.for_columns([SYSTEM_COUNTER]))
+    lines = read_logs(attach(files, chosen.select("file_path"), ["file_path"]), catalog.for_columns([SYSTEM_COUNTER]))
     fresh = materialize(summarize_days(lines, [SYSTEM_COUNTER]).selectExpr("*", "n_rows AS n_refreshed"))
     touched = store.read_days_of(DAILY_ENERGY, fresh).select(*fresh.columns)
     store.commit(

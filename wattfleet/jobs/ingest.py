@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattfleet.catalog import Catalog
 from wattfleet.functions.sql import exprs, literal, struct
+from wattfleet.readings import IDENTITY, N_VALUES, value_columns
 from wattfleet.sources.downloads import BASENAME, IS_LOG, LogFolder
-from wattfleet.sources.logs import N_VALUES, data_lines, good_readings, rejected_lines, value_columns
-from wattfleet.sources.registers import POLL, snapshots
-from wattfleet.sources.rejects import rejected_captures, set_aside
+from wattfleet.sources.logs import data_lines, good_readings, rejected_lines
+from wattfleet.sources.registers import snapshots
+from wattfleet.sources.rejects import failed_polls, rejected_captures, set_aside
 from wattfleet.sources.store import READINGS, Change, Store
 from wattfleet.sources.tables import SCHEMAS
-from wattfleet.sources.xml_polls import good_polls
+from wattfleet.sources.xml_polls import distinct_polls
 from wattfleet.workspace import materialize
 
 LEDGER = "ledger"
@@ -100,15 +101,15 @@ def store_polls(register_blocks: DataFrame, xml_polls: DataFrame, store: Store,
 
     def unstored(captures: DataFrame, transport: str) -> DataFrame:
         tagged = captures.selectExpr("*", f"'{transport}' AS transport")
-        return store.not_yet_in(READINGS, tagged, ["transport", *POLL]).drop("transport")
+        return store.not_yet_in(READINGS, tagged, ["transport", *IDENTITY]).drop("transport")
 
     measures = catalog.logged
     from_registers = snapshots(unstored(register_blocks, "register"), measures, with_integers=True)
-    from_xml = good_polls(unstored(xml_polls, "xml"), measures)
+    from_xml = materialize(distinct_polls(unstored(xml_polls, "xml"), measures))
     decoded = (
-        from_registers.selectExpr("'register' AS transport", *POLL, "values")
-        .union(from_xml.selectExpr("'xml' AS transport", *POLL, "values"))
-        .selectExpr("transport", *POLL, N_VALUES, *value_columns(measures))
+        from_registers.selectExpr("'register' AS transport", *IDENTITY, "values")
+        .union(from_xml.where("reason IS NULL").selectExpr("'xml' AS transport", *IDENTITY, "values"))
+        .selectExpr("transport", *IDENTITY, N_VALUES, *value_columns(measures))
     )
-    rejects = rejected_captures("register_blocks", register_blocks).union(rejected_captures("xml_polls", xml_polls))
+    rejects = rejected_captures("register_blocks", register_blocks).union(failed_polls(from_xml))
     store.commit(Change(READINGS, decoded), set_aside(store, rejects))

@@ -1,6 +1,7 @@
-"""Building and repairing a store: converting, appending, merging corrections and dropping duplicates."""
+"""Building and repairing a store: converting, appending, merging corrections, dropping duplicates, compacting."""
 
 import posixpath
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,5 +65,10 @@ def deduplicate(readings: DataFrame, store: Store) -> None:
     store.commit(Change(READINGS, first_copies(readings), "replace"))
 
 
+def compact(store: Store, table: str = READINGS, days: Collection[str] | None = None) -> None:
+    """Rewrite some days of a table, or all, into few files. Frequent small appends leave many."""
+    store.commit(Change(table, store.read(table, days), "replace_days"))
+
+
 def _suffix(path: str) -> str:
     return posixpath.splitext(path.rstrip("/"))[1].lower()

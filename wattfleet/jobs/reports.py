@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from wattfleet.functions.sql import exprs, literal
 from wattfleet.jobs.maintenance import read_stored
 from wattfleet.operators import energy, histograms, quality, resample, trend
-from wattfleet.operators.selection import project
+from wattfleet.readings import PHASE_POWERS, project
 from wattfleet.sources.store import Change, Store
 from wattfleet.workspace import materialize
 
 Report = Callable[[DataFrame], DataFrame]
 
 FROM_READINGS: dict[str, Report] = {
-    "power_series": lambda readings: project(readings, histograms.PHASE_POWERS),
+    "power_series": lambda readings: project(readings, PHASE_POWERS),
     "min_max_band": resample.power_band,
     "power_day_matrix": resample.day_matrix,
     "daily_diff_histogram": histograms.daily_step_counts,

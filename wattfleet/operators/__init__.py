@@ -1 +1 @@
-"""Analyses from DataFrame to DataFrame. Readings have ``seq``, ``meter_id``, ``ts`` and one column per measure."""
+"""Analyses from DataFrame to DataFrame. They work per meter, and treat NaN and infinities as missing."""

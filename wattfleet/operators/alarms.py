@@ -10,9 +10,11 @@ from wattfleet.catalog import Coil
 from wattfleet.functions.sql import array, exprs, listed, literal
 from wattfleet.functions.times import DAY, epoch_seconds, seconds_between
 from wattfleet.functions.values import finite, is_finite
-from wattfleet.operators.selection import IDENTITY, project
-from wattfleet.operators.series import BLOCK, Series
+from wattfleet.readings import IDENTITY, project
+from wattfleet.scaling.series import BLOCK, Series
+from wattfleet.scaling.skew import attach
 from wattfleet.sources.coils import alarm_masks, per_coil, raised_coils
+from wattfleet.workspace import materialize
 
 # The limits that the meter documents for its own alarms.
 VOLTAGE_TOLERANCE_PERCENT = 20
@@ -95,38 +97,31 @@ def episodes(frames: DataFrame, coils: Sequence[Coil]) -> DataFrame:
 def with_context(frames: DataFrame, coils: Sequence[Coil], readings: DataFrame, max_age_s: int = 300) -> DataFrame:
     """Each raised alarm with the latest value of the measure that it watches, if one is at most ``max_age_s`` old.
 
-    Time is cut into cells of that age, so an alarm's value lies in its own cell or the one before. Only cells near
-    an alarm are kept, each with at most one value per second.
+    Alarms are rare. Time is cut into cells of that age, and only readings in an alarm's cell or the one before are
+    kept. They are then merged with the alarms into one series per meter and measure.
     """
     watching = [coil for coil in coils if coil.measure]
     watched = sorted({coil.measure for coil in watching} & set(readings.columns))
-    cell = f"floor({epoch_seconds('ts')} / {max_age_s}) AS _cell"
-    alarms = raised_coils(frames, watching).selectExpr(*IDENTITY, "code", "measure", cell)
-
-    wanted = (
-        alarms.selectExpr("meter_id", "measure", "_cell AS _alarm_cell", "explode(array(_cell - 1, _cell)) AS _near")
-        .groupBy(*exprs("meter_id", "_near AS _cell"))
-        .agg(*exprs("collect_set(struct(measure, _alarm_cell)) AS _wanted"))
-    )
+    cell = f"floor({epoch_seconds('ts')} / {max_age_s})"
+    alarms = raised_coils(frames, watching).select(*IDENTITY, "code", "measure")
+    near_alarms = alarms.selectExpr("meter_id", "measure", f"explode(array({cell} - 1, {cell})) AS _cell").distinct()
+    in_cells = project(readings, watched).selectExpr("*", f"{cell} AS _cell")
     value = f"decode(measure, {listed(f'{literal(name)}, {name}' for name in watched)}, NULL)"
-    candidates = (
-        project(readings, watched)
-        .selectExpr("*", cell)
-        .join(wanted, ["meter_id", "_cell"])
-        .selectExpr("*", "inline(_wanted)")
-        .selectExpr("meter_id", "measure", "_alarm_cell AS _cell", "ts", "seq", f"{value} AS value")
+    # These rows have no seq of their own, so they sort before the alarms of the same second.
+    values = (
+        attach(in_cells, near_alarms, ["meter_id", "_cell"])
+        .selectExpr(*IDENTITY, "measure", f"{value} AS value")
         .where("value IS NOT NULL")
-        .groupBy("meter_id", "measure", "_cell", "ts")
-        .agg(*exprs("max_by(value, seq) AS value", "max(seq) AS seq"))
-        .groupBy("meter_id", "measure", "_cell")
-        .agg(*exprs("collect_list(struct(ts, seq, value)) AS _candidates"))
+        .groupBy("meter_id", "measure", "ts")
+        .agg(*exprs("max_by(value, seq) AS value", "max(seq) AS reading_seq"))
     )
     age = seconds_between("_latest.ts", "ts")
     return (
-        alarms.join(candidates, ["meter_id", "measure", "_cell"], "left")
-        .selectExpr("*", "array_max(filter(_candidates, reading -> reading.ts <= ts)) AS _latest")
+        Series.split(materialize(alarms.unionByName(values, allowMissingColumns=True)), ["meter_id", "measure"])
+        .latest("value IS NOT NULL", ["reading_seq", "value"], "_latest")
+        .where("code IS NOT NULL")
         .selectExpr(*IDENTITY, "code", "measure", f"IF({age} <= {max_age_s}, _latest, NULL) AS _latest")
-        .selectExpr(*IDENTITY, "code", "measure", "_latest.seq AS reading_seq", f"{age} AS age_s", "_latest.value")
+        .selectExpr(*IDENTITY, "code", "measure", "_latest.reading_seq", f"{age} AS age_s", "_latest.value")
     )
 
 

@@ -7,10 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wattfleet.functions.sql import array, exprs, literal
-from wattfleet.operators.histograms import PHASE_POWERS, TEN_WATT_BINS, Bins
-from wattfleet.operators.selection import to_long
-from wattfleet.operators.skew import attach, crowded_groups
+from wattfleet.operators.histograms import TEN_WATT_BINS, Bins
 from wattfleet.operators.steps import step_column, steps
+from wattfleet.readings import PHASE_POWERS, to_long
+from wattfleet.scaling.skew import attach, crowded_groups
 from wattfleet.workspace import materialize
 
 SMALLEST_SWITCHING_W = 50

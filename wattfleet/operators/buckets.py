@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from wattfleet.functions.sql import exprs
 from wattfleet.functions.times import DAY_SECONDS, bucket_start, epoch_seconds, from_epoch_seconds, midnight
-from wattfleet.operators.skew import attach, fan_out
+from wattfleet.scaling.skew import attach, fan_out
 
 UNIT_SECONDS = {"s": 1, "min": 60, "H": 3600, "D": DAY_SECONDS}
 UNIT_ALIASES = {"S": "s", "T": "min", "h": "H", "ME": "M", "W": "W-SUN"}

@@ -10,13 +10,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wattfleet.functions.sql import exprs
+from wattfleet.functions.sql import exprs, listed, literal
 from wattfleet.functions.times import DAY, DAY_SECONDS, midnight, seconds_between
 from wattfleet.operators.appliances import SMALLEST_SWITCHING_W, neighbouring_bin
-from wattfleet.operators.histograms import PHASE_POWERS
-from wattfleet.operators.selection import IDENTITY, to_long
-from wattfleet.operators.series import BLOCK, Series
-from wattfleet.operators.skew import attach
+from wattfleet.readings import PHASE_POWERS, project
+from wattfleet.scaling.series import BLOCK, Series
+from wattfleet.scaling.skew import attach
 from wattfleet.workspace import materialize
 
 PHASE = ("meter_id", "measure")
@@ -26,7 +25,7 @@ OTHER = "other"
 _TOLERANCE = 0.12
 
 # Steps too small for an appliance are counted too, so that the tail of the noise is not taken for a peak.
-_NOISE_W = 15
+_NOISE_W = 30
 
 
 def daily_appliance_energy(
@@ -41,9 +40,8 @@ def daily_appliance_energy(
     The rows of a phase and day add up to the energy that it drew. An appliance is named after its phase and power,
     and needs ``min_cycles`` steps each way. Nothing is assumed about pauses longer than ``max_gap_s``.
     """
-    intervals = _intervals(readings, measures, max_gap_s)
-    edges = intervals.where(f"abs(step_w) >= {_NOISE_W}")
-    edges = materialize(edges.selectExpr(*IDENTITY, "measure", BLOCK, "step_w", f"{_bin('abs(step_w)')} AS bin"))
+    digest = materialize(_digest(readings, measures, max_gap_s))
+    edges = digest.where("edge IS NOT NULL").selectExpr(*PHASE, "edge.*", f"{_bin('abs(edge.step_w)')} AS bin")
     switchings = attach(edges, _signatures(edges, min_cycles), [*PHASE, "bin"])
     appliances = (
         _split_at_midnight(_runs(switchings, max_run_s))
@@ -52,11 +50,7 @@ def daily_appliance_energy(
         .groupBy(*PHASE, "day")
         .agg(*exprs("sum(kwh) AS _explained_kwh", "collect_list(struct(power_w, n_runs, on_s, kwh)) AS _appliances"))
     )
-    drawn = (
-        _split_at_midnight(intervals)
-        .groupBy(*PHASE, "day")
-        .agg(*exprs("sum(greatest(watts, 0) * seconds) / 3.6e6 AS _drawn_kwh"))
-    )
+    drawn = digest.groupBy(*PHASE, "day").agg(*exprs("sum(drawn_ws) / 3.6e6 AS _drawn_kwh"))
     # Runs can exceed what was drawn, when own generation fed them or an edge was missed. Then they shrink to fit.
     energy = """IF(power_w IS NULL,
         greatest(_drawn_kwh - coalesce(_explained_kwh, 0), 0),
@@ -84,19 +78,28 @@ def _bin(watts: str) -> str:
     return f"CAST(40 * ln(1 + {watts} / 400) AS INT)"
 
 
-def _intervals(readings: DataFrame, measures: Sequence[str], max_gap_s: int) -> DataFrame:
-    """From each value of a phase to its next: the mean power ``watts`` from ``since`` to ``ts``, and the step."""
+def _digest(readings: DataFrame, measures: Sequence[str], max_gap_s: int) -> DataFrame:
+    """The readings boiled down to one row per ``edge``, and one per phase and day for all the quiet in between.
+
+    Each row has the watt-seconds drawn since the readings before, counted on the day of the later one.
+    """
+    pairs = Series.split(project(readings, measures)).look_back(
+        1,
+        lambda window: [
+            f"{seconds_between(f'lag(ts) OVER ({window})', 'ts')} AS _seconds",
+            *(f"lag({measure}) OVER ({window}) AS _{measure}_before" for measure in measures),
+        ],
+    )
+    phases = listed(f"{literal(measure)}, _{measure}_before, {measure}" for measure in measures)
+    edge = f"IF(abs(_now - _before) >= {_NOISE_W}, struct(ts, seq, {BLOCK}, _now - _before AS step_w), NULL)"
     return (
-        Series.split(to_long(readings, measures), PHASE)
-        .look_back(
-            1,
-            lambda window: [
-                f"lag(ts) OVER ({window}) AS since",
-                f"(value + lag(value) OVER ({window})) / 2 AS watts",
-                f"value - lag(value) OVER ({window}) AS step_w",
-            ],
-        )
-        .where(f"{seconds_between('since', 'ts')} <= {max_gap_s}")
+        pairs.where(f"_seconds <= {max_gap_s}")
+        .selectExpr("*", f"{DAY} AS day")
+        .selectExpr("*", f"stack({len(measures)}, {phases}) AS (measure, _before, _now)")
+        .selectExpr("*", "coalesce((_before + _now) / 2, _before, _now) AS _watts")
+        .where("_watts IS NOT NULL")
+        .groupBy(*exprs(*PHASE, "day", f"{edge} AS edge"))
+        .agg(*exprs("sum(greatest(_watts, 0) * _seconds) AS drawn_ws"))
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from wattfleet.functions.sql import exprs, struct
 from wattfleet.functions.values import fingerprint, finite
-from wattfleet.operators.selection import measure_columns
+from wattfleet.readings import measure_columns
 
 KEY = ("meter_id", "ts")
 

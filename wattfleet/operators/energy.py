@@ -13,9 +13,9 @@ from wattfleet.functions.sql import exprs, literal
 from wattfleet.functions.times import DAY, seconds_between
 from wattfleet.operators.buckets import fill_days
 from wattfleet.operators.quality import COMPLETE
-from wattfleet.operators.quantiles import quantile_of_sorted
-from wattfleet.operators.selection import project
-from wattfleet.operators.series import Series
+from wattfleet.readings import project
+from wattfleet.scaling.quantiles import quantile_of_sorted
+from wattfleet.scaling.series import Series
 
 SYSTEM_COUNTER = "kwhsys_imp"
 BALANCE_COUNTER = "kwhsys_bil"

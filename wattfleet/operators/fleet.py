@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from wattfleet.functions.sql import array, exprs, literal
 from wattfleet.functions.times import DAY
 from wattfleet.operators.resample import bucket_means
-from wattfleet.operators.selection import project
+from wattfleet.readings import project
 
 SUPPLY_MEASURES = ("v1n", "v2n", "v3n", "f", "psys")
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from wattfleet.catalog import Measure
 from wattfleet.functions.sql import exprs, struct
 from wattfleet.functions.times import DAY, seconds_between
-from wattfleet.operators.quantiles import aggregate_with_medians
-from wattfleet.operators.selection import IDENTITY
-from wattfleet.operators.series import Series
+from wattfleet.readings import IDENTITY
+from wattfleet.scaling.quantiles import aggregate_with_medians
+from wattfleet.scaling.series import Series
 from wattfleet.sources.xml_polls import distinct_polls, good_polls
 from wattfleet.workspace import materialize
 

@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame
 
 from wattfleet.functions.sql import array, exprs
 from wattfleet.operators.buckets import lay_on, spans
-from wattfleet.operators.resample import POWERS
-from wattfleet.operators.skew import fan_out
 from wattfleet.operators.steps import LAGS, step_column, steps
-
-PHASE_POWERS = ("p1", "p2", "p3")
+from wattfleet.readings import PHASE_POWERS, POWERS
+from wattfleet.scaling.skew import fan_out
 
 
 @dataclass(frozen=True)

@@ -12,9 +12,9 @@ from wattfleet.functions.sql import exprs, struct
 from wattfleet.functions.times import DAY_SECONDS, bucket_start, in_clock_window, seconds_between
 from wattfleet.functions.values import fingerprint, finite, finite_columns, is_finite
 from wattfleet.operators.buckets import fill_days
-from wattfleet.operators.selection import IDENTITY, measure_columns, project
-from wattfleet.operators.series import Series
-from wattfleet.operators.skew import attach
+from wattfleet.readings import IDENTITY, measure_columns, project
+from wattfleet.scaling.series import Series
+from wattfleet.scaling.skew import attach
 from wattfleet.workspace import materialize
 
 # A reading after this time does not count as late data of its day.

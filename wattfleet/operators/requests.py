@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 from math import gcd
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,9 @@ from wattfleet.functions.sql import array, exprs, listed, literal, once
 from wattfleet.functions.times import DAY, DAY_SECONDS, bucket_start, epoch_seconds, from_epoch_seconds
 from wattfleet.operators.buckets import UNIT_SECONDS
 from wattfleet.operators.resample import mean_series
-from wattfleet.operators.selection import measure_columns, project, within_days, within_range
+from wattfleet.operators.selection import within_days, within_range
+from wattfleet.readings import measure_columns, project
+from wattfleet.scaling.skew import attach
 from wattfleet.workspace import materialize
 
 DEFAULT_RULE = "2min"
@@ -76,12 +79,13 @@ def validate(requests: DataFrame, offered: Sequence[str]) -> DataFrame:
     """Add each request's range, its ``measures``, its bucket ``width_s``, and the ``reason`` to refuse it, or null."""
     rule = f"coalesce(nullif(resample_rule, ''), '{DEFAULT_RULE}')"
     units = listed(f"'{unit}', {seconds}L" for unit, seconds in UNIT_SECONDS.items())
+    in_lower_case = f"translate(measure_list, '{ascii_uppercase}', '{ascii_lowercase}')"
     count, unit = (f"regexp_extract({rule}, r'{_RULE}', {group})" for group in (1, 2))
     return (
         resolve_ranges(requests)
         .selectExpr(
             "*",
-            "array_distinct(split(lower(measure_list), ',')) AS measures",
+            f"array_distinct(split({in_lower_case}, ',')) AS measures",
             f"nullif(try_cast({count} AS INT), 0) * try_element_at(map({units}), {unit}) AS width_s",
         )
         .selectExpr(
@@ -104,16 +108,8 @@ def refusals(requests: DataFrame, offered: Sequence[str]) -> DataFrame:
 def count_selected(requests: DataFrame, readings: DataFrame) -> DataFrame:
     """Each request's range, and the number of readings in it, added up from daily counts."""
     selected = f"aggregate(filter(_days, entry -> {_IN_RANGE}), 0L, (total, entry) -> total + entry.n_rows)"
-    return (
-        resolve_ranges(requests)
-        .join(_days_with_data(readings), "meter_id", "left")
-        .selectExpr(
-            "request_id",
-            "kind",
-            "first_day",
-            "last_day",
-            f"IF(kind = 'invalid', NULL, coalesce({selected}, 0)) AS n_readings",
-        )
+    return _with_days(resolve_ranges(requests), readings).selectExpr(
+        "request_id", "kind", "first_day", "last_day", f"IF(kind = 'invalid', NULL, nvl({selected}, 0)) AS n_readings"
     )
 
 
@@ -124,9 +120,7 @@ def answer(requests: DataFrame, readings: DataFrame) -> DataFrame:
     cells are summed once per distinct grid, and only those sums are handed to the requests that share the grid.
     """
     wanted = materialize(
-        validate(requests, measure_columns(readings))
-        .where("reason IS NULL")
-        .join(_days_with_data(readings), "meter_id")
+        _with_days(validate(requests, measure_columns(readings)).where("reason IS NULL"), readings)
         .selectExpr("*", once(f"filter(_days, entry -> {_IN_RANGE}).day") + " AS days")
         .where("size(days) > 0")
         .selectExpr(
@@ -147,21 +141,22 @@ def answer(requests: DataFrame, readings: DataFrame) -> DataFrame:
         .agg(*exprs("sum(total) AS total", "sum(n) AS n"))
     )
     return (
-        sums.join(by_day, grid)
+        sums.join(by_day.hint("merge"), grid)
         .groupBy("request_id", "measure", "_start")
         .agg(*exprs("sum(total) / sum(n) AS mean_value"))
         .selectExpr("request_id", "measure", f"{from_epoch_seconds('_start')} AS bucket", "mean_value")
     )
 
 
-def _days_with_data(readings: DataFrame) -> DataFrame:
-    """Per meter, ``_days``: one entry for each day with readings, and so at most 366 a year."""
-    return (
+def _with_days(requests: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add ``_days``: an entry for each day on which the request's meter has readings, and so at most 366 a year."""
+    days = (
         readings.groupBy(*exprs("meter_id", f"{DAY} AS day"))
         .agg(*exprs("count(*) AS n_rows"))
         .groupBy("meter_id")
         .agg(*exprs("collect_list(struct(day, n_rows)) AS _days"))
     )
+    return attach(requests, days, ["meter_id"], "left", entries="size(_days)")
 
 
 def _cells(readings: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from wattfleet.functions.sql import exprs, listed, literal
 from wattfleet.functions.times import DAY_SECONDS, bucket_start, midnight, second_of_day
+from wattfleet.functions.values import finite
 from wattfleet.operators.buckets import Rule, fill_buckets, grid, lay_on, spans, with_buckets
-from wattfleet.operators.quantiles import aggregate_with_medians
-from wattfleet.operators.selection import measure_columns, project
+from wattfleet.readings import POWERS, measure_columns, project
+from wattfleet.scaling.quantiles import aggregate_lists_with_median, aggregate_with_medians
+from wattfleet.workspace import materialize
 
-POWERS = ("p1", "p2", "p3", "psys")
 BAND = ("min", "mean", "max")
 OHLC = ("open", "high", "low", "close")
 CALENDAR_LEVELS = {"hour": "H", "day": "D", "week": "W-MON", "month": "M"}
@@ -105,17 +106,25 @@ def day_matrix(readings: DataFrame, slot_seconds: int = 120, measures: Sequence[
 
 
 def calendar_rollup(readings: DataFrame, measure: str = "psys") -> DataFrame:
-    """Count, extremes, mean and median of a measure by hour, day, week and month, all from one aggregation."""
+    """Count, extremes, mean and median of a measure by hour, day, week and month.
+
+    The readings are scanned once. Each task packs its values into one list per hour, and all levels are built from
+    those lists.
+    """
     rules = {level: Rule.parse(text) for level, text in CALENDAR_LEVELS.items()}
-    hours = project(readings, [measure]).selectExpr("meter_id", measure, f"{bucket_start(3600)} AS _hour")
-    buckets = listed(f"{literal(level)}, {rule.bucket('_hour')}" for level, rule in rules.items())
-    table = aggregate_with_medians(
-        hours.selectExpr("meter_id", measure, f"stack({len(rules)}, {buckets}) AS (level, bucket)"),
+    hours = materialize(
+        readings.selectExpr("meter_id", f"{finite(measure)} AS value", f"{bucket_start(3600)} AS hour")
+        .selectExpr("*", "spark_partition_id() AS _task")
+        .groupBy("meter_id", "hour", "_task")
+        .agg(*exprs("collect_list(value) AS values", "min(value) AS low", "max(value) AS high", "sum(value) AS total"))
+    )
+    buckets = listed(f"{literal(level)}, {rule.bucket('hour')}" for level, rule in rules.items())
+    table = aggregate_lists_with_median(
+        hours.selectExpr("*", f"stack({len(rules)}, {buckets}) AS (level, bucket)"),
         ["meter_id", "level", "bucket"],
-        [F.expr(f"count({measure}) AS n_values"), *(_aggregate(measure, statistic) for statistic in BAND)],
-        {f"{measure}_median": measure},
+        exprs("sum(size(values)) AS n", "min(low) AS low", "max(high) AS high", "sum(total) AS total"),
     )
-    extent = spans(readings, "ts")
+    extent = spans(hours, "hour")
     grids = [
         grid(
             extent.selectExpr("meter_id", f"{rule.bucket('first')} AS first", f"{rule.bucket('last')} AS last"), rule
@@ -126,8 +135,11 @@ def calendar_rollup(readings: DataFrame, measure: str = "psys") -> DataFrame:
         "meter_id",
         "level",
         "bucket",
-        "coalesce(n_values, 0) AS n_values",
-        *(f"{measure}_{statistic}" for statistic in ("min", "mean", "median", "max")),
+        "coalesce(n, 0) AS n_values",
+        f"low AS {measure}_min",
+        f"try_divide(total, n) AS {measure}_mean",
+        f"median AS {measure}_median",
+        f"high AS {measure}_max",
     )
 
 

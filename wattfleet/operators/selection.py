@@ -3,65 +3,24 @@
 import datetime
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from wattfleet.catalog import PHASES, Catalog, Measure, column_names
+from wattfleet.catalog import PHASES, Catalog, Measure, catalog_frame, column_names
 from wattfleet.functions.ranges import DayRange, parse_period, parse_range
 from wattfleet.functions.sql import array, literal
 from wattfleet.functions.times import in_clock_window, midnight
-from wattfleet.functions.values import finite, finite_columns, is_finite
-from wattfleet.sources.tables import SCHEMAS
+from wattfleet.functions.values import finite, finite_columns
+from wattfleet.readings import IDENTITY, measure_columns, project, to_long, with_all_measures
 
-IDENTITY = ("seq", "meter_id", "ts")
 KILO_UNITS = ("W", "VA", "var", "Wh", "VAh", "varh")
 
 
-def measure_columns(readings: DataFrame, wanted: Sequence[str] | None = None) -> list[str]:
-    """The measure columns of ``readings``: all of them, or the ``wanted`` ones, named in any case."""
-    held = [name for name, kind in readings.dtypes if kind in ("double", "float")]
-    if wanted is None:
-        return held
-    unknown = [name for name in wanted if name.lower() not in held]
-    if unknown:
-        raise ValueError(f"Unknown measures: {', '.join(map(repr, unknown))}")
-    return list(dict.fromkeys(name.lower() for name in wanted))
-
-
-def with_all_measures(readings: DataFrame, measures: Sequence[Measure]) -> DataFrame:
-    """Add an empty column for each of ``measures`` that ``readings`` lacks."""
-    columns = set(readings.columns)
-    lacking = [name for name in dict.fromkeys(column_names(measures)) if name not in columns]
-    return readings.selectExpr("*", *(f"CAST(NULL AS DOUBLE) AS {name}" for name in lacking)) if lacking else readings
-
-
-def project(readings: DataFrame, columns: Sequence[str], keep: Sequence[str] = IDENTITY) -> DataFrame:
-    """The ``keep`` columns and some measures, with NaN and infinities as null."""
-    return readings.selectExpr(*keep, *finite_columns(columns))
-
-
 def pick_measures(readings: DataFrame, catalog: Catalog, names: Sequence[str | int] = ()) -> DataFrame:
     """Measures named by number, symbolic code or CSV code, in the order asked for; all if none is named."""
     measures = catalog.resolve(names)
     return project(with_all_measures(readings, measures), list(dict.fromkeys(column_names(measures))))
 
 
-def to_long(readings: DataFrame, columns: Sequence[str], keep: Sequence[str] = IDENTITY) -> DataFrame:
-    """One row with ``measure`` and ``value`` for each finite value of ``columns``."""
-    return (
-        readings.selectExpr(*keep, f"posexplode(CAST({array(columns)} AS ARRAY<DOUBLE>)) AS (_place, value)")
-        .where(is_finite("value"))
-        .selectExpr(*keep, f"CAST({literal(columns)} AS ARRAY<STRING>)[_place] AS measure", "value")
-    )
-
-
-def catalog_frame(spark: SparkSession, measures: Sequence[Measure]) -> DataFrame:
-    """Catalog entries as a table, marked for broadcast. A catalog's size is checked when it is loaded."""
-    entries = pa.table({field: [getattr(entry, field) for entry in measures] for field in Measure._fields})
-    return F.broadcast(spark.createDataFrame(entries, SCHEMAS["measure_catalog"]))
-
-
 def annotated_values(readings: DataFrame, measures: Sequence[Measure]) -> DataFrame:
     """One row per finite value of those ``measures`` that ``readings`` has, with the measure's catalog entry."""
     held = Catalog(measures).held_by(readings).measures

@@ -1,14 +1,12 @@
 """Moving averages. Their windows count rows, not time."""
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wattfleet.operators.selection import IDENTITY, project
-from wattfleet.operators.series import BLOCK, Series
-
-_IN_ORDER = [("ts", "ascending"), ("seq", "ascending")]
+from wattfleet.functions.sql import exprs
+from wattfleet.readings import IDENTITY, project
+from wattfleet.scaling.series import BLOCK, Series
 
 
 def trailing_mean(readings: DataFrame, measure: str = "p1", size: int = 60) -> DataFrame:
@@ -33,49 +31,50 @@ def exponential_mean(readings: DataFrame, measure: str = "p1", span: float = 20)
     if span <= 1:
         raise ValueError("The span must exceed 1")
     decay = (span - 1) / (span + 1)
-
-    def own_sums(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Places (from 1) of the rows with a value, and the decayed sums of values and of weights there."""
-        values = block[measure].to_numpy()
-        present = ~np.isnan(values)
-        sums = pd.DataFrame(np.column_stack([np.where(present, values, 0), present])).ewm(span=span).sum().to_numpy()
-        return np.flatnonzero(present) + 1, sums[present, 0], sums[present, 1]
-
-    def sum_up(key: tuple, block: pa.Table) -> pa.Table:
-        places, totals, weights = own_sums(block.sort_by(_IN_ORDER))
-        last = (places[-1], totals[-1], weights[-1]) if len(places) else (0, 0.0, 0.0)
-        names = ["meter_id", BLOCK, "n_rows", "last_place", "total", "weight"]
-        return pa.table([[value] for value in (*key, block.num_rows, *last)], names=names)
-
-    def chain(blocks: pa.Table) -> pa.Table:
-        blocks = blocks.sort_by(BLOCK)
-        mean, weight, means, weights = np.nan, 0.0, [], []
-        for block in blocks.to_pylist():
-            means.append(mean)
-            weights.append(weight)
-            if block["last_place"]:
-                carried = weight * decay ** block["last_place"]
-                weight = carried + block["weight"]
-                mean = (carried * np.nan_to_num(mean) + block["total"]) / weight
-            weight *= decay ** (block["n_rows"] - block["last_place"])
-        return pa.table({"meter_id": blocks["meter_id"], BLOCK: blocks[BLOCK], "mean": means, "weight": weights})
-
-    def smooth(block: pa.Table, start: pa.Table) -> pa.Table:
-        block = block.sort_by(_IN_ORDER)
-        mean, weight = start["mean"][0].as_py(), start["weight"][0].as_py()
-        places, totals, weights = own_sums(block)
-        carried = weight * decay**places
-        means = np.append(mean, (carried * np.nan_to_num(mean) + totals) / (carried + weights))
-        values_so_far = np.searchsorted(places, np.arange(1, block.num_rows + 1), side="right")
-        return block.select(IDENTITY).append_column(f"{measure}_ewma", pa.array(means[values_so_far], from_pandas=True))
-
-    blocks = Series.split(project(readings, [measure])).rows.groupBy("meter_id", BLOCK)
-    key = f"meter_id STRING, {BLOCK} INT"
+    series = Series.split(project(readings, [measure]).withColumnRenamed(measure, "value"))
+    weight = f"IF(value IS NULL, NULL, pow({decay}D, last_place - _place))"
     starts = (
-        blocks.applyInArrow(sum_up, f"{key}, n_rows BIGINT, last_place BIGINT, total DOUBLE, weight DOUBLE")
+        series.rows.selectExpr("*", f"row_number() OVER ({series.in_block}) AS _place")
+        .selectExpr("*", f"max(IF(value IS NULL, 0, _place)) OVER (PARTITION BY meter_id, {BLOCK}) AS last_place")
+        .groupBy("meter_id", BLOCK, "last_place")
+        .agg(*exprs("count(*) AS n_rows", f"sum({weight} * value) AS total", f"sum({weight}) AS weight"))
         .groupBy("meter_id")
-        .applyInArrow(chain, f"{key}, mean DOUBLE, weight DOUBLE")
+        .applyInArrow(lambda sums: _starts(sums, decay), f"meter_id STRING, {BLOCK} INT, mean DOUBLE, weight DOUBLE")
     )
-    return blocks.cogroup(starts.groupBy("meter_id", BLOCK)).applyInArrow(
-        smooth, f"seq BIGINT, meter_id STRING, ts TIMESTAMP_NTZ, {measure}_ewma DOUBLE"
+    return (
+        series.rows.groupBy("meter_id", BLOCK)
+        .cogroup(starts.groupBy("meter_id", BLOCK))
+        .applyInArrow(lambda block, start: _smooth(block, start, decay), series.rows.drop(BLOCK).schema)
+        .withColumnRenamed("value", f"{measure}_ewma")
     )
+
+
+def _starts(sums: pa.Table, decay: float) -> pa.Table:
+    """The mean and weight before each block of a meter. A block's sums are as of its last row with a value."""
+    sums = sums.sort_by(BLOCK)
+    mean, weight, means, weights = np.nan, 0.0, [], []
+    for block in sums.to_pylist():
+        means.append(mean)
+        weights.append(weight)
+        if block["last_place"]:
+            carried = weight * decay ** block["last_place"]
+            weight = carried + block["weight"]
+            mean = ((carried * mean if carried else 0) + block["total"]) / weight
+        weight *= decay ** (block["n_rows"] - block["last_place"])
+    return pa.table({"meter_id": sums["meter_id"], BLOCK: sums[BLOCK], "mean": means, "weight": weights})
+
+
+def _smooth(block: pa.Table, start: pa.Table, decay: float) -> pa.Table:
+    mean, weight = start["mean"][0].as_py(), start["weight"][0].as_py()
+    order = np.lexsort((block["seq"].to_numpy(), block["ts"].to_numpy()))
+    values = np.append(mean, block["value"].to_numpy()[order])
+    present = ~np.isnan(values)
+    weights = np.append(weight, present[1:])
+    sums = np.stack([np.where(present, values, 0) * weights, weights])
+    # Each step doubles the number of earlier rows that a sum covers.
+    for reach in 2 ** np.arange(len(order).bit_length()):
+        sums[:, reach:] += decay**reach * sums[:, :-reach]
+    present[0] = False
+    means = np.empty(len(order))
+    means[order] = np.append(mean, sums[0, present] / sums[1, present])[np.cumsum(present[1:])]
+    return block.select(IDENTITY).append_column("value", pa.array(means, from_pandas=True))

@@ -4,10 +4,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wattfleet.operators.long_fft import squared_magnitudes
-from wattfleet.operators.selection import project
-from wattfleet.operators.series import Series
-from wattfleet.operators.skew import attach, crowded_groups
+from wattfleet.readings import project
+from wattfleet.scaling.long_fft import squared_magnitudes
+from wattfleet.scaling.series import Series
+from wattfleet.scaling.skew import attach, crowded_groups
 
 _SEGMENTS_PER_GROUP = 32
 

@@ -4,16 +4,15 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
-from wattfleet.catalog import Catalog, column_names
+from wattfleet.catalog import Catalog, catalog_frame, column_names
 from wattfleet.functions.sql import exprs, listed, literal
-from wattfleet.operators.buckets import lay_on
-from wattfleet.operators.quantiles import exact_quantiles, value_cells
-from wattfleet.operators.selection import catalog_frame, measure_columns, to_long
+from wattfleet.readings import measure_columns, numbered_values, to_long
+from wattfleet.scaling.quantiles import exact_quantiles, value_cells
 from wattfleet.workspace import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-_SERIES = ["meter_id", "measure"]
+_SERIES = ["meter_id", "place"]
 
 
 def available_measures(readings: DataFrame, catalog: Catalog) -> DataFrame:
@@ -39,14 +38,17 @@ def describe(
     The 25% percentile is named ``q25``. Measures in ``by_size`` are described by their absolute values.
     """
     measures = measure_columns(readings, measures)
-    columns = (f"abs({name}) AS {name}" if name in by_size else name for name in measures)
-    values = to_long(readings.selectExpr("meter_id", *columns), measures, keep=["meter_id"])
+    columns = [f"abs({name})" if name in by_size else name for name in measures]
+    values = numbered_values(readings, columns, keep=["meter_id"])
     cells = materialize(value_cells(values, _SERIES, "var_pop(value) AS variance", "avg(value) AS mean"))
     fractions = {_column_name(fraction): fraction for fraction in percentiles}
     described = _moments(cells).join(exact_quantiles(values, cells, _SERIES, fractions), _SERIES)
-    pairs = readings.select("meter_id").distinct().selectExpr("meter_id", f"explode({literal(measures)}) AS measure")
-    return lay_on(pairs, described).selectExpr(
-        *_SERIES, "coalesce(n, 0) AS n", "mean_value", "std_value", "min_value", *fractions, "max_value"
+    meters = readings.select("meter_id").distinct()
+    return (
+        meters.selectExpr("meter_id", f"posexplode({literal(measures)}) AS (place, measure)")
+        .join(described, _SERIES, "left")
+        .fillna(0, ["n"])
+        .select("meter_id", "measure", "n", "mean_value", "std_value", "min_value", *fractions, "max_value")
     )
 
 

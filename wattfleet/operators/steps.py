@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from wattfleet.functions.sql import listed
 from wattfleet.functions.times import DAY
 from wattfleet.operators.resample import resample
-from wattfleet.operators.selection import IDENTITY, project
-from wattfleet.operators.series import Series
+from wattfleet.readings import IDENTITY, project
+from wattfleet.scaling.series import Series
 
 LAGS = (1, 2, 3, 4)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattfleet.jobs.ingest import store_polls
 from wattfleet.operators import gateways
 from wattfleet.plans.sql_parts import COIL_STATES, DEVICES, IN_ORDER, IS_LISTED, POLLS, REGISTER_VALUES, SNAPSHOTS, each
+from wattfleet.readings import IDENTITY
 from wattfleet.sources import coils, devices, registers, tables, xml_polls
 from wattfleet.sources.rejects import REJECTED_CAPTURES, rejected_captures
 from wattfleet.sources.store import Change, Store
@@ -37,7 +38,7 @@ def assemble_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         registers.snapshots(tables.read_table(spark, data_dir, "register_blocks"), measures)
         .where("n_covered > 0")
-        .selectExpr(*registers.POLL, "n_covered", f"n_covered = {len(measures)} AS complete", "values AS snapshot")
+        .selectExpr(*IDENTITY, "n_covered", f"n_covered = {len(measures)} AS complete", "values AS snapshot")
     )
 
 
@@ -124,7 +125,7 @@ def polls_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, new_location(spark, "polls.store"))
     blocks, polls = (tables.read_table(spark, data_dir, name) for name in ("register_blocks", "xml_polls"))
     store_polls(blocks, polls, store, tables.catalog(spark, data_dir))
-    return store.read().select("transport", *registers.POLL, "n_values", "v1n", "q1", "psys", "kwhsys_imp")
+    return store.read().select("transport", *IDENTITY, "n_values", "v1n", "q1", "psys", "kwhsys_imp")
 
 
 POLLS_TO_STORE_SQL = f"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattfleet.catalog import Measure, column_names
 from wattfleet.functions.sql import literal
 from wattfleet.plans.sql_parts import CLEAN, LONG, each, printed
+from wattfleet.scaling.skew import spread
 from wattfleet.sources import tables
 from wattfleet.sources.exports import LogStyle, log_lines, report_entries, write_text_files
 from wattfleet.workspace import materialize, new_location
@@ -56,6 +57,6 @@ FROM cells JOIN measure_catalog USING (measure) WHERE measure IN ('psys', 'pfsys
 
 
 def _export(readings: DataFrame, measures: Sequence[Measure], style: LogStyle) -> DataFrame:
-    lines = materialize(log_lines(readings, measures, style))
+    lines = materialize(log_lines(spread(readings, "seq"), measures, style))
     write_text_files(lines, new_location(readings.sparkSession, "logs"), style.suffix, style.header(measures))
     return lines.drop("ts")

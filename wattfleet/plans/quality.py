@@ -47,6 +47,15 @@ SELECT meter_id, day, count(ts) AS n_rows,
 FROM dated GROUP BY meter_id, day"""
 
 
+def daily_count_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days with too few or too many rows for a meter that is polled every five seconds."""
+    return quality.count_outliers(daily_quality_check(spark, data_dir))
+
+
+DAILY_COUNT_OUTLIERS_SQL = f"""
+SELECT meter_id, day, n_rows, count_status FROM ({DAILY_QUALITY_CHECK_SQL}) WHERE n_rows NOT BETWEEN 16000 AND 17000"""
+
+
 def logging_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outages in each series, and the energy used during them."""
     return quality.outages(tables.readings(spark, data_dir))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattfleet.operators import fleet, resample
-from wattfleet.operators.resample import POWERS
 from wattfleet.plans.sql_parts import CLEAN, each, on_days, on_grid
+from wattfleet.readings import POWERS
 from wattfleet.sources import tables
 
 

@@ -5,8 +5,8 @@ from datetime import date, time
 from pyspark.sql import DataFrame, SparkSession
 
 from wattfleet.operators import selection
-from wattfleet.operators.selection import IDENTITY, project
 from wattfleet.plans.sql_parts import CLEAN, LONG, each
+from wattfleet.readings import IDENTITY, project
 from wattfleet.sources import tables
 
 # The day that relative ranges count from, fixed so that results can be repeated.

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattfleet.operators import histograms, smoothing, spectra, steps
-from wattfleet.operators.histograms import PHASE_POWERS
-from wattfleet.operators.resample import POWERS
 from wattfleet.plans.sql_parts import CLEAN, IN_ORDER, each, on_days, on_grid
+from wattfleet.readings import PHASE_POWERS, POWERS
 from wattfleet.sources import tables
 
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattfleet.functions.sql import exprs
-from wattfleet.operators.resample import BAND, POWERS
+from wattfleet.operators.resample import BAND
 from wattfleet.plans.sql_parts import CLEAN, COIL_STATES, DEVICES, LOG_LINES, POLLS, SNAPSHOTS, each, printed
+from wattfleet.readings import POWERS
 from wattfleet.sources import tables
 from wattfleet.sources.downloads import restore_folder
 from wattfleet.sources.store import READINGS, Store
@@ -100,7 +101,7 @@ FROM walk LEFT JOIN arrivals ON arrivals.seq = value_seq WHERE walk.ts >= accept
 def stream_min_max_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the five-minute power band current from the feed of readings."""
     output = new_location(spark, "band")
-    replay(spark, data_dir, "readings", lambda feed: band.keep_band(feed, output))
+    replay(spark, data_dir, "readings", lambda feed: band.keep_band(feed, output), band.FEED_COLUMNS)
     columns = (f"{measure}_{statistic}" for measure in POWERS for statistic in BAND)
     return Store(spark, output).read(band.BAND_TABLE).selectExpr("meter_id", "bucket", "n_rows", *columns)
 

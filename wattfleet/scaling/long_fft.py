@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wattfleet.limits import GROUP_ROWS
+from wattfleet.scaling.limits import GROUP_ROWS
 
 _KEY = ("meter_id", "n", "part")
 _TILES = "meter_id STRING, n BIGINT, part BIGINT, sender BIGINT, tile BINARY"

@@ -11,12 +11,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 
 from wattfleet.functions.sql import exprs, listed
-from wattfleet.limits import GROUP_ROWS
-from wattfleet.operators.skew import attach, crowded_groups
+from wattfleet.scaling.limits import GROUP_ROWS
+from wattfleet.scaling.skew import attach, crowded_groups
 from wattfleet.workspace import materialize
 
-# Cells are 0.4% wide, so that even the whole range of doubles has fewer than a million.
-_CELL = "coalesce(CAST(signum(value) * (200000 + floor(256 * ln(abs(value)))) AS INT), 0) AS cell"
+# Cells are 0.1% wide. The offset keeps their numbers rising from the smallest double to the largest.
+_CELL = "coalesce(CAST(signum(value) * (1000000 + floor(1024 * ln(abs(value)))) AS INT), 0) AS cell"
 _EXTENT = ("min(value) AS low", "max(value) AS high", "count(*) AS n")
 _PARTS_OF_A_LARGE_CELL = 4096
 
@@ -83,12 +83,33 @@ def aggregate_with_medians(
     table = _with_sorted_medians(marked, keys, aggregates, uncrowded)
     for name, column in medians.items():
         values = marked.where(f"_crowd IS NOT NULL AND {column} IS NOT NULL")
-        values = values.selectExpr(*keys, f"CAST({column} AS DOUBLE) AS value")
-        found = exact_quantiles(values, value_cells(values, keys), keys, {"_median": 0.5})
-        table = attach(table, found, keys, "left").withColumn(name, *exprs(f"nvl({name}, _median)")).drop("_median")
+        table = _with_counted_median(table, values.selectExpr(*keys, f"CAST({column} AS DOUBLE) AS value"), keys, name)
     return table
 
 
+def aggregate_lists_with_median(lists: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
+    """Group rows that each hold an array of ``values`` into ``aggregates`` and the exact ``median`` of all values."""
+    sizes = lists.groupBy(*keys).agg(*exprs("sum(size(values)) AS _crowd"))
+    crowded = materialize(sizes.where(f"_crowd > {GROUP_ROWS.of(lists.sparkSession)}"))
+    marked = attach(lists, crowded, keys, "left")
+    table = (
+        marked.groupBy(*keys)
+        .agg(*aggregates, *exprs("sort_array(flatten(collect_list(IF(_crowd IS NULL, values, NULL)))) AS _sorted"))
+        .selectExpr("*", f"{quantile_of_sorted('_sorted', 0.5)} AS median")
+        .drop("_sorted")
+    )
+    if crowded.isEmpty():
+        return table
+    values = marked.where("_crowd IS NOT NULL").selectExpr(*keys, "explode(values) AS value")
+    return _with_counted_median(table, values, keys, "median")
+
+
+def _with_counted_median(table: DataFrame, values: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Fill in the column ``name`` for the groups that ``values`` holds."""
+    found = exact_quantiles(values, value_cells(values, keys), keys, {"_median": 0.5})
+    return attach(table, found, keys, "left").withColumn(name, *exprs(f"coalesce({name}, _median)")).drop("_median")
+
+
 def _with_sorted_medians(
     rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], medians: Mapping[str, str]
 ) -> DataFrame:

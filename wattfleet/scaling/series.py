@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 
 from wattfleet.functions.sql import exprs, listed, struct
 from wattfleet.functions.times import DAY
-from wattfleet.limits import GROUP_ROWS
-from wattfleet.operators.skew import crowded_groups
+from wattfleet.scaling.limits import GROUP_ROWS
+from wattfleet.scaling.skew import any_crowded
 from wattfleet.workspace import materialize
 
 BLOCK = "_block"
@@ -45,7 +45,7 @@ class Series:
     def split(cls, rows: DataFrame, keys: Sequence[str] = ("meter_id",)) -> Series:
         """Cut at midnight or, if some day is too crowded for one task, into ranges of about equal size."""
         daily = cls.by_day(rows, keys)
-        if crowded_groups(daily.rows, [*keys, BLOCK]) is None:
+        if not any_crowded(daily.rows, [*keys, BLOCK]):
             return daily
         blocks = min(math.ceil(rows.count() / GROUP_ROWS.of(rows.sparkSession)), MAX_RANGE_BLOCKS)
         ranged = rows.repartitionByRange(blocks, *keys, "ts", "seq")
@@ -56,7 +56,7 @@ class Series:
     def one_per_second(cls, rows: DataFrame) -> Series:
         """Each meter's series with only the lowest ``seq`` of every second, so that a day always fits one task."""
         daily = cls.by_day(rows)
-        if crowded_groups(daily.rows, [*daily.keys, BLOCK]) is None:
+        if not any_crowded(daily.rows, [*daily.keys, BLOCK]):
             is_first = f"ts IS DISTINCT FROM lag(ts) OVER ({daily.in_block}) AS _first"
             return cls(daily.rows.selectExpr("*", is_first).where("_first").drop("_first"))
         firsts = (f"min_by({name}, seq) AS {name}" for name in rows.columns if name not in ("meter_id", "ts"))

@@ -5,28 +5,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattfleet.limits import BROADCAST_ROWS, GROUP_ROWS
+from wattfleet.scaling.limits import BROADCAST_ROWS, GROUP_ROWS
 from wattfleet.workspace import materialize
 
-SALTS = 64
+SALTS = 16
 
 
-def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The groups with too many rows for one task, each with its ``count``; ``None`` if there is none.
+def any_crowded(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some group has too many rows for one task. The job reads only the keys and shuffles only counts."""
+    return not _over_limit(rows, keys).isEmpty()
 
-    This runs a job at once. It reads only the keys and shuffles only counts.
-    """
-    crowded = rows.groupBy(*keys).count().where(f"count > {GROUP_ROWS.of(rows.sparkSession)}")
+
+def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The groups with too many rows for one task, each with its ``count``; ``None`` if there is none."""
+    crowded = materialize(_over_limit(rows, keys))
     return None if crowded.isEmpty() else crowded
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", entries: str = "1"
+) -> DataFrame:
     """Join a narrow table with few rows per key to ``rows``, without gathering the rows of any key.
 
-    The lookup is counted first. A small one is broadcast; a large one is joined on a salted key.
+    The lookup is counted first; ``entries`` says how many rows each of its rows stands for if it holds arrays. A
+    small one is broadcast. A large one is joined on a salted key, and Spark splits further what is still skewed.
     """
     lookup = materialize(lookup)
-    if lookup.count() <= BROADCAST_ROWS.of(rows.sparkSession):
+    if (lookup.selectExpr(f"sum({entries})").first()[0] or 0) <= BROADCAST_ROWS.of(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
     salted = rows.selectExpr("*", f"pmod(hash(*), {SALTS}) AS _salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
@@ -43,3 +48,7 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     if scan.isStreaming or scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism:
         return scan
     return fan_out(scan, key)
+
+
+def _over_limit(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).count().where(f"count > {GROUP_ROWS.of(rows.sparkSession)}")

@@ -8,8 +8,13 @@ TUNING = {
     # The JVM never compiles a method above 8000 bytes. A stage fused over all measures is larger, and would run
     # several times slower than the same operators do one by one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Decoding a poll or writing a day's file costs far more than its bytes suggest, so small shuffles stay parallel.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
 }
 
+# Settings that must be made before a session starts.
+STARTUP = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 
 def tuned(spark: SparkSession) -> SparkSession:
     """Apply each setting of ``TUNING`` that the session does not set itself."""
@@ -21,5 +26,4 @@ def tuned(spark: SparkSession) -> SparkSession:
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a tuned session, or join the running one."""
-    builder = SparkSession.builder.appName("wattfleet").config(map={"spark.ui.enabled": "false", **(settings or {})})
-    return tuned(builder.getOrCreate())
+    return tuned(SparkSession.builder.appName("wattfleet").config(map={**STARTUP, **(settings or {})}).getOrCreate())

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from wattfleet.catalog import Coil
 from wattfleet.functions.sql import literal
-from wattfleet.sources.registers import POLL, REPLY_FAULT
+from wattfleet.readings import IDENTITY
+from wattfleet.sources.registers import REPLY_FAULT
 
 FRAME_BITS = 40
 
@@ -17,7 +18,7 @@ FRAME_FAULT = f"coalesce({REPLY_FAULT}, IF(array_size(bits) IS DISTINCT FROM {FR
 def alarm_masks(frames: DataFrame, coils: Sequence[Coil]) -> DataFrame:
     """The sound frames, with the bits of ``coils`` packed into the integer ``mask``. Repeated frames remain."""
     mask = " | ".join(["0L", *(f"IF(get(bits, {coil.bit_no}), {1 << coil.bit_no}L, 0L)" for coil in coils)])
-    return frames.where(f"{FRAME_FAULT} IS NULL").selectExpr(*POLL, f"{mask} AS mask")
+    return frames.where(f"{FRAME_FAULT} IS NULL").selectExpr(*IDENTITY, f"{mask} AS mask")
 
 
 def per_coil(masks: DataFrame, coils: Sequence[Coil]) -> DataFrame:
@@ -29,10 +30,10 @@ def per_coil(masks: DataFrame, coils: Sequence[Coil]) -> DataFrame:
 
 def coil_states(frames: DataFrame, coils: Sequence[Coil]) -> DataFrame:
     """The state of every coil in every sound frame."""
-    return per_coil(alarm_masks(frames, coils).distinct(), coils).select(*POLL, "code", "descr", "is_on")
+    return per_coil(alarm_masks(frames, coils).distinct(), coils).select(*IDENTITY, "code", "descr", "is_on")
 
 
 def raised_coils(frames: DataFrame, coils: Sequence[Coil]) -> DataFrame:
     """One row per sound frame and coil that is on. Quiet frames are dropped before the shuffle."""
     alarming = alarm_masks(frames, coils).where("mask != 0").distinct()
-    return per_coil(alarming, coils).where("is_on").select(*POLL, "code", "descr", "measure")
+    return per_coil(alarming, coils).where("is_on").select(*IDENTITY, "code", "descr", "measure")

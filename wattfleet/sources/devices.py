@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from wattfleet.catalog import Measure, column_names
 from wattfleet.functions.registers import packed_text, version_text
 from wattfleet.functions.sql import listed, literal
-from wattfleet.sources.registers import BLOCK_FAULT, POLL
+from wattfleet.readings import IDENTITY
+from wattfleet.sources.registers import BLOCK_FAULT
 
 START_ADDRESS = 0x500
 WORD_COUNT = 33
@@ -66,7 +67,7 @@ def device_info(reads: DataFrame) -> DataFrame:
     """Serials, model, versions and settings for every valid read. ``m_`` marks those of the gateway module."""
     model = _meaning(MODEL, MODELS)
     return _valid_reads(reads).selectExpr(
-        *POLL,
+        *IDENTITY,
         f"{packed_text('words', SERIAL, SERIAL_WORDS)} AS serial",
         f"{packed_text('words', MODULE_SERIAL, SERIAL_WORDS)} AS m_serial",
         f"{_word(MODEL)} AS model_code",
@@ -92,9 +93,9 @@ def partial_counter_status(reads: DataFrame, partial_counters: Sequence[Measure]
     return (
         _valid_reads(reads)
         .selectExpr("*", f"posexplode({literal(column_names(partial_counters))}) AS (bit_no, measure)")
-        .selectExpr(*POLL, "bit_no", "measure", f"bit_get({_word(PARTIAL_STATUS)}, bit_no) = 1 AS is_set")
+        .selectExpr(*IDENTITY, "bit_no", "measure", f"bit_get({_word(PARTIAL_STATUS)}, bit_no) = 1 AS is_set")
     )
 
 
 def _valid_reads(reads: DataFrame) -> DataFrame:
-    return reads.where(f"{DEVICE_FAULT} IS NULL").select(*POLL, "words").distinct()
+    return reads.where(f"{DEVICE_FAULT} IS NULL").select(*IDENTITY, "words").distinct()

@@ -9,10 +9,10 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
+from wattfleet.folders import Folder, open_in_task
 from wattfleet.functions.sql import literal
 from wattfleet.functions.times import EPOCH
-from wattfleet.operators.skew import fan_out
-from wattfleet.sources.folders import Folder, open_in_task
+from wattfleet.scaling.skew import fan_out
 
 LOG_SUFFIX = ".csv"
 IS_LOG = rf"file_path RLIKE r'(?i)\{LOG_SUFFIX}\z'"
@@ -64,7 +64,7 @@ class LogFolder:
         """
         if not Folder(self.spark, self.root).exists():
             raise FileNotFoundError(f"{self.root} does not exist")
-        start = self.spark.range(1, numPartitions=1).selectExpr("'' AS file_path", "false AS is_file", "id AS modified_us")
+        start = self.spark.sql("SELECT '' AS file_path, false AS is_file, 0L AS modified_us")
         top = start.mapInArrow(partial(_open_folders, self.root, False), _ENTRIES)
         below = _glob_as_regex(self.pattern[len(self.root) + 1 :] or "*")
         return (
@@ -87,8 +87,9 @@ class LogFolder:
 
 def restore_folder(archive: DataFrame, folder: str) -> None:
     """Unpack an archived download folder: write the ``body`` of each row to its ``file_path`` under ``folder``."""
-    write = partial(_write_files, Folder(archive.sparkSession, folder).path)
-    archive.select("file_path", "body").mapInArrow(write, "file_path STRING").count()
+    target = Folder(archive.sparkSession, folder)
+    target.create()
+    archive.select("file_path", "body").mapInArrow(partial(_write_files, target.path), "file_path STRING").count()
 
 
 def _landed_at(microseconds: str) -> str:

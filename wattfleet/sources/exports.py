@@ -13,12 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wattfleet.catalog import Measure, column_names
+from wattfleet.folders import Folder, open_in_task
 from wattfleet.functions.sql import array, literal
 from wattfleet.functions.times import format_timestamp
 from wattfleet.functions.values import three_decimals
-from wattfleet.operators.selection import with_all_measures
-from wattfleet.operators.series import Series
-from wattfleet.sources.folders import Folder, open_in_task
+from wattfleet.readings import with_all_measures
+from wattfleet.scaling.series import Series
 
 
 @dataclass(frozen=True)
@@ -88,11 +88,11 @@ def write_text_files(lines: DataFrame, folder: str, suffix: str, header: str | N
         raise FileExistsError(f"{folder} exists already")
 
     series = Series.split(lines)
-    opening = series.rows.selectExpr("meter_id", "ts", "seq", "line", f"row_number() OVER ({series.in_block}) AS _place")
+    opening = series.rows.selectExpr("*", f"row_number() OVER ({series.in_block}) AS _place")
     file_name = f"""concat(
         replace(replace(meter_id, '%', '%25'), '/', '%2F'), '_',
         translate(CAST(ts AS STRING), ' :', '_-'), '.', seq, {literal(suffix)})"""
-    parent.create_text(f"{draft}/_SUCCESS", "")
+    parent.create(draft)
     opening.selectExpr(f"IF(_place = 1, {file_name}, NULL) AS opens_file", "line").mapInArrow(
         partial(_write_files, f"{parent.path}/{draft}", header), "file_name STRING"
     ).count()

@@ -13,10 +13,10 @@ from wattfleet.catalog import Measure
 from wattfleet.functions.sql import literal, once
 from wattfleet.functions.times import day_first_date, day_first_timestamp
 from wattfleet.functions.values import number
+from wattfleet.readings import N_VALUES, value_columns
+from wattfleet.scaling.skew import spread
 from wattfleet.sources.downloads import BASENAME, IS_LOG
 
-N_VALUES = "size(array_compact(values)) AS n_values"
-
 # Log lines carry no sequence number. Theirs keeps the order within a file and sorts after captured readings.
 _LINE_SEQ = "shiftleft(1L, 62) + shiftleft(shiftrightunsigned(xxhash64(file_path), 27), 24) + line_no"
 
@@ -34,7 +34,7 @@ def data_lines(files: DataFrame, measures: Sequence[Measure] = ()) -> DataFrame:
 
     codes = f"CAST({literal([entry.csv_code for entry in measures])} AS ARRAY<STRING>)"
     logs = (
-        files.where(IS_LOG)
+        spread(files.where(IS_LOG), "file_path")
         .selectExpr("file_path", "landed_at", r"split(body, r'\r?\n') AS _lines")
         .selectExpr("*", "split(_lines[0], ';') AS _header")
         .selectExpr(
@@ -84,8 +84,3 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 def read_logs(files: DataFrame, measures: Sequence[Measure], keep: Sequence[str] = ()) -> DataFrame:
     """The readings in a table of files. Columns other than ``measures`` are not parsed."""
     return good_readings(data_lines(files, measures), measures, keep)
-
-
-def value_columns(measures: Sequence[Measure]) -> list[str]:
-    """The array ``values`` as one column per measure."""
-    return [f"values[{place}] AS {entry.measure}" for place, entry in enumerate(measures)]

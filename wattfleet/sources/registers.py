@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattfleet.catalog import FLOAT_WORDS, Measure
+from wattfleet.catalog import FLOAT_WORDS, Measure, catalog_frame
 from wattfleet.functions.registers import ieee_float, joined_words, sign_and_magnitude
 from wattfleet.functions.sql import exprs, literal, once
-from wattfleet.operators.selection import catalog_frame
+from wattfleet.readings import IDENTITY
 
 FIRST_ERROR_CODE = 128
 MAX_WORDS = 255
-POLL = ["seq", "meter_id", "ts"]
 
 # Why a reply cannot be decoded; null if it can.
 REPLY_FAULT = f"""CASE
@@ -24,6 +23,8 @@ BLOCK_FAULT = f"""coalesce({REPLY_FAULT}, CASE
     WHEN array_size(words) IS DISTINCT FROM num_words THEN 'wrong_length'
 END)"""
 
+_BLOCK = "struct(start_addr, start_addr + num_words AS end_addr, words)"
+
 
 def sound_blocks(blocks: DataFrame) -> DataFrame:
     return blocks.where(f"{BLOCK_FAULT} IS NULL")
@@ -32,7 +33,7 @@ def sound_blocks(blocks: DataFrame) -> DataFrame:
 def float_values(blocks: DataFrame, measures: Sequence[Measure]) -> DataFrame:
     """One row per sound block and measure whose float registers it holds."""
     return _registers(blocks, measures, "ieee_addr", str(FLOAT_WORDS)).selectExpr(
-        *POLL, "start_addr", "measure", f"{ieee_float('_bits')} AS value"
+        *IDENTITY, "start_addr", "measure", f"{ieee_float('_bits')} AS value"
     )
 
 
@@ -41,7 +42,7 @@ def integer_values(blocks: DataFrame, measures: Sequence[Measure]) -> DataFrame:
     return (
         _registers(blocks, measures, "int_addr", "int_words")
         .selectExpr("*", f"{sign_and_magnitude('_bits', 'int_words', 'is_signed')} AS raw_value")
-        .selectExpr(*POLL, "start_addr", "measure", "raw_value", "raw_value / int_divisor AS value")
+        .selectExpr(*IDENTITY, "start_addr", "measure", "raw_value", "raw_value / int_divisor AS value")
     )
 
 
@@ -75,11 +76,11 @@ def snapshots(blocks: DataFrame, measures: Sequence[Measure], with_integers: boo
     )
     return (
         sound_blocks(blocks)
-        .groupBy(*POLL)
-        .agg(*exprs("sort_array(collect_set(struct(start_addr, start_addr + num_words AS end_addr, words))) AS _blocks"))
-        .selectExpr(*POLL, f"{once(reads)} AS _reads")
+        .groupBy(*IDENTITY)
+        .agg(*exprs(f"sort_array(collect_set({_BLOCK})) AS _blocks"))
+        .selectExpr(*IDENTITY, f"{once(reads)} AS _reads")
         .selectExpr(
-            *POLL,
+            *IDENTITY,
             "size(array_compact(_reads.bits)) AS n_covered",
             f"transform(_reads, (held, i) -> IF(held.is_integer, {scaled}, {ieee_float('held.bits')})) AS values",
         )
@@ -90,7 +91,7 @@ def _registers(blocks: DataFrame, measures: Sequence[Measure], address: str, wor
     """Pair each sound block with the measures that lie wholly inside it, and join their words into ``_bits``."""
     return (
         sound_blocks(blocks)
-        .select(*POLL, "start_addr", "words")
+        .select(*IDENTITY, "start_addr", "words")
         .distinct()
         .selectExpr("*", "posexplode(words) AS (_offset, _word)")
         .join(catalog_frame(blocks.sparkSession, measures), F.expr(f"start_addr + _offset = {address}"))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from wattfleet.functions.sql import literal, struct
+from wattfleet.readings import IDENTITY
 from wattfleet.sources.coils import FRAME_FAULT
 from wattfleet.sources.devices import DEVICE_FAULT
-from wattfleet.sources.registers import BLOCK_FAULT, POLL
+from wattfleet.sources.registers import BLOCK_FAULT
 from wattfleet.sources.store import Change, Store
 from wattfleet.sources.xml_polls import parse_polls
 
@@ -17,11 +18,24 @@ _FAULTS = {"register_blocks": BLOCK_FAULT, "device_blocks": DEVICE_FAULT, "coil_
 
 def rejected_captures(source_table: str, captures: DataFrame) -> DataFrame:
     """The captures of one kind that cannot be decoded, each once, with the reason and the raw reply as JSON."""
-    reply = [column for column in captures.columns if column not in POLL]
     if source_table == "xml_polls":
-        checked = parse_polls(captures)
-    else:
-        checked = captures.selectExpr("*", f"{_FAULTS[source_table]} AS reason")
+        return failed_polls(parse_polls(captures))
+    reply = [column for column in captures.columns if column not in IDENTITY]
+    return _rejects(source_table, captures.selectExpr("*", f"{_FAULTS[source_table]} AS reason"), reply)
+
+
+def failed_polls(parsed: DataFrame) -> DataFrame:
+    """``rejected_captures`` for web polls that have been parsed already."""
+    return _rejects("xml_polls", parsed, ["payload"])
+
+
+def set_aside(store: Store, rejects: DataFrame) -> Change:
+    """The change that adds rejected captures to a store's quarantine, unless they are there already."""
+    key = ["source_table", "seq", "start_addr"]
+    return Change(REJECTED_CAPTURES, store.not_yet_in(REJECTED_CAPTURES, rejects, key))
+
+
+def _rejects(source_table: str, checked: DataFrame, reply: list[str]) -> DataFrame:
     return (
         checked.where("reason IS NOT NULL")
         .selectExpr(
@@ -35,8 +49,3 @@ def rejected_captures(source_table: str, captures: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-
-
-def set_aside(store: Store, rejects: DataFrame) -> Change:
-    """The change that adds rejected captures to a store's quarantine, unless they are there already."""
-    return Change(REJECTED_CAPTURES, store.not_yet_in(REJECTED_CAPTURES, rejects, ["source_table", "seq", "start_addr"]))

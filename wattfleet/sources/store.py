@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -25,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattfleet.folders import Folder
 from wattfleet.functions.times import DAY
-from wattfleet.sources.folders import Folder
 
 READINGS = "readings"
 _COMMITS = "_commits"
@@ -52,10 +53,9 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        commits = [name for name in self.folder.names(_COMMITS) if name.endswith(".json")]
         self._record = {"version": 0, "batch_id": -1, "tables": {}}
-        if commits:
-            self._record = json.loads(self.folder.read_text(f"{_COMMITS}/{commits[-1]}"))
+        if version := self._latest_version():
+            self._record = json.loads(self.folder.read_text(_commit_name(version)))
 
     def __contains__(self, table: str) -> bool:
         return table in self._record["tables"]
@@ -89,10 +89,12 @@ class Store:
         return self.read(table, {row.day.isoformat() for row in days})
 
     def not_yet_in(self, table: str, rows: DataFrame, key: list[str]) -> DataFrame:
-        """Those of ``rows`` whose key is not stored yet. Equal keys must fall on the same day."""
+        """Those of ``rows`` whose key is not stored yet. Rows with equal keys must share their day and ``seq``."""
         if table not in self:
             return rows
-        return rows.join(self.read_days_of(table, rows).select(*key), key, "left_anti")
+        days, first, last = with_day(rows).selectExpr("collect_set(string(day))", "min(seq)", "max(seq)").first()
+        stored = self.read(table, days).where(F.col("seq").between(first, last))
+        return rows.join(stored.select(*key), key, "left_anti")
 
     def commit(self, *changes: Change, batch_id: int | None = None) -> None:
         """Write the changes side by side, then make them visible in one step."""
@@ -108,7 +110,7 @@ class Store:
         }
         draft = f"{_COMMITS}/{uuid.uuid4().hex}.draft"
         self.folder.create_text(draft, json.dumps(record))
-        self.folder.publish(draft, f"{_COMMITS}/{record['version']:08d}.json")
+        self.folder.publish(draft, _commit_name(record["version"]))
         self._record = record
 
     def unused_folders(self) -> list[str]:
@@ -124,6 +126,13 @@ class Store:
                     unused.append(folder)
         return [f"{self.folder.path}/{folder}" for folder in unused]
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so the last is found by bisection instead of listing all that a stream has left."""
+        beyond = 1
+        while self.folder.exists(_commit_name(beyond)):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda version: not self.folder.exists(_commit_name(version)))
+
     def _write(self, change: Change) -> tuple[dict, list[dict]]:
         """Write rows to a new folder. Returns its entry for the commit record, and the columns written."""
         name = f"write=w{uuid.uuid4().hex}"
@@ -155,6 +164,10 @@ class Store:
         return [name.removeprefix("day=") for name in self.folder.names(folder) if name.startswith("day=")]
 
 
+def _commit_name(version: int) -> str:
+    return f"{_COMMITS}/{version:08d}.json"
+
+
 def _after_change(entry: dict | None, change: Change, write: dict, columns: list[dict]) -> dict:
     """A table's entry in the commit record once a change is applied."""
     if entry is None or change.mode == "replace":

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattfleet.catalog import Catalog, Coil, coils_from_table
+from wattfleet.catalog import MEASURE_SCHEMA, Catalog, Coil, coils_from_table
 from wattfleet.session import tuned
 
 # The measures that the readings table of a data folder keeps.
@@ -34,10 +34,7 @@ SCHEMAS = {
     "series_requests": """
         request_id BIGINT, meter_id STRING, requested_at TIMESTAMP_NTZ,
         measure_list STRING, range_text STRING, resample_rule STRING""",
-    "measure_catalog": """
-        measure STRING, api_no BIGINT, code STRING, csv_code STRING, descr STRING, unit STRING,
-        phases ARRAY<STRING>, measure_group STRING, is_signed BOOLEAN,
-        int_addr INT, int_words INT, int_divisor INT, ieee_addr INT""",
+    "measure_catalog": MEASURE_SCHEMA,
     "coil_catalog": "code STRING, bit_no BIGINT, descr STRING, measure STRING",
 }
 

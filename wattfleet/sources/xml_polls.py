@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattfleet.catalog import Measure, column_names
 from wattfleet.functions.sql import array, listed, literal, once
 from wattfleet.functions.times import day_first_timestamp
 from wattfleet.functions.values import number
-from wattfleet.operators.skew import spread
-from wattfleet.sources.registers import POLL
+from wattfleet.readings import IDENTITY
+from wattfleet.scaling.skew import spread
 
 PARAMETER_COUNT = 167
 
@@ -41,7 +42,7 @@ def parse_polls(polls: DataFrame, measures: Sequence[Measure] = ()) -> DataFrame
         spread(polls, "seq")
         .selectExpr("*", once(f"from_xml(payload, '{schema}', {options})") + " AS _reply")
         .selectExpr(
-            *POLL,
+            *IDENTITY,
             "payload",
             f"{reason} AS reason",
             "nullif(_reply.sn, '') AS serial",
@@ -52,12 +53,13 @@ def parse_polls(polls: DataFrame, measures: Sequence[Measure] = ()) -> DataFrame
 
 
 def distinct_polls(polls: DataFrame, measures: Sequence[Measure] = ()) -> DataFrame:
-    """``parse_polls`` with repeated deliveries dropped. The bulky payload is left behind before the shuffle."""
-    return parse_polls(polls, measures).drop("payload").dropDuplicates(POLL)
+    """``parse_polls`` with repeated deliveries dropped. Only failed polls take their payload through the shuffle."""
+    failed_payload = F.expr("IF(reason IS NULL, NULL, payload)")
+    return parse_polls(polls, measures).withColumn("payload", failed_payload).dropDuplicates(IDENTITY)
 
 
 def good_polls(polls: DataFrame, measures: Sequence[Measure] = ()) -> DataFrame:
-    return parse_polls(polls, measures).where("reason IS NULL").drop("payload", "reason").dropDuplicates(POLL)
+    return parse_polls(polls, measures).where("reason IS NULL").drop("payload", "reason").dropDuplicates(IDENTITY)
 
 
 def xml_values(polls: DataFrame, measures: Sequence[Measure]) -> DataFrame:
@@ -65,5 +67,5 @@ def xml_values(polls: DataFrame, measures: Sequence[Measure]) -> DataFrame:
     return (
         good_polls(polls, measures)
         .selectExpr("*", "posexplode(values) AS (_place, value)")
-        .selectExpr(*POLL, "serial", "device_ts", f"{literal(column_names(measures))}[_place] AS measure", "value")
+        .selectExpr(*IDENTITY, "serial", "device_ts", f"{literal(column_names(measures))}[_place] AS measure", "value")
     )

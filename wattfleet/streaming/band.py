@@ -12,11 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 from wattfleet.functions.sql import exprs
 from wattfleet.functions.times import DAY_SECONDS
 from wattfleet.operators.buckets import Rule
-from wattfleet.operators.resample import POWERS, bucket_statistics
+from wattfleet.operators.resample import bucket_statistics
+from wattfleet.readings import IDENTITY, POWERS
 from wattfleet.sources.store import Change, Store
 from wattfleet.streaming.feeds import update_store
 
 BAND_TABLE = "band"
+FEED_COLUMNS = (*IDENTITY, *POWERS)
 
 # How each stored statistic combines with that of further readings.
 _MERGED_BY = {"min": "min", "max": "max", "sum": "sum", "count": "sum"}

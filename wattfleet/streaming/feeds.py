@@ -1,12 +1,13 @@
 """Reading feeds, starting the queries that follow them, and replaying stored tables through those queries."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from wattfleet.limits import REPLAY_ROWS
+from wattfleet.scaling.limits import REPLAY_ROWS
 from wattfleet.sources.store import Store
 from wattfleet.sources.tables import SCHEMAS, read_table
 from wattfleet.workspace import scratch_folder
@@ -14,12 +15,18 @@ from wattfleet.workspace import scratch_folder
 StreamJob = Callable[[DataFrame], StreamingQuery]
 
 
-def read_feed(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land under ``path``, as a stream with the declared schema of ``table``."""
+def read_feed(
+    spark: SparkSession, path: str, table: str, columns: Sequence[str] = (), files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that land under ``path``, as a stream with the declared schema of ``table``.
+
+    A stream reads every column that is declared, used or not, so a job on a wide table should name its ``columns``.
+    """
+    schema = StructType([field for field in StructType.fromDDL(SCHEMAS[table]) if not columns or field.name in columns])
     options = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
     if files_per_batch:
         options["maxFilesPerTrigger"] = str(files_per_batch)
-    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(path)
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def update_store(
@@ -40,10 +47,10 @@ def append_to_table(rows: DataFrame, table_path: str, every: str | None) -> Stre
     return _start(rows.writeStream.format("parquet").option("path", table_path), table_path, every)
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, job: StreamJob) -> None:
+def replay(spark: SparkSession, data_dir: str, table: str, job: StreamJob, columns: Sequence[str] = ()) -> None:
     """Run a job that does not depend on arrival order over a stored table, straight from its files."""
     # A stream reads folders or globs; the braces make a glob that matches the table as a file or as a folder.
-    job(read_feed(spark, f"{data_dir}/{{{table}.parquet}}", table)).awaitTermination()
+    job(read_feed(spark, f"{data_dir}/{{{table}.parquet}}", table, columns)).awaitTermination()
 
 
 def replay_in_order(spark: SparkSession, data_dir: str, table: str, job: StreamJob) -> None:

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wattfleet.catalog import Catalog, Measure
+from wattfleet.readings import IDENTITY
 from wattfleet.sources.exports import LogStyle, write_text_files
-from wattfleet.sources.registers import POLL, snapshots, sound_blocks
-from wattfleet.sources.rejects import rejected_captures, set_aside
+from wattfleet.sources.registers import snapshots, sound_blocks
+from wattfleet.sources.rejects import failed_polls, rejected_captures, set_aside
 from wattfleet.sources.store import Change, Store
-from wattfleet.sources.xml_polls import good_polls
+from wattfleet.sources.xml_polls import distinct_polls
 from wattfleet.streaming.feeds import update_store
 from wattfleet.workspace import cached
 
@@ -36,9 +37,9 @@ def log_xml_polls(
     measures, layout = catalog.resolve(names), LogStyle.named(style)
 
     def log_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
-        rejects = set_aside(store, rejected_captures("xml_polls", batch))
-        decoded = good_polls(store.not_yet_in(LINES, batch, POLL), measures)
-        _log(store, decoded, measures, layout, batch_id, rejects)
+        with cached(distinct_polls(store.not_yet_in(LINES, batch, IDENTITY), measures)) as parsed:
+            rejects = set_aside(store, failed_polls(parsed))
+            _log(store, parsed.where("reason IS NULL"), measures, layout, batch_id, rejects)
 
     return update_store(polls, output, log_batch, every)
 
@@ -59,13 +60,13 @@ def log_register_polls(
 
     def log_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
         rejects = set_aside(store, rejected_captures("register_blocks", batch))
-        at_hand = arrived = store.not_yet_in(LINES, sound_blocks(batch), POLL)
+        at_hand = arrived = store.not_yet_in(LINES, sound_blocks(batch), IDENTITY)
         if WAITING_BLOCKS in store:
             earlier = store.read_days_of(WAITING_BLOCKS, batch).drop("day")
-            at_hand = arrived.unionByName(earlier.join(arrived, POLL, "left_semi"))
+            at_hand = arrived.unionByName(earlier.join(arrived, IDENTITY, "left_semi"))
         with cached(snapshots(at_hand, measures).where("n_covered > 0")) as polls:
             is_complete = f"n_covered = {len(measures)}"
-            waiting = Change(WAITING_BLOCKS, arrived.join(polls.where(f"NOT {is_complete}"), POLL, "left_semi"))
+            waiting = Change(WAITING_BLOCKS, arrived.join(polls.where(f"NOT {is_complete}"), IDENTITY, "left_semi"))
             _log(store, polls.where(is_complete), measures, layout, batch_id, rejects, waiting)
 
     return update_store(blocks, output, log_batch, every)
@@ -76,7 +77,7 @@ def _log(
 ) -> None:
     """Publish a micro-batch's text files, unless an earlier attempt did, then commit its tables."""
     files = f"{LOG_FILES}/batch-{batch_id:08d}"
-    with cached(polls.selectExpr(*POLL, f"{layout.line('values')} AS line")) as lines:
+    with cached(polls.selectExpr(*IDENTITY, f"{layout.line('values')} AS line")) as lines:
         if not store.folder.exists(files):
             write_text_files(lines, f"{store.folder.path}/{files}", layout.suffix, layout.header(measures))
         store.commit(Change(LINES, lines), *others, batch_id=batch_id)

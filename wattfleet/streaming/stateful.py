@@ -15,8 +15,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wattfleet.catalog import Coil, Measure, column_names
 from wattfleet.functions.times import epoch_seconds, from_epoch_seconds
+from wattfleet.readings import value_columns
 from wattfleet.sources.coils import alarm_masks, per_coil
-from wattfleet.sources.logs import value_columns
 from wattfleet.sources.xml_polls import parse_polls
 from wattfleet.streaming.feeds import append_to_table
 

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattfleet.sources.folders import Folder
+from wattfleet.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
