@@ -19,6 +19,7 @@ def test_floats_need_both_of_their_words(spark, catalog):
         block(1, 0x1000, [0x4368, 0x8000]),
         block(2, 0x101F, [0, *float_words(-100, NAN), 0]),
         block(3, 0x1000, float_words(1), code=0x84),
+        block(4, 2**31 - 1, float_words(1)),
     ]
     decoded = registers.float_values(table(spark, "register_blocks", captured), catalog.measures)
     assert rows(decoded, "measure", "value") == [("p1", -100), ("p2", None), ("v1n", 232.5)]

@@ -61,3 +61,8 @@ def test_a_lookup_beyond_the_limit_is_salted_instead_of_broadcast(spark, small_l
     joined = attach(series(spark, [at(0), at(1)]).union(series(spark, [at()], "C")), lookup, ["meter_id"], "left")
     assert "Broadcast" not in plan_of(joined)
     assert rows(joined, "meter_id", "rating") == [("A", 5), ("A", 5), ("C", None)]
+
+
+def test_the_bitmap_before_a_salted_join_loses_no_match(spark, small_limits):
+    lookup = table(spark, "id INT", [(key,) for key in range(0, 500, 37)])
+    assert rows(attach(spark.range(500), lookup, ["id"])) == rows(lookup)

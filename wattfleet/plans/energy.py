@@ -170,7 +170,7 @@ def write_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 WRITE_ALL_REPORTS_SQL = f"""
 WITH sizes AS (
     SELECT meter_id, max(ts)::DATE - min(ts)::DATE + 1 AS energy_per_day, count(*) AS power_series,
-        epoch(max(ts))::BIGINT // 300 - epoch(min(ts))::BIGINT // 300 + 1 AS min_max_band,
+        (floor(epoch(max(ts)) / 300) - floor(epoch(min(ts)) / 300))::BIGINT + 1 AS min_max_band,
         720 * energy_per_day AS power_day_matrix, 400 * energy_per_day AS daily_diff_histogram,
         count(DISTINCT time_bucket(INTERVAL 30 MINUTE, ts)) FILTER (isfinite(kwhsys_bil)) AS energy_detrended,
         ({each(f"({_CLOSING_MONDAY})", ["max(ts)::DATE", "min(ts)::DATE"], " - ")}) // 7 + 1 AS energy_per_week,

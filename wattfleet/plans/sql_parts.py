@@ -94,12 +94,12 @@ IS_LISTED = """words[6] IN (3, 6, 8, 10, 12) AND words[7] IN (0, 1, 2) AND words
     AND words[14] IN (0, 1) AND words[18] IN (0, 1, 2) AND words[19] IN (1, 2, 3)"""
 
 REGISTER_VALUES = f"""
-sound AS (SELECT DISTINCT * FROM register_blocks WHERE {IS_SOUND}),
+sound AS (SELECT DISTINCT *, start_addr::BIGINT + num_words AS end_addr FROM register_blocks WHERE {IS_SOUND}),
 float_bits AS (
     SELECT seq, meter_id, ts, start_addr, measure, api_no,
         words[ieee_addr - start_addr + 1]::BIGINT * 65536 + words[ieee_addr - start_addr + 2] AS bits,
         bits // 8388608 % 256 AS exponent, bits % 8388608 / 8388608 AS fraction
-    FROM sound JOIN measure_catalog ON ieee_addr >= start_addr AND ieee_addr + 2 <= start_addr + num_words
+    FROM sound JOIN measure_catalog ON ieee_addr >= start_addr AND ieee_addr + 2 <= end_addr
 ),
 floats AS (
     SELECT seq, meter_id, ts, start_addr, measure, api_no, pow(-1, bits // 2147483648) * CASE
@@ -111,7 +111,7 @@ integer_bits AS (
     SELECT *, (1::BIGINT << (16 * int_words - 1)) AS top_bit, list_reduce(
         words[int_addr - start_addr + 1 : int_addr - start_addr + int_words]::BIGINT[],
         lambda high, low: high * 65536 + low) AS bits
-    FROM sound JOIN measure_catalog ON int_addr >= start_addr AND int_addr + int_words <= start_addr + num_words
+    FROM sound JOIN measure_catalog ON int_addr >= start_addr AND int_addr + int_words <= end_addr
 ),
 integers AS (
     SELECT seq, meter_id, ts, start_addr, measure, api_no,

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattfleet.functions.sql import exprs, listed
 from wattfleet.scaling.limits import BROADCAST_ROWS, GROUP_ROWS
 from wattfleet.workspace import materialize
 
@@ -33,6 +34,8 @@ def attach(
     lookup = materialize(lookup)
     if (lookup.selectExpr(f"sum({entries})").first()[0] or 0) <= BROADCAST_ROWS.of(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    if how == "inner":
+        rows = _possible_matches(rows, lookup, keys)
     salted = rows.selectExpr("*", f"pmod(hash(*), {SALTS}) AS _salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
@@ -50,5 +53,16 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return fan_out(scan, key)
 
 
+def _possible_matches(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop most rows without a partner before they are shuffled, by a fixed-size bitmap of the lookup's key hashes."""
+    bit = f"pmod(xxhash64({listed(keys)}), {64 * BROADCAST_ROWS.of(rows.sparkSession)}L)"
+    bitmap = (
+        lookup.selectExpr(*(f"CAST({key} AS {kind}) AS {key}" for key, kind in rows.select(*keys).dtypes))
+        .groupBy(*exprs(f"{bit} DIV 64 AS _word"))
+        .agg(*exprs(f"bit_or(shiftleft(1L, {bit} % 64)) AS _bits"))
+    )
+    return rows.join(F.broadcast(bitmap), F.expr(f"_word = {bit} DIV 64 AND bit_get(_bits, {bit} % 64) = 1"), "semi")
+
+
 def _over_limit(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).count().where(f"count > {GROUP_ROWS.of(rows.sparkSession)}")

@@ -38,7 +38,7 @@ class LogFolder:
         self.root = fixed if is_folder else fixed.rpartition("/")[0]
 
     def read(self) -> DataFrame:
-        """All logs that are not empty, with their text."""
+        """The logs with their text. Like any Spark scan it omits empty files, and names that start with _ or a dot."""
         return (
             self.spark.read.format("binaryFile")
             .load(self.pattern, **_SCAN_OPTIONS)

@@ -23,7 +23,7 @@ BLOCK_FAULT = f"""coalesce({REPLY_FAULT}, CASE
     WHEN array_size(words) IS DISTINCT FROM num_words THEN 'wrong_length'
 END)"""
 
-_BLOCK = "struct(start_addr, start_addr + num_words AS end_addr, words)"
+_BLOCK = "struct(start_addr, bigint(start_addr) + num_words AS end_addr, words)"
 
 
 def sound_blocks(blocks: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def _registers(blocks: DataFrame, measures: Sequence[Measure], address: str, wor
         .select(*IDENTITY, "start_addr", "words")
         .distinct()
         .selectExpr("*", "posexplode(words) AS (_offset, _word)")
-        .join(catalog_frame(blocks.sparkSession, measures), F.expr(f"start_addr + _offset = {address}"))
+        .join(catalog_frame(blocks.sparkSession, measures), F.expr(f"bigint(start_addr) + _offset = {address}"))
         .where(f"_offset + {words} <= size(words)")
         .selectExpr("*", f"{joined_words('words', '_offset', words)} AS _bits")
     )
