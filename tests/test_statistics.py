@@ -4,7 +4,7 @@ import math
 import numpy as np
 import pytest
 
-from tests.builders import INF, NAN, at, in_order, rows, series, table
+from tests.builders import INF, NAN, at, from_pandas, in_order, odd_fleet, rows, series, table
 from tests.compare import run_sql
 from wattfleet.operators import statistics
 from wattfleet.plans import dashboard, quality
@@ -57,6 +57,14 @@ def test_describe_takes_percentiles_and_sizes(spark):
     ]
 
 
+def test_short_and_long_series_are_described_like_pandas_does(spark, either_plan):
+    fleet = odd_fleet()
+    readings = from_pandas(spark, fleet).selectExpr("*", "17660225.7D AS constant")
+    found = in_order(statistics.describe(readings), "measure", "meter_id").set_index(["measure", "meter_id"])
+    np.testing.assert_allclose(found.loc["p1"], fleet.groupby("meter_id")["p1"].describe(), rtol=1e-12)
+    assert found.loc["constant", "std_value"].max() == 0
+
+
 def test_json_summaries_leave_out_what_does_not_exist(spark):
     readings = series(spark, [at()], p1=[5], f=[None])
     assert [json.loads(text) for _, text in rows(statistics.describe_as_json(readings), "measure", "stats_json")] == [

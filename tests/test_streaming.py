@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -83,13 +84,18 @@ def test_no_transition_is_lost_or_doubled_by_a_restart(spark, tmp_path):
     ]
 
 
-def test_a_replay_in_small_deliveries_gives_the_same_transitions(spark, data_dir):
-    spark.conf.set(REPLAY_ROWS.setting, "1100")
+def test_a_busy_meter_is_replayed_in_small_deliveries(spark, tmp_path):
+    random = np.random.default_rng(0)
+    frames = [frame(seq, seq + int(random.integers(-3, 3)), *random.integers(0, 4, 2)) for seq in range(90)]
+    pq.write_table(arrow_table("coil_frames", frames[::-1] + frames[::9]), tmp_path / "coil_frames.parquet")
+    pq.write_table(arrow_table("coil_catalog", standard_coils()), tmp_path / "coil_catalog.parquet")
+    spark.conf.set(REPLAY_ROWS.setting, "40")
     try:
-        found = streams.stream_alarm_transitions(spark, data_dir)
+        found = streams.stream_alarm_transitions(spark, str(tmp_path))
     finally:
         spark.conf.unset(REPLAY_ROWS.setting)
-    assert_same_rows(found, run_sql(data_dir, streams.STREAM_ALARM_TRANSITIONS_SQL))
+    assert_same_rows(found, run_sql(tmp_path, streams.STREAM_ALARM_TRANSITIONS_SQL))
+    assert found.select("_metadata.file_name").distinct().count() == 3
 
 
 def test_a_late_reading_revises_its_bucket_and_none_counts_twice(spark, tmp_path):

@@ -149,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
         "--append": {"action": "store_true", "help": "keep the store's earlier readings"},
         "--days": {"nargs": "+", "help": "such as 2024-03-05 (default: all)"},
         "--every": {"help": "keep running at this interval, such as '1 minute'"},
-        "--files-per-batch": {"type": int, "help": "most files in one micro-batch"},
+        "--files-per-batch": {"type": int, "default": 1000, "help": "most files in one micro-batch"},
         "--measure": {"default": "all"},
         "--measures": {"nargs": "+", "default": [], "help": "numbers, symbolic codes or CSV codes (default: all)"},
         "--range": {"default": "", "help": "such as yesterday, today-3, 2024-02 or 2024-02-29,2024-03-04"},

@@ -11,6 +11,7 @@ from wattfleet.operators.selection import as_single_precision
 from wattfleet.sources.downloads import LOG_SUFFIX, LogFolder
 from wattfleet.sources.logs import data_lines, good_readings, read_logs
 from wattfleet.sources.store import READINGS, Change, Store
+from wattfleet.workspace import materialize
 
 STORE_SUFFIXES = (".store", ".parquet")
 
@@ -55,7 +56,7 @@ def upsert_logs(store: Store, files: DataFrame, catalog: Catalog) -> None:
     Only the days on which the logs have lines are read and rewritten.
     """
     measures = catalog.held_by(store.read(days=())).logged
-    corrections = good_readings(latest_lines(data_lines(files, measures)), measures)
+    corrections = good_readings(materialize(latest_lines(data_lines(files, measures))), measures)
     stored = first_copies(store.read_days_of(READINGS, corrections).drop("day")).drop("n_copies", "conflicting")
     store.commit(Change(READINGS, merge_corrections(stored, corrections), "replace_days"))
 

@@ -10,7 +10,7 @@ from wattfleet.functions.sql import array, exprs, literal
 from wattfleet.operators.histograms import TEN_WATT_BINS, Bins
 from wattfleet.operators.steps import step_column, steps
 from wattfleet.readings import PHASE_POWERS, to_long
-from wattfleet.scaling.skew import attach, crowded_groups
+from wattfleet.scaling.skew import attach, by_group_size
 from wattfleet.workspace import materialize
 
 SMALLEST_SWITCHING_W = 50
@@ -55,12 +55,11 @@ def size_classes(
         .groupBy(*exprs("meter_id", "abs(value) AS size_w"))
         .agg(*exprs("count(*) AS n"))
     )
-    varied = crowded_groups(sizes, ["meter_id"])
-    if varied is None:
-        return _cluster_in_tasks(sizes, centres, max_iterations)
-    marked = attach(sizes, varied, ["meter_id"], "left")
-    return _cluster_in_tasks(marked.where("count IS NULL"), centres, max_iterations).unionByName(
-        _cluster_by_aggregation(sizes, varied.select("meter_id"), centres, max_iterations)
+    return by_group_size(
+        sizes,
+        ["meter_id"],
+        lambda few: _cluster_in_tasks(few, centres, max_iterations),
+        lambda many: _cluster_by_aggregation(materialize(many), centres, max_iterations),
     )
 
 
@@ -94,15 +93,13 @@ def _cluster_in_tasks(sizes: DataFrame, start: Sequence[float], max_iterations:
     return sizes.groupBy("meter_id").applyInArrow(cluster, schema)
 
 
-def _cluster_by_aggregation(
-    sizes: DataFrame, meters: DataFrame, start: Sequence[float], max_iterations: int
-) -> DataFrame:
+def _cluster_by_aggregation(sizes: DataFrame, start: Sequence[float], max_iterations: int) -> DataFrame:
     classes = range(len(start))
     distances = array(f"abs(size_w - centres[{number}])" for number in classes)
     members = array(f"sum(IF(_nearest = {number}, n, 0))" for number in classes)
     totals = array(f"sum(IF(_nearest = {number}, n * size_w, 0))" for number in classes)
     means = "transform(centres, (centre, i) -> coalesce(try_divide(_totals[i], _members[i]), centre))"
-    model = meters.selectExpr("meter_id", f"{literal([float(centre) for centre in start])} AS centres")
+    model = sizes.select("meter_id").distinct().selectExpr("*", f"{literal(map(float, start))} AS centres")
     for _ in range(max_iterations):
         model = materialize(
             attach(sizes, model.select("meter_id", "centres"), ["meter_id"])

@@ -135,8 +135,7 @@ def answer(requests: DataFrame, readings: DataFrame) -> DataFrame:
     by_day = wanted.selectExpr("*", "explode(days) AS day").drop("days")
     grid = ["meter_id", "day", "measure", "width_s", "shift_s"]
     sums = (
-        _cells(readings, wanted)
-        .join(by_day.select(*grid).distinct(), ["meter_id", "day", "measure"])
+        attach(_cells(readings, wanted), by_day.select(*grid).distinct(), ["meter_id", "day", "measure"])
         .groupBy(*exprs(*grid, "_second - pmod(_second - shift_s, width_s) AS _start"))
         .agg(*exprs("sum(total) AS total", "sum(n) AS n"))
     )

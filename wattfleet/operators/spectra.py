@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from wattfleet.readings import project
 from wattfleet.scaling.long_fft import squared_magnitudes
 from wattfleet.scaling.series import Series
-from wattfleet.scaling.skew import attach, crowded_groups
+from wattfleet.scaling.skew import by_group_size
 
 _SEGMENTS_PER_GROUP = 32
 
@@ -19,14 +19,7 @@ def whole_series_spectrum(
 
     A series that fits one task is transformed there. A longer one is transformed by many tasks together.
     """
-    samples = _samples(readings, measure)
-    long_meters = crowded_groups(samples, ["meter_id"])
-    if long_meters is None:
-        power = _transform_whole(samples)
-    else:
-        sized = attach(samples, long_meters.withColumnRenamed("count", "n"), ["meter_id"], "left")
-        numbered = Series.split(sized.where("n IS NOT NULL")).numbered("place")
-        power = _transform_whole(sized.where("n IS NULL").drop("n")).unionByName(squared_magnitudes(numbered))
+    power = by_group_size(_samples(readings, measure), ["meter_id"], _transform_in_tasks, _transform_together)
     spectrum = power.selectExpr(
         "meter_id", "k", f"IF(2 * k < n, k, k - n) / ({spacing_s}D * n) AS freq_hz", "psd", "10 * log10(psd) AS psd_db"
     )
@@ -83,7 +76,11 @@ def _samples(readings: DataFrame, measure: str) -> DataFrame:
     return project(readings, [measure]).withColumnRenamed(measure, "value").where("value IS NOT NULL")
 
 
-def _transform_whole(samples: DataFrame) -> DataFrame:
+def _transform_together(samples: DataFrame) -> DataFrame:
+    return squared_magnitudes(Series.split(samples.withColumnRenamed("count", "n")).numbered("place"))
+
+
+def _transform_in_tasks(samples: DataFrame) -> DataFrame:
     def transform(series: pa.Table) -> pa.Table:
         values = series.sort_by([("ts", "ascending"), ("seq", "ascending")])["value"].to_numpy()
         terms, n = np.fft.fft(values), len(values)

@@ -35,8 +35,6 @@ def exact_quantiles(
     values: DataFrame, cells: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
 ) -> DataFrame:
     """One row per group with the named quantiles of ``values``, given their ``value_cells``."""
-    if not fractions or any(not 0 <= fraction <= 1 for fraction in fractions.values()):
-        raise ValueError("Give at least one quantile, each between 0 and 1")
     ranks = [f"{side}({_place('total', fraction)})" for fraction in fractions.values() for side in ("floor", "ceil")]
     holds_rank = " OR ".join(f"{rank} - below BETWEEN 0 AND n - 1" for rank in ranks)
     hides_rank = f"low < high AND ({' OR '.join(f'{rank} - below BETWEEN 1 AND n - 2' for rank in ranks)})"

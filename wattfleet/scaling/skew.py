@@ -1,6 +1,6 @@
 """Size checks and joins for tables in which one meter may hold a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ from wattfleet.functions.sql import exprs, listed
 from wattfleet.scaling.limits import BROADCAST_ROWS, GROUP_ROWS
 from wattfleet.workspace import materialize
 
+Plan = Callable[[DataFrame], DataFrame]
+
 SALTS = 16
 
 
@@ -41,16 +43,29 @@ def attach(
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def by_group_size(rows: DataFrame, keys: Sequence[str], small: Plan, large: Plan) -> DataFrame:
+    """The result of ``small`` for the groups that fit one task, together with that of ``large`` for the others.
+
+    The rows given to ``large`` also have their group's ``count``.
+    """
+    crowded = crowded_groups(rows, keys)
+    if crowded is None:
+        return small(rows)
+    sized = attach(rows, crowded, keys, "left")
+    return small(sized.where("count IS NULL").drop("count")).unionByName(large(sized.where("count IS NOT NULL")))
+
+
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out rows that are about to multiply, which Spark would otherwise pack into few tasks by their size."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a small scan before heavy work on each row. A large scan is left as it is."""
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism:
-        return scan
-    return fan_out(scan, key)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.isStreaming or scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
 
 
 def _possible_matches(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,11 +9,15 @@ TUNING = {
     # several times slower than the same operators do one by one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Decoding a poll or writing a day's file costs far more than its bytes suggest, so small shuffles stay parallel.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
 }
 
 # Settings that must be made before a session starts.
-STARTUP = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+STARTUP = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 
 
 def tuned(spark: SparkSession) -> SparkSession:

@@ -24,6 +24,7 @@ BLOCK_FAULT = f"""coalesce({REPLY_FAULT}, CASE
 END)"""
 
 _BLOCK = "struct(start_addr, bigint(start_addr) + num_words AS end_addr, words)"
+_LAYOUT = ("ieee_addr", "int_addr", "int_words", "is_signed", "int_divisor")
 
 
 def sound_blocks(blocks: DataFrame) -> DataFrame:
@@ -52,41 +53,40 @@ def snapshots(blocks: DataFrame, measures: Sequence[Measure], with_integers: boo
     A measure comes from the block with the lowest start address that holds all of its words. Fixed-point registers
     count only ``with_integers``.
     """
-
-    def holds(block: str, address: str, words: str) -> str:
-        return f"({address} >= {block}.start_addr AND {address} + {words} <= {block}.end_addr)"
-
-    def bits(address: str, words: str) -> str:
-        return joined_words("block.words", f"{address} - block.start_addr", words)
-
-    def per_measure(field: str, kind: str) -> str:
-        return f"CAST({literal([getattr(entry, field) for entry in measures])} AS ARRAY<{kind}>)[i]"
-
-    floats = (per_measure("ieee_addr", "INT"), str(FLOAT_WORDS))
-    integers = (per_measure("int_addr", "INT"), per_measure("int_words", "INT"))
-    as_integer = holds("block", *integers) if with_integers else "false"
-    source = f"get(filter(_blocks, block -> {holds('block', *floats)} OR {as_integer}), 0)"
-    sources = f"transform(sequence(0, {len(measures) - 1}), i -> {source})"
-    reads = f"""transform({sources}, (block, i) -> IF({as_integer},
-        named_struct('is_integer', true, 'bits', {bits(*integers)}),
-        named_struct('is_integer', false, 'bits', {bits(*floats)})))"""
-    scaled = (
-        f"{sign_and_magnitude('held.bits', integers[1], per_measure('is_signed', 'BOOLEAN'))}"
-        f" / {per_measure('int_divisor', 'INT')}"
-    )
+    layout = literal({field: getattr(entry, field) for field in _LAYOUT} for entry in measures)
+    has_float = _holds("m.ieee_addr", str(FLOAT_WORDS))
+    has_integer = _holds("m.int_addr", "m.int_words") if with_integers else "false"
+    first_block = f"get(filter(_blocks, block -> {has_float} OR {has_integer}), 0)"
+    read = f"""IF({has_integer},
+        struct(true AS is_integer, {_bits("m.int_addr", "m.int_words")} AS bits),
+        struct(false AS is_integer, {_bits("m.ieee_addr", str(FLOAT_WORDS))} AS bits))"""
+    value = f"""IF(raw.is_integer,
+        {sign_and_magnitude("raw.bits", "m.int_words", "m.is_signed")} / m.int_divisor,
+        {ieee_float("raw.bits")})"""
+    # Each step maps an array with one element per measure ``m``: to its block, then to its bits, then to its value.
     return (
         sound_blocks(blocks)
         .groupBy(*IDENTITY)
         .agg(*exprs(f"sort_array(collect_set({_BLOCK})) AS _blocks"))
-        .selectExpr(*IDENTITY, f"{once(reads)} AS _reads")
+        .selectExpr("*", f"{layout} AS _layout")
+        .selectExpr("*", f"transform(_layout, m -> {first_block}) AS _sources")
+        .selectExpr("*", once(f"zip_with(_layout, _sources, (m, block) -> {read})") + " AS _raw")
         .selectExpr(
             *IDENTITY,
-            "size(array_compact(_reads.bits)) AS n_covered",
-            f"transform(_reads, (held, i) -> IF(held.is_integer, {scaled}, {ieee_float('held.bits')})) AS values",
+            "size(array_compact(_raw.bits)) AS n_covered",
+            f"zip_with(_layout, _raw, (m, raw) -> {value}) AS values",
         )
     )
 
 
+def _holds(address: str, words: str) -> str:
+    return f"({address} >= block.start_addr AND {address} + {words} <= block.end_addr)"
+
+
+def _bits(address: str, words: str) -> str:
+    return joined_words("block.words", f"{address} - block.start_addr", words)
+
+
 def _registers(blocks: DataFrame, measures: Sequence[Measure], address: str, words: str) -> DataFrame:
     """Pair each sound block with the measures that lie wholly inside it, and join their words into ``_bits``."""
     return (

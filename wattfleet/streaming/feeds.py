@@ -54,18 +54,19 @@ def replay(spark: SparkSession, data_dir: str, table: str, job: StreamJob, colum
 
 
 def replay_in_order(spark: SparkSession, data_dir: str, table: str, job: StreamJob) -> None:
-    """Run a job over a stored table in micro-batches of bounded size that follow ``seq``.
+    """Run a job that keeps state per meter over a stored table, in the order of ``seq``.
 
-    A job that keeps state per meter sees one meter's share of a micro-batch in one task. The bound keeps that share
-    small, however large the table and however busy the meter.
+    Such a job sees one meter's share of a micro-batch in one task. If some meter has too many rows for that, the
+    table is delivered in consecutive parts that are small enough whichever meters they hold.
     """
-    rows = read_table(spark, data_dir, table)
-    deliveries = math.ceil(rows.count() / REPLAY_ROWS.of(spark))
-    if deliveries <= 1:
+    rows, limit = read_table(spark, data_dir, table), REPLAY_ROWS.of(spark)
+    total, busiest = rows.groupBy("meter_id").count().selectExpr("sum(count)", "max(count)").first()
+    if not total or busiest <= limit:
         replay(spark, data_dir, table, job)
         return
     with scratch_folder(spark) as scratch:
-        parts = rows.repartitionByRange(deliveries, "seq").selectExpr("*", "lpad(spark_partition_id(), 9, '0') AS part")
+        ranges = rows.repartitionByRange(math.ceil(total / limit), "seq")
+        parts = ranges.selectExpr("*", "lpad(spark_partition_id(), 9, '0') AS part")
         parts.write.partitionBy("part").parquet(f"{scratch.path}/waiting")
         for part in scratch.names("waiting"):
             if part.startswith("part="):
