@@ -75,6 +75,19 @@ def test_planted_appliances_get_their_energy(spark, either_plan):
     np.testing.assert_allclose(found.groupby("day")["share"].sum(), 1)
 
 
+def test_two_appliances_that_switch_together_are_not_taken_for_a_third(spark):
+    alone = [0, 2000, 2000, 0, 3400, 0]
+    together = [0, 5400, 0, 2000, 3400, 0, 3400, 2000, 0]
+    power = [50 + watts for watts in alone * 8 + together * 4]
+    readings = series(spark, [at(360 * step) for step in range(len(power))], p1=power)
+    found = disaggregation.daily_appliance_energy(readings, ["p1"])
+    assert rows(found, "appliance", "n_runs", "round(energy_kwh, 6)") == [
+        ("other", None, 0.415),
+        ("p1_2000W", 20, 5.6),
+        ("p1_3400W", 20, 6.8),
+    ]
+
+
 def test_appliances_of_the_fleet_share_out_what_each_phase_drew(spark, data_dir):
     found = in_order(learning.disaggregate_appliances(spark, data_dir), "meter_id", "day", "measure", "appliance")
     assert not found.duplicated(["meter_id", "day", "measure", "appliance"]).any()

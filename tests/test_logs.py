@@ -108,6 +108,15 @@ def test_exported_logs_load_again(spark, catalog, tmp_path, either_plan):
         np.testing.assert_array_equal(loaded[column], expected[column])
 
 
+def test_a_file_longer_than_one_arrow_batch_is_written_whole(spark, tmp_path):
+    lines = spark.range(25_000).selectExpr(
+        "id AS seq", "IF(id < 24000, 'A', 'B') AS meter_id", "TIMESTAMP_NTZ '2024-03-08' AS ts", "string(id) AS line"
+    )
+    write_text_files(lines, str(tmp_path / "logs"), ".txt")
+    written = [path.read_text().split() for path in sorted((tmp_path / "logs").iterdir())]
+    assert written == [list(map(str, range(24_000))), list(map(str, range(24_000, 25_000)))]
+
+
 def test_plain_logs_are_headed_by_symbolic_codes(spark, catalog, tmp_path):
     measures, style = catalog.resolve(["V1", "P∑", "+kWh∑"]), LogStyle.named("plain")
     lines = log_lines(series(spark, [at(4)], "../A", v1n=[231.25], psys=[INF], kwhsys_imp=[-0.0001]), measures, style)

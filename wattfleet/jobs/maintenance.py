@@ -6,7 +6,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from wattfleet.catalog import Catalog
-from wattfleet.operators.duplicates import first_copies, latest_lines, merge_corrections
+from wattfleet.operators.duplicates import checked_first_copies, first_copies, latest_lines, merge_corrections
 from wattfleet.operators.selection import as_single_precision
 from wattfleet.sources.downloads import LOG_SUFFIX, LogFolder
 from wattfleet.sources.logs import data_lines, good_readings, read_logs
@@ -57,13 +57,13 @@ def upsert_logs(store: Store, files: DataFrame, catalog: Catalog) -> None:
     """
     measures = catalog.held_by(store.read(days=())).logged
     corrections = good_readings(materialize(latest_lines(data_lines(files, measures))), measures)
-    stored = first_copies(store.read_days_of(READINGS, corrections).drop("day")).drop("n_copies", "conflicting")
+    stored = first_copies(store.read_days_of(READINGS, corrections).drop("day"))
     store.commit(Change(READINGS, merge_corrections(stored, corrections), "replace_days"))
 
 
 def deduplicate(readings: DataFrame, store: Store) -> None:
     """Make the first copy of each reading the content of ``store``, which may be the one that they come from."""
-    store.commit(Change(READINGS, first_copies(readings), "replace"))
+    store.commit(Change(READINGS, checked_first_copies(readings), "replace"))
 
 
 def compact(store: Store, table: str = READINGS, days: Collection[str] | None = None) -> None:

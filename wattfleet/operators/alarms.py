@@ -106,7 +106,8 @@ def with_context(frames: DataFrame, coils: Sequence[Coil], readings: DataFrame,
     alarms = raised_coils(frames, watching).select(*IDENTITY, "code", "measure")
     near_alarms = alarms.selectExpr("meter_id", "measure", f"explode(array({cell} - 1, {cell})) AS _cell").distinct()
     in_cells = project(readings, watched).selectExpr("*", f"{cell} AS _cell")
-    value = f"decode(measure, {listed(f'{literal(name)}, {name}' for name in watched)}, NULL)"
+    choices = [f"IF(measure = {literal(name)}, {name}, NULL)" for name in watched]
+    value = f"coalesce({listed([*choices, 'double(NULL)'])})"
     # These rows have no seq of their own, so they sort before the alarms of the same second.
     values = (
         attach(in_cells, near_alarms, ["meter_id", "_cell"])

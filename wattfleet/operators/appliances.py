@@ -18,12 +18,6 @@ LARGEST_SWITCHING_W = 4000
 SIZE_CLASSES_W = (100.0, 500.0, 1500.0, 3000.0)
 
 
-def neighbouring_bin(column: str, offset: int) -> str:
-    """SQL for a column of the bin just below (-1) or above (1) in a histogram that omits its empty bins."""
-    shifted = f"{'lead' if offset > 0 else 'lag'}({{}}) OVER (PARTITION BY meter_id, measure ORDER BY bin)"
-    return f"IF({shifted.format('bin')} = bin + {offset}, {shifted.format(column)}, 0)"
-
-
 def step_peaks(
     readings: DataFrame, measures: Sequence[str] = PHASE_POWERS, top: int = 5, bins: Bins = TEN_WATT_BINS
 ) -> DataFrame:
@@ -33,7 +27,7 @@ def step_peaks(
         _switching_steps(readings, measures, bins.high)
         .groupBy(*exprs("meter_id", "measure", f"{bins.number('abs(value)')} AS bin"))
         .agg(*exprs("count(*) AS n_steps", "count_if(value > 0) AS n_up", "avg(abs(value)) AS mean_w"))
-        .selectExpr("*", f"{neighbouring_bin('n_steps', -1)} AS _below", f"{neighbouring_bin('n_steps', 1)} AS _above")
+        .selectExpr("*", f"{_next_bin('n_steps', -1)} AS _below", f"{_next_bin('n_steps', 1)} AS _above")
         .where("bin IS NOT NULL AND n_steps > _below AND n_steps >= _above")
         .selectExpr("meter_id", "measure", f"{rank} AS peak_rank", "bin", "n_steps", "n_up", "mean_w")
         .where(f"peak_rank <= {top}")
@@ -63,6 +57,12 @@ def size_classes(
     )
 
 
+def _next_bin(column: str, offset: int) -> str:
+    """SQL for a column of the bin just below (-1) or above (1) in a histogram that omits its empty bins."""
+    shifted = f"{'lead' if offset > 0 else 'lag'}({{}}) OVER (PARTITION BY meter_id, measure ORDER BY bin)"
+    return f"IF({shifted.format('bin')} = bin + {offset}, {shifted.format(column)}, 0)"
+
+
 def _switching_steps(readings: DataFrame, measures: Sequence[str], largest_w: float) -> DataFrame:
     signed = steps(readings, measures).selectExpr("meter_id", *(f"{step_column(name)} AS {name}" for name in measures))
     in_range = f"abs(value) BETWEEN {SMALLEST_SWITCHING_W} AND {largest_w}"

@@ -1,18 +1,23 @@
 """Splitting a meter's energy among its appliances by their switching edges, after Hart (1992).
 
-1. A step size that recurs on a phase, both upwards and downwards, is the signature of an appliance.
-2. A step down closes a run if the appliance's previous step was one up.
+1. A step size that recurs on a phase, both upwards and downwards, is the signature of an appliance, unless two more
+   frequent appliances that switch at the same moment explain it.
+2. A step down closes a run if the appliance's previous step was one up, and the load has not fallen below the
+   appliance's power in between.
 3. A run's energy is its power times its length, shared among the days that it touches.
 4. What a phase drew beyond its runs is ``other``: the base load, and everything that varies or is rare.
 """
 
 from collections.abc import Sequence
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wattfleet.functions.sql import exprs, listed, literal
 from wattfleet.functions.times import DAY, DAY_SECONDS, midnight, seconds_between
-from wattfleet.operators.appliances import SMALLEST_SWITCHING_W, neighbouring_bin
+from wattfleet.operators.appliances import SMALLEST_SWITCHING_W
 from wattfleet.readings import PHASE_POWERS, project
 from wattfleet.scaling.series import BLOCK, Series
 from wattfleet.scaling.skew import attach
@@ -21,12 +26,19 @@ from wattfleet.workspace import materialize
 PHASE = ("meter_id", "measure")
 OTHER = "other"
 
-# A step may miss its appliance's power by this share, as it does when a smaller one switches at the same moment.
-_TOLERANCE = 0.12
+# Steps scatter more the larger they are, so they are compared in bins that are 10 W plus 2.5% of the step wide.
+_BIN_SCALE, _BIN_KNEE_W = 40, 400
+
+# A step belongs to its nearest explanation within this many bins. One by two appliances counts as further away.
+_REACH_BINS = 2
+_PAIR_PENALTY_BINS = 1
 
 # Steps too small for an appliance are counted too, so that the tail of the noise is not taken for a peak.
 _NOISE_W = 30
 
+# An appliance cannot be running while its phase draws less than this share of its power.
+_RUNNING_SHARE = 0.75
+
 
 def daily_appliance_energy(
     readings: DataFrame,
@@ -41,20 +53,22 @@ def daily_appliance_energy(
     and needs ``min_cycles`` steps each way. Nothing is assumed about pauses longer than ``max_gap_s``.
     """
     digest = materialize(_digest(readings, measures, max_gap_s))
-    edges = digest.where("edge IS NOT NULL").selectExpr(*PHASE, "edge.*", f"{_bin('abs(edge.step_w)')} AS bin")
-    switchings = attach(edges, _signatures(edges, min_cycles), [*PHASE, "bin"])
+    step_bin = f"CAST({_BIN_SCALE} * log1p(abs(edge.step_w) / {_BIN_KNEE_W}) AS INT)"
+    edges = digest.where("edge IS NOT NULL").selectExpr(*PHASE, "edge.*", f"{step_bin} AS bin")
+    steps = attach(edges, _signatures(edges, min_cycles), [*PHASE, "bin"])
     appliances = (
-        _split_at_midnight(_runs(switchings, max_run_s))
+        _split_at_midnight(_runs(steps, max_run_s))
         .groupBy(*PHASE, "day", "power_w")
         .agg(*exprs("count(*) AS n_runs", "sum(seconds) AS on_s", "power_w * sum(seconds) / 3.6e6 AS kwh"))
         .groupBy(*PHASE, "day")
         .agg(*exprs("sum(kwh) AS _explained_kwh", "collect_list(struct(power_w, n_runs, on_s, kwh)) AS _appliances"))
     )
-    drawn = digest.groupBy(*PHASE, "day").agg(*exprs("sum(drawn_ws) / 3.6e6 AS _drawn_kwh"))
-    # Runs can exceed what was drawn, when own generation fed them or an edge was missed. Then they shrink to fit.
-    energy = """IF(power_w IS NULL,
-        greatest(_drawn_kwh - coalesce(_explained_kwh, 0), 0),
-        kwh * least(_drawn_kwh / _explained_kwh, 1))"""
+    drawn = digest.groupBy(*PHASE, "day").agg(
+        *exprs("sum(drawn_ws) / 3.6e6 AS _drawn_kwh", "min(lowest_w) * sum(seconds) / 3.6e6 AS _standing_kwh")
+    )
+    # Runs can exceed what was drawn above the day's lowest load, as when they span an outage. They shrink to fit.
+    other = "greatest(_drawn_kwh - coalesce(_explained_kwh, 0), _standing_kwh)"
+    energy = f"IF(power_w IS NULL, {other}, kwh * greatest(_drawn_kwh - {other}, 0) / _explained_kwh)"
     return (
         drawn.join(appliances, [*PHASE, "day"], "left")
         .selectExpr("*", "explode_outer(array_append(_appliances, NULL)) AS _appliance")
@@ -73,11 +87,6 @@ def daily_appliance_energy(
     )
 
 
-def _bin(watts: str) -> str:
-    """Steps scatter more the larger they are, so a bin is 10 W plus 2.5% of the step wide."""
-    return f"CAST(40 * ln(1 + {watts} / 400) AS INT)"
-
-
 def _digest(readings: DataFrame, measures: Sequence[str], max_gap_s: int) -> DataFrame:
     """The readings boiled down to one row per ``edge``, and one per phase and day for all the quiet in between.
 
@@ -91,48 +100,88 @@ def _digest(readings: DataFrame, measures: Sequence[str], max_gap_s: int) -> Dat
         ],
     )
     phases = listed(f"{literal(measure)}, _{measure}_before, {measure}" for measure in measures)
-    edge = f"IF(abs(_now - _before) >= {_NOISE_W}, struct(ts, seq, {BLOCK}, _now - _before AS step_w), NULL)"
+    edge = f"""IF(abs(_now - _before) >= {_NOISE_W},
+        struct(ts, seq, {BLOCK}, _now - _before AS step_w, _now AS load_w), NULL)"""
     return (
         pairs.where(f"_seconds <= {max_gap_s}")
         .selectExpr("*", f"{DAY} AS day")
         .selectExpr("*", f"stack({len(measures)}, {phases}) AS (measure, _before, _now)")
-        .selectExpr("*", "coalesce((_before + _now) / 2, _before, _now) AS _watts")
-        .where("_watts IS NOT NULL")
+        .where("coalesce(_before, _now) IS NOT NULL")
+        .selectExpr("*", "greatest(coalesce((_before + _now) / 2, _before, _now), 0) AS _watts")
         .groupBy(*exprs(*PHASE, "day", f"{edge} AS edge"))
-        .agg(*exprs("sum(greatest(_watts, 0) * _seconds) AS drawn_ws"))
+        .agg(*exprs("sum(_watts * _seconds) AS drawn_ws", "sum(_seconds) AS seconds", "min(_watts) AS lowest_w"))
     )
 
 
 def _signatures(edges: DataFrame, min_cycles: int) -> DataFrame:
-    """The ``power_w`` of the appliance that each step bin belongs to: that of the nearest peak in reach."""
-
-    def around(column: str) -> str:
-        return f"({neighbouring_bin(column, -1)} + {column} + {neighbouring_bin(column, 1)})"
+    """For each phase and step bin, every appliance's ``power_w`` and ``sense``.
 
-    lowest, highest = (_bin(f"power_w * {1 + side * _TOLERANCE}D") for side in (-1, 1))
-    in_reach = f"sequence(least(bin - 1, {lowest}), greatest(bin + 1, {highest}))"
+    That is 1 if it switches with such a step, -1 if against it, and otherwise 0.
+    """
     return (
         edges.groupBy(*PHASE, "bin")
         .agg(*exprs("count(*) AS n", "count_if(step_w > 0) AS n_up", "sum(abs(step_w)) AS total_w"))
-        .selectExpr(
-            "*",
-            f"n > {neighbouring_bin('n', -1)} AND n >= {neighbouring_bin('n', 1)} AS _is_peak",
-            f"least({around('n_up')}, {around('n')} - {around('n_up')}) AS _cycles",
-            f"{around('total_w')} / {around('n')} AS power_w",
+        .groupBy(*PHASE)
+        .applyInArrow(
+            lambda histogram: _explain_bins(histogram, _appliance_powers(histogram, min_cycles)),
+            "meter_id STRING, measure STRING, bin INT, power_w DOUBLE, sense DOUBLE",
         )
-        .where(f"_is_peak AND _cycles >= {min_cycles} AND power_w >= {SMALLEST_SWITCHING_W}")
-        .selectExpr(*PHASE, "n", "power_w", "bin AS _peak", f"explode({in_reach}) AS bin")
-        .groupBy(*PHASE, "bin")
-        .agg(*exprs("min(struct(abs(bin - _peak), -n, power_w)).power_w AS power_w"))
     )
 
 
-def _runs(switchings: DataFrame, max_run_s: int) -> DataFrame:
-    """Each step down that follows a step up of the same appliance, as a run from ``since`` to ``ts``."""
+def _position(watts: np.ndarray | float) -> np.ndarray:
+    return _BIN_SCALE * np.log1p(np.abs(watts) / _BIN_KNEE_W)
+
+
+def _explanations(powers: Sequence[float]) -> np.ndarray:
+    """The signed powers that can make up a step: each appliance alone, and with or against each smaller one."""
+    pairs = [(large, sign * small) for small, large in combinations(sorted(powers), 2) for sign in (1, -1)]
+    return np.array([*((power, 0) for power in powers), *pairs]).reshape(-1, 2)
+
+
+def _appliance_powers(histogram: pa.Table, min_cycles: int) -> list[float]:
+    """The peaks of one phase's step histogram, most frequent first, that the ones before them do not explain."""
+    bins = histogram["bin"].to_numpy()
+    dense = np.zeros((3, bins.max() + 2))
+    dense[:, bins] = [histogram[name].to_numpy() for name in ("n", "n_up", "total_w")]
+    below, own, above = (dense[:, bins + offset] for offset in (-1, 0, 1))
+    n, n_up, total_w = below + own + above
+    peaks = np.flatnonzero((own[0] > below[0]) & (own[0] >= above[0]) & (np.minimum(n_up, n - n_up) >= min_cycles))
+
+    powers: list[float] = []
+    for peak in sorted(peaks, key=lambda peak: (-n[peak], bins[peak])):
+        power = total_w[peak] / n[peak]
+        misses = np.abs(_position(_explanations(powers).sum(axis=1)) - _position(power))
+        if power >= SMALLEST_SWITCHING_W and np.all(misses > _REACH_BINS - _PAIR_PENALTY_BINS):
+            powers.append(power)
+    return powers
+
+
+def _explain_bins(histogram: pa.Table, powers: Sequence[float]) -> pa.Table:
+    options = _explanations(powers)
+    misses = np.abs(histogram["bin"].to_numpy()[:, None] + 0.5 - _position(options.sum(axis=1)))
+    misses += _PAIR_PENALTY_BINS * (options[:, 1] != 0)
+    # The last option is that no known appliance switched.
+    best = np.column_stack([misses, np.full(len(misses), _REACH_BINS)]).argmin(axis=1)
+    chosen = np.vstack([options, [0, 0]])[best]
+    powers = np.array(powers, float)
+    senses = np.sum(np.sign(chosen)[:, :, None] * (np.abs(chosen)[:, :, None] == powers), axis=1)
+    bins = histogram.select([*PHASE, "bin"]).take(np.repeat(np.arange(len(chosen)), len(powers)))
+    return bins.append_column("power_w", [np.tile(powers, len(chosen))]).append_column("sense", [senses.ravel()])
+
+
+def _runs(steps: DataFrame, max_run_s: int) -> DataFrame:
+    """Each switching off that directly follows a switching on of the same appliance, from ``since`` to ``ts``."""
+    least_load = f"{_RUNNING_SHARE}D * power_w"
+    event = f"""CASE
+        WHEN sense * step_w > 0 THEN 'on'
+        WHEN sense * step_w < 0 THEN 'off'
+        WHEN load_w < {least_load} AND load_w - step_w >= {least_load} THEN 'missed off'
+    END AS _event"""
     return (
-        Series(switchings, [*PHASE, "power_w"])
-        .look_back(1, lambda window: [f"lag(ts) OVER ({window}) AS since", f"lag(step_w) OVER ({window}) AS _up_w"])
-        .where(f"step_w < 0 AND _up_w > 0 AND {seconds_between('since', 'ts')} <= {max_run_s}")
+        Series(steps.selectExpr("*", event).where("_event IS NOT NULL"), [*PHASE, "power_w"])
+        .look_back(1, lambda window: [f"lag(ts) OVER ({window}) AS since", f"lag(_event) OVER ({window}) AS _before"])
+        .where(f"_before = 'on' AND _event = 'off' AND {seconds_between('since', 'ts')} <= {max_run_s}")
         .select(*PHASE, "power_w", "since", "ts")
     )
 

@@ -9,28 +9,33 @@ from wattfleet.readings import measure_columns
 KEY = ("meter_id", "ts")
 
 
-def first_copies(readings: DataFrame) -> DataFrame:
+def first_copies(readings: DataFrame, **over_copies: str) -> DataFrame:
     """The reading with the lowest ``seq`` of each meter and second, whole, with NaN and infinities as null.
 
-    ``n_copies`` counts the readings of that second, and ``conflicting`` says whether their measures differ.
+    ``over_copies`` adds named aggregates over all readings of that second.
     """
     measures = measure_columns(readings)
-    others = [column for column in readings.columns if column not in (*KEY, *measures, "n_copies", "conflicting")]
-    row, hashes = struct([*others, *measures]), struct(fingerprint(measures))
+    others = [column for column in readings.columns if column not in (*KEY, *measures, *over_copies)]
+    aggregates = (f"{aggregate} AS {name}" for name, aggregate in over_copies.items())
     return (
-        readings.selectExpr(*KEY, "seq", f"{row} AS _row", f"{hashes} AS _print")
+        readings.selectExpr("*", f"{struct([*others, *measures])} AS _row")
         .groupBy(*KEY)
-        .agg(*exprs("min_by(_row, seq) AS _row", "count(*) AS n_copies", "min(_print) != max(_print) AS conflicting"))
+        .agg(*exprs("min_by(_row, seq) AS _row", *aggregates))
         .selectExpr(
             *KEY,
             *(f"_row.{column}" for column in others),
-            "n_copies",
-            "conflicting",
+            *over_copies,
             *(f"{finite(f'_row.{name}')} AS {name}" for name in measures),
         )
     )
 
 
+def checked_first_copies(readings: DataFrame) -> DataFrame:
+    """``first_copies`` with ``n_copies``, and ``conflicting`` if the copies differ in any measure."""
+    printed = readings.selectExpr("*", f"{struct(fingerprint(measure_columns(readings)))} AS _print")
+    return first_copies(printed, n_copies="count(*)", conflicting="min(_print) != max(_print)").drop("_print")
+
+
 def latest_lines(lines: DataFrame) -> DataFrame:
     """The loadable log line that wins each meter and second: from the file that landed last, and last in it."""
     return (

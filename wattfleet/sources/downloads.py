@@ -22,6 +22,7 @@ _SCAN_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV
 _SCAN_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _WILDCARDS = {"*": "[^/]*", "?": "[^/]", "{": "(?:", "}": ")"}
 _ENTRIES = "file_path STRING, is_file BOOLEAN, modified_us BIGINT"
+_LEVELS_SHARED_OUT = 2
 
 
 class LogFolder:
@@ -60,16 +61,16 @@ class LogFolder:
     def listing(self) -> DataFrame:
         """``file_path`` and ``landed_at`` of all logs, including the empty ones that Spark's file scans pass over.
 
-        The subfolders are shared among tasks, and no file is opened.
+        The folders of the top levels are shared out among tasks, and no file is opened.
         """
         if not Folder(self.spark, self.root).exists():
             raise FileNotFoundError(f"{self.root} does not exist")
-        start = self.spark.sql("SELECT '' AS file_path, false AS is_file, 0L AS modified_us")
-        top = start.mapInArrow(partial(_open_folders, self.root, False), _ENTRIES)
+        entries = self.spark.sql("SELECT '' AS file_path, false AS is_file, 0L AS modified_us")
+        for _ in range(_LEVELS_SHARED_OUT):
+            entries = fan_out(entries.mapInArrow(partial(_open_folders, self.root, False), _ENTRIES), "file_path")
         below = _glob_as_regex(self.pattern[len(self.root) + 1 :] or "*")
         return (
-            fan_out(top, "file_path")
-            .mapInArrow(partial(_open_folders, self.root, True), _ENTRIES)
+            entries.mapInArrow(partial(_open_folders, self.root, True), _ENTRIES)
             .where(f"is_file AND {IS_LOG} AND file_path RLIKE {literal(f'^{below}(/|$)')}")
             .selectExpr("file_path", _landed_at("modified_us"))
         )

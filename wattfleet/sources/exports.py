@@ -6,10 +6,11 @@ import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from wattfleet.catalog import Measure, column_names
@@ -105,19 +106,22 @@ def _values(measures: Sequence[Measure]) -> str:
 
 def _write_files(folder: str, header: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write a partition's lines. Every attempt at a task writes the same bytes under the same names."""
-
-    def named_lines() -> Iterator[tuple[str, str]]:
-        file_name = None
-        for batch in batches:
-            for opens_file, line in zip(*(column.to_numpy(zero_copy_only=False) for column in batch), strict=True):
-                file_name = opens_file or file_name
-                yield file_name, line
-
     system, base = open_in_task(folder)
-    for file_name, lines in groupby(named_lines(), key=itemgetter(0)):
-        text = "\n".join([*([header] if header else []), *map(itemgetter(1), lines), ""])
+    for file_name, pieces in groupby(_pieces_of_files(batches), key=itemgetter(0)):
         attempt = f"{base}/.{uuid.uuid4().hex}.part"
         with system.open_output_stream(attempt, compression=None) as stream:
-            stream.write(text.encode())
+            for text in chain([header] if header else [], map(itemgetter(1), pieces)):
+                stream.write(f"{text}\n".encode())
         system.move(attempt, f"{base}/{file_name}")
         yield pa.record_batch({"file_name": [file_name]})
+
+
+def _pieces_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
+    """The lines of each batch, joined up to where the next file opens, with the name of their file."""
+    file_name = None
+    for batch in batches:
+        starts = sorted({0, *pc.indices_nonzero(batch["opens_file"].is_valid()).to_pylist()})
+        texts = pc.binary_join(pa.ListArray.from_arrays([*starts, batch.num_rows], batch["line"]), "\n")
+        for start, text in zip(starts, texts, strict=True):
+            file_name = batch["opens_file"][start].as_py() or file_name
+            yield file_name, text.as_py()
