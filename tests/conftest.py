@@ -21,6 +21,8 @@ def spark() -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.driver.memory": "4g",
             # The tests run many tiny jobs, for which the JVM's optimizing compiler costs more than it gains.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

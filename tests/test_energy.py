@@ -99,11 +99,11 @@ def test_the_trend_and_its_residuals(spark):
 
 def test_a_dropout_barely_moves_the_robust_trend(spark):
     counter = [5e6 + 400.0 * step for step in range(60)]
-    counter[55] = 0
+    counter[10], counter[55] = NAN, 0
     readings = series(spark, [at(1800 * step) for step in range(60)], kwhsys_bil=counter)
     too_short = series(spark, [at(), at(1800)], "B", kwhsys_bil=[1, 2])
     [(_, n_buckets, plain, robust)] = rows(trend.robust_trend(readings.union(too_short)))
-    assert (n_buckets, robust) == (60, pytest.approx(800, abs=0.1))
+    assert (n_buckets, robust) == (59, pytest.approx(800, abs=0.1))
     assert plain < 0
 
 

@@ -116,6 +116,18 @@ def test_day_clusters_are_tight_and_their_distances_right(spark, data_dir):
     assert np.sum(found["distance"] ** 2) <= 0.85 * np.sum((shapes - shapes.mean(axis=0)) ** 2)
 
 
+def test_days_with_the_same_shape_share_a_cluster_whatever_their_level(spark):
+    peaks = [2, 8, 14, 20] * 3
+    power = [(day + 1) * (500 if hour == peak else -20) for day, peak in enumerate(peaks) for hour in range(24)]
+    idle_day, day_with_a_hole = [0] * 24, [NAN, *[1] * 23]
+    power += idle_day + day_with_a_hole
+    clusters = profiles.cluster_days(series(spark, [at(3600 * hour) for hour in range(len(power))], psys=power))
+    found = in_order(clusters.days, "day")
+    assert found["peak_hour"].tolist() == peaks
+    assert found["cluster_no"].tolist() == found["cluster_no"][:4].tolist() * 3
+    assert rows(clusters.mean_shapes, "n_days", "array_max(mean_shape)") == [(3, 12.5)] * 4
+
+
 @pytest.mark.parametrize("hours", [23, 48])
 def test_day_clusters_cope_with_no_shapes_and_with_equal_ones(spark, hours):
     readings = series(spark, [at(3600 * hour) for hour in range(hours)], psys=[1 + hour % 24 for hour in range(hours)])
@@ -142,5 +154,6 @@ def test_the_forecast_learns_weekends_and_never_sees_its_own_days(spark):
     start = START + timedelta(days=14)
     pattern = [1000 if time.weekday() < 5 and 8 <= time.hour < 17 else 100 for time in times]
     logged = [watts if time < start else 1e6 for time, watts in zip(times, pattern, strict=True)]
+    logged[10], logged[100] = NAN, None
     found = in_order(profiles.forecast(series(spark, times, psys=logged), start), "hour_start")
     assert found["forecast_w"].tolist() == pattern[-72:]

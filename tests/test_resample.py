@@ -35,6 +35,17 @@ def test_statistics_skip_missing_values_and_keep_empty_buckets(spark):
         resample.resample(readings, "5min", {"p1": ["mode"]})
 
 
+def test_every_calendar_level_equals_that_of_pandas(spark, either_plan):
+    readings = odd_fleet()
+    found = in_order(resample.calendar_rollup(from_pandas(spark, readings), "p1"), "meter_id", "bucket")
+    for level, rule in {"hour": "h", "day": "D", "week": "W-MON", "month": "ME"}.items():
+        buckets = readings.set_index("ts").groupby("meter_id")["p1"].resample(rule)
+        expected = buckets.agg(["count", "min", "mean", "median", "max"])
+        at_level = found[found["level"] == level].drop(columns="level").set_index(["meter_id", "bucket"])
+        assert at_level.index.tolist() == expected.index.tolist()
+        np.testing.assert_allclose(at_level, expected)
+
+
 def test_stacked_layers_keep_signs_and_pass_over_missing_means(spark):
     layers = resample.stacked_layers(series(spark, [at()], p1=[None], p2=[-30], p3=[100]))
     assert rows(layers.drop("meter_id", "bucket")) == [

@@ -65,7 +65,9 @@ def test_the_exponential_mean_equals_its_definition(spark, either_plan):
             values = power.to_numpy()[:length]
             weights = np.where(np.isnan(values), 0, (19 / 21) ** np.arange(length)[::-1])
             expected.append(np.nansum(weights * values) / weights.sum() if weights.any() else NAN)
-    np.testing.assert_allclose(in_order(smoothing.exponential_mean(from_pandas(spark, FLEET)))["p1_ewma"], expected)
+    found = in_order(smoothing.exponential_mean(from_pandas(spark, FLEET)))
+    assert found.columns.tolist() == ["seq", "meter_id", "ts", "p1_ewma"]
+    np.testing.assert_allclose(found["p1_ewma"], expected)
 
 
 def test_the_exponential_mean_outlasts_a_run_without_values_in_which_all_weights_underflow(spark):
@@ -94,9 +96,10 @@ def test_spectra_of_any_length_equal_the_plain_transform(spark, either_plan):
 @pytest.mark.parametrize(("size", "overlap"), [(16, 4), (9, 0), (40, 39)])
 def test_every_full_segment_gets_its_plain_tapered_transform(spark, size, overlap):
     readings = evenly_spaced({"long": 900, "exact": size, "short": size - 1})
+    readings.loc[[3, 400, 401], "p1"] = NAN, INF, -INF
     taper, hop = 0.5 - 0.5 * np.cos(2 * np.pi * np.arange(size) / (size - 1)), size - overlap
     expected = []
-    for _, power in readings.groupby("meter_id")["p1"]:
+    for _, power in readings[np.isfinite(readings["p1"])].groupby("meter_id")["p1"]:
         for start in range(0, len(power) - size + 1, hop):
             terms = plain_transform(taper * power.to_numpy()[start : start + size])
             for k in range(size // 2 + 1):

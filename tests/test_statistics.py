@@ -6,7 +6,7 @@ import pytest
 
 from tests.builders import INF, NAN, at, from_pandas, in_order, odd_fleet, rows, series, table
 from tests.compare import run_sql
-from wattfleet.operators import statistics
+from wattfleet.operators import fleet, statistics
 from wattfleet.plans import dashboard, quality
 from wattfleet.plans.sql_parts import LONG
 from wattfleet.scaling.quantiles import aggregate_with_medians, exact_quantiles, value_cells
@@ -58,10 +58,10 @@ def test_describe_takes_percentiles_and_sizes(spark):
 
 
 def test_short_and_long_series_are_described_like_pandas_does(spark, either_plan):
-    fleet = odd_fleet()
-    readings = from_pandas(spark, fleet).selectExpr("*", "17660225.7D AS constant")
+    meters = odd_fleet()
+    readings = from_pandas(spark, meters).selectExpr("*", "17660225.7D AS constant")
     found = in_order(statistics.describe(readings), "measure", "meter_id").set_index(["measure", "meter_id"])
-    np.testing.assert_allclose(found.loc["p1"], fleet.groupby("meter_id")["p1"].describe(), rtol=1e-12)
+    np.testing.assert_allclose(found.loc["p1"], meters.groupby("meter_id")["p1"].describe(), rtol=1e-12)
     assert found.loc["constant", "std_value"].max() == 0
 
 
@@ -88,6 +88,14 @@ def test_json_summaries_equal_those_of_pandas(spark, data_dir):
         assert (n, json.loads(text)) == (summary["count"], pytest.approx(summary, rel=1e-7, abs=1e-9))
 
 
+def test_fleet_sketches_skip_missing_values_and_count_a_repeat_as_a_row_only(spark):
+    first = series(spark, [at(0), at(0), at(1), at(2), at(days=8)], f=[49, 49, NAN, 51, INF])
+    readings = first.union(series(spark, [at(0), at(days=1)], "", f=[50, None]))
+    readings = readings.union(series(spark, [at(3)], "C", f=[52]))
+    assert rows(fleet.daily_quantiles(readings, ["f"])) == [(at().date(), "f", 5, 49, 52, 49, 50, 52)]
+    assert [row[1:] for row in rows(fleet.daily_coverage(readings))] == [(6, 3, 5, 3), (1, 1, 1, 3), (1, 1, 1, 2)]
+
+
 def test_fleet_quantiles_stay_within_half_a_percent_of_their_rank(spark, data_dir):
     values = f"WITH {LONG} SELECT ts::DATE AS day, measure, list(value ORDER BY value) AS sorted FROM long GROUP BY ALL"
     exact = {(row["day"], row["measure"]): row["sorted"] for row in run_sql(data_dir, values).to_pylist()}

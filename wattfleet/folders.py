@@ -21,6 +21,14 @@ class Folder:
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._system.makeQualified(given).toString()
 
+    @property
+    def path_for_tasks(self) -> str:
+        """Where this existing folder really lies, behind any mount table, for ``open_in_task``."""
+        return self._system.resolvePath(self._locate("")).toString()
+
+    def is_file(self) -> bool:
+        return self._system.isFile(self._locate(""))
+
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._locate(name))
 
@@ -65,7 +73,7 @@ class Folder:
 
 
 def open_in_task(folder: str) -> tuple[arrow_fs.FileSystem, str]:
-    """The file system and path for a ``Folder.path``. Python tasks have no JVM, so they go through Arrow."""
+    """The file system and path of a ``Folder.path_for_tasks``. Python tasks have no JVM, so they use Arrow."""
     scheme, _, rest = folder.partition(":")
     if scheme == "file":
         return arrow_fs.LocalFileSystem(), "/" + rest.strip("/")

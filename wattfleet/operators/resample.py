@@ -1,7 +1,6 @@
 """Statistics per meter and time bucket. Missing values are skipped; nothing is weighted by time or interpolated."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -113,25 +112,20 @@ def calendar_rollup(readings: DataFrame, measure: str = "psys") -> DataFrame:
     """
     rules = {level: Rule.parse(text) for level, text in CALENDAR_LEVELS.items()}
     hours = materialize(
-        readings.selectExpr("meter_id", f"{finite(measure)} AS value", f"{bucket_start(3600)} AS hour")
+        readings.selectExpr("meter_id", f"{finite(measure)} AS value", f"{bucket_start(3600)} AS bucket")
         .selectExpr("*", "spark_partition_id() AS _task")
-        .groupBy("meter_id", "hour", "_task")
+        .groupBy("meter_id", "bucket", "_task")
         .agg(*exprs("collect_list(value) AS values", "min(value) AS low", "max(value) AS high", "sum(value) AS total"))
     )
-    buckets = listed(f"{literal(level)}, {rule.bucket('hour')}" for level, rule in rules.items())
-    table = aggregate_lists_with_median(
-        hours.selectExpr("*", f"stack({len(rules)}, {buckets}) AS (level, bucket)"),
+    # Every hour of a meter's span takes part, with no values, so that empty buckets appear at all levels.
+    gapless = hours.unionByName(grid(spans(hours, "bucket"), rules["hour"]), allowMissingColumns=True)
+    buckets = listed(f"{literal(level)}, {rule.bucket('bucket')}" for level, rule in rules.items())
+    levels = f"stack({len(rules)}, {buckets}) AS (level, bucket)"
+    return aggregate_lists_with_median(
+        gapless.selectExpr("meter_id", "values", "low", "high", "total", levels),
         ["meter_id", "level", "bucket"],
-        exprs("sum(size(values)) AS n", "min(low) AS low", "max(high) AS high", "sum(total) AS total"),
-    )
-    extent = spans(hours, "hour")
-    grids = [
-        grid(
-            extent.selectExpr("meter_id", f"{rule.bucket('first')} AS first", f"{rule.bucket('last')} AS last"), rule
-        ).selectExpr("meter_id", f"{literal(level)} AS level", "bucket")
-        for level, rule in rules.items()
-    ]
-    return lay_on(reduce(DataFrame.union, grids), table).selectExpr(
+        exprs("sum(array_size(values)) AS n", "min(low) AS low", "max(high) AS high", "sum(total) AS total"),
+    ).selectExpr(
         "meter_id",
         "level",
         "bucket",

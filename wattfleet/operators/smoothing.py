@@ -39,13 +39,13 @@ def exponential_mean(readings: DataFrame, measure: str = "p1", span: float = 20)
         .groupBy("meter_id", BLOCK, "last_place")
         .agg(*exprs("count(*) AS n_rows", f"sum({weight} * value) AS total", f"sum({weight}) AS weight"))
         .groupBy("meter_id")
-        .applyInArrow(lambda sums: _starts(sums, decay), f"meter_id STRING, {BLOCK} INT, mean DOUBLE, weight DOUBLE")
+        .applyInArrow(lambda sums: _starts(sums, decay), f"meter_id STRING, {BLOCK} BIGINT, mean DOUBLE, weight DOUBLE")
     )
     return (
         series.rows.groupBy("meter_id", BLOCK)
         .cogroup(starts.groupBy("meter_id", BLOCK))
         .applyInArrow(lambda block, start: _smooth(block, start, decay), series.rows.drop(BLOCK).schema)
-        .withColumnRenamed("value", f"{measure}_ewma")
+        .selectExpr(*IDENTITY, f"value AS {measure}_ewma")
     )
 
 

@@ -76,30 +76,28 @@ def aggregate_with_medians(
     if crowded is None:
         return _with_sorted_medians(rows, keys, aggregates, medians)
 
-    marked = attach(rows, crowded.withColumnRenamed("count", "_crowd"), keys, "left")
-    uncrowded = {name: f"IF(_crowd IS NULL, {column}, NULL)" for name, column in medians.items()}
+    marked = attach(rows, crowded, keys, "left")
+    uncrowded = {name: f"IF(count IS NULL, {column}, NULL)" for name, column in medians.items()}
     table = _with_sorted_medians(marked, keys, aggregates, uncrowded)
     for name, column in medians.items():
-        values = marked.where(f"_crowd IS NOT NULL AND {column} IS NOT NULL")
+        values = marked.where(f"count IS NOT NULL AND {column} IS NOT NULL")
         table = _with_counted_median(table, values.selectExpr(*keys, f"CAST({column} AS DOUBLE) AS value"), keys, name)
     return table
 
 
 def aggregate_lists_with_median(lists: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
     """Group rows that each hold an array of ``values`` into ``aggregates`` and the exact ``median`` of all values."""
-    sizes = lists.groupBy(*keys).agg(*exprs("sum(size(values)) AS _crowd"))
-    crowded = materialize(sizes.where(f"_crowd > {GROUP_ROWS.of(lists.sparkSession)}"))
+
+    def with_sorted_median(rows: DataFrame, values: str) -> DataFrame:
+        table = rows.groupBy(*keys).agg(*aggregates, *exprs(f"sort_array(flatten(collect_list({values}))) AS _sorted"))
+        return table.selectExpr("*", f"{quantile_of_sorted('_sorted', 0.5)} AS median").drop("_sorted")
+
+    crowded = crowded_groups(lists, keys, entries="array_size(values)")
+    if crowded is None:
+        return with_sorted_median(lists, "values")
     marked = attach(lists, crowded, keys, "left")
-    table = (
-        marked.groupBy(*keys)
-        .agg(*aggregates, *exprs("sort_array(flatten(collect_list(IF(_crowd IS NULL, values, NULL)))) AS _sorted"))
-        .selectExpr("*", f"{quantile_of_sorted('_sorted', 0.5)} AS median")
-        .drop("_sorted")
-    )
-    if crowded.isEmpty():
-        return table
-    values = marked.where("_crowd IS NOT NULL").selectExpr(*keys, "explode(values) AS value")
-    return _with_counted_median(table, values, keys, "median")
+    values = marked.where("count IS NOT NULL").selectExpr(*keys, "explode(values) AS value")
+    return _with_counted_median(with_sorted_median(marked, "IF(count IS NULL, values, NULL)"), values, keys, "median")
 
 
 def _with_counted_median(table: DataFrame, values: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -13,16 +13,19 @@ from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattfleet.functions.sql import exprs, listed, struct
 from wattfleet.functions.times import DAY
 from wattfleet.scaling.limits import GROUP_ROWS
-from wattfleet.scaling.skew import any_crowded
+from wattfleet.scaling.skew import any_crowded, by_group_size
 from wattfleet.workspace import materialize
 
 BLOCK = "_block"
 ORDER = "ts, seq"
-MAX_RANGE_BLOCKS = 100_000
+
+# Block numbers leave this much room between two days, for the parts of a crowded one.
+_BLOCKS_PER_DAY = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -39,18 +42,23 @@ class Series:
     @classmethod
     def by_day(cls, rows: DataFrame, keys: Sequence[str] = ("meter_id",)) -> Series:
         """Cut at midnight, without checking sizes."""
-        return cls(rows.selectExpr("*", f"unix_date({DAY}) AS {BLOCK}"), keys, has_seams="day" not in keys)
+        numbered = rows.selectExpr("*", f"{_BLOCKS_PER_DAY}L * unix_date({DAY}) AS {BLOCK}")
+        return cls(numbered, keys, has_seams="day" not in keys)
 
     @classmethod
     def split(cls, rows: DataFrame, keys: Sequence[str] = ("meter_id",)) -> Series:
-        """Cut at midnight or, if some day is too crowded for one task, into ranges of about equal size."""
+        """Cut at midnight, and cut the days that are too crowded for one task into ranges of about equal size."""
         daily = cls.by_day(rows, keys)
         if not any_crowded(daily.rows, [*keys, BLOCK]):
             return daily
-        blocks = min(math.ceil(rows.count() / GROUP_ROWS.of(rows.sparkSession)), MAX_RANGE_BLOCKS)
-        ranged = rows.repartitionByRange(blocks, *keys, "ts", "seq")
-        # Range bounds come from a sample, so they are frozen before two parts of a plan can disagree on them.
-        return cls(materialize(ranged.selectExpr("*", f"spark_partition_id() AS {BLOCK}")), keys)
+
+        def in_ranges(crowded: DataFrame) -> DataFrame:
+            parts = min(math.ceil(crowded.count() / GROUP_ROWS.of(rows.sparkSession)), _BLOCKS_PER_DAY)
+            ranged = crowded.drop("count").repartitionByRange(parts, *keys, "ts", "seq")
+            # Range bounds come from a sample, so they are frozen before two parts of a plan can disagree on them.
+            return materialize(ranged.withColumn(BLOCK, F.expr(f"{BLOCK} + spark_partition_id()")))
+
+        return cls(by_group_size(daily.rows, [*keys, BLOCK], lambda whole_days: whole_days, in_ranges), keys)
 
     @classmethod
     def one_per_second(cls, rows: DataFrame) -> Series:

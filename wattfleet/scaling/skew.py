@@ -19,9 +19,12 @@ def any_crowded(rows: DataFrame, keys: Sequence[str]) -> bool:
     return not _over_limit(rows, keys).isEmpty()
 
 
-def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The groups with too many rows for one task, each with its ``count``; ``None`` if there is none."""
-    crowded = materialize(_over_limit(rows, keys))
+def crowded_groups(rows: DataFrame, keys: Sequence[str], entries: str = "1") -> DataFrame | None:
+    """The groups with too many rows for one task, each with its ``count``; ``None`` if there is none.
+
+    If the rows hold arrays, ``entries`` says how many rows each one stands for.
+    """
+    crowded = materialize(_over_limit(rows, keys, entries))
     return None if crowded.isEmpty() else crowded
 
 
@@ -79,5 +82,6 @@ def _possible_matches(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -
     return rows.join(F.broadcast(bitmap), F.expr(f"_word = {bit} DIV 64 AND bit_get(_bits, {bit} % 64) = 1"), "semi")
 
 
-def _over_limit(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).count().where(f"count > {GROUP_ROWS.of(rows.sparkSession)}")
+def _over_limit(rows: DataFrame, keys: Sequence[str], entries: str = "1") -> DataFrame:
+    sizes = rows.groupBy(*keys).agg(*exprs(f"sum({entries}) AS count"))
+    return sizes.where(f"count > {GROUP_ROWS.of(rows.sparkSession)}")

@@ -63,14 +63,13 @@ class LogFolder:
 
         The folders of the top levels are shared out among tasks, and no file is opened.
         """
-        if not Folder(self.spark, self.root).exists():
-            raise FileNotFoundError(f"{self.root} does not exist")
+        open_folders = partial(_open_folders, Folder(self.spark, self.root).path_for_tasks)
         entries = self.spark.sql("SELECT '' AS file_path, false AS is_file, 0L AS modified_us")
         for _ in range(_LEVELS_SHARED_OUT):
-            entries = fan_out(entries.mapInArrow(partial(_open_folders, self.root, False), _ENTRIES), "file_path")
+            entries = fan_out(entries.mapInArrow(partial(open_folders, False), _ENTRIES), "file_path")
         below = _glob_as_regex(self.pattern[len(self.root) + 1 :] or "*")
         return (
-            entries.mapInArrow(partial(_open_folders, self.root, True), _ENTRIES)
+            entries.mapInArrow(partial(open_folders, True), _ENTRIES)
             .where(f"is_file AND {IS_LOG} AND file_path RLIKE {literal(f'^{below}(/|$)')}")
             .selectExpr("file_path", _landed_at("modified_us"))
         )
@@ -79,7 +78,7 @@ class LogFolder:
         """The text of just the listed files. A scan would open every file before a join could discard it."""
         wanted = fan_out(listing.select("file_path", "landed_at"), "file_path")
         schema = "file_path STRING, landed_at TIMESTAMP_NTZ, body STRING"
-        return wanted.mapInArrow(partial(_read_files, self.root), schema)
+        return wanted.mapInArrow(partial(_read_files, Folder(self.spark, self.root).path_for_tasks), schema)
 
     @property
     def _relative_path(self) -> str:
@@ -90,7 +89,8 @@ def restore_folder(archive: DataFrame, folder: str) -> None:
     """Unpack an archived download folder: write the ``body`` of each row to its ``file_path`` under ``folder``."""
     target = Folder(archive.sparkSession, folder)
     target.create()
-    archive.select("file_path", "body").mapInArrow(partial(_write_files, target.path), "file_path STRING").count()
+    write = partial(_write_files, target.path_for_tasks)
+    archive.select("file_path", "body").mapInArrow(write, "file_path STRING").count()
 
 
 def _landed_at(microseconds: str) -> str:

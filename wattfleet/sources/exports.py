@@ -94,9 +94,9 @@ def write_text_files(lines: DataFrame, folder: str, suffix: str, header: str | N
         replace(replace(meter_id, '%', '%25'), '/', '%2F'), '_',
         translate(CAST(ts AS STRING), ' :', '_-'), '.', seq, {literal(suffix)})"""
     parent.create(draft)
-    opening.selectExpr(f"IF(_place = 1, {file_name}, NULL) AS opens_file", "line").mapInArrow(
-        partial(_write_files, f"{parent.path}/{draft}", header), "file_name STRING"
-    ).count()
+    write = partial(_write_files, f"{parent.path_for_tasks}/{draft}", header)
+    marked = opening.selectExpr(f"IF(_place = 1, {file_name}, NULL) AS opens_file", "line")
+    marked.mapInArrow(write, "file_name STRING").count()
     parent.publish(draft, name)
 
 

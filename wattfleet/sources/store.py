@@ -54,7 +54,7 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._record = {"version": 0, "batch_id": -1, "tables": {}}
-        if version := self._latest_version():
+        if not self.folder.is_file() and (version := self._latest_version()):
             self._record = json.loads(self.folder.read_text(_commit_name(version)))
 
     def __contains__(self, table: str) -> bool:
