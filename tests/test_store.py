@@ -66,6 +66,14 @@ def test_a_column_cannot_change_its_type(spark, store):
         store.commit(Change(READINGS, series(spark, [at()]).selectExpr("*", "'text' AS p1")))
 
 
+def test_a_table_keeps_its_layout(spark, store):
+    store.commit(Change("inventory", series(spark, [at(), at(days=1)]), by_day=False))
+    with pytest.raises(ValueError, match="another layout"):
+        store.commit(Change("inventory", series(spark, [at()])))
+    compact(store, "inventory", days={"2024-03-08"})
+    assert rows(store.read("inventory")) == [(0, "A", at()), (1, "A", at(days=1))]
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_is_cleared(spark):
     assert new_location(spark, "x").startswith(spark.conf.get(SHARED_FOLDER_SETTING, None) or shared_folder(spark))
     with scratch_folder(spark) as folder:

@@ -68,7 +68,8 @@ def deduplicate(readings: DataFrame, store: Store) -> None:
 
 def compact(store: Store, table: str = READINGS, days: Collection[str] | None = None) -> None:
     """Rewrite some days of a table, or all, into few files. Frequent small appends leave many."""
-    store.commit(Change(table, store.read(table, days), "replace_days"))
+    by_day = store.is_by_day(table)
+    store.commit(Change(table, store.read(table, days), "replace_days" if by_day else "replace", by_day))
 
 
 def _suffix(path: str) -> str:

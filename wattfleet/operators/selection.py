@@ -5,12 +5,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from wattfleet.catalog import PHASES, Catalog, Measure, catalog_frame, column_names
+from wattfleet.catalog import PHASES, Catalog, Measure, column_names
 from wattfleet.functions.ranges import DayRange, parse_period, parse_range
 from wattfleet.functions.sql import array, literal
 from wattfleet.functions.times import in_clock_window, midnight
 from wattfleet.functions.values import finite, finite_columns
-from wattfleet.readings import IDENTITY, measure_columns, project, to_long, with_all_measures
+from wattfleet.readings import IDENTITY, catalog_columns, measure_columns, numbered_values, project, with_all_measures
 
 KILO_UNITS = ("W", "VA", "var", "Wh", "VAh", "varh")
 
@@ -24,20 +24,11 @@ def pick_measures(readings: DataFrame, catalog: Catalog, names: Sequence[str | i
 def annotated_values(readings: DataFrame, measures: Sequence[Measure]) -> DataFrame:
     """One row per finite value of those ``measures`` that ``readings`` has, with the measure's catalog entry."""
     held = Catalog(measures).held_by(readings).measures
-    return (
-        to_long(readings, column_names(held))
-        .join(catalog_frame(readings.sparkSession, held), "measure", "left")
-        .selectExpr(
-            *IDENTITY,
-            "measure",
-            "api_no",
-            "value",
-            "code",
-            "descr",
-            "unit",
-            "array_join(phases, ',') AS phases",
-            "measure_group",
-        )
+    return numbered_values(readings, column_names(held), IDENTITY).selectExpr(
+        *IDENTITY,
+        *catalog_columns(held, "measure", "api_no"),
+        "value",
+        *catalog_columns(held, "code", "descr", "unit", "phases", "measure_group"),
     )
 
 

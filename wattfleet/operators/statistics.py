@@ -6,9 +6,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wattfleet.catalog import Catalog, catalog_frame, column_names
+from wattfleet.catalog import Catalog, column_names
 from wattfleet.functions.sql import exprs, listed, literal
-from wattfleet.readings import measure_columns, numbered_values, to_long
+from wattfleet.readings import catalog_columns, measure_columns, numbered_values
 from wattfleet.scaling.quantiles import exact_quantiles, value_cells
 from wattfleet.scaling.skew import by_group_size
 from wattfleet.workspace import materialize
@@ -21,12 +21,12 @@ _SERIES = ["meter_id", "place"]
 def available_measures(readings: DataFrame, catalog: Catalog) -> DataFrame:
     """The measures for which each meter has values, with their names, number of values and time span."""
     held = catalog.held_by(readings).measures
+    names = catalog_columns(held, "measure", "api_no", "code", "csv_code")
     return (
-        to_long(readings, column_names(held), keep=["meter_id", "ts"])
-        .groupBy("meter_id", "measure")
+        numbered_values(readings, column_names(held), keep=["meter_id", "ts"])
+        .groupBy(*_SERIES)
         .agg(*exprs("count(*) AS n_values", "min(ts) AS first_ts", "max(ts) AS last_ts"))
-        .join(catalog_frame(readings.sparkSession, held), "measure", "left")
-        .select("meter_id", "measure", "api_no", "code", "csv_code", "n_values", "first_ts", "last_ts")
+        .selectExpr("meter_id", *names, "n_values", "first_ts", "last_ts")
     )
 
 

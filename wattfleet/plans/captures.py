@@ -47,7 +47,7 @@ ASSEMBLE_SNAPSHOTS_SQL = f"WITH {SNAPSHOTS} FROM snapshots"
 
 def decode_xml_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serial, device time and every value of each good web poll."""
-    polls = tables.read_table(spark, data_dir, "xml_polls")
+    polls = tables.xml_polls(spark, data_dir)
     return xml_polls.xml_values(polls, tables.catalog(spark, data_dir).measures)
 
 
@@ -123,7 +123,7 @@ FROM polls WHERE NOT good"""
 def polls_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the captures of both transports into one wide store, and read some of its measures back."""
     store = Store(spark, new_location(spark, "polls.store"))
-    blocks, polls = (tables.read_table(spark, data_dir, name) for name in ("register_blocks", "xml_polls"))
+    blocks, polls = tables.read_table(spark, data_dir, "register_blocks"), tables.xml_polls(spark, data_dir)
     store_polls(blocks, polls, store, tables.catalog(spark, data_dir))
     return store.read().select("transport", *IDENTITY, "n_values", "v1n", "q1", "psys", "kwhsys_imp")
 
@@ -146,7 +146,7 @@ FROM (
 def hold_last_good(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bridge failed web polls by repeating the last good snapshot, marked as stale."""
     measures = tables.catalog(spark, data_dir).for_columns(["v1n", "psys", "kwhsys_imp"])
-    return gateways.bridge_failed_polls(tables.read_table(spark, data_dir, "xml_polls"), measures)
+    return gateways.bridge_failed_polls(tables.xml_polls(spark, data_dir), measures)
 
 
 HOLD_LAST_GOOD_SQL = f"""
@@ -175,7 +175,7 @@ FROM versions GROUP BY meter_id, version_no, firmware, m_firmware, m_serial, ful
 
 def device_clock_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each meter's own clock differs from the collector's, day by day."""
-    return gateways.clock_offsets(tables.read_table(spark, data_dir, "xml_polls"))
+    return gateways.clock_offsets(tables.xml_polls(spark, data_dir))
 
 
 DEVICE_CLOCK_DRIFT_SQL = f"""

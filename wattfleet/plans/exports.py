@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattfleet.catalog import Measure, column_names
-from wattfleet.functions.sql import literal
+from wattfleet.catalog import Measure
 from wattfleet.plans.sql_parts import CLEAN, LONG, each, printed
+from wattfleet.readings import catalog_columns
 from wattfleet.scaling.skew import spread
 from wattfleet.sources import tables
 from wattfleet.sources.exports import LogStyle, log_lines, report_entries, write_text_files
@@ -45,7 +45,7 @@ def export_reading_report(spark: SparkSession, data_dir: str) -> DataFrame:
     paragraphs = entries.selectExpr("seq", "meter_id", "ts", r"array_join(entries, '\n') AS line")
     write_text_files(paragraphs, new_location(spark, "report"), ".txt")
     return entries.selectExpr("*", "posexplode(entries) AS (place, entry)").selectExpr(
-        "seq", "meter_id", "ts", f"{literal(column_names(measures))}[place] AS measure", "entry"
+        "seq", "meter_id", "ts", *catalog_columns(measures, "measure"), "entry"
     )
 
 

@@ -53,6 +53,17 @@ def to_long(readings: DataFrame, columns: Sequence[str], keep: Sequence[str] = I
     return numbered_values(readings, columns, keep).selectExpr(*keep, measure, "value")
 
 
+def catalog_columns(measures: Sequence[Measure], *fields: str) -> list[str]:
+    """Fields of the catalog entry at each row's ``place``. Indexing a constant is cheaper than a join per value."""
+    entries = [entry._replace(phases=",".join(entry.phases)) for entry in measures]
+    columns = []
+    for field in fields:
+        kind = "BIGINT" if field == "api_no" else "STRING"
+        listing = literal([getattr(entry, field) for entry in entries])
+        columns.append(f"CAST({listing} AS ARRAY<{kind}>)[place] AS {field}")
+    return columns
+
+
 def value_columns(measures: Sequence[Measure]) -> list[str]:
     """The array ``values`` as one column per measure."""
     return [f"values[{place}] AS {entry.measure}" for place, entry in enumerate(measures)]

@@ -14,7 +14,6 @@ from wattfleet.functions.sql import literal, once
 from wattfleet.functions.times import day_first_date, day_first_timestamp
 from wattfleet.functions.values import number
 from wattfleet.readings import N_VALUES, value_columns
-from wattfleet.scaling.skew import spread
 from wattfleet.sources.downloads import BASENAME, IS_LOG
 
 # Log lines carry no sequence number. Theirs keeps the order within a file and sorts after captured readings.
@@ -34,7 +33,7 @@ def data_lines(files: DataFrame, measures: Sequence[Measure] = ()) -> DataFrame:
 
     codes = f"CAST({literal([entry.csv_code for entry in measures])} AS ARRAY<STRING>)"
     logs = (
-        spread(files.where(IS_LOG), "file_path")
+        files.where(IS_LOG)
         .selectExpr("file_path", "landed_at", r"split(body, r'\r?\n') AS _lines")
         .selectExpr("*", "split(_lines[0], ';') AS _header")
         .selectExpr(

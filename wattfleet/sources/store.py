@@ -42,6 +42,10 @@ class Change:
     mode: Literal["append", "replace", "replace_days"] = "append"
     by_day: bool = True
 
+    def __post_init__(self) -> None:
+        if self.mode == "replace_days" and not self.by_day:
+            raise ValueError("Only a table that is laid out by day can have days replaced")
+
 
 def with_day(rows: DataFrame) -> DataFrame:
     return rows if "day" in rows.columns else rows.selectExpr("*", f"{DAY} AS day")
@@ -65,13 +69,13 @@ class Store:
         """The latest micro-batch that a stream has committed here, or -1."""
         return self._record["batch_id"]
 
+    def is_by_day(self, table: str) -> bool:
+        return self._entry(table)["by_day"]
+
     def read(self, table: str = READINGS, days: Collection[str] | None = None) -> DataFrame:
         """A table, or only some of its days. Rows written before a column was added read it as null."""
-        if table not in self:
-            raise FileNotFoundError(f"{self.folder.path} holds no table {table!r}")
-        entry, root = self._record["tables"][table], f"{self.folder.path}/{table}"
-        paths = []
-        for write in entry["writes"]:
+        root, paths = f"{self.folder.path}/{table}", []
+        for write in self._entry(table)["writes"]:
             wanted = [day for day in write["days"] if days is None or day in days]
             if len(wanted) == write["days_written"]:
                 paths.append(f"{root}/{write['folder']}")
@@ -136,7 +140,7 @@ class Store:
     def _write(self, change: Change) -> tuple[dict, list[dict]]:
         """Write rows to a new folder. Returns its entry for the commit record, and the columns written."""
         name = f"write=w{uuid.uuid4().hex}"
-        rows, partitioning = self._in_stored_types(change), []
+        rows, partitioning = self._fitted_to_table(change), []
         if change.by_day:
             partitioning = ["day"]
             order = [column for column in ("meter_id", "ts") if column in rows.columns]
@@ -146,10 +150,12 @@ class Store:
         days = self._days_in(f"{change.table}/{name}")
         return {"folder": name, "days": days, "days_written": len(days)}, rows.schema.jsonValue()["fields"]
 
-    def _in_stored_types(self, change: Change) -> DataFrame:
-        """The new rows with their measures in the table's precision. Any other change of type is refused."""
+    def _fitted_to_table(self, change: Change) -> DataFrame:
+        """The new rows with their measures in the table's precision. Other types or layouts are refused."""
         if change.table not in self or change.mode == "replace":
             return change.rows
+        if change.by_day != self.is_by_day(change.table):
+            raise ValueError(f"Table {change.table!r} is stored with another layout")
         stored = {field.name: field.dataType.simpleString() for field in self._schema(change.table)}
         differing = {name: {kind, stored[name]} for name, kind in change.rows.dtypes if stored.get(name, kind) != kind}
         clashing = [name for name, kinds in differing.items() if kinds != {"float", "double"}]
@@ -157,8 +163,13 @@ class Store:
             raise TypeError(f"Columns {clashing} of {change.table!r} are stored with another type")
         return change.rows.withColumns({name: F.expr(f"CAST({name} AS {stored[name]})") for name in differing})
 
+    def _entry(self, table: str) -> dict:
+        if table not in self:
+            raise FileNotFoundError(f"{self.folder.path} holds no table {table!r}")
+        return self._record["tables"][table]
+
     def _schema(self, table: str) -> StructType:
-        return StructType.fromJson({"fields": self._record["tables"][table]["columns"]})
+        return StructType.fromJson({"fields": self._entry(table)["columns"]})
 
     def _days_in(self, folder: str) -> list[str]:
         return [name.removeprefix("day=") for name in self.folder.names(folder) if name.startswith("day=")]
@@ -177,6 +188,7 @@ def _after_change(entry: dict | None, change: Change, write: dict, columns: list
     if change.mode == "replace_days":
         writes = [{**earlier, "days": sorted(set(earlier["days"]) - set(write["days"]))} for earlier in writes]
     return {
+        "by_day": change.by_day,
         "columns": entry["columns"] + [column for column in columns if column["name"] not in known],
         "writes": [kept for kept in [*writes, write] if kept["days"] or not change.by_day],
     }

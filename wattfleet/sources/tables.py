@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattfleet.catalog import MEASURE_SCHEMA, Catalog, Coil, coils_from_table
+from wattfleet.scaling.skew import spread
 from wattfleet.session import tuned
 
 # The measures that the readings table of a data folder keeps.
@@ -52,7 +53,11 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "log_files")
+    return spread(read_table(spark, data_dir, "log_files"), "file_path")
+
+
+def xml_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "xml_polls"), "seq")
 
 
 def catalog(spark: SparkSession, data_dir: str) -> Catalog:

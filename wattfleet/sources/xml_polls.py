@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattfleet.catalog import Measure, column_names
+from wattfleet.catalog import Measure
 from wattfleet.functions.sql import array, listed, literal, once
 from wattfleet.functions.times import day_first_timestamp
 from wattfleet.functions.values import number
-from wattfleet.readings import IDENTITY
-from wattfleet.scaling.skew import spread
+from wattfleet.readings import IDENTITY, catalog_columns
 
 PARAMETER_COUNT = 167
 
@@ -38,17 +37,13 @@ def parse_polls(polls: DataFrame, measures: Sequence[Measure] = ()) -> DataFrame
     END"""
     date_text, time_text = (f"get(split(_reply.datet, ' ', 2), {part})" for part in range(2))
     texts = f"CAST({array(f'_reply.{param}' for param in params)} AS ARRAY<STRING>)"
-    return (
-        spread(polls, "seq")
-        .selectExpr("*", once(f"from_xml(payload, '{schema}', {options})") + " AS _reply")
-        .selectExpr(
-            *IDENTITY,
-            "payload",
-            f"{reason} AS reason",
-            "nullif(_reply.sn, '') AS serial",
-            f"{day_first_timestamp(date_text, time_text)} AS device_ts",
-            f"transform({texts}, text -> {number('text')}) AS values",
-        )
+    return polls.selectExpr("*", once(f"from_xml(payload, '{schema}', {options})") + " AS _reply").selectExpr(
+        *IDENTITY,
+        "payload",
+        f"{reason} AS reason",
+        "nullif(_reply.sn, '') AS serial",
+        f"{day_first_timestamp(date_text, time_text)} AS device_ts",
+        f"transform({texts}, text -> {number('text')}) AS values",
     )
 
 
@@ -66,6 +61,6 @@ def xml_values(polls: DataFrame, measures: Sequence[Measure]) -> DataFrame:
     """One row per good poll and measure."""
     return (
         good_polls(polls, measures)
-        .selectExpr("*", "posexplode(values) AS (_place, value)")
-        .selectExpr(*IDENTITY, "serial", "device_ts", f"{literal(column_names(measures))}[_place] AS measure", "value")
+        .selectExpr("*", "posexplode(values) AS (place, value)")
+        .selectExpr(*IDENTITY, "serial", "device_ts", *catalog_columns(measures, "measure"), "value")
     )

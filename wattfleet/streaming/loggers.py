@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattfleet.catalog import Catalog, Measure
 from wattfleet.readings import IDENTITY
+from wattfleet.scaling.skew import spread
 from wattfleet.sources.exports import LogStyle, write_text_files
 from wattfleet.sources.registers import snapshots, sound_blocks
 from wattfleet.sources.rejects import failed_polls, rejected_captures, set_aside
@@ -37,7 +38,7 @@ def log_xml_polls(
     measures, layout = catalog.resolve(names), LogStyle.named(style)
 
     def log_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
-        with cached(distinct_polls(store.not_yet_in(LINES, batch, IDENTITY), measures)) as parsed:
+        with cached(distinct_polls(store.not_yet_in(LINES, spread(batch, "seq"), IDENTITY), measures)) as parsed:
             rejects = set_aside(store, failed_polls(parsed))
             _log(store, parsed.where("reason IS NULL"), measures, layout, batch_id, rejects)
 
