@@ -36,10 +36,10 @@ def plan_mix(rows: DataFrame, weights: Weights, share: float = 1.0, max_epochs:
 def mix_documents(
     docs: DataFrame, weights: Weights, share: float = 1.0, max_epochs: int = 3, seed: int = 0
 ) -> DataFrame:
-    """Carry out ``plan_mix`` with words as tokens: one row for each time a document is read, with its ``epoch``.
+    """Carry out ``plan_mix`` with words as tokens: a document's row once for each time that it is read.
 
-    The copy in which a budget ends has its ``text`` cut after the last word taken, and ``cut`` set. Documents without
-    words, null texts included, add nothing to a budget and are left out.
+    The copy in which a budget ends has its ``text`` cut after the last word taken. Documents without words, null
+    texts included, add nothing to a budget and are left out.
     """
     planned = _plan(docs, word_count("text"), weights, share, max_epochs, seed).where("taken > 0")
     epochs = F.explode(F.sequence(F.lit(0), F.expr("int((taken - 1) DIV size)")))
@@ -48,9 +48,8 @@ def mix_documents(
     left = F.col("taken") - F.col("epoch") * F.col("size")
     spaced_words = F.regexp_extract_all("row.text", F.lit(rf"\G[\x20\x09-\x0D]*+{WORD}"), 0)
     beginning = F.array_join(F.slice(spaced_words, 1, left.cast("int")), "")
-    copies = copies.withColumn("cut", left < F.col("size"))
-    text = F.when(F.col("cut"), beginning).otherwise(F.col("row.text"))
-    return unpacked(copies.withColumn("row", F.col("row").withField("text", text)), "epoch", "cut")
+    text = F.when(left < F.col("size"), beginning).otherwise(F.col("row.text"))
+    return unpacked(copies.withColumn("row", F.col("row").withField("text", text)))
 
 
 def _plan(rows: DataFrame, size: Column, weights: Weights, share: float, max_epochs: int, seed: int) -> DataFrame:

@@ -6,11 +6,16 @@ folder. A constant ``*_SQL`` beside a query states for DuckDB the columns of its
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattfleet.llm.columns import word_count
+from wattfleet.llm.decontamination import find_leaks
 from wattfleet.llm.mixing import plan_mix
+from wattfleet.llm.near_duplicates import near_duplicate_groups
+from wattfleet.llm.outliers import judge_outliers
+from wattfleet.llm.personal_data import KINDS, find_personal_data, listed_spans
+from wattfleet.llm.quality_classifier import CompressionClassifier
 from wattfleet.llm.sharding import ShardTable
 from wattfleet.llm.token_store import TokenStore
 from wattfleet.sources.tables import table_path
@@ -21,24 +26,118 @@ SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 64
 
 
-def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
 def compressed_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the documents to a token store, and report each one's place and checksum as read back from it."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    store = TokenStore.write(corpus_table(spark, data_dir, "documents"), new_location(spark, "tokens"), tokenizer_file)
+    store = TokenStore.write(corpus_table(spark, data_dir), new_location(spark, "tokens"), tokenizer_file)
     return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def robust_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text statistics, and whether it is kept as typical of its language and source."""
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return judge_outliers(corpus_table(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+TEXT_STATISTICS_SQL = r"""
+    WITH texts AS MATERIALIZED (
+        SELECT row_number() OVER () AS line, doc_id, coalesce(text, '') AS body,
+               regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+               [part FOR part IN string_split(body, chr(10)) IF regexp_matches(part, '[^\x20\x09-\x0D]')] AS lines
+        FROM documents),
+    placed AS (SELECT line, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+    windows AS (
+        SELECT line, place,
+               list(word) OVER (PARTITION BY line ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
+        FROM placed),
+    repeated AS (FROM windows WHERE len(five) = 5 QUALIFY count(*) OVER (PARTITION BY line, five) > 1),
+    covered AS (SELECT line, count(DISTINCT place + step) AS n FROM repeated, range(5) AS steps(step) GROUP BY line)
+    SELECT doc_id, len(words) AS n_words,
+           length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+           len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+           len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+           coalesce(n, 0) AS n_repeat_words,
+           n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+    FROM texts LEFT JOIN covered USING (line)
+"""
+
+
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents to shards, and return them as read back, each with its slot and shard."""
-    return ShardTable.numbered(SHARDS).write(corpus_table(spark, data_dir, "documents"), new_location(spark, "shards"))
+    return ShardTable.numbered(SHARDS).write(corpus_table(spark, data_dir), new_location(spark, "shards"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken of each document by a mix as large as the corpus, in which the sources weigh 5, 2, 1, 5, ..."""
-    sizes = corpus_table(spark, data_dir, "documents").select("doc_id", "source", word_count("text").alias("size"))
+    sizes = corpus_table(spark, data_dir).select("doc_id", "source", word_count("text").alias("size"))
     mix = plan_mix(materialize(sizes), SOURCE_WEIGHTS)
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "budget")
+
+
+SOURCE_TARGETS_SQL = r"""
+    WITH RECURSIVE sized AS (
+        SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size FROM documents),
+    sources AS (
+        SELECT source, sum(size)::BIGINT AS source_size,
+               [5, 2, 1][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight
+        FROM sized GROUP BY source),
+    levels(step, level) AS (
+        SELECT 0, 0::DOUBLE
+        UNION ALL
+        SELECT step + 1, sum(if(level * weight > 3 * source_size, -2, 1) * source_size)
+                         / sum(if(level * weight > 3 * source_size, 0, weight))
+        FROM levels, sources WHERE step < (SELECT count(*) FROM sources) GROUP BY step)
+    SELECT doc_id, size, source_size, least(3 * source_size, weight * (SELECT max(level) FROM levels)) AS target
+    FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
+"""
+
+
+def quality_classifier(docs: DataFrame, data_dir: str) -> CompressionClassifier:
+    """Fit on the folder's labels, except for the third of all ids that is held out to measure accuracy."""
+    return CompressionClassifier.fit(docs, corpus_table(docs.sparkSession, data_dir, "labels").where(~_held_out()))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, and whether its label was kept from the classifier."""
+    docs = corpus_table(spark, data_dir)
+    scored = quality_classifier(docs, data_dir).score(docs)
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and the best match of each."""
+    checked = find_leaks(corpus_table(spark, data_dir), corpus_table(spark, data_dir, "benchmark"))
+    return checked.selectExpr(
+        "doc_id",
+        "size(leaks) > 0 AS contaminated",
+        "size(leaks) AS n_items",
+        "array_join(leaks.item_id, ',') AS items",
+        "array_max(leaks.similarity) AS similarity",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint over 3-word shingles, and the smallest id that it reaches in steps of 2 bits."""
+    groups = near_duplicate_groups(corpus_table(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and a digest of the identifiers in plain sight, and all spans, the disguised included."""
+    found = find_personal_data(corpus_table(spark, data_dir))
+    return found.withColumn("plain", F.expr("filter(spans, span -> NOT span.disguised)")).select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(plain, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in KINDS),
+        F.sha2(listed_spans(F.col("plain")), 256).alias("base_sha256"),
+        listed_spans(F.col("spans")).alias("spans"),
+        F.expr("bigint(size(spans) - size(plain)) AS n_disguised"),
+    )
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
