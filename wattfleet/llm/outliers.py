@@ -16,12 +16,12 @@ from wattfleet.workspace import materialize
 BASE_FAILED = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 
 # The statistics, transformed towards a normal shape, each with the smallest spread that it is credited with.
-# Shares take the arcsine root; those of lines count a few lines more, so that a short text is not judged by one.
+# Shares take the arcsine root. A little ordinary text is counted in, so that a short text is not judged by one word.
 FEATURES = {
     "ln(n_words)": 0.5,
-    "ln(word_chars / n_words)": 0.05,
-    "asin(sqrt(n_symbols / word_chars))": 0.03,
-    "asin(sqrt(n_capitals / word_chars))": 0.03,
+    "ln((word_chars + 100) / (n_words + 20))": 0.05,
+    "asin(sqrt(n_symbols / (word_chars + 100)))": 0.03,
+    "asin(sqrt((n_capitals + 2) / (word_chars + 100)))": 0.03,
     "asin(sqrt(n_dup_lines / (n_lines + 4)))": 0.12,
     "asin(sqrt(n_repeat_words / n_words))": 0.12,
 }
@@ -38,7 +38,8 @@ def judge_outliers(docs: DataFrame, quantile: float = 0.9999, support: float = 0
     too few are too. A null language or source is a value like any other. Repeated rows each count and are each
     returned, an empty table gives no rows, and other columns are ignored.
     """
-    counted = docs.select("doc_id", F.struct("lang", "source").alias("origin"), F.inline(F.array(text_statistics("text"))))
+    origin = F.struct("lang", "source").alias("origin")
+    counted = docs.select("doc_id", origin, F.inline(F.array(text_statistics("text"))))
     counted = materialize(counted.withColumn("base_failed", F.expr(BASE_FAILED)))
     passed = counted.where("NOT base_failed")
 

@@ -55,9 +55,10 @@ class RobustCovariance:
         """Per ``group``: its ``center``, the inverse covariance ``precision`` row by row, and ``log_det``."""
         estimates = materialize(self._starts(points))
         small = self._is_small(estimates)
-        for _ in range(self._max_steps):
-            estimates = materialize(self._concentrate(self._measured(points, estimates, small)))
-            if estimates.where(f"previous - log_det > {_TOLERANCE}").isEmpty():
+        # The guesses know no correlations. Learning those from half the points keeps a nearby cluster of outliers out.
+        for step, support in enumerate([0.5] + [self._support] * self._max_steps):
+            estimates = materialize(self._concentrate(self._measured(points, estimates, small), support))
+            if step > 1 and estimates.where(f"previous - log_det > {_TOLERANCE}").isEmpty():
                 break
         lowest = F.row_number().over(Window.partitionBy("group").orderBy("log_det", "start")) == 1
         raw = estimates.withColumn("lowest", lowest).where("lowest")
@@ -93,18 +94,18 @@ class RobustCovariance:
         )
         return guesses.selectExpr("group", "start", "center", f"{diagonal} AS precision", "double('inf') AS log_det")
 
-    def _concentrate(self, measured: DataFrame) -> DataFrame:
+    def _concentrate(self, measured: DataFrame, support: float) -> DataFrame:
         fit = ["group", "start"]
         shell = F.floor(_SHELLS * F.log1p("distance")).alias("shell")
         shells = measured.groupBy(*fit, shell).agg(F.max("log_det").alias("previous"), *self._moment_sums())
 
         whole = Window.partitionBy(*fit)
-        missing = self._support * F.sum("n").over(whole) - F.sum("n").over(whole.orderBy("shell")) + F.col("n")
+        missing = support * F.sum("n").over(whole) - F.sum("n").over(whole.orderBy("shell")) + F.col("n")
         inner = shells.withColumn("part", F.least(missing / F.col("n"), F.lit(1.0))).where("part > 0")
         sums = inner.groupBy(*fit).agg(
             F.max("previous").alias("previous"), *exprs(*(f"sum(part * {name}) AS {name}" for name in self._moments()))
         )
-        return self._estimate(sums, [*fit, "previous"], self._consistency(self._support))
+        return self._estimate(sums, [*fit, "previous"], self._consistency(support))
 
     def _moments(self) -> dict[str, str]:
         firsts = {f"s{i}": f"x[{i}]" for i in self._axes}
@@ -145,9 +146,7 @@ class RobustCovariance:
         return estimates.count() * len(self._pairs) <= BROADCAST_ROWS.of(estimates.sparkSession)
 
     def _measured(self, points: DataFrame, estimates: DataFrame, small: bool) -> DataFrame:
-        terms = (
-            f"{1 if i == j else 2} * precision[{i * len(self._axes) + j}] * (x[{i}] - center[{i}]) * (x[{j}] - center[{j}])"
-            for i, j in self._pairs
-        )
+        off = [f"(x[{i}] - center[{i}])" for i in self._axes]
+        terms = (f"{1 + (i != j)} * precision[{i * len(off) + j}] * {off[i]} * {off[j]}" for i, j in self._pairs)
         joined = points.join(F.broadcast(estimates) if small else estimates, "group")
         return joined.withColumn("distance", F.expr(f"greatest(0D, {' + '.join(terms)})"))

@@ -1,5 +1,7 @@
 """Counts that describe a whole text, computed by Spark's own functions within each row."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,20 +29,19 @@ def text_statistics(text: Column | str) -> Column:
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": bind(_windows(tokens), _repeated_words),
+            "n_repeat_words": _repeated_words(tokens),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in found.items()))
 
     return bind(words(text), lambda tokens: bind(worded_lines, lambda lines: counts(tokens, lines)))
 
 
-def _windows(tokens: Column) -> Column:
-    firsts = F.slice(tokens, 1, F.greatest(F.size(tokens) - REPEAT_WINDOW + 1, F.lit(0)))
-    return F.transform(firsts, lambda _, at: F.concat_ws(" ", F.slice(tokens, at + 1, REPEAT_WINDOW)))
-
+def _repeated_words(tokens: Column) -> Column:
+    """Sorted, equal windows are neighbours. Most texts have none, which distinct hashes prove without the sort."""
 
-def _repeated_words(windows: Column) -> Column:
-    """Sorted, equal windows are neighbours. Most texts have none, which a set shows without the sort."""
+    def each_window(value: Callable[[Column, Column], Column]) -> Column:
+        last_words = F.slice(tokens, REPEAT_WINDOW, F.size(tokens))
+        return F.transform(last_words, lambda _, start: value(F.slice(tokens, start + 1, REPEAT_WINDOW), start))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, rank: Column) -> Column:
@@ -52,6 +53,7 @@ def _repeated_words(windows: Column) -> Column:
         new_words = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
 
-    placed = F.transform(windows, lambda window, at: F.struct(window.alias("words"), at.alias("start")))
-    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
+    hashes = each_window(lambda window, _: F.xxhash64(window))
+    all_differ = F.size(F.array_distinct(hashes)) > F.size(tokens) - REPEAT_WINDOW
+    placed = each_window(lambda window, start: F.struct(F.concat_ws(" ", window).alias("words"), start.alias("start")))
     return F.when(all_differ, 0).otherwise(bind(bind(F.sort_array(placed), repeated_starts), covered))
