@@ -23,6 +23,9 @@ GOOD, BAD = 1, 0
 _BLOCK_BYTES = 512
 _LEVEL = 3
 
+# The dictionary trainer needs about this many blocks.
+_LEAST_BLOCKS = 8
+
 # Added to a text's length in its margin, so that a byte more or less does not decide about a very short text.
 _PRIOR_BYTES = 32
 
@@ -109,9 +112,9 @@ def _blocks(text: bytes) -> list[bytes]:
 
 def _train_dictionary(texts: list[bytes], size: int) -> bytes:
     blocks = [block for text in texts for block in _blocks(text)]
-    if sum(map(len, blocks)) <= max(size, 16 * _BLOCK_BYTES):
-        return b"".join(blocks)[-size:]
-    return zstandard.train_dictionary(size, blocks, k=64, d=6, level=_LEVEL, dict_id=1).as_bytes()
+    if sum(map(len, blocks)) < _LEAST_BLOCKS * _BLOCK_BYTES:
+        return b"".join(blocks)
+    return zstandard.train_dictionary(size, blocks, k=64, d=6, split_point=1.0, level=_LEVEL, dict_id=1).as_bytes()
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:

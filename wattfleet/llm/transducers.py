@@ -26,8 +26,9 @@ _DIGIT_NAME = rf"(?:{'|'.join(_DIGITS)})\b"
 
 _SIGNS = {"at": "@", "arroba": "@", "arobase": "@", "dot": ".", "punkt": ".", "punto": ".", "point": "."}
 
-# "at" is an everyday word, so it counts only before a domain whose last dot is spelled out too.
-_SPELLED_DOMAIN = r"(?:[a-z0-9-]++(?:\.| dot )){0,8}[a-z0-9-]++ dot (?:com|org|net|edu|gov|info|[a-z]{2})\b"
+# "at" is an everyday word, so it counts only before a domain that ends in "dot" and one of these common endings.
+_ENDINGS = "com org net edu gov mil info biz io co eu us uk ca au nz de ch fr es nl se pl ru cn jp br mx".split()
+_SPELLED_DOMAIN = rf"(?:[a-z0-9-]++(?:\.| dot )){{0,8}}[a-z0-9-]++ dot (?:{'|'.join(_ENDINGS)})\b"
 
 
 class Rewritten(NamedTuple):
@@ -79,7 +80,7 @@ def standard_cascade() -> tuple[Transducer, ...]:
 
     return (
         Transducer(re.compile(r"[^\x00-\x7fÀ-ÿ]"), lambda match: plain.get(match[0], match[0])),
-        step(rf"\b({_DIGIT_NAME})(?:,?[ -](?={_DIGIT_NAME}))?", lambda match: _DIGITS.get(match[1].lower(), match[1])),
+        step(rf"\b({_DIGIT_NAME})(?:[ -](?={_DIGIT_NAME}))?", lambda match: _DIGITS.get(match[1].lower(), match[1])),
         step(r" ?[\[({<] ?(\.|dot|punkt|punto|point) ?[\])}>] ?", lambda _: " dot "),
         step(r" ?[\[({<] ?(@|at|arroba|arobase) ?[\])}>] ?", sign),
         step(rf" (@|arroba|arobase|at(?= {_SPELLED_DOMAIN})) ", sign),

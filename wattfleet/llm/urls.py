@@ -56,7 +56,7 @@ def resolve(reference: Column, base: Column) -> Column:
     return (
         F.when(reference.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*+:"), reference)
         .when(reference.startswith("//"), F.concat(scheme, reference))
-        .when(reference.rlike(r"^(?:#|\z)"), base)
+        .when(reference.rlike(r"^(?:#|\z)"), F.concat(F.substring_index(base, "#", 1), reference))
         .otherwise(F.concat(scheme, F.lit("//"), host(base), bind(merged, _without_dot_segments), rest))
     )
 
