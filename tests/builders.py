@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,6 +43,12 @@ def series(
     return table(spark, schema, ((seq, meter_id, *row) for seq, row in enumerate(cells)))
 
 
+def fleet(readings: DataFrame, meters: int) -> DataFrame:
+    """The same readings for each of the meters M0, M1, ..."""
+    meter_ids = f"transform(sequence(0, {meters - 1}), number -> 'M' || number)"
+    return readings.drop("meter_id").selectExpr("*", f"explode({meter_ids}) AS meter_id")
+
+
 def from_pandas(spark: SparkSession, frame: pd.DataFrame) -> DataFrame:
     """Power readings from pandas in shuffled order. NaN stays NaN."""
     shuffled = frame.sample(frac=1, random_state=0)[["seq", "meter_id", "ts", "p1"]]
@@ -74,6 +81,11 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
 
 
+def rows_on_disk(*path: str | Path) -> int:
+    """All rows that were ever written under a folder, replaced ones included."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(*path).rglob("*.parquet"))
+
+
 def in_order(frame: DataFrame, *keys: str) -> pd.DataFrame:
     return frame.toArrow().to_pandas().sort_values(list(keys or ("meter_id", "ts", "seq")), ignore_index=True)
 

@@ -1,6 +1,6 @@
 import pytest
 
-from tests.builders import at, rows, write_files
+from tests.builders import at, fleet, rows, series, write_files
 from wattfleet.cli import main
 
 
@@ -19,6 +19,19 @@ def test_from_downloaded_logs_to_a_series_and_an_export(spark, tmp_path, capsys)
     assert exported.read_text() == "Date&Time P1\n2024-03-08T00:00:01 10.000\n2024-03-08T00:00:02 30.000\n"
 
 
+def test_one_meter_one_phase_and_a_rule_of_ones_own(spark, tmp_path):
+    source, saved = str(tmp_path / "readings.parquet"), str(tmp_path / "series.parquet")
+    fleet(series(spark, [at(0), at(1800)], p1=[1, 1], p2=[2, None], f=[49, 51]), 3).write.parquet(source)
+
+    main(["--save", saved, "series", source, "frequency", "--meters", "M1", "--range", "2024", "--rule", "1H"])
+    assert rows(spark.read.parquet(saved)) == [("M1", "frequency", "f", at(), 50)]
+
+    main(["export", source, str(tmp_path / "report"), "--meters", "M2", "--phase", "2", "--labelled"])
+    [report] = (tmp_path / "report").glob("*.txt")
+    assert report.name.startswith("M2_")
+    assert [line.split()[0] for line in report.read_text().splitlines()] == ["P2", "2.000", "P2"]
+
+
 def test_measures_are_listed_with_all_their_names(spark, capsys):
     main(["measures"])
     listed = capsys.readouterr().out.splitlines()

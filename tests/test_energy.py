@@ -123,3 +123,14 @@ def test_robust_trends_equal_repeated_polynomial_fits(spark, data_dir):
             expected.append((len(wh), plain[0], line[0]))
     found = in_order(robust_energy_trend(spark, data_dir), "meter_id").drop(columns="meter_id")
     np.testing.assert_allclose(found, expected, rtol=1e-7, atol=1e-4)
+
+
+def test_gains_are_spread_over_quarter_hours(spark, either_plan):
+    seconds, counts = [600, 600, 900, 1200, 3000, 3300], [1000, 7777, 0, 1600, 3400, 150]
+    readings = series(spark, [at(second) for second in seconds], kwhsys_imp=counts)
+    assert rows(energy.interval_profile(readings), "bucket", "covered_s", "estimated_s", "round(used_kwh, 9)") == [
+        (at(0), 300, 0, 0.3),
+        (at(900), 900, 600, 0.9),
+        (at(1800), 900, 900, 0.9),
+        (at(2700), 600, 600, 0.45),
+    ]

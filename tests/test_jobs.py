@@ -2,9 +2,9 @@
 
 import pytest
 
-from tests.builders import NAN, at, rows, series, table, write_files
+from tests.builders import NAN, at, fleet, rows, rows_on_disk, series, table, write_files
 from wattfleet.folders import Folder
-from wattfleet.jobs import daily_table, ingest, maintenance, reports
+from wattfleet.jobs import audit, daily_table, ingest, inspection, maintenance, reports, retention
 from wattfleet.sources.store import READINGS, Change, Store
 
 
@@ -26,7 +26,7 @@ def test_each_log_name_is_loaded_once_even_after_a_stop(spark, catalog, tmp_path
         ingest.ingest_logs(spark, logs, path, catalog)
     first = ingest.ingest_logs(spark, logs, path, catalog)
     assert rows(first.already_stored) == []
-    assert rows(ingest.load_report(Store(spark, path), first.added).drop("basename", "dt")) == [
+    assert rows(ingest.load_report(first.added).drop("basename", "dt")) == [
         ("a/A_1.csv", 1, 1, at(1), at(1), 1),
         ("a/A_2.csv", 0, 0, None, None, None),
     ]
@@ -34,8 +34,8 @@ def test_each_log_name_is_loaded_once_even_after_a_stop(spark, catalog, tmp_path
     write_files(tmp_path / "logs", {"a/A_3.csv": log("9/3/2024;0:00:00;3"), "0/A_2.csv": log("8/3/2024;0:00:02;99")})
     second = ingest.ingest_logs(spark, logs, path, catalog)
     assert rows(second.already_stored, "basename") == [("A_1.csv",), ("A_2.csv",)]
-    assert rows(second.added, "basename") == [("A_3.csv",)]
-    assert rows(ingest.ingest_logs(spark, logs, path, catalog).added) == []
+    assert rows(second.added.entries, "basename") == [("A_3.csv",)]
+    assert rows(ingest.ingest_logs(spark, logs, path, catalog).added.entries) == []
     assert rows(Store(spark, path).read(), "psys") == [(1,), (3,)]
     assert rows(Store(spark, path).read(ingest.REJECTED_LINES)) == [("a/A_1.csv", 3, "field_count", "cut")]
 
@@ -53,6 +53,38 @@ def test_converting_replaces_unless_told_to_append(spark, catalog, tmp_path):
         maintenance.convert(spark, str(tmp_path / "notes.txt"), second, catalog)
 
 
+def test_a_plain_table_is_not_appended_to(spark, catalog, tmp_path):
+    logs, plain = write_files(tmp_path / "logs", {"A_1.csv": log("8/3/2024;0:00:01;1")}), str(tmp_path / "r.parquet")
+    series(spark, [at(1), at(2), at(3)]).write.parquet(plain)
+    with pytest.raises(ValueError, match="is no store"):
+        maintenance.convert(spark, logs, plain, catalog, append=True)
+    assert maintenance.read_stored(spark, plain).count() == 3
+
+
+def test_a_folder_of_logs_may_have_a_dot_in_its_name(spark, catalog, tmp_path):
+    logs = write_files(tmp_path / "logs.2024", {"A_1.csv": log("8/3/2024;0:00:01;1")})
+    assert rows(maintenance.read_readings(spark, logs, catalog), "psys") == [(1,)]
+
+
+def test_a_log_that_grows_during_the_ingest_is_read_once(spark, catalog, tmp_path, monkeypatch):
+    logs, commit = write_files(tmp_path / "logs", {"A_1.csv": log("8/3/2024;0:0")}), Store.commit
+
+    def grow_and_commit(*arguments):
+        write_files(tmp_path / "logs", {"A_1.csv": log("8/3/2024;0:00:01;1")})
+        return commit(*arguments)
+
+    monkeypatch.setattr(Store, "commit", grow_and_commit)
+    added = ingest.ingest_logs(spark, logs, str(tmp_path / "meters.store"), catalog).added
+    assert rows(ingest.load_report(added), "n_rows", "n_rejected") == [(0, 1)]
+
+
+def test_a_correction_leaves_other_meters_as_they_are(spark, catalog, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.commit(Change(READINGS, fleet(series(spark, [at(1), at(1)], psys=[1, 2]), 2)))
+    maintenance.upsert_logs(store, table(spark, "log_files", [("M0_1.csv", at(), log("8/3/2024;0:00:01;7"))]), catalog)
+    assert rows(store.read(), "meter_id", "psys") == [("M0", 7), ("M1", 1), ("M1", 2)]
+
+
 def test_corrections_replace_only_the_values_that_they_have(spark, catalog, tmp_path):
     store = Store(spark, str(tmp_path))
     stored = series(spark, [at(1), at(1), at(2), at(days=1)], p1=[1, 50, NAN, 4], psys=[10, 50, 20, 40])
@@ -114,14 +146,86 @@ def test_a_refresh_counts_no_file_twice(spark, catalog, tmp_path, monkeypatch):
     ]
 
 
+def test_a_refresh_writes_only_the_meter_days_that_it_touches(spark, catalog, tmp_path):
+    store = Store(spark, str(tmp_path))
+    daily_table.build(store, fleet(series(spark, [at()], kwhsys_imp=[1000]), 1000), table(spark, "ingest_ledger", []))
+    late = log("8/3/2024;23:52:00;3500", header="Date;Time;kWhSYS_imp")
+    daily_table.refresh(store, table(spark, "log_files", [("M7_1.csv", at(), late)]), catalog)
+    assert rows_on_disk(tmp_path, daily_table.DAILY_ENERGY) == 1001
+    assert rows(daily_table.read(store).where("action != 'kept'"), "meter_id", "sys_kwh") == [("M7", 2.5)]
+
+
+def test_an_audit_tells_each_state_of_a_log(spark, catalog, tmp_path):
+    store = Store(spark, str(tmp_path / "meters.store"))
+    ledger = table(spark, "ingest_ledger", [(f"A_{name}.csv", "old", at()) for name in ("all", "all", "part", "gone")])
+    stored = series(spark, [at(1), at(1), at(2), at(3)], psys=[5, 10.0009, NAN, 30])
+    store.commit(Change(READINGS, stored), Change(ingest.LEDGER, ledger, by_day=False))
+    logs = {
+        "A_all.csv": log("8/3/2024;0:00:01;10", "8/3/2024;0:00:02;---"),
+        "_old/A_all.csv": log("8/3/2024;0:00:01;10", "8/3/2024;0:00:03;30.002"),
+        "A_part.csv": log("8/3/2024;0:00:02;20", "8/3/2024;0:00:04;40"),
+        "A_quiet.csv": log("8/3/2024;0:00:03;30"),
+        "A_new.csv": log("8/3/2024;0:00:05;50"),
+        "A_empty.csv": "",
+    }
+    assert rows(audit.audit_logs(spark, write_files(tmp_path / "logs", logs), store.folder.path, catalog)) == [
+        ("A_all.csv", "loaded", 2, 2, 3, 0, 1),
+        ("A_empty.csv", "pending", 1, 0, 0, 0, 0),
+        ("A_gone.csv", "gone", 0, 1, 0, 0, 0),
+        ("A_new.csv", "pending", 1, 0, 1, 1, 0),
+        ("A_part.csv", "incomplete", 1, 1, 2, 1, 1),
+        ("A_quiet.csv", "unrecorded", 1, 0, 1, 0, 0),
+    ]
+
+
+@pytest.mark.parametrize("commits_before_stop", [1, 2])
+def test_retention_survives_a_stop_and_takes_in_late_readings(spark, tmp_path, monkeypatch, commits_before_stop):
+    def stores() -> list[Store]:
+        return [Store(spark, str(tmp_path / name)) for name in ("meters.store", "archive.store")]
+
+    stores()[0].commit(Change(READINGS, series(spark, [at(0), at(299), at(days=1)], p1=[10, NAN, 7])))
+    newer_files, cut_off = stores()[0].read(days={"2024-03-09"}).inputFiles(), at(days=1).date()
+    steps = iter([Store.commit] * commits_before_stop + [stop])
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(Store, "commit", lambda *arguments: next(steps)(*arguments))
+        retention.age_out(*stores(), cut_off)
+    stores()[0].commit(Change(READINGS, series(spark, [at(5), at(6)], p1=[40, 40])))
+    for _ in range(2):
+        retention.age_out(*stores(), cut_off)
+
+    assert rows(retention.both_tiers(*stores()), "tier", "ts", "n_rows", "p1_n", "p1_min", "p1_mean", "p1_max") == [
+        ("archive", at(0), 4, 3, 10, 30, 40),
+        ("raw", at(days=1), 1, 1, 7, 7, 7),
+    ]
+    assert stores()[0].read().inputFiles() == newer_files
+
+
+def test_an_inspection_covers_one_meter_phase_and_range(spark, catalog, tmp_path):
+    store, output = Store(spark, str(tmp_path / "meters.store")), tmp_path / "look"
+    times = [at(59), at(60), at(3599), at(3599), at(3600)]
+    store.commit(Change(READINGS, fleet(series(spark, times, p1=[99, 1, 2, 6, 99], pf1=[NAN] * 5, p2=[0] * 5), 2)))
+
+    def look(range_text: str, phase: str):
+        return inspection.inspect_meter(spark, store.folder.path, "M1", range_text, phase, str(output), catalog)
+
+    [power, factor] = rows(look("2024-03-08 00:01,2024-03-08 00", "1"))
+    assert power[:-1] == ("p1", 3, 1, 3, 6, at(3599)) and power[-1].endswith("):\n6.000 W")
+    assert factor[:-1] == ("pf1", 0, None, None, None, None) and factor[-1].endswith(" - unit: None")
+    assert spark.read.parquet(str(output / "series")).count() == 30
+    assert power[-1] in "".join(file.read_text() for file in output.glob("entries/*.txt"))
+    for range_text, phase in [("2024-03-08 24", "1"), ("2024-03-08 1", "1"), ("2024", "4")]:
+        with pytest.raises(ValueError):
+            look(range_text, phase)
+
+
 def test_a_report_run_always_checks_and_replaces_its_earlier_output(spark, tmp_path):
     store, output = Store(spark, str(tmp_path / "meters.store")), str(tmp_path / "new" / "reports")
     for run in (1, 2):
         store.commit(Change(READINGS, series(spark, [at()], p1=[1], p2=[2], p3=[3], kwhsys_bil=[None])))
         written = reports.write_reports(spark, store.folder.path, output, ["power_series", "energy_detrended"])
         assert rows(written) == [("A", "energy_detrended", 0), ("A", "power_series", run)]
-    assert all(check in Store(spark, output) for check in reports.CHECKS)
-    assert "min_max_band" not in Store(spark, output)
+        assert spark.read.parquet(f"{output}/power_series").count() == run
+    assert set(Folder(spark, output).names()) == {"power_series", "energy_detrended", *reports.CHECKS, "_replaced"}
 
     with pytest.raises(ValueError, match="Unknown reports"):
         reports.write_reports(spark, store.folder.path, output, ["pie_chart"])

@@ -88,11 +88,25 @@ def test_two_appliances_that_switch_together_are_not_taken_for_a_third(spark):
     ]
 
 
+def test_runs_of_over_a_day_count_without_their_outages(spark):
+    hours = [hour for hour in range(4 * 40) if not 50 < hour < 55]
+    power = [50 + 2000 * (5 <= hour % 40 < 35) for hour in hours]
+    readings = series(spark, [at(3600 * hour) for hour in hours], p1=power)
+    found = in_order(disaggregation.daily_appliance_energy(readings, ["p1"]), "day", "appliance")
+
+    heater = found[found["appliance"] == "p1_2000W"]
+    assert heater["on_s"].sum() == pytest.approx((4 * 30 - 5) * 3600, rel=0.02)
+    np.testing.assert_allclose(heater["energy_kwh"], 2 * heater["on_s"] / 3600, atol=1e-3)
+    assert found.groupby("day")["uncovered_s"].first().tolist() == [0, 0, 5 * 3600, 0, 0, 0, 9 * 3600]
+
+
 def test_appliances_of_the_fleet_share_out_what_each_phase_drew(spark, data_dir):
     found = in_order(learning.disaggregate_appliances(spark, data_dir), "meter_id", "day", "measure", "appliance")
     assert not found.duplicated(["meter_id", "day", "measure", "appliance"]).any()
     assert (found["energy_kwh"] >= 0).all()
-    assert found["on_s"].max() <= 86_400
+    named = found.dropna(subset="power_w")
+    assert (named["on_s"] + named["uncovered_s"]).max() <= 86_400
+    np.testing.assert_allclose(named["energy_kwh"] * 3.6e6 / named["power_w"], named["on_s"], atol=0.5)
     np.testing.assert_allclose(found.dropna(subset="share").groupby(["meter_id", "day", "measure"])["share"].sum(), 1)
 
 

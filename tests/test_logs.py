@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 
 from tests.builders import INF, at, from_pandas, in_order, odd_fleet, rows, series, table, write_files
+from wattfleet.catalog import catalog_frame
+from wattfleet.plans import all_queries
 from wattfleet.sources.downloads import LogFolder, restore_folder
 from wattfleet.sources.exports import LogStyle, log_lines, report_entries, write_text_files
 from wattfleet.sources.logs import data_lines, read_logs, rejected_lines
@@ -65,8 +67,19 @@ def test_a_restored_folder_reads_back_unchanged(spark, tmp_path):
     restore_folder(files(spark, FOLDER), str(tmp_path))
     folder = LogFolder(spark, str(tmp_path))
     logs = sorted((path, body) for path, body in FOLDER.items() if path.lower().endswith(".csv"))
-    assert rows(folder.fetch(folder.listing()), "file_path", "body") == logs
-    assert rows(folder.read(), "file_path", "body") == [(path, body) for path, body in logs if body]
+    assert rows(folder.read(), "file_path", "body") == logs
+
+
+@pytest.mark.parametrize(
+    "name", ["read_meter_csv", "convert_logs_to_store", "logs_to_daily_energy", "ingest_log_folder", "stream_ingest_logs"]
+)
+def test_no_log_is_passed_over_for_its_name(spark, catalog, tmp_path, name):
+    paths = ["_old/A_1.csv", ".sync/C_1.csv", "a/_D_1.csv", "B_12:00.csv"]
+    archive = files(spark, dict.fromkeys(paths, "Date;Time;PSYS\n8/3/2024;0:00:01;1"))
+    archive.write.parquet(str(tmp_path / "log_files.parquet"))
+    table(spark, "ingest_ledger", []).write.parquet(str(tmp_path / "ingest_ledger.parquet"))
+    catalog_frame(spark, catalog.measures).write.parquet(str(tmp_path / "measure_catalog.parquet"))
+    assert all_queries()[name](spark, str(tmp_path)).count() == len(paths)
 
 
 def test_restoring_refuses_a_path_outside_the_folder(spark, tmp_path):
@@ -84,9 +97,9 @@ def test_restoring_refuses_a_path_outside_the_folder(spark, tmp_path):
         ("[a]/old*", ["a/old copies/deep_1.CSV"]),
     ],
 )
-def test_listing_and_scan_agree_on_a_pattern(spark, tmp_path, pattern, expected):
+def test_a_pattern_names_its_logs(spark, tmp_path, pattern, expected):
     folder = LogFolder(spark, f"{write_files(tmp_path, FOLDER)}/{pattern}")
-    assert rows(folder.listing(), "file_path") == rows(folder.read(), "file_path") == [(path,) for path in expected]
+    assert rows(folder.read(), "file_path") == [(path,) for path in expected]
 
 
 def test_exported_logs_load_again(spark, catalog, tmp_path, either_plan):
@@ -108,6 +121,30 @@ def test_exported_logs_load_again(spark, catalog, tmp_path, either_plan):
         np.testing.assert_array_equal(loaded[column], expected[column])
 
 
+def test_a_meter_id_reads_back_unchanged_or_is_refused(spark, catalog, tmp_path):
+    measures, style = catalog.resolve(["P1"]), LogStyle.named("csv")
+
+    def export(meter_id: str, folder: str) -> None:
+        lines = log_lines(series(spark, [at()], meter_id, p1=[1]), measures, style)
+        write_text_files(lines, str(tmp_path / folder), style.suffix, style.header(measures))
+
+    export("A%B", "logs")
+    assert rows(read_logs(LogFolder(spark, str(tmp_path / "logs")).read(), measures), "meter_id") == [("A%B",)]
+    with pytest.raises(Exception, match="cannot carry the meter id EM_7"):
+        export("EM_7", "refused")
+    assert not (tmp_path / "refused").exists()
+
+
+def test_a_crowded_day_is_cut_at_fixed_lines(spark, tmp_path, either_plan):
+    lines = series(spark, [at(second // 2) for second in range(130)]).selectExpr("*", "string(seq) AS line")
+    write_text_files(lines, str(tmp_path / "logs"), ".txt", lines_per_file=60)
+    assert {path.name: len(path.read_text().split()) for path in (tmp_path / "logs").iterdir()} == {
+        "A_2024-03-08_00-00-00.0.txt": 60,
+        "A_2024-03-08_00-00-30.60.txt": 60,
+        "A_2024-03-08_00-01-00.120.txt": 10,
+    }
+
+
 def test_a_file_longer_than_one_arrow_batch_is_written_whole(spark, tmp_path):
     lines = spark.range(25_000).selectExpr(
         "id AS seq", "IF(id < 24000, 'A', 'B') AS meter_id", "TIMESTAMP_NTZ '2024-03-08' AS ts", "string(id) AS line"

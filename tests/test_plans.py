@@ -5,10 +5,11 @@ import re
 import pytest
 
 from tests.builders import at, rows, series, table
-from wattfleet.operators.selection import within_range
+from wattfleet.operators.selection import of_meters, within_range
 from wattfleet.plans import all_queries
 from wattfleet.scaling.skew import attach
 from wattfleet.sources.store import READINGS, Change, Store
+from wattfleet.sources.tables import readings
 
 
 @pytest.fixture
@@ -33,6 +34,20 @@ def test_time_ranges_reach_every_scan(spark, data_dir, plan_of, name):
     assert all("GreaterThanOrEqual(ts" in filters for filters in pushed)
 
 
+@pytest.mark.parametrize("name", ["min_max_band", "dashboard_presets", "diff_noise", "ewma"])
+def test_the_readings_are_scanned_once(spark, data_dir, plan_of, name):
+    result = all_queries()[name](spark, data_dir)
+    result.toArrow()
+    final_plan = plan_of(result).partition("== Initial Plan ==")[0]
+    assert final_plan.count("Scan parquet") == 1
+
+
+def test_a_meter_and_clock_times_reach_the_scan(spark, data_dir, plan_of):
+    chosen = within_range(of_meters(readings(spark, data_dir), ["A"]), "2024-03-05 06:00,2024-03-05 09:00")
+    [pushed] = re.findall(r"PushedFilters: (.*)", plan_of(chosen))
+    assert all(part in pushed for part in ("EqualTo(meter_id,A)", "(ts,2024-03-05T06:00)", "(ts,2024-03-05T09:00:59.9"))
+
+
 def test_a_range_prunes_the_days_of_a_store(spark, tmp_path, plan_of):
     store = Store(spark, str(tmp_path))
     store.commit(Change(READINGS, series(spark, [at(), at(days=1)])))
@@ -49,6 +64,7 @@ def test_row_wise_queries_do_not_shuffle(spark, data_dir, plan_of, name):
     [
         *("decode_ieee_blocks", "assemble_snapshots", "decode_xml_readings", "alarm_context", "alarm_episodes"),
         *("resample_calendar", "multi_lag_histogram", "frozen_value_runs", "fleet_load_curve", "approx_daily_coverage"),
+        *("describe_measures", "describe_json"),
     ],
 )
 def test_plans_stay_in_the_jvm_and_spread_their_work(spark, data_dir, plan_of, name):
@@ -63,6 +79,6 @@ def test_a_lookup_beyond_the_limit_is_salted_instead_of_broadcast(spark, small_l
     assert rows(joined, "meter_id", "rating") == [("A", 5), ("A", 5), ("C", None)]
 
 
-def test_the_bitmap_before_a_salted_join_loses_no_match(spark, small_limits):
+def test_a_salted_join_loses_no_match(spark, small_limits):
     lookup = table(spark, "id INT", [(key,) for key in range(0, 500, 37)])
     assert rows(attach(spark.range(500), lookup, ["id"])) == rows(lookup)

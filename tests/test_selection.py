@@ -50,3 +50,21 @@ def test_long_rows_skip_missing_values_and_measures(spark, catalog):
 def test_single_precision_rounds_large_counters(spark, catalog):
     narrowed = selection.as_single_precision(series(spark, [at()], kwhsys_imp=[20000001.3]), catalog.logged)
     assert rows(narrowed, "kwhsys_imp", "p1") == [(20000002.0, None)]
+
+
+def test_apparent_energy_adds_both_counters_of_a_phase(spark):
+    pairs = {"1": (10, 1), "2": (20, None), "3": (NAN, 3), "sys": (40.5, 4)}
+    counters = {f"kvah{phase}_{kind}_imp": [value] for phase, pair in pairs.items() for kind, value in zip("lc", pair)}
+    assert rows(selection.apparent_energy(series(spark, [at()], **counters)))[0][3:] == (11, None, None, 44.5)
+
+
+def test_only_reactive_power_and_power_factor_lose_their_sign(spark):
+    signed = {"s": -5, "p": -4, "q": -3, "pf": -0.8}
+    measures = {f"{name}{phase}": [value] for phase in ("1", "2", "3", "sys") for name, value in signed.items()}
+    found = selection.power_magnitudes(series(spark, [at()], **measures | {"q2": [-INF]}))
+    assert rows(found, "s1", "p1", "abs_q1", "abs_pfsys", "abs_q2") == [(-5, -4, 3, 0.8, None)]
+
+
+def test_only_power_and_energy_are_scaled_to_kilo(spark, catalog):
+    readings = series(spark, [at()], v1n=[230], pf1=[0.5], p1=[-1500], q1=[250], kwhsys_imp=[12_345], s1=[INF])
+    assert rows(selection.in_kilo_units(readings, catalog))[0][3:] == (230, 0.5, -1.5, 0.25, 12.345, None)

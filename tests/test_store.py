@@ -38,6 +38,14 @@ def test_compacting_keeps_the_rows_in_fewer_files(spark, store):
     assert len(compacted.inputFiles()) == 2
 
 
+def test_a_commit_does_not_grow_with_those_before_it(spark, store, tmp_path):
+    for power in range(7):
+        store.commit(Change(READINGS, series(spark, [at()], p1=[power])))
+    sizes = [path.stat().st_size for path in sorted(tmp_path.glob("*/_commits/*.json"))]
+    assert len(sizes) == 8 and len(set(sizes[1:])) == 1
+    assert Store(spark, store.folder.path).read().count() == 9
+
+
 def test_replacing_with_no_rows_leaves_an_empty_table(spark, store):
     store.commit(Change(READINGS, series(spark, [], f=[]), "replace"))
     assert store.read().columns == ["seq", "meter_id", "ts", "f", "day"]

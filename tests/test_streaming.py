@@ -7,9 +7,24 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import NAN, arrow_table, at, block, device_read, float_words, frame, rows, series, write_files, xml
+from tests.builders import (
+    NAN,
+    arrow_table,
+    at,
+    block,
+    device_read,
+    fleet,
+    float_words,
+    frame,
+    rows,
+    rows_on_disk,
+    series,
+    write_files,
+    xml,
+)
 from tests.compare import assert_same_rows, run_sql
 from wattfleet.jobs.ingest import LEDGER, REJECTED_LINES
+from wattfleet.jobs.maintenance import compact
 from wattfleet.plans import streams
 from wattfleet.scaling.limits import REPLAY_ROWS
 from wattfleet.sources.rejects import REJECTED_CAPTURES
@@ -42,8 +57,12 @@ class Feed:
         for name in (last, f".{last}.crc"):
             (commits / name).unlink(missing_ok=True)
 
+    @property
+    def store(self) -> Store:
+        return Store(self.spark, self.output)
+
     def read(self, table: str):
-        return Store(self.spark, self.output).read(table)
+        return self.store.read(table)
 
     def log_files(self) -> list[list[str]]:
         return [path.read_bytes().decode().splitlines() for path in sorted(Path(self.output).glob("logs/batch-*/A_*"))]
@@ -57,7 +76,7 @@ def test_the_throttle_keeps_its_state_across_a_restart(spark, catalog, tmp_path)
     for delivery in (polls[2::-1] * 2, polls[2:8], polls[8:]):
         feed.deliver(delivery)
         feed.run(stateful.throttle, catalog.resolve(["P∑"]))
-    assert rows(spark.read.parquet(feed.output), "seq", "accepted", "value_seq", "psys") == [
+    assert rows(feed.read(stateful.SERVED_POLLS), "seq", "accepted", "value_seq", "psys") == [
         (0, True, None, None),
         (1, False, None, None),
         (2, True, 2, 2),
@@ -76,7 +95,7 @@ def test_no_transition_is_lost_or_doubled_by_a_restart(spark, tmp_path):
     feed.lose_last_acknowledgement()
     feed.deliver([frame(1, 10, 1, 14), frame(4, 19), frame(5, 20, 2), frame(6, 30, 1, 2)])
     feed.run(stateful.notify_transitions, standard_coils())
-    assert rows(spark.read.parquet(feed.output), "seq", "code", "transition") == [
+    assert rows(feed.read(stateful.TRANSITIONS), "seq", "code", "transition") == [
         (1, "OV1", "raised"),
         (5, "OV1", "cleared"),
         (5, "OV2", "raised"),
@@ -84,6 +103,15 @@ def test_no_transition_is_lost_or_doubled_by_a_restart(spark, tmp_path):
     ]
 
 
+def test_a_capture_that_lands_after_a_later_one_is_set_aside(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "coil_frames")
+    for delivery in ([frame(5, 50)], [frame(2, 20, 1), frame(6, 60, 2)]):
+        feed.deliver(delivery)
+        feed.run(stateful.notify_transitions, standard_coils())
+    assert rows(feed.read(stateful.TRANSITIONS), "seq", "code") == [(6, "OV2")]
+    assert rows(feed.read(REJECTED_CAPTURES), "seq", "reason", "raw") == [(2, "out_of_order", '{"mask":2}')]
+
+
 def test_a_busy_meter_is_replayed_in_small_deliveries(spark, tmp_path):
     random = np.random.default_rng(0)
     frames = [frame(seq, seq + int(random.integers(-3, 3)), *random.integers(0, 4, 2)) for seq in range(90)]
@@ -95,7 +123,7 @@ def test_a_busy_meter_is_replayed_in_small_deliveries(spark, tmp_path):
     finally:
         spark.conf.unset(REPLAY_ROWS.setting)
     assert_same_rows(found, run_sql(tmp_path, streams.STREAM_ALARM_TRANSITIONS_SQL))
-    assert found.select("_metadata.file_name").distinct().count() == 3
+    assert len({Path(file).parents[1] for file in found.inputFiles()}) == 3
 
 
 def test_a_late_reading_revises_its_bucket_and_none_counts_twice(spark, tmp_path):
@@ -105,7 +133,7 @@ def test_a_late_reading_revises_its_bucket_and_none_counts_twice(spark, tmp_path
     feed.lose_last_acknowledgement()
     feed.deliver(series(spark, [at(299), at(299)], p1=[40, 40]))
     feed.run(band.keep_band)
-    assert rows(feed.read(band.BAND_TABLE), "bucket", "n_rows", "p1_min", "p1_mean", "p1_max") == [
+    assert rows(band.read_band(feed.store), "bucket", "n_rows", "p1_min", "p1_mean", "p1_max") == [
         (at(0), 4, 10, 30, 40),
         (at(300), 1, 1, 1, 1),
         (at(days=30), 1, None, None, None),
@@ -119,10 +147,31 @@ def test_a_late_read_never_overwrites_a_newer_configuration(spark, tmp_path):
     for delivery in ([*same_second, invalid], [device_read(4, 10), invalid]):
         feed.deliver(delivery)
         feed.run(inventory.keep_inventory)
-    assert rows(feed.read(inventory.INVENTORY), "seq", "first_seen", "firmware") == [(2, at(10), "1.01")]
+    assert rows(inventory.read_inventory(feed.store), "seq", "first_seen", "firmware") == [(2, at(10), "1.01")]
     assert rows(feed.read(REJECTED_CAPTURES), "seq", "reason") == [(3, "unknown_value")]
 
 
+def test_one_reading_writes_one_row_of_a_large_band(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "readings")
+    for delivery in (fleet(series(spark, [at()], p1=[10]), 1000), series(spark, [at(1)], "M7", p1=[30])):
+        feed.deliver(delivery)
+        feed.run(band.keep_band)
+    assert rows_on_disk(feed.output, band.BAND_TABLE) == 1001
+
+    compact(feed.store, band.BAND_TABLE, merge=band.merge_parts)
+    assert feed.read(band.BAND_TABLE).count() == 1000
+    assert rows(band.read_band(feed.store).where("n_rows > 1"), "meter_id", "p1_mean") == [("M7", 20)]
+
+
+def test_one_read_writes_one_row_of_a_large_inventory(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "device_blocks")
+    for delivery in (range(1000), [1007]):
+        feed.deliver([(seq, f"M{seq % 1000}", *device_read(seq)[2:]) for seq in delivery])
+        feed.run(inventory.keep_inventory)
+    assert rows_on_disk(feed.output, inventory.INVENTORY) == 1001
+    assert inventory.read_inventory(feed.store).count() == 1000
+
+
 def test_a_poll_is_logged_once_when_its_last_block_arrives(spark, catalog, tmp_path):
     first, second = block(1, 0x1000, float_words(230.0625)), block(1, 0x1026, float_words(NAN))
     whole = [block(2, 0x1000, float_words(-0.0), 5), block(2, 0x1026, float_words(7), 5)]
@@ -136,6 +185,7 @@ def test_a_poll_is_logged_once_when_its_last_block_arrives(spark, catalog, tmp_p
     ]
     assert rows(feed.read(loggers.LINES), "seq") == [(1,), (2,)]
     assert rows(feed.read(REJECTED_CAPTURES), "seq", "reason") == [(3, "error_code")]
+    assert rows(feed.read(loggers.WAITING_BLOCKS)) == []
 
 
 def test_a_stop_between_files_and_table_doubles_no_line(spark, catalog, tmp_path, monkeypatch):
@@ -167,8 +217,7 @@ def test_the_first_file_to_arrive_under_a_name_is_the_one_loaded(spark, catalog,
         os.utime(tmp_path / "logs" / name, (second, second))
 
     def catch_up() -> None:
-        stream = watch_logs(spark, str(tmp_path / "logs"), str(tmp_path / "store"), catalog, files_per_batch=3)
-        stream.awaitTermination()
+        watch_logs(spark, str(tmp_path / "logs"), str(tmp_path / "store"), catalog).awaitTermination()
 
     land(10**9, "z/A_1.csv", 1, "1;1")
     land(10**9 + 1, "z/A_2.csv")

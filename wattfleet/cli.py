@@ -7,14 +7,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattfleet.catalog import Catalog
-from wattfleet.jobs import ingest, maintenance, reports
-from wattfleet.operators import requests, statistics
-from wattfleet.operators.selection import within_range
+from wattfleet.catalog import PHASES, Catalog, Measure
+from wattfleet.jobs import audit, daily_table, ingest, inspection, maintenance, reports, retention
+from wattfleet.operators import energy, quality, requests, statistics
+from wattfleet.operators.selection import of_meters, within_range
 from wattfleet.plans import all_queries
 from wattfleet.session import build_session
+from wattfleet.sources import exports
 from wattfleet.sources.downloads import LogFolder
-from wattfleet.sources.exports import LOG_STYLES, LogStyle, log_lines, write_text_files
+from wattfleet.sources.outputs import replace_output
 from wattfleet.sources.store import READINGS, Store
 from wattfleet.standard import standard_catalog, standard_coils
 from wattfleet.streaming import band, inventory, loggers, stateful
@@ -35,6 +36,13 @@ FEEDS = {
     "band": "readings",
 }
 
+# Tables of partial results, and how compacting combines them.
+MERGES = {
+    band.BAND_TABLE: band.merge_parts,
+    inventory.INVENTORY: inventory.latest_per_meter,
+    daily_table.DAILY_ENERGY: quality.merge_summaries,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -55,7 +63,7 @@ def _ingest(spark: SparkSession, catalog: Catalog, options: argparse.Namespace)
         watch_logs(spark, options.logs, options.store, catalog, every=options.every).awaitTermination()
         return None
     already_stored, added = ingest.ingest_logs(spark, options.logs, options.store, catalog)
-    return added.selectExpr("'added' AS status", "*").union(already_stored.selectExpr("'already stored'", "*"))
+    return added.entries.selectExpr("'added' AS status", "*").union(already_stored.selectExpr("'already stored'", "*"))
 
 
 def _convert(spark: SparkSession, catalog: Catalog, options: argparse.Namespace) -> None:
@@ -77,34 +85,61 @@ def _dedupe(spark: SparkSession, _catalog: Catalog, options: argparse.Namespace)
 def _compact(spark: SparkSession, _catalog: Catalog, options: argparse.Namespace) -> None:
     """Rewrite a table of a store into few files, and list the folders that the store no longer uses."""
     store = Store(spark, options.store)
-    maintenance.compact(store, options.table, options.days)
+    maintenance.compact(store, options.table, options.days, MERGES.get(options.table))
     print(*store.unused_folders(), sep="\n")
 
 
+def _audit(spark: SparkSession, catalog: Catalog, options: argparse.Namespace) -> DataFrame:
+    """Tell for each log name whether it is safely stored."""
+    return audit.audit_logs(spark, options.logs, options.store, catalog)
+
+
+def _archive(spark: SparkSession, _catalog: Catalog, options: argparse.Namespace) -> None:
+    """Move the readings before a day to an archive of five-minute summaries."""
+    retention.age_out(Store(spark, options.store), Store(spark, options.archive), options.cut_off)
+
+
+def _profile(spark: SparkSession, catalog: Catalog, options: argparse.Namespace) -> DataFrame:
+    """Write the quarter-hour energy profile."""
+    profile = energy.interval_profile(_chosen_readings(spark, catalog, options))
+    return replace_output(profile, options.output, "interval_energy_profile")
+
+
+def _inspect(spark: SparkSession, catalog: Catalog, options: argparse.Namespace) -> DataFrame:
+    """Write the series, statistics and labelled report of one phase of one meter."""
+    return inspection.inspect_meter(
+        spark, options.store, options.meter, options.range, options.phase, options.output, catalog, options.today
+    )
+
+
 def _reports(spark: SparkSession, _catalog: Catalog, options: argparse.Namespace) -> DataFrame:
     """Write the quality checks and the standard reports."""
     return reports.write_reports(spark, options.store, options.output, options.names)
 
 
 def _export(spark: SparkSession, catalog: Catalog, options: argparse.Namespace) -> None:
-    """Write readings as log files."""
-    readings = within_range(maintenance.read_readings(spark, options.source, catalog), options.range, options.today)
-    measures = catalog.resolve(options.measures) if options.measures else catalog.held_by(readings).logged
-    style = LogStyle.named(options.style)
-    write_text_files(log_lines(readings, measures, style), options.output, style.suffix, style.header(measures))
+    """Write readings as log files, or as a labelled report."""
+    readings = within_range(_chosen_readings(spark, catalog, options), options.range, options.today)
+    measures = _chosen_measures(catalog if options.measures else catalog.held_by(readings), options)
+    if options.labelled:
+        exports.write_report_files(exports.report_entries(readings, measures), options.output)
+    else:
+        style = exports.LogStyle.named(options.style)
+        lines = exports.log_lines(readings, measures, style)
+        exports.write_text_files(lines, options.output, style.suffix, style.header(measures))
 
 
 def _series(spark: SparkSession, catalog: Catalog, options: argparse.Namespace) -> DataFrame:
     """Resample a dashboard preset, or a comma-separated list of measures."""
-    readings = maintenance.read_readings(spark, options.source, catalog)
-    if options.what in requests.PRESETS:
-        return requests.preset_series(readings, [options.what], options.range or "yesterday", options.today)
-    return requests.time_series(readings, options.what, options.range, options.rule, options.today)
+    readings, what = _chosen_readings(spark, catalog, options), options.what
+    if what in requests.PRESETS:
+        return requests.preset_series(readings, [what], options.range or "yesterday", options.today, options.rule)
+    return requests.time_series(readings, what, options.range, options.rule, options.today)
 
 
 def _describe(spark: SparkSession, catalog: Catalog, options: argparse.Namespace) -> DataFrame:
     """Summarise one measure, or all, for each meter."""
-    return statistics.describe_as_json(maintenance.read_readings(spark, options.source, catalog), options.measure)
+    return statistics.describe_as_json(_chosen_readings(spark, catalog, options), options.measure)
 
 
 def _measures(_spark: SparkSession, catalog: Catalog, _options: argparse.Namespace) -> None:
@@ -117,7 +152,8 @@ def _follow(spark: SparkSession, catalog: Catalog, options: argparse.Namespace)
     """Run a streaming job on the Parquet files that land in a folder."""
     columns = band.FEED_COLUMNS if options.job == "band" else ()
     feed = read_feed(spark, options.feed, FEEDS[options.job], columns, options.files_per_batch)
-    output, names, every = options.output, options.measures, options.every
+    output, every = options.output, options.every
+    names = [entry.api_no for entry in _chosen_measures(catalog, options)]
     jobs = {
         "register-log": lambda: loggers.log_register_polls(feed, output, catalog, names, options.style, every),
         "xml-log": lambda: loggers.log_xml_polls(feed, output, catalog, names, options.style, every),
@@ -134,6 +170,17 @@ def _query(spark: SparkSession, _catalog: Catalog, options: argparse.Namespace)
     return all_queries()[options.name](spark, options.data_dir)
 
 
+def _chosen_readings(spark: SparkSession, catalog: Catalog, options: argparse.Namespace) -> DataFrame:
+    return of_meters(maintenance.read_readings(spark, options.source, catalog), options.meters)
+
+
+def _chosen_measures(catalog: Catalog, options: argparse.Namespace) -> list[Measure]:
+    measures = [entry for entry in catalog.resolve(options.measures) if options.phase in (None, *entry.phases)]
+    if not measures:
+        raise ValueError(f"None of the measures concerns phase {options.phase}")
+    return measures
+
+
 def _parser() -> argparse.ArgumentParser:
     arguments = {
         "logs": {"help": "a log file, a folder of logs, or a glob of either"},
@@ -144,17 +191,24 @@ def _parser() -> argparse.ArgumentParser:
         "data_dir": {"help": "a folder of tables, each named <table>.parquet"},
         "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
         "names": {"nargs": "*", "help": f"any of {', '.join(reports.REPORTS)} (default: all)"},
+        "archive": {"help": "the folder of the store that keeps the summaries"},
+        "cut_off": {"type": date.fromisoformat, "help": "the first day whose readings stay, such as 2024-03-01"},
+        "meter": {"help": "a meter's serial"},
+        "phase": {"choices": PHASES},
         "job": {"choices": list(FEEDS)},
         "what": {"nargs": "?", "default": "power", "help": f"{', '.join(requests.PRESETS)}, or such as P1,P2"},
         "--append": {"action": "store_true", "help": "keep the store's earlier readings"},
         "--days": {"nargs": "+", "help": "such as 2024-03-05 (default: all)"},
         "--every": {"help": "keep running at this interval, such as '1 minute'"},
         "--files-per-batch": {"type": int, "default": 1000, "help": "most files in one micro-batch"},
+        "--labelled": {"action": "store_true", "help": "write labelled entries for people instead of log lines"},
         "--measure": {"default": "all"},
         "--measures": {"nargs": "+", "default": [], "help": "numbers, symbolic codes or CSV codes (default: all)"},
-        "--range": {"default": "", "help": "such as yesterday, today-3, 2024-02 or 2024-02-29,2024-03-04"},
-        "--rule": {"default": requests.DEFAULT_RULE, "help": "such as 30s, 5min, 1H, 2D, W-MON or M"},
-        "--style": {"choices": list(LOG_STYLES), "default": "plain"},
+        "--meters": {"nargs": "+", "default": [], "help": "serials (default: all)"},
+        "--phase": {"choices": PHASES, "help": "keep only the measures of this phase"},
+        "--range": {"default": "", "help": "such as yesterday, today-3, 2024-02 or '2024-02-29 18:30,2024-03-04'"},
+        "--rule": {"default": "", "help": "such as 30s, 5min, 1H, 2D, W-MON or M"},
+        "--style": {"choices": list(exports.LOG_STYLES), "default": "plain"},
         "--table": {"default": READINGS},
         "--today": {"type": date.fromisoformat, "help": "the day that relative ranges count from"},
     }
@@ -164,12 +218,16 @@ def _parser() -> argparse.ArgumentParser:
         _upsert: "logs store",
         _dedupe: "store",
         _compact: "store --table --days",
+        _audit: "logs store",
+        _archive: "store archive cut_off",
         _reports: "store output names",
-        _export: "source output --measures --style --range --today",
-        _series: "source what --range --rule --today",
-        _describe: "source --measure",
+        _profile: "source output --meters",
+        _inspect: "store meter phase output --range --today",
+        _export: "source output --meters --measures --phase --style --labelled --range --today",
+        _series: "source what --meters --range --rule --today",
+        _describe: "source --meters --measure",
         _measures: "",
-        _follow: "job feed output --measures --style --every --files-per-batch",
+        _follow: "job feed output --measures --phase --style --every --files-per-batch",
         _query: "name data_dir",
     }
     parser = argparse.ArgumentParser(prog="wattfleet", description=__doc__)

@@ -1,18 +1,19 @@
 """Date ranges as people write them: ``yesterday``, ``today-3``, ``2024-02`` or ``2024-02-29,2024-03``.
 
 ``parse_range`` resolves a job's parameter, so that its days reach the scan as constants. ``range_days`` resolves
-a column of such texts.
+a column of such texts. ``parse_times`` also takes hours, minutes and seconds, as in ``2024-03-05 18:07,2024-03-06 09``.
 """
 
 import calendar
 import re
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 from typing import NamedTuple
 
 # Ranges with a name, as their first and last day counted from today.
 NAMED_RANGES = {"today": (0, 0), "yesterday": (-1, -1), "dbfyesterday": (-2, -2), "last_week": (-7, 0)}
 SHIFTED_DAY = "today([+-][0-9]{1,4})"
 PERIOD = "(?!0000)([0-9]{4})(?:-([0-9]{2})(?:-([0-9]{2}))?)?"
+_CLOCK_PERIOD = "([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2})(?::([0-9]{2})(?::([0-9]{2}))?)?"
 
 
 class DayRange(NamedTuple):
@@ -22,6 +23,17 @@ class DayRange(NamedTuple):
     last: date
 
 
+class TimeRange(NamedTuple):
+    """From the ``first`` instant to the ``last``, both included."""
+
+    first: datetime
+    last: datetime
+
+    @classmethod
+    def of_days(cls, days: DayRange) -> "TimeRange":
+        return cls(datetime.combine(days.first, time.min), datetime.combine(days.last, time.max))
+
+
 def parse_period(text: str) -> DayRange:
     """The days of ``yyyy``, ``yyyy-MM`` or ``yyyy-MM-dd``."""
     match = re.fullmatch(PERIOD, text)
@@ -53,6 +65,29 @@ def parse_range(text: str | None, today: date | None = None) -> DayRange | None:
     return DayRange(parse_period(start).first, parse_period(end if comma else start).last)
 
 
+def parse_times(text: str | None, today: date | None = None) -> TimeRange | None:
+    """As ``parse_range``, where a period may also be an hour, a minute or a second. All of the last is included."""
+    if not text:
+        return None
+    start, comma, end = text.partition(",")
+    if not comma and not re.fullmatch(_CLOCK_PERIOD, text):
+        return TimeRange.of_days(parse_range(text, today))
+    return TimeRange(_period_times(start).first, _period_times(end if comma else start).last)
+
+
+def _period_times(text: str) -> TimeRange:
+    match = re.fullmatch(_CLOCK_PERIOD, text)
+    if not match:
+        return TimeRange.of_days(parse_period(text))
+    day, hour, minute, second = match.groups()
+    try:
+        first = time(int(hour), int(minute or 0), int(second or 0))
+    except ValueError as error:
+        raise ValueError(f"{text!r} is no hour, minute or second: {error}") from None
+    last = time.max.replace(first.hour, int(minute or 59), int(second or 59))
+    return TimeRange(*(datetime.combine(parse_period(day).first, clock) for clock in (first, last)))
+
+
 def range_days(text: str, today: str) -> str:
     """SQL for a struct of ``first_day`` and ``last_day``; null if the text is empty or no valid range."""
 

@@ -1,6 +1,7 @@
 """A stored table of daily energy that follows new and late logs without going back to the readings.
 
-It keeps each day's summary, which can be merged, and a ledger of the files that it has counted.
+It keeps a ledger of the files that it has counted, and summaries of meter-days, which can be merged. A refresh adds
+one summary for each meter-day that its files touch and rewrites nothing; reading and compacting merge them.
 """
 
 from pyspark.sql import DataFrame
@@ -20,32 +21,24 @@ DAILY_ENERGY = "daily_energy"
 def build(store: Store, readings: DataFrame, ledger: DataFrame) -> None:
     """Start the table from stored readings, and the ledger of the files that they came from."""
     days = summarize_days(readings, [SYSTEM_COUNTER]).selectExpr("*", "0L AS n_refreshed")
-    store.commit(Change(DAILY_ENERGY, _with_use(days), "replace"), Change(LEDGER, ledger, "replace", by_day=False))
+    store.commit(Change(DAILY_ENERGY, days, "replace"), Change(LEDGER, ledger, "replace", by_day=False))
 
 
 def refresh(store: Store, files: DataFrame, catalog: Catalog) -> None:
     """Merge in the logs that have not been counted. Days and ledger change together, so no file counts twice."""
     chosen = materialize(new_logs(files, read_ledger(store)))
     lines = read_logs(attach(files, chosen.select("file_path"), ["file_path"]), catalog.for_columns([SYSTEM_COUNTER]))
-    fresh = materialize(summarize_days(lines, [SYSTEM_COUNTER]).selectExpr("*", "n_rows AS n_refreshed"))
-    touched = store.read_days_of(DAILY_ENERGY, fresh).select(*fresh.columns)
-    store.commit(
-        Change(DAILY_ENERGY, _with_use(merge_summaries(touched.union(fresh))), "replace_days"),
-        Change(LEDGER, ledger_entries(chosen), by_day=False),
-    )
+    fresh = summarize_days(lines, [SYSTEM_COUNTER]).selectExpr("*", "n_rows AS n_refreshed")
+    store.commit(Change(DAILY_ENERGY, fresh), Change(LEDGER, ledger_entries(chosen), by_day=False))
 
 
 def read(store: Store) -> DataFrame:
     """The table, with what refreshes have done to each day since it was built."""
-    return store.read(DAILY_ENERGY).selectExpr(
+    return merge_summaries(store.read(DAILY_ENERGY)).selectExpr(
         "meter_id",
         "day",
         "n_rows",
-        "complete",
-        "sys_kwh",
+        f"{COMPLETE} AS complete",
+        f"{used_on_day(SYSTEM_COUNTER)} AS sys_kwh",
         "CASE n_refreshed WHEN 0 THEN 'kept' WHEN n_rows THEN 'inserted' ELSE 'updated' END AS action",
     )
-
-
-def _with_use(days: DataFrame) -> DataFrame:
-    return days.selectExpr("*", f"{COMPLETE} AS complete", f"{used_on_day(SYSTEM_COUNTER)} AS sys_kwh")

@@ -25,11 +25,19 @@ REJECTED_LINES = "rejected_lines"
 log = logging.getLogger(__name__)
 
 
+class Loaded(NamedTuple):
+    """What one run added to the store, as read back from it."""
+
+    entries: DataFrame
+    readings: DataFrame
+    rejects: DataFrame
+
+
 class Ingested(NamedTuple):
-    """Ledger entries: those from before a run, and those that it added."""
+    """The ledger entries from before a run, and what it added."""
 
     already_stored: DataFrame
-    added: DataFrame
+    added: Loaded
 
 
 def read_ledger(store: Store) -> DataFrame:
@@ -38,7 +46,8 @@ def read_ledger(store: Store) -> DataFrame:
 
 
 def ledger_entries(files: DataFrame) -> DataFrame:
-    return files.selectExpr("basename", "file_path", f"{literal(datetime.now().replace(microsecond=0))} AS dt")
+    now = literal(datetime.now().replace(microsecond=0))
+    return files.selectExpr(f"{BASENAME} AS basename", "file_path", f"{now} AS dt")
 
 
 def new_logs(listing: DataFrame, ledger: DataFrame, first_by: Sequence[str] = ("file_path",)) -> DataFrame:
@@ -59,35 +68,32 @@ def ingest_logs(spark: SparkSession, pattern: str, store_path: str, catalog: Cat
     return Ingested(already_stored, load_logs(store, folder, new_logs(folder.listing(), already_stored), catalog))
 
 
-def load_logs(store: Store, folder: LogFolder, chosen: DataFrame, catalog: Catalog) -> DataFrame:
-    """Commit the readings, rejected lines and ledger entries of the ``chosen`` files together; return the entries."""
-    # Files keep landing, so the choice is frozen before the three writes that depend on it.
-    chosen = materialize(chosen)
-    entries, count = ledger_entries(chosen), chosen.count()
-    log.info("Loading %d new log files from %s into %s", count, folder.pattern, store.folder.path)
-    if count:
-        lines = data_lines(folder.fetch(chosen), catalog.logged)
-        store.commit(
-            Change(READINGS, good_readings(lines, catalog.logged, keep=["file_path"])),
-            Change(REJECTED_LINES, rejected_lines(lines), by_day=False),
-            Change(LEDGER, entries, by_day=False),
+def load_logs(store: Store, folder: LogFolder, chosen: DataFrame, catalog: Catalog) -> Loaded:
+    """Commit the ledger entries, readings and rejected lines of the ``chosen`` files together."""
+    # Files keep landing and growing, so each is opened once and its text frozen before the three writes.
+    files = materialize(folder.fetch(chosen))
+    lines = data_lines(files, catalog.logged)
+    new = Loaded(ledger_entries(files), good_readings(lines, catalog.logged, keep=["file_path"]), rejected_lines(lines))
+    if files.isEmpty():
+        return new
+    log.info("Loading new log files from %s into %s", folder.pattern, store.folder.path)
+    return Loaded(
+        *store.commit(
+            Change(LEDGER, new.entries, by_day=False),
+            Change(READINGS, new.readings),
+            Change(REJECTED_LINES, new.rejects, by_day=False),
         )
-    return entries
+    )
 
 
-def load_report(store: Store, added: DataFrame) -> DataFrame:
-    """What the store now shows for each added file: its ledger entry, rows, rejected lines, span and peak power."""
-    loaded = (
-        store.read_or_empty(READINGS, "file_path STRING, ts TIMESTAMP_NTZ, psys DOUBLE")
-        .groupBy("file_path")
-        .agg(*exprs("count(*) AS n_rows", "min(ts) AS first_ts", "max(ts) AS last_ts", "max(psys) AS psys_max"))
+def load_report(added: Loaded) -> DataFrame:
+    """For each file of a run: its ledger entry, rows, rejected lines, span and peak power."""
+    loaded = added.readings.groupBy("file_path").agg(
+        *exprs("count(*) AS n_rows", "min(ts) AS first_ts", "max(ts) AS last_ts", "max(psys) AS psys_max")
     )
-    rejects = store.read_or_empty(REJECTED_LINES, "file_path STRING")
     return (
-        read_ledger(store)
-        .join(added, "basename", "left_semi")
-        .join(loaded, "file_path", "left")
-        .join(rejects.groupBy("file_path").agg(*exprs("count(*) AS n_rejected")), "file_path", "left")
+        added.entries.join(loaded, "file_path", "left")
+        .join(added.rejects.groupBy("file_path").agg(*exprs("count(*) AS n_rejected")), "file_path", "left")
         .fillna(0, ["n_rows", "n_rejected"])
         .select("basename", "file_path", "dt", "n_rows", "n_rejected", "first_ts", "last_ts", "psys_max")
     )

@@ -1,16 +1,18 @@
 """Building and repairing a store: converting, appending, merging corrections, dropping duplicates, compacting."""
 
 import posixpath
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattfleet.catalog import Catalog
+from wattfleet.folders import Folder
 from wattfleet.operators.duplicates import checked_first_copies, first_copies, latest_lines, merge_corrections
 from wattfleet.operators.selection import as_single_precision
+from wattfleet.scaling.skew import attach
 from wattfleet.sources.downloads import LOG_SUFFIX, LogFolder
 from wattfleet.sources.logs import data_lines, good_readings, read_logs
-from wattfleet.sources.store import READINGS, Change, Store
+from wattfleet.sources.store import READINGS, Change, Store, with_day
 from wattfleet.workspace import materialize
 
 STORE_SUFFIXES = (".store", ".parquet")
@@ -30,9 +32,10 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 
 def read_readings(spark: SparkSession, path: str, catalog: Catalog) -> DataFrame:
     """Readings from a store (``.store``, ``.parquet``) or from logs (``.csv``, or a folder), by suffix in any case."""
-    if _suffix(path) in STORE_SUFFIXES:
+    if _suffix(path) in STORE_SUFFIXES or READINGS in Store(spark, path):
         return read_stored(spark, path)
-    if _suffix(path) in (LOG_SUFFIX, ""):
+    location = Folder(spark, path)
+    if _suffix(path) in (LOG_SUFFIX, "") or (location.exists() and not location.is_file()):
         return read_logs(LogFolder(spark, path).read(), catalog.logged)
     raise ValueError(f"{path} names neither logs nor a store")
 
@@ -53,12 +56,16 @@ def append_logs(store: Store, files: DataFrame, catalog: Catalog) -> None:
 def upsert_logs(store: Store, files: DataFrame, catalog: Catalog) -> None:
     """Merge overlapping and corrected logs into the stored measures, leaving one row per meter and second.
 
-    Only the days on which the logs have lines are read and rewritten.
+    Only the meter-days on which the logs have lines are merged. The other meters' rows of those days are copied as
+    they are, and no other day is read.
     """
     measures = catalog.held_by(store.read(days=())).logged
     corrections = good_readings(materialize(latest_lines(data_lines(files, measures))), measures)
-    stored = first_copies(store.read_days_of(READINGS, corrections).drop("day"))
-    store.commit(Change(READINGS, merge_corrections(stored, corrections), "replace_days"))
+    touched = with_day(corrections).selectExpr("meter_id", "day", "true AS _touched").distinct()
+    stored = attach(store.read_days_of(READINGS, corrections), touched, ["meter_id", "day"], "left").drop("day")
+    merged = merge_corrections(first_copies(stored.where("_touched").drop("_touched")), corrections)
+    others = stored.where("_touched IS NULL").drop("_touched")
+    store.commit(Change(READINGS, merged.unionByName(others, allowMissingColumns=True), "replace_days"))
 
 
 def deduplicate(readings: DataFrame, store: Store) -> None:
@@ -66,10 +73,18 @@ def deduplicate(readings: DataFrame, store: Store) -> None:
     store.commit(Change(READINGS, checked_first_copies(readings), "replace"))
 
 
-def compact(store: Store, table: str = READINGS, days: Collection[str] | None = None) -> None:
-    """Rewrite some days of a table, or all, into few files. Frequent small appends leave many."""
-    by_day = store.is_by_day(table)
-    store.commit(Change(table, store.read(table, days), "replace_days" if by_day else "replace", by_day))
+def compact(
+    store: Store,
+    table: str = READINGS,
+    days: Collection[str] | None = None,
+    merge: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Rewrite some days of a table, or all, into few files. Frequent small appends leave many.
+
+    For a table of partial results, ``merge`` combines the rows that belong together.
+    """
+    rows, by_day = store.read(table, days), store.is_by_day(table)
+    store.commit(Change(table, merge(rows) if merge else rows, "replace_days" if by_day else "replace", by_day))
 
 
 def _suffix(path: str) -> str:

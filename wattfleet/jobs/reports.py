@@ -1,6 +1,6 @@
 """The report run: the data-quality checks, and the tables behind the nine standard charts."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from wattfleet.functions.sql import exprs, literal
 from wattfleet.jobs.maintenance import read_stored
 from wattfleet.operators import energy, histograms, quality, resample, trend
 from wattfleet.readings import PHASE_POWERS, project
-from wattfleet.sources.store import Change, Store
+from wattfleet.sources.outputs import replace_outputs
 from wattfleet.workspace import materialize
 
 Report = Callable[[DataFrame], DataFrame]
@@ -36,7 +36,7 @@ REPORTS = (*FROM_READINGS, *FROM_DAILY_SUMMARY)
 
 
 def write_reports(spark: SparkSession, store_path: str, output_folder: str, names: Sequence[str] = ()) -> DataFrame:
-    """Write the checks and the named reports, or all, as tables of a store in ``output_folder``.
+    """Write the checks and the named reports, or all, as Parquet tables in ``output_folder``.
 
     Each replaces its table from an earlier run. Returns the rows per meter and report, counted in what was written.
     """
@@ -52,12 +52,10 @@ def write_reports(spark: SparkSession, store_path: str, output_folder: str, name
     tables |= {name: report(days) for name, report in FROM_DAILY_SUMMARY.items() if name in names}
     tables |= {name: check(days) for name, check in CHECKS.items()}
 
-    output = Store(spark, output_folder)
-    output.commit(*(Change(name, rows, "replace", by_day=False) for name, rows in tables.items()))
-    return _rows_written(output, names)
+    return _rows_written(replace_outputs(tables, output_folder), names)
 
 
-def _rows_written(output: Store, names: Sequence[str]) -> DataFrame:
-    none_yet = output.read("time_extent").selectExpr("meter_id", f"explode({literal(names)}) AS report", "0 AS n")
-    written = (output.read(name).selectExpr("meter_id", literal(name), "1") for name in names)
+def _rows_written(output: Mapping[str, DataFrame], names: Sequence[str]) -> DataFrame:
+    none_yet = output["time_extent"].selectExpr("meter_id", f"explode({literal(names)}) AS report", "0 AS n")
+    written = (output[name].selectExpr("meter_id", literal(name), "1") for name in names)
     return reduce(DataFrame.union, written, none_yet).groupBy("meter_id", "report").agg(*exprs("sum(n) AS n_rows"))

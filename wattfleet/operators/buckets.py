@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from wattfleet.functions.sql import exprs
+from wattfleet.functions.sql import exprs, listed
 from wattfleet.functions.times import DAY_SECONDS, bucket_start, epoch_seconds, from_epoch_seconds, midnight
 from wattfleet.scaling.skew import attach, fan_out
 
@@ -109,7 +110,32 @@ def lay_on(cells: DataFrame, table: DataFrame) -> DataFrame:
 
 def fill_buckets(table: DataFrame, rule: Rule) -> DataFrame:
     """Add a row of nulls for every empty bucket between each meter's first and last."""
-    return lay_on(grid(spans(table, "bucket"), rule), table)
+    values = [column for column in table.columns if column not in ("meter_id", "bucket")]
+    number = rule.number("bucket")
+    slots = table.selectExpr(
+        "meter_id", f"pmod({number}, {rule.size}) AS _shift", f"floor({number} / {rule.size}) AS slot", *values
+    )
+    bucket = f"{rule.label(f'slot * {rule.size} + _shift')} AS bucket"
+    return fill_slots(slots, ["meter_id", "_shift"]).selectExpr("meter_id", bucket, *values)
+
+
+def fill_slots(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a row of nulls for every missing whole number ``slot`` between each series' first and last.
+
+    Every row makes the gap after it, so the table is computed once and joined to nothing. A row finds its successor
+    within its page; only the first and last row of each page meet in one lane per series.
+    """
+    values = [column for column in table.columns if column not in (*keys, "slot")]
+    in_page, in_lane = (f"OVER (PARTITION BY {listed(keys)}, {part} ORDER BY slot)" for part in ("_page", "_lane"))
+    return (
+        table.selectExpr("*", f"floor(slot / {_PAGE_BUCKETS}) AS _page")
+        .selectExpr("*", f"lag(slot) {in_page} AS _before", f"lead(slot) {in_page} AS _after")
+        .selectExpr("*", "IF(_before IS NULL OR _after IS NULL, NULL, _page) AS _lane")
+        .selectExpr("*", f"coalesce(_after, lead(slot) {in_lane}, slot + 1) - 1 AS _last")
+        .selectExpr("*", f"explode(sequence(slot, _last, {_PAGE_BUCKETS})) AS _from")
+        .selectExpr("*", f"explode(sequence(_from, least(_from + {_PAGE_BUCKETS - 1}, _last))) AS _filled")
+        .selectExpr(*keys, "_filled AS slot", *(f"IF(_filled = slot, {column}, NULL) AS {column}" for column in values))
+    )
 
 
 def fill_days(daily: DataFrame) -> DataFrame:

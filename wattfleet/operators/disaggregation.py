@@ -4,7 +4,7 @@
    frequent appliances that switch at the same moment explain it.
 2. A step down closes a run if the appliance's previous step was one up, and the load has not fallen below the
    appliance's power in between.
-3. A run's energy is its power times its length, shared among the days that it touches.
+3. A run's energy is its power times its length without outages, shared among the days that it touches.
 4. What a phase drew beyond its runs is ``other``: the base load, and everything that varies or is rare.
 """
 
@@ -15,10 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wattfleet.functions.sql import exprs, listed, literal
+from wattfleet.functions.sql import exprs
 from wattfleet.functions.times import DAY, DAY_SECONDS, midnight, seconds_between
 from wattfleet.operators.appliances import SMALLEST_SWITCHING_W
-from wattfleet.readings import PHASE_POWERS, project
+from wattfleet.readings import PHASE_POWERS, to_long
 from wattfleet.scaling.series import BLOCK, Series
 from wattfleet.scaling.skew import attach
 from wattfleet.workspace import materialize
@@ -41,38 +41,46 @@ _RUNNING_SHARE = 0.75
 
 
 def daily_appliance_energy(
-    readings: DataFrame,
-    measures: Sequence[str] = PHASE_POWERS,
-    min_cycles: int = 3,
-    max_gap_s: int = 4000,
-    max_run_s: int = DAY_SECONDS,
+    readings: DataFrame, measures: Sequence[str] = PHASE_POWERS, min_cycles: int = 3, max_gap_s: int = 4000
 ) -> DataFrame:
     """One row per meter, day, phase and appliance, with its ``power_w``, runs, time on, energy and share.
 
     The rows of a phase and day add up to the energy that it drew. An appliance is named after its phase and power,
-    and needs ``min_cycles`` steps each way. Nothing is assumed about pauses longer than ``max_gap_s``.
+    and needs ``min_cycles`` steps each way. Runs may be of any length. A pause of over ``max_gap_s`` between two
+    values of a phase is an outage and counts as neither energy nor time on; ``uncovered_s`` says how much of the day
+    lies in outages, or before the first value or after the last.
     """
     digest = materialize(_digest(readings, measures, max_gap_s))
     step_bin = f"CAST({_BIN_SCALE} * log1p(abs(edge.step_w) / {_BIN_KNEE_W}) AS INT)"
     edges = digest.where("edge IS NOT NULL").selectExpr(*PHASE, "edge.*", f"{step_bin} AS bin")
     steps = attach(edges, _signatures(edges, min_cycles), [*PHASE, "bin"])
+    days = digest.groupBy(*PHASE, "day").agg(
+        *exprs(
+            "sum(drawn_ws) / 3.6e6 AS _drawn_kwh",
+            "sum(covered_s) AS _covered_s",
+            "min(lowest_w) AS _lowest_w",
+            "collect_list(outage) AS _outages",
+        )
+    )
+    overlap = seconds_between("greatest(since, outage.begins)", "least(ts, outage.ends)")
     appliances = (
-        _split_at_midnight(_runs(steps, max_run_s))
+        _split_at_midnight(_runs(steps))
+        .join(days, [*PHASE, "day"])
+        .selectExpr("*", f"aggregate(_outages, seconds, (rest, outage) -> rest - greatest({overlap}, 0)) AS _seen_s")
+        .where("_seen_s > 0")
         .groupBy(*PHASE, "day", "power_w")
-        .agg(*exprs("count(*) AS n_runs", "sum(seconds) AS on_s", "power_w * sum(seconds) / 3.6e6 AS kwh"))
+        .agg(*exprs("count(*) AS n_runs", "sum(_seen_s) AS _run_s"))
         .groupBy(*PHASE, "day")
-        .agg(*exprs("sum(kwh) AS _explained_kwh", "collect_list(struct(power_w, n_runs, on_s, kwh)) AS _appliances"))
-    )
-    drawn = digest.groupBy(*PHASE, "day").agg(
-        *exprs("sum(drawn_ws) / 3.6e6 AS _drawn_kwh", "min(lowest_w) * sum(seconds) / 3.6e6 AS _standing_kwh")
+        .agg(*exprs("sum(power_w * _run_s) / 3.6e6 AS _run_kwh", "collect_list(struct(power_w, n_runs, _run_s)) AS _all"))
     )
-    # Runs can exceed what was drawn above the day's lowest load, as when they span an outage. They shrink to fit.
-    other = "greatest(_drawn_kwh - coalesce(_explained_kwh, 0), _standing_kwh)"
-    energy = f"IF(power_w IS NULL, {other}, kwh * greatest(_drawn_kwh - {other}, 0) / _explained_kwh)"
+    # A missed switching makes a run too long. If runs exceed what was drawn above the lowest load, they shrink to fit.
+    standing = "min(_lowest_w) OVER (PARTITION BY meter_id, measure) * _covered_s / 3.6e6"
     return (
-        drawn.join(appliances, [*PHASE, "day"], "left")
-        .selectExpr("*", "explode_outer(array_append(_appliances, NULL)) AS _appliance")
-        .selectExpr("*", "_appliance.*")
+        days.join(appliances, [*PHASE, "day"], "left")
+        .selectExpr("*", f"least(greatest(_drawn_kwh - {standing}, 0), coalesce(_run_kwh, 0)) AS _explained_kwh")
+        .selectExpr("*", "explode_outer(array_append(_all, NULL)) AS _appliance")
+        .selectExpr("*", "_appliance.*", "_appliance._run_s * _explained_kwh / _run_kwh AS _on_s")
+        .selectExpr("*", "coalesce(power_w * _on_s / 3.6e6, _drawn_kwh - _explained_kwh) AS energy_kwh")
         .selectExpr(
             "meter_id",
             "day",
@@ -80,36 +88,32 @@ def daily_appliance_energy(
             f"coalesce(concat(measure, '_', CAST(round(power_w) AS BIGINT), 'W'), '{OTHER}') AS appliance",
             "power_w",
             "n_runs",
-            "on_s",
-            f"{energy} AS energy_kwh",
-            f"try_divide({energy}, _drawn_kwh) AS share",
+            "CAST(round(_on_s) AS BIGINT) AS on_s",
+            "energy_kwh",
+            "try_divide(energy_kwh, _drawn_kwh) AS share",
+            f"{DAY_SECONDS} - _covered_s AS uncovered_s",
         )
     )
 
 
 def _digest(readings: DataFrame, measures: Sequence[str], max_gap_s: int) -> DataFrame:
-    """The readings boiled down to one row per ``edge``, and one per phase and day for all the quiet in between.
+    """Each phase and day boiled down to one row per ``edge`` or ``outage``, and one for all the quiet in between.
 
-    Each row has the watt-seconds drawn since the readings before, counted on the day of the later one.
+    A row has the seconds that it covers and the watt-seconds drawn in them.
     """
-    pairs = Series.split(project(readings, measures)).look_back(
-        1,
-        lambda window: [
-            f"{seconds_between(f'lag(ts) OVER ({window})', 'ts')} AS _seconds",
-            *(f"lag({measure}) OVER ({window}) AS _{measure}_before" for measure in measures),
-        ],
+    pairs = Series.split(to_long(readings, measures), PHASE).look_back(
+        1, lambda window: [f"lag(ts) OVER ({window}) AS since", f"lag(value) OVER ({window}) AS _before"]
     )
-    phases = listed(f"{literal(measure)}, _{measure}_before, {measure}" for measure in measures)
-    edge = f"""IF(abs(_now - _before) >= {_NOISE_W},
-        struct(ts, seq, {BLOCK}, _now - _before AS step_w, _now AS load_w), NULL)"""
+    edge = f"""IF(day = {DAY} AND abs(value - _before) >= {_NOISE_W},
+        struct(ts, seq, {BLOCK}, value - _before AS step_w, value AS load_w), NULL)"""
+    outage = f"""IF({seconds_between("since", "ts")} > {max_gap_s},
+        struct(greatest(since, {midnight("day")}) AS begins, least(ts, {midnight("day + 1")}) AS ends), NULL)"""
     return (
-        pairs.where(f"_seconds <= {max_gap_s}")
-        .selectExpr("*", f"{DAY} AS day")
-        .selectExpr("*", f"stack({len(measures)}, {phases}) AS (measure, _before, _now)")
-        .where("coalesce(_before, _now) IS NOT NULL")
-        .selectExpr("*", "greatest(coalesce((_before + _now) / 2, _before, _now), 0) AS _watts")
-        .groupBy(*exprs(*PHASE, "day", f"{edge} AS edge"))
-        .agg(*exprs("sum(_watts * _seconds) AS drawn_ws", "sum(_seconds) AS seconds", "min(_watts) AS lowest_w"))
+        _split_at_midnight(pairs.where("since IS NOT NULL"))
+        .selectExpr("*", f"{edge} AS edge", f"{outage} AS outage", "greatest((_before + value) / 2, 0) AS _watts")
+        .selectExpr("*", "IF(outage IS NULL, seconds, 0) AS _seconds")
+        .groupBy(*PHASE, "day", "edge", "outage")
+        .agg(*exprs("sum(_watts * _seconds) AS drawn_ws", "sum(_seconds) AS covered_s", "min(_watts) AS lowest_w"))
     )
 
 
@@ -170,7 +174,7 @@ def _explain_bins(histogram: pa.Table, powers: Sequence[float]) -> pa.Table:
     return bins.append_column("power_w", [np.tile(powers, len(chosen))]).append_column("sense", [senses.ravel()])
 
 
-def _runs(steps: DataFrame, max_run_s: int) -> DataFrame:
+def _runs(steps: DataFrame) -> DataFrame:
     """Each switching off that directly follows a switching on of the same appliance, from ``since`` to ``ts``."""
     least_load = f"{_RUNNING_SHARE}D * power_w"
     event = f"""CASE
@@ -181,7 +185,7 @@ def _runs(steps: DataFrame, max_run_s: int) -> DataFrame:
     return (
         Series(steps.selectExpr("*", event).where("_event IS NOT NULL"), [*PHASE, "power_w"])
         .look_back(1, lambda window: [f"lag(ts) OVER ({window}) AS since", f"lag(_event) OVER ({window}) AS _before"])
-        .where(f"_before = 'on' AND _event = 'off' AND {seconds_between('since', 'ts')} <= {max_run_s}")
+        .where("_before = 'on' AND _event = 'off'")
         .select(*PHASE, "power_w", "since", "ts")
     )
 
@@ -193,5 +197,4 @@ def _split_at_midnight(periods: DataFrame) -> DataFrame:
         periods.selectExpr("*", f"explode(sequence(0, datediff({DAY}, CAST(since AS DATE)))) AS _days_back")
         .selectExpr("*", f"{DAY} - _days_back AS day")
         .selectExpr("*", f"{seconds} AS seconds")
-        .where("seconds > 0")
     )

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from wattfleet.functions.sql import exprs, literal
-from wattfleet.functions.times import DAY, seconds_between
+from wattfleet.functions.times import DAY, DAY_SECONDS, epoch_seconds, from_epoch_seconds, seconds_between
 from wattfleet.operators.buckets import fill_days
 from wattfleet.operators.quality import COMPLETE
 from wattfleet.readings import project
@@ -116,6 +116,40 @@ def reset_aware_use(readings: DataFrame, counter: str = SYSTEM_COUNTER) -> DataF
     )
 
 
+def interval_profile(
+    readings: DataFrame, counter: str = SYSTEM_COUNTER, bucket_s: int = 900, max_measured_s: int = 900
+) -> DataFrame:
+    """The energy used in every bucket between a meter's first and last counter value, as ``used_kwh``.
+
+    The gain from one value to the next is spread evenly over the time between them, however long. ``covered_s`` counts
+    a bucket's seconds between values, and ``estimated_s`` those in spans of over ``max_measured_s`` or with a reset.
+    A value of 0 is passed over, and of several in one second the first counts.
+    """
+    if bucket_s < 1 or DAY_SECONDS % bucket_s:
+        raise ValueError("Buckets must divide a day")
+    values = project(readings, [counter]).where(f"{counter} > 0").selectExpr("*", f"{epoch_seconds('ts')} AS _to")
+    spans = Series.one_per_second(values).look_back(
+        1, lambda window: [f"lag(_to) OVER ({window}) AS _from", f"{counter} - lag({counter}) OVER ({window}) AS _rise"]
+    )
+    # Days first, then their buckets, so that a span of years makes no huge array.
+    days = f"sequence(_from - pmod(_from, {bucket_s}), _to - 1, {DAY_SECONDS})"
+    buckets = f"sequence(_page, least(_page + {DAY_SECONDS}, _to) - 1, {bucket_s})"
+    return (
+        spans.where("_from IS NOT NULL")
+        .selectExpr("*", f"explode({days}) AS _page")
+        .selectExpr("*", f"explode({buckets}) AS _start")
+        .selectExpr("*", f"least(_start + {bucket_s}, _to) - greatest(_start, _from) AS _seconds")
+        .groupBy(*exprs("meter_id", f"{from_epoch_seconds('_start')} AS bucket"))
+        .agg(
+            *exprs(
+                "sum(_seconds) AS covered_s",
+                f"sum(IF(_rise < 0 OR _to - _from > {max_measured_s}, _seconds, 0)) AS estimated_s",
+                f"sum(IF(_rise < 0, {counter}, _rise) * (_seconds / (_to - _from))) / 1000 AS used_kwh",
+            )
+        )
+    )
+
+
 def power_against_counter(
     readings: DataFrame, max_gap_s: int = 900, slack_wh: float = 10, slack_share: float = 0.2
 ) -> DataFrame:

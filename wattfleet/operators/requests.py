@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 from math import gcd
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
@@ -11,9 +10,9 @@ from pyspark.sql import DataFrame
 
 from wattfleet.functions.ranges import DayRange, range_days
 from wattfleet.functions.sql import array, exprs, listed, literal, once
-from wattfleet.functions.times import DAY, DAY_SECONDS, bucket_start, epoch_seconds, from_epoch_seconds
-from wattfleet.operators.buckets import UNIT_SECONDS
-from wattfleet.operators.resample import mean_series
+from wattfleet.functions.times import DAY, DAY_SECONDS, epoch_seconds, from_epoch_seconds
+from wattfleet.operators.buckets import UNIT_SECONDS, Rule, fill_slots
+from wattfleet.operators.resample import bucket_statistics, mean_series
 from wattfleet.operators.selection import within_days, within_range
 from wattfleet.readings import measure_columns, project
 from wattfleet.scaling.skew import attach
@@ -48,21 +47,40 @@ def time_series(
 
 
 def preset_series(
-    readings: DataFrame, presets: Sequence[str] = ("power",), range_text: str = "yesterday", today: date | None = None
+    readings: DataFrame,
+    presets: Sequence[str] = ("power",),
+    range_text: str = "yesterday",
+    today: date | None = None,
+    rule: str = "",
 ) -> DataFrame:
-    """The series of some ``PRESETS`` as long rows. Presets with the same rule share one aggregation."""
+    """The series of some ``PRESETS`` as long rows, each at its own rule unless a ``rule`` that divides a day is given.
+
+    The readings are summed once, into cells that fit all the rules.
+    """
     unknown = [name for name in presets if name not in PRESETS]
     if unknown or not presets:
         raise ValueError(f"Unknown presets {unknown}; choose from {', '.join(PRESETS)}")
-    parts = []
-    for rule in dict.fromkeys(PRESETS[name].rule for name in presets):
-        sharing = [name for name in presets if PRESETS[name].rule == rule]
-        lines = [(name, measure) for name in sharing for measure in PRESETS[name].measures]
-        cells = listed(f"{literal(name)}, {literal(measure)}, bucket, {measure}" for name, measure in lines)
-        stacked = f"stack({len(lines)}, {cells}) AS (preset, measure, bucket, mean_value)"
-        series = time_series(readings, ",".join(measure for _, measure in lines), range_text, rule, today)
-        parts.append(series.selectExpr("meter_id", stacked))
-    return reduce(DataFrame.union, parts)
+    rules = {name: Rule.parse(rule or PRESETS[name].rule) for name in presets}
+    if any(one.unit != "second" or DAY_SECONDS % one.size for one in rules.values()):
+        raise ValueError(f"The rule of a preset must divide a day, which {rule!r} does not")
+    lines = [(name, measure) for name in presets for measure in PRESETS[name].measures]
+    measures, widths = list(dict.fromkeys(measure for _, measure in lines)), {one.size for one in rules.values()}
+
+    cells = bucket_statistics(
+        within_range(readings, range_text, today), Rule("second", gcd(*widths)), dict.fromkeys(measures, ["sum", "count"])
+    )
+    means = (
+        cells.selectExpr("*", f"explode({literal(sorted(widths))}) AS width_s")
+        .groupBy(*exprs("meter_id", "width_s", f"floor({epoch_seconds('bucket')} / width_s) AS slot"))
+        .agg(*exprs(*(f"try_divide(sum({name}_sum), sum({name}_count)) AS {name}" for name in measures)))
+    )
+    stacked = listed(f"{literal(name)}, {rules[name].size}, {literal(measure)}, {measure}" for name, measure in lines)
+    return (
+        fill_slots(means, ["meter_id", "width_s"])
+        .selectExpr("*", f"stack({len(lines)}, {stacked}) AS (preset, _width_s, measure, mean_value)")
+        .where("width_s = _width_s")
+        .selectExpr("meter_id", "preset", "measure", f"{from_epoch_seconds('slot * width_s')} AS bucket", "mean_value")
+    )
 
 
 def resolve_ranges(requests: DataFrame) -> DataFrame:
@@ -116,8 +134,8 @@ def count_selected(requests: DataFrame, readings: DataFrame) -> DataFrame:
 def answer(requests: DataFrame, readings: DataFrame) -> DataFrame:
     """The ``mean_value`` per valid request, measure and bucket. Buckets count from the first selected day.
 
-    Readings are never paired with requests. They are summed once into cells that fit every requested width, the
-    cells are summed once per distinct grid, and only those sums are handed to the requests that share the grid.
+    Readings are never paired with requests. Each wanted meter-day is summed once into cells that fit every width
+    asked of it, the cells are summed once per distinct grid, and only those sums reach the requests that share it.
     """
     wanted = materialize(
         _with_days(validate(requests, measure_columns(readings)).where("reason IS NULL"), readings)
@@ -135,7 +153,7 @@ def answer(requests: DataFrame, readings: DataFrame) -> DataFrame:
     by_day = wanted.selectExpr("*", "explode(days) AS day").drop("days")
     grid = ["meter_id", "day", "measure", "width_s", "shift_s"]
     sums = (
-        attach(_cells(readings, wanted), by_day.select(*grid).distinct(), ["meter_id", "day", "measure"])
+        attach(_cells(readings, by_day), by_day.select(*grid).distinct(), ["meter_id", "day", "measure"])
         .groupBy(*exprs(*grid, "_second - pmod(_second - shift_s, width_s) AS _start"))
         .agg(*exprs("sum(total) AS total", "sum(n) AS n"))
     )
@@ -159,22 +177,21 @@ def _with_days(requests: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def _cells(readings: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Sum and count per meter, measure and cell, reading only the days and measures that some request wants."""
-    # One row, whose two sets are bounded by the measure columns and by the four digits of a rule.
-    measures, widths, first, last = wanted.selectExpr(
-        "sort_array(collect_set(measure))", "collect_set(width_s)", "min(array_min(days))", "max(array_max(days))"
-    ).first()
+    """Sum and count per meter, measure and cell, for only the meter-days and measures that some request wants."""
+    measures, first, last = wanted.selectExpr("sort_array(collect_set(measure))", "min(day)", "max(day)").first()
     if measures:
         readings = within_days(readings, DayRange(first, last))
     else:
         readings, measures = readings.where("false"), measure_columns(readings)[:1]
     sums = array(f"struct({literal(name)} AS measure, sum({name}) AS total, count({name}) AS n)" for name in measures)
+    divisors = literal(seconds for seconds in range(1, DAY_SECONDS + 1) if DAY_SECONDS % seconds == 0)
+    widest = f"array_max(filter({divisors}, cell -> forall(collect_set(width_s), width -> width % cell = 0)))"
+    cell_widths = wanted.groupBy("meter_id", "day").agg(*exprs(f"{widest} AS _cell_s"))
+    timed = project(readings, measures).selectExpr("*", f"{DAY} AS day", f"{epoch_seconds('ts')} AS _at")
     return (
-        project(readings, measures)
-        .selectExpr("*", f"{bucket_start(gcd(DAY_SECONDS, *widths))} AS _cell")
-        .groupBy("meter_id", "_cell")
+        attach(timed, cell_widths, ["meter_id", "day"])
+        .groupBy(*exprs("meter_id", "day", "_at - pmod(_at, _cell_s) AS _second"))
         .agg(*exprs(f"{sums} AS _sums"))
-        .selectExpr("meter_id", "CAST(_cell AS DATE) AS day", f"{epoch_seconds('_cell')} AS _second", "_sums")
         .selectExpr("meter_id", "day", "_second", "inline(_sums)")
         .where("n > 0")
     )

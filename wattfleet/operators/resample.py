@@ -10,7 +10,7 @@ from wattfleet.functions.times import DAY_SECONDS, bucket_start, midnight, secon
 from wattfleet.functions.values import finite
 from wattfleet.operators.buckets import Rule, fill_buckets, grid, lay_on, spans, with_buckets
 from wattfleet.readings import POWERS, measure_columns, project
-from wattfleet.scaling.quantiles import aggregate_lists_with_median, aggregate_with_medians
+from wattfleet.scaling.quantiles import aggregate_with_medians, medians_of_counts
 from wattfleet.workspace import materialize
 
 BAND = ("min", "mean", "max")
@@ -107,28 +107,29 @@ def day_matrix(readings: DataFrame, slot_seconds: int = 120, measures: Sequence[
 def calendar_rollup(readings: DataFrame, measure: str = "psys") -> DataFrame:
     """Count, extremes, mean and median of a measure by hour, day, week and month.
 
-    The readings are scanned once. Each task packs its values into one list per hour, and all levels are built from
-    those lists.
+    The readings are scanned once, for how often each value occurs in each hour. The medians come from those counts;
+    all other figures are rolled up from one row per hour.
     """
     rules = {level: Rule.parse(text) for level, text in CALENDAR_LEVELS.items()}
-    hours = materialize(
+    buckets = listed(f"{literal(level)}, {rule.bucket('bucket')}" for level, rule in rules.items())
+    levels, keys = f"stack({len(rules)}, {buckets}) AS (level, bucket)", ["meter_id", "level", "bucket"]
+    counted = materialize(
         readings.selectExpr("meter_id", f"{finite(measure)} AS value", f"{bucket_start(3600)} AS bucket")
-        .selectExpr("*", "spark_partition_id() AS _task")
-        .groupBy("meter_id", "bucket", "_task")
-        .agg(*exprs("collect_list(value) AS values", "min(value) AS low", "max(value) AS high", "sum(value) AS total"))
+        .groupBy("meter_id", "bucket", "value")
+        .agg(*exprs("count(value) AS times"))
     )
-    # Every hour of a meter's span takes part, with no values, so that empty buckets appear at all levels.
-    gapless = hours.unionByName(grid(spans(hours, "bucket"), rules["hour"]), allowMissingColumns=True)
-    buckets = listed(f"{literal(level)}, {rule.bucket('bucket')}" for level, rule in rules.items())
-    levels = f"stack({len(rules)}, {buckets}) AS (level, bucket)"
-    return aggregate_lists_with_median(
-        gapless.selectExpr("meter_id", "values", "low", "high", "total", levels),
-        ["meter_id", "level", "bucket"],
-        exprs("sum(array_size(values)) AS n", "min(low) AS low", "max(high) AS high", "sum(total) AS total"),
-    ).selectExpr(
-        "meter_id",
-        "level",
-        "bucket",
+    hours = counted.groupBy("meter_id", "bucket").agg(
+        *exprs("sum(times) AS n", "min(value) AS low", "max(value) AS high", "sum(value * times) AS total")
+    )
+    rolled_up = (
+        fill_buckets(hours, rules["hour"])
+        .selectExpr("meter_id", "n", "low", "high", "total", levels)
+        .groupBy(*keys)
+        .agg(*exprs("sum(n) AS n", "min(low) AS low", "max(high) AS high", "sum(total) AS total"))
+    )
+    medians = medians_of_counts(counted.where("times > 0").selectExpr("meter_id", "value", "times", levels), keys)
+    return rolled_up.join(medians.hint("merge"), keys, "left").selectExpr(
+        *keys,
         "coalesce(n, 0) AS n_values",
         f"low AS {measure}_min",
         f"try_divide(total, n) AS {measure}_mean",

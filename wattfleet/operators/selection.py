@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from wattfleet.catalog import PHASES, Catalog, Measure, column_names
-from wattfleet.functions.ranges import DayRange, parse_period, parse_range
+from wattfleet.functions.ranges import DayRange, parse_period, parse_times
 from wattfleet.functions.sql import array, literal
 from wattfleet.functions.times import in_clock_window, midnight
 from wattfleet.functions.values import finite, finite_columns
@@ -42,8 +42,17 @@ def within_days(readings: DataFrame, days: DayRange | None) -> DataFrame:
 
 
 def within_range(readings: DataFrame, range_text: str | None, today: datetime.date | None = None) -> DataFrame:
-    """The readings of a range such as ``yesterday``, ``2024-02`` or ``2024-02-29,2024-03-04``; all if it is empty."""
-    return within_days(readings, parse_range(range_text, today))
+    """Readings of a range such as ``yesterday``, ``2024-02`` or ``2024-02-29 18:30,2024-03``; all if it is empty."""
+    times = parse_times(range_text, today)
+    if times is None:
+        return readings
+    on_days = within_days(readings, DayRange(times.first.date(), times.last.date()))
+    return on_days.where(f"ts >= {literal(times.first)} AND ts <= {literal(times.last)}")
+
+
+def of_meters(readings: DataFrame, meter_ids: Sequence[str]) -> DataFrame:
+    """The readings of the named meters, matched exactly; all if none is named."""
+    return readings.where(readings["meter_id"].isin(*meter_ids)) if meter_ids else readings
 
 
 def within_periods(readings: DataFrame, periods: Sequence[str]) -> DataFrame:

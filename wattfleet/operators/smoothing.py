@@ -32,9 +32,11 @@ def exponential_mean(readings: DataFrame, measure: str = "p1", span: float = 20)
         raise ValueError("The span must exceed 1")
     decay = (span - 1) / (span + 1)
     series = Series.split(project(readings, [measure]).withColumnRenamed(measure, "value"))
+    # Both passes over the blocks read this one shuffle.
+    blocks = series.rows.repartition("meter_id", BLOCK)
     weight = f"IF(value IS NULL, NULL, pow({decay}D, last_place - _place))"
     starts = (
-        series.rows.selectExpr("*", f"row_number() OVER ({series.in_block}) AS _place")
+        blocks.selectExpr("*", f"row_number() OVER ({series.in_block}) AS _place")
         .selectExpr("*", f"max(IF(value IS NULL, 0, _place)) OVER (PARTITION BY meter_id, {BLOCK}) AS last_place")
         .groupBy("meter_id", BLOCK, "last_place")
         .agg(*exprs("count(*) AS n_rows", f"sum({weight} * value) AS total", f"sum({weight}) AS weight"))
@@ -42,7 +44,7 @@ def exponential_mean(readings: DataFrame, measure: str = "p1", span: float = 20)
         .applyInArrow(lambda sums: _starts(sums, decay), f"meter_id STRING, {BLOCK} BIGINT, mean DOUBLE, weight DOUBLE")
     )
     return (
-        series.rows.groupBy("meter_id", BLOCK)
+        blocks.groupBy("meter_id", BLOCK)
         .cogroup(starts.groupBy("meter_id", BLOCK))
         .applyInArrow(lambda block, start: _smooth(block, start, decay), series.rows.drop(BLOCK).schema)
         .selectExpr(*IDENTITY, f"value AS {measure}_ewma")

@@ -2,8 +2,6 @@
 
 from collections.abc import Collection, Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wattfleet.catalog import Catalog, column_names
@@ -38,18 +36,26 @@ def describe(
 ) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact percentiles for each meter and measure, logged or not.
 
-    The 25% percentile is named ``q25``. Measures in ``by_size`` are described by their absolute values. A meter
-    whose readings fit one task is described there; the others are described by distributed counting.
+    The 25% percentile is named ``q25``. Measures in ``by_size`` are described by their absolute values. A series
+    that fits one task takes Spark's exact ``percentile``; longer ones are described by distributed counting.
     """
     if not percentiles or not all(0 <= fraction <= 1 for fraction in percentiles):
         raise ValueError("Give at least one percentile, each between 0 and 1")
     measures = measure_columns(readings, measures)
     fractions = {_column_name(fraction): fraction for fraction in percentiles}
-    return by_group_size(
+    figures = by_group_size(
         readings.selectExpr("meter_id", *(f"abs({name}) AS {name}" if name in by_size else name for name in measures)),
         ["meter_id"],
-        lambda short: _describe_in_tasks(short, measures, fractions),
-        lambda long: _describe_by_counting(long, measures, fractions),
+        lambda short: _describe_directly(numbered_values(short, measures, keep=["meter_id"]), fractions),
+        lambda long: _describe_by_counting(numbered_values(long, measures, keep=["meter_id"]), fractions),
+    )
+    return (
+        readings.select("meter_id")
+        .distinct()
+        .selectExpr("meter_id", f"posexplode({literal(measures)}) AS (place, measure)")
+        .join(figures.hint("merge"), _SERIES, "left")
+        .fillna(0, ["n"])
+        .drop("place")
     )
 
 
@@ -63,39 +69,23 @@ def describe_as_json(readings: DataFrame, measure: str = "all") -> DataFrame:
     )
 
 
-def _describe_in_tasks(readings: DataFrame, measures: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    names = ["mean_value", "std_value", "min_value", *fractions, "max_value"]
-
-    def figures(values: np.ndarray) -> list[float]:
-        if not len(values):
-            return [np.nan] * len(names)
-        above = values - values.min()
-        deviation = above.std(ddof=1) if len(values) > 1 else np.nan
-        return [values.min() + above.mean(), deviation, *np.quantile(values, [0, *fractions.values(), 1])]
-
-    def describe_meter(key: tuple, meter: pa.Table) -> pa.Table:
-        columns = (meter[measure].to_numpy().astype(float) for measure in measures)
-        series = [column[np.isfinite(column)] for column in columns]
-        labels = [pa.repeat(key[0], len(measures)), measures, [len(values) for values in series]]
-        results = [pa.array(column, from_pandas=True) for column in np.transpose(list(map(figures, series)))]
-        return pa.table(labels + results, names=["meter_id", "measure", "n", *names])
-
-    schema = "meter_id STRING, measure STRING, n BIGINT, " + listed(f"{name} DOUBLE" for name in names)
-    return readings.groupBy("meter_id").applyInArrow(describe_meter, schema)
+def _describe_directly(values: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
+    percentiles = f"percentile(value, {literal(map(float, fractions.values()))})"
+    return values.groupBy(*_SERIES).agg(
+        *exprs(
+            "count(*) AS n",
+            "least(greatest(avg(value), min(value)), max(value)) AS mean_value",
+            "stddev_samp(value) AS std_value",
+            "min(value) AS min_value",
+            *(f"{percentiles}[{place}] AS {name}" for place, name in enumerate(fractions)),
+            "max(value) AS max_value",
+        )
+    )
 
 
-def _describe_by_counting(readings: DataFrame, measures: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    values = numbered_values(readings, measures, keep=["meter_id"])
+def _describe_by_counting(values: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
     cells = materialize(value_cells(values, _SERIES, "var_pop(value) AS variance", "avg(value) AS mean"))
-    return (
-        readings.select("meter_id")
-        .distinct()
-        .selectExpr("meter_id", f"posexplode({literal(measures)}) AS (place, measure)")
-        .join(_moments(cells), _SERIES, "left")
-        .join(exact_quantiles(values, cells, _SERIES, fractions), _SERIES, "left")
-        .fillna(0, ["n"])
-        .drop("place")
-    )
+    return _moments(cells).join(exact_quantiles(values, cells, _SERIES, fractions), _SERIES)
 
 
 def _moments(cells: DataFrame) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattfleet.jobs.inspection import inspect_meter
 from wattfleet.operators import requests, statistics
 from wattfleet.plans.selections import TODAY
-from wattfleet.plans.sql_parts import CLEAN, LONG, each, on_grid
+from wattfleet.plans.sql_parts import CLEAN, LONG, each, on_grid, printed
 from wattfleet.sources import tables
 from wattfleet.workspace import new_location
 
+INSPECTED_METER = "EM40417023"
+
 _PERIOD = r"\d{4}(-\d\d(-\d\d)?)?"
 
 _REQUESTS = rf"""
@@ -46,12 +49,12 @@ selected AS (
 
 
 def time_series_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One call of the time-series service for every meter: apparent, active and reactive power over all time."""
-    return requests.time_series(tables.readings(spark, data_dir), "S1,P1,Q1", rule="15min")
+    """One call of the time-series service for every meter: apparent, active and reactive power, by quarter-hours."""
+    return requests.time_series(tables.readings(spark, data_dir), "S1,P1,Q1", "2023,2024-03-10 12", "15min")
 
 
 TIME_SERIES_QUERY_SQL = f"""
-WITH {CLEAN}, {on_grid(15)}
+WITH {CLEAN}, asked AS (FROM clean WHERE ts >= '2023-01-01' AND ts < '2024-03-10 13:00'), {on_grid(15, "asked")}
 SELECT meter_id, bucket, {each("avg(#) AS #", ["s1", "p1", "q1"])} FROM gridded GROUP BY ALL"""
 
 
@@ -117,3 +120,21 @@ JOIN selected USING (request_id) JOIN long USING (seq, measure) GROUP BY ALL"""
 def describe_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics service: one JSON summary per meter and measure."""
     return statistics.describe_as_json(tables.readings(spark, data_dir))
+
+
+def inspect_meter_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the series, statistics and labelled report of one meter's first phase over one night."""
+    store_path, output = tables.table_path(data_dir, "readings"), new_location(spark, "inspection")
+    night, catalog = "2024-03-05 18:07,2024-03-06 09", tables.catalog(spark, data_dir)
+    return inspect_meter(spark, store_path, INSPECTED_METER, night, "1", output, catalog)
+
+
+INSPECT_METER_WINDOW_SQL = f"""
+WITH {LONG},
+asked AS (FROM long WHERE meter_id = '{INSPECTED_METER}' AND ts BETWEEN '2024-03-05 18:07' AND '2024-03-06 09:59:59')
+SELECT measure, count(value) AS n, min(value) AS min_value, avg(value) AS mean_value, max(value) AS max_value,
+    max(ts) AS last_ts, code || ' (' || descr || ')' || IF(n = 0, ' - unit: ' || coalesce(unit, 'None'),
+        ':' || chr(10) || concat_ws(' ', {printed("last(value ORDER BY ts, seq)")}, unit)) AS entry
+FROM measure_catalog LEFT JOIN asked USING (measure)
+WHERE list_contains(phases, '1') AND measure IN ({each("'#'", tables.STORED_MEASURES)})
+GROUP BY measure, code, descr, unit"""

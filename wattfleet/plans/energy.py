@@ -9,6 +9,7 @@ from wattfleet.operators import energy, trend
 from wattfleet.operators.quality import summarize_days
 from wattfleet.plans.sql_parts import CLEAN, IN_ORDER, IS_COMPLETE, each, on_days
 from wattfleet.sources import tables
+from wattfleet.sources.outputs import replace_output
 from wattfleet.workspace import new_location
 
 _DAILY_USES = f"""{CLEAN}, {on_days()},
@@ -162,6 +163,30 @@ def robust_energy_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend.robust_trend(tables.readings(spark, data_dir))
 
 
+def interval_energy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a gapless quarter-hour energy profile from the irregular counter readings, marking what is estimated."""
+    profile = energy.interval_profile(tables.readings(spark, data_dir))
+    return replace_output(profile, new_location(spark, "reports"), "interval_energy_profile")
+
+
+INTERVAL_ENERGY_PROFILE_SQL = f"""
+WITH {CLEAN},
+counts AS (FROM clean WHERE kwhsys_imp > 0 QUALIFY row_number() OVER (PARTITION BY meter_id, ts ORDER BY seq) = 1),
+spans AS (
+    SELECT meter_id, epoch(lag(ts) OVER ({IN_ORDER}))::BIGINT AS since, epoch(ts)::BIGINT AS until,
+        kwhsys_imp - lag(kwhsys_imp) OVER ({IN_ORDER}) AS rise, IF(rise < 0, kwhsys_imp, rise) AS gain
+    FROM counts
+),
+pieces AS (
+    SELECT *, least(until, opens + 900) - greatest(since, opens) AS seconds
+    FROM (SELECT *, unnest(range(floor(since / 900)::BIGINT * 900, until, 900)) AS opens FROM spans)
+)
+SELECT meter_id, make_timestamp(opens * 1000000) AS bucket, sum(seconds)::BIGINT AS covered_s,
+    sum(IF(rise < 0 OR until - since > 900, seconds, 0))::BIGINT AS estimated_s,
+    sum(gain * seconds / (until - since)) / 1000 AS used_kwh
+FROM pieces GROUP BY ALL"""
+
+
 def write_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the readings, write the tables behind all nine reports, and count what was written."""
     return write_reports(spark, tables.table_path(data_dir, "readings"), new_location(spark, "reports"))

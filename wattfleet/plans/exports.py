@@ -9,7 +9,7 @@ from wattfleet.plans.sql_parts import CLEAN, LONG, each, printed
 from wattfleet.readings import catalog_columns
 from wattfleet.scaling.skew import spread
 from wattfleet.sources import tables
-from wattfleet.sources.exports import LogStyle, log_lines, report_entries, write_text_files
+from wattfleet.sources.exports import LogStyle, log_lines, report_entries, write_report_files, write_text_files
 from wattfleet.workspace import materialize, new_location
 
 
@@ -42,8 +42,7 @@ def export_reading_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write power, power factor and energy balance as labelled text for people, and return the entries."""
     measures = tables.catalog(spark, data_dir).for_columns(["psys", "pfsys", "kwhsys_bil"])
     entries = report_entries(tables.readings(spark, data_dir), measures)
-    paragraphs = entries.selectExpr("seq", "meter_id", "ts", r"array_join(entries, '\n') AS line")
-    write_text_files(paragraphs, new_location(spark, "report"), ".txt")
+    write_report_files(entries, new_location(spark, "report"))
     return entries.selectExpr("*", "posexplode(entries) AS (place, entry)").selectExpr(
         "seq", "meter_id", "ts", *catalog_columns(measures, "measure"), "entry"
     )

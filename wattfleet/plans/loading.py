@@ -2,12 +2,13 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattfleet.functions.sql import exprs
 from wattfleet.functions.values import finite
-from wattfleet.jobs import daily_table, ingest, maintenance
+from wattfleet.jobs import audit, daily_table, ingest, maintenance, retention
 from wattfleet.operators.energy import PHASE_COUNTERS, use_per_day
 from wattfleet.operators.quality import summarize_days
 from wattfleet.plans.sql_parts import CLEAN, IS_COMPLETE, LOG_LINES, each, on_days
@@ -17,6 +18,8 @@ from wattfleet.sources.logs import data_lines, read_logs, rejected_lines
 from wattfleet.sources.store import READINGS, Change, Store
 from wattfleet.workspace import materialize, new_location, scratch_folder
 
+CUT_OFF = date(2024, 3, 1)
+
 
 def read_meter_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a folder of logs, each by its own header, into one typed table; shows some measures and their number."""
@@ -62,7 +65,7 @@ def ingest_log_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     store.commit(Change(ingest.LEDGER, tables.read_table(spark, data_dir, "ingest_ledger"), by_day=False))
     with _download_folder(spark, data_dir) as folder:
         ingested = ingest.ingest_logs(spark, folder, store.folder.path, tables.catalog(spark, data_dir))
-    return ingest.load_report(Store(spark, store.folder.path), ingested.added)
+    return ingest.load_report(ingested.added)
 
 
 # All of the ingest's report but the load time.
@@ -168,7 +171,7 @@ FROM dated GROUP BY meter_id, day"""
 
 
 def refresh_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the daily energy table from the readings, then revise only the days that new logs touch."""
+    """Build the daily energy table from the readings, then revise only the meter-days that new logs touch."""
     store = _new_store(spark)
     daily_table.build(store, tables.readings(spark, data_dir), tables.read_table(spark, data_dir, "ingest_ledger"))
     daily_table.refresh(store, tables.log_files(spark, data_dir), tables.catalog(spark, data_dir))
@@ -186,6 +189,57 @@ FROM (
 ) GROUP BY meter_id, day"""
 
 
+def audit_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before logs are cleared: which names are fully stored, partly stored, stored without a record, waiting or gone."""
+    store = _new_store(spark)
+    ledger = Change(ingest.LEDGER, tables.read_table(spark, data_dir, "ingest_ledger"), by_day=False)
+    store.commit(Change(READINGS, tables.readings(spark, data_dir).select("seq", "meter_id", "ts", "psys")), ledger)
+    with _download_folder(spark, data_dir) as folder:
+        return audit.audit_logs(spark, folder, store.folder.path, tables.catalog(spark, data_dir))
+
+
+AUDIT_INGEST_SQL = f"""
+WITH {CLEAN}, {LOG_LINES},
+checked AS (
+    SELECT basename, meter_id, ts,
+        EXISTS (FROM clean WHERE clean.meter_id = logged.meter_id AND clean.ts = logged.ts) AS is_stored,
+        psys IS NOT NULL AND NOT EXISTS (
+            FROM clean WHERE clean.meter_id = logged.meter_id AND clean.ts = logged.ts
+                AND abs(clean.psys - logged.psys) <= 0.001) AS differs
+    FROM good_lines AS logged
+),
+tallies AS (
+    SELECT basename, 1 AS points, (NOT is_stored)::INT AS missing, bool_or(is_stored AND differs)::INT AS differing
+    FROM checked GROUP BY basename, meter_id, ts, is_stored
+    UNION ALL BY NAME SELECT basename, 1 AS copies FROM logs
+    UNION ALL BY NAME SELECT basename, 1 AS entries FROM ingest_ledger
+)
+SELECT basename, CASE WHEN n_copies = 0 THEN 'gone' WHEN n_entries > 0 AND n_missing > 0 THEN 'incomplete'
+    WHEN n_entries > 0 THEN 'loaded' WHEN n_points > 0 AND n_missing = 0 THEN 'unrecorded' ELSE 'pending' END AS status,
+    * EXCLUDE (basename)
+FROM (
+    SELECT basename, {each("coalesce(sum(#), 0)::BIGINT AS n_#", "copies entries points missing differing".split())}
+    FROM tallies GROUP BY basename
+)"""
+
+
+def age_out_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the readings before March 2024 from a store to an archive of summaries, and read both back."""
+    store, archive = _new_store(spark), Store(spark, new_location(spark, "archive.store"))
+    store.commit(Change(READINGS, tables.readings(spark, data_dir)))
+    retention.age_out(store, archive, CUT_OFF)
+    shown = ("psys_n", "psys_min", "psys_mean", "psys_max", "kwhsys_imp_min", "kwhsys_imp_max")
+    return retention.both_tiers(store, archive).select("seq", "meter_id", "tier", "ts", "n_rows", *shown)
+
+
+AGE_OUT_STORE_SQL = f"""
+WITH {CLEAN}, tiers AS (SELECT *, IF(ts < DATE '{CUT_OFF}', 'archive', 'raw') AS tier FROM clean)
+SELECT min(seq) AS seq, meter_id, tier, IF(tier = 'raw', ts, time_bucket(INTERVAL 5 MINUTE, ts)) AS ts,
+    count(*) AS n_rows, count(psys) AS psys_n, min(psys) AS psys_min, avg(psys) AS psys_mean, max(psys) AS psys_max,
+    min(kwhsys_imp) AS kwhsys_imp_min, max(kwhsys_imp) AS kwhsys_imp_max
+FROM tiers GROUP BY 2, 3, 4, IF(tier = 'raw', seq, NULL)"""
+
+
 def _new_store(spark: SparkSession) -> Store:
     return Store(spark, new_location(spark, "meters.store"))
 

@@ -1,5 +1,7 @@
 """The streaming jobs, run over a data folder's tables until they have caught up. Each returns what it wrote."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattfleet.functions.sql import exprs
@@ -76,9 +78,9 @@ FROM polls WHERE good"""
 
 def stream_throttle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept at most one web poll in five seconds per meter, and serve the cached total power in between."""
-    output, power = new_location(spark, "throttled.parquet"), tables.catalog(spark, data_dir).for_columns(["psys"])
-    replay_in_order(spark, data_dir, "xml_polls", lambda feed: stateful.throttle(feed, output, power))
-    return spark.read.parquet(output)
+    output, power = new_location(spark, "throttle"), tables.catalog(spark, data_dir).for_columns(["psys"])
+    replay_in_order(spark, data_dir, "xml_polls", partial(stateful.throttle, output=output, measures=power))
+    return Store(spark, output).read(stateful.SERVED_POLLS).drop("day")
 
 
 STREAM_THROTTLE_SQL = f"""
@@ -103,7 +105,7 @@ def stream_min_max_band(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_location(spark, "band")
     replay(spark, data_dir, "readings", lambda feed: band.keep_band(feed, output), band.FEED_COLUMNS)
     columns = (f"{measure}_{statistic}" for measure in POWERS for statistic in BAND)
-    return Store(spark, output).read(band.BAND_TABLE).selectExpr("meter_id", "bucket", "n_rows", *columns)
+    return band.read_band(Store(spark, output)).selectExpr("meter_id", "bucket", "n_rows", *columns)
 
 
 STREAM_MIN_MAX_BAND_SQL = f"""
@@ -115,9 +117,9 @@ FROM clean GROUP BY ALL"""
 
 def stream_alarm_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notify once when an alarm comes on and once when it clears."""
-    output, coils = new_location(spark, "transitions.parquet"), tables.coils(spark, data_dir)
-    replay_in_order(spark, data_dir, "coil_frames", lambda feed: stateful.notify_transitions(feed, output, coils))
-    return spark.read.parquet(output)
+    output, coils = new_location(spark, "alarms"), tables.coils(spark, data_dir)
+    replay_in_order(spark, data_dir, "coil_frames", partial(stateful.notify_transitions, output=output, coils=coils))
+    return Store(spark, output).read(stateful.TRANSITIONS).drop("day")
 
 
 STREAM_ALARM_TRANSITIONS_SQL = f"""
@@ -132,7 +134,7 @@ def stream_device_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_location(spark, "inventory")
     replay(spark, data_dir, "device_blocks", lambda feed: inventory.keep_inventory(feed, output))
     shown = ("meter_id", "seq", "ts", "first_seen", "model_code", "firmware", "m_serial", "tariff", "phase_error")
-    return Store(spark, output).read(inventory.INVENTORY).select(*shown)
+    return inventory.read_inventory(Store(spark, output)).select(*shown)
 
 
 STREAM_DEVICE_INVENTORY_SQL = f"""

@@ -2,8 +2,8 @@
 
 A quantile needs the value at a given rank, and one task cannot sort a very large group. So the values are counted
 in narrow cells instead. The running count shows which cell holds the rank, and only that cell is divided further,
-until the rank falls on a cell's lowest or highest value. That usually takes one more pass over the rows, and every
-pass is an ordinary aggregation that shuffles counts, not values.
+until the rank falls on a cell's lowest or highest value. The rows are read twice: for the cells, and for the
+distinct values of the few cells that hide a rank. Every pass is an ordinary aggregation.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 
 from wattfleet.functions.sql import exprs, listed
 from wattfleet.scaling.limits import GROUP_ROWS
-from wattfleet.scaling.skew import attach, crowded_groups
+from wattfleet.scaling.skew import attach, by_group_size, crowded_groups
 from wattfleet.workspace import materialize
 
 # Cells are 0.1% wide. The offset keeps their numbers rising from the smallest double to the largest.
 _CELL = "coalesce(CAST(signum(value) * (1000000 + floor(1024 * ln(abs(value)))) AS INT), 0) AS cell"
-_EXTENT = ("min(value) AS low", "max(value) AS high", "count(*) AS n")
+_EXTENT = ("min(value) AS low", "max(value) AS high")
 _PARTS_OF_A_LARGE_CELL = 4096
 
 
@@ -26,13 +26,16 @@ def quantile_of_sorted(values: str, fraction: float) -> str:
     return _interpolated(f"get({values}, CAST({{rank}} AS INT))", f"size({values})", fraction)
 
 
-def value_cells(values: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
-    """Count each group's finite ``value`` column in cells, which have ``low``, ``high``, ``n`` and ``aggregates``."""
-    return values.groupBy(*exprs(*keys, _CELL)).agg(*exprs(*_EXTENT, *aggregates))
+def value_cells(values: DataFrame, keys: Sequence[str], *aggregates: str, times: str = "1") -> DataFrame:
+    """Count each group's finite ``value`` column in cells, which have ``low``, ``high``, ``n`` and ``aggregates``.
+
+    ``times`` says how often the value of a row occurs.
+    """
+    return values.groupBy(*exprs(*keys, _CELL)).agg(*exprs(*_EXTENT, f"sum({times}) AS n", *aggregates))
 
 
 def exact_quantiles(
-    values: DataFrame, cells: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
+    values: DataFrame, cells: DataFrame, keys: Sequence[str], fractions: Mapping[str, float], times: str = "1"
 ) -> DataFrame:
     """One row per group with the named quantiles of ``values``, given their ``value_cells``."""
     ranks = [f"{side}({_place('total', fraction)})" for fraction in fractions.values() for side in ("floor", "ceil")]
@@ -49,12 +52,17 @@ def exact_quantiles(
     cells = materialize(with_ranks(cells.selectExpr("*", totals, "0L AS _start")))
     part = f"""IF(n <= {GROUP_ROWS.of(values.sparkSession)},
         value, floor((value - low) / (high - low) * {_PARTS_OF_A_LARGE_CELL})) AS _part"""
+
+    def in_hiding_cells(rows: DataFrame) -> DataFrame:
+        return attach(rows, cells.where(hides_rank), [*keys, "cell"]).where("value >= low AND value <= high")
+
+    hidden = in_hiding_cells(values.selectExpr(*keys, "value", _CELL, f"{times} AS _times"))
+    hidden = materialize(hidden.groupBy(*keys, "cell", "value").agg(*exprs("sum(_times) AS _times")))
     while not cells.where(hides_rank).isEmpty():
         parts = (
-            attach(values.selectExpr(*keys, "value", _CELL), cells.where(hides_rank), [*keys, "cell"])
-            .where("value >= low AND value <= high")
+            in_hiding_cells(hidden)
             .groupBy(*exprs(*keys, "cell", "total", "below AS _start", part))
-            .agg(*exprs(*_EXTENT))
+            .agg(*exprs(*_EXTENT, "sum(_times) AS n"))
         )
         cells = materialize(cells.where(f"NOT ({hides_rank})").union(with_ranks(parts)))
 
@@ -85,19 +93,16 @@ def aggregate_with_medians(
     return table
 
 
-def aggregate_lists_with_median(lists: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
-    """Group rows that each hold an array of ``values`` into ``aggregates`` and the exact ``median`` of all values."""
+def medians_of_counts(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The exact ``median`` of each group, from rows that each have a finite ``value`` and the ``times`` it occurs."""
 
-    def with_sorted_median(rows: DataFrame, values: str) -> DataFrame:
-        table = rows.groupBy(*keys).agg(*aggregates, *exprs(f"sort_array(flatten(collect_list({values}))) AS _sorted"))
-        return table.selectExpr("*", f"{quantile_of_sorted('_sorted', 0.5)} AS median").drop("_sorted")
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*exprs("percentile(value, 0.5, times) AS median"))
 
-    crowded = crowded_groups(lists, keys, entries="array_size(values)")
-    if crowded is None:
-        return with_sorted_median(lists, "values")
-    marked = attach(lists, crowded, keys, "left")
-    values = marked.where("count IS NOT NULL").selectExpr(*keys, "explode(values) AS value")
-    return _with_counted_median(with_sorted_median(marked, "IF(count IS NULL, values, NULL)"), values, keys, "median")
+    def by_counting(rows: DataFrame) -> DataFrame:
+        return exact_quantiles(rows, value_cells(rows, keys, times="times"), keys, {"median": 0.5}, "times")
+
+    return by_group_size(counted, keys, in_one_task, by_counting)
 
 
 def _with_counted_median(table: DataFrame, values: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -4,30 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-TUNING = {
-    # The JVM never compiles a method above 8000 bytes. A stage fused over all measures is larger, and would run
-    # several times slower than the same operators do one by one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Decoding a poll or writing a day's file costs far more than its bytes suggest, so small shuffles stay parallel.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
-}
-
-# Settings that must be made before a session starts.
-STARTUP = {
+DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM never compiles a method above 8000 bytes. A stage fused over all measures is larger, and would run
+    # several times slower than the same operators do one by one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
-def tuned(spark: SparkSession) -> SparkSession:
-    """Apply each setting of ``TUNING`` that the session does not set itself."""
-    for setting, value in TUNING.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
-    return spark
-
-
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a tuned session, or join the running one."""
-    return tuned(SparkSession.builder.appName("wattfleet").config(map={**STARTUP, **(settings or {})}).getOrCreate())
+    """Start a session with these defaults, or join the running one. No other code here changes a SQL setting."""
+    return SparkSession.builder.appName("wattfleet").config(map={**DEFAULTS, **(settings or {})}).getOrCreate()

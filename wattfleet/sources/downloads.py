@@ -1,9 +1,11 @@
 """The download folder, where log files land. A table of files has ``file_path``, ``landed_at`` and ``body``."""
 
+import os
 import posixpath
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -18,51 +20,33 @@ LOG_SUFFIX = ".csv"
 IS_LOG = rf"file_path RLIKE r'(?i)\{LOG_SUFFIX}\z'"
 BASENAME = "substring_index(file_path, '/', -1)"
 
-_SCAN_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
-_SCAN_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _WILDCARDS = {"*": "[^/]*", "?": "[^/]", "{": "(?:", "}": ")"}
 _ENTRIES = "file_path STRING, is_file BOOLEAN, modified_us BIGINT"
 _LEVELS_SHARED_OUT = 2
+_ENTRIES_PER_BATCH = 10_000
 
 
 class LogFolder:
     """The logs that a pattern names: a file, a folder with all its subfolders, or a glob of either.
 
-    File paths are given relative to the part of the pattern that holds no wildcard.
+    File paths are given relative to the part of the pattern that holds no wildcard. Tasks list and open the files
+    themselves, because Spark's file scans pass over empty files and over names that start with ``_`` or a dot, and
+    fail on names with a colon.
     """
 
     def __init__(self, spark: SparkSession, pattern: str):
         self.spark = spark
         self.pattern = Folder(spark, pattern).path
         fixed = re.split(r"[*?\[{]", self.pattern)[0]
-        is_folder = fixed == self.pattern and not fixed.lower().endswith(LOG_SUFFIX)
+        is_folder = fixed == self.pattern and not Folder(spark, fixed).is_file()
         self.root = fixed if is_folder else fixed.rpartition("/")[0]
 
     def read(self) -> DataFrame:
-        """The logs with their text. Like any Spark scan it omits empty files, and names that start with _ or a dot."""
-        return (
-            self.spark.read.format("binaryFile")
-            .load(self.pattern, **_SCAN_OPTIONS)
-            .selectExpr(
-                self._relative_path,
-                _landed_at("unix_micros(modificationTime)"),
-                "make_valid_utf8(CAST(content AS STRING)) AS body",
-            )
-        )
-
-    def watch(self, files_per_batch: int | None = None) -> DataFrame:
-        """A stream with the ``file_path`` of every log that lands, however old its modification time."""
-        options = {**_SCAN_OPTIONS, "maxFileAge": "36500d"}
-        if files_per_batch:
-            options["maxFilesPerTrigger"] = str(files_per_batch)
-        arrivals = self.spark.readStream.load(self.pattern, "binaryFile", _SCAN_SCHEMA, **options)
-        return arrivals.selectExpr(self._relative_path)
+        """All logs with their text."""
+        return self.fetch(self.listing())
 
     def listing(self) -> DataFrame:
-        """``file_path`` and ``landed_at`` of all logs, including the empty ones that Spark's file scans pass over.
-
-        The folders of the top levels are shared out among tasks, and no file is opened.
-        """
+        """``file_path`` and ``landed_at`` of all logs. The top folders are shared out among tasks; no file is opened."""
         open_folders = partial(_open_folders, Folder(self.spark, self.root).path_for_tasks)
         entries = self.spark.sql("SELECT '' AS file_path, false AS is_file, 0L AS modified_us")
         for _ in range(_LEVELS_SHARED_OUT):
@@ -75,15 +59,11 @@ class LogFolder:
         )
 
     def fetch(self, listing: DataFrame) -> DataFrame:
-        """The text of just the listed files. A scan would open every file before a join could discard it."""
+        """The text of just the listed files."""
         wanted = fan_out(listing.select("file_path", "landed_at"), "file_path")
         schema = "file_path STRING, landed_at TIMESTAMP_NTZ, body STRING"
         return wanted.mapInArrow(partial(_read_files, Folder(self.spark, self.root).path_for_tasks), schema)
 
-    @property
-    def _relative_path(self) -> str:
-        return f"substr(path, {len(self.root) + 2}) AS file_path"
-
 
 def restore_folder(archive: DataFrame, folder: str) -> None:
     """Unpack an archived download folder: write the ``body`` of each row to its ``file_path`` under ``folder``."""
@@ -113,21 +93,31 @@ def _glob_as_regex(glob: str) -> str:
 def _open_folders(root: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pass files on, and replace each folder by what it holds."""
     system, base = open_in_task(root)
+
+    def below(folder: str) -> Iterator[dict]:
+        for name, is_file, modified_ns in _entries(system, f"{base}/{folder}".rstrip("/")):
+            file_path = posixpath.join(folder, name)
+            if recursive and not is_file:
+                yield from below(file_path)
+            else:
+                yield {"file_path": file_path, "is_file": is_file, "modified_us": modified_ns // 1000}
+
     for batch in batches:
         yield batch.filter(batch["is_file"])
-        for entry in batch.to_pylist():
-            if entry["is_file"]:
-                continue
-            selector = arrow_fs.FileSelector(f"{base}/{entry['file_path']}".rstrip("/"), recursive=recursive)
-            found = [
-                {
-                    "file_path": info.path[len(base) + 1 :],
-                    "is_file": info.is_file,
-                    "modified_us": (info.mtime_ns or 0) // 1000,
-                }
-                for info in system.get_file_info(selector)
-            ]
-            yield pa.RecordBatch.from_pylist(found, batch.schema)
+        found = (entry for row in batch.to_pylist() if not row["is_file"] for entry in below(row["file_path"]))
+        for entries in batched(found, _ENTRIES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(entries, batch.schema)
+
+
+def _entries(system: arrow_fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, int]]:
+    """A folder's files and subfolders. Arrow gives them all at once, so a mounted folder is read without it."""
+    if isinstance(system, arrow_fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            real = (entry for entry in entries if entry.is_file() or entry.is_dir())
+            yield from ((entry.name, entry.is_file(), entry.stat().st_mtime_ns) for entry in real)
+    else:
+        listed = system.get_file_info(arrow_fs.FileSelector(folder))
+        yield from ((info.base_name, info.is_file, info.mtime_ns or 0) for info in listed)
 
 
 def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from wattfleet.catalog import Measure, column_names
 from wattfleet.folders import Folder, open_in_task
 from wattfleet.functions.sql import array, literal
-from wattfleet.functions.times import format_timestamp
+from wattfleet.functions.times import DAY, format_timestamp
 from wattfleet.functions.values import three_decimals
 from wattfleet.readings import with_all_measures
 from wattfleet.scaling.series import Series
+from wattfleet.sources.downloads import LOG_SUFFIX
 
 
 @dataclass(frozen=True)
@@ -59,28 +60,44 @@ def log_lines(readings: DataFrame, measures: Sequence[Measure], style: LogStyle)
     return with_all_measures(readings, measures).selectExpr("seq", "meter_id", "ts", f"{line} AS line")
 
 
-def report_entries(readings: DataFrame, measures: Sequence[Measure]) -> DataFrame:
-    """For each reading, ``entries`` with one text per measure: its label, then its value and unit if it has one."""
-    labels = literal(
-        [
-            {
-                "before": f"{entry.code} ({entry.descr}):\n",
-                "after": f" {entry.unit}" if entry.unit else "",
-                "without_value": f"{entry.code} ({entry.descr}) - unit: {entry.unit}",
-            }
-            for entry in measures
-        ]
+def entry_labels(measures: Sequence[Measure]) -> str:
+    """SQL for an array with the label of each measure, for ``labelled``."""
+    return literal(
+        {
+            "before": f"{entry.code} ({entry.descr}):\n",
+            "after": f" {entry.unit}" if entry.unit else "",
+            "without_value": f"{entry.code} ({entry.descr}) - unit: {entry.unit}",
+        }
+        for entry in measures
     )
-    entry = f"coalesce(concat(label.before, {three_decimals('value')}, label.after), label.without_value)"
-    entries = f"zip_with({_values(measures)}, {labels}, (value, label) -> {entry}) AS entries"
-    return with_all_measures(readings, measures).selectExpr("seq", "meter_id", "ts", entries)
 
 
-def write_text_files(lines: DataFrame, folder: str, suffix: str, header: str | None = None) -> None:
-    """Write ``line`` in time order to UTF-8 files, one per meter and day, in a folder that must not exist yet.
+def labelled(value: str, label: str) -> str:
+    """SQL for an entry: a measure's label, then its value and unit if it has one."""
+    return f"coalesce(concat({label}.before, {three_decimals(value)}, {label}.after), {label}.without_value)"
+
+
+def report_entries(readings: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+    """For each reading, ``entries`` with one labelled text per measure."""
+    entries = f"zip_with({_values(measures)}, {entry_labels(measures)}, (value, label) -> {labelled('value', 'label')})"
+    return with_all_measures(readings, measures).selectExpr("seq", "meter_id", "ts", f"{entries} AS entries")
+
+
+def write_report_files(entries: DataFrame, folder: str) -> None:
+    """Write ``report_entries`` as text files, each entry on lines of its own."""
+    write_text_files(entries.selectExpr("seq", "meter_id", "ts", r"array_join(entries, '\n') AS line"), folder, ".txt")
 
-    A file is named ``<meter>_<first time>.<first seq><suffix>``. The log reader takes the meter from that name, and
-    Spark's text writer cannot choose it, so the tasks write the files themselves. They write to a hidden folder
+
+def write_text_files(
+    lines: DataFrame, folder: str, suffix: str, header: str | None = None, lines_per_file: int = 250_000
+) -> None:
+    """Write ``line`` in time order to UTF-8 files, in a folder that must not exist yet.
+
+    Each meter and day has a file, and one more after every ``lines_per_file`` lines, so the same lines always give
+    the same files. A file is named ``<meter>_<first time>.<first seq><suffix>``, with ``%2F`` for a slash. The log
+    reader takes the meter from that name, so an id that it would misread is an error in a ``.csv`` export.
+
+    Spark's text writer cannot choose names, so the tasks write the files themselves. They write to a hidden folder
     that gets its name only when all files are complete.
     """
     parent_path, _, name = Folder(lines.sparkSession, folder).path.rpartition("/")
@@ -88,11 +105,13 @@ def write_text_files(lines: DataFrame, folder: str, suffix: str, header: str | N
     if parent.exists(name):
         raise FileExistsError(f"{folder} exists already")
 
-    series = Series.split(lines)
-    opening = series.rows.selectExpr("*", f"row_number() OVER ({series.in_block}) AS _place")
-    file_name = f"""concat(
-        replace(replace(meter_id, '%', '%25'), '/', '%2F'), '_',
-        translate(CAST(ts AS STRING), ' :', '_-'), '.', seq, {literal(suffix)})"""
+    meter = "replace(meter_id, '/', '%2F')"
+    if suffix.lower() == LOG_SUFFIX:
+        refusal = "raise_error(concat('A log name cannot carry the meter id ', meter_id))"
+        meter = f"IF(meter_id RLIKE '[_/]', {refusal}, meter_id)"
+    file_name = f"concat({meter}, '_', translate(CAST(ts AS STRING), ' :', '_-'), '.', seq, {literal(suffix)})"
+    in_file = "PARTITION BY meter_id, day, _part ORDER BY ts, seq"
+    opening = _in_parts(lines, lines_per_file).selectExpr("*", f"row_number() OVER ({in_file}) AS _place")
     parent.create(draft)
     write = partial(_write_files, f"{parent.path_for_tasks}/{draft}", header)
     marked = opening.selectExpr(f"IF(_place = 1, {file_name}, NULL) AS opens_file", "line")
@@ -100,6 +119,15 @@ def write_text_files(lines: DataFrame, folder: str, suffix: str, header: str | N
     parent.publish(draft, name)
 
 
+def _in_parts(lines: DataFrame, lines_per_file: int) -> DataFrame:
+    """Add each line's ``day`` and the number of its ``_part`` of that day. Lines are numbered only if some day is cut."""
+    dated = lines.selectExpr("seq", "meter_id", "ts", "line", f"{DAY} AS day")
+    if dated.groupBy("meter_id", "day").count().where(f"count > {lines_per_file}").isEmpty():
+        return dated.selectExpr("*", "0 AS _part")
+    numbered = Series.split(dated, ["meter_id", "day"]).numbered("_number")
+    return numbered.selectExpr(*dated.columns, f"_number DIV {lines_per_file} AS _part")
+
+
 def _values(measures: Sequence[Measure]) -> str:
     return f"CAST({array(column_names(measures))} AS ARRAY<DOUBLE>)"
 

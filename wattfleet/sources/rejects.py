@@ -29,6 +29,12 @@ def failed_polls(parsed: DataFrame) -> DataFrame:
     return _rejects("xml_polls", parsed, ["payload"])
 
 
+def out_of_order(source_table: str, decoded: DataFrame) -> DataFrame:
+    """Captures that came after a later one of their meter, with the values decoded from them in place of the reply."""
+    values = [column for column in decoded.columns if column not in IDENTITY]
+    return _rejects(source_table, decoded.selectExpr("*", "'out_of_order' AS reason"), values)
+
+
 def set_aside(store: Store, rejects: DataFrame) -> Change:
     """The change that adds rejected captures to a store's quarantine, unless they are there already."""
     key = ["source_table", "seq", "start_addr"]

@@ -7,6 +7,9 @@ write goes to a new subfolder, and a small commit record, published last, says w
     meters.store/ledger/write=w71c.../part-....parquet
     meters.store/_commits/00000002.json
 
+A record lists only its own writes. For each day it names the latest commit that wrote to it, and that commit names
+the one before. So records do not grow with the number of commits, and a reader follows only the days that it wants.
+
 A job that stops early leaves only folders that no reader looks at. Nothing is overwritten or deleted. One job
 writes to a store at a time; a second one fails when it commits.
 """
@@ -16,9 +19,11 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import Literal
 
 from pyspark import inheritable_thread_target
@@ -32,15 +37,22 @@ from wattfleet.functions.times import DAY
 READINGS = "readings"
 _COMMITS = "_commits"
 
+# The only "day" of a table that is not laid out by day.
+_UNDATED = ""
+
+# Records never change, so a store remembers those that it has read: a few days' worth for a stream.
+_RECORDS_REMEMBERED = 4096
+
 
 @dataclass(frozen=True)
 class Change:
-    """New rows for one table: added to it, replacing all of it, or replacing the days that they fall on."""
+    """New rows for one table: added to it, replacing all of it, or replacing their days and those in ``days``."""
 
     table: str
     rows: DataFrame
     mode: Literal["append", "replace", "replace_days"] = "append"
     by_day: bool = True
+    days: Collection[str] = ()
 
     def __post_init__(self) -> None:
         if self.mode == "replace_days" and not self.by_day:
@@ -51,6 +63,10 @@ def with_day(rows: DataFrame) -> DataFrame:
     return rows if "day" in rows.columns else rows.selectExpr("*", f"{DAY} AS day")
 
 
+def days_of(rows: DataFrame) -> set[str]:
+    return {row.day.isoformat() for row in with_day(rows).select("day").distinct().collect()}
+
+
 class Store:
     """A store as of its latest commit. It need not exist yet."""
 
@@ -59,7 +75,8 @@ class Store:
         self.folder = Folder(spark, path)
         self._record = {"version": 0, "batch_id": -1, "tables": {}}
         if not self.folder.is_file() and (version := self._latest_version()):
-            self._record = json.loads(self.folder.read_text(_commit_name(version)))
+            self._record = self._read_record(version)
+        self._writes_of = lru_cache(_RECORDS_REMEMBERED)(lambda version: self._read_record(version)["writes"])
 
     def __contains__(self, table: str) -> bool:
         return table in self._record["tables"]
@@ -72,16 +89,17 @@ class Store:
     def is_by_day(self, table: str) -> bool:
         return self._entry(table)["by_day"]
 
+    def days(self, table: str) -> list[str]:
+        """The days on which a table that is laid out by day has rows."""
+        return sorted(self._entry(table)["latest"])
+
     def read(self, table: str = READINGS, days: Collection[str] | None = None) -> DataFrame:
         """A table, or only some of its days. Rows written before a column was added read it as null."""
-        root, paths = f"{self.folder.path}/{table}", []
-        for write in self._entry(table)["writes"]:
-            wanted = [day for day in write["days"] if days is None or day in days]
-            if len(wanted) == write["days_written"]:
-                paths.append(f"{root}/{write['folder']}")
-            else:
-                paths += [f"{root}/{write['folder']}/day={day}" for day in wanted]
-        return self.spark.read.schema(self._schema(table)).option("basePath", root).parquet(*paths).drop("write")
+        paths = []
+        for write, live_days in self._live_writes(table, days):
+            is_whole = len(live_days) == len(write["before"])
+            paths += [write["folder"]] if is_whole else [f"{write['folder']}/day={day}" for day in live_days]
+        return self._scan(table, paths)
 
     def read_or_empty(self, table: str, schema: str) -> DataFrame:
         """A table or, if it has never been written, no rows with the given schema."""
@@ -89,8 +107,7 @@ class Store:
 
     def read_days_of(self, table: str, rows: DataFrame) -> DataFrame:
         """The stored rows of the days on which any of ``rows`` falls."""
-        days = with_day(rows).select("day").distinct().collect()
-        return self.read(table, {row.day.isoformat() for row in days})
+        return self.read(table, days_of(rows))
 
     def not_yet_in(self, table: str, rows: DataFrame, key: list[str]) -> DataFrame:
         """Those of ``rows`` whose key is not stored yet. Rows with equal keys must share their day and ``seq``."""
@@ -100,28 +117,30 @@ class Store:
         stored = self.read(table, days).where(F.col("seq").between(first, last))
         return rows.join(stored.select(*key), key, "left_anti")
 
-    def commit(self, *changes: Change, batch_id: int | None = None) -> None:
-        """Write the changes side by side, then make them visible in one step."""
+    def commit(self, *changes: Change, batch_id: int | None = None) -> list[DataFrame]:
+        """Write the changes side by side, then make them visible in one step. Returns the rows of each as stored."""
+        self._refuse_plain_table()
         with ThreadPoolExecutor(max_workers=4) as pool:
             writes = [pool.submit(inheritable_thread_target(self.spark)(self._write), change) for change in changes]
-        tables = dict(self._record["tables"])
-        for change, write in zip(changes, writes, strict=True):
-            tables[change.table] = _after_change(tables.get(change.table), change, *write.result())
         record = {
             "version": self._record["version"] + 1,
             "batch_id": self.last_batch_id if batch_id is None else batch_id,
-            "tables": tables,
+            "tables": dict(self._record["tables"]),
+            "writes": {},
         }
+        for change, write in zip(changes, writes, strict=True):
+            _enter(record, change, *write.result())
         draft = f"{_COMMITS}/{uuid.uuid4().hex}.draft"
         self.folder.create_text(draft, json.dumps(record))
         self.folder.publish(draft, _commit_name(record["version"]))
         self._record = record
+        return [self._scan(table, [write["folder"]]) for table, write in record["writes"].items()]
 
     def unused_folders(self) -> list[str]:
         """Folders with replaced or never committed rows. They can be deleted while no job uses the store."""
         unused = []
-        for table, entry in self._record["tables"].items():
-            live = {write["folder"]: write["days"] for write in entry["writes"]}
+        for table in self._record["tables"]:
+            live = {write["folder"]: days for write, days in self._live_writes(table)}
             for name in self.folder.names(table):
                 folder = f"{table}/{name}"
                 if name in live:
@@ -130,6 +149,31 @@ class Store:
                     unused.append(folder)
         return [f"{self.folder.path}/{folder}" for folder in unused]
 
+    def _live_writes(self, table: str, days: Collection[str] | None = None) -> list[tuple[dict, list[str]]]:
+        """The writes that hold rows of some days, or of any, each with those of the days for which it counts."""
+        live = defaultdict(list)
+        for day, version in self._entry(table)["latest"].items():
+            if days is None or day in days or day == _UNDATED:
+                while version:
+                    live[version].append(day)
+                    version = self._writes_of(version)[table]["before"][day]
+        return [(self._writes_of(version)[table], live[version]) for version in sorted(live)]
+
+    def _scan(self, table: str, folders: list[str]) -> DataFrame:
+        root = f"{self.folder.path}/{table}"
+        reader = self.spark.read.schema(self._schema(table)).option("basePath", root)
+        return reader.parquet(*(f"{root}/{folder}" for folder in folders)).drop("write")
+
+    def _read_record(self, version: int) -> dict:
+        return json.loads(self.folder.read_text(_commit_name(version)))
+
+    def _refuse_plain_table(self) -> None:
+        """A first commit into an ordinary Parquet table would hide the rows that are there."""
+        if self._record["version"] == 0 and (
+            self.folder.is_file() or any(name.endswith(".parquet") or "=" in name for name in self.folder.names())
+        ):
+            raise ValueError(f"{self.folder.path} holds data but is no store; convert it to a new store first")
+
     def _latest_version(self) -> int:
         """Versions have no gaps, so the last is found by bisection instead of listing all that a stream has left."""
         beyond = 1
@@ -137,8 +181,8 @@ class Store:
             beyond *= 2
         return bisect_left(range(1, beyond), True, key=lambda version: not self.folder.exists(_commit_name(version)))
 
-    def _write(self, change: Change) -> tuple[dict, list[dict]]:
-        """Write rows to a new folder. Returns its entry for the commit record, and the columns written."""
+    def _write(self, change: Change) -> tuple[str, list[str], list[dict]]:
+        """Write rows to a new folder. Returns its name, and the days and columns written."""
         name = f"write=w{uuid.uuid4().hex}"
         rows, partitioning = self._fitted_to_table(change), []
         if change.by_day:
@@ -147,8 +191,8 @@ class Store:
             # Rebalancing gives a small day one file and shares a large one among many tasks.
             rows = with_day(rows).hint("rebalance", "day").sortWithinPartitions("day", *order)
         rows.write.parquet(f"{self.folder.path}/{change.table}/{name}", partitionBy=partitioning, compression="zstd")
-        days = self._days_in(f"{change.table}/{name}")
-        return {"folder": name, "days": days, "days_written": len(days)}, rows.schema.jsonValue()["fields"]
+        days = self._days_in(f"{change.table}/{name}") if change.by_day else [_UNDATED]
+        return name, days, rows.schema.jsonValue()["fields"]
 
     def _fitted_to_table(self, change: Change) -> DataFrame:
         """The new rows with their measures in the table's precision. Other types or layouts are refused."""
@@ -179,16 +223,20 @@ def _commit_name(version: int) -> str:
     return f"{_COMMITS}/{version:08d}.json"
 
 
-def _after_change(entry: dict | None, change: Change, write: dict, columns: list[dict]) -> dict:
-    """A table's entry in the commit record once a change is applied."""
+def _enter(record: dict, change: Change, folder: str, days: list[str], columns: list[dict]) -> None:
+    """Enter a finished write in the record of its commit."""
+    if change.table in record["writes"]:
+        raise ValueError(f"A commit can change table {change.table!r} only once")
+    entry = record["tables"].get(change.table)
     if entry is None or change.mode == "replace":
-        entry = {"columns": [], "writes": []}
+        entry = {"columns": [], "latest": {}}
+    replaced = {*days, *change.days} if change.mode == "replace_days" else set()
+    latest = {day: version for day, version in entry["latest"].items() if day not in replaced}
     known = {column["name"] for column in entry["columns"]}
-    writes = entry["writes"]
-    if change.mode == "replace_days":
-        writes = [{**earlier, "days": sorted(set(earlier["days"]) - set(write["days"]))} for earlier in writes]
-    return {
+
+    record["writes"][change.table] = {"folder": folder, "before": {day: latest.get(day, 0) for day in days}}
+    record["tables"][change.table] = {
         "by_day": change.by_day,
         "columns": entry["columns"] + [column for column in columns if column["name"] not in known],
-        "writes": [kept for kept in [*writes, write] if kept["days"] or not change.by_day],
+        "latest": latest | dict.fromkeys(days, record["version"]),
     }

@@ -1,10 +1,11 @@
 """The power band, kept current from the live feed.
 
 A reading counts however late it is, so a streaming aggregation could never let go of a bucket. Here the written
-table is the state: it keeps sums and counts, and a micro-batch is merged into the days that it touches.
+table is the state: a micro-batch appends the extremes, sums and counts of its own readings and reads nothing, so it
+costs what it holds. ``read_band`` merges the parts of each bucket, and so does compacting.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -34,15 +35,23 @@ def keep_band(
     """Keep ``n_rows`` and each measure's minimum, mean and maximum per meter and bucket in the table ``band``."""
     if bucket_seconds < 1 or DAY_SECONDS % bucket_seconds:
         raise ValueError("Buckets must divide a day")
-    merged = [f"{how}({name}_{kind}) AS {name}_{kind}" for name in measures for kind, how in _MERGED_BY.items()]
-    means = [f"try_divide({name}_sum, {name}_count) AS {name}_mean" for name in measures]
-
-    def merge_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
-        band = bucket_statistics(batch, Rule("second", bucket_seconds), dict.fromkeys(measures, list(_MERGED_BY)))
-        band = band.selectExpr("*", "CAST(bucket AS DATE) AS day")
-        if BAND_TABLE in store:
-            both = band.union(store.read_days_of(BAND_TABLE, batch).select(*band.columns))
-            band = both.groupBy("meter_id", "bucket", "day").agg(*exprs("sum(n_rows) AS n_rows", *merged))
-        store.commit(Change(BAND_TABLE, band.selectExpr("*", *means), "replace_days"), batch_id=batch_id)
-
-    return update_store(readings, output, merge_batch, every)
+    rule, statistics = Rule("second", bucket_seconds), dict.fromkeys(measures, list(_MERGED_BY))
+
+    def append_parts(store: Store, batch: DataFrame, batch_id: int) -> None:
+        parts = bucket_statistics(batch, rule, statistics).selectExpr("*", "CAST(bucket AS DATE) AS day")
+        store.commit(Change(BAND_TABLE, parts), batch_id=batch_id)
+
+    return update_store(readings, output, append_parts, every)
+
+
+def read_band(store: Store, days: Collection[str] | None = None) -> DataFrame:
+    """The band as of the latest micro-batch, for some days or all: one row per meter and bucket."""
+    band = merge_parts(store.read(BAND_TABLE, days))
+    measures = [column.removesuffix("_sum") for column in band.columns if column.endswith("_sum")]
+    return band.selectExpr("*", *(f"try_divide({name}_sum, {name}_count) AS {name}_mean" for name in measures))
+
+
+def merge_parts(parts: DataFrame) -> DataFrame:
+    kinds = {column: column.rpartition("_")[2] for column in parts.columns}
+    merged = (f"{_MERGED_BY[kind]}({column}) AS {column}" for column, kind in kinds.items() if kind in _MERGED_BY)
+    return parts.groupBy("meter_id", "bucket", "day").agg(*exprs("sum(n_rows) AS n_rows", *merged))

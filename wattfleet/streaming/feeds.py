@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wattfleet.scaling.limits import REPLAY_ROWS
@@ -12,7 +12,8 @@ from wattfleet.sources.store import Store
 from wattfleet.sources.tables import SCHEMAS, read_table
 from wattfleet.workspace import scratch_folder
 
-StreamJob = Callable[[DataFrame], StreamingQuery]
+# Starts a job on a feed; it also takes the keyword ``every``.
+StreamJob = Callable[..., StreamingQuery]
 
 
 def read_feed(
@@ -33,18 +34,18 @@ def update_store(
     feed: DataFrame, store_path: str, apply: Callable[[Store, DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
     """Call ``apply`` for each micro-batch. One that is delivered again after it was committed is skipped."""
+    store = Store(feed.sparkSession, store_path)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        store = Store(batch.sparkSession, store_path)
         if batch_id > store.last_batch_id:
             apply(store, batch, batch_id)
+        else:
+            # Stateful steps save their state only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
 
-    return _start(feed.writeStream.foreachBatch(on_batch), store_path, every)
-
-
-def append_to_table(rows: DataFrame, table_path: str, every: str | None) -> StreamingQuery:
-    """Append a stream to a Parquet table through Spark's file sink, which writes every row exactly once."""
-    return _start(rows.writeStream.format("parquet").option("path", table_path), table_path, every)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = feed.writeStream.foreachBatch(on_batch).trigger(**trigger)
+    return writer.start(checkpointLocation=f"{store_path}/_checkpoint")
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, job: StreamJob, columns: Sequence[str] = ()) -> None:
@@ -57,23 +58,26 @@ def replay_in_order(spark: SparkSession, data_dir: str, table: str, job: StreamJ
     """Run a job that keeps state per meter over a stored table, in the order of ``seq``.
 
     Such a job sees one meter's share of a micro-batch in one task. If some meter has too many rows for that, the
-    table is delivered in consecutive parts that are small enough whichever meters they hold.
+    table is delivered to one running query in as many consecutive parts as that meter needs.
     """
-    rows, limit = read_table(spark, data_dir, table), REPLAY_ROWS.of(spark)
-    total, busiest = rows.groupBy("meter_id").count().selectExpr("sum(count)", "max(count)").first()
-    if not total or busiest <= limit:
+    rows = read_table(spark, data_dir, table)
+    busiest = rows.groupBy("meter_id").count().selectExpr("max(count)").first()[0] or 0
+    n_parts, files_per_part = math.ceil(busiest / REPLAY_ROWS.of(spark)), spark.sparkContext.defaultParallelism
+    if n_parts <= 1:
         replay(spark, data_dir, table, job)
         return
     with scratch_folder(spark) as scratch:
-        ranges = rows.repartitionByRange(math.ceil(total / limit), "seq")
-        parts = ranges.selectExpr("*", "lpad(spark_partition_id(), 9, '0') AS part")
+        ranges = rows.repartitionByRange(n_parts * files_per_part, "seq")
+        parts = ranges.selectExpr("*", f"lpad(spark_partition_id() DIV {files_per_part}, 9, '0') AS part")
         parts.write.partitionBy("part").parquet(f"{scratch.path}/waiting")
-        for part in scratch.names("waiting"):
-            if part.startswith("part="):
-                scratch.publish(f"waiting/{part}", f"arrived/{part}")
-                job(read_feed(spark, f"{scratch.path}/arrived", table)).awaitTermination()
-
-
-def _start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{output}/_checkpoint").start()
+        scratch.create("arrived")
+        query = job(read_feed(spark, f"{scratch.path}/arrived", table), every="0 seconds")
+        try:
+            for part in scratch.names("waiting"):
+                if part.startswith("part="):
+                    scratch.publish(f"waiting/{part}", f"arrived/{part}")
+                    query.processAllAvailable()
+            # A wait can end on a look at the folder that began before the delivery. A second one cannot.
+            query.processAllAvailable()
+        finally:
+            query.stop()

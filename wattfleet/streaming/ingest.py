@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattfleet.catalog import Catalog
 from wattfleet.jobs.ingest import load_logs, new_logs, read_ledger
-from wattfleet.sources.downloads import BASENAME, LogFolder
+from wattfleet.sources.downloads import LogFolder
 from wattfleet.sources.store import Store
 from wattfleet.streaming.feeds import update_store
 
@@ -16,21 +16,25 @@ def watch_logs(
     store_path: str,
     catalog: Catalog,
     arrivals: DataFrame | None = None,
-    files_per_batch: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Load each log name once, from the first file to arrive under it.
 
-    A micro-batch only says which names have turned up. Which file came first is looked up among all files of those
-    names, so it does not depend on where a batch ends. That goes by modification time, or by ``arrivals``, a table
-    of ``file_path`` and ``landed_at`` for folders that have lost those times, such as a restored one.
+    Which file came first goes by modification time, or by ``arrivals``, a table of ``file_path`` and ``landed_at``
+    for folders that have lost those times, such as a restored one.
+
+    Spark's file source cannot watch a download folder: it never sees some logs, and it remembers every path in the
+    memory of one process. So the stream supplies only the beat. On each one the folder is listed by the tasks, as in
+    the batch ingest, and the ledger says which names are new.
     """
 
-    def load(store: Store, batch: DataFrame, _batch_id: int) -> None:
+    def load(store: Store, _beat: DataFrame, _batch_id: int) -> None:
         folder = LogFolder(store.spark, pattern)
-        listing = folder.listing() if arrivals is None else arrivals.select("file_path", "landed_at")
-        firsts = new_logs(listing, read_ledger(store), first_by=["landed_at", "file_path"])
-        names = batch.selectExpr(f"{BASENAME} AS basename").distinct()
-        load_logs(store, folder, names.join(firsts, "basename"), catalog)
+        listing = folder.listing()
+        if arrivals is not None:
+            known = listing.join(arrivals.selectExpr("file_path", "landed_at AS _known"), "file_path", "left")
+            listing = known.selectExpr("file_path", "coalesce(_known, landed_at) AS landed_at")
+        load_logs(store, folder, new_logs(listing, read_ledger(store), first_by=["landed_at", "file_path"]), catalog)
 
-    return update_store(LogFolder(spark, pattern).watch(files_per_batch), store_path, load, every)
+    beats = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return update_store(beats, store_path, load, every)

@@ -1,4 +1,8 @@
-"""The fleet inventory: each meter's latest configuration."""
+"""The fleet inventory: each meter's latest configuration.
+
+A micro-batch appends one row for each meter that it has heard from. ``read_inventory`` takes the latest of each
+meter's rows, and so does compacting.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -16,16 +20,21 @@ def keep_inventory(reads: DataFrame, output: str, every: str | None = None) -> S
     """Upsert configuration reads into the table ``inventory``. A late read can only move ``first_seen``."""
 
     def upsert(store: Store, batch: DataFrame, batch_id: int) -> None:
-        known = device_info(batch).selectExpr("*", "ts AS first_seen")
-        if INVENTORY in store:
-            known = known.unionByName(store.read(INVENTORY))
-        fields = [column for column in known.columns if column not in ("meter_id", "first_seen")]
-        latest = (
-            known.groupBy("meter_id")
-            .agg(*exprs(f"max_by({struct(fields)}, struct(ts, seq)) AS _latest", "min(first_seen) AS first_seen"))
-            .selectExpr("meter_id", "_latest.*", "first_seen")
-        )
+        heard = latest_per_meter(device_info(batch).selectExpr("*", "ts AS first_seen"))
         rejects = set_aside(store, rejected_captures("device_blocks", batch))
-        store.commit(Change(INVENTORY, latest, "replace", by_day=False), rejects, batch_id=batch_id)
+        store.commit(Change(INVENTORY, heard, by_day=False), rejects, batch_id=batch_id)
 
     return update_store(reads, output, upsert, every)
+
+
+def read_inventory(store: Store) -> DataFrame:
+    return latest_per_meter(store.read(INVENTORY))
+
+
+def latest_per_meter(known: DataFrame) -> DataFrame:
+    fields = [column for column in known.columns if column not in ("meter_id", "first_seen")]
+    return (
+        known.groupBy("meter_id")
+        .agg(*exprs(f"max_by({struct(fields)}, struct(ts, seq)) AS _latest", "min(first_seen) AS first_seen"))
+        .selectExpr("meter_id", "_latest.*", "first_seen")
+    )

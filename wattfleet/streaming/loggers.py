@@ -16,7 +16,7 @@ from wattfleet.scaling.skew import spread
 from wattfleet.sources.exports import LogStyle, write_text_files
 from wattfleet.sources.registers import snapshots, sound_blocks
 from wattfleet.sources.rejects import failed_polls, rejected_captures, set_aside
-from wattfleet.sources.store import Change, Store
+from wattfleet.sources.store import Change, Store, days_of
 from wattfleet.sources.xml_polls import distinct_polls
 from wattfleet.streaming.feeds import update_store
 from wattfleet.workspace import cached
@@ -62,17 +62,28 @@ def log_register_polls(
     def log_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
         rejects = set_aside(store, rejected_captures("register_blocks", batch))
         at_hand = arrived = store.not_yet_in(LINES, sound_blocks(batch), IDENTITY)
-        if WAITING_BLOCKS in store:
-            earlier = store.read_days_of(WAITING_BLOCKS, batch).drop("day")
+        days = days_of(batch).intersection(store.days(WAITING_BLOCKS)) if WAITING_BLOCKS in store else set()
+        if days:
+            earlier = store.read(WAITING_BLOCKS, days).drop("day")
             at_hand = arrived.unionByName(earlier.join(arrived, IDENTITY, "left_semi"))
         with cached(snapshots(at_hand, measures).where("n_covered > 0")) as polls:
             is_complete = f"n_covered = {len(measures)}"
             waiting = Change(WAITING_BLOCKS, arrived.join(polls.where(f"NOT {is_complete}"), IDENTITY, "left_semi"))
             _log(store, polls.where(is_complete), measures, layout, batch_id, rejects, waiting)
+        if days:
+            _retire_blocks(store, days)
 
     return update_store(blocks, output, log_batch, every)
 
 
+def _retire_blocks(store: Store, days: set[str]) -> None:
+    """Drop the waiting blocks of logged polls once they are half of all, so that no more is rewritten than dropped."""
+    blocks = store.read(WAITING_BLOCKS, days)
+    with cached(store.not_yet_in(LINES, blocks, IDENTITY)) as still_waiting:
+        if 2 * still_waiting.count() <= blocks.count():
+            store.commit(Change(WAITING_BLOCKS, still_waiting, "replace_days", days=days))
+
+
 def _log(
     store: Store, polls: DataFrame, measures: Sequence[Measure], layout: LogStyle, batch_id: int, *others: Change
 ) -> None:

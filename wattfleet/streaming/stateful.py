@@ -1,11 +1,12 @@
 """Jobs that walk through each meter's captures in arrival order, with a few numbers of state per meter.
 
-Their feeds must deliver ``seq`` in rising order from one micro-batch to the next; a ``seq`` that has been passed
-marks a repeated delivery. Captures are decoded before the shuffle, so only a few numbers per capture reach a
-meter's task, and only those of one micro-batch.
+Their feeds should deliver ``seq`` in rising order from one micro-batch to the next. A capture whose ``seq`` its meter
+has passed is late or repeated, and the state cannot tell which; it goes to the store's rejected captures with the
+reason ``out_of_order``. Captures are decoded before the shuffle, so only a few numbers per capture reach a meter's
+task, and only those of one micro-batch.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -17,12 +18,18 @@ from wattfleet.catalog import Coil, Measure, column_names
 from wattfleet.functions.times import epoch_seconds, from_epoch_seconds
 from wattfleet.readings import value_columns
 from wattfleet.sources.coils import alarm_masks, per_coil
+from wattfleet.sources.rejects import out_of_order, set_aside
+from wattfleet.sources.store import Change, Store
 from wattfleet.sources.xml_polls import parse_polls
-from wattfleet.streaming.feeds import append_to_table
+from wattfleet.streaming.feeds import update_store
+from wattfleet.workspace import cached
+
+SERVED_POLLS = "served_polls"
+TRANSITIONS = "transitions"
 
 # Stands for "no capture yet": it is below every seq and every time.
 _NEVER = np.iinfo(np.int64).min
-_CAPTURE = "meter_id STRING, seq BIGINT, epoch_s BIGINT"
+_CAPTURE = "meter_id STRING, seq BIGINT, epoch_s BIGINT, is_new BOOLEAN"
 _EPOCH_S = f"{epoch_seconds('ts')} AS epoch_s"
 _TS = f"{from_epoch_seconds('epoch_s')} AS ts"
 
@@ -32,15 +39,17 @@ def throttle(
 ) -> StreamingQuery:
     """Accept a web poll only ``min_interval_s`` after the last accepted one, and serve cached values in between.
 
-    Each row tells whether its poll was ``accepted``, and has the values of the latest accepted good poll, whose
-    ``seq`` is ``value_seq``. A poll from before the last accepted one is dropped.
+    Each row of the table ``served_polls`` tells whether its poll was ``accepted``, and has the values of the latest
+    accepted good poll, whose ``seq`` is ``value_seq``. A poll from before the last accepted one is dropped.
     """
     names = column_names(measures)
     no_state = (_NEVER, _NEVER, _NEVER, [np.nan] * len(names))
 
     def throttle_meter(_key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         last_seq, accepted_s, cached_seq, cached_values = state.getOption or no_state
-        rows = _new_in_order(chunks, last_seq)
+        rows, passed = _new_and_passed(chunks, last_seq)
+        if not passed.empty:
+            yield passed.drop(columns="is_good").assign(accepted=False, value_seq=passed["seq"])
         if rows.empty:
             return
         accepted, served = np.zeros((2, len(rows)), bool)
@@ -56,7 +65,7 @@ def throttle(
 
         in_force = np.cumsum(refreshes)
         cache = dict(zip(names, values[in_force].T, strict=True))
-        yield rows[["meter_id", "seq", "epoch_s"]].assign(accepted=accepted, value_seq=seqs[in_force], **cache)[served]
+        yield rows.drop(columns="is_good").assign(accepted=accepted, value_seq=seqs[in_force], **cache)[served]
 
     throttled = (
         parse_polls(polls, measures)
@@ -69,19 +78,25 @@ def throttle(
             "append",
             GroupStateTimeout.NoTimeout,
         )
-        .selectExpr("seq", "meter_id", _TS, "accepted", f"nullif(value_seq, {_NEVER}L) AS value_seq", *names)
     )
-    return append_to_table(throttled, output, every)
+
+    def served_polls(new: DataFrame) -> Change:
+        value_seq = f"nullif(value_seq, {_NEVER}L) AS value_seq"
+        return Change(SERVED_POLLS, new.selectExpr("seq", "meter_id", _TS, "accepted", value_seq, *names))
+
+    return _keep(throttled, "xml_polls", names, served_polls, output, every)
 
 
 def notify_transitions(
     frames: DataFrame, output: str, coils: Sequence[Coil], every: str | None = None
 ) -> StreamingQuery:
-    """Write one row when an alarm is ``raised`` and one when it is ``cleared``. Frames that come late are ignored."""
+    """Add a row to ``transitions`` when an alarm is ``raised`` or ``cleared``. Frames from the past change nothing."""
 
     def changed_frames(_key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         last_seq, newest_s, last_mask = state.getOption or (_NEVER, _NEVER, 0)
-        rows = _new_in_order(chunks, last_seq)
+        rows, passed = _new_and_passed(chunks, last_seq)
+        if not passed.empty:
+            yield passed.assign(flipped=0)
         if rows.empty:
             return
         newest = np.maximum.accumulate(np.maximum(rows["epoch_s"].to_numpy(), newest_s))
@@ -103,15 +118,39 @@ def notify_transitions(
             GroupStateTimeout.NoTimeout,
         )
     )
-    transitions = (
-        per_coil(changes, coils)
-        .where("bit_get(flipped, bit_no) = 1")
-        .selectExpr("seq", "meter_id", _TS, "code", "IF(is_on, 'raised', 'cleared') AS transition")
-    )
-    return append_to_table(transitions, output, every)
+
+    def transitions(new: DataFrame) -> Change:
+        flips = per_coil(new, coils).where("bit_get(flipped, bit_no) = 1")
+        kind = "IF(is_on, 'raised', 'cleared') AS transition"
+        return Change(TRANSITIONS, flips.selectExpr("seq", "meter_id", _TS, "code", kind))
+
+    return _keep(changes, "coil_frames", ["mask"], transitions, output, every)
+
+
+def _keep(
+    walked: DataFrame,
+    source_table: str,
+    decoded: Sequence[str],
+    result: Callable[[DataFrame], Change],
+    output: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Commit the ``result`` of a micro-batch's new captures, and set the others aside with their ``decoded`` values."""
+
+    def commit(store: Store, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            changes = [result(batch.where("is_new"))]
+            passed = batch.where("NOT is_new").selectExpr("seq", "meter_id", _TS, *decoded)
+            if passed.count():
+                changes.append(set_aside(store, out_of_order(source_table, passed)))
+            store.commit(*changes, batch_id=batch_id)
+
+    return update_store(walked, output, commit, every)
 
 
-def _new_in_order(chunks: Iterator[pd.DataFrame], last_seq: int) -> pd.DataFrame:
+def _new_and_passed(chunks: Iterator[pd.DataFrame], last_seq: int) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """A meter's captures in order and each once: those after ``last_seq``, and the others."""
     rows = pd.concat(chunks, ignore_index=True)
     seqs, firsts = np.unique(rows["seq"].to_numpy(), return_index=True)
-    return rows.iloc[firsts[seqs > last_seq]]
+    rows = rows.iloc[firsts].assign(is_new=seqs > last_seq)
+    return rows[seqs > last_seq], rows[seqs <= last_seq]
