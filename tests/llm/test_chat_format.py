@@ -22,7 +22,7 @@ def plain_digests(rows: list[tuple]) -> list[tuple]:
     def sha256(text: str) -> str:
         return hashlib.sha256(text.encode()).hexdigest()
 
-    keyed = sorted((repr(conv), turn is None, turn or 0, role or "", text or "", conv) for conv, turn, role, text in rows)
+    keyed = sorted((repr(n), turn is None, turn or 0, role or "", text or "", n) for n, turn, role, text in rows)
     digests = []
     for conv_id, group in groupby(keyed, lambda row: row[-1]):
         turns = [row[3:5] for row in group]
@@ -44,14 +44,16 @@ def test_only_conflicts_are_escaped(spark):
 
 def test_the_parser_refuses_what_the_grammar_does_not_allow(spark):
     broken = ["x<s>user\na</s>", "<s>user\na", "<s>user</s>", "<s>user\n[INST]</s>", "<s>user\na</s>b</s>"]
-    parsed = table(spark, [(text,) for text in broken], {"text": pa.string()}).select(ChatTemplate().parse(F.col("text")))
+    texts = table(spark, [(text,) for text in broken], {"text": pa.string()})
+    parsed = texts.select(ChatTemplate().parse(F.col("text")))
     assert tuples(parsed) == [(None,)] * len(broken)
 
 
 @pytest.mark.parametrize("template", TEMPLATES)
 def test_hostile_turns_come_back_unchanged(spark, template):
     draw = random.Random(5)
-    pieces = [template.begin, template.end, template.separator, *template.reserved, *"&#;<[/s>*:😀\r", "&#60;", "&#38;"]
+    pieces = [template.begin, template.end, template.separator, *template.reserved]
+    pieces += [*"&#;<[/s>*:😀\r", "&#60;", "&#38;"]
 
     def hostile(longest: int) -> str:
         return "".join(draw.choices(pieces, k=draw.randint(0, longest)))

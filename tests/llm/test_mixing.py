@@ -22,8 +22,8 @@ def assert_budgets_are_met(plan: list) -> None:
 
 
 def test_what_a_small_source_cannot_give_goes_to_the_others(spark, either_plan):
-    rows = [(n, "web", 10) for n in range(900)] + [(n, "books", 9) for n in range(100)] + [(0, None, 50), (1, None, None)]
-    sized = table(spark, [*rows, (0, "spam", 50)], SIZES)
+    rows = [(n, "web", 10) for n in range(900)] + [(n, "books", 9) for n in range(100)]
+    sized = table(spark, [*rows, (0, None, 50), (1, None, None), (0, "spam", 50)], SIZES)
     weights = {"web": 1, "books": 0.25, None: 10}
 
     plan = plan_mix(sized, weights).collect()

@@ -34,7 +34,8 @@ def test_a_fifth_of_outliers_does_not_move_the_estimate(spark, either_plan):
     for group, center in centers.items():
         # No single coordinate of the outliers is remarkable; they only break the correlation.
         outliers = draw.normal([2, -2, 0], 0.2, (500, 3))
-        rows += [(group, x) for x in center + np.vstack([draw.multivariate_normal([0] * 3, covariance, 2000), outliers])]
+        regular = draw.multivariate_normal([0] * 3, covariance, 2000)
+        rows += [(group, x) for x in center + np.vstack([regular, outliers])]
 
     estimates = RobustCovariance([0.001] * 3).fit(table(spark, rows, POINTS)).collect()
 
@@ -52,7 +53,8 @@ def test_a_text_is_judged_among_its_peers(spark):
 
     rows = [(n, prose(n, 60 + n), "en", "web") for n in range(60)]
     rows += [(100 + n, tabular(n), "en", "tables") for n in range(40)]
-    rows += [(200, tabular(200), "en", "web"), (201, prose(201).upper(), "en", "web"), (202, prose(202), "en", "tables")]
+    rows += [(200, tabular(200), "en", "web"), (201, prose(201).upper(), "en", "web")]
+    rows += [(202, prose(202), "en", "tables")]
     rows += [(300 + n, prose(300 + n), "de", f"blog {n}") for n in range(40)] + [(400, tabular(400), "de", "forum")]
 
     rejected = judge_outliers(documents(spark, rows)).where("NOT kept").collect()

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tests.llm.corpus import documents, odd_rows, ordered, prose, tuples, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, ordered, tuples, with_clashing_columns
 from wattfleet.llm import queries
 from wattfleet.llm.personal_data import KINDS, find_personal_data
 
@@ -80,7 +80,8 @@ def test_a_plain_span_stays_beside_the_wider_one(spark):
 @pytest.mark.parametrize("seed", [1, 2])
 def test_plain_spans_equal_those_of_the_plain_patterns(spark, seed):
     draw = random.Random(seed)
-    pieces = [*"@@..-+ (a_é01", "256", "0007", "a.b", "1.2.3", "4111 1111 1111 1111", "+1 202", "5550142", " dot ", "two"]
+    pieces = [*"@@..-+ (a_é01", "256", "0007", "a.b", "1.2.3", "4111 1111 1111 1111", "+1 202", "5550142"]
+    pieces += [" dot ", "two"]
     rows = findings(spark, ["".join(draw.choices(pieces, k=draw.randint(1, 25))) for _ in range(3000)])
     assert {span.kind for row in rows for span in row.spans} == set(KINDS)
     for row in rows:
@@ -88,7 +89,8 @@ def test_plain_spans_equal_those_of_the_plain_patterns(spark, seed):
 
 
 def test_odd_and_very_long_rows(spark):
-    endless = ["a" * 300_000, "1" * 300_000, "1.1.1." + "1" * 9000, "a at " * 60_000, "one " * 60_000, "+1" + "(" * 99_999]
+    endless = ["a" * 300_000, "1" * 300_000, "1.1.1." + "1" * 9000]
+    endless += ["a at " * 60_000, "one " * 60_000, "+1" + "(" * 99_999]
     rows = odd_rows() + [(100, f"{text} x@example.org") for text in endless]
     found = find_personal_data(with_clashing_columns(documents(spark, rows)))
     expected = ((row[0], row[1] and row[1].replace("x@example.org", "[EMAIL]"), "extra") for row in rows)

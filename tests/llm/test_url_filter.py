@@ -62,7 +62,8 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark, either_plan):
         (9, "http://landing.test/", None),
     ]
     hops = [(f"http://hop.test/{n}", f"/{n + 1}") for n in range(40)]
-    redirects = [*hops, ("http://hop.test/40", "//bad.test/x"), ("http://bad.test/y", "http://landing.test"), (None, "/")]
+    redirects = [*hops, ("http://hop.test/40", "//bad.test/x")]
+    redirects += [("http://bad.test/y", "http://landing.test"), (None, "/")]
 
     judged = judge_pages(table(spark, pages, PAGES), rule_table(spark, RULES), table(spark, redirects, REDIRECTS))
 
@@ -88,7 +89,7 @@ def test_aliases_are_read_from_real_tags_only(spark):
 
 def test_references_resolve_as_in_the_standard_library(spark):
     bases = ["http://a.test/b/c/d?q", "https://a.test"]
-    references = ["g", "./g", "g/", "/g", "//h.test/g", "?y", "g?y/../z#s", "#s", "..", "../g", "../../../g", "ftp://x/y"]
+    references = "g ./g g/ /g //h.test/g ?y g?y/../z#s #s .. ../g ../../../g ftp://x/y".split()
     pairs = [(base, reference) for base in bases for reference in references]
     resolved = table(spark, pairs, REDIRECTS).select("*", resolve(F.col("target"), F.col("url")))
     assert tuples(resolved) == ordered((*pair, urljoin(*pair)) for pair in pairs)

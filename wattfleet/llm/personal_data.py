@@ -59,7 +59,8 @@ def find_personal_data(docs: DataFrame, cascade: Sequence[Transducer] | None = N
 
 def listed_spans(spans: Column) -> Column:
     """Spans as one line: ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(each, ",")
 
 
 def _findings(text: str, cascade: Sequence[Transducer]) -> tuple[list[Span], str | None]:

@@ -26,8 +26,8 @@ _LEVEL = 3
 # The dictionary trainer needs about this many blocks.
 _LEAST_BLOCKS = 8
 
-# Added to a text's length in its margin, so that a byte more or less does not decide about a very short text.
-_PRIOR_BYTES = 32
+# A margin counts in this much typical text, so that a byte more or less does not decide about a very short one.
+_PRIOR_BYTES = 64
 
 # One example in this many is kept from the dictionaries, for the curve.
 _CALIBRATION_PERIOD = 3
@@ -37,6 +37,7 @@ _CALIBRATION_PERIOD = 3
 class CompressionClassifier:
     good_dictionary: bytes
     bad_dictionary: bytes
+    typical_margin: float = 0.0
     slope: float = 0.0
     intercept: float = 0.0
 
@@ -68,24 +69,24 @@ class CompressionClassifier:
         good, bad = ([row["text"].encode() for row in examples if row["quality"] == label] for label in (GOOD, BAD))
         model = cls(_train_dictionary(good, dictionary_bytes), _train_dictionary(bad, dictionary_bytes))
 
-        unseen = sample.where("calibrates").select(model.margin("text").alias("margin"), "quality").toArrow()
-        unseen = unseen.sort_by([("margin", "ascending"), ("quality", "ascending")])
-        slope, intercept = _fit_logistic(unseen["margin"].to_numpy(), unseen["quality"].to_numpy())
-        return replace(model, slope=slope, intercept=intercept)
+        return model._calibrated(sample.where("calibrates"))
 
-    def margin(self, text: Column | str) -> Column:
+    def saved_bytes(self, text: Column | str) -> Column:
+        """How much smaller a text is with the good dictionary than with the bad one."""
         dictionaries = self.good_dictionary, self.bad_dictionary
 
-        @F.arrow_udf("double")
-        def margins(texts: pa.Array) -> pa.Array:
+        @F.arrow_udf("long")
+        def savings(texts: pa.Array) -> pa.Array:
             good, bad = map(_compressor, dictionaries)
-            return pa.array((_margin(text.as_py(), good, bad) for text in texts.cast(pa.binary())), pa.float64())
+            return pa.array((_saved(text.as_py(), good, bad) for text in texts.cast(pa.binary())), pa.int64())
 
-        return margins(whole_text(text))
+        return savings(whole_text(text))
 
     def probability(self, text: Column | str) -> Column:
         """How likely a whole text is good. A null or empty text has margin 0, and the probability of that margin."""
-        return 1 / (1 + F.exp(-(self.slope * self.margin(text) + self.intercept)))
+        size = F.octet_length(whole_text(text))
+        margin = F.when(size > 0, self._margin(self.saved_bytes(text), size)).otherwise(0.0)
+        return 1 / (1 + F.exp(-(self.slope * margin + self.intercept)))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add each row's ``score``, the ``probability`` of its ``text``. No other column is read."""
@@ -94,6 +95,16 @@ class CompressionClassifier:
     def accepted(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
         return docs.where(self.probability("text") >= min_score)
 
+    def _calibrated(self, unseen: DataFrame) -> CompressionClassifier:
+        measured = unseen.select(self.saved_bytes("text"), F.octet_length("text"), "quality").collect()
+        saved, size, quality = np.reshape(sorted(measured), (-1, 3)).T
+        model = replace(self, typical_margin=float(np.median(saved / np.maximum(size, 1))) if measured else 0.0)
+        slope, intercept = _fit_logistic(model._margin(saved, size), quality)
+        return replace(model, slope=slope, intercept=intercept)
+
+    def _margin[Numbers: (Column, np.ndarray)](self, saved: Numbers, size: Numbers) -> Numbers:
+        return (saved + _PRIOR_BYTES * self.typical_margin) / (size + _PRIOR_BYTES)
+
 
 def _sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     marked = labels.select("doc_id", "quality").where(F.col("quality").isin(GOOD, BAD))
@@ -114,7 +125,8 @@ def _train_dictionary(texts: list[bytes], size: int) -> bytes:
     blocks = [block for text in texts for block in _blocks(text)]
     if sum(map(len, blocks)) < _LEAST_BLOCKS * _BLOCK_BYTES:
         return b"".join(blocks)
-    return zstandard.train_dictionary(size, blocks, k=64, d=6, split_point=1.0, level=_LEVEL, dict_id=1).as_bytes()
+    # Short segments make the dictionary a vocabulary of the class, not a few of its passages.
+    return zstandard.train_dictionary(size, blocks, k=16, d=6, split_point=1.0, level=_LEVEL, dict_id=1).as_bytes()
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -122,9 +134,8 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(_LEVEL, dict_data=prepared, write_dict_id=False)
 
 
-def _margin(text: bytes, good: zstandard.ZstdCompressor, bad: zstandard.ZstdCompressor) -> float:
-    saved = sum(len(bad.compress(block)) - len(good.compress(block)) for block in _blocks(text))
-    return saved / (len(text) + _PRIOR_BYTES)
+def _saved(text: bytes, good: zstandard.ZstdCompressor, bad: zstandard.ZstdCompressor) -> int:
+    return sum(len(bad.compress(block)) - len(good.compress(block)) for block in _blocks(text))
 
 
 def _fit_logistic(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
