@@ -71,7 +71,8 @@ def test_a_restored_folder_reads_back_unchanged(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "name", ["read_meter_csv", "convert_logs_to_store", "logs_to_daily_energy", "ingest_log_folder", "stream_ingest_logs"]
+    "name",
+    ["read_meter_csv", "convert_logs_to_store", "logs_to_daily_energy", "ingest_log_folder", "stream_ingest_logs"],
 )
 def test_no_log_is_passed_over_for_its_name(spark, catalog, tmp_path, name):
     paths = ["_old/A_1.csv", ".sync/C_1.csv", "a/_D_1.csv", "B_12:00.csv"]

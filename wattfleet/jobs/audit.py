@@ -1,4 +1,4 @@
-"""Reconciling the download folder, the ledger and the stored readings, before anyone clears logs. Nothing is changed."""
+"""Reconciling download folder, ledger and stored readings, before anyone clears logs. Nothing is changed."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,7 +65,7 @@ def _checked_points(logged: DataFrame, stored: DataFrame) -> DataFrame:
         .join(cells, [*_POINT, "_cell"], "left")
         .groupBy("basename", *_POINT, "psys")
         .agg(*exprs("count(_rows) > 0 AS _stored", "min(least(abs(psys - _low), abs(psys - _high))) AS _gap"))
-        .selectExpr("*", f"psys IS NOT NULL AND coalesce(_gap > {TOLERANCE_W}D, true) AS _unconfirmed")
+        .selectExpr("*", f"_stored AND psys IS NOT NULL AND coalesce(_gap > {TOLERANCE_W}D, true) AS _differs")
         .groupBy("basename", *_POINT, "_stored")
-        .agg(*exprs("1 AS n_points", "int(NOT _stored) AS n_missing", "int(_stored AND any(_unconfirmed)) AS n_differing"))
+        .agg(*exprs("1 AS n_points", "int(NOT _stored) AS n_missing", "int(any(_differs)) AS n_differing"))
     )

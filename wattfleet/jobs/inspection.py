@@ -47,8 +47,8 @@ def inspect_meter(
         project(readings, names)
         .selectExpr(f"{figures} AS figures", f"{entry_labels(measures)} AS label")
         .selectExpr("inline(arrays_zip(figures, label))")
-        .selectExpr("figures.*", "figures.latest.ts AS last_ts", f"{labelled('figures.latest.value', 'label')} AS entry")
-        .drop("latest")
+        .selectExpr("figures.*", "label")
+        .selectExpr("* EXCEPT (latest, label)", "latest.ts AS last_ts", f"{labelled('latest.value', 'label')} AS entry")
     )
     tables = {"statistics": statistics, "series": mean_series(readings, DEFAULT_RULE, names)}
     written = replace_outputs(tables, output_folder)["statistics"]

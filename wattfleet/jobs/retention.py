@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from wattfleet.functions.sql import exprs, literal
 from wattfleet.functions.times import bucket_start
-from wattfleet.readings import measure_columns, project
+from wattfleet.readings import IDENTITY, measure_columns, project
 from wattfleet.sources.store import READINGS, Change, Store
 
 SUMMARIES = "summaries"
@@ -35,7 +35,8 @@ def age_out(store: Store, archive: Store, cut_off: date) -> None:
     if old_days:
         old = store.read(READINGS, old_days)
         outgoing = summarize(old).selectExpr("*", f"{literal(uuid.uuid4().hex)} AS hand_over")
-        store.commit(Change(OUTGOING, outgoing, "replace"), Change(READINGS, old.limit(0), "replace_days", days=old_days))
+        removal = Change(READINGS, old.limit(0), "replace_days", days=old_days)
+        store.commit(Change(OUTGOING, outgoing, "replace"), removal)
         _hand_over(store, archive)
 
 
@@ -52,12 +53,12 @@ def summarize(readings: DataFrame) -> DataFrame:
 
 
 def both_tiers(store: Store, archive: Store) -> DataFrame:
-    """The whole history in the shape of summaries, by ``tier``: archived buckets, and raw readings as buckets of one."""
+    """The whole history as summaries, by ``tier``: archived buckets, and raw readings as buckets of one."""
     readings = store.read()
     measures = measure_columns(readings)
     counts = (f"bigint({name} IS NOT NULL) AS {name}_n" for name in measures)
     values = (f"{name} AS {name}_{kind}" for name in measures for kind in ("min", "mean", "max"))
-    raw = project(readings, measures).selectExpr("seq", "meter_id", "'raw' AS tier", "ts", "1L AS n_rows", *counts, *values)
+    raw = project(readings, measures).selectExpr(*IDENTITY, "'raw' AS tier", "1L AS n_rows", *counts, *values)
     if SUMMARIES not in archive:
         return raw
     archived = archive.read(SUMMARIES).drop("day").selectExpr("*", "'archive' AS tier")

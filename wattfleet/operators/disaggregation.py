@@ -62,6 +62,7 @@ def daily_appliance_energy(
             "collect_list(outage) AS _outages",
         )
     )
+    appliance = "struct(power_w, n_runs, _run_s)"
     overlap = seconds_between("greatest(since, outage.begins)", "least(ts, outage.ends)")
     appliances = (
         _split_at_midnight(_runs(steps))
@@ -71,7 +72,7 @@ def daily_appliance_energy(
         .groupBy(*PHASE, "day", "power_w")
         .agg(*exprs("count(*) AS n_runs", "sum(_seen_s) AS _run_s"))
         .groupBy(*PHASE, "day")
-        .agg(*exprs("sum(power_w * _run_s) / 3.6e6 AS _run_kwh", "collect_list(struct(power_w, n_runs, _run_s)) AS _all"))
+        .agg(*exprs("sum(power_w * _run_s) / 3.6e6 AS _run_kwh", f"collect_list({appliance}) AS _all"))
     )
     # A missed switching makes a run too long. If runs exceed what was drawn above the lowest load, they shrink to fit.
     standing = "min(_lowest_w) OVER (PARTITION BY meter_id, measure) * _covered_s / 3.6e6"

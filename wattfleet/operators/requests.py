@@ -66,9 +66,8 @@ def preset_series(
     lines = [(name, measure) for name in presets for measure in PRESETS[name].measures]
     measures, widths = list(dict.fromkeys(measure for _, measure in lines)), {one.size for one in rules.values()}
 
-    cells = bucket_statistics(
-        within_range(readings, range_text, today), Rule("second", gcd(*widths)), dict.fromkeys(measures, ["sum", "count"])
-    )
+    selected = within_range(readings, range_text, today)
+    cells = bucket_statistics(selected, Rule("second", gcd(*widths)), dict.fromkeys(measures, ["sum", "count"]))
     means = (
         cells.selectExpr("*", f"explode({literal(sorted(widths))}) AS width_s")
         .groupBy(*exprs("meter_id", "width_s", f"floor({epoch_seconds('bucket')} / width_s) AS slot"))

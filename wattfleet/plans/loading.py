@@ -190,7 +190,7 @@ FROM (
 
 
 def audit_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Before logs are cleared: which names are fully stored, partly stored, stored without a record, waiting or gone."""
+    """Before logs are cleared: which names are stored, partly stored, stored without a record, waiting or gone."""
     store = _new_store(spark)
     ledger = Change(ingest.LEDGER, tables.read_table(spark, data_dir, "ingest_ledger"), by_day=False)
     store.commit(Change(READINGS, tables.readings(spark, data_dir).select("seq", "meter_id", "ts", "psys")), ledger)

@@ -46,7 +46,7 @@ class LogFolder:
         return self.fetch(self.listing())
 
     def listing(self) -> DataFrame:
-        """``file_path`` and ``landed_at`` of all logs. The top folders are shared out among tasks; no file is opened."""
+        """``file_path`` and ``landed_at`` of all logs. Tasks share out the top folders, and open no file."""
         open_folders = partial(_open_folders, Folder(self.spark, self.root).path_for_tasks)
         entries = self.spark.sql("SELECT '' AS file_path, false AS is_file, 0L AS modified_us")
         for _ in range(_LEVELS_SHARED_OUT):

@@ -120,7 +120,7 @@ def write_text_files(
 
 
 def _in_parts(lines: DataFrame, lines_per_file: int) -> DataFrame:
-    """Add each line's ``day`` and the number of its ``_part`` of that day. Lines are numbered only if some day is cut."""
+    """Add each line's ``day`` and its ``_part`` of that day. Lines are numbered only if some day is cut."""
     dated = lines.selectExpr("seq", "meter_id", "ts", "line", f"{DAY} AS day")
     if dated.groupBy("meter_id", "day").count().where(f"count > {lines_per_file}").isEmpty():
         return dated.selectExpr("*", "0 AS _part")
