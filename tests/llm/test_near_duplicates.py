@@ -76,12 +76,17 @@ def test_no_link_is_lost_when_crowded_buckets_are_split(spark, either_plan):
     assert as_sets(fingerprint_components(prints, 2)) == plain_components(all_links(codes))
 
 
-def test_components_of_a_long_chain_and_a_hub(spark):
-    edges = [(n, n + 1) for n in range(400)] + [(1000, 1001 + n) for n in range(300)] + [(5000, 5001), (5001, 5000)]
+def test_components_of_a_chain_and_a_hub(spark):
+    edges = [(n, n + 1) for n in range(40)] + [(1000, 1001 + n) for n in range(300)] + [(5000, 5001), (5001, 5000)]
     found = connected_components(table(spark, [*edges, (7, None), (9000, 9000)], {"a": pa.int64(), "b": pa.int64()}))
     assert as_sets(found) == plain_components(edges)
 
 
+def test_many_steps_do_not_slow_planning_down(spark):
+    components = connected_components(spark.range(200_000).selectExpr("id AS a", "id + 1 AS b"))
+    assert [row["count"] for row in components.groupBy("component").count().collect()] == [200_001]
+
+
 def test_odd_rows_and_near_copies(spark):
     original = prose(50, 5000)
     rows = odd_rows() + [(50, original), (51, original.upper() + " the end"), *((60 + n, prose(60)) for n in range(40))]

@@ -5,7 +5,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattfleet.workspace import materialize
+from wattfleet.workspace import materialize, scratch_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,15 +19,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     largest component. Neighbours are never listed: a hub's edges are reduced before the shuffle that finds minima,
     and Spark splits the joins in which a hub is a skewed key.
     """
-    edges = _simple(edges)
     moves = []
-    for step in itertools.count():
-        if edges.isEmpty():
-            break
-        moves.append(materialize(_lowest_neighbours(edges, step)))
-        edges = _simple(_follow(_follow(edges, "a", moves[-1]), "b", moves[-1]))
+    with scratch_folder(edges.sparkSession) as scratch:
+        rest = edges
+        for step in itertools.count():
+            rest = _stored(rest, f"{scratch.path}/edges-{step}")
+            if rest.isEmpty():
+                break
+            moves.append(materialize(_lowest_neighbours(rest, step)))
+            rest = _follow(_follow(rest, "a", moves[-1]), "b", moves[-1])
     if not moves:
-        return edges.toDF("node", "component")
+        return edges.selectExpr("a AS node", "b AS component").limit(0)
 
     # Going backwards, each join is only as large as its own step.
     components = moves.pop()
@@ -41,8 +43,14 @@ def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFra
     return _follow(rows.withColumn("component", F.col(node)), "component", components)
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+def _stored(edges: DataFrame, path: str) -> DataFrame:
+    """The distinct edges as a table.
+
+    A checkpoint would inherit the estimated size of the joins before it, a number whose digits triple with each step.
+    """
+    simple = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    simple.write.parquet(path)
+    return edges.sparkSession.read.schema(simple.schema).parquet(path)
 
 
 def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
