@@ -8,14 +8,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from wattfleet.sources.tables import SCHEMAS, table_path
-
 
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            if Path(path := table_path(str(data_dir), name)).exists():
-                database.execute(f"CREATE VIEW {name} AS FROM '{path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return pa.table(database.sql(sql))
 
 
