@@ -8,11 +8,13 @@ an empty table into an empty table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattfleet.folders import Folder
 from wattfleet.llm.decontamination import decontaminate
 from wattfleet.llm.mixing import mix_documents
 from wattfleet.llm.near_duplicates import drop_near_duplicates
 from wattfleet.llm.queries import SHARDS, SOURCE_WEIGHTS, corpus_table, quality_classifier
 from wattfleet.llm.sharding import ShardTable
+from wattfleet.sources.outputs import replace_output
 from wattfleet.workspace import new_location
 
 
@@ -51,11 +53,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read from there."""
+def run(spark: SparkSession, sf_dir: str, output_folder: str | None = None) -> DataFrame:
+    """Apply the stages to the data folder's documents. Each result is written as Parquet and read from there.
+
+    The tables go to ``output_folder``, or to a new one in the shared folder. A table gets its stage's name only when
+    it is complete, and one that is there already is used, so a stopped run resumes when given the same folder.
+    """
+    output = Folder(spark, output_folder or new_location(spark, "corpus"))
     docs = corpus_table(spark, sf_dir)
-    folder = new_location(spark, "corpus")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if not output.exists(name):
+            replace_output(stage(spark, docs, sf_dir), output.path, name)
+        docs = spark.read.parquet(f"{output.path}/{name}")
     return docs

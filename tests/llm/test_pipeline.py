@@ -52,8 +52,9 @@ def test_a_stage_takes_odd_and_empty_tables(spark, folder, stage):
     assert stage(spark, docs.limit(0), folder).isEmpty()
 
 
-def test_the_whole_run(spark, data_dir):
-    docs, result = queries.corpus_table(spark, data_dir), corpus_pipeline.run(spark, data_dir)
+def test_the_whole_run_and_its_resumption(spark, data_dir, tmp_path):
+    docs, result = queries.corpus_table(spark, data_dir), corpus_pipeline.run(spark, data_dir, str(tmp_path))
+    assert set(corpus_pipeline.run(spark, data_dir, str(tmp_path)).inputFiles()) == set(result.inputFiles())
     assert result.columns == [*docs.columns, "slot", "shard"]
     assert result.where("n_chars != length(text)").isEmpty()
     assert not ids(result) & ids(queries.benchmark_leaks(spark, data_dir).where("contaminated"))
