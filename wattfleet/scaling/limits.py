@@ -25,5 +25,5 @@ GROUP_ROWS = Limit("spark.wattfleet.groupRows", 250_000)
 # Most rows of a narrow lookup table that is broadcast.
 BROADCAST_ROWS = Limit("spark.wattfleet.broadcastRows", 500_000)
 
-# Most rows of one meter in a micro-batch, when a table is replayed through a job that keeps state per meter.
+# Rows of the busiest meter in a micro-batch, when a table is replayed through a job that keeps state per meter.
 REPLAY_ROWS = Limit("spark.wattfleet.replayRows", 1_000_000)
