@@ -7,11 +7,13 @@ A logistic curve, fitted on examples that neither dictionary has seen, turns the
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattfleet.llm.columns import packed, unpacked, whole_text
@@ -60,16 +62,13 @@ class CompressionClassifier:
         0.5.
         """
         sample = materialize(_sample(docs, labels, sample_rows))
-        in_turn = Window.partitionBy("quality").orderBy("draw", "doc_id")
-        sample = sample.withColumn("calibrates", F.row_number().over(in_turn) % _CALIBRATION_PERIOD == 0)
+        index = sample.select("doc_id", "draw", "quality", F.octet_length("text").alias("size"))
+        training, calibrating = _split(index.toArrow().to_pandas(), training_bytes)
 
-        fitting = sample.where(~F.col("calibrates") & (F.octet_length("text") <= training_bytes))
-        fitting = fitting.withColumn("so_far", F.sum(F.octet_length("text")).over(in_turn))
-        examples = fitting.where(F.col("so_far") <= training_bytes).toArrow().sort_by("so_far").to_pylist()
+        examples = sorted(_rows_of(sample, training).toArrow().to_pylist(), key=itemgetter("draw", "doc_id"))
         good, bad = ([row["text"].encode() for row in examples if row["quality"] == label] for label in (GOOD, BAD))
         model = cls(_train_dictionary(good, dictionary_bytes), _train_dictionary(bad, dictionary_bytes))
-
-        return model._calibrated(sample.where("calibrates"))
+        return model._calibrated(_rows_of(sample, calibrating))
 
     def saved_bytes(self, text: Column | str) -> Column:
         """How much smaller a text is with the good dictionary than with the bad one."""
@@ -115,6 +114,19 @@ def _sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     return texts.groupBy("doc_id", "draw", "quality").agg(F.max(whole_text("text")).alias("text"))
 
 
+def _split(index: pd.DataFrame, training_bytes: int) -> tuple[pd.Series, pd.Series]:
+    """The ids of the sample that train the dictionaries, and those that fit the curve."""
+    index = index.sort_values(["draw", "doc_id"])
+    calibrates = (index.groupby("quality").cumcount() + 1) % _CALIBRATION_PERIOD == 0
+    others = index[~calibrates & (index["size"] <= training_bytes)]
+    return others["doc_id"][others.groupby("quality")["size"].cumsum() <= training_bytes], index["doc_id"][calibrates]
+
+
+def _rows_of(sample: DataFrame, ids: pd.Series) -> DataFrame:
+    chosen = sample.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(ids, pa.int64())}))
+    return sample.join(F.broadcast(chosen), "doc_id")
+
+
 def _blocks(text: bytes) -> list[bytes]:
     """Even blocks that cover a text."""
     count = -(-len(text) // _BLOCK_BYTES)
