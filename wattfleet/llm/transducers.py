@@ -24,6 +24,10 @@ _DIGIT_NAMES = (
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
 _DIGIT_NAME = rf"(?:{'|'.join(_DIGITS)})\b"
 
+# Letters that pass for digits, in a word that has a real digit and nothing else.
+_LETTERS_AS_DIGITS = str.maketrans("OolI", "0011")
+_MIXED_NUMBER = r"[0-9OolI](?<!\w.)(?:(?<=[0-9])|[OolI]*+[0-9])[0-9OolI]*+\b"
+
 _SIGNS = {"at": "@", "arroba": "@", "arobase": "@", "dot": ".", "punkt": ".", "punto": ".", "point": "."}
 
 # "at" is an everyday word, so it counts only before a domain that ends in "dot" and one of these common endings.
@@ -32,7 +36,7 @@ _SPELLED_DOMAIN = rf"(?:[a-z0-9-]++(?:\.| dot )){{0,8}}[a-z0-9-]++ dot (?:{'|'.j
 
 
 class Rewritten(NamedTuple):
-    """A text, and the start and end of each replacement in it and in the text before."""
+    """A text, and for each replacement that changed a length its start and end there and in the text before."""
 
     text: str
     edits: list[tuple[int, int, int, int]]
@@ -59,7 +63,7 @@ class Transducer(NamedTuple):
         def replace(match: re.Match) -> str:
             nonlocal shift
             (start, end), new = match.span(), self.output(match)
-            if not end - start == len(new) == 1:
+            if len(new) != end - start:
                 edits.append((start + shift, start + shift + len(new), start, end))
                 shift += len(new) - (end - start)
             return new
@@ -80,6 +84,7 @@ def standard_cascade() -> tuple[Transducer, ...]:
 
     return (
         Transducer(re.compile(r"[^\x00-\x7fÀ-ÿ]"), lambda match: plain.get(match[0], match[0])),
+        Transducer(re.compile(_MIXED_NUMBER), lambda match: match[0].translate(_LETTERS_AS_DIGITS)),
         step(rf"\b({_DIGIT_NAME})(?:[ -](?={_DIGIT_NAME}))?", lambda match: _DIGITS.get(match[1].lower(), match[1])),
         step(r" ?[\[({<] ?(\.|dot|punkt|punto|point) ?[\])}>] ?", lambda _: " dot "),
         step(r" ?[\[({<] ?(@|at|arroba|arobase) ?[\])}>] ?", sign),
