@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattfleet.llm.columns import bind, whole_text
+from wattfleet.scaling.skew import attach
 
 _ESCAPE_CHARACTERS = set("&#;0123456789")
 
@@ -112,7 +113,8 @@ def format_chats(
     so_far = Window.partitionBy(*keys).orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
     rendered = (
         source.repartition(*keys)
-        .select("*", F.inline(F.array(F.coalesce(*lighter, attempt(THOROUGH)))))
+        .withColumn("accepted", F.coalesce(*lighter, attempt(THOROUGH)))
+        .select("*", "accepted.*")
         .withColumn("end", F.sum(F.length("rendered")).over(so_far) - len(template.end))
         .withColumn("start", F.col("end") - F.col("text_chars"))
     )
@@ -139,37 +141,34 @@ def read_back(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> Data
     """An audit of ``format_chats`` from its output alone: counts and SHA-256 digests for each conversation.
 
     ``turns_sha256`` covers the role, a line feed, the text and a line feed of each parsed turn; ``loss_sha256`` covers
-    the unescaped text under the mask. A digest cannot be taken in parts, so this does gather each conversation.
+    the unescaped text under the mask. A digest cannot be taken in parts, so a conversation of several segments is
+    gathered; the others are digested where they are.
     """
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     masked = F.transform(
         "loss_spans",
         lambda span: template.unescape(F.substr("formatted", span["start"] + 1, span["end"] - span["start"])),
     )
-    piece = F.struct(
-        F.col("segment").isNull(),
-        "segment",
-        F.array_join(lines, "").alias("turns"),
-        F.array_join(masked, "").alias("loss"),
+    # In an array, a null id joins like any other.
+    keyed = chats.withColumn("key", F.array("conv_id"))
+    segments = (
+        attach(keyed, keyed.groupBy("key").count().where("count > 1"), ["key"], "left")
+        .withColumn("turns", template.parse(F.col("formatted")))
+        .withColumns({"lines": F.array_join(lines, ""), "loss": F.array_join(masked, "")})
     )
-    conversations = (
-        chats.withColumn("turns", template.parse(F.col("formatted")))
-        .select("conv_id", piece.alias("piece"), F.size("turns").alias("n_turns"), F.length("formatted").alias("chars"))
-        .groupBy("conv_id")
-        .agg(
-            F.sort_array(F.collect_list("piece")).alias("pieces"),
-            F.sum("n_turns").alias("n_turns"),
-            F.sum("chars").alias("formatted_chars"),
-        )
-    )
-    loss = F.array_join("pieces.loss", "")
-    return conversations.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("pieces.turns", ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
+
+    def digest(text: str) -> Column:
+        is_whole = F.col("count").isNull()
+        pieces = F.collect_list(F.when(~is_whole, F.struct(F.col("segment").isNull(), "segment", text)))
+        gathered = F.sha2(F.array_join(F.sort_array(pieces)[text], ""), 256)
+        return F.coalesce(F.max(F.when(is_whole, F.sha2(text, 256))), gathered)
+
+    return segments.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        digest("lines").alias("turns_sha256"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        digest("loss").alias("loss_sha256"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
     )
 
 
