@@ -87,10 +87,10 @@ def test_aliases_are_read_from_real_tags_only(spark):
     assert spark.range(1).select(declared_aliases(F.lit(html))).first()[0] == ["/a?x=1&y=2", "/b"]
 
 
-def test_references_resolve_as_in_the_standard_library(spark):
+def test_links_resolve_as_in_the_standard_library(spark):
     bases = ["http://a.test/b/c/d?q", "https://a.test"]
-    references = "g ./g g/ /g //h.test/g ?y g?y/../z#s #s .. ../g ../../../g ftp://x/y".split()
-    pairs = [(base, reference) for base in bases for reference in references]
+    links = "g ./g g/ /g //h.test/g ?y g?y/../z#s #s .. ../g ../../../g ftp://x/y".split()
+    pairs = [(base, link) for base in bases for link in links]
     resolved = table(spark, pairs, REDIRECTS).select("*", resolve(F.col("target"), F.col("url")))
     assert tuples(resolved) == ordered((*pair, urljoin(*pair)) for pair in pairs)
 

@@ -69,7 +69,7 @@ class ChatTemplate:
 
     def unescape(self, text: Column) -> Column:
         for character in reversed(_escapable((*self._controls, self.separator))):
-            text = F.replace(text, F.lit(_reference(character)), F.lit(character))
+            text = F.replace(text, F.lit(_entity(character)), F.lit(character))
         return text
 
     @property
@@ -175,10 +175,10 @@ def read_back(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> Data
 def _escape(text: Column, marks: tuple[str, ...], level: int) -> Column:
     if level == CONTROLS:
         for mark in marks:
-            text = F.replace(text, F.lit(mark), F.lit(_reference(mark[0]) + mark[1:]))
+            text = F.replace(text, F.lit(mark), F.lit(_entity(mark[0]) + mark[1:]))
     elif level == THOROUGH:
         for character in _escapable(marks):
-            text = F.replace(text, F.lit(character), F.lit(_reference(character)))
+            text = F.replace(text, F.lit(character), F.lit(_entity(character)))
     return text
 
 
@@ -186,5 +186,5 @@ def _escapable(marks: tuple[str, ...]) -> list[str]:
     return ["&", *sorted({mark[0] for mark in marks})]
 
 
-def _reference(character: str) -> str:
+def _entity(character: str) -> str:
     return f"&#{ord(character)};"

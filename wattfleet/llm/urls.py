@@ -43,10 +43,10 @@ def declared_aliases(html: Column) -> Column:
     return F.filter(targets, lambda found: found != "")
 
 
-def resolve(reference: Column, base: Column) -> Column:
-    """The absolute URL that a reference means on the page at ``base``."""
+def resolve(link: Column, base: Column) -> Column:
+    """The absolute URL that a link means on the page at ``base``."""
     scheme = F.regexp_extract(base, r"^[^:]*+:", 0)
-    own_path, rest = (F.regexp_extract(reference, r"(?s)^([^?#]*)(.*)", group) for group in (1, 2))
+    own_path, rest = (F.regexp_extract(link, r"(?s)^([^?#]*)(.*)", group) for group in (1, 2))
     folder = F.greatest(F.regexp_extract(path(base), r"(?s)^.*/", 0), F.lit("/"))
     merged = (
         F.when(own_path == "", path(base))
@@ -54,9 +54,9 @@ def resolve(reference: Column, base: Column) -> Column:
         .otherwise(F.concat(folder, own_path))
     )
     return (
-        F.when(reference.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*+:"), reference)
-        .when(reference.startswith("//"), F.concat(scheme, reference))
-        .when(reference.rlike(r"^(?:#|\z)"), F.concat(F.substring_index(base, "#", 1), reference))
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*+:"), link)
+        .when(link.startswith("//"), F.concat(scheme, link))
+        .when(link.rlike(r"^(?:#|\z)"), F.concat(F.substring_index(base, "#", 1), link))
         .otherwise(F.concat(scheme, F.lit("//"), host(base), bind(merged, _without_dot_segments), rest))
     )
 
