@@ -5,15 +5,17 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from wattfleet.catalog import Catalog, column_names
-from wattfleet.functions.sql import exprs, listed, literal
+from wattfleet.functions.sql import array, exprs, listed, literal
+from wattfleet.functions.values import finite_columns
 from wattfleet.readings import catalog_columns, measure_columns, numbered_values
-from wattfleet.scaling.quantiles import exact_quantiles, value_cells
+from wattfleet.scaling.quantiles import exact_quantiles, quantile_of_sorted, value_cells
 from wattfleet.scaling.skew import by_group_size
 from wattfleet.workspace import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 
 _SERIES = ["meter_id", "place"]
+_ROWS_PER_CHUNK = 1024
 
 
 def available_measures(readings: DataFrame, catalog: Catalog) -> DataFrame:
@@ -37,7 +39,7 @@ def describe(
     """Count, mean, sample deviation, extremes and exact percentiles for each meter and measure, logged or not.
 
     The 25% percentile is named ``q25``. Measures in ``by_size`` are described by their absolute values. A series
-    that fits one task takes Spark's exact ``percentile``; longer ones are described by distributed counting.
+    that fits one task is sorted there; longer ones are described by distributed counting.
     """
     if not percentiles or not all(0 <= fraction <= 1 for fraction in percentiles):
         raise ValueError("Give at least one percentile, each between 0 and 1")
@@ -46,7 +48,7 @@ def describe(
     figures = by_group_size(
         readings.selectExpr("meter_id", *(f"abs({name}) AS {name}" if name in by_size else name for name in measures)),
         ["meter_id"],
-        lambda short: _describe_directly(numbered_values(short, measures, keep=["meter_id"]), fractions),
+        lambda short: _describe_by_sorting(short, measures, fractions),
         lambda long: _describe_by_counting(numbered_values(long, measures, keep=["meter_id"]), fractions),
     )
     return (
@@ -69,16 +71,32 @@ def describe_as_json(readings: DataFrame, measure: str = "all") -> DataFrame:
     )
 
 
-def _describe_directly(values: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
-    percentiles = f"percentile(value, {literal(map(float, fractions.values()))})"
-    return values.groupBy(*_SERIES).agg(
-        *exprs(
-            "count(*) AS n",
-            "least(greatest(avg(value), min(value)), max(value)) AS mean_value",
-            "stddev_samp(value) AS std_value",
-            "min(value) AS min_value",
-            *(f"{percentiles}[{place}] AS {name}" for place, name in enumerate(fractions)),
-            "max(value) AS max_value",
+def _describe_by_sorting(readings: DataFrame, measures: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+    # Spark holds collected values as objects, so they are packed into arrays a few rows at a time.
+    chunk = f"monotonically_increasing_id() DIV {_ROWS_PER_CHUNK} AS _chunk"
+    series = (
+        readings.repartition("meter_id")
+        .selectExpr("meter_id", *finite_columns(measures), chunk)
+        .groupBy("meter_id", "_chunk")
+        .agg(*exprs(f"{array(f'collect_list({name})' for name in measures)} AS _packs"))
+        .selectExpr("meter_id", "posexplode(_packs) AS (place, _pack)")
+        .groupBy(*_SERIES)
+        .agg(*exprs("sort_array(flatten(collect_list(_pack))) AS _sorted"))
+    )
+    percentiles = (f"{quantile_of_sorted('_sorted', fraction)} AS {name}" for name, fraction in fractions.items())
+    return (
+        series.selectExpr("*", *percentiles)
+        .selectExpr(*_SERIES, *fractions, "explode(_sorted) AS value")
+        .groupBy(*_SERIES)
+        .agg(
+            *exprs(
+                "count(*) AS n",
+                "least(greatest(avg(value), min(value)), max(value)) AS mean_value",
+                "stddev_samp(value) AS std_value",
+                "min(value) AS min_value",
+                *(f"any_value({name}) AS {name}" for name in fractions),
+                "max(value) AS max_value",
+            )
         )
     )
 

@@ -5,7 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattfleet.functions.sql import exprs
 from wattfleet.scaling.limits import BROADCAST_ROWS, GROUP_ROWS
 from wattfleet.workspace import materialize
 
