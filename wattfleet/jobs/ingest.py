@@ -77,13 +77,12 @@ def load_logs(store: Store, folder: LogFolder, chosen: DataFrame, catalog: Catal
     if files.isEmpty():
         return new
     log.info("Loading new log files from %s into %s", folder.pattern, store.folder.path)
-    return Loaded(
-        *store.commit(
-            Change(LEDGER, new.entries, by_day=False),
-            Change(READINGS, new.readings),
-            Change(REJECTED_LINES, new.rejects, by_day=False),
-        )
+    store.commit(
+        Change(LEDGER, new.entries, by_day=False),
+        Change(READINGS, new.readings),
+        Change(REJECTED_LINES, new.rejects, by_day=False),
     )
+    return Loaded(*map(store.read_last_commit, (LEDGER, READINGS, REJECTED_LINES)))
 
 
 def load_report(added: Loaded) -> DataFrame:

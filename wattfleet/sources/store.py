@@ -74,13 +74,17 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._record = {"version": 0, "batch_id": -1, "tables": {}}
-        if not self.folder.is_file() and (version := self._latest_version()):
-            self._record = self._read_record(version)
         self._writes_of = lru_cache(_RECORDS_REMEMBERED)(lambda version: self._read_record(version)["writes"])
+        self.refresh()
 
     def __contains__(self, table: str) -> bool:
         return table in self._record["tables"]
 
+    def refresh(self) -> None:
+        """Catch up with what other jobs have committed."""
+        if not self.folder.is_file() and (version := self._latest_version()):
+            self._record = self._read_record(version)
+
     @property
     def last_batch_id(self) -> int:
         """The latest micro-batch that a stream has committed here, or -1."""
@@ -101,6 +105,10 @@ class Store:
             paths += [write["folder"]] if is_whole else [f"{write['folder']}/day={day}" for day in live_days]
         return self._scan(table, paths)
 
+    def read_last_commit(self, table: str) -> DataFrame:
+        """Only the rows that the latest commit wrote to a table."""
+        return self._scan(table, [self._record["writes"][table]["folder"]])
+
     def read_or_empty(self, table: str, schema: str) -> DataFrame:
         """A table or, if it has never been written, no rows with the given schema."""
         return self.read(table) if table in self else self.spark.createDataFrame([], schema).limit(0)
@@ -117,8 +125,8 @@ class Store:
         stored = self.read(table, days).where(F.col("seq").between(first, last))
         return rows.join(stored.select(*key), key, "left_anti")
 
-    def commit(self, *changes: Change, batch_id: int | None = None) -> list[DataFrame]:
-        """Write the changes side by side, then make them visible in one step. Returns the rows of each as stored."""
+    def commit(self, *changes: Change, batch_id: int | None = None) -> None:
+        """Write the changes side by side, then make them visible in one step."""
         self._refuse_plain_table()
         with ThreadPoolExecutor(max_workers=4) as pool:
             writes = [pool.submit(inheritable_thread_target(self.spark)(self._write), change) for change in changes]
@@ -134,7 +142,6 @@ class Store:
         self.folder.create_text(draft, json.dumps(record))
         self.folder.publish(draft, _commit_name(record["version"]))
         self._record = record
-        return [self._scan(table, [write["folder"]]) for table, write in record["writes"].items()]
 
     def unused_folders(self) -> list[str]:
         """Folders with replaced or never committed rows. They can be deleted while no job uses the store."""

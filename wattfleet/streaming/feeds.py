@@ -37,6 +37,7 @@ def update_store(
     store = Store(feed.sparkSession, store_path)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        store.refresh()
         if batch_id > store.last_batch_id:
             apply(store, batch, batch_id)
         else:
