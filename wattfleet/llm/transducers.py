@@ -22,7 +22,11 @@ _DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
-_DIGIT_NAME = rf"(?:{'|'.join(_DIGITS)})\b"
+
+# A look at how a word begins and ends spares most of them the comparison with every name.
+_FIRST, _SECOND, _LAST = ("".join(sorted({name[place] for name in _DIGITS})) for place in (0, 1, -1))
+_NAME_SHAPE = rf"[{_FIRST}][{_SECOND}]\w{{0,{max(map(len, _DIGITS)) - 2}}}+\b(?<=[{_LAST}])"
+_DIGIT_NAME = rf"(?={_NAME_SHAPE})(?:{'|'.join(_DIGITS)})\b"
 
 # Letters that pass for digits, in a word that has a real digit and nothing else.
 _LETTERS_AS_DIGITS = str.maketrans("OolI", "0011")
