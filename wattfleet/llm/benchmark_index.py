@@ -101,17 +101,17 @@ class HammingBlocks:
 class BenchmarkIndex:
     """Benchmark items by size, each size with its own Hamming blocks.
 
-    A shingle weighs less the more items have it, so that a prompt shared by many items counts for little.
+    ``shared`` has the ``hash`` of the shingles that several items have, and their number of ``holders``.
     """
 
-    def __init__(self, item_ids: list[int | None], texts: pa.Array, rule: LeakRule):
+    def __init__(self, item_ids: list[int | None], texts: pa.Array, shared: pa.Table, rule: LeakRule):
         self._item_ids, self._rule = item_ids, rule
         self._items = items = Shingles(texts, rule.shingle_words)
 
-        owners = np.repeat(np.arange(len(texts), dtype=np.uint64), items.counts)
-        once_per_item = np.unique(items.hashes + owners, return_index=True)[1]
-        self._known, holders = np.unique(items.hashes[once_per_item], return_counts=True)
-        self._known_weights = shingle_weight(holders)
+        shared_hashes = shared["hash"].to_numpy().view(np.uint64)
+        self._known = np.union1d(items.hashes, shared_hashes)
+        self._known_weights = np.full(len(self._known), shingle_weight(1))
+        self._known_weights[np.searchsorted(self._known, shared_hashes)] = shingle_weight(shared["holders"].to_numpy())
         self._may_be_known = np.zeros(1 << _FILTER_BITS, bool)
         self._may_be_known[self._known >> (64 - _FILTER_BITS)] = True
 

@@ -2,18 +2,20 @@
 
 Every window of a document that is as long as some item is a suspect. Its SimHash is looked up in Hamming blocks,
 which return all items of that size within a radius, and each such candidate is verified by its exact weighted
-similarity. The benchmark travels to the documents, which are not shuffled.
+similarity. A shingle weighs less the more items have it, so that a prompt shared by many items counts for little.
+The benchmark travels to the documents, which are not shuffled.
 """
 
 import functools
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from wattfleet.llm.batches import slices
-from wattfleet.llm.benchmark_index import BenchmarkIndex, LeakRule
+from wattfleet.llm.benchmark_index import BenchmarkIndex, LeakRule, Shingles
 from wattfleet.llm.columns import packed, unpacked, whole_text
 from wattfleet.llm.models import broadcast_model
 from wattfleet.scaling.skew import attach
@@ -25,6 +27,10 @@ _LEAKS = pa.list_(
 
 BLOCK_BYTES = 8 << 20
 
+# A shingle counts as shared if several items have it, and at least one in every so many bytes of the benchmark.
+# Each shingle stands for a word and its space, so there are at most about half as many shared ones.
+_SHARED_EVERY_BYTES = 2 << 20
+
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), block_bytes: int = BLOCK_BYTES
@@ -33,7 +39,7 @@ def find_leaks(
 
     Each has its best window's ``first_word`` (from 0), bit ``distance`` and ``similarity``. Case, spacing and
     punctuation do not matter. A benchmark of over ``block_bytes`` is broadcast in blocks of about that size, with one
-    pass over the documents for each; shingles are weighed within their block.
+    pass over the documents for each and the same result.
 
     Null, empty and clean texts have an empty list, and so have all texts if the benchmark is empty. An item that is
     null or shorter than a shingle cannot be told from chance, and matches nothing. Repeated items count once.
@@ -50,28 +56,39 @@ def decontaminate(
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, block_bytes: int) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("long"), whole_text("text").alias("text")).distinct()
-    blocks = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // block_bytes)
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    shared, blocks = _shared_shingles(items, rule, max(2, size / _SHARED_EVERY_BYTES)), -(-size // block_bytes)
     if blocks == 1:
-        return packed(docs, leaks=_leaks(items, rule))
+        return packed(docs, leaks=_leaks(items, shared, rule))
 
     # Each pass is finished before the next begins, so that only one block is in memory at a time.
     digest = F.sha2(whole_text("text"), 256)
     passes = []
     for block in range(blocks):
-        in_block = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
-        passes.append(materialize(docs.select(digest.alias("digest"), F.explode(_leaks(in_block, rule)).alias("leak"))))
+        leaks = _leaks(items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block), shared, rule)
+        passes.append(materialize(docs.select(digest.alias("digest"), F.explode(leaks).alias("leak"))))
     found = functools.reduce(DataFrame.union, passes).groupBy("digest").agg(F.collect_set("leak").alias("leaks"))
     joined = attach(packed(docs, digest=digest), found, ["digest"], "left", entries="size(leaks)")
     return joined.withColumn("leaks", F.coalesce(F.sort_array("leaks"), F.array()))
 
 
-def _leaks(items: DataFrame, rule: LeakRule) -> Column:
-    table = items.orderBy("item_id", "text").toArrow()
-    index = BenchmarkIndex(table["item_id"].to_pylist(), table["text"].combine_chunks(), rule)
-    shared = broadcast_model(items.sparkSession, index)
+def _shared_shingles(items: DataFrame, rule: LeakRule, least_holders: float) -> pa.Table:
+    @F.arrow_udf("array<bigint>")
+    def hashes(texts: pa.Array) -> pa.Array:
+        shingles = Shingles(texts, rule.shingle_words)
+        return pa.ListArray.from_arrays(shingles.bounds.astype(np.int32), shingles.hashes.view(np.int64))
+
+    held = items.select(F.explode(F.array_distinct(hashes("text"))).alias("hash"))
+    return held.groupBy("hash").agg(F.count("*").alias("holders")).where(F.col("holders") >= least_holders).toArrow()
+
+
+def _leaks(items: DataFrame, shared: pa.Table, rule: LeakRule) -> Column:
+    item_ids, texts = items.orderBy("item_id", "text").toArrow().columns
+    built = BenchmarkIndex(item_ids.to_pylist(), texts.combine_chunks(), shared, rule)
+    index = broadcast_model(items.sparkSession, built)
 
     @F.arrow_udf(from_arrow_type(_LEAKS))
     def leaks(texts: pa.Array) -> pa.Array:
-        return pa.array([found for rows in slices(texts) for found in shared.value.leaks(texts[rows])], _LEAKS)
+        return pa.array([found for rows in slices(texts) for found in index.value.leaks(texts[rows])], _LEAKS)
 
     return F.sort_array(leaks(whole_text("text")))
