@@ -5,6 +5,7 @@ import pytest
 from tests.builders import NAN, at, fleet, rows, rows_on_disk, series, table, write_files
 from wattfleet.folders import Folder
 from wattfleet.jobs import audit, daily_table, ingest, inspection, maintenance, reports, retention
+from wattfleet.scaling.limits import METER_BUCKETS
 from wattfleet.sources.store import READINGS, Change, Store
 
 
@@ -85,6 +86,21 @@ def test_a_correction_leaves_other_meters_as_they_are(spark, catalog, tmp_path):
     assert rows(store.read(), "meter_id", "psys") == [("M0", 7), ("M1", 1), ("M1", 2)]
 
 
+def test_a_correction_rewrites_only_its_bucket_of_meters(spark, catalog, tmp_path):
+    store = Store(spark, str(tmp_path / "meters.store"))
+    spark.conf.set(METER_BUCKETS.setting, "20")
+    try:
+        store.commit(Change(READINGS, fleet(series(spark, [at(1)], psys=[1]), 1000)))
+    finally:
+        spark.conf.unset(METER_BUCKETS.setting)
+    maintenance.upsert_logs(store, table(spark, "log_files", [("M7_1.csv", at(), log("8/3/2024;0:00:01;7"))]), catalog)
+
+    assert 1000 < rows_on_disk(tmp_path) < 1100 and len(store.unused_folders()) == 1
+    assert rows(store.read(), "count(*)", "sum(psys)") == [(1000, 1006)]
+    retention.age_out(store, Store(spark, str(tmp_path / "archive.store")), at(days=1).date())
+    assert store.read().isEmpty() and "meter_bucket" not in store.read().columns
+
+
 def test_corrections_replace_only_the_values_that_they_have(spark, catalog, tmp_path):
     store = Store(spark, str(tmp_path))
     stored = series(spark, [at(1), at(1), at(2), at(days=1)], p1=[1, 50, NAN, 4], psys=[10, 50, 20, 40])

@@ -56,8 +56,8 @@ def append_logs(store: Store, files: DataFrame, catalog: Catalog) -> None:
 def upsert_logs(store: Store, files: DataFrame, catalog: Catalog) -> None:
     """Merge overlapping and corrected logs into the stored measures, leaving one row per meter and second.
 
-    Only the meter-days on which the logs have lines are merged. The other meters' rows of those days are copied as
-    they are, and no other day is read.
+    Only the meter-days on which the logs have lines are merged. The rows that share their day and bucket of meters
+    are copied as they are, and nothing else is read. A large fleet should set ``spark.wattfleet.meterBuckets``.
     """
     measures = catalog.held_by(store.read(days=())).logged
     corrections = good_readings(materialize(latest_lines(data_lines(files, measures))), measures)

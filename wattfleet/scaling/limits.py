@@ -27,3 +27,6 @@ BROADCAST_ROWS = Limit("spark.wattfleet.broadcastRows", 500_000)
 
 # Rows of the busiest meter in a micro-batch, when a table is replayed through a job that keeps state per meter.
 REPLAY_ROWS = Limit("spark.wattfleet.replayRows", 1_000_000)
+
+# Buckets of meters into which a new store divides each day of readings. A correction rewrites only its own.
+METER_BUCKETS = Limit("spark.wattfleet.meterBuckets", 1)

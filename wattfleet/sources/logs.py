@@ -17,7 +17,8 @@ from wattfleet.readings import N_VALUES, value_columns
 from wattfleet.sources.downloads import BASENAME, IS_LOG
 
 # Log lines carry no sequence number. Theirs keeps the order within a file and sorts after captured readings.
-_LINE_SEQ = "shiftleft(1L, 62) + shiftleft(shiftrightunsigned(xxhash64(file_path), 27), 24) + line_no"
+# It only has to tell the lines of one meter and second apart, and two of those tie with a chance of 1 in 2^61.
+_LINE_SEQ = "shiftleft(1L, 62) + shiftrightunsigned(xxhash64(file_path), 3) + line_no"
 
 
 def data_lines(files: DataFrame, measures: Sequence[Measure] = ()) -> DataFrame:

@@ -9,6 +9,7 @@ write goes to a new subfolder, and a small commit record, published last, says w
 
 A record lists only its own writes. For each day it names the latest commit that wrote to it, and that commit names
 the one before. So records do not grow with the number of commits, and a reader follows only the days that it wants.
+If the readings are divided into buckets of meters, each bucket of a day is such a day: ``2024-03-05/meter_bucket=7``.
 
 A job that stops early leaves only folders that no reader looks at. Nothing is overwritten or deleted. One job
 writes to a store at a time; a second one fails when it commits.
@@ -33,6 +34,7 @@ from pyspark.sql.types import StructType
 
 from wattfleet.folders import Folder
 from wattfleet.functions.times import DAY
+from wattfleet.scaling.limits import METER_BUCKETS
 
 READINGS = "readings"
 _COMMITS = "_commits"
@@ -95,7 +97,7 @@ class Store:
 
     def days(self, table: str) -> list[str]:
         """The days on which a table that is laid out by day has rows."""
-        return sorted(self._entry(table)["latest"])
+        return sorted({_date_of(day) for day in self._entry(table)["latest"]})
 
     def read(self, table: str = READINGS, days: Collection[str] | None = None) -> DataFrame:
         """A table, or only some of its days. Rows written before a column was added read it as null."""
@@ -114,8 +116,12 @@ class Store:
         return self.read(table) if table in self else self.spark.createDataFrame([], schema).limit(0)
 
     def read_days_of(self, table: str, rows: DataFrame) -> DataFrame:
-        """The stored rows of the days on which any of ``rows`` falls."""
-        return self.read(table, days_of(rows))
+        """The stored rows of the days on which any of ``rows`` falls, and of those only their buckets of meters."""
+        buckets = self._entry(table)["buckets"]
+        if buckets == 1:
+            return self.read(table, days_of(rows))
+        touched = with_day(rows).selectExpr("day", _meter_bucket(buckets)).distinct().collect()
+        return self.read(table, {f"{day}/meter_bucket={bucket}" for day, bucket in touched})
 
     def not_yet_in(self, table: str, rows: DataFrame, key: list[str]) -> DataFrame:
         """Those of ``rows`` whose key is not stored yet. Rows with equal keys must share their day and ``seq``."""
@@ -137,7 +143,7 @@ class Store:
             "writes": {},
         }
         for change, write in zip(changes, writes, strict=True):
-            _enter(record, change, *write.result())
+            _enter(record, change, self._buckets(change), *write.result())
         draft = f"{_COMMITS}/{uuid.uuid4().hex}.draft"
         self.folder.create_text(draft, json.dumps(record))
         self.folder.publish(draft, _commit_name(record["version"]))
@@ -146,12 +152,13 @@ class Store:
     def unused_folders(self) -> list[str]:
         """Folders with replaced or never committed rows. They can be deleted while no job uses the store."""
         unused = []
-        for table in self._record["tables"]:
+        for table, entry in self._record["tables"].items():
             live = {write["folder"]: days for write, days in self._live_writes(table)}
             for name in self.folder.names(table):
                 folder = f"{table}/{name}"
                 if name in live:
-                    unused += [f"{folder}/day={day}" for day in self._days_in(folder) if day not in live[name]]
+                    written = self._days_in(folder, entry["buckets"])
+                    unused += [f"{folder}/day={day}" for day in written if day not in live[name]]
                 else:
                     unused.append(folder)
         return [f"{self.folder.path}/{folder}" for folder in unused]
@@ -160,7 +167,7 @@ class Store:
         """The writes that hold rows of some days, or of any, each with those of the days for which it counts."""
         live = defaultdict(list)
         for day, version in self._entry(table)["latest"].items():
-            if days is None or day in days or day == _UNDATED:
+            if days is None or day == _UNDATED or _is_among(day, days):
                 while version:
                     live[version].append(day)
                     version = self._writes_of(version)[table]["before"][day]
@@ -169,7 +176,7 @@ class Store:
     def _scan(self, table: str, folders: list[str]) -> DataFrame:
         root = f"{self.folder.path}/{table}"
         reader = self.spark.read.schema(self._schema(table)).option("basePath", root)
-        return reader.parquet(*(f"{root}/{folder}" for folder in folders)).drop("write")
+        return reader.parquet(*(f"{root}/{folder}" for folder in folders)).drop("write", "meter_bucket")
 
     def _read_record(self, version: int) -> dict:
         return json.loads(self.folder.read_text(_commit_name(version)))
@@ -193,13 +200,15 @@ class Store:
         name = f"write=w{uuid.uuid4().hex}"
         rows, partitioning = self._fitted_to_table(change), []
         if change.by_day:
-            partitioning = ["day"]
+            rows, partitioning = with_day(rows), ["day"]
+            if (buckets := self._buckets(change)) > 1:
+                rows, partitioning = rows.selectExpr("*", _meter_bucket(buckets)), ["day", "meter_bucket"]
             order = [column for column in ("meter_id", "ts") if column in rows.columns]
             # Rebalancing gives a small day one file and shares a large one among many tasks.
-            rows = with_day(rows).hint("rebalance", "day").sortWithinPartitions("day", *order)
+            rows = rows.hint("rebalance", *partitioning).sortWithinPartitions(*partitioning, *order)
         rows.write.parquet(f"{self.folder.path}/{change.table}/{name}", partitionBy=partitioning, compression="zstd")
-        days = self._days_in(f"{change.table}/{name}") if change.by_day else [_UNDATED]
-        return name, days, rows.schema.jsonValue()["fields"]
+        days = self._days_in(f"{change.table}/{name}", self._buckets(change)) if change.by_day else [_UNDATED]
+        return name, days, rows.drop("meter_bucket").schema.jsonValue()["fields"]
 
     def _fitted_to_table(self, change: Change) -> DataFrame:
         """The new rows with their measures in the table's precision. Other types or layouts are refused."""
@@ -222,15 +231,35 @@ class Store:
     def _schema(self, table: str) -> StructType:
         return StructType.fromJson({"fields": self._entry(table)["columns"]})
 
-    def _days_in(self, folder: str) -> list[str]:
-        return [name.removeprefix("day=") for name in self.folder.names(folder) if name.startswith("day=")]
+    def _buckets(self, change: Change) -> int:
+        if change.table in self and change.mode != "replace":
+            return self._entry(change.table)["buckets"]
+        return METER_BUCKETS.of(self.spark) if change.table == READINGS and change.by_day else 1
+
+    def _days_in(self, folder: str, buckets: int) -> list[str]:
+        days = [name.removeprefix("day=") for name in self.folder.names(folder) if name.startswith("day=")]
+        if buckets == 1:
+            return days
+        return [f"{day}/{bucket}" for day in days for bucket in self.folder.names(f"{folder}/day={day}")]
+
+
+def _meter_bucket(buckets: int) -> str:
+    return f"pmod(hash(meter_id), {buckets}) AS meter_bucket"
+
+
+def _date_of(day: str) -> str:
+    return day.partition("/")[0]
+
+
+def _is_among(day: str, days: Collection[str]) -> bool:
+    return day in days or _date_of(day) in days
 
 
 def _commit_name(version: int) -> str:
     return f"{_COMMITS}/{version:08d}.json"
 
 
-def _enter(record: dict, change: Change, folder: str, days: list[str], columns: list[dict]) -> None:
+def _enter(record: dict, change: Change, buckets: int, folder: str, days: list[str], columns: list[dict]) -> None:
     """Enter a finished write in the record of its commit."""
     if change.table in record["writes"]:
         raise ValueError(f"A commit can change table {change.table!r} only once")
@@ -238,12 +267,13 @@ def _enter(record: dict, change: Change, folder: str, days: list[str], columns:
     if entry is None or change.mode == "replace":
         entry = {"columns": [], "latest": {}}
     replaced = {*days, *change.days} if change.mode == "replace_days" else set()
-    latest = {day: version for day, version in entry["latest"].items() if day not in replaced}
+    latest = {day: version for day, version in entry["latest"].items() if not _is_among(day, replaced)}
     known = {column["name"] for column in entry["columns"]}
 
     record["writes"][change.table] = {"folder": folder, "before": {day: latest.get(day, 0) for day in days}}
     record["tables"][change.table] = {
         "by_day": change.by_day,
+        "buckets": buckets,
         "columns": entry["columns"] + [column for column in columns if column["name"] not in known],
         "latest": latest | dict.fromkeys(days, record["version"]),
     }
