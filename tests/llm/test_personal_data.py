@@ -26,7 +26,7 @@ DISGUISED = [
     ("email", "jо＠ехаmрlе．оrg"),
     ("email", "oﬃce@exam​ple.org"),
     ("ip", "192[.]0[.]2[.]17"),
-    ("ip", "l92.O.2.1O"),
+    ("ip", "l98.5l.1O0.1O"),
     ("card", "4lll-1I11-1111-11l1"),
     ("ip", "one nine two dot zero dot two dot one"),
     ("card", "four one one one 1111 one-one-one-one 1111"),
