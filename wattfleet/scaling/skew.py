@@ -35,7 +35,9 @@ def attach(
     lookup = materialize(lookup)
     if (lookup.selectExpr(f"sum({entries})").first()[0] or 0) <= BROADCAST_ROWS.of(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = rows.selectExpr("*", f"pmod(hash(*), {SALTS}) AS _salt")
+    # Spark hashes neither maps nor variants, so a row that has one is hashed as text.
+    content = "string(struct(*))" if any("map<" in kind or "variant" in kind for _, kind in rows.dtypes) else "*"
+    salted = rows.selectExpr("*", f"pmod(hash({content}), {SALTS}) AS _salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
