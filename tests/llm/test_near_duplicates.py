@@ -76,7 +76,7 @@ def test_no_link_is_lost_when_crowded_buckets_are_split(spark, either_plan):
     assert as_sets(fingerprint_components(prints, 2)) == plain_components(all_links(codes))
 
 
-def test_components_of_a_chain_and_a_hub(spark):
+def test_components_of_a_chain_and_a_hub(spark, either_plan):
     edges = [(n, n + 1) for n in range(40)] + [(1000, 1001 + n) for n in range(300)] + [(5000, 5001), (5001, 5000)]
     found = connected_components(table(spark, [*edges, (7, None), (9000, 9000)], {"a": pa.int64(), "b": pa.int64()}))
     assert as_sets(found) == plain_components(edges)
@@ -100,6 +100,12 @@ def test_odd_rows_and_near_copies(spark):
     assert tuples(kept, "doc_id") == ordered((n,) for n in [1, 4, 5, None, 7, 8, 8, -9, 2**62, 11, 12, 50, 60])
 
 
+def test_a_group_of_copies_too_large_for_a_task(spark, small_limits):
+    docs = documents(spark, [(n, prose(n if n % 3 else 0)) for n in range(300)])
+    expected = [(n, n if n % 3 else 0) for n in range(300)]
+    assert sorted(tuples(near_duplicate_groups(docs), "doc_id", "component_id")) == expected
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
     assert drop_near_duplicates(documents(spark, [])).isEmpty()

@@ -5,6 +5,8 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattfleet.llm.joins import crowded_keys, look_up
+from wattfleet.scaling.skew import crowded_groups
 from wattfleet.workspace import materialize, scratch_folder
 
 
@@ -17,30 +19,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each step every node moves to the neighbour with the lowest hash, or stays, and nodes in one place become one.
     A fresh hash per step shrinks even a chain by a constant factor, so the steps are logarithmic in the size of the
     largest component. Neighbours are never listed: a hub's edges are reduced before the shuffle that finds minima,
-    and Spark splits the joins in which a hub is a skewed key.
+    and are salted in the joins.
     """
-    moves = []
+    steps = []
     with scratch_folder(edges.sparkSession) as scratch:
         rest = edges
         for step in itertools.count():
             rest = _stored(rest, f"{scratch.path}/edges-{step}")
             if rest.isEmpty():
                 break
-            moves.append(materialize(_lowest_neighbours(rest, step)))
-            rest = _follow(_follow(rest, "a", moves[-1]), "b", moves[-1])
-    if not moves:
+            nodes = materialize(_lowest_neighbours(rest, step))
+            moves, hubs = nodes.drop("count"), crowded_keys(nodes, "node")
+            steps.append((moves, hubs))
+            rest = _follow(_follow(rest, "a", moves, hubs), "b", moves, hubs)
+    if not steps:
         return edges.selectExpr("a AS node", "b AS component").limit(0)
 
     # Going backwards, each join is only as large as its own step.
-    components = moves.pop()
-    for earlier in reversed(moves):
-        components = materialize(_follow(earlier, "component", components))
+    components, _ = steps.pop()
+    for moves, hubs in reversed(steps):
+        components = materialize(_follow(moves, "component", components, hubs))
     return components
 
 
 def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
-    """Add the ``component`` of each row's node. A node without edges names its own."""
-    return _follow(rows.withColumn("component", F.col(node)), "component", components)
+    """Add the ``component`` of each row's node, however many rows share it. A node without edges names its own."""
+    return _follow(rows.withColumn("component", F.col(node)), "component", components, crowded_groups(rows, [node]))
 
 
 def _stored(edges: DataFrame, path: str) -> DataFrame:
@@ -56,9 +60,9 @@ def _stored(edges: DataFrame, path: str) -> DataFrame:
 def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
     ends = [F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("node")) for end in "ab"]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lower"))
-    return offers.groupBy("node").agg(F.min("lower")["node"].alias("component"))
+    return offers.groupBy("node").agg(F.min("lower")["node"].alias("component"), F.count("*").alias("count"))
 
 
-def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    joined = rows.join(moves.toDF("moved_from", "moved_to"), F.col(column) == F.col("moved_from"), "left")
-    return joined.withColumn(column, F.coalesce("moved_to", column)).drop("moved_from", "moved_to")
+def _follow(rows: DataFrame, column: str, moves: DataFrame, crowded: DataFrame | None) -> DataFrame:
+    joined = look_up(rows, moves.toDF(column, "moved_to"), column, crowded)
+    return joined.withColumn(column, F.coalesce("moved_to", column)).select(*rows.columns)

@@ -19,6 +19,7 @@ from wattfleet.llm.batches import Words, is_space, ranges, slices, utf8_bytes
 from wattfleet.llm.columns import packed, unpacked, whole_text
 from wattfleet.llm.components import connected_components, with_component
 from wattfleet.llm.gray_index import GrayIndex
+from wattfleet.llm.joins import crowded_keys, look_up
 from wattfleet.scaling.skew import attach, crowded_groups
 from wattfleet.workspace import materialize
 
@@ -57,8 +58,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     """
     prints = materialize(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
     members = materialize(_with_group(prints, radius))
-    smallest = materialize(members.groupBy("component").agg(F.min("doc_id").alias("component_id")))
-    return members.join(smallest, "component").select("doc_id", "fingerprint", "component_id")
+    smallest, size = F.min("doc_id").alias("component_id"), F.count("*").alias("count")
+    groups = materialize(members.groupBy("component").agg(smallest, size))
+    named = look_up(members, groups.drop("count"), "component", crowded_keys(groups, "component"))
+    return named.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from wattfleet.llm.columns import lower_ascii
 from wattfleet.llm.components import connected_components, with_component
+from wattfleet.llm.joins import look_up
 from wattfleet.llm.urls import address, declared_aliases, host, path, resolve
-from wattfleet.scaling.skew import attach
+from wattfleet.scaling.skew import attach, crowded_groups
 from wattfleet.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -50,8 +51,9 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     ruled = materialize(_best_rules(urls, rules))
     verdicts = _with_class(ruled, classes).groupBy("component").agg(F.min("own").alias("inherited"))
 
-    judged = _with_class(pages.select("page_id", "url").join(ruled, "url", "left"), classes)
-    return judged.join(materialize(verdicts), "component", "left").select(
+    classed = materialize(_with_class(pages.select("page_id", "url"), classes))
+    judged = look_up(classed, materialize(verdicts), "component", crowded_groups(classed, ["component"]))
+    return look_up(judged, ruled, "url", crowded_groups(classed, ["url"])).select(
         "page_id",
         host(F.col("url")).alias("host"),
         path(F.col("url")).alias("path"),
@@ -62,7 +64,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
 
 
 def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    return with_component(rows.withColumn("address", address(F.col("url"))), "address", classes)
+    return with_component(rows.withColumn("address", address(F.col("url"))), "address", classes).drop("address")
 
 
 def _best_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
