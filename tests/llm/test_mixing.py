@@ -2,12 +2,14 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose, sql_over, table, tuples, with_clashing_columns
 from wattfleet.llm import queries
 from wattfleet.llm.columns import word_count
 from wattfleet.llm.mixing import mix_documents, plan_mix
+from wattfleet.workspace import materialize
 
 SIZES = {"doc_id": pa.int64(), "source": pa.string(), "size": pa.int64()}
 
@@ -43,9 +45,34 @@ def test_a_mix_beyond_all_epochs_takes_every_epoch(spark):
     assert tuples(plan_mix(sized, (1, 9), share=10), "doc_id", "taken") == [(1, 15), (2, 21)]
 
 
-def test_odd_documents_are_repeated_and_cut_to_the_word(spark):
+def test_more_sources_than_a_task_holds(spark, small_limits):
+    docs = documents(spark, [(n, prose(n, 1 + n**3 % 89), "en", f"site {n % 130}" if n else None) for n in range(200)])
+    plan = plan_mix(docs.withColumn("size", word_count("text")), queries.SOURCE_WEIGHTS)
+    expected = sql_over(queries.SOURCE_TARGETS_SQL, documents=docs)
+    assert_same_rows(plan.select(expected.column_names), expected)
+
+
+def test_repeated_rows_share_what_is_left_at_the_cut(spark):
+    docs = documents(spark, [(1, "a b c d", "en", "web")] * 5)
+    assert Counter(row.text for row in mix_documents(docs, (1,), share=1.5).collect()) == {"a b c d": 7, "a b": 1}
+
+
+def test_documents_follow_the_plan_and_stay_in_their_partition(spark):
+    docs = documents(spark, [(n, prose(n, n % 23), "en", "abc"[n % 3]) for n in range(300)])
+    plan = plan_mix(docs.withColumn("size", word_count("text")), (5, 2, 1))
+
+    mixed = mix_documents(materialize(docs).withColumn("before", F.spark_partition_id()), (5, 2, 1))
+    mixed = mixed.withColumn("after", F.spark_partition_id()).collect()
+
+    words = Counter(row.doc_id for row in mixed for _ in row.text.split())
+    assert words == {row.doc_id: row.taken for row in plan.collect() if row.taken}
+    assert all(row.before == row.after for row in mixed)
+
+
+def test_odd_documents_are_repeated_and_cut_to_the_word(spark, either_plan):
     rows = odd_rows() + [(100 + n, prose(n).replace(" ", " \n", 9), "en", "web") for n in range(30)]
     docs = with_clashing_columns(documents(spark, [*rows, (200, " ", "en", "blank")]))
+    docs = docs.withColumn("headers", F.create_map(F.lit("language"), "lang"))
 
     plan = plan_mix(docs.withColumn("size", word_count("text")), queries.SOURCE_WEIGHTS)
     expected = sql_over(queries.SOURCE_TARGETS_SQL, documents=docs.select("doc_id", "source", "text"))

@@ -1,7 +1,8 @@
 """Mixing sources to target weights, exact to the token, with DataFrame operations alone.
 
 Each source's documents are put in the order of a hash key and read like a tape: whole epochs first, then from the
-start again up to the token at which the source's budget ends.
+start again up to the token at which the source's budget ends. Only keys and sizes are sorted. A document learns its
+fate by comparing its key with the one at which its source was cut, so the texts stay where they are.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattfleet.llm.columns import WORD, packed, unpacked, word_count
+from wattfleet.llm.prefix_sums import sum_before, with_sums_before
 from wattfleet.scaling.skew import attach
 from wattfleet.workspace import materialize
 
@@ -29,8 +31,10 @@ def plan_mix(rows: DataFrame, weights: Weights, share: float = 1.0, max_epochs:
     A null source is a source of its own. A null size counts as 0, and such rows take nothing. Repeated rows each
     count. The result depends on ``seed`` but not on partitioning, and an empty table gives no rows.
     """
-    planned = _plan(rows, F.coalesce(F.col("size").cast("long"), F.lit(0)), weights, share, max_epochs, seed)
-    return unpacked(planned, "source_size", "target", "budget", "taken")
+    keyed = _keyed(rows, F.coalesce(F.col("size").cast("long"), F.lit(0)), seed)
+    planned = _plan(keyed, weights, share, max_epochs)
+    taken = F.expr("size * epochs + least(size, greatest(remainder - position, 0))")
+    return unpacked(planned.withColumn("taken", taken), "source_size", "target", "budget", "taken")
 
 
 def mix_documents(
@@ -41,9 +45,10 @@ def mix_documents(
     The copy in which a budget ends has its ``text`` cut after the last word taken. Documents without words, null
     texts included, add nothing to a budget and are left out.
     """
-    planned = _plan(docs, word_count("text"), weights, share, max_epochs, seed).where("taken > 0")
-    epochs = F.explode(F.sequence(F.lit(0), F.expr("int((taken - 1) DIV size)")))
-    copies = planned.select("*", epochs.alias("epoch"))
+    keyed = _keyed(docs, word_count("text"), seed)
+    cuts = materialize(_cuts(_plan(materialize(keyed.drop("row")), weights, share, max_epochs)))
+    epochs = F.explode(F.expr("IF(taken > 0, sequence(0, int((taken - 1) DIV size)), array())"))
+    copies = _with_taken(keyed, cuts).select("row", "size", "taken", epochs.alias("epoch"))
 
     left = F.col("taken") - F.col("epoch") * F.col("size")
     spaced_words = F.regexp_extract_all("row.text", F.lit(rf"\G[\x20\x09-\x0D]*+{WORD}"), 0)
@@ -52,67 +57,93 @@ def mix_documents(
     return unpacked(copies.withColumn("row", F.col("row").withField("text", text)))
 
 
-def _plan(rows: DataFrame, size: Column, weights: Weights, share: float, max_epochs: int, seed: int) -> DataFrame:
+def _keyed(rows: DataFrame, size: Column, seed: int) -> DataFrame:
+    # In an array, a null source joins like any other value.
+    sized = packed(rows, source=F.array("source"), size=size, doc_id=F.col("doc_id"))
+    key = F.struct(F.xxhash64(F.lit(seed), "doc_id", "size").alias("draw"), "doc_id", "size")
+    return sized.withColumn("key", key).drop("doc_id")
+
+
+def _plan(keyed: DataFrame, weights: Weights, share: float, max_epochs: int) -> DataFrame:
+    """Add the columns of ``_budgets``, and the ``position`` of each row: the tokens before it in its source."""
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or share < 0 or max_epochs < 1:
         raise ValueError("Give weights and a share that are not negative, and at least one epoch")
 
-    # In an array, a null source joins like any other value.
-    keyed = packed(rows, source=F.array("source"), size=size, doc_id=F.col("doc_id"))
-    ranged = _with_key_ranges(keyed.withColumn("key", F.xxhash64(F.lit(seed), "doc_id", "size")))
-
     # Prefix sums in two levels: over the totals of a source's ranges, then over the rows of each range.
+    ranged = _with_key_ranges(keyed)
     totals = materialize(ranged.groupBy("source", "key_range").agg(F.sum("size").alias("size")))
     sources = totals.groupBy("source").agg(F.sum("size").alias("source_size"))
-    starts = totals.select("source", "key_range", _sum_before("size", ["source"], ["key_range"]).alias("range_start"))
+    starts = totals.select("source", "key_range", sum_before("size", ["source"], ["key_range"]).alias("range_start"))
     starts = starts.join(_budgets(sources, weights, share, max_epochs), "source")
-    position = F.col("range_start") + _sum_before("size", ["source", "key_range"], ["key", "doc_id", "size"])
-
-    taken = """size * (budget DIV greatest(source_size, 1))
-        + least(size, greatest(budget % greatest(source_size, 1) - position, 0))"""
-    placed = attach(ranged, starts, ["source", "key_range"]).withColumn("position", position)
-    return placed.withColumn("taken", F.expr(taken))
+    position = F.col("range_start") + sum_before("size", ["source", "key_range"], ["key"])
+    return attach(ranged, starts, ["source", "key_range"]).withColumn("position", position)
 
 
 def _with_key_ranges(keyed: DataFrame) -> DataFrame:
     """Cut the keys of a source of n rows into √n ranges, so that neither level of the sums has over about √n rows.
 
-    Hash keys are uniform, so equal widths need no sample.
+    Ranges rise with the keys. Those are uniform, so equal widths need no sample.
     """
     counts = keyed.groupBy("source").agg(F.ceil(F.sqrt(F.count("*"))).alias("ranges"))
-    key_range = F.shiftright(F.shiftrightunsigned("key", 32) * F.col("ranges"), 32)
+    key_range = F.shiftright((F.shiftright("key.draw", 32) + 2**31) * F.col("ranges"), 32)
     return attach(keyed, counts, ["source"]).withColumn("key_range", F.coalesce(key_range, F.lit(0)))
 
 
 def _budgets(sources: DataFrame, weights: Weights, share: float, max_epochs: int) -> DataFrame:
-    """Fill the sources like vessels, to a common level of tokens per weight. The windows see one row per source.
+    """Each source's ``target`` and ``budget``, the latter also as whole ``epochs`` and a ``remainder`` of tokens.
 
-    Sources run full in the order of room per weight. Supposing that those before some source are full gives a level
-    that is never too high, and is right for one of them.
+    The sources are filled like vessels, to a common level of tokens per weight, and run full in the order of room per
+    weight. Supposing that those before some source are full gives a level that is never too high, and is right for
+    one of them.
     """
+    count, tokens = sources.agg(F.count("*"), F.coalesce(F.sum("source_size"), F.lit(0))).first()
+    vessels = _with_weight(sources, count, weights).withColumn("room", max_epochs * F.col("source_size"))
+    weight = vessels.agg(F.sum("weight")).first()[0] or 0.0
+
     order = [F.try_divide("room", "weight").asc_nulls_last(), "source"]
-    everything = Window.partitionBy()
-    onwards = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tokens_left = share * F.sum("source_size").over(everything) - _sum_before("room", [], order)
-    weight_left = F.sum("weight").over(everything) - F.sum("weight").over(onwards) + F.col("weight")
-    level = F.coalesce(F.max("level").over(everything), F.lit(0.0))
+    filled = with_sums_before(vessels, count, order, full_room=F.col("room"), full_weight=F.col("weight"))
+    supposed = F.try_divide(share * tokens - F.col("full_room"), weight - F.col("full_weight"))
+    level = filled.agg(F.max(F.when(F.col("weight") > 0, supposed))).first()[0] or 0.0
     return (
-        sources.withColumns({"weight": _weight(weights), "room": max_epochs * F.col("source_size")})
-        .withColumn("level", F.when(F.col("weight") > 0, tokens_left / weight_left))
-        .withColumn("target", F.least(F.col("room").cast("double"), level * F.col("weight")))
+        vessels.withColumn("target", F.least(F.col("room").cast("double"), level * F.col("weight")))
         .select("source", "source_size", "target", F.round("target").cast("long").alias("budget"))
+        .withColumn("epochs", F.expr("budget DIV greatest(source_size, 1)"))
+        .withColumn("remainder", F.expr("budget - epochs * source_size"))
     )
 
 
-def _weight(weights: Weights) -> Column:
+def _with_weight(sources: DataFrame, count: int, weights: Weights) -> DataFrame:
     name = F.col("source")[0]
     if isinstance(weights, Mapping):
         named = (F.when(name.eqNullSafe(source), float(weight)) for source, weight in weights.items())
-        return F.coalesce(*named, F.lit(0.0))
-    turn = (F.row_number().over(Window.orderBy(name.asc_nulls_last())) - 1) % len(weights)
-    return F.lit([float(weight) for weight in weights])[turn]
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+    numbered = with_sums_before(sources, count, [name.asc_nulls_last()], turn=F.lit(1))
+    turn = (F.col("turn") % len(weights)).cast("int")
+    return numbered.withColumn("weight", F.lit([float(weight) for weight in weights])[turn])
+
+
+def _cuts(planned: DataFrame) -> DataFrame:
+    """Each source's whole ``epochs``, and the ``cut`` that ends the partial one, if it has one.
+
+    A cut has the last ``key`` that is read, the tokens that are ``left`` for it, and whether rows are ``tied`` on it.
+    """
+    peers = Window.partitionBy("source", "key_range").orderBy("key").rangeBetween(Window.currentRow, Window.currentRow)
+    left = F.col("remainder") - F.col("position")
+    reached = F.when(left > 0, F.struct("key", left.alias("left"), "tied"))
+    return (
+        planned.withColumn("tied", F.count("*").over(peers) > 1)
+        .groupBy("source", "epochs")
+        .agg(F.max(reached).alias("cut"))
+    )
 
 
-def _sum_before(column: str, keys: Sequence[str], order: Sequence[Column | str]) -> Column:
-    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(column).over(earlier), F.lit(0))
+def _with_taken(keyed: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Add the tokens ``taken`` of each row. Only rows that are tied at a cut meet in a task, to share what is left."""
+    at_tied_cut = F.expr("(cut.tied AND key = cut.key) IS TRUE")
+    alone = attach(keyed, cuts, ["source"]).where(~at_tied_cut).withColumn("used", F.lit(0))
+    tied = attach(keyed, cuts.where("cut.tied"), ["source"]).where(at_tied_cut)
+    tied = tied.withColumn("used", sum_before("size", ["source"], [F.xxhash64(F.col("row").cast("string"))]))
+    taken = """size * epochs + CASE
+        WHEN key < cut.key THEN size WHEN key = cut.key THEN least(size, greatest(cut.left - used, 0)) ELSE 0 END"""
+    return alone.unionByName(tied).withColumn("taken", F.expr(taken))
