@@ -8,7 +8,7 @@ from wattfleet.scaling.skew import attach
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, crowded: DataFrame | None) -> DataFrame:
-    """Left-join ``table``, which has one row per ``key``, to the narrow ``rows``. A null key matches nothing.
+    """Left-join ``table``, which has few rows per ``key``, to the narrow ``rows``. A null key matches nothing.
 
     ``crowded`` lists the keys with too many rows for a task and then their ``count``, as ``crowded_groups`` does. Each
     of them gets as many salts as it needs tasks, and only their rows of ``table`` are copied. A salt is a hash of the

@@ -9,14 +9,16 @@ stay in Spark as a table with a row per group.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattfleet.functions.sql import array, exprs, literal
+from wattfleet.llm.joins import look_up
 from wattfleet.scaling.limits import BROADCAST_ROWS
+from wattfleet.scaling.skew import crowded_groups
 from wattfleet.workspace import materialize
 
 # Shells per factor e of one plus the squared distance.
@@ -49,21 +51,21 @@ class RobustCovariance:
         The points are read once per step, so they should be materialized.
         """
         estimates = self.fit(points)
-        return self._measured(points, estimates, self._is_small(estimates)).select(*points.columns, "distance")
+        return self._measured(self._joiner(points, estimates)(estimates)).select(*points.columns, "distance")
 
     def fit(self, points: DataFrame) -> DataFrame:
         """Per ``group``: its ``center``, the inverse covariance ``precision`` row by row, and ``log_det``."""
         estimates = materialize(self._starts(points))
-        small = self._is_small(estimates)
+        with_points = self._joiner(points, estimates)
         # The guesses know no correlations. Learning those from half the points keeps a nearby cluster of outliers out.
         for step, support in enumerate([0.5] + [self._support] * self._max_steps):
-            estimates = materialize(self._concentrate(self._measured(points, estimates, small), support))
+            estimates = materialize(self._concentrate(self._measured(with_points(estimates)), support))
             if step > 1 and estimates.where(f"previous - log_det > {_TOLERANCE}").isEmpty():
                 break
         lowest = F.row_number().over(Window.partitionBy("group").orderBy("log_det", "start")) == 1
         raw = estimates.withColumn("lowest", lowest).where("lowest")
 
-        inside = self._measured(points, raw, small).where(F.col("distance") <= self.cutoff(_REFIT_QUANTILE))
+        inside = self._measured(with_points(raw)).where(F.col("distance") <= self.cutoff(_REFIT_QUANTILE))
         sums = inside.groupBy("group").agg(*self._moment_sums())
         return materialize(self._estimate(sums, ["group"], self._consistency(_REFIT_QUANTILE)))
 
@@ -142,11 +144,14 @@ class RobustCovariance:
         half_degrees, half_cutoff = len(self._axes) / 2, self.cutoff(share) / 2
         return share / (share - half_cutoff**half_degrees * math.exp(-half_cutoff) / math.gamma(half_degrees + 1))
 
-    def _is_small(self, estimates: DataFrame) -> bool:
-        return estimates.count() * len(self._pairs) <= BROADCAST_ROWS.of(estimates.sparkSession)
+    def _joiner(self, points: DataFrame, estimates: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        """How to join the points to a table the size of ``estimates``: by broadcast, or with large groups salted."""
+        if estimates.count() * len(self._pairs) <= BROADCAST_ROWS.of(estimates.sparkSession):
+            return lambda table: points.join(F.broadcast(table), "group")
+        crowded = crowded_groups(points, ["group"])
+        return lambda table: look_up(points, table, "group", crowded)
 
-    def _measured(self, points: DataFrame, estimates: DataFrame, small: bool) -> DataFrame:
+    def _measured(self, joined: DataFrame) -> DataFrame:
         off = [f"(x[{i}] - center[{i}])" for i in self._axes]
         terms = (f"{1 + (i != j)} * precision[{i * len(off) + j}] * {off[i]} * {off[j]}" for i, j in self._pairs)
-        joined = points.join(F.broadcast(estimates) if small else estimates, "group")
         return joined.withColumn("distance", F.expr(f"greatest(0D, {' + '.join(terms)})"))
