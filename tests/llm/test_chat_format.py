@@ -77,6 +77,25 @@ def test_odd_rows_and_an_endless_conversation(spark):
     assert chats.agg(F.max(F.size("loss_spans"))).first()[0] == 64
 
 
+def test_repeated_and_null_turn_numbers_cannot_overfill_a_text(spark, either_plan):
+    rows = [(None, n % 3, "assistant", prose(n, 3)) for n in range(150)]
+    rows += [(1, None, "assistant", str(n)) for n in range(70)] + [(1, 0, "assistant", "first")]
+    rows += [(2, 5, "assistant", "again</s>")] * 130 + [(3, 0, "assistant", "short")]
+
+    chats = format_chats(table(spark, rows, TURNS))
+
+    assert tuples(chats.select("conv_id", "segment", "part", F.size("loss_spans"))) == ordered(
+        [(None, 0, 0, 64), (None, 0, 1, 64), (None, 0, 2, 22), (1, 0, 0, 1), (1, None, 0, 64), (1, None, 1, 6)]
+        + [(2, 0, 0, 64), (2, 0, 1, 64), (2, 0, 2, 2), (3, 0, 0, 1)]
+    )
+    assert tuples(read_back(chats), *DIGESTS) == plain_digests(rows)
+
+
+def test_well_numbered_turns_are_shuffled_once(spark, capsys):
+    format_chats(table(spark, [(n % 5, n, "user", "hi") for n in range(200)], TURNS)).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_an_empty_table(spark):
     assert read_back(format_chats(table(spark, [], TURNS))).isEmpty()
 

@@ -12,13 +12,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattfleet.llm.columns import bind, whole_text
+from wattfleet.llm.prefix_sums import with_sums_before
 from wattfleet.scaling.skew import attach
+from wattfleet.workspace import materialize
 
 _ESCAPE_CHARACTERS = set("&#;0123456789")
 
 # Escape levels: nothing, the first character of each control string, and every character that could begin one.
 UNESCAPED, CONTROLS, THOROUGH = range(3)
 
+_SEGMENT = "conv_id", "segment"
+_TURN_ORDER = "turn", "role", "text"
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -85,17 +90,21 @@ def format_chats(
 ) -> DataFrame:
     """Render the rows of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) in the order of ``turn``.
 
-    Returns ``conv_id``, ``segment``, the ``formatted`` text, ``loss_spans`` and ``n_escaped`` turns. The spans are
-    the loss mask: ``start`` and ``end`` of each text of ``trained_role``, in code points from 0, the end exclusive.
-    A segment holds the turn numbers that share a multiple of ``segment_turns``, so that no task gathers an endless
-    conversation; its segments, joined in order, are its whole text. Each is parsed once more as a whole, and a
-    template that cannot give its turns back is an error.
+    Returns ``conv_id``, ``segment``, ``part``, the ``formatted`` text, ``loss_spans`` and ``n_escaped`` turns. The
+    spans are the loss mask: ``start`` and ``end`` of each text of ``trained_role``, in code points from 0, the end
+    exclusive. Each text is parsed once more as a whole, and a template that cannot give its turns back is an error.
+
+    No text has more than ``segment_turns`` turns, so no task gathers an endless conversation. A segment holds that
+    many consecutive turn numbers, and is cut into several parts only if repeated or null numbers give it more rows.
+    A conversation's texts, joined in the order of segment and part, are its whole text.
 
     A null role or text is empty. Rows with a null ``conv_id`` are one conversation, and those with a null ``turn`` a
     last segment, which is null. Rows with one ``turn`` all appear, ordered by role and text. An empty table gives no
     rows, and other columns are ignored.
     """
-    role, text, keys = F.col("role"), F.col("text"), ["conv_id", "segment"]
+    if segment_turns < 1:
+        raise ValueError("A segment needs at least one turn")
+    role, text, keys = F.col("role"), F.col("text"), [*_SEGMENT, "part"]
     source = turns.select(
         "conv_id",
         F.expr(f"turn DIV {segment_turns:d} AS segment"),
@@ -110,9 +119,9 @@ def format_chats(
         return F.struct(rendered, F.length(safe_text).alias("text_chars"), F.lit(level).alias("level"))
 
     lighter = (F.when(template.survives(role, text, level), attempt(level)) for level in (UNESCAPED, CONTROLS))
-    so_far = Window.partitionBy(*keys).orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*keys).orderBy(*_TURN_ORDER).rowsBetween(Window.unboundedPreceding, 0)
     rendered = (
-        source.repartition(*keys)
+        _dealt_into_parts(source, segment_turns)
         .withColumn("accepted", F.coalesce(*lighter, attempt(THOROUGH)))
         .select("*", "accepted.*")
         .withColumn("end", F.sum(F.length("rendered")).over(so_far) - len(template.end))
@@ -141,7 +150,7 @@ def read_back(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> Data
     """An audit of ``format_chats`` from its output alone: counts and SHA-256 digests for each conversation.
 
     ``turns_sha256`` covers the role, a line feed, the text and a line feed of each parsed turn; ``loss_sha256`` covers
-    the unescaped text under the mask. A digest cannot be taken in parts, so a conversation of several segments is
+    the unescaped text under the mask. A digest cannot be taken in parts, so a conversation of several texts is
     gathered; the others are digested where they are.
     """
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
@@ -159,7 +168,7 @@ def read_back(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> Data
 
     def digest(text: str) -> Column:
         is_whole = F.col("count").isNull()
-        pieces = F.collect_list(F.when(~is_whole, F.struct(F.col("segment").isNull(), "segment", text)))
+        pieces = F.collect_list(F.when(~is_whole, F.struct(F.col("segment").isNull(), "segment", "part", text)))
         gathered = F.sha2(F.array_join(F.sort_array(pieces)[text], ""), 256)
         return F.coalesce(F.max(F.when(is_whole, F.sha2(text, 256))), gathered)
 
@@ -172,6 +181,27 @@ def read_back(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> Data
     )
 
 
+def _dealt_into_parts(source: DataFrame, part_rows: int) -> DataFrame:
+    """Add each turn's ``part`` of its segment, and bring the turns of each part together.
+
+    Only the turns of overfull segments are ranked, by sums over ranges, so such a segment never meets in one task.
+    """
+    first_part = F.lit(0).cast("long").alias("part")
+    keyed = source.withColumn("key", F.struct(*_SEGMENT))
+    overfull = materialize(keyed.groupBy("key").count().where(F.col("count") > part_rows))
+    n_segments, n_rows = overfull.agg(F.count("*"), F.sum("count")).first()
+    if not n_segments:
+        return source.repartition(*_SEGMENT).select("*", first_part)
+
+    starts = with_sums_before(overfull, n_segments, ["key"], first_rank=F.col("count"))
+    marked = attach(keyed, starts, ["key"], "left")
+    # A stored number tells equal rows apart, so that a range can end among them.
+    crowd = materialize(marked.where("count IS NOT NULL").withColumn("copy", F.monotonically_increasing_id()))
+    ranked = with_sums_before(crowd, n_rows, ["key", *_TURN_ORDER, "copy"], rank=F.lit(1))
+    cut = ranked.select(*source.columns, F.expr(f"(rank - first_rank) DIV {part_rows:d} AS part"))
+    return marked.where("count IS NULL").select(*source.columns, first_part).union(cut).repartition(*_SEGMENT, "part")
+
+
 def _escape(text: Column, marks: tuple[str, ...], level: int) -> Column:
     if level == CONTROLS:
         for mark in marks:
