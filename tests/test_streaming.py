@@ -23,16 +23,15 @@ from tests.builders import (
     xml,
 )
 from tests.compare import assert_same_rows, run_sql
-from wattfleet.jobs.ingest import LEDGER, REJECTED_LINES
+from wattfleet.jobs.ingest import LEDGER, REJECTED_LINES, new_logs
 from wattfleet.jobs.maintenance import compact
 from wattfleet.plans import streams
 from wattfleet.scaling.limits import REPLAY_ROWS
 from wattfleet.sources.rejects import REJECTED_CAPTURES
 from wattfleet.sources.store import Store
 from wattfleet.standard import standard_coils
-from wattfleet.streaming import band, inventory, loggers, stateful
+from wattfleet.streaming import band, ingest, inventory, loggers, stateful
 from wattfleet.streaming.feeds import read_feed
-from wattfleet.streaming.ingest import watch_logs
 
 
 class Feed:
@@ -217,7 +216,7 @@ def test_the_first_file_to_arrive_under_a_name_is_the_one_loaded(spark, catalog,
         os.utime(tmp_path / "logs" / name, (second, second))
 
     def catch_up() -> None:
-        watch_logs(spark, str(tmp_path / "logs"), str(tmp_path / "store"), catalog).awaitTermination()
+        ingest.watch_logs(spark, str(tmp_path / "logs"), str(tmp_path / "store"), catalog).awaitTermination()
 
     land(10**9, "z/A_1.csv", 1, "1;1")
     land(10**9 + 1, "z/A_2.csv")
@@ -230,3 +229,27 @@ def test_the_first_file_to_arrive_under_a_name_is_the_one_loaded(spark, catalog,
     assert rows(store.read(), "psys") == [(1,), (3,)]
     assert rows(store.read(LEDGER), "file_path") == [("late/A_3.csv",), ("z/A_1.csv",), ("z/A_2.csv",)]
     assert rows(store.read(REJECTED_LINES), "line_no") == [(3,)]
+
+
+def test_a_watcher_compares_only_the_days_on_which_the_folder_changed(spark, catalog, tmp_path, monkeypatch):
+    store, watcher = Store(spark, str(tmp_path / "store")), ingest.LogWatcher(str(tmp_path / "logs"), catalog)
+    compared = []
+
+    def noted(files, ledger, **options):
+        compared.append((files.count(), ledger.count()))
+        return new_logs(files, ledger, **options)
+
+    def land(days: dict[str, int]) -> None:
+        write_files(tmp_path / "logs", dict.fromkeys(days, "Date;Time;PSYS\n8/3/2024;0:00:00;1"))
+        for name, day in days.items():
+            os.utime(tmp_path / "logs" / name, (86_400 * day, 86_400 * day))
+        watcher.load_new(store)
+
+    monkeypatch.setattr(ingest, "new_logs", noted)
+    history = {f"A_{day}.csv": day for day in range(1, 21)}
+    land(history)
+    land({})
+    land({"backdated/B_1.csv": 3, "again/A_7.csv": 30})
+
+    assert compared == [(20, 0), (3, 2)]
+    assert rows(store.read(), "file_path") == [(name,) for name in sorted([*history, "backdated/B_1.csv"])]
