@@ -98,38 +98,65 @@ class HammingBlocks:
         return codes.view(np.uint8).reshape(-1, 8) + 256 * np.arange(8)
 
 
-class BenchmarkIndex:
-    """Benchmark items by size, each size with its own Hamming blocks.
+class Weights:
+    """The weights of shingles. ``shared`` has the ``hash`` of those that several items have, and their ``holders``."""
 
-    ``shared`` has the ``hash`` of the shingles that several items have, and their number of ``holders``.
-    """
+    def __init__(self, shared: pa.Table):
+        self._hashes, firsts = np.unique(shared["hash"].to_numpy().view(np.uint64), return_index=True)
+        self._weights = shingle_weight(shared["holders"].to_numpy()[firsts])
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        if len(self._hashes) == 0:
+            return np.full(len(hashes), shingle_weight(1))
+        places = np.searchsorted(self._hashes, hashes) % len(self._hashes)
+        return np.where(self._hashes[places] == hashes, self._weights[places], shingle_weight(1))
+
+
+class BenchmarkIndex:
+    """Benchmark items by size, each size with its own Hamming blocks. ``weights`` must cover the items' shingles."""
 
-    def __init__(self, item_ids: list[int | None], texts: pa.Array, shared: pa.Table, rule: LeakRule):
-        self._item_ids, self._rule = item_ids, rule
+    def __init__(self, item_ids: list[int | None], texts: pa.Array, weights: Weights, rule: LeakRule):
+        self._item_ids, self._weights, self._rule = item_ids, weights, rule
         self._items = items = Shingles(texts, rule.shingle_words)
+        self._item_weights = weights.of(items.hashes)
 
-        shared_hashes = shared["hash"].to_numpy().view(np.uint64)
-        self._known = np.union1d(items.hashes, shared_hashes)
-        self._known_weights = np.full(len(self._known), shingle_weight(1))
-        self._known_weights[np.searchsorted(self._known, shared_hashes)] = shingle_weight(shared["holders"].to_numpy())
-        self._may_be_known = np.zeros(1 << _FILTER_BITS, bool)
-        self._may_be_known[self._known >> (64 - _FILTER_BITS)] = True
+        # By the first bits of its hash, the most that a shingle can add to an overlap with one of these items.
+        self._most_weight = np.zeros(1 << _FILTER_BITS, np.int8)
+        np.maximum.at(self._most_weight, items.hashes >> (64 - _FILTER_BITS), self._item_weights.astype(np.int8))
 
-        self._by_size = {}
+        # For each size, ``_needed`` is the least overlap that can reach the similarity with an item of that size.
+        self._by_size, self._needed = {}, {}
         for size in np.unique(items.counts[items.counts > 0]).tolist():
             members = np.flatnonzero(items.counts == size)
-            totals = [self._votes(items.hashes[start : start + size]).sum(axis=0) for start in items.bounds[members]]
+            spans = [slice(start, start + size) for start in items.bounds[members]]
+            totals = [_votes(items.hashes[span], weights).sum(axis=0) for span in spans]
             self._by_size[size] = members, HammingBlocks(_signs(np.array(totals)), rule.radius)
+            lightest = min(self._item_weights[span].sum() for span in spans)
+            self._needed[size] = math.floor(rule.min_similarity * lightest) or 1
 
-    def leaks(self, texts: pa.Array) -> list[list[dict]]:
-        """For each text, the items that it leaks, each with its most similar window."""
+    def suspect_shingles(self, texts: pa.Array) -> pa.Array:
+        """For each text, the hashes whose weights ``leaks`` depends on. A text without any leaks nothing."""
         shingles = Shingles(texts, self._rule.shingle_words)
+        opened = np.zeros(len(shingles.hashes) + 1, np.int64)
+        for _, starts, ends in itertools.chain.from_iterable(self._windows(shingles)):
+            opened[starts] += 1
+            opened[ends] -= 1
+        inside = np.flatnonzero(np.cumsum(opened))
+        bounds = np.searchsorted(inside, shingles.bounds).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, shingles.hashes[inside].view(np.int64))
+
+    def leaks(self, texts: pa.Array, weights: Weights | None = None) -> list[list[dict]]:
+        """For each text, the items that it leaks, each with its most similar window.
+
+        If these items are only a part of the benchmark, give the ``weights`` of the texts' ``suspect_shingles``.
+        """
+        shingles, weights = Shingles(texts, self._rule.shingle_words), weights or self._weights
         best = [{} for _ in range(len(texts))]
-        for distance, start, item in sorted(self._candidates(shingles)):
+        for distance, start, item in sorted(self._candidates(shingles, weights)):
             text = shingles.text_of(start)
             item_id = self._item_ids[item]
             so_far = best[text].get(item_id, {"similarity": 0})["similarity"]
-            similarity = self._similarity(shingles, start, item) if so_far < 1 else 0
+            similarity = self._similarity(shingles, weights, start, item) if so_far < 1 else 0
             if similarity > so_far and similarity >= self._rule.min_similarity:
                 best[text][item_id] = {
                     "item_id": item_id,
@@ -139,60 +166,63 @@ class BenchmarkIndex:
                 }
         return [list(found.values()) for found in best]
 
-    def _candidates(self, shingles: Shingles) -> Iterator[tuple[int, int, int]]:
-        """Bit distance, start and item of the windows whose fingerprint is within the radius of an item of their size.
+    def _windows(self, shingles: Shingles) -> Iterator[list[tuple[int, np.ndarray, np.ndarray]]]:
+        """Stretch by stretch, the sizes of items with the starts and ends of the windows that might match them.
 
-        No shingle weighs more than one that the benchmark lacks. So a window's similarity is at most its share of
-        known shingles, and where that is too low the window would fail in any case and needs no fingerprint.
+        A window's overlap with an item is at most the weight of its known shingles, and their union weighs at least
+        as much as the item. Where that ratio is too low the window fails whatever its other shingles weigh.
         """
-        known = self._may_be_known[shingles.hashes >> (64 - _FILTER_BITS)]
+        known = self._most_weight[shingles.hashes >> (64 - _FILTER_BITS)]
         known_before = np.concatenate([[0], np.cumsum(known)])
-        longest = max(self._by_size, default=0)
-        lead = min(longest - self._needed(longest) + 1, len(known))
+        longest, heaviest = max(self._by_size, default=0), int(shingle_weight(1))
+        leads = [size - math.ceil(needed / heaviest) + 1 for size, needed in self._needed.items()]
+        lead = min(max(leads, default=0), len(known))
         known_soon = np.concatenate([known_before[lead:-1], np.full(lead, known_before[-1])]) > known_before[:-1]
+        sizes = sorted(self._needed, key=self._needed.get)
 
         for stretch in _stretches(np.flatnonzero(known_soon), longest):
             room = shingles.bounds[shingles.text_of(stretch) + 1] - stretch
             most_known = known_before[min(stretch[-1] + longest, len(known))] - known_before[stretch[0]]
-            sums = None
-            for size in itertools.takewhile(lambda size: self._needed(size) <= most_known, self._by_size):
+            windows = []
+            for size in itertools.takewhile(lambda size: self._needed[size] <= most_known, sizes):
                 starts = stretch[room >= size]
-                starts = starts[known_before[starts + size] - known_before[starts] >= self._needed(size)]
-                if sums is None:
-                    votes = self._votes(shingles.hashes[stretch[0] : stretch[-1] + longest])
-                    sums = np.vstack([np.zeros(64, np.int64), np.cumsum(votes, axis=0)])
+                ends = starts + size
+                enough = known_before[ends] - known_before[starts] >= self._needed[size]
+                if enough.any():
+                    windows.append((size, starts[enough], ends[enough]))
+            if windows:
+                yield windows
+
+    def _candidates(self, shingles: Shingles, weights: Weights) -> Iterator[tuple[int, int, int]]:
+        """Bit distance, start and item of the windows whose fingerprint is within the radius of an item's."""
+        for windows in self._windows(shingles):
+            first, stop = min(starts[0] for _, starts, _ in windows), max(ends[-1] for _, _, ends in windows)
+            hashes = shingles.hashes[first:stop]
+            sums = np.vstack([np.zeros(64, np.int64), np.cumsum(_votes(hashes, weights), axis=0)])
+            for size, starts, ends in windows:
                 members, blocks = self._by_size[size]
-                prints = _signs(sums[starts - stretch[0] + size] - sums[starts - stretch[0]])
-                for window, member, distance in blocks.near(prints):
+                for window, member, distance in blocks.near(_signs(sums[ends - first] - sums[starts - first])):
                     yield distance, int(starts[window]), int(members[member])
 
-    def _needed(self, size: int) -> int:
-        return math.floor(self._rule.min_similarity * size) or 1
-
-    def _similarity(self, shingles: Shingles, start: int, item: int) -> float:
+    def _similarity(self, shingles: Shingles, weights: Weights, start: int, item: int) -> float:
         """The weighted Jaccard similarity of a window and an item, on their shingles as words and not as hashes."""
-        size = self._items.counts[item]
-        window, wanted = (
-            source.weighted(first, self._weights(source.hashes[first : first + size]))
-            for source, first in ((shingles, start), (self._items, self._items.bounds[item]))
-        )
+        first, size = self._items.bounds[item], self._items.counts[item]
+        wanted = self._items.weighted(first, self._item_weights[first : first + size])
+        window = shingles.weighted(start, weights.of(shingles.hashes[start : start + size]))
         return (window & wanted).total() / (window | wanted).total()
 
-    def _weights(self, hashes: np.ndarray) -> np.ndarray:
-        places = np.searchsorted(self._known, hashes) % len(self._known)
-        return np.where(self._known[places] == hashes, self._known_weights[places], shingle_weight(1))
-
-    def _votes(self, hashes: np.ndarray) -> np.ndarray:
-        """Each shingle's weight, for or against each of the 64 bits."""
-        bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").view(np.int8).reshape(-1, 64)
-        return (2 * bits - 1) * self._weights(hashes)[:, None]
-
 
 def shingle_weight(holders: np.ndarray | int) -> np.ndarray:
     """A whole number that falls with the logarithm of the number of items that have a shingle."""
     return np.ceil(64 / (1 + np.log2(holders))).astype(np.int16)
 
 
+def _votes(hashes: np.ndarray, weights: Weights) -> np.ndarray:
+    """Each shingle's weight, for or against each of the 64 bits."""
+    bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").view(np.int8).reshape(-1, 64)
+    return (2 * bits - 1) * weights.of(hashes)[:, None]
+
+
 def _signs(totals: np.ndarray) -> np.ndarray:
     return np.packbits(totals > 0, axis=1, bitorder="little").view("<u8").ravel()
 

@@ -3,19 +3,20 @@
 Every window of a document that is as long as some item is a suspect. Its SimHash is looked up in Hamming blocks,
 which return all items of that size within a radius, and each such candidate is verified by its exact weighted
 similarity. A shingle weighs less the more items have it, so that a prompt shared by many items counts for little.
-The benchmark travels to the documents, which are not shuffled.
+The benchmark travels to the documents. Only if it takes several blocks are the suspects among them shuffled.
 """
 
 import functools
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from wattfleet.llm.batches import slices
-from wattfleet.llm.benchmark_index import BenchmarkIndex, LeakRule, Shingles
+from wattfleet.llm.benchmark_index import BenchmarkIndex, LeakRule, Shingles, Weights
 from wattfleet.llm.columns import packed, unpacked, whole_text
 from wattfleet.llm.models import broadcast_model
 from wattfleet.scaling.skew import attach
@@ -27,10 +28,6 @@ _LEAKS = pa.list_(
 
 BLOCK_BYTES = 8 << 20
 
-# A shingle counts as shared if several items have it, and at least one in every so many bytes of the benchmark.
-# Each shingle stands for a word and its space, so there are at most about half as many shared ones.
-_SHARED_EVERY_BYTES = 2 << 20
-
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), block_bytes: int = BLOCK_BYTES
@@ -57,38 +54,78 @@ def decontaminate(
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, block_bytes: int) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("long"), whole_text("text").alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    shared, blocks = _shared_shingles(items, rule, max(2, size / _SHARED_EVERY_BYTES)), -(-size // block_bytes)
+    held = _held_shingles(items, rule).groupBy("hash").agg(F.count("*").alias("holders"))
+    shared, blocks = held.where("holders > 1"), -(-size // block_bytes)
     if blocks == 1:
-        return packed(docs, leaks=_leaks(items, shared, rule))
+        return packed(docs, leaks=_leaks(_index(items, shared, rule)))
 
     # Each pass is finished before the next begins, so that only one block is in memory at a time.
-    digest = F.sha2(whole_text("text"), 256)
-    passes = []
+    shared, passes = materialize(shared), []
     for block in range(blocks):
-        leaks = _leaks(items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block), shared, rule)
-        passes.append(materialize(docs.select(digest.alias("digest"), F.explode(leaks).alias("leak"))))
-    found = functools.reduce(DataFrame.union, passes).groupBy("digest").agg(F.collect_set("leak").alias("leaks"))
-    joined = attach(packed(docs, digest=digest), found, ["digest"], "left", entries="size(leaks)")
+        members = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
+        index = _index(members, shared.join(_held_shingles(members, rule).distinct(), "hash", "left_semi"), rule)
+        passes.append(materialize(_leaks_of_block(docs, index, shared)))
+
+    # Items with one id may lie in several blocks.
+    rank = F.struct(-F.col("leak.similarity"), "leak.distance", "leak.first_word")
+    by_item = functools.reduce(DataFrame.union, passes).groupBy("digest", "leak.item_id")
+    best = by_item.agg(F.min_by("leak", rank).alias("leak"))
+    found = best.groupBy("digest").agg(F.collect_list("leak").alias("leaks"))
+    joined = attach(packed(docs, digest=_digest()), found, ["digest"], "left", entries="size(leaks)")
     return joined.withColumn("leaks", F.coalesce(F.sort_array("leaks"), F.array()))
 
 
-def _shared_shingles(items: DataFrame, rule: LeakRule, least_holders: float) -> pa.Table:
+def _digest() -> Column:
+    return F.sha2(whole_text("text"), 256)
+
+
+def _held_shingles(items: DataFrame, rule: LeakRule) -> DataFrame:
     @F.arrow_udf("array<bigint>")
     def hashes(texts: pa.Array) -> pa.Array:
         shingles = Shingles(texts, rule.shingle_words)
         return pa.ListArray.from_arrays(shingles.bounds.astype(np.int32), shingles.hashes.view(np.int64))
 
-    held = items.select(F.explode(F.array_distinct(hashes("text"))).alias("hash"))
-    return held.groupBy("hash").agg(F.count("*").alias("holders")).where(F.col("holders") >= least_holders).toArrow()
+    return items.select(F.explode(F.array_distinct(hashes("text"))).alias("hash"))
 
 
-def _leaks(items: DataFrame, shared: pa.Table, rule: LeakRule) -> Column:
+def _index(items: DataFrame, shared: DataFrame, rule: LeakRule) -> Broadcast[BenchmarkIndex]:
+    """``shared`` holds only shingles of ``items``, so the size of the block bounds all that is collected."""
     item_ids, texts = items.orderBy("item_id", "text").toArrow().columns
-    built = BenchmarkIndex(item_ids.to_pylist(), texts.combine_chunks(), shared, rule)
-    index = broadcast_model(items.sparkSession, built)
+    built = BenchmarkIndex(item_ids.to_pylist(), texts.combine_chunks(), Weights(shared.toArrow()), rule)
+    return broadcast_model(items.sparkSession, built)
 
+
+def _leaks(index: Broadcast[BenchmarkIndex]) -> Column:
     @F.arrow_udf(from_arrow_type(_LEAKS))
     def leaks(texts: pa.Array) -> pa.Array:
         return pa.array([found for rows in slices(texts) for found in index.value.leaks(texts[rows])], _LEAKS)
 
     return F.sort_array(leaks(whole_text("text")))
+
+
+def _leaks_of_block(docs: DataFrame, index: Broadcast[BenchmarkIndex], shared: DataFrame) -> DataFrame:
+    """Each ``leak`` of one block's items, with the ``digest`` of its text.
+
+    A window may hold shingles that only items of other blocks share. So the suspect texts first fetch their counts
+    from ``shared``, and both fingerprint and similarity are those that the whole benchmark would give.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def suspect_shingles(texts: pa.Array) -> pa.Array:
+        parts = [index.value.suspect_shingles(texts[rows]) for rows in slices(texts)]
+        return pa.chunked_array(parts, pa.list_(pa.int64())).combine_chunks()
+
+    @F.arrow_udf(from_arrow_type(_LEAKS))
+    def leaks(texts: pa.Array, counts: pa.Array) -> pa.Array:
+        found = []
+        for rows in slices(texts):
+            found += index.value.leaks(texts[rows], Weights(pa.Table.from_struct_array(counts[rows].flatten())))
+        return pa.array(found, _LEAKS)
+
+    screened = docs.select(whole_text("text").alias("text")).withColumn("hashes", suspect_shingles("text"))
+    suspects = screened.where(F.size("hashes") > 0).withColumn("digest", _digest())
+    suspects = materialize(suspects.dropDuplicates(["digest"]))
+    held = attach(suspects.select("digest", F.explode(F.array_distinct("hashes")).alias("hash")), shared, ["hash"])
+    counts = held.groupBy("digest").agg(F.collect_list(F.struct("hash", "holders")).alias("counts"))
+    weighed = attach(suspects.drop("hashes"), counts, ["digest"], "left", entries="size(counts)")
+    return weighed.select("digest", F.explode(leaks("text", "counts")).alias("leak"))
