@@ -181,12 +181,14 @@ class BenchmarkIndex:
         sizes = sorted(self._needed, key=self._needed.get)
 
         for stretch in _stretches(np.flatnonzero(known_soon), longest):
-            room = shingles.bounds[shingles.text_of(stretch) + 1] - stretch
+            texts = shingles.text_of(stretch)
+            room, opens_text = shingles.bounds[texts + 1] - stretch, shingles.bounds[texts] == stretch
             most_known = known_before[min(stretch[-1] + longest, len(known))] - known_before[stretch[0]]
             windows = []
             for size in itertools.takewhile(lambda size: self._needed[size] <= most_known, sizes):
-                starts = stretch[room >= size]
-                ends = starts + size
+                fits = (room >= size) | opens_text
+                starts = stretch[fits]
+                ends = starts + np.minimum(room[fits], size)
                 enough = known_before[ends] - known_before[starts] >= self._needed[size]
                 if enough.any():
                     windows.append((size, starts[enough], ends[enough]))
@@ -208,7 +210,8 @@ class BenchmarkIndex:
         """The weighted Jaccard similarity of a window and an item, on their shingles as words and not as hashes."""
         first, size = self._items.bounds[item], self._items.counts[item]
         wanted = self._items.weighted(first, self._item_weights[first : first + size])
-        window = shingles.weighted(start, weights.of(shingles.hashes[start : start + size]))
+        end = min(start + size, shingles.bounds[shingles.text_of(start) + 1])
+        window = shingles.weighted(start, weights.of(shingles.hashes[start:end]))
         return (window & wanted).total() / (window | wanted).total()
 
 

@@ -3,6 +3,7 @@
 Every window of a document that is as long as some item is a suspect. Its SimHash is looked up in Hamming blocks,
 which return all items of that size within a radius, and each such candidate is verified by its exact weighted
 similarity. A shingle weighs less the more items have it, so that a prompt shared by many items counts for little.
+A document that is shorter than an item is compared with it as a whole, as its only window.
 The benchmark travels to the documents. Only if it takes several blocks are the suspects among them shuffled.
 """
 
