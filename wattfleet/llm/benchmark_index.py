@@ -24,11 +24,12 @@ _STARTS_AT_ONCE = 4096
 class LeakRule:
     """A window leaks an item if its fingerprint is within ``radius`` bits and its similarity is high enough.
 
-    Windows of similarity 0.8 differ in about 10 of 64 bits, and 97% of them in at most 15.
+    Windows of similarity 0.8 differ in about 10 of 64 bits, and fewer than 1 in 10,000 in over 23. Those are
+    missed; a radius of 64 leaves the verdict to the similarity alone.
     """
 
     shingle_words: int = 5
-    radius: int = 15
+    radius: int = 23
     min_similarity: float = 0.8
 
     def __post_init__(self):
@@ -203,8 +204,18 @@ class BenchmarkIndex:
             sums = np.vstack([np.zeros(64, np.int64), np.cumsum(_votes(hashes, weights), axis=0)])
             for size, starts, ends in windows:
                 members, blocks = self._by_size[size]
-                for window, member, distance in blocks.near(_signs(sums[ends - first] - sums[starts - first])):
-                    yield distance, int(starts[window]), int(members[member])
+                near = list(blocks.near(_signs(sums[ends - first] - sums[starts - first])))
+                possible = self._overlapping(members[list({member for _, member, _ in near})], size, hashes)
+                for window, member, distance in near:
+                    if members[member] in possible:
+                        yield distance, int(starts[window]), int(members[member])
+
+    def _overlapping(self, items: np.ndarray, size: int, hashes: np.ndarray) -> set[int]:
+        """The items with enough of their weight among ``hashes`` to reach the similarity. Others are near by chance."""
+        places = self._items.bounds[items][:, None] + np.arange(size)
+        weights = self._item_weights[places]
+        overlaps = (weights * np.isin(self._items.hashes[places], hashes)).sum(axis=1)
+        return set(items[overlaps / weights.sum(axis=1) >= self._rule.min_similarity].tolist())
 
     def _similarity(self, shingles: Shingles, weights: Weights, start: int, item: int) -> float:
         """The weighted Jaccard similarity of a window and an item, on their shingles as words and not as hashes."""
