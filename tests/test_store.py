@@ -1,3 +1,4 @@
+import json
 from pathlib import Path
 
 import pytest
@@ -46,6 +47,27 @@ def test_a_commit_does_not_grow_with_those_before_it(spark, store, tmp_path):
     assert Store(spark, store.folder.path).read().count() == 9
 
 
+def test_only_the_latest_record_is_opened_outside_spark(spark, store, monkeypatch):
+    for power, mode in ((3, "replace_days"), (4, "append")):
+        store.commit(Change(READINGS, series(spark, [at()], p1=[power]), mode))
+    opened, read_text = [], Folder.read_text
+    monkeypatch.setattr(Folder, "read_text", lambda folder, name: opened.append(name) or read_text(folder, name))
+    assert rows(Store(spark, store.folder.path).read(), "p1") == [(2,), (3,), (4,)]
+    assert len(opened) == 1
+
+
+def test_records_that_name_no_earliest_commit_are_still_read(spark, store, tmp_path):
+    store.commit(Change(READINGS, series(spark, [at()], p1=[3]), "replace_days"))
+    for path in tmp_path.glob("*/_commits/*.json"):
+        record = json.loads(path.read_text())
+        del record["tables"][READINGS]["earliest"]
+        path.write_text(json.dumps(record))
+        path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+    reopened = Store(spark, store.folder.path)
+    reopened.commit(Change(READINGS, series(spark, [at()], p1=[4])))
+    assert rows(reopened.read(), "p1") == [(2,), (3,), (4,)]
+
+
 def test_replacing_with_no_rows_leaves_an_empty_table(spark, store):
     store.commit(Change(READINGS, series(spark, [], f=[]), "replace"))
     assert store.read().columns == ["seq", "meter_id", "ts", "f", "day"]

@@ -7,8 +7,8 @@ write goes to a new subfolder, and a small commit record, published last, says w
     meters.store/ledger/write=w71c.../part-....parquet
     meters.store/_commits/00000002.json
 
-A record lists only its own writes. For each day it names the latest commit that wrote to it, and that commit names
-the one before. So records do not grow with the number of commits, and a reader follows only the days that it wants.
+A record lists only its own writes. For each day it names the earliest and the latest commit that count. So records do
+not grow with the number of commits, and Spark reads only those in between to find the folders of the wanted days.
 If the readings are divided into buckets of meters, each bucket of a day is such a day: ``2024-03-05/meter_bucket=7``.
 
 A job that stops early leaves only folders that no reader looks at. Nothing is overwritten or deleted. One job
@@ -20,15 +20,13 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import lru_cache
 from typing import Literal
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,8 +40,8 @@ _COMMITS = "_commits"
 # The only "day" of a table that is not laid out by day.
 _UNDATED = ""
 
-# Records never change, so a store remembers those that it has read: a few days' worth for a stream.
-_RECORDS_REMEMBERED = 4096
+# For each day of a write, ``before`` is the commit whose rows it adds to, or 0 if it starts the day afresh.
+_WRITES = "version long, writes map<string, struct<folder: string, before: map<string, long>>>"
 
 
 @dataclass(frozen=True)
@@ -76,7 +74,6 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._record = {"version": 0, "batch_id": -1, "tables": {}}
-        self._writes_of = lru_cache(_RECORDS_REMEMBERED)(lambda version: self._read_record(version)["writes"])
         self.refresh()
 
     def __contains__(self, table: str) -> bool:
@@ -102,9 +99,8 @@ class Store:
     def read(self, table: str = READINGS, days: Collection[str] | None = None) -> DataFrame:
         """A table, or only some of its days. Rows written before a column was added read it as null."""
         paths = []
-        for write, live_days in self._live_writes(table, days):
-            is_whole = len(live_days) == len(write["before"])
-            paths += [write["folder"]] if is_whole else [f"{write['folder']}/day={day}" for day in live_days]
+        for folder, days_written, live_days in self._live_writes(table, days):
+            paths += [folder] if len(live_days) == days_written else [f"{folder}/day={day}" for day in live_days]
         return self._scan(table, paths)
 
     def read_last_commit(self, table: str) -> DataFrame:
@@ -153,7 +149,7 @@ class Store:
         """Folders with replaced or never committed rows. They can be deleted while no job uses the store."""
         unused = []
         for table, entry in self._record["tables"].items():
-            live = {write["folder"]: days for write, days in self._live_writes(table)}
+            live = {folder: days for folder, _, days in self._live_writes(table)}
             for name in self.folder.names(table):
                 folder = f"{table}/{name}"
                 if name in live:
@@ -163,15 +159,22 @@ class Store:
                     unused.append(folder)
         return [f"{self.folder.path}/{folder}" for folder in unused]
 
-    def _live_writes(self, table: str, days: Collection[str] | None = None) -> list[tuple[dict, list[str]]]:
-        """The writes that hold rows of some days, or of any, each with those of the days for which it counts."""
-        live = defaultdict(list)
-        for day, version in self._entry(table)["latest"].items():
-            if days is None or day == _UNDATED or _is_among(day, days):
-                while version:
-                    live[version].append(day)
-                    version = self._writes_of(version)[table]["before"][day]
-        return [(self._writes_of(version)[table], live[version]) for version in sorted(live)]
+    def _live_writes(self, table: str, days: Collection[str] | None = None) -> list[tuple[str, int, list[str]]]:
+        """The folders with rows of some days, or of any, each with its number of days and those for which it counts."""
+        entry = self._entry(table)
+        wanted = [day for day in entry["latest"] if days is None or day == _UNDATED or _is_among(day, days)]
+        if not wanted:
+            return []
+        spans = {range(_earliest(entry, day), entry["latest"][day] + 1) for day in wanted}
+        paths = [f"{self.folder.path}/{_commit_name(version)}" for version in set().union(*spans)]
+        reader = self.spark.read.options(mode="FAILFAST", ignoreMissingFiles=False, ignoreCorruptFiles=False)
+        writes = reader.json(paths, _WRITES).select("version", F.inline(F.array(F.col("writes")[table])))
+        by_day = writes.selectExpr("version", "folder", "size(before) AS written", "explode(before) AS (day, previous)")
+        fresh_start = F.max(F.expr("IF(previous = 0, version, 0)")).over(Window.partitionBy("day"))
+        is_wanted = F.expr(f"day IN ({', '.join(map(repr, wanted))})")
+        live = by_day.where(is_wanted).withColumn("since", fresh_start).where("version >= since")
+        folders = live.groupBy("version", "folder", "written").agg(F.sort_array(F.collect_list("day")))
+        return [row[1:] for row in sorted(folders.collect())]
 
     def _scan(self, table: str, folders: list[str]) -> DataFrame:
         root = f"{self.folder.path}/{table}"
@@ -255,6 +258,11 @@ def _is_among(day: str, days: Collection[str]) -> bool:
     return day in days or _date_of(day) in days
 
 
+def _earliest(entry: dict, day: str) -> int:
+    """No commit before this one counts for the day. Where a record does not say, any may."""
+    return entry.get("earliest", {}).get(day, 1)
+
+
 def _commit_name(version: int) -> str:
     return f"{_COMMITS}/{version:08d}.json"
 
@@ -275,5 +283,6 @@ def _enter(record: dict, change: Change, buckets: int, folder: str, days: list[s
         "by_day": change.by_day,
         "buckets": buckets,
         "columns": entry["columns"] + [column for column in columns if column["name"] not in known],
+        "earliest": dict.fromkeys(days, record["version"]) | {day: _earliest(entry, day) for day in latest},
         "latest": latest | dict.fromkeys(days, record["version"]),
     }
