@@ -72,7 +72,7 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, block_byt
     by_item = functools.reduce(DataFrame.union, passes).groupBy("digest", "leak.item_id")
     best = by_item.agg(F.min_by("leak", rank).alias("leak"))
     found = best.groupBy("digest").agg(F.collect_list("leak").alias("leaks"))
-    joined = attach(packed(docs, digest=_digest()), found, ["digest"], "left", entries="size(leaks)")
+    joined = attach(packed(docs, digest=_digest()), found, ["digest"], "left")
     return joined.withColumn("leaks", F.coalesce(F.sort_array("leaks"), F.array()))
 
 
@@ -128,5 +128,5 @@ def _leaks_of_block(docs: DataFrame, index: Broadcast[BenchmarkIndex], shared: D
     suspects = materialize(suspects.dropDuplicates(["digest"]))
     held = attach(suspects.select("digest", F.explode(F.array_distinct("hashes")).alias("hash")), shared, ["hash"])
     counts = held.groupBy("digest").agg(F.collect_list(F.struct("hash", "holders")).alias("counts"))
-    weighed = attach(suspects.drop("hashes"), counts, ["digest"], "left", entries="size(counts)")
+    weighed = attach(suspects.drop("hashes"), counts, ["digest"], "left")
     return weighed.select("digest", F.explode(leaks("text", "counts")).alias("leak"))
