@@ -172,7 +172,7 @@ def _with_days(requests: DataFrame, readings: DataFrame) -> DataFrame:
         .groupBy("meter_id")
         .agg(*exprs("collect_list(struct(day, n_rows)) AS _days"))
     )
-    return attach(requests, days, ["meter_id"], "left", entries="size(_days)")
+    return attach(requests, days, ["meter_id"], "left")
 
 
 def _cells(readings: DataFrame, wanted: DataFrame) -> DataFrame:

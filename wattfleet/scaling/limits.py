@@ -22,8 +22,9 @@ class Limit(NamedTuple):
 # Most rows of one group that a single task sorts or holds. A day logged every second and loaded twice fits.
 GROUP_ROWS = Limit("spark.wattfleet.groupRows", 250_000)
 
-# Most rows of a narrow lookup table that is broadcast.
+# Most rows and bytes of a lookup table that is broadcast.
 BROADCAST_ROWS = Limit("spark.wattfleet.broadcastRows", 500_000)
+BROADCAST_BYTES = Limit("spark.wattfleet.broadcastBytes", 32 << 20)
 
 # Rows of the busiest meter in a micro-batch, when a table is replayed through a job that keeps state per meter.
 REPLAY_ROWS = Limit("spark.wattfleet.replayRows", 1_000_000)

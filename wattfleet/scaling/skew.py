@@ -1,16 +1,18 @@
-"""Size checks and joins for tables in which one meter may hold a large share of all rows."""
+"""Size checks and joins for tables in which one key may hold a large share of all rows."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from wattfleet.scaling.limits import BROADCAST_ROWS, GROUP_ROWS
+from wattfleet.scaling.limits import BROADCAST_BYTES, BROADCAST_ROWS, GROUP_ROWS
 from wattfleet.workspace import materialize
 
 Plan = Callable[[DataFrame], DataFrame]
 
-SALTS = 16
+# Bounds the list of salts, which is broadcast. A key that is not among so many largest holds under 0.001% of the rows.
+_MOST_SALTED_KEYS = 100_000
 
 
 def any_crowded(rows: DataFrame, keys: Sequence[str]) -> bool:
@@ -18,36 +20,60 @@ def any_crowded(rows: DataFrame, keys: Sequence[str]) -> bool:
     return not _over_limit(rows, keys).isEmpty()
 
 
-def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def crowded_groups(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame | None:
     """The groups with too many rows for one task, each with its ``count``; ``None`` if there is none."""
-    crowded = materialize(_over_limit(rows, keys))
+    crowded = materialize(_over_limit(rows, keys, limit))
     return None if crowded.isEmpty() else crowded
 
 
-def attach(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", entries: str = "1"
-) -> DataFrame:
-    """Join a narrow table with few rows per key to ``rows``, without gathering the rows of any key.
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is small enough to be broadcast, by its counted rows and bytes."""
+    count, size = table.select(F.count("*"), F.sum(_bytes(F.struct("*"), table.schema))).first()
+    return count <= BROADCAST_ROWS.of(table.sparkSession) and (size or 0) <= BROADCAST_BYTES.of(table.sparkSession)
+
 
-    The lookup is counted first; ``entries`` says how many rows each of its rows stands for if it holds arrays. A
-    small one is broadcast. A large one is joined on a salted key, and Spark splits further what is still skewed.
+def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a table with few rows per key to ``rows``, without gathering the rows of any key.
+
+    The lookup is measured first. A small one is broadcast; a large one is shuffled, and salted where keys are crowded.
     """
     lookup = materialize(lookup)
-    if (lookup.selectExpr(f"sum({entries})").first()[0] or 0) <= BROADCAST_ROWS.of(rows.sparkSession):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, crowded_groups(rows, keys), how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], crowded: DataFrame | None, how: str = "inner"
+) -> DataFrame:
+    """Join a large table with few rows per key to ``rows``, whose ``crowded`` keys are listed with their counts.
+
+    Each of those keys gets as many salts as it needs tasks, and only its rows of the lookup are copied. A salt is a
+    hash of the row, so a task that runs again deals its rows out the same way. A null key matches nothing.
+    """
+    keys = list(keys)
+    if crowded is None:
+        return rows.join(lookup, keys, how)
+    largest = crowded.toDF(*keys, "count").orderBy(F.desc("count"), *keys).limit(_MOST_SALTED_KEYS)
+    tasks = F.ceil(F.col("count") / GROUP_ROWS.of(rows.sparkSession))
+    salts, count = F.broadcast(largest.select(*keys, tasks.alias("_salts"))), F.coalesce("_salts", F.lit(1))
+
     # Spark hashes neither maps nor variants, so a row that has one is hashed as text.
     content = "string(struct(*))" if any("map<" in kind or "variant" in kind for _, kind in rows.dtypes) else "*"
-    salted = rows.selectExpr("*", f"pmod(hash({content}), {SALTS}) AS _salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    draw, lacks_key = F.expr(f"xxhash64({content})"), F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
+    salted = rows.join(salts, keys, "left").withColumn("_salt", F.when(lacks_key, draw).otherwise(F.pmod(draw, count)))
+    copies = lookup.join(salts, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
+    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
-def by_group_size(rows: DataFrame, keys: Sequence[str], small: Plan, large: Plan) -> DataFrame:
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], small: Plan, large: Plan, limit: int | None = None
+) -> DataFrame:
     """The result of ``small`` for the groups that fit one task, together with that of ``large`` for the others.
 
     The rows given to ``large`` also have their group's ``count``.
     """
-    crowded = crowded_groups(rows, keys)
+    crowded = crowded_groups(rows, keys, limit)
     if crowded is None:
         return small(rows)
     sized = attach(rows, crowded, keys, "left")
@@ -67,5 +93,20 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan if scan.isStreaming or scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
 
 
-def _over_limit(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).count().where(f"count > {GROUP_ROWS.of(rows.sparkSession)}")
+def _over_limit(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
+    return rows.groupBy(*keys).count().where(f"count > {limit or GROUP_ROWS.of(rows.sparkSession)}")
+
+
+def _bytes(value: Column, kind: T.DataType) -> Column:
+    """About the size of a value in one of Spark's rows."""
+    slot = F.lit(8).cast("long")
+    match kind:
+        case T.StringType() | T.BinaryType():
+            return slot + F.coalesce(F.octet_length(value), F.lit(0))
+        case T.StructType():
+            return sum((_bytes(value[field.name], field.dataType) for field in kind), slot)
+        case T.ArrayType():
+            return F.coalesce(F.aggregate(value, slot, lambda size, item: size + _bytes(item, kind.elementType)), slot)
+        case T.MapType() | T.VariantType():
+            return _bytes(value.cast("string"), T.StringType())
+    return slot
