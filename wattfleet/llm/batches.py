@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 # Working arrays are many times larger than the text, so a task handles its batches in slices of about this size.
 SLICE_BYTES = 1 << 20
 
+_ODD_MULTIPLIER = 0x9E3779B97F4A7C15
+
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch between texts into even slices of about ``limit`` bytes. A longer text is never cut."""
@@ -74,4 +76,26 @@ class Words:
         self.firsts = np.searchsorted(np.flatnonzero(after_word), offsets + np.arange(len(offsets)))
 
     def between(self, first: int, stop: int) -> list[bytes]:
-        return self.data[self.starts[first] : self.starts[stop]].tobytes().split()
+        return self.joined(first, stop).split()
+
+    def joined(self, first: int, stop: int) -> bytes:
+        return self.data[self.starts[first] : self.starts[stop]].tobytes()
+
+    def each(self) -> pa.Array:
+        """Every word with the space after it, without a copy."""
+        return binary_array(self.data, self.starts)
+
+    def hashes(self) -> np.ndarray:
+        """A hash of each word: its bytes, each times a random number for its place in the word, summed."""
+        lengths = np.diff(self.starts)
+        factors = scrambled(np.arange(1, lengths.max(initial=0) + 1, dtype=np.uint64))
+        return scrambled(np.add.reduceat(factors[ranges(0, lengths)] * self.data, self.starts[:-1]))
+
+
+def run_hashes(hashes: np.ndarray, firsts: np.ndarray, width: np.ndarray | int) -> np.ndarray:
+    """A hash of the ``width`` consecutive ``hashes`` from each of ``firsts``, at a cost that no width changes."""
+    powers, inverse_powers = (
+        np.cumprod(np.full(len(hashes), pow(_ODD_MULTIPLIER, sign, 1 << 64), np.uint64)) for sign in (1, -1)
+    )
+    sums = np.cumulative_sum(hashes * powers, include_initial=True)
+    return scrambled((sums[firsts + width] - sums[firsts]) * inverse_powers[firsts])

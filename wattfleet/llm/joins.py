@@ -4,26 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattfleet.scaling.limits import GROUP_ROWS
-from wattfleet.scaling.skew import attach
+from wattfleet.scaling.skew import salted_join
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, crowded: DataFrame | None) -> DataFrame:
-    """Left-join ``table``, which has few rows per ``key``, to the narrow ``rows``. A null key matches nothing.
-
-    ``crowded`` lists the keys with too many rows for a task and then their ``count``, as ``crowded_groups`` does. Each
-    of them gets as many salts as it needs tasks, and only their rows of ``table`` are copied. A salt is a hash of the
-    row, so a task that runs again deals its rows out the same way.
-    """
-    if crowded is None:
-        return rows.join(table, key, "left")
-    tasks = F.ceil(F.col("count") / GROUP_ROWS.of(rows.sparkSession))
-    salts = crowded.toDF(key, "count").select(key, tasks.alias("_salts"))
-    count, draw = F.coalesce("_salts", F.lit(1)), F.xxhash64(*rows.columns)
-
-    salt = F.when(F.col(key).isNull(), draw).otherwise(F.pmod(draw, count))
-    salted = attach(rows, salts, [key], "left").withColumn("_salt", salt)
-    copies = attach(table, salts, [key], "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
-    return salted.drop("_salts").join(copies.drop("_salts"), [key, "_salt"], "left").drop("_salt")
+    """Left-join ``table``, which has few rows per ``key``, to ``rows``, whose ``crowded`` keys are salted."""
+    return salted_join(rows, table, [key], crowded, "left")
 
 
 def crowded_keys(counted: DataFrame, key: str) -> DataFrame | None:
