@@ -5,18 +5,22 @@ folder. A constant ``*_SQL`` beside a query states for DuckDB the columns of its
 """
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattfleet.llm.columns import word_count
+from wattfleet.llm.columns import WORD, whole_text, word_count, words
 from wattfleet.llm.decontamination import find_leaks
+from wattfleet.llm.lexical_search import search
 from wattfleet.llm.mixing import plan_mix
 from wattfleet.llm.near_duplicates import near_duplicate_groups
 from wattfleet.llm.outliers import judge_outliers
 from wattfleet.llm.personal_data import KINDS, find_personal_data, listed_spans
+from wattfleet.llm.postings import TERM
 from wattfleet.llm.quality_classifier import CompressionClassifier
 from wattfleet.llm.sharding import ShardTable
+from wattfleet.llm.substring_dedup import remove_repeated_passages
 from wattfleet.llm.token_store import TokenStore
 from wattfleet.sources.tables import table_path
 from wattfleet.workspace import materialize, new_location
@@ -139,5 +143,64 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search(corpus_table(spark, data_dir), corpus_table(spark, data_dir, "benchmark"))
+
+
+RANKED_DOCUMENTS_SQL = rf"""
+    WITH texts AS MATERIALIZED (
+        SELECT row_number() OVER () AS line, id, is_item, regexp_extract_all(
+            translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}'), '{TERM}') AS terms
+        FROM (SELECT doc_id AS id, text, false AS is_item FROM documents
+              UNION ALL SELECT DISTINCT item_id, text, true FROM benchmark)),
+    totals AS (SELECT count(*) AS n_docs, sum(len(terms)) AS n_terms FROM texts WHERE NOT is_item AND len(terms) > 0),
+    occurrences AS (SELECT line, id, is_item, len(terms) AS n, unnest(terms) AS term FROM texts),
+    held AS (SELECT line, id AS doc_id, n, term, count(*) AS tf FROM occurrences WHERE NOT is_item GROUP BY ALL),
+    weighed AS (
+        SELECT line, doc_id, term,
+               floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT
+               * (1000000000 * tf // (1000 * tf + 12 * (75 + 25 * n * n_docs // n_terms))) AS part
+        FROM held, totals),
+    scored AS (
+        SELECT id AS item_id, doc_id, sum(part)::BIGINT AS score
+        FROM weighed JOIN occurrences USING (term) WHERE is_item GROUP BY id, weighed.line, doc_id)
+    SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id NULLS FIRST))::INT AS rank,
+           doc_id, score
+    FROM scored WHERE score > 0 QUALIFY rank <= 20
+"""
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to 50-word windows of earlier ones, and a digest of the words that stay."""
+    cleaned = remove_repeated_passages(corpus_table(spark, data_dir))
+    kept = F.array_join(words(whole_text("kept_text")), " ")
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+REPEATED_PASSAGES_SQL = rf"""
+    WITH texts AS MATERIALIZED (
+        SELECT row_number() OVER () AS line, doc_id, regexp_extract_all(coalesce(text, ''), '{WORD}') AS words
+        FROM documents),
+    placed AS (
+        SELECT line, doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+    windows AS (
+        SELECT *, string_agg(word, ' ') OVER (
+            PARTITION BY line ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS passage
+        FROM placed),
+    judged AS (
+        SELECT line, place, word, place + 49 <= n AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeats
+        FROM windows),
+    kept AS (
+        FROM judged
+        QUALIFY bool_or(repeats) OVER (PARTITION BY line ORDER BY place ROWS 49 PRECEDING) IS NOT TRUE)
+    SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+           sha256(coalesce(rest, '')) AS kept_sha256
+    FROM texts LEFT JOIN (
+        SELECT line, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS rest FROM kept GROUP BY line)
+    USING (line)
+"""
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
