@@ -5,9 +5,11 @@ import re
 import pytest
 
 from tests.builders import at, rows, series, table
+from wattfleet.operators.resample import mean_series
 from wattfleet.operators.selection import of_meters, within_range
 from wattfleet.plans import all_queries
-from wattfleet.scaling.skew import attach
+from wattfleet.scaling.limits import BROADCAST_BYTES
+from wattfleet.scaling.skew import attach, fits_broadcast
 from wattfleet.sources.store import READINGS, Change, Store
 from wattfleet.sources.tables import readings
 
@@ -42,6 +44,22 @@ def test_the_readings_are_scanned_once(spark, data_dir, plan_of, name):
     assert final_plan.count("Scan parquet") == 1
 
 
+def test_the_table_of_buckets_is_shuffled_once_and_after_its_partial_aggregation(spark, data_dir, plan_of):
+    result = all_queries()["resample_mean"](spark, data_dir)
+    result.toArrow()
+    tree, _, details = plan_of(result).partition("== Initial Plan ==")
+    shuffles = re.findall(r"(?<!Reused)Exchange \((\d+)\)", tree)
+    inputs = [re.search(rf"\({node}\) Exchange\nInput \[(\d+)\]: (.*)", details).groups() for node in shuffles]
+    [wide] = [columns for width, columns in inputs if int(width) > 5]
+    assert "sum#" in wide and tree.count("Scan parquet") == 1
+
+
+def test_a_gap_of_decades_is_filled_by_many_tasks(spark):
+    filled = mean_series(series(spark, ["1970-01-01", "2024-03-01"], p1=[1, 2]))
+    per_task = [count for _, count in rows(filled.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    assert sum(per_task) == 5_697_505 and max(per_task) < sum(per_task) / 6
+
+
 def test_a_meter_and_clock_times_reach_the_scan(spark, data_dir, plan_of):
     chosen = within_range(of_meters(readings(spark, data_dir), ["A"]), "2024-03-05 06:00,2024-03-05 09:00")
     [pushed] = re.findall(r"PushedFilters: (.*)", plan_of(chosen))
@@ -72,13 +90,24 @@ def test_plans_stay_in_the_jvm_and_spread_their_work(spark, data_dir, plan_of, n
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|Python|InArrow|InPandas", plan)
 
 
-def test_a_lookup_beyond_the_limit_is_salted_instead_of_broadcast(spark, small_limits, plan_of):
+def test_a_lookup_beyond_the_limit_is_neither_broadcast_nor_copied(spark, small_limits, plan_of):
     lookup = table(spark, "meter_id STRING, rating INT", [("A", 5), ("B", 80)])
     joined = attach(series(spark, [at(0), at(1)]).union(series(spark, [at()], "C")), lookup, ["meter_id"], "left")
-    assert "Broadcast" not in plan_of(joined)
+    assert not re.search("Broadcast|Generate|_salt", plan_of(joined))
     assert rows(joined, "meter_id", "rating") == [("A", 5), ("A", 5), ("C", None)]
 
 
-def test_a_salted_join_loses_no_match(spark, small_limits):
-    lookup = table(spark, "id INT", [(key,) for key in range(0, 500, 37)])
-    assert rows(attach(spark.range(500), lookup, ["id"])) == rows(lookup)
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_salted_join_loses_no_match(spark, small_limits, plan_of, how):
+    lookup = table(spark, "key INT", [(key,) for key in range(0, 500, 37)])
+    crowded = spark.range(500).selectExpr("IF(id % 2 = 0, 37, nullif(id, 7)) AS key", "id")
+    joined = attach(crowded.selectExpr("*", "map(id, id) AS extra"), lookup, ["key"], how).drop("extra")
+    assert "_salt" in plan_of(joined)
+    assert rows(joined) == rows(crowded.join(lookup, "key", how))
+
+
+def test_a_lookup_of_few_but_large_rows_is_not_broadcast(spark):
+    def lookup(size: int):
+        return spark.range(4).selectExpr("id", f"array(struct(repeat('x', {size}) AS text)) AS texts")
+
+    assert fits_broadcast(lookup(100)) and not fits_broadcast(lookup(BROADCAST_BYTES.default // 4))

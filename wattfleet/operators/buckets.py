@@ -82,22 +82,9 @@ def spans(rows: DataFrame, column: str) -> DataFrame:
 
 
 def grid(bucket_spans: DataFrame, rule: Rule) -> DataFrame:
-    """Every ``bucket`` of each meter from its ``first`` to its ``last``.
-
-    A span is cut into pages before it is expanded, so that a long one is shared among many tasks.
-    """
-    page = _PAGE_BUCKETS * rule.size
-    pages = bucket_spans.selectExpr(
-        "meter_id",
-        f"{rule.number('last')} AS _last",
-        f"explode(sequence({rule.number('first')}, {rule.number('last')}, {page}L)) AS _page",
-    )
-    numbers = f"explode(sequence(_page, least(_page + {page - 1}, _last), {rule.size}L)) AS _number"
-    return (
-        fan_out(pages, "meter_id", "_page")
-        .selectExpr("meter_id", numbers)
-        .selectExpr("meter_id", f"{rule.label('_number')} AS bucket")
-    )
+    """Every ``bucket`` of each meter from its ``first`` to its ``last``."""
+    numbers = bucket_spans.selectExpr("meter_id", *(f"{rule.number(end)} AS {end}" for end in ("first", "last")))
+    return _every_slot(numbers, ["meter_id"], rule.size).selectExpr("meter_id", f"{rule.label('slot')} AS bucket")
 
 
 def lay_on(cells: DataFrame, table: DataFrame) -> DataFrame:
@@ -122,20 +109,12 @@ def fill_buckets(table: DataFrame, rule: Rule) -> DataFrame:
 def fill_slots(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add a row of nulls for every missing whole number ``slot`` between each series' first and last.
 
-    Every row makes the gap after it, so the table is computed once and joined to nothing. A row finds its successor
-    within its page; only the first and last row of each page meet in one lane per series.
+    The rows of the table stay where their aggregation left them. Only their keys are shuffled, to find the gaps.
     """
-    values = [column for column in table.columns if column not in (*keys, "slot")]
-    in_page, in_lane = (f"OVER (PARTITION BY {listed(keys)}, {part} ORDER BY slot)" for part in ("_page", "_lane"))
-    return (
-        table.selectExpr("*", f"floor(slot / {_PAGE_BUCKETS}) AS _page")
-        .selectExpr("*", f"lag(slot) {in_page} AS _before", f"lead(slot) {in_page} AS _after")
-        .selectExpr("*", "IF(_before IS NULL OR _after IS NULL, NULL, _page) AS _lane")
-        .selectExpr("*", f"coalesce(_after, lead(slot) {in_lane}, slot + 1) - 1 AS _last")
-        .selectExpr("*", f"explode(sequence(slot, _last, {_PAGE_BUCKETS})) AS _from")
-        .selectExpr("*", f"explode(sequence(_from, least(_from + {_PAGE_BUCKETS - 1}, _last))) AS _filled")
-        .selectExpr(*keys, "_filled AS slot", *(f"IF(_filled = slot, {column}, NULL) AS {column}" for column in values))
-    )
+    # True for every row. It keeps Spark from pruning the search for gaps into a second scan and aggregation, so both
+    # sides of the union read one shuffle.
+    table = table.where("abs(hash(*) % 2) < 2")
+    return table.unionByName(_missing_slots(table, keys), allowMissingColumns=True)
 
 
 def fill_days(daily: DataFrame) -> DataFrame:
@@ -150,3 +129,25 @@ def fill_days(daily: DataFrame) -> DataFrame:
             *(f"IF(_later = 0, {column}, NULL) AS {column}" for column in values),
         )
     )
+
+
+def _missing_slots(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each page of slots finds the holes within it. Only its first and last slot meet those of the series' others."""
+    paged = fan_out(table.selectExpr(*keys, "slot", f"floor(slot / {_PAGE_BUCKETS}) AS _page"), *keys, "_page")
+    pages = (
+        paged.groupBy(*keys, "_page")
+        .agg(*exprs("collect_list(slot) AS _held"))
+        .selectExpr("*", "array_min(_held) AS _low", "array_max(_held) AS _high")
+    )
+    holes = pages.selectExpr(*keys, "explode(array_except(sequence(_low, _high), _held)) AS slot")
+    next_page = f"lead(_low) OVER (PARTITION BY {listed(keys)} ORDER BY _page)"
+    gaps = pages.selectExpr(*keys, "_high + 1 AS first", f"{next_page} - 1 AS last").where("first <= last")
+    return holes.union(_every_slot(gaps, keys))
+
+
+def _every_slot(intervals: DataFrame, keys: Sequence[str], step: int = 1) -> DataFrame:
+    """Each ``slot`` from ``first`` to ``last``. Intervals are dealt out in pages, so many tasks share a long one."""
+    page = _PAGE_BUCKETS * step
+    pages = intervals.selectExpr(*keys, "last", f"explode(sequence(first, last, {page}L)) AS _from")
+    slots = f"explode(sequence(_from, least(_from + {page - 1}, last), {step}L)) AS slot"
+    return fan_out(pages, *keys, "_from").selectExpr(*keys, slots)

@@ -40,7 +40,7 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, crowded_groups(rows, keys), how)
+    return salted_join(rows, lookup.hint("merge"), keys, crowded_groups(rows, keys), how)
 
 
 def salted_join(
