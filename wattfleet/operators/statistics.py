@@ -61,12 +61,12 @@ def describe(
     )
 
 
-def describe_as_json(readings: DataFrame, measure: str = "all") -> DataFrame:
+def describe_as_json(readings: DataFrame, measure: str = "all", percentiles: Sequence[float] = QUARTILES) -> DataFrame:
     """``describe`` for one measure or all, as a JSON object each. Statistics that do not exist are left out."""
     keys = {"count": "n", "mean": "mean_value", "std": "std_value", "min": "min_value"}
-    keys |= {f"{fraction:.0%}": _column_name(fraction) for fraction in QUARTILES} | {"max": "max_value"}
+    keys |= {f"{100 * fraction:g}%": _column_name(fraction) for fraction in percentiles} | {"max": "max_value"}
     summary = listed(f"'{key}', {column}" for key, column in keys.items())
-    return describe(readings, None if measure == "all" else [measure]).selectExpr(
+    return describe(readings, None if measure == "all" else [measure], percentiles).selectExpr(
         "meter_id", "measure", "n", f"to_json(named_struct({summary}), map('ignoreNullFields', 'true')) AS stats_json"
     )
 

@@ -1,11 +1,31 @@
 """Steps, histograms, moving averages and spectra of the raw series."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wattfleet.functions.sql import exprs, literal
+from wattfleet.jobs import analysis
 from wattfleet.operators import histograms, smoothing, spectra, steps
+from wattfleet.operators.recipes import Settings
 from wattfleet.plans.sql_parts import CLEAN, IN_ORDER, each, on_days, on_grid
 from wattfleet.readings import PHASE_POWERS, POWERS
 from wattfleet.sources import tables
+from wattfleet.workspace import new_location
+
+ANALYZED_RANGE = "2024-02,2024-03-05"
+
+# The figure that sums up the table of each recipe.
+_RECIPE_FIGURES = {
+    "resampled": "max(value_median) AS median_max",
+    "rolling_mean": "max(value_rolling) AS rolling_max",
+    "ewma": "max(value_ewma) AS ewma_max",
+    "step_noise": "max(noise_w) AS noise_max",
+    "spectrum": "max(psd) FILTER (WHERE k > 0) AS psd_max",
+    "value_histogram": "sum(value_n) AS n_binned",
+    "step_histogram": "sum(value_n) AS n_steps",
+    "spectrogram": "count_if(k = 0) AS n_segments",
+}
 
 
 def _step_sizes(partition: str) -> str:
@@ -121,3 +141,21 @@ def power_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
 def spectrogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The short-time spectrum of the voltage on phase 1, to see ripple come and go."""
     return spectra.short_time_spectrum(tables.readings(spark, data_dir))
+
+
+def analyze_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe five weeks of the readings and write all recipes for the phase powers; sums up what was written."""
+    written = analysis.analyze(
+        spark,
+        tables.table_path(data_dir, "readings"),
+        new_location(spark, "analysis"),
+        tables.catalog(spark, data_dir),
+        ANALYZED_RANGE,
+        percentiles=(0.05, 0.5, 0.95),
+        settings=Settings(aggregate="median"),
+    )
+    series = ["meter_id", "measure"]
+    figures = (written[name].groupBy(*series).agg(*exprs(figure)) for name, figure in _RECIPE_FIGURES.items())
+    summary = reduce(lambda rows, more: rows.join(more, series, "left"), figures, written[analysis.STATISTICS])
+    segments = f"IF(array_contains({literal(PHASE_POWERS)}, measure), nvl(n_segments, 0), NULL) AS n_segments"
+    return summary.selectExpr("* EXCEPT (min_value, max_value, n_segments)", segments)

@@ -12,16 +12,17 @@ from wattfleet.folders import Folder
 REPLACED = "_replaced"
 
 
-def replace_output(rows: DataFrame, output_folder: str, name: str, file_format: str = "parquet") -> DataFrame:
-    """Write ``rows`` to ``<output_folder>/<name>``, and return them as read from there.
+def replace_output(
+    rows: DataFrame, output_folder: str, name: str, file_format: str = "parquet", by: str | None = None
+) -> DataFrame:
+    """Write ``rows`` to ``<output_folder>/<name>``, partitioned ``by`` a column, and return them as read from there.
 
     The new files get that name only when they are complete. Nothing is deleted: what had the name before moves to the
     subfolder ``_replaced``, which Spark's readers do not see.
     """
     folder, run = Folder(rows.sparkSession, output_folder), uuid.uuid4().hex
-    rows.write.save(f"{folder.path}/_draft-{run}", file_format)
-    if folder.exists(name):
-        folder.publish(name, f"{REPLACED}/{name}-{run}")
+    rows.write.save(f"{folder.path}/_draft-{run}", file_format, partitionBy=by)
+    retire_output(folder, name)
     folder.publish(f"_draft-{run}", name)
     return rows.sparkSession.read.load(f"{folder.path}/{name}", file_format, rows.schema)
 
@@ -34,3 +35,8 @@ def replace_outputs(tables: Mapping[str, DataFrame], output_folder: str) -> dict
             for name, rows in tables.items()
         }
     return {name: write.result() for name, write in writes.items()}
+
+
+def retire_output(folder: Folder, name: str) -> None:
+    """Move an earlier run's output, if there is one, to the subfolder ``_replaced``."""
+    folder.move(name, f"{REPLACED}/{name}-{uuid.uuid4().hex}")
