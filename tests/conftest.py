@@ -1,5 +1,6 @@
 import os
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -62,3 +63,21 @@ def either_plan(request: pytest.FixtureRequest) -> None:
     """Run a test with the default limits, and again with small ones."""
     if request.param == "split":
         request.getfixturevalue("small_limits")
+
+
+@pytest.fixture
+def tasks_started(spark: SparkSession) -> Callable[[Callable[[], object]], int]:
+    """Counts the tasks that an action runs, those of file listings included."""
+
+    def count(action: Callable[[], object]) -> int:
+        context, group = spark.sparkContext, uuid.uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            action()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        tracker = context.statusTracker()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        return sum(tracker.getStageInfo(stage).numTasks for stage in stages)
+
+    return count

@@ -32,6 +32,17 @@ def test_one_meter_one_phase_and_a_rule_of_ones_own(spark, tmp_path):
     assert [line.split()[0] for line in report.read_text().splitlines()] == ["P2", "2.000", "P2"]
 
 
+def test_the_measures_held_and_their_statistics_over_a_range(spark, tmp_path):
+    source, held, described = (str(tmp_path / f"{name}.parquet") for name in ("readings", "held", "described"))
+    series(spark, [at(0), at(1), at(days=1)], p1=[1, 3, 99], f=[None] * 3).write.parquet(source)
+
+    main(["--save", held, "measures", "--held-by", source])
+    assert rows(spark.read.parquet(held), "measure", "n_values") == [("p1", 3)]
+
+    main(["--save", described, "describe", source, "--measure", "P1", "--range", "2024-03-08", "--percentiles", "2.5"])
+    assert rows(spark.read.parquet(described), "n", "get_json_object(stats_json, \"$['2.5%']\")") == [(2, "1.05")]
+
+
 def test_measures_are_listed_with_all_their_names(spark, capsys):
     main(["measures"])
     listed = capsys.readouterr().out.splitlines()

@@ -5,7 +5,7 @@ import pytest
 from tests.builders import NAN, at, fleet, rows, rows_on_disk, series, table, write_files
 from wattfleet.folders import Folder
 from wattfleet.jobs import audit, daily_table, ingest, inspection, maintenance, reports, retention
-from wattfleet.scaling.limits import METER_BUCKETS
+from wattfleet.sources import ledger
 from wattfleet.sources.store import READINGS, Change, Store
 
 
@@ -13,7 +13,7 @@ def log(*lines: str, header: str = "Date;Time;PSYS") -> str:
     return "\n".join([header, *lines])
 
 
-def stop(*_arguments) -> None:
+def stop(*_arguments, **_options) -> None:
     raise RuntimeError("stopped")
 
 
@@ -86,19 +86,12 @@ def test_a_correction_leaves_other_meters_as_they_are(spark, catalog, tmp_path):
     assert rows(store.read(), "meter_id", "psys") == [("M0", 7), ("M1", 1), ("M1", 2)]
 
 
-def test_a_correction_rewrites_only_its_bucket_of_meters(spark, catalog, tmp_path):
+def test_a_correction_rewrites_only_its_day(spark, catalog, tmp_path):
     store = Store(spark, str(tmp_path / "meters.store"))
-    spark.conf.set(METER_BUCKETS.setting, "20")
-    try:
-        store.commit(Change(READINGS, fleet(series(spark, [at(1)], psys=[1]), 1000)))
-    finally:
-        spark.conf.unset(METER_BUCKETS.setting)
+    store.commit(Change(READINGS, fleet(series(spark, [at(1, day) for day in range(10)], psys=[1] * 10), 100)))
     maintenance.upsert_logs(store, table(spark, "log_files", [("M7_1.csv", at(), log("8/3/2024;0:00:01;7"))]), catalog)
-
-    assert 1000 < rows_on_disk(tmp_path) < 1100 and len(store.unused_folders()) == 1
+    assert rows_on_disk(tmp_path) == 1100
     assert rows(store.read(), "count(*)", "sum(psys)") == [(1000, 1006)]
-    retention.age_out(store, Store(spark, str(tmp_path / "archive.store")), at(days=1).date())
-    assert store.read().isEmpty() and "meter_bucket" not in store.read().columns
 
 
 def test_corrections_replace_only_the_values_that_they_have(spark, catalog, tmp_path):
@@ -173,9 +166,9 @@ def test_a_refresh_writes_only_the_meter_days_that_it_touches(spark, catalog, tm
 
 def test_an_audit_tells_each_state_of_a_log(spark, catalog, tmp_path):
     store = Store(spark, str(tmp_path / "meters.store"))
-    ledger = table(spark, "ingest_ledger", [(f"A_{name}.csv", "old", at()) for name in ("all", "all", "part", "gone")])
+    known = table(spark, "ingest_ledger", [(f"A_{name}.csv", "old", at()) for name in ("all", "all", "part", "gone")])
     stored = series(spark, [at(1), at(1), at(2), at(3)], psys=[5, 10.0009, NAN, 30])
-    store.commit(Change(READINGS, stored), Change(ingest.LEDGER, ledger, by_day=False))
+    store.commit(Change(READINGS, stored), ledger.starting(known))
     logs = {
         "A_all.csv": log("8/3/2024;0:00:01;10", "8/3/2024;0:00:02;---"),
         "_old/A_all.csv": log("8/3/2024;0:00:01;10", "8/3/2024;0:00:03;30.002"),
@@ -194,7 +187,7 @@ def test_an_audit_tells_each_state_of_a_log(spark, catalog, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("commits_before_stop", [1, 2])
+@pytest.mark.parametrize("commits_before_stop", [0, 1, 2])
 def test_retention_survives_a_stop_and_takes_in_late_readings(spark, tmp_path, monkeypatch, commits_before_stop):
     def stores() -> list[Store]:
         return [Store(spark, str(tmp_path / name)) for name in ("meters.store", "archive.store")]
@@ -203,7 +196,7 @@ def test_retention_survives_a_stop_and_takes_in_late_readings(spark, tmp_path, m
     newer_files, cut_off = stores()[0].read(days={"2024-03-09"}).inputFiles(), at(days=1).date()
     steps = iter([Store.commit] * commits_before_stop + [stop])
     with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
-        patched.setattr(Store, "commit", lambda *arguments: next(steps)(*arguments))
+        patched.setattr(Store, "commit", lambda *arguments, **notes: next(steps)(*arguments, **notes))
         retention.age_out(*stores(), cut_off)
     stores()[0].commit(Change(READINGS, series(spark, [at(5), at(6)], p1=[40, 40])))
     for _ in range(2):
@@ -216,6 +209,16 @@ def test_retention_survives_a_stop_and_takes_in_late_readings(spark, tmp_path, m
     assert stores()[0].read().inputFiles() == newer_files
 
 
+def test_retention_leaves_no_copy_and_names_the_folders_that_it_frees(spark, tmp_path):
+    store, archive = (Store(spark, str(tmp_path / name)) for name in ("meters.store", "archive.store"))
+    store.commit(Change(READINGS, fleet(series(spark, [at(0), at(1), at(days=1)], p1=[1, 2, 3]), 10)))
+    freed = retention.age_out(store, archive, at(days=1).date())
+
+    assert rows_on_disk(tmp_path, "meters.store") == 30 and rows_on_disk(tmp_path, "meters.store", READINGS) == 10
+    assert sum(rows_on_disk(folder.removeprefix("file:")) for folder in freed) == 20
+    assert store.days(READINGS) == ["2024-03-09"]
+
+
 def test_an_inspection_covers_one_meter_phase_and_range(spark, catalog, tmp_path):
     store, output = Store(spark, str(tmp_path / "meters.store")), tmp_path / "look"
     times = [at(59), at(60), at(3599), at(3599), at(3600)]

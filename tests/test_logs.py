@@ -1,5 +1,7 @@
 """Reading and writing log files. The broken lines here are made up to exercise the reader."""
 
+import os
+from collections import Counter
 from datetime import datetime
 
 import numpy as np
@@ -7,7 +9,9 @@ import pytest
 
 from tests.builders import INF, at, from_pandas, in_order, odd_fleet, rows, series, table, write_files
 from wattfleet.catalog import catalog_frame
+from wattfleet.folders import Folder
 from wattfleet.plans import all_queries
+from wattfleet.sources import downloads
 from wattfleet.sources.downloads import LogFolder, restore_folder
 from wattfleet.sources.exports import LogStyle, log_lines, report_entries, write_text_files
 from wattfleet.sources.logs import data_lines, read_logs, rejected_lines
@@ -103,6 +107,23 @@ def test_a_pattern_names_its_logs(spark, tmp_path, pattern, expected):
     assert rows(folder.read(), "file_path") == [(path,) for path in expected]
 
 
+@pytest.mark.parametrize("is_mounted", [True, False], ids=["mounted", "remote"])
+def test_a_flat_folder_is_listed_in_pages_that_the_tasks_share(spark, tmp_path, monkeypatch, is_mounted):
+    paths = [*(f"A_{number}.csv" for number in range(400)), *(f"m{number}/x/y/B_1.csv" for number in range(80))]
+    write_files(tmp_path, dict.fromkeys([*paths, "_hidden.csv", "cut.csv\n"], ""))
+    os.utime(tmp_path / paths[0], (1.5, 1.5))
+    pages, create_text = [], Folder.create_text
+    monkeypatch.setattr(Folder, "create_text", lambda *page: pages.append(page[-1]) or create_text(*page))
+    monkeypatch.setattr(downloads, "is_mounted", lambda _: is_mounted)
+    monkeypatch.setattr(downloads, "PAGE_ENTRIES", 50)
+
+    listed = rows(LogFolder(spark, str(tmp_path)).listing(), "file_path", "landed_at", "spark_partition_id()")
+    assert [path for path, _, _ in listed] == sorted([*paths, "_hidden.csv"])
+    assert listed[0][1] == datetime(1970, 1, 1, 0, 0, 1, 500_000)
+    assert max(Counter(task for _, _, task in listed).values()) < len(paths) / 4
+    assert all(len(page.splitlines()) <= 50 for page in pages) and bool(pages) != is_mounted
+
+
 def test_exported_logs_load_again(spark, catalog, tmp_path, either_plan):
     readings, measures, style = odd_fleet(), catalog.resolve(["P1", "kWh SYS_exp"]), LogStyle.named("csv")
     lines = log_lines(from_pandas(spark, readings), measures, style)

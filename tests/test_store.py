@@ -1,9 +1,8 @@
-import json
 from pathlib import Path
 
 import pytest
 
-from tests.builders import at, rows, series
+from tests.builders import at, rows, rows_on_disk, series
 from wattfleet.folders import Folder
 from wattfleet.jobs.maintenance import compact
 from wattfleet.sources.store import READINGS, Change, Store
@@ -27,7 +26,7 @@ def test_replacing_days_leaves_the_files_of_other_days_alone(spark, store):
     store.commit(Change(READINGS, series(spark, [at(5)], p1=[7]), "replace_days"))
     assert rows(store.read(), "ts", "p1") == [(at(5), 7), (at(days=1), 2)]
     assert store.read(days={"2024-03-09"}).inputFiles() == untouched
-    assert [folder.rpartition("/")[2] for folder in store.unused_folders()] == ["day=2024-03-08"]
+    assert sum(rows_on_disk(folder.removeprefix("file:")) for folder in store.unused_folders()) == 1
 
 
 def test_compacting_keeps_the_rows_in_fewer_files(spark, store):
@@ -39,33 +38,35 @@ def test_compacting_keeps_the_rows_in_fewer_files(spark, store):
     assert len(compacted.inputFiles()) == 2
 
 
-def test_a_commit_does_not_grow_with_those_before_it(spark, store, tmp_path):
+def test_neither_a_commit_nor_planning_a_read_grows_with_the_commits_before(spark, store, tmp_path, tasks_started):
+    sizes = []
     for power in range(7):
         store.commit(Change(READINGS, series(spark, [at()], p1=[power])))
-    sizes = [path.stat().st_size for path in sorted(tmp_path.glob("*/_commits/*.json"))]
-    assert len(sizes) == 8 and len(set(sizes[1:])) == 1
+        sizes += [path.stat().st_size for path in tmp_path.glob("*/_commit/*.json")]
+    assert len(sizes) == 7 and len(set(sizes)) == 1
+    assert tasks_started(lambda: Store(spark, store.folder.path).read()) == 0
     assert Store(spark, store.folder.path).read().count() == 9
 
 
-def test_only_the_latest_record_is_opened_outside_spark(spark, store, monkeypatch):
+def test_any_parquet_reader_sees_a_table_as_the_store_does(spark, store):
     for power, mode in ((3, "replace_days"), (4, "append")):
         store.commit(Change(READINGS, series(spark, [at()], p1=[power]), mode))
-    opened, read_text = [], Folder.read_text
-    monkeypatch.setattr(Folder, "read_text", lambda folder, name: opened.append(name) or read_text(folder, name))
-    assert rows(Store(spark, store.folder.path).read(), "p1") == [(2,), (3,), (4,)]
-    assert len(opened) == 1
-
-
-def test_records_that_name_no_earliest_commit_are_still_read(spark, store, tmp_path):
-    store.commit(Change(READINGS, series(spark, [at()], p1=[3]), "replace_days"))
-    for path in tmp_path.glob("*/_commits/*.json"):
-        record = json.loads(path.read_text())
-        del record["tables"][READINGS]["earliest"]
-        path.write_text(json.dumps(record))
-        path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+    assert rows(spark.read.parquet(f"{store.folder.path}/{READINGS}"), "p1") == [(2,), (3,), (4,)]
+
+
+@pytest.mark.parametrize("moves_made", range(6))
+def test_a_commit_that_stops_after_its_marker_is_finished_by_the_next_to_open(spark, store, monkeypatch, moves_made):
+    def stop(*_arguments) -> None:
+        raise RuntimeError("stopped")
+
+    steps = iter([Folder.move] * moves_made)
+    corrected = Change(READINGS, series(spark, [at(), at(days=5)], p1=[3, 4]), "replace_days")
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(Folder, "move", lambda *arguments: next(steps, stop)(*arguments))
+        store.commit(corrected, Change("receipts", spark.range(1), by=None), batch_id=7)
     reopened = Store(spark, store.folder.path)
-    reopened.commit(Change(READINGS, series(spark, [at()], p1=[4])))
     assert rows(reopened.read(), "p1") == [(2,), (3,), (4,)]
+    assert rows(reopened.read("receipts")) == [(0,)] and reopened.notes == {"batch_id": 7}
 
 
 def test_replacing_with_no_rows_leaves_an_empty_table(spark, store):
@@ -77,7 +78,7 @@ def test_replacing_with_no_rows_leaves_an_empty_table(spark, store):
 def test_a_failed_write_leaves_all_tables_as_they_were(spark, store):
     failing = spark.range(1).selectExpr("CAST(raise_error('lost') AS STRING) AS basename")
     with pytest.raises(Exception, match="lost"):
-        store.commit(Change(READINGS, series(spark, [at()], p1=[9])), Change("ledger", failing, by_day=False))
+        store.commit(Change(READINGS, series(spark, [at()], p1=[9])), Change("ledger", failing, by=None))
     reopened = Store(spark, store.folder.path)
     assert rows(reopened.read(), "p1") == [(1,), (2,)]
     assert "ledger" not in reopened
@@ -86,6 +87,7 @@ def test_a_failed_write_leaves_all_tables_as_they_were(spark, store):
 def test_the_second_of_two_writers_fails(spark, store):
     rival = Store(spark, store.folder.path)
     store.commit(Change(READINGS, series(spark, [at()], p1=[3])))
+    store.commit()
     with pytest.raises(FileExistsError):
         rival.commit(Change(READINGS, series(spark, [at()], p1=[4])))
     assert rows(Store(spark, store.folder.path).read(), "p1") == [(1,), (2,), (3,)]
@@ -97,11 +99,14 @@ def test_a_column_cannot_change_its_type(spark, store):
 
 
 def test_a_table_keeps_its_layout(spark, store):
-    store.commit(Change("inventory", series(spark, [at(), at(days=1)]), by_day=False))
+    store.commit(Change("inventory", series(spark, [at(), at(days=1)]), by=None))
     with pytest.raises(ValueError, match="another layout"):
         store.commit(Change("inventory", series(spark, [at()])))
     compact(store, "inventory", days={"2024-03-08"})
     assert rows(store.read("inventory")) == [(0, "A", at()), (1, "A", at(days=1))]
+    for by in ("day", None):
+        store.commit(Change("inventory", series(spark, [at(5)]), "replace", by))
+        assert rows(store.read("inventory"), "ts") == [(at(5),)]
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_is_cleared(spark):

@@ -19,19 +19,23 @@ from tests.builders import (
     rows,
     rows_on_disk,
     series,
+    table,
     write_files,
     xml,
 )
 from tests.compare import assert_same_rows, run_sql
-from wattfleet.jobs.ingest import LEDGER, REJECTED_LINES, new_logs
+from wattfleet.catalog import catalog_frame
+from wattfleet.jobs.ingest import REJECTED_LINES, new_logs
 from wattfleet.jobs.maintenance import compact
 from wattfleet.plans import streams
 from wattfleet.scaling.limits import REPLAY_ROWS
+from wattfleet.sources import landings
+from wattfleet.sources.ledger import LEDGER
 from wattfleet.sources.rejects import REJECTED_CAPTURES
 from wattfleet.sources.store import Store
 from wattfleet.standard import standard_coils
 from wattfleet.streaming import band, ingest, inventory, loggers, stateful
-from wattfleet.streaming.feeds import read_feed
+from wattfleet.streaming.feeds import read_feed, with_deliveries
 
 
 class Feed:
@@ -67,6 +71,14 @@ class Feed:
         return [path.read_bytes().decode().splitlines() for path in sorted(Path(self.output).glob("logs/batch-*/A_*"))]
 
 
+def poll_reply(seq: int) -> tuple:
+    return (xml({19: seq}),)
+
+
+def flickering_reply(seq: int) -> tuple:
+    return frame(seq, 0, *([] if seq % 2 else [1]))[3:]
+
+
 def test_the_throttle_keeps_its_state_across_a_restart(spark, catalog, tmp_path):
     seconds_and_payloads = [(0, None), (4, xml({19: 1})), (6, xml({19: 2})), (10, xml({19: 3})), (5, xml({19: 4}))]
     seconds_and_payloads += [(11, ""), (11, xml({19: 5})), (16, xml({19: "---"})), (17, xml({19: 6}))]
@@ -122,7 +134,41 @@ def test_a_busy_meter_is_replayed_in_small_deliveries(spark, tmp_path):
     finally:
         spark.conf.unset(REPLAY_ROWS.setting)
     assert_same_rows(found, run_sql(tmp_path, streams.STREAM_ALARM_TRANSITIONS_SQL))
-    assert len({Path(file).parents[1] for file in found.inputFiles()}) == 3
+    assert len(found.inputFiles()) >= 3
+
+
+@pytest.mark.parametrize("name", ["stream_throttle", "stream_alarm_transitions"])
+def test_a_burst_of_one_meter_never_exceeds_the_limit_in_a_batch(spark, catalog, tmp_path, monkeypatch, name):
+    heads = [(seq, "A" if seq < 60 else f"M{seq % 50}", at(3 * seq)) for seq in range(600)]
+    polls, frames = ([(*head, *reply(head[0])) for head in heads] for reply in (poll_reply, flickering_reply))
+    for kind, content in {"xml_polls": polls, "coil_frames": frames, "coil_catalog": standard_coils()}.items():
+        pq.write_table(arrow_table(kind, content), tmp_path / f"{kind}.parquet")
+    catalog_frame(spark, catalog.measures).write.parquet(str(tmp_path / "measure_catalog.parquet"))
+    of_the_burst, commit = [], Store.commit
+
+    def noted(store, result, **notes):
+        of_the_burst.append(result.rows.where("meter_id = 'A'").count())
+        return commit(store, result, **notes)
+
+    monkeypatch.setattr(Store, "commit", noted)
+    spark.conf.set(REPLAY_ROWS.setting, "20")
+    try:
+        found = getattr(streams, name)(spark, str(tmp_path))
+    finally:
+        spark.conf.unset(REPLAY_ROWS.setting)
+    assert of_the_burst == [20, 20, 20]
+    assert_same_rows(found, run_sql(tmp_path, getattr(streams, f"{name.upper()}_SQL")))
+
+
+def test_each_busy_meter_is_cut_at_its_own_ranks_and_copies_stay_together(spark, either_plan):
+    seqs = {"early": range(1000), "spread": range(1000, 10**6, 3331), "quiet": range(5, 10**6, 10**5)}
+    captures = [(seq, meter) for meter, own in seqs.items() for seq in [*own, *own[::7]]]
+    delivered = with_deliveries(table(spark, "seq BIGINT, meter_id STRING", captures), 100).toPandas()
+
+    assert len(delivered) == len(captures)
+    assert delivered.groupby(["meter_id", "delivery"]).size().max() <= 100
+    assert delivered.groupby(["meter_id", "seq"])["delivery"].nunique().max() == 1
+    assert delivered.sort_values("seq").groupby("meter_id")["delivery"].is_monotonic_increasing.all()
 
 
 def test_a_late_reading_revises_its_bucket_and_none_counts_twice(spark, tmp_path):
@@ -187,6 +233,29 @@ def test_a_poll_is_logged_once_when_its_last_block_arrives(spark, catalog, tmp_p
     assert rows(feed.read(loggers.WAITING_BLOCKS)) == []
 
 
+@pytest.mark.parametrize("kind", ["xml_polls", "register_blocks"])
+def test_only_late_polls_are_looked_up_and_they_count_once(spark, catalog, tmp_path, monkeypatch, kind):
+    def polls(*seqs: int) -> list[tuple]:
+        """Every fifth poll fails."""
+        if kind == "xml_polls":
+            return [(seq, "A", at(seq), xml({0: 230}) if seq % 5 else None) for seq in seqs]
+        return [block(seq, 0x1000, float_words(230), seq, 4 if seq % 5 else 0x84) for seq in seqs]
+
+    feed, looked_up, read = Feed(spark, tmp_path, kind), [], Store.read
+    job = loggers.log_xml_polls if kind == "xml_polls" else loggers.log_register_polls
+    monkeypatch.setattr(Store, "read", lambda store, *what: looked_up.append(what) or read(store, *what))
+    for delivery in (polls(1, 4, 5), polls(6, 6, 10), []):
+        feed.deliver(delivery)
+        feed.run(job, catalog, ["V1"])
+    assert looked_up == []
+
+    feed.deliver(polls(1, 2, 5, 10, 11))
+    feed.run(job, catalog, ["V1"])
+    assert (loggers.LINES, ["2024-03-08"]) in looked_up
+    assert rows(feed.read(loggers.LINES), "seq") == [(1,), (2,), (4,), (6,), (11,)]
+    assert rows(feed.read(REJECTED_CAPTURES), "seq") == [(5,), (10,)]
+
+
 def test_a_stop_between_files_and_table_doubles_no_line(spark, catalog, tmp_path, monkeypatch):
     def stop(*_arguments, **_options) -> None:
         raise RuntimeError("stopped")
@@ -231,25 +300,62 @@ def test_the_first_file_to_arrive_under_a_name_is_the_one_loaded(spark, catalog,
     assert rows(store.read(REJECTED_LINES), "line_no") == [(3,)]
 
 
-def test_a_watcher_compares_only_the_days_on_which_the_folder_changed(spark, catalog, tmp_path, monkeypatch):
-    store, watcher = Store(spark, str(tmp_path / "store")), ingest.LogWatcher(str(tmp_path / "logs"), catalog)
-    compared = []
+def land_logs(folder: Path, hours: dict[str, int]) -> None:
+    write_files(folder, dict.fromkeys(hours, "Date;Time;PSYS\n8/3/2024;0:00:00;1"))
+    for name, hour in hours.items():
+        os.utime(folder / name, (3600 * hour, 3600 * hour))
 
-    def noted(files, ledger, **options):
-        compared.append((files.count(), ledger.count()))
-        return new_logs(files, ledger, **options)
 
-    def land(days: dict[str, int]) -> None:
-        write_files(tmp_path / "logs", dict.fromkeys(days, "Date;Time;PSYS\n8/3/2024;0:00:00;1"))
-        for name, day in days.items():
-            os.utime(tmp_path / "logs" / name, (86_400 * day, 86_400 * day))
-        watcher.load_new(store)
+def test_an_idle_log_stream_starts_no_job_and_a_restart_compares_only_what_changed(
+    spark, catalog, tmp_path, monkeypatch
+):
+    feed, compared = Feed(spark, tmp_path, "log_files"), []
 
-    monkeypatch.setattr(ingest, "new_logs", noted)
-    history = {f"A_{day}.csv": day for day in range(1, 21)}
-    land(history)
-    land({})
-    land({"backdated/B_1.csv": 3, "again/A_7.csv": 30})
+    def noted(files, recorded, **options):
+        compared.append((files.count(), recorded.count()))
+        return new_logs(files, recorded, **options)
+
+    def watch(every: str | None = None):
+        return ingest.watch_logs(spark, str(feed.inbox), feed.output, catalog, every=every)
 
+    monkeypatch.setattr(ingest, "new_logs", noted)
+    history = {f"A_{day}.csv": 24 * day for day in range(1, 21)}
+    land_logs(feed.inbox, history)
+    watch().awaitTermination()
+
+    idle = watch("0 seconds")
+    for _ in range(3):
+        idle.processAllAvailable()
+    idle.stop()
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup(str(idle.runId)) == []
+
+    land_logs(feed.inbox, {"backdated/B_1.csv": 24 * 3 + 5, "again/A_7.csv": 24 * 20 + 1})
+    watch().awaitTermination()
     assert compared == [(20, 0), (3, 2)]
-    assert rows(store.read(), "file_path") == [(name,) for name in sorted([*history, "backdated/B_1.csv"])]
+
+    feed.lose_last_acknowledgement()
+    land_logs(feed.inbox, {"C_1.csv": 24 * 40})
+    watch().awaitTermination()
+    assert rows(feed.store.read(), "file_path") == [(n,) for n in sorted([*history, "backdated/B_1.csv", "C_1.csv"])]
+
+
+def test_the_log_source_lists_only_the_folders_that_changed(tmp_path, monkeypatch):
+    listed, entries = [], landings.folder_entries
+
+    def noted(system, folder, timed):
+        listed.append(Path(folder).name)
+        return entries(system, folder, timed)
+
+    monkeypatch.setattr(landings, "folder_entries", noted)
+    monkeypatch.setattr(landings, "SETTLING_SECONDS", 0)
+    land_logs(tmp_path, {"a/A_1.csv": 1, "b/B_1.csv": 2, "b/B_1.log": 3})
+    os.utime(tmp_path / "b", (0, 0))
+    reader = landings.LandingReader(f"file:{tmp_path}", r".*\.csv")
+    before = reader.latestOffset()
+    listed.clear()
+    assert reader.latestOffset() == before and listed == []
+
+    land_logs(tmp_path, {"b/B_2.csv": 3})
+    [partition] = reader.partitions(before, reader.latestOffset())
+    assert listed == ["b"]
+    assert [path.as_py() for page in reader.read(partition) for path in page["file_path"]] == ["b/B_2.csv"]

@@ -3,15 +3,20 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattfleet.catalog import PHASES, Catalog, Measure
-from wattfleet.jobs import audit, daily_table, ingest, inspection, maintenance, reports, retention
+from wattfleet.jobs import analysis, audit, daily_table, ingest, inspection, maintenance, reports, retention
 from wattfleet.operators import energy, quality, requests, statistics
+from wattfleet.operators.histograms import Bins
+from wattfleet.operators.recipes import RECIPES, Settings
+from wattfleet.operators.resample import STATISTICS
 from wattfleet.operators.selection import of_meters, within_range
 from wattfleet.plans import all_queries
+from wattfleet.readings import PHASE_POWERS
 from wattfleet.session import build_session
 from wattfleet.sources import exports
 from wattfleet.sources.downloads import LogFolder
@@ -95,8 +100,8 @@ def _audit(spark: SparkSession, catalog: Catalog, options: argparse.Namespace) -
 
 
 def _archive(spark: SparkSession, _catalog: Catalog, options: argparse.Namespace) -> None:
-    """Move the readings before a day to an archive of five-minute summaries."""
-    retention.age_out(Store(spark, options.store), Store(spark, options.archive), options.cut_off)
+    """Move the readings before a day to an archive of five-minute summaries, and list the folders that this frees."""
+    print(*retention.age_out(Store(spark, options.store), Store(spark, options.archive), options.cut_off), sep="\n")
 
 
 def _profile(spark: SparkSession, catalog: Catalog, options: argparse.Namespace) -> DataFrame:
@@ -112,6 +117,23 @@ def _inspect(spark: SparkSession, catalog: Catalog, options: argparse.Namespace)
     )
 
 
+def _analyze(spark: SparkSession, catalog: Catalog, options: argparse.Namespace) -> DataFrame:
+    """Write the measures and statistics of a range of a store, and the tables of some recipes."""
+    given = {field.name: getattr(options, field.name) for field in fields(Settings)}
+    return analysis.analyze(
+        spark,
+        options.store,
+        options.output,
+        catalog,
+        options.range,
+        [entry.measure for entry in catalog.resolve(options.measures)] if options.measures else PHASE_POWERS,
+        options.percentiles,
+        options.recipes,
+        Settings(**{name: value for name, value in given.items() if value not in (None, "")}),
+        options.today,
+    )[analysis.STATISTICS]
+
+
 def _reports(spark: SparkSession, _catalog: Catalog, options: argparse.Namespace) -> DataFrame:
     """Write the quality checks and the standard reports."""
     return reports.write_reports(spark, options.store, options.output, options.names)
@@ -139,13 +161,17 @@ def _series(spark: SparkSession, catalog: Catalog, options: argparse.Namespace)
 
 def _describe(spark: SparkSession, catalog: Catalog, options: argparse.Namespace) -> DataFrame:
     """Summarise one measure, or all, for each meter."""
-    return statistics.describe_as_json(_chosen_readings(spark, catalog, options), options.measure)
+    readings = within_range(_chosen_readings(spark, catalog, options), options.range, options.today)
+    return statistics.describe_as_json(readings, options.measure, options.percentiles)
 
 
-def _measures(_spark: SparkSession, catalog: Catalog, _options: argparse.Namespace) -> None:
-    """List the measures and their names."""
+def _measures(spark: SparkSession, catalog: Catalog, options: argparse.Namespace) -> DataFrame | None:
+    """List all measures with their names, or those that each meter of a store has logged."""
+    if options.source:
+        return statistics.available_measures(_chosen_readings(spark, catalog, options), catalog)
     for entry in catalog.measures:
         print(f"{entry.api_no:3}  {entry.code:15} {entry.csv_code:21} {entry.unit or '':4}  {entry.descr}")
+    return None
 
 
 def _follow(spark: SparkSession, catalog: Catalog, options: argparse.Namespace) -> None:
@@ -181,6 +207,15 @@ def _chosen_measures(catalog: Catalog, options: argparse.Namespace) -> list[Meas
     return measures
 
 
+def _percent(text: str) -> float:
+    return float(text) / 100
+
+
+def _bins(text: str) -> Bins:
+    low, high, count = text.split(",")
+    return Bins(float(low), float(high), int(count))
+
+
 def _parser() -> argparse.ArgumentParser:
     arguments = {
         "logs": {"help": "a log file, a folder of logs, or a glob of either"},
@@ -197,20 +232,31 @@ def _parser() -> argparse.ArgumentParser:
         "phase": {"choices": PHASES},
         "job": {"choices": list(FEEDS)},
         "what": {"nargs": "?", "default": "power", "help": f"{', '.join(requests.PRESETS)}, or such as P1,P2"},
+        "--aggregate": {"choices": STATISTICS, "help": "of each bucket of the resampled series (default: mean)"},
         "--append": {"action": "store_true", "help": "keep the store's earlier readings"},
+        "--bins": {"type": _bins, "help": "lower limit, upper limit and number of a histogram's bins: 1,1000,999"},
         "--days": {"nargs": "+", "help": "such as 2024-03-05 (default: all)"},
         "--every": {"help": "keep running at this interval, such as '1 minute'"},
         "--files-per-batch": {"type": int, "default": 1000, "help": "most files in one micro-batch"},
+        "--held-by": {"dest": "source", "help": "logs or a store"},
         "--labelled": {"action": "store_true", "help": "write labelled entries for people instead of log lines"},
+        "--lags": {"nargs": "+", "type": int, "help": "pooled in the step histogram (default: 1 2 3 4)"},
         "--measure": {"default": "all"},
         "--measures": {"nargs": "+", "default": [], "help": "numbers, symbolic codes or CSV codes (default: all)"},
         "--meters": {"nargs": "+", "default": [], "help": "serials (default: all)"},
+        "--noise-limit": {"type": float, "help": "smaller steps count as noise (default: 50)"},
+        "--percentiles": {"nargs": "+", "type": _percent, "default": statistics.QUARTILES, "help": "such as 5 50 95"},
         "--phase": {"choices": PHASES, "help": "keep only the measures of this phase"},
         "--range": {"default": "", "help": "such as yesterday, today-3, 2024-02 or '2024-02-29 18:30,2024-03-04'"},
+        "--recipes": {"nargs": "*", "choices": list(RECIPES), "default": list(RECIPES), "help": "default: all"},
         "--rule": {"default": "", "help": "such as 30s, 5min, 1H, 2D, W-MON or M"},
+        "--segment": {"type": int, "help": "values in a segment of the spectrogram (default: 1024)"},
+        "--spacing-s": {"type": float, "help": "seconds between readings, for the spectra (default: 5)"},
+        "--span": {"type": float, "help": "of the exponentially weighted mean (default: 20)"},
         "--style": {"choices": list(exports.LOG_STYLES), "default": "plain"},
         "--table": {"default": READINGS},
         "--today": {"type": date.fromisoformat, "help": "the day that relative ranges count from"},
+        "--window": {"type": int, "help": "readings in the rolling mean (default: 60)"},
     }
     commands: dict[Command, str] = {
         _ingest: "logs store --every",
@@ -221,12 +267,14 @@ def _parser() -> argparse.ArgumentParser:
         _audit: "logs store",
         _archive: "store archive cut_off",
         _reports: "store output names",
+        _analyze: """store output --range --today --measures --percentiles --recipes
+            --rule --aggregate --window --span --lags --bins --noise-limit --spacing-s --segment""",
         _profile: "source output --meters",
         _inspect: "store meter phase output --range --today",
         _export: "source output --meters --measures --phase --style --labelled --range --today",
         _series: "source what --meters --range --rule --today",
-        _describe: "source --meters --measure",
-        _measures: "",
+        _describe: "source --meters --measure --percentiles --range --today",
+        _measures: "--held-by --meters",
         _follow: "job feed output --measures --phase --style --every --files-per-batch",
         _query: "name data_dir",
     }

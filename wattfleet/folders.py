@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
@@ -12,6 +14,13 @@ from pyspark.sql import SparkSession
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+class Entry(NamedTuple):
+    name: str
+    is_file: bool
+    size: int
+    modified_ms: int
+
+
 class Folder:
     """Small housekeeping steps between jobs, done through Spark's own Hadoop configuration."""
 
@@ -38,12 +47,25 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._locate(subfolder)))
 
+    def entries(self, subfolder: str = "") -> Iterator[Entry]:
+        """What a subfolder holds, fetched from the file system page by page."""
+        listing = self._system.listStatusIterator(self._locate(subfolder))
+        while listing.hasNext():
+            status = listing.next()
+            yield Entry(status.getPath().getName(), status.isFile(), status.getLen(), status.getModificationTime())
+
     def create(self, subfolder: str = "") -> None:
         self._system.mkdirs(self._locate(subfolder))
 
-    def read_text(self, name: str) -> str:
-        with closing(self._system.open(self._locate(name))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+    def read_text(self, name: str) -> str | None:
+        """A file's text; ``None`` if it does not exist, or has just been moved."""
+        try:
+            with closing(self._system.open(self._locate(name))) as stream:
+                return bytes(stream.readAllBytes()).decode()
+        except Py4JJavaError:
+            if self.exists(name):
+                raise
+            return None
 
     def create_text(self, name: str, text: str) -> None:
         """Write a new file; fail if the name is taken."""
@@ -57,16 +79,28 @@ class Folder:
         if self.exists(name) or not self._system.rename(self._locate(draft), target):
             raise FileExistsError(f"Could not publish {self.path}/{name}: is another job writing there?")
 
+    def move(self, name: str, target: str) -> None:
+        """As ``publish``, for a name that is never used again. It is no error if another job has moved it already."""
+        try:
+            if self.exists(name):
+                self.publish(name, target)
+        except (FileExistsError, Py4JJavaError):
+            if self.exists(name):
+                raise
+
     @contextmanager
-    def temporary(self) -> Iterator[None]:
+    def temporary(self, kept_on_failure: bool = False) -> Iterator[None]:
         """Create this folder for the length of a block. One that exists is refused, so it is never removed."""
         if self.exists():
             raise FileExistsError(f"{self.path} exists already")
         self.create()
+        is_needed = kept_on_failure
         try:
             yield
+            is_needed = False
         finally:
-            self._system.delete(self._locate(""), True)
+            if not is_needed:
+                self._system.delete(self._locate(""), True)
 
     def _locate(self, name: str):
         return self._path_type(f"{self.path}/{name}")

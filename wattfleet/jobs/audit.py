@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from wattfleet.catalog import Catalog
 from wattfleet.functions.sql import exprs
 from wattfleet.functions.values import finite
-from wattfleet.jobs.ingest import read_ledger
 from wattfleet.sources.downloads import BASENAME, LogFolder
+from wattfleet.sources.ledger import read_ledger
 from wattfleet.sources.logs import read_logs
-from wattfleet.sources.store import READINGS, Store
+from wattfleet.sources.store import READINGS, Store, days_of
 from wattfleet.workspace import materialize
 
 TOLERANCE_W = 0.001
@@ -36,11 +36,11 @@ def audit_logs(spark: SparkSession, pattern: str, store_path: str, catalog: Cata
     of theirs confirms. It is ``gone`` without a log. With ledger entries it is ``loaded``, or ``incomplete`` if points
     are missing. Without, it is ``unrecorded`` if it has points and all are stored, and otherwise ``pending``.
     """
-    store = Store(spark, store_path)
-    files = materialize(LogFolder(spark, pattern).read())
-    lines = read_logs(files, catalog.for_columns(["psys"]), keep=["file_path"])
+    store, folder = Store(spark, store_path), LogFolder(spark, pattern)
+    files = materialize(folder.listing())
+    lines = read_logs(folder.fetch(files), catalog.for_columns(["psys"]), keep=["file_path"])
     logged = materialize(lines.selectExpr(f"{BASENAME} AS basename", *_POINT, "psys").distinct())
-    stored = store.read_days_of(READINGS, logged) if READINGS in store else logged.limit(0)
+    stored = store.read(READINGS, days_of(logged)) if READINGS in store else logged.limit(0)
 
     tallies = (
         _checked_points(logged, stored)

@@ -7,10 +7,11 @@ one summary for each meter-day that its files touch and rewrites nothing; readin
 from pyspark.sql import DataFrame
 
 from wattfleet.catalog import Catalog
-from wattfleet.jobs.ingest import LEDGER, ledger_entries, new_logs, read_ledger
+from wattfleet.jobs.ingest import new_logs
 from wattfleet.operators.energy import SYSTEM_COUNTER, used_on_day
 from wattfleet.operators.quality import COMPLETE, merge_summaries, summarize_days
 from wattfleet.scaling.skew import attach
+from wattfleet.sources import ledger
 from wattfleet.sources.logs import read_logs
 from wattfleet.sources.store import Change, Store
 from wattfleet.workspace import materialize
@@ -18,18 +19,18 @@ from wattfleet.workspace import materialize
 DAILY_ENERGY = "daily_energy"
 
 
-def build(store: Store, readings: DataFrame, ledger: DataFrame) -> None:
-    """Start the table from stored readings, and the ledger of the files that they came from."""
+def build(store: Store, readings: DataFrame, entries: DataFrame) -> None:
+    """Start the table from stored readings, and the ledger entries of the files that they came from."""
     days = summarize_days(readings, [SYSTEM_COUNTER]).selectExpr("*", "0L AS n_refreshed")
-    store.commit(Change(DAILY_ENERGY, days, "replace"), Change(LEDGER, ledger, "replace", by_day=False))
+    store.commit(Change(DAILY_ENERGY, days, "replace"), ledger.starting(entries))
 
 
 def refresh(store: Store, files: DataFrame, catalog: Catalog) -> None:
     """Merge in the logs that have not been counted. Days and ledger change together, so no file counts twice."""
-    chosen = materialize(new_logs(files, read_ledger(store)))
+    chosen = materialize(new_logs(files, ledger.entries_for(store, files)))
     lines = read_logs(attach(files, chosen.select("file_path"), ["file_path"]), catalog.for_columns([SYSTEM_COUNTER]))
     fresh = summarize_days(lines, [SYSTEM_COUNTER]).selectExpr("*", "n_rows AS n_refreshed")
-    store.commit(Change(DAILY_ENERGY, fresh), Change(LEDGER, ledger_entries(chosen), by_day=False))
+    store.commit(Change(DAILY_ENERGY, fresh), ledger.recording(store, ledger.new_entries(chosen)))
 
 
 def read(store: Store) -> DataFrame:

@@ -2,24 +2,23 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattfleet.catalog import Catalog
-from wattfleet.functions.sql import exprs, literal, struct
+from wattfleet.functions.sql import exprs, struct
 from wattfleet.readings import IDENTITY, N_VALUES, value_columns
+from wattfleet.sources import ledger
 from wattfleet.sources.downloads import BASENAME, IS_LOG, LogFolder
 from wattfleet.sources.logs import data_lines, good_readings, rejected_lines
 from wattfleet.sources.registers import snapshots
 from wattfleet.sources.rejects import failed_polls, rejected_captures, set_aside
+from wattfleet.sources.repeats import not_yet_in
 from wattfleet.sources.store import READINGS, Change, Store
-from wattfleet.sources.tables import SCHEMAS
 from wattfleet.sources.xml_polls import distinct_polls
 from wattfleet.workspace import materialize
 
-LEDGER = "ledger"
 REJECTED_LINES = "rejected_lines"
 
 log = logging.getLogger(__name__)
@@ -40,23 +39,13 @@ class Ingested(NamedTuple):
     added: Loaded
 
 
-def read_ledger(store: Store) -> DataFrame:
-    """``basename``, ``file_path`` and load time ``dt`` of every loaded file. A new store has none."""
-    return store.read_or_empty(LEDGER, SCHEMAS["ingest_ledger"])
-
-
-def ledger_entries(files: DataFrame) -> DataFrame:
-    now = literal(datetime.now().replace(microsecond=0))
-    return files.selectExpr(f"{BASENAME} AS basename", "file_path", f"{now} AS dt")
-
-
-def new_logs(listing: DataFrame, ledger: DataFrame, first_by: Sequence[str] = ("file_path",)) -> DataFrame:
-    """The logs whose ``basename`` the ledger lacks. Of several with one name, the first by ``first_by`` is taken."""
+def new_logs(listing: DataFrame, recorded: DataFrame, first_by: Sequence[str] = ("file_path",)) -> DataFrame:
+    """The logs whose ``basename`` is not ``recorded``. Of several with one name, the first by ``first_by`` counts."""
     return (
         listing.where(IS_LOG)
         .groupBy(*exprs(f"{BASENAME} AS basename"))
         .agg(*exprs(f"min_by(struct(file_path, landed_at), {struct(first_by)}) AS _file"))
-        .join(ledger, "basename", "left_anti")
+        .join(recorded, "basename", "left_anti")
         .selectExpr("basename", "_file.*")
     )
 
@@ -64,8 +53,9 @@ def new_logs(listing: DataFrame, ledger: DataFrame, first_by: Sequence[str] = ("
 def ingest_logs(spark: SparkSession, pattern: str, store_path: str, catalog: Catalog) -> Ingested:
     """Append every log that ``pattern`` names and the ledger lacks. Running it again adds nothing."""
     store, folder = Store(spark, store_path), LogFolder(spark, pattern)
-    already_stored = read_ledger(store)
-    return Ingested(already_stored, load_logs(store, folder, new_logs(folder.listing(), already_stored), catalog))
+    listing = materialize(folder.listing())
+    added = load_logs(store, folder, new_logs(listing, ledger.entries_for(store, listing)), catalog)
+    return Ingested(ledger.read_ledger(store).join(added.entries, "basename", "left_anti"), added)
 
 
 def load_logs(store: Store, folder: LogFolder, chosen: DataFrame, catalog: Catalog) -> Loaded:
@@ -73,16 +63,16 @@ def load_logs(store: Store, folder: LogFolder, chosen: DataFrame, catalog: Catal
     # Files keep landing and growing, so each is opened once and its text frozen before the three writes.
     files = materialize(folder.fetch(chosen))
     lines = data_lines(files, catalog.logged)
-    new = Loaded(ledger_entries(files), good_readings(lines, catalog.logged, keep=["file_path"]), rejected_lines(lines))
+    readings = good_readings(lines, catalog.logged, keep=["file_path"])
+    new = Loaded(ledger.new_entries(files), readings, rejected_lines(lines))
     if files.isEmpty():
         return new
     log.info("Loading new log files from %s into %s", folder.pattern, store.folder.path)
-    store.commit(
-        Change(LEDGER, new.entries, by_day=False),
-        Change(READINGS, new.readings),
-        Change(REJECTED_LINES, new.rejects, by_day=False),
+    written = store.commit(
+        ledger.recording(store, new.entries), Change(READINGS, readings), Change(REJECTED_LINES, new.rejects, by=None)
     )
-    return Loaded(*map(store.read_last_commit, (LEDGER, READINGS, REJECTED_LINES)))
+    entries, readings, rejects = (store.read_files(table, paths) for table, paths in written.items())
+    return Loaded(entries.join(new.entries, "basename", "left_semi").drop("bucket"), readings, rejects)
 
 
 def load_report(added: Loaded) -> DataFrame:
@@ -106,7 +96,7 @@ def store_polls(register_blocks: DataFrame, xml_polls: DataFrame, store: Store,
 
     def unstored(captures: DataFrame, transport: str) -> DataFrame:
         tagged = captures.selectExpr("*", f"'{transport}' AS transport")
-        return store.not_yet_in(READINGS, tagged, ["transport", *IDENTITY]).drop("transport")
+        return not_yet_in(store, READINGS, tagged, ["transport", *IDENTITY]).drop("transport")
 
     measures = catalog.logged
     from_registers = snapshots(unstored(register_blocks, "register"), measures, with_integers=True)

@@ -12,7 +12,7 @@ from wattfleet.operators.selection import as_single_precision
 from wattfleet.scaling.skew import attach
 from wattfleet.sources.downloads import LOG_SUFFIX, LogFolder
 from wattfleet.sources.logs import data_lines, good_readings, read_logs
-from wattfleet.sources.store import READINGS, Change, Store, with_day
+from wattfleet.sources.store import READINGS, Change, Store, days_of, with_day
 from wattfleet.workspace import materialize
 
 STORE_SUFFIXES = (".store", ".parquet")
@@ -56,13 +56,13 @@ def append_logs(store: Store, files: DataFrame, catalog: Catalog) -> None:
 def upsert_logs(store: Store, files: DataFrame, catalog: Catalog) -> None:
     """Merge overlapping and corrected logs into the stored measures, leaving one row per meter and second.
 
-    Only the meter-days on which the logs have lines are merged. The rows that share their day and bucket of meters
-    are copied as they are, and nothing else is read. A large fleet should set ``spark.wattfleet.meterBuckets``.
+    Only the meter-days on which the logs have lines are merged. The other rows of those days are copied as they are,
+    and no other day is read.
     """
     measures = catalog.held_by(store.read(days=())).logged
     corrections = good_readings(materialize(latest_lines(data_lines(files, measures))), measures)
     touched = with_day(corrections).selectExpr("meter_id", "day", "true AS _touched").distinct()
-    stored = attach(store.read_days_of(READINGS, corrections), touched, ["meter_id", "day"], "left").drop("day")
+    stored = attach(store.read(READINGS, days_of(corrections)), touched, ["meter_id", "day"], "left").drop("day")
     merged = merge_corrections(first_copies(stored.where("_touched").drop("_touched")), corrections)
     others = stored.where("_touched IS NULL").drop("_touched")
     store.commit(Change(READINGS, merged.unionByName(others, allowMissingColumns=True), "replace_days"))
@@ -83,8 +83,8 @@ def compact(
 
     For a table of partial results, ``merge`` combines the rows that belong together.
     """
-    rows, by_day = store.read(table, days), store.is_by_day(table)
-    store.commit(Change(table, merge(rows) if merge else rows, "replace_days" if by_day else "replace", by_day))
+    rows, by = store.read(table, days), store.partitioned_by(table)
+    store.commit(Change(table, merge(rows) if merge else rows, by=by, retired=store.files(table, days)))
 
 
 def _suffix(path: str) -> str:

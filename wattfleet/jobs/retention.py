@@ -1,8 +1,8 @@
 """Retention: readings before a cut-off day leave the store, and live on in an archive as five-minute summaries.
 
-Store and archive cannot change in one step. So the store first swaps the old readings for their summaries, in its
-table ``outgoing``. The archive then takes those in together with the id of that hand-over, and never takes one twice.
-A run that stopped in between is finished by the next.
+Store and archive cannot change in one step. So the summaries are first written to a *parcel*, and the store notes
+its name as it gives up the readings. The archive takes the parcel in together with that name, and never takes one
+twice. A run that stopped in between is finished by the next; one that does not stop clears its parcel away.
 """
 
 import uuid
@@ -10,34 +10,43 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from wattfleet.folders import Folder
 from wattfleet.functions.sql import exprs, literal
 from wattfleet.functions.times import bucket_start
 from wattfleet.readings import IDENTITY, measure_columns, project
-from wattfleet.sources.store import READINGS, Change, Store
+from wattfleet.sources.outputs import REPLACED
+from wattfleet.sources.store import READINGS, Change, Store, days_of
 
 SUMMARIES = "summaries"
-OUTGOING = "outgoing"
 HAND_OVERS = "hand_overs"
 
 BUCKET_SECONDS = 300
 
+_PARCELS = "_parcels"
 _STATISTICS = {"n": "count", "min": "min", "mean": "avg", "max": "max"}
 
 
-def age_out(store: Store, archive: Store, cut_off: date) -> None:
+def age_out(store: Store, archive: Store, cut_off: date) -> list[str]:
     """Move the readings before ``cut_off`` to the archive's table ``summaries``. Newer days are not touched.
 
     A summary has its bucket's start as ``ts``, its lowest ``seq``, ``n_rows``, and for every measure ``_n``, ``_min``,
     ``_mean`` and ``_max``. Readings that come after their bucket was archived are merged into it by a later run.
+
+    Returns the folders that have been freed. They are no part of any table, and are left for their owner to delete.
     """
-    _hand_over(store, archive)
-    old_days = [day for day in store.days(READINGS) if day < cut_off.isoformat()]
-    if old_days:
-        old = store.read(READINGS, old_days)
-        outgoing = summarize(old).selectExpr("*", f"{literal(uuid.uuid4().hex)} AS hand_over")
-        removal = Change(READINGS, old.limit(0), "replace_days", days=old_days)
-        store.commit(Change(OUTGOING, outgoing, "replace"), removal)
-        _hand_over(store, archive)
+    if left_behind := store.notes.get("parcel"):
+        _hand_over(store, archive, left_behind)
+    for name in store.folder.names(_PARCELS):
+        store.folder.move(f"{_PARCELS}/{name}", f"{REPLACED}/{name}")
+
+    if old_days := [day for day in store.days(READINGS) if day < cut_off.isoformat()]:
+        old, name = store.read(READINGS, old_days), uuid.uuid4().hex
+        parcel = _parcel(store, name)
+        with parcel.temporary(kept_on_failure=True):
+            summarize(old).write.parquet(parcel.path, "append")
+            store.commit(Change(READINGS, old.limit(0), retired=store.files(READINGS, old_days)), parcel=name)
+            _hand_over(store, archive, name)
+    return store.unused_folders() + archive.unused_folders()
 
 
 def summarize(readings: DataFrame) -> DataFrame:
@@ -65,18 +74,19 @@ def both_tiers(store: Store, archive: Store) -> DataFrame:
     return raw.unionByName(archived, allowMissingColumns=True)
 
 
-def _hand_over(store: Store, archive: Store) -> None:
-    if OUTGOING not in store or not store.days(OUTGOING):
-        return
-    outgoing = store.read(OUTGOING)
-    receipt = outgoing.select("hand_over").limit(1)
+def _parcel(store: Store, name: str) -> Folder:
+    return Folder(store.spark, f"{store.folder.path}/{_PARCELS}/{name}")
+
+
+def _hand_over(store: Store, archive: Store, name: str) -> None:
+    receipt = store.spark.sql(f"SELECT {literal(name)} AS hand_over")
     if HAND_OVERS not in archive or archive.read(HAND_OVERS).join(receipt, "hand_over").isEmpty():
-        summaries = outgoing.drop("hand_over", "day")
+        summaries = store.spark.read.parquet(_parcel(store, name).path)
         if SUMMARIES in archive:
-            earlier = archive.read(SUMMARIES, store.days(OUTGOING)).drop("day")
+            earlier = archive.read(SUMMARIES, days_of(summaries)).drop("day")
             summaries = _merged(summaries.unionByName(earlier, allowMissingColumns=True))
-        archive.commit(Change(SUMMARIES, summaries, "replace_days"), Change(HAND_OVERS, receipt, by_day=False))
-    store.commit(Change(OUTGOING, outgoing.limit(0), "replace"))
+        archive.commit(Change(SUMMARIES, summaries, "replace_days"), Change(HAND_OVERS, receipt, by=None))
+    store.commit(parcel=None)
 
 
 def _merged(summaries: DataFrame) -> DataFrame:

@@ -95,7 +95,7 @@ def quarantine_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = ("register_blocks", "device_blocks", "coil_frames", "xml_polls")
     rejects = (rejected_captures(kind, tables.read_table(spark, data_dir, kind)) for kind in kinds)
     store = Store(spark, new_location(spark, "quarantine.store"))
-    store.commit(Change(REJECTED_CAPTURES, reduce(DataFrame.union, rejects), "replace", by_day=False))
+    store.commit(Change(REJECTED_CAPTURES, reduce(DataFrame.union, rejects), "replace", by=None))
     return store.read(REJECTED_CAPTURES).drop("raw")
 
 

@@ -12,7 +12,7 @@ from wattfleet.jobs import audit, daily_table, ingest, maintenance, retention
 from wattfleet.operators.energy import PHASE_COUNTERS, use_per_day
 from wattfleet.operators.quality import summarize_days
 from wattfleet.plans.sql_parts import CLEAN, IS_COMPLETE, LOG_LINES, each, on_days
-from wattfleet.sources import tables
+from wattfleet.sources import ledger, tables
 from wattfleet.sources.downloads import LogFolder, restore_folder
 from wattfleet.sources.logs import data_lines, read_logs, rejected_lines
 from wattfleet.sources.store import READINGS, Change, Store
@@ -42,7 +42,7 @@ def quarantine_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the log lines that cannot be loaded to a quarantine table, each with its place and a reason."""
     store = _new_store(spark)
     rejects = rejected_lines(data_lines(tables.log_files(spark, data_dir)))
-    store.commit(Change(ingest.REJECTED_LINES, rejects, by_day=False))
+    store.commit(Change(ingest.REJECTED_LINES, rejects, by=None))
     return store.read(ingest.REJECTED_LINES)
 
 
@@ -52,8 +52,7 @@ WITH {LOG_LINES} SELECT file_path, line_no, reason, line FROM checked_lines WHER
 
 def new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logs that the next ingest would load: one per name that the ledger lacks."""
-    ledger = tables.read_table(spark, data_dir, "ingest_ledger")
-    return ingest.new_logs(tables.log_files(spark, data_dir), ledger)
+    return ingest.new_logs(tables.log_files(spark, data_dir), tables.read_table(spark, data_dir, "ingest_ledger"))
 
 
 NEW_FILES_SQL = f"WITH {LOG_LINES} SELECT basename, file_path, landed_at FROM new_logs JOIN log_files USING (file_path)"
@@ -62,7 +61,7 @@ NEW_FILES_SQL = f"WITH {LOG_LINES} SELECT basename, file_path, landed_at FROM ne
 def ingest_log_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily ingest: load every log whose name the ledger lacks, and report what each one added."""
     store = _new_store(spark)
-    store.commit(Change(ingest.LEDGER, tables.read_table(spark, data_dir, "ingest_ledger"), by_day=False))
+    store.commit(ledger.starting(tables.read_table(spark, data_dir, "ingest_ledger")))
     with _download_folder(spark, data_dir) as folder:
         ingested = ingest.ingest_logs(spark, folder, store.folder.path, tables.catalog(spark, data_dir))
     return ingest.load_report(ingested.added)
@@ -192,8 +191,8 @@ FROM (
 def audit_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before logs are cleared: which names are stored, partly stored, stored without a record, waiting or gone."""
     store = _new_store(spark)
-    ledger = Change(ingest.LEDGER, tables.read_table(spark, data_dir, "ingest_ledger"), by_day=False)
-    store.commit(Change(READINGS, tables.readings(spark, data_dir).select("seq", "meter_id", "ts", "psys")), ledger)
+    entries = ledger.starting(tables.read_table(spark, data_dir, "ingest_ledger"))
+    store.commit(Change(READINGS, tables.readings(spark, data_dir).select("seq", "meter_id", "ts", "psys")), entries)
     with _download_folder(spark, data_dir) as folder:
         return audit.audit_logs(spark, folder, store.folder.path, tables.catalog(spark, data_dir))
 

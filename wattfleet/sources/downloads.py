@@ -1,8 +1,10 @@
 """The download folder, where log files land. A table of files has ``file_path``, ``landed_at`` and ``body``."""
 
+import json
 import os
 import posixpath
 import re
+from collections import deque
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched
@@ -15,15 +17,22 @@ from wattfleet.folders import Folder, open_in_task
 from wattfleet.functions.sql import literal
 from wattfleet.functions.times import EPOCH
 from wattfleet.scaling.skew import fan_out
+from wattfleet.workspace import materialize, scratch_folder
 
 LOG_SUFFIX = ".csv"
 IS_LOG = rf"file_path RLIKE r'(?i)\{LOG_SUFFIX}\z'"
 BASENAME = "substring_index(file_path, '/', -1)"
+LANDED_AT = f"{EPOCH} + INTERVAL '0.000001' SECOND * modified_us AS landed_at"
+
+# Most entries of a folder that are held at a time.
+PAGE_ENTRIES = 10_000
 
 _WILDCARDS = {"*": "[^/]*", "?": "[^/]", "{": "(?:", "}": ")"}
 _ENTRIES = "file_path STRING, is_file BOOLEAN, modified_us BIGINT"
 _LEVELS_SHARED_OUT = 2
-_ENTRIES_PER_BATCH = 10_000
+
+# A remote tree is paged through from its top until this many folders are known, which tasks can then share.
+_FOLDERS_TO_SHARE = 64
 
 
 class LogFolder:
@@ -40,22 +49,31 @@ class LogFolder:
         fixed = re.split(r"[*?\[{]", self.pattern)[0]
         is_folder = fixed == self.pattern and not Folder(spark, fixed).is_file()
         self.root = fixed if is_folder else fixed.rpartition("/")[0]
+        # Matches the paths of the logs, in Python and in Spark alike.
+        below = _glob_as_regex(self.pattern[len(self.root) + 1 :] or "*")
+        self.log_paths = rf"(?s)^(?={below}(/|$)).*(?i:\{LOG_SUFFIX})(?!.)"
 
     def read(self) -> DataFrame:
         """All logs with their text."""
         return self.fetch(self.listing())
 
     def listing(self) -> DataFrame:
-        """``file_path`` and ``landed_at`` of all logs. Tasks share out the top folders, and open no file."""
-        open_folders = partial(_open_folders, Folder(self.spark, self.root).path_for_tasks)
+        """``file_path`` and ``landed_at`` of all logs. No file is opened.
+
+        A folder's names come page by page and are dealt out among the tasks, which go on into the subfolders and ask
+        for the files' times. So a flat folder of any size is never held whole.
+        """
+        root = Folder(self.spark, self.root)
+        open_folders = partial(_open_folders, root.path_for_tasks)
         entries = self.spark.sql("SELECT '' AS file_path, false AS is_file, 0L AS modified_us")
+        if not is_mounted(root.path_for_tasks):
+            entries = self._paged_top(root)
         for _ in range(_LEVELS_SHARED_OUT):
             entries = fan_out(entries.mapInArrow(partial(open_folders, False), _ENTRIES), "file_path")
-        below = _glob_as_regex(self.pattern[len(self.root) + 1 :] or "*")
         return (
             entries.mapInArrow(partial(open_folders, True), _ENTRIES)
-            .where(f"is_file AND {IS_LOG} AND file_path RLIKE {literal(f'^{below}(/|$)')}")
-            .selectExpr("file_path", _landed_at("modified_us"))
+            .where(f"is_file AND file_path RLIKE {literal(self.log_paths)}")
+            .selectExpr("file_path", LANDED_AT)
         )
 
     def fetch(self, listing: DataFrame) -> DataFrame:
@@ -64,6 +82,13 @@ class LogFolder:
         schema = "file_path STRING, landed_at TIMESTAMP_NTZ, body STRING"
         return wanted.mapInArrow(partial(_read_files, Folder(self.spark, self.root).path_for_tasks), schema)
 
+    def _paged_top(self, root: Folder) -> DataFrame:
+        """The top of a remote tree. Only Hadoop's client lists in pages, so they reach the tasks as files."""
+        with scratch_folder(self.spark) as pages:
+            for number, page in enumerate(batched(_top_entries(root), PAGE_ENTRIES)):
+                pages.create_text(f"{number}.json", "\n".join(map(json.dumps, page)))
+            return materialize(fan_out(self.spark.read.json(pages.path, _ENTRIES), "file_path"))
+
 
 def restore_folder(archive: DataFrame, folder: str) -> None:
     """Unpack an archived download folder: write the ``body`` of each row to its ``file_path`` under ``folder``."""
@@ -73,8 +98,44 @@ def restore_folder(archive: DataFrame, folder: str) -> None:
     archive.select("file_path", "body").mapInArrow(write, "file_path STRING").count()
 
 
-def _landed_at(microseconds: str) -> str:
-    return f"{EPOCH} + INTERVAL '0.000001' SECOND * {microseconds} AS landed_at"
+def is_mounted(folder: str) -> bool:
+    return folder.startswith("file:")
+
+
+def folder_entries(system: arrow_fs.FileSystem, folder: str, timed: bool) -> Iterator[tuple[str, bool, int | None]]:
+    """The name of each file and subfolder, whether it is a file, and its time in microseconds.
+
+    A mounted folder is streamed, and each time costs a call of its own, so it is left out unless ``timed`` is set.
+    """
+    if not isinstance(system, arrow_fs.LocalFileSystem):
+        listed = system.get_file_info(arrow_fs.FileSelector(folder, allow_not_found=True))
+        yield from ((info.base_name, info.is_file, (info.mtime_ns or 0) // 1000) for info in listed)
+    elif os.path.isdir(folder):
+        with os.scandir(folder) as entries:
+            for entry in entries:
+                if entry.is_file() or entry.is_dir():
+                    yield entry.name, entry.is_file(), _modified_us(system, entry.path) if timed else None
+
+
+def _modified_us(system: arrow_fs.FileSystem, path: str) -> int:
+    return (system.get_file_info(path).mtime_ns or 0) // 1000
+
+
+def _entry(file_path: str, is_file: bool, modified_us: int | None) -> dict:
+    return {"file_path": file_path, "is_file": is_file, "modified_us": modified_us}
+
+
+def _top_entries(root: Folder) -> Iterator[dict]:
+    """The files of the first folders of a tree, and the folders below them that are still to be opened."""
+    waiting, known = deque([""]), 1
+    while waiting:
+        folder = waiting.popleft()
+        for name, is_file, _, modified_ms in root.entries(folder):
+            known += not is_file
+            if is_file or known > _FOLDERS_TO_SHARE:
+                yield _entry(posixpath.join(folder, name), is_file, 1000 * modified_ms)
+            else:
+                waiting.append(posixpath.join(folder, name))
 
 
 def _glob_as_regex(glob: str) -> str:
@@ -90,34 +151,22 @@ def _glob_as_regex(glob: str) -> str:
     return "".join(pieces)
 
 
-def _open_folders(root: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass files on, and replace each folder by what it holds."""
+def _open_folders(root: str, is_last: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass files on, and replace each folder by what it holds. The last step goes all the way down, and adds times."""
     system, base = open_in_task(root)
 
-    def below(folder: str) -> Iterator[dict]:
-        for name, is_file, modified_ns in _entries(system, f"{base}/{folder}".rstrip("/")):
-            file_path = posixpath.join(folder, name)
-            if recursive and not is_file:
-                yield from below(file_path)
-            else:
-                yield {"file_path": file_path, "is_file": is_file, "modified_us": modified_ns // 1000}
+    def opened(file_path: str, is_file: bool, modified_us: int | None) -> Iterator[dict]:
+        path = f"{base}/{file_path}".rstrip("/")
+        if is_file:
+            yield _entry(file_path, True, _modified_us(system, path) if is_last and not modified_us else modified_us)
+            return
+        for name, *facts in folder_entries(system, path, timed=False):
+            below = posixpath.join(file_path, name)
+            yield from opened(below, *facts) if is_last else [_entry(below, *facts)]
 
     for batch in batches:
-        yield batch.filter(batch["is_file"])
-        found = (entry for row in batch.to_pylist() if not row["is_file"] for entry in below(row["file_path"]))
-        for entries in batched(found, _ENTRIES_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(entries, batch.schema)
-
-
-def _entries(system: arrow_fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, int]]:
-    """A folder's files and subfolders. Arrow gives them all at once, so a mounted folder is read without it."""
-    if isinstance(system, arrow_fs.LocalFileSystem):
-        with os.scandir(folder) as entries:
-            real = (entry for entry in entries if entry.is_file() or entry.is_dir())
-            yield from ((entry.name, entry.is_file(), entry.stat().st_mtime_ns) for entry in real)
-    else:
-        listed = system.get_file_info(arrow_fs.FileSelector(folder))
-        yield from ((info.base_name, info.is_file, info.mtime_ns or 0) for info in listed)
+        for page in batched((entry for row in batch.to_pylist() for entry in opened(**row)), PAGE_ENTRIES):
+            yield pa.RecordBatch.from_pylist(page, batch.schema)
 
 
 def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

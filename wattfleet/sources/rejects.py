@@ -1,5 +1,7 @@
 """Captured replies that cannot be decoded, in one shape for all four kinds of capture."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from wattfleet.functions.sql import literal, struct
@@ -7,6 +9,7 @@ from wattfleet.readings import IDENTITY
 from wattfleet.sources.coils import FRAME_FAULT
 from wattfleet.sources.devices import DEVICE_FAULT
 from wattfleet.sources.registers import BLOCK_FAULT
+from wattfleet.sources.repeats import Lookback, not_yet_in
 from wattfleet.sources.store import Change, Store
 from wattfleet.sources.xml_polls import parse_polls
 
@@ -35,10 +38,10 @@ def out_of_order(source_table: str, decoded: DataFrame) -> DataFrame:
     return _rejects(source_table, decoded.selectExpr("*", "'out_of_order' AS reason"), values)
 
 
-def set_aside(store: Store, rejects: DataFrame) -> Change:
+def set_aside(store: Store, rejects: DataFrame, lookback: Lookback | None = None) -> Change:
     """The change that adds rejected captures to a store's quarantine, unless they are there already."""
-    key = ["source_table", "seq", "start_addr"]
-    return Change(REJECTED_CAPTURES, store.not_yet_in(REJECTED_CAPTURES, rejects, key))
+    unstored = lookback.not_yet_in if lookback else partial(not_yet_in, store)
+    return Change(REJECTED_CAPTURES, unstored(REJECTED_CAPTURES, rejects, ["source_table", "seq", "start_addr"]))
 
 
 def _rejects(source_table: str, checked: DataFrame, reply: list[str]) -> DataFrame:

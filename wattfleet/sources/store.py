@@ -1,62 +1,51 @@
-"""A folder of Parquet tables that are changed together or not at all.
+"""A folder of ordinary Parquet tables that a job changes together or not at all::
 
-Loading a file means adding both its readings and its ledger entry, and Spark cannot make two writes one. So every
-write goes to a new subfolder, and a small commit record, published last, says which subfolders count::
+    meters.store/readings/day=2024-03-05/part-....parquet
+    meters.store/ledger/bucket=17/part-....parquet
+    meters.store/_commit/00000002.json
 
-    meters.store/readings/write=w3f9.../day=2024-03-05/part-....parquet
-    meters.store/ledger/write=w71c.../part-....parquet
-    meters.store/_commits/00000002.json
+Loading a file means adding both its readings and its ledger entry, and Spark cannot make two writes one. So a job
+writes to ``_staged``, publishes a small marker, and only then moves the files into place. If it stops before the
+marker, nothing has changed; if after, whoever opens the store next finishes the moves.
 
-A record lists only its own writes. For each day it names the earliest and the latest commit that count. So records do
-not grow with the number of commits, and Spark reads only those in between to find the folders of the wanted days.
-If the readings are divided into buckets of meters, each bucket of a day is such a day: ``2024-03-05/meter_bucket=7``.
-
-A job that stops early leaves only folders that no reader looks at. Nothing is overwritten or deleted. One job
-writes to a store at a time; a second one fails when it commits.
+Nothing is overwritten, and replaced files go to ``_replaced``. One job writes to a store at a time; a second one
+fails when it commits.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from bisect import bisect_left
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Literal
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattfleet.folders import Folder
 from wattfleet.functions.times import DAY
-from wattfleet.scaling.limits import METER_BUCKETS
+from wattfleet.sources.outputs import REPLACED
 
 READINGS = "readings"
-_COMMITS = "_commits"
-
-# The only "day" of a table that is not laid out by day.
-_UNDATED = ""
-
-# For each day of a write, ``before`` is the commit whose rows it adds to, or 0 if it starts the day afresh.
-_WRITES = "version long, writes map<string, struct<folder: string, before: map<string, long>>>"
+_MARKERS, _STAGED = "_commit", "_staged"
 
 
 @dataclass(frozen=True)
 class Change:
-    """New rows for one table: added to it, replacing all of it, or replacing their days and those in ``days``."""
+    """New rows for a table that is partitioned ``by`` a column: added to it, or replacing all of it or their days.
+
+    The ``retired`` files leave the table in any mode.
+    """
 
     table: str
     rows: DataFrame
     mode: Literal["append", "replace", "replace_days"] = "append"
-    by_day: bool = True
-    days: Collection[str] = ()
-
-    def __post_init__(self) -> None:
-        if self.mode == "replace_days" and not self.by_day:
-            raise ValueError("Only a table that is laid out by day can have days replaced")
+    by: str | None = "day"
+    retired: Collection[str] = ()
 
 
 def with_day(rows: DataFrame) -> DataFrame:
@@ -73,216 +62,159 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._record = {"version": 0, "batch_id": -1, "tables": {}}
+        self._marker = {"version": 0, "tables": {}, "notes": {}}
         self.refresh()
 
     def __contains__(self, table: str) -> bool:
-        return table in self._record["tables"]
-
-    def refresh(self) -> None:
-        """Catch up with what other jobs have committed."""
-        if not self.folder.is_file() and (version := self._latest_version()):
-            self._record = self._read_record(version)
+        return table in self._marker["tables"]
 
     @property
-    def last_batch_id(self) -> int:
-        """The latest micro-batch that a stream has committed here, or -1."""
-        return self._record["batch_id"]
+    def notes(self) -> dict:
+        """The few values that jobs have committed along with their rows, such as a stream's ``batch_id``."""
+        return self._marker["notes"]
 
-    def is_by_day(self, table: str) -> bool:
-        return self._entry(table)["by_day"]
+    def refresh(self) -> None:
+        """Catch up with what other jobs have committed, and finish a commit that was stopped."""
+        while (version := self._latest_version()) > self._marker["version"]:
+            self._marker = json.loads(self.folder.read_text(_marker_name(version)) or "null") or self._marker
+        if version:
+            self._finish()
+
+    def partitioned_by(self, table: str) -> str | None:
+        return self._entry(table)["by"]
 
     def days(self, table: str) -> list[str]:
-        """The days on which a table that is laid out by day has rows."""
-        return sorted({_date_of(day) for day in self._entry(table)["latest"]})
+        """The days on which a table that is partitioned by day has rows."""
+        names = (name for name in self.folder.names(table) if name.startswith("day="))
+        return [name.removeprefix("day=") for name in names if self.folder.names(f"{table}/{name}")]
+
+    def files(self, table: str, parts: Collection[str] | None = None) -> dict[str, int]:
+        """The files of a table, or of some of its partitions, with their sizes."""
+        return dict(file for folder in self._folders(table, parts) for file in self._files_below(folder))
 
     def read(self, table: str = READINGS, days: Collection[str] | None = None) -> DataFrame:
         """A table, or only some of its days. Rows written before a column was added read it as null."""
-        paths = []
-        for folder, days_written, live_days in self._live_writes(table, days):
-            paths += [folder] if len(live_days) == days_written else [f"{folder}/day={day}" for day in live_days]
-        return self._scan(table, paths)
+        return self.read_files(table, self._folders(table, days))
 
-    def read_last_commit(self, table: str) -> DataFrame:
-        """Only the rows that the latest commit wrote to a table."""
-        return self._scan(table, [self._record["writes"][table]["folder"]])
+    def read_files(self, table: str, paths: Collection[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema(table)).option("basePath", f"{self.folder.path}/{table}")
+        return reader.parquet(*(f"{self.folder.path}/{path}" for path in paths))
 
     def read_or_empty(self, table: str, schema: str) -> DataFrame:
         """A table or, if it has never been written, no rows with the given schema."""
         return self.read(table) if table in self else self.spark.createDataFrame([], schema).limit(0)
 
-    def read_days_of(self, table: str, rows: DataFrame) -> DataFrame:
-        """The stored rows of the days on which any of ``rows`` falls, and of those only their buckets of meters."""
-        buckets = self._entry(table)["buckets"]
-        if buckets == 1:
-            return self.read(table, days_of(rows))
-        touched = with_day(rows).selectExpr("day", _meter_bucket(buckets)).distinct().collect()
-        return self.read(table, {f"{day}/meter_bucket={bucket}" for day, bucket in touched})
-
-    def not_yet_in(self, table: str, rows: DataFrame, key: list[str]) -> DataFrame:
-        """Those of ``rows`` whose key is not stored yet. Rows with equal keys must share their day and ``seq``."""
-        if table not in self:
-            return rows
-        days, first, last = with_day(rows).selectExpr("collect_set(string(day))", "min(seq)", "max(seq)").first()
-        stored = self.read(table, days).where(F.col("seq").between(first, last))
-        return rows.join(stored.select(*key), key, "left_anti")
-
-    def commit(self, *changes: Change, batch_id: int | None = None) -> None:
-        """Write the changes side by side, then make them visible in one step."""
-        self._refuse_plain_table()
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            writes = [pool.submit(inheritable_thread_target(self.spark)(self._write), change) for change in changes]
-        record = {
-            "version": self._record["version"] + 1,
-            "batch_id": self.last_batch_id if batch_id is None else batch_id,
-            "tables": dict(self._record["tables"]),
-            "writes": {},
-        }
-        for change, write in zip(changes, writes, strict=True):
-            _enter(record, change, self._buckets(change), *write.result())
-        draft = f"{_COMMITS}/{uuid.uuid4().hex}.draft"
-        self.folder.create_text(draft, json.dumps(record))
-        self.folder.publish(draft, _commit_name(record["version"]))
-        self._record = record
+    def commit(self, *changes: Change, **notes: object) -> dict[str, list[str]]:
+        """Write the changes side by side, then make them count in one step. Returns each table's new paths."""
+        tables = {change.table: self._entry_after(change) for change in changes}
+        if len(tables) < len(changes):
+            raise ValueError("A commit can change each table only once")
+        staged, version = f"{_STAGED}/{uuid.uuid4().hex}", self._marker["version"] + 1
+        marker = {"version": version, "staged": staged, "tables": self._marker["tables"] | tables}
+        marker["notes"] = self.notes | notes
+
+        with Folder(self.spark, f"{self.folder.path}/{staged}").temporary(kept_on_failure=True):
+            with ThreadPoolExecutor(max_workers=4) as pool:
+                stage = inheritable_thread_target(self.spark)(self._stage)
+                written = dict(zip(tables, pool.map(stage, changes, [staged] * len(changes)), strict=True))
+            moves = [(_marker_name(version - 1), f"{REPLACED}/{_marker_name(version - 1)}")]
+            for old, new in written.values():
+                moves += [(path, f"{REPLACED}/{version:08d}/{path}") for path in old]
+                moves += [(f"{staged}/{path}", path) for path in new]
+            self.folder.create_text(f"{staged}/moves", json.dumps(moves))
+            self.folder.create_text(f"{staged}/marker", json.dumps(marker))
+            if self._latest_version() >= version:
+                raise FileExistsError(f"Another job has committed to {self.folder.path}")
+            self.folder.publish(f"{staged}/marker", _marker_name(version))
+            self._marker = marker
+            self._finish()
+        return {table: new for table, (_, new) in written.items()}
 
     def unused_folders(self) -> list[str]:
-        """Folders with replaced or never committed rows. They can be deleted while no job uses the store."""
-        unused = []
-        for table, entry in self._record["tables"].items():
-            live = {folder: days for folder, _, days in self._live_writes(table)}
-            for name in self.folder.names(table):
-                folder = f"{table}/{name}"
-                if name in live:
-                    written = self._days_in(folder, entry["buckets"])
-                    unused += [f"{folder}/day={day}" for day in written if day not in live[name]]
-                else:
-                    unused.append(folder)
-        return [f"{self.folder.path}/{folder}" for folder in unused]
-
-    def _live_writes(self, table: str, days: Collection[str] | None = None) -> list[tuple[str, int, list[str]]]:
-        """The folders with rows of some days, or of any, each with its number of days and those for which it counts."""
-        entry = self._entry(table)
-        wanted = [day for day in entry["latest"] if days is None or day == _UNDATED or _is_among(day, days)]
-        if not wanted:
-            return []
-        spans = {range(_earliest(entry, day), entry["latest"][day] + 1) for day in wanted}
-        paths = [f"{self.folder.path}/{_commit_name(version)}" for version in set().union(*spans)]
-        reader = self.spark.read.options(mode="FAILFAST", ignoreMissingFiles=False, ignoreCorruptFiles=False)
-        writes = reader.json(paths, _WRITES).select("version", F.inline(F.array(F.col("writes")[table])))
-        by_day = writes.selectExpr("version", "folder", "size(before) AS written", "explode(before) AS (day, previous)")
-        fresh_start = F.max(F.expr("IF(previous = 0, version, 0)")).over(Window.partitionBy("day"))
-        is_wanted = F.expr(f"day IN ({', '.join(map(repr, wanted))})")
-        live = by_day.where(is_wanted).withColumn("since", fresh_start).where("version >= since")
-        folders = live.groupBy("version", "folder", "written").agg(F.sort_array(F.collect_list("day")))
-        return [row[1:] for row in sorted(folders.collect())]
-
-    def _scan(self, table: str, folders: list[str]) -> DataFrame:
-        root = f"{self.folder.path}/{table}"
-        reader = self.spark.read.schema(self._schema(table)).option("basePath", root)
-        return reader.parquet(*(f"{root}/{folder}" for folder in folders)).drop("write", "meter_bucket")
-
-    def _read_record(self, version: int) -> dict:
-        return json.loads(self.folder.read_text(_commit_name(version)))
-
-    def _refuse_plain_table(self) -> None:
-        """A first commit into an ordinary Parquet table would hide the rows that are there."""
-        if self._record["version"] == 0 and (
-            self.folder.is_file() or any(name.endswith(".parquet") or "=" in name for name in self.folder.names())
-        ):
-            raise ValueError(f"{self.folder.path} holds data but is no store; convert it to a new store first")
+        """Folders with replaced or never committed files. They can be deleted while no job uses the store."""
+        return [f"{self.folder.path}/{top}/{name}" for top in (REPLACED, _STAGED) for name in self.folder.names(top)]
 
     def _latest_version(self) -> int:
-        """Versions have no gaps, so the last is found by bisection instead of listing all that a stream has left."""
-        beyond = 1
-        while self.folder.exists(_commit_name(beyond)):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, key=lambda version: not self.folder.exists(_commit_name(version)))
-
-    def _write(self, change: Change) -> tuple[str, list[str], list[dict]]:
-        """Write rows to a new folder. Returns its name, and the days and columns written."""
-        name = f"write=w{uuid.uuid4().hex}"
-        rows, partitioning = self._fitted_to_table(change), []
-        if change.by_day:
-            rows, partitioning = with_day(rows), ["day"]
-            if (buckets := self._buckets(change)) > 1:
-                rows, partitioning = rows.selectExpr("*", _meter_bucket(buckets)), ["day", "meter_bucket"]
+        names = [] if self.folder.is_file() else self.folder.names(_MARKERS)
+        return max((int(name.removesuffix(".json")) for name in names), default=0)
+
+    def _finish(self) -> None:
+        """No path that is moved ever comes back, so any number of jobs may make the moves, in any order."""
+        pending = f"{self._marker['staged']}/moves"
+        if self.folder.exists(pending):
+            with ThreadPoolExecutor(max_workers=8) as pool:
+                list(pool.map(lambda move: self.folder.move(*move), json.loads(self.folder.read_text(pending) or "[]")))
+            self.folder.move(pending, f"{pending}-made")
+
+    def _stage(self, change: Change, staged: str) -> tuple[set[str], list[str]]:
+        """Write a change's rows. Returns the files that they replace, and the files or whole folders that they add."""
+        table, rows = change.table, self._fitted_to_table(change)
+        if change.by:
             order = [column for column in ("meter_id", "ts") if column in rows.columns]
-            # Rebalancing gives a small day one file and shares a large one among many tasks.
-            rows = rows.hint("rebalance", *partitioning).sortWithinPartitions(*partitioning, *order)
-        rows.write.parquet(f"{self.folder.path}/{change.table}/{name}", partitionBy=partitioning, compression="zstd")
-        days = self._days_in(f"{change.table}/{name}", self._buckets(change)) if change.by_day else [_UNDATED]
-        return name, days, rows.drop("meter_bucket").schema.jsonValue()["fields"]
+            # Rebalancing gives a small partition one file and shares a large one among many tasks.
+            rows = rows.hint("rebalance", change.by).sortWithinPartitions(change.by, *order)
+        rows.write.parquet(f"{self.folder.path}/{staged}/{table}", partitionBy=change.by, compression="zstd")
+        replaced = set(change.retired)
+        if table in self and change.mode != "append":
+            days = [name.removeprefix("day=") for name in self.folder.names(f"{staged}/{table}")]
+            replaced.update(self.files(table, None if change.mode == "replace" else days))
+        return replaced, list(self._additions(staged, table))
+
+    def _additions(self, staged: str, path: str) -> Iterator[str]:
+        if not self.folder.exists(path):
+            yield path
+            return
+        for name in self.folder.names(f"{staged}/{path}"):
+            if not name.startswith("_"):
+                yield from self._additions(staged, f"{path}/{name}")
 
     def _fitted_to_table(self, change: Change) -> DataFrame:
         """The new rows with their measures in the table's precision. Other types or layouts are refused."""
+        rows = with_day(change.rows) if change.by == "day" else change.rows
+        if change.mode == "replace_days" and change.by != "day":
+            raise ValueError("Only a table that is partitioned by day can have days replaced")
         if change.table not in self or change.mode == "replace":
-            return change.rows
-        if change.by_day != self.is_by_day(change.table):
+            return rows
+        if change.by != self.partitioned_by(change.table):
             raise ValueError(f"Table {change.table!r} is stored with another layout")
         stored = {field.name: field.dataType.simpleString() for field in self._schema(change.table)}
-        differing = {name: {kind, stored[name]} for name, kind in change.rows.dtypes if stored.get(name, kind) != kind}
+        differing = {name: {kind, stored[name]} for name, kind in rows.dtypes if stored.get(name, kind) != kind}
         clashing = [name for name, kinds in differing.items() if kinds != {"float", "double"}]
         if clashing:
             raise TypeError(f"Columns {clashing} of {change.table!r} are stored with another type")
-        return change.rows.withColumns({name: F.expr(f"CAST({name} AS {stored[name]})") for name in differing})
+        return rows.withColumns({name: F.expr(f"CAST({name} AS {stored[name]})") for name in differing})
+
+    def _entry_after(self, change: Change) -> dict:
+        """A table's layout and columns after a change. A first commit must not hide data that is there."""
+        if change.table not in self and (
+            self.folder.is_file()
+            or any(name == change.table or name.endswith(".parquet") or "=" in name for name in self.folder.names())
+        ):
+            raise ValueError(f"{self.folder.path} holds data but is no store; convert it to a new store first")
+        known = self._entry(change.table)["columns"] if change.table in self and change.mode != "replace" else []
+        written = self._fitted_to_table(change).schema.jsonValue()["fields"]
+        return {"by": change.by, "columns": list({column["name"]: column for column in known + written}.values())}
 
     def _entry(self, table: str) -> dict:
         if table not in self:
             raise FileNotFoundError(f"{self.folder.path} holds no table {table!r}")
-        return self._record["tables"][table]
+        return self._marker["tables"][table]
 
     def _schema(self, table: str) -> StructType:
         return StructType.fromJson({"fields": self._entry(table)["columns"]})
 
-    def _buckets(self, change: Change) -> int:
-        if change.table in self and change.mode != "replace":
-            return self._entry(change.table)["buckets"]
-        return METER_BUCKETS.of(self.spark) if change.table == READINGS and change.by_day else 1
-
-    def _days_in(self, folder: str, buckets: int) -> list[str]:
-        days = [name.removeprefix("day=") for name in self.folder.names(folder) if name.startswith("day=")]
-        if buckets == 1:
-            return days
-        return [f"{day}/{bucket}" for day in days for bucket in self.folder.names(f"{folder}/day={day}")]
-
-
-def _meter_bucket(buckets: int) -> str:
-    return f"pmod(hash(meter_id), {buckets}) AS meter_bucket"
-
-
-def _date_of(day: str) -> str:
-    return day.partition("/")[0]
-
-
-def _is_among(day: str, days: Collection[str]) -> bool:
-    return day in days or _date_of(day) in days
-
-
-def _earliest(entry: dict, day: str) -> int:
-    """No commit before this one counts for the day. Where a record does not say, any may."""
-    return entry.get("earliest", {}).get(day, 1)
-
-
-def _commit_name(version: int) -> str:
-    return f"{_COMMITS}/{version:08d}.json"
+    def _folders(self, table: str, parts: Collection[str] | None) -> list[str]:
+        if not self.partitioned_by(table) or parts is None:
+            return [table]
+        return [f"{table}/{name}" for name in self.folder.names(table) if name.partition("=")[2] in parts]
 
+    def _files_below(self, folder: str) -> Iterator[tuple[str, int]]:
+        for entry in self.folder.entries(folder):
+            if not entry.is_file:
+                yield from self._files_below(f"{folder}/{entry.name}")
+            elif entry.name.endswith(".parquet"):
+                yield f"{folder}/{entry.name}", entry.size
 
-def _enter(record: dict, change: Change, buckets: int, folder: str, days: list[str], columns: list[dict]) -> None:
-    """Enter a finished write in the record of its commit."""
-    if change.table in record["writes"]:
-        raise ValueError(f"A commit can change table {change.table!r} only once")
-    entry = record["tables"].get(change.table)
-    if entry is None or change.mode == "replace":
-        entry = {"columns": [], "latest": {}}
-    replaced = {*days, *change.days} if change.mode == "replace_days" else set()
-    latest = {day: version for day, version in entry["latest"].items() if not _is_among(day, replaced)}
-    known = {column["name"] for column in entry["columns"]}
 
-    record["writes"][change.table] = {"folder": folder, "before": {day: latest.get(day, 0) for day in days}}
-    record["tables"][change.table] = {
-        "by_day": change.by_day,
-        "buckets": buckets,
-        "columns": entry["columns"] + [column for column in columns if column["name"] not in known],
-        "earliest": dict.fromkeys(days, record["version"]) | {day: _earliest(entry, day) for day in latest},
-        "latest": latest | dict.fromkeys(days, record["version"]),
-    }
+def _marker_name(version: int) -> str:
+    return f"{_MARKERS}/{version:08d}.json"

@@ -1,20 +1,26 @@
 """Reading feeds, starting the queries that follow them, and replaying stored tables through those queries."""
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from wattfleet.folders import Folder
+from wattfleet.functions.sql import exprs
+from wattfleet.functions.times import EPOCH
 from wattfleet.scaling.limits import REPLAY_ROWS
+from wattfleet.scaling.series import Series
+from wattfleet.scaling.skew import attach, crowded_groups
 from wattfleet.sources.store import Store
 from wattfleet.sources.tables import SCHEMAS, read_table
-from wattfleet.workspace import scratch_folder
+from wattfleet.workspace import materialize, scratch_folder
 
 # Starts a job on a feed; it also takes the keyword ``every``.
 StreamJob = Callable[..., StreamingQuery]
 
+_CHECKPOINT = "_checkpoint"
+
 
 def read_feed(
     spark: SparkSession, path: str, table: str, columns: Sequence[str] = (), files_per_batch: int | None = None
@@ -38,7 +44,7 @@ def update_store(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         store.refresh()
-        if batch_id > store.last_batch_id:
+        if batch_id > store.notes.get("batch_id", -1):
             apply(store, batch, batch_id)
         else:
             # Stateful steps save their state only if the batch is computed.
@@ -46,7 +52,14 @@ def update_store(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = feed.writeStream.foreachBatch(on_batch).trigger(**trigger)
-    return writer.start(checkpointLocation=f"{store_path}/_checkpoint")
+    return writer.start(checkpointLocation=f"{store_path}/{_CHECKPOINT}")
+
+
+def has_open_batch(spark: SparkSession, store_path: str) -> bool:
+    """Whether a store's stream was stopped in the middle of a micro-batch, which it will deliver again."""
+    checkpoint = Folder(spark, f"{store_path}/{_CHECKPOINT}")
+    begun = [int(name) for name in checkpoint.names("offsets") if name.isdigit()]
+    return bool(begun) and not checkpoint.exists(f"commits/{max(begun)}")
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, job: StreamJob, columns: Sequence[str] = ()) -> None:
@@ -59,17 +72,14 @@ def replay_in_order(spark: SparkSession, data_dir: str, table: str, job: StreamJ
     """Run a job that keeps state per meter over a stored table, in the order of ``seq``.
 
     Such a job sees one meter's share of a micro-batch in one task. If some meter has too many rows for that, the
-    table is delivered to one running query in as many consecutive parts as that meter needs.
+    table is delivered to one running query in parts, as ``with_deliveries`` cuts it.
     """
-    rows = read_table(spark, data_dir, table)
-    busiest = rows.groupBy("meter_id").count().selectExpr("max(count)").first()[0] or 0
-    n_parts, files_per_part = math.ceil(busiest / REPLAY_ROWS.of(spark)), spark.sparkContext.defaultParallelism
-    if n_parts <= 1:
+    rows = with_deliveries(read_table(spark, data_dir, table), REPLAY_ROWS.of(spark))
+    if rows is None:
         replay(spark, data_dir, table, job)
         return
     with scratch_folder(spark) as scratch:
-        ranges = rows.repartitionByRange(n_parts * files_per_part, "seq")
-        parts = ranges.selectExpr("*", f"lpad(spark_partition_id() DIV {files_per_part}, 9, '0') AS part")
+        parts = rows.selectExpr("* EXCEPT (delivery)", "lpad(delivery, 9, '0') AS part").hint("rebalance", "part")
         parts.write.partitionBy("part").parquet(f"{scratch.path}/waiting")
         scratch.create("arrived")
         query = job(read_feed(spark, f"{scratch.path}/arrived", table), every="0 seconds")
@@ -82,3 +92,25 @@ def replay_in_order(spark: SparkSession, data_dir: str, table: str, job: StreamJ
             query.processAllAvailable()
         finally:
             query.stop()
+
+
+def with_deliveries(captures: DataFrame, limit: int) -> DataFrame | None:
+    """Add the number of a ``delivery`` that holds at most ``limit`` rows of any meter; ``None`` if one would do.
+
+    Only the order within a meter matters, so each busy meter is cut at its own ranks in ``seq``, be its captures
+    spread out or one burst. All other meters come first. The copies of a capture stay together, even beyond the limit.
+    """
+    busy = crowded_groups(captures, ["meter_id"], limit)
+    if busy is None:
+        return None
+    counted = materialize(attach(captures, busy, ["meter_id"], "semi").groupBy("meter_id", "seq").count())
+    per_delivery = max(limit // counted.selectExpr("max(count)").first()[0], 1)
+    cuts = (
+        Series.split(counted.selectExpr("meter_id", "seq", f"{EPOCH} AS ts"))
+        .numbered("rank")
+        .where(f"rank > 0 AND rank % {per_delivery} = 0")
+        .groupBy("meter_id")
+        .agg(*exprs("collect_list(seq) AS _cuts"))
+    )
+    delivery = "size(filter(nvl(_cuts, array()), cut -> cut <= seq)) AS delivery"
+    return attach(captures, cuts, ["meter_id"], "left").selectExpr(*captures.columns, delivery)

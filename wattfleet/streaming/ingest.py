@@ -1,49 +1,16 @@
 """The daily ingest as a stream that watches the download folder."""
 
-from datetime import date
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattfleet.catalog import Catalog
-from wattfleet.jobs.ingest import load_logs, new_logs, read_ledger
-from wattfleet.scaling.skew import attach
-from wattfleet.sources.downloads import BASENAME, LogFolder
+from wattfleet.jobs.ingest import load_logs, new_logs
+from wattfleet.sources import ledger
+from wattfleet.sources.downloads import LogFolder
+from wattfleet.sources.landings import read_landings
 from wattfleet.sources.store import Store
-from wattfleet.streaming.feeds import update_store
-from wattfleet.workspace import cached
-
-
-class LogWatcher:
-    """Loads what has landed in a folder since its last look, without comparing the older files again.
-
-    It remembers one checksum of file paths for each day on which files have landed. Only the days whose checksum has
-    changed can hold a new log, whatever time that log bears. The ledger still decides, so a watcher that starts anew
-    loads nothing twice.
-    """
-
-    def __init__(self, pattern: str, catalog: Catalog, arrivals: DataFrame | None = None):
-        self._pattern, self._catalog, self._arrivals = pattern, catalog, arrivals
-        self._settled: dict[date, Decimal] = {}
-
-    def load_new(self, store: Store) -> None:
-        """An unchanged folder costs only its listing. The ledger is searched only for the names of changed days."""
-        folder = LogFolder(store.spark, self._pattern)
-        day, checksum = F.to_date("landed_at"), F.sum(F.xxhash64("file_path").cast("decimal(38, 0)"))
-        with cached(folder.listing()) as listing:
-            checksums = dict(listing.groupBy(day).agg(checksum).collect())
-            if changed := [landed for landed, paths in checksums.items() if self._settled.get(landed) != paths]:
-                load_logs(store, folder, self._unrecorded(listing.where(day.isin(changed)), store), self._catalog)
-        self._settled = checksums
-
-    def _unrecorded(self, files: DataFrame, store: Store) -> DataFrame:
-        recorded = attach(read_ledger(store), files.selectExpr(f"{BASENAME} AS basename"), ["basename"], "semi")
-        if self._arrivals is not None:
-            known = files.join(self._arrivals.selectExpr("file_path", "landed_at AS _known"), "file_path", "left")
-            files = known.selectExpr("file_path", "coalesce(_known, landed_at) AS landed_at")
-        return new_logs(files, recorded, first_by=["landed_at", "file_path"])
+from wattfleet.streaming.feeds import has_open_batch, update_store
+from wattfleet.workspace import materialize
 
 
 def watch_logs(
@@ -57,11 +24,21 @@ def watch_logs(
     """Load each log name once, from the first file to arrive under it.
 
     Which file came first goes by modification time, or by ``arrivals``, a table of ``file_path`` and ``landed_at``
-    for folders that have lost those times, such as a restored one.
-
-    Spark's file source cannot watch a download folder: it never sees some logs, and it remembers every path in the
-    memory of one process. So the stream supplies only the beat, on which a ``LogWatcher`` takes a look.
+    for folders that have lost those times, such as a restored one. The stream only proposes logs. The ledger decides,
+    so nothing is loaded twice if a micro-batch is delivered again or the checkpoint is lost.
     """
-    watcher = LogWatcher(pattern, catalog, arrivals)
-    beats = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-    return update_store(beats, store_path, lambda store, _beat, _batch_id: watcher.load_new(store), every)
+    folder = LogFolder(spark, pattern)
+
+    def load_batch(store: Store, batch: DataFrame, _batch_id: int) -> None:
+        files = materialize(batch)
+        recorded = ledger.entries_for(store, files)
+        if arrivals is not None:
+            known = files.join(arrivals.selectExpr("file_path", "landed_at AS _known"), "file_path", "left")
+            files = known.selectExpr("file_path", "coalesce(_known, landed_at) AS landed_at")
+        load_logs(store, folder, new_logs(files, recorded, first_by=["landed_at", "file_path"]), catalog)
+
+    landings = read_landings(folder)
+    # With a source that is written in Python, a run that only catches up is a single micro-batch, be it an old one.
+    if not every and has_open_batch(spark, store_path):
+        update_store(landings, store_path, load_batch, None).awaitTermination()
+    return update_store(landings, store_path, load_batch, every)

@@ -22,7 +22,7 @@ def keep_inventory(reads: DataFrame, output: str, every: str | None = None) -> S
     def upsert(store: Store, batch: DataFrame, batch_id: int) -> None:
         heard = latest_per_meter(device_info(batch).selectExpr("*", "ts AS first_seen"))
         rejects = set_aside(store, rejected_captures("device_blocks", batch))
-        store.commit(Change(INVENTORY, heard, by_day=False), rejects, batch_id=batch_id)
+        store.commit(Change(INVENTORY, heard, by=None), rejects, batch_id=batch_id)
 
     return update_store(reads, output, upsert, every)
 

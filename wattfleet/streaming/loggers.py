@@ -1,8 +1,8 @@
 """The logger: captured polls become log lines, continuously.
 
 Its output is a store with the table ``lines`` and, under ``logs/``, one folder of text files per micro-batch.
-Polls may be late or repeated without limit, so no watermark could ever let Spark's state forget them. They are
-recognised in the written table instead, of which only the days of a micro-batch are read.
+Polls may be late or repeated without limit, so no watermark could ever let Spark's state forget them. Instead each
+commit notes the highest ``seq`` so far. A poll above it is new, and only the others are looked up in the tables.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,8 @@ from wattfleet.scaling.skew import spread
 from wattfleet.sources.exports import LogStyle, write_text_files
 from wattfleet.sources.registers import snapshots, sound_blocks
 from wattfleet.sources.rejects import failed_polls, rejected_captures, set_aside
-from wattfleet.sources.store import Change, Store, days_of
+from wattfleet.sources.repeats import Lookback, not_yet_in
+from wattfleet.sources.store import Change, Store
 from wattfleet.sources.xml_polls import distinct_polls
 from wattfleet.streaming.feeds import update_store
 from wattfleet.workspace import cached
@@ -38,9 +39,10 @@ def log_xml_polls(
     measures, layout = catalog.resolve(names), LogStyle.named(style)
 
     def log_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
-        with cached(distinct_polls(store.not_yet_in(LINES, spread(batch, "seq"), IDENTITY), measures)) as parsed:
-            rejects = set_aside(store, failed_polls(parsed))
-            _log(store, parsed.where("reason IS NULL"), measures, layout, batch_id, rejects)
+        lookback = Lookback.for_late(store, batch)
+        with cached(distinct_polls(lookback.not_yet_in(LINES, spread(batch, "seq"), IDENTITY), measures)) as parsed:
+            rejects = set_aside(store, failed_polls(parsed), lookback)
+            _log(lookback, parsed.where("reason IS NULL"), measures, layout, batch_id, rejects)
 
     return update_store(polls, output, log_batch, every)
 
@@ -60,36 +62,35 @@ def log_register_polls(
     measures, layout = catalog.resolve(names), LogStyle.named(style)
 
     def log_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
-        rejects = set_aside(store, rejected_captures("register_blocks", batch))
-        at_hand = arrived = store.not_yet_in(LINES, sound_blocks(batch), IDENTITY)
-        days = days_of(batch).intersection(store.days(WAITING_BLOCKS)) if WAITING_BLOCKS in store else set()
-        if days:
-            earlier = store.read(WAITING_BLOCKS, days).drop("day")
+        lookback = Lookback.for_late(store, batch)
+        rejects = set_aside(store, rejected_captures("register_blocks", batch), lookback)
+        at_hand = arrived = lookback.not_yet_in(LINES, sound_blocks(batch), IDENTITY)
+        if (earlier := lookback.stored(WAITING_BLOCKS)) is not None:
             at_hand = arrived.unionByName(earlier.join(arrived, IDENTITY, "left_semi"))
         with cached(snapshots(at_hand, measures).where("n_covered > 0")) as polls:
             is_complete = f"n_covered = {len(measures)}"
             waiting = Change(WAITING_BLOCKS, arrived.join(polls.where(f"NOT {is_complete}"), IDENTITY, "left_semi"))
-            _log(store, polls.where(is_complete), measures, layout, batch_id, rejects, waiting)
-        if days:
-            _retire_blocks(store, days)
+            _log(lookback, polls.where(is_complete), measures, layout, batch_id, rejects, waiting)
+        if earlier is not None and store.files(WAITING_BLOCKS, lookback.days):
+            _retire_blocks(store, lookback.days)
 
     return update_store(blocks, output, log_batch, every)
 
 
-def _retire_blocks(store: Store, days: set[str]) -> None:
+def _retire_blocks(store: Store, days: Sequence[str]) -> None:
     """Drop the waiting blocks of logged polls once they are half of all, so that no more is rewritten than dropped."""
     blocks = store.read(WAITING_BLOCKS, days)
-    with cached(store.not_yet_in(LINES, blocks, IDENTITY)) as still_waiting:
+    with cached(not_yet_in(store, LINES, blocks, IDENTITY)) as still_waiting:
         if 2 * still_waiting.count() <= blocks.count():
-            store.commit(Change(WAITING_BLOCKS, still_waiting, "replace_days", days=days))
+            store.commit(Change(WAITING_BLOCKS, still_waiting, retired=store.files(WAITING_BLOCKS, days)))
 
 
 def _log(
-    store: Store, polls: DataFrame, measures: Sequence[Measure], layout: LogStyle, batch_id: int, *others: Change
+    lookback: Lookback, polls: DataFrame, measures: Sequence[Measure], layout: LogStyle, batch_id: int, *others: Change
 ) -> None:
     """Publish a micro-batch's text files, unless an earlier attempt did, then commit its tables."""
-    files = f"{LOG_FILES}/batch-{batch_id:08d}"
+    store, files = lookback.store, f"{LOG_FILES}/batch-{batch_id:08d}"
     with cached(polls.selectExpr(*IDENTITY, f"{layout.line('values')} AS line")) as lines:
         if not store.folder.exists(files):
             write_text_files(lines, f"{store.folder.path}/{files}", layout.suffix, layout.header(measures))
-        store.commit(Change(LINES, lines), *others, batch_id=batch_id)
+        store.commit(Change(LINES, lines), *others, batch_id=batch_id, **lookback.notes)
