@@ -1,234 +1,155 @@
 """The SimHash index of a block of benchmark items, and the search of a task's texts in it."""
 
-import itertools
 import math
-from collections import Counter
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from wattfleet.llm.batches import Words, is_letter, ranges, scrambled, utf8_bytes
+from wattfleet.llm.batches import ranges
+from wattfleet.llm.shingles import SLOT_BITS, Screen, Shingles, Weights, Windows
 
-_WIDE_PUNCTUATION = r"[^\x00-\x7f\p{L}\p{N}\p{M}]"
-_ODD_MULTIPLIER = 0x9E3779B97F4A7C15
-_FILTER_BITS = 24
+_BLOCKS, _BLOCK_BITS = 4, 16
 
-# Most window starts that are fingerprinted at once.
-_STARTS_AT_ONCE = 4096
+# Most entries that the tables of an index hold beyond one per block and item, and most probes that are made at once.
+_MOST_ENTRIES = 1 << 21
 
 
 @dataclass(frozen=True)
 class LeakRule:
     """A window leaks an item if its fingerprint is within ``radius`` bits and its similarity is high enough.
 
-    Windows of similarity 0.8 differ in about 10 of 64 bits, and fewer than 1 in 10,000 in over 23. Those are
-    missed; a radius of 64 leaves the verdict to the similarity alone.
+    A word that is changed, added or removed spoils two shingles of two words. That leaves an item of 13 words similar
+    enough, and changes about 9 bits of the fingerprint of one of 20 words, and 7 bits at 40 words.
     """
 
-    shingle_words: int = 5
-    radius: int = 23
-    min_similarity: float = 0.8
+    shingle_words: int = 2
+    radius: int = 15
+    min_similarity: float = 0.7
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 <= self.radius <= 64 or not 0 < self.min_similarity <= 1:
             raise ValueError(f"Out of range: {self}")
 
-
-class Shingles:
-    """The word shingles of several texts. Words are runs of letters and digits, in lower case."""
-
-    def __init__(self, texts: pa.Array, width: int):
-        data, offsets = utf8_bytes(pc.utf8_lower(pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " ")))
-        self._words = Words(data, offsets, is_letter(data) | (data >= 0x80) | ((data >= 0x30) & (data <= 0x39)))
-        self._width = width
-        self.counts = np.maximum(np.diff(self._words.firsts) - width + 1, 0)
-        self.bounds = np.concatenate([[0], np.cumsum(self.counts)])
-        self._first_words = ranges(self._words.firsts[:-1], self.counts)
-
-        word_hashes = _word_hashes(self._words)
-        self.hashes = np.zeros(len(self._first_words), np.uint64)
-        for step in range(width):
-            self.hashes = self.hashes * _ODD_MULTIPLIER + word_hashes[self._first_words + step]
-        self.hashes = scrambled(self.hashes)
-
-    def text_of(self, positions: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.bounds, positions, "right") - 1
-
-    def weighted(self, start: int, weights: np.ndarray) -> Counter:
-        """The shingles from ``start`` on, spelled out, each with the sum of its occurrences' ``weights``."""
-        first = self._first_words[start]
-        words = self._words.between(first, first + len(weights) + self._width - 1)
-        bag = Counter()
-        for position, weight in enumerate(weights.tolist()):
-            bag[tuple(words[position : position + self._width])] += weight
-        return bag
+    def needed_overlap(self, item_weight: int) -> int:
+        """A window and an item together weigh at least as much as the item, so no smaller overlap can do."""
+        return math.floor(self.min_similarity * item_weight) or 1
 
 
 class HammingBlocks:
-    """Multi-index hashing (Norouzi et al., 2012), with one table for each of a fingerprint's eight bytes.
+    """Multi-index hashing (Norouzi et al., 2012), with a table for each quarter of a fingerprint and each group.
 
-    Fingerprints within ``radius`` bits differ by at most ``radius // 8`` in some byte. Probing each table that far
-    therefore finds every one of them.
+    Fingerprints within ``radius`` bits differ by at most ``radius // 4`` in some quarter, so looking that far in each
+    table finds them all; at 15 bits that touches about 4% of a group. As far as room allows, the tables hold their
+    codes with the low bits of a quarter flipped in every way, so that a query need flip only the others.
     """
 
-    def __init__(self, codes: np.ndarray, radius: int):
+    def __init__(self, codes: np.ndarray, groups: np.ndarray, radius: int):
         self._codes, self._radius = codes, radius
-        self._flips = np.flatnonzero(np.bitwise_count(np.arange(256)) <= radius // 8)
-        keys = self._keys(codes).ravel()
-        self._entries = np.argsort(keys) // 8
-        self._starts = np.searchsorted(np.sort(keys), np.arange(8 * 256 + 1)).astype(np.int32)
-
-    def near(self, queries: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The positions of each query and each code within the radius of it, and their distance."""
-        step = max(1, (1 << 20) // len(self._codes))
+        flips = np.flatnonzero(np.bitwise_count(np.arange(1 << _BLOCK_BITS)) <= radius // _BLOCKS)
+        entries = np.searchsorted(flips, 2 << np.arange(_BLOCK_BITS)) * _BLOCKS * len(codes)
+        low = 1 << np.count_nonzero(entries <= _MOST_ENTRIES)
+        stored, self._flips = flips[flips < low], flips[flips % low == 0]
+
+        # The entries of one value are in order of the number of bits that were flipped to reach it.
+        keys = (_block_keys(codes, groups, stored) + np.bitwise_count(stored)).ravel()
+        order = np.argsort(keys)
+        self._keys, self._entries = keys[order], (order // (_BLOCKS * len(stored))).astype(np.int32)
+
+    def touched(self, queries: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of a query and of a code, for every entry that the probes reach."""
+        probes = _block_keys(queries, groups, self._flips)
+        spare = self._radius // _BLOCKS - np.bitwise_count(self._flips)
+        firsts = np.searchsorted(self._keys, probes).ravel()
+        counts = np.searchsorted(self._keys, probes + spare, "right").ravel() - firsts
+        asking = np.repeat(np.arange(len(firsts)) // (_BLOCKS * len(self._flips)), counts)
+        return asking, self._entries[ranges(firsts, counts)]
+
+    def near(self, queries: np.ndarray, groups: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The positions of each query and each code of its group within the radius, and their distance."""
+        step = max(_MOST_ENTRIES // (_BLOCKS * len(self._flips) + len(self._codes)), 1)
         for first in range(0, len(queries), step):
-            probes = (self._keys(queries[first : first + step])[:, :, None] ^ self._flips).ravel()
-            counts = self._starts[probes + 1] - self._starts[probes]
-            found = np.flatnonzero(counts)
-            asking = first + np.repeat(found // (8 * len(self._flips)), counts[found])
-            codes = self._entries[ranges(self._starts[probes[found]], counts[found])]
-            distances = np.bitwise_count(queries[asking] ^ self._codes[codes])
-            near = distances <= self._radius
-            yield from set(zip(asking[near].tolist(), codes[near].tolist(), distances[near].tolist()))
-
-    @staticmethod
-    def _keys(codes: np.ndarray) -> np.ndarray:
-        return codes.view(np.uint8).reshape(-1, 8) + 256 * np.arange(8)
-
-
-class Weights:
-    """The weights of shingles. ``shared`` has the ``hash`` of those that several items have, and their ``holders``."""
-
-    def __init__(self, shared: pa.Table):
-        self._hashes, firsts = np.unique(shared["hash"].to_numpy().view(np.uint64), return_index=True)
-        self._weights = shingle_weight(shared["holders"].to_numpy()[firsts])
-
-    def of(self, hashes: np.ndarray) -> np.ndarray:
-        if len(self._hashes) == 0:
-            return np.full(len(hashes), shingle_weight(1))
-        places = np.searchsorted(self._hashes, hashes) % len(self._hashes)
-        return np.where(self._hashes[places] == hashes, self._weights[places], shingle_weight(1))
+            asking, codes = self.touched(queries[first : first + step], groups[first : first + step])
+            distances = np.bitwise_count(queries[first + asking] ^ self._codes[codes])
+            pairs = (column[distances <= self._radius].tolist() for column in (first + asking, codes, distances))
+            yield from set(zip(*pairs, strict=True))
 
 
 class BenchmarkIndex:
-    """Benchmark items by size, each size with its own Hamming blocks. ``weights`` must cover the items' shingles."""
+    """Benchmark items, in Hamming blocks by their size. ``weights`` must cover the items' shingles."""
 
     def __init__(self, item_ids: list[int | None], texts: pa.Array, weights: Weights, rule: LeakRule):
         self._item_ids, self._weights, self._rule = item_ids, weights, rule
-        self._items = items = Shingles(texts, rule.shingle_words)
-        self._item_weights = weights.of(items.hashes)
-
-        # By the first bits of its hash, the most that a shingle can add to an overlap with one of these items.
-        self._most_weight = np.zeros(1 << _FILTER_BITS, np.int8)
-        np.maximum.at(self._most_weight, items.hashes >> (64 - _FILTER_BITS), self._item_weights.astype(np.int8))
-
-        # For each size, ``_needed`` is the least overlap that can reach the similarity with an item of that size.
-        self._by_size, self._needed = {}, {}
-        for size in np.unique(items.counts[items.counts > 0]).tolist():
-            members = np.flatnonzero(items.counts == size)
-            spans = [slice(start, start + size) for start in items.bounds[members]]
-            totals = [_votes(items.hashes[span], weights).sum(axis=0) for span in spans]
-            self._by_size[size] = members, HammingBlocks(_signs(np.array(totals)), rule.radius)
-            lightest = min(self._item_weights[span].sum() for span in spans)
-            self._needed[size] = math.floor(rule.min_similarity * lightest) or 1
-
-    def suspect_shingles(self, texts: pa.Array) -> pa.Array:
-        """For each text, the hashes whose weights ``leaks`` depends on. A text without any leaks nothing."""
-        shingles = Shingles(texts, self._rule.shingle_words)
-        opened = np.zeros(len(shingles.hashes) + 1, np.int64)
-        for _, starts, ends in itertools.chain.from_iterable(self._windows(shingles)):
-            opened[starts] += 1
-            opened[ends] -= 1
-        inside = np.flatnonzero(np.cumsum(opened))
-        bounds = np.searchsorted(inside, shingles.bounds).astype(np.int32)
-        return pa.ListArray.from_arrays(bounds, shingles.hashes[inside].view(np.int64))
+        self._items = items = Shingles(texts, rule.shingle_words, pad=True)
+        self._members, self._item_weights = np.flatnonzero(items.counts), weights.of(items.hashes)
+
+        totals, needed = np.zeros((len(self._members), 64), np.int64), {}
+        for place, item in enumerate(self._members):
+            span, shape = slice(*items.bounds[item : item + 2]), (items.widths[item], items.counts[item])
+            totals[place] = _votes(items.hashes[span], weights).sum(axis=0)
+            overlap = rule.needed_overlap(self._item_weights[span].sum())
+            needed[shape] = min(needed.get(shape, overlap), overlap)
+        self._blocks = HammingBlocks(_signs(totals), items.counts[self._members], rule.radius)
+        self._screen = Screen(items.hashes >> (64 - SLOT_BITS), self._item_weights, needed)
 
     def leaks(self, texts: pa.Array, weights: Weights | None = None) -> list[list[dict]]:
         """For each text, the items that it leaks, each with its most similar window.
 
-        If these items are only a part of the benchmark, give the ``weights`` of the texts' ``suspect_shingles``.
+        If these items are only a part of the benchmark, give the ``weights`` of the texts' suspect shingles.
         """
-        shingles, weights = Shingles(texts, self._rule.shingle_words), weights or self._weights
+        weights, candidates = weights or self._weights, defaultdict(list)
+        for windows in self._screen.windows(texts):
+            owners = windows.shingles.text_of(windows.starts)
+            for window, member, distance in self._blocks.near(_fingerprints(windows, weights), windows.sizes):
+                span = int(windows.starts[window]), int(windows.ends[window]), distance
+                candidates[windows.shingles, owners[window], self._members[member]].append(span)
+
+        verified = []
+        for (shingles, text, item), spans in candidates.items():
+            similarity, distance, start = min(self._verified(shingles, weights, item, sorted(spans)))
+            verified.append((similarity, distance, start - int(shingles.bounds[text]), text, item))
         best = [{} for _ in range(len(texts))]
-        for distance, start, item in sorted(self._candidates(shingles, weights)):
-            text = shingles.text_of(start)
-            item_id = self._item_ids[item]
-            so_far = best[text].get(item_id, {"similarity": 0})["similarity"]
-            similarity = self._similarity(shingles, weights, start, item) if so_far < 1 else 0
-            if similarity > so_far and similarity >= self._rule.min_similarity:
-                best[text][item_id] = {
-                    "item_id": item_id,
-                    "first_word": start - int(shingles.bounds[text]),
-                    "distance": distance,
-                    "similarity": similarity,
-                }
-        return [list(found.values()) for found in best]
-
-    def _windows(self, shingles: Shingles) -> Iterator[list[tuple[int, np.ndarray, np.ndarray]]]:
-        """Stretch by stretch, the sizes of items with the starts and ends of the windows that might match them.
-
-        A window's overlap with an item is at most the weight of its known shingles, and their union weighs at least
-        as much as the item. Where that ratio is too low the window fails whatever its other shingles weigh.
+        for similarity, distance, first_word, text, item in sorted(verified):
+            if -similarity >= self._rule.min_similarity:
+                leak = {"first_word": first_word, "distance": distance, "similarity": -similarity}
+                best[text].setdefault(self._item_ids[item], leak)
+        return [[{"item_id": item_id, **leak} for item_id, leak in found.items()] for found in best]
+
+    def _verified(self, shingles: Shingles, weights: Weights, item: int, spans: list[tuple]) -> Iterator[tuple]:
+        """Minus the weighted Jaccard similarity of an item to each of a text's windows, their distance and start.
+
+        Shingles are compared as words, not as hashes. The window slides, so the cost is that of the text it covers.
         """
-        known = self._most_weight[shingles.hashes >> (64 - _FILTER_BITS)]
-        known_before = np.concatenate([[0], np.cumsum(known)])
-        longest, heaviest = max(self._by_size, default=0), int(shingle_weight(1))
-        leads = [size - math.ceil(needed / heaviest) + 1 for size, needed in self._needed.items()]
-        lead = min(max(leads, default=0), len(known))
-        known_soon = np.concatenate([known_before[lead:-1], np.full(lead, known_before[-1])]) > known_before[:-1]
-        sizes = sorted(self._needed, key=self._needed.get)
-
-        for stretch in _stretches(np.flatnonzero(known_soon), longest):
-            texts = shingles.text_of(stretch)
-            room, opens_text = shingles.bounds[texts + 1] - stretch, shingles.bounds[texts] == stretch
-            most_known = known_before[min(stretch[-1] + longest, len(known))] - known_before[stretch[0]]
-            windows = []
-            for size in itertools.takewhile(lambda size: self._needed[size] <= most_known, sizes):
-                fits = (room >= size) | opens_text
-                starts = stretch[fits]
-                ends = starts + np.minimum(room[fits], size)
-                enough = known_before[ends] - known_before[starts] >= self._needed[size]
-                if enough.any():
-                    windows.append((size, starts[enough], ends[enough]))
-            if windows:
-                yield windows
-
-    def _candidates(self, shingles: Shingles, weights: Weights) -> Iterator[tuple[int, int, int]]:
-        """Bit distance, start and item of the windows whose fingerprint is within the radius of an item's."""
-        for windows in self._windows(shingles):
-            first, stop = min(starts[0] for _, starts, _ in windows), max(ends[-1] for _, _, ends in windows)
-            hashes = shingles.hashes[first:stop]
-            sums = np.vstack([np.zeros(64, np.int64), np.cumsum(_votes(hashes, weights), axis=0)])
-            for size, starts, ends in windows:
-                members, blocks = self._by_size[size]
-                near = list(blocks.near(_signs(sums[ends - first] - sums[starts - first])))
-                possible = self._overlapping(members[list({member for _, member, _ in near})], size, hashes)
-                for window, member, distance in near:
-                    if members[member] in possible:
-                        yield distance, int(starts[window]), int(members[member])
-
-    def _overlapping(self, items: np.ndarray, size: int, hashes: np.ndarray) -> set[int]:
-        """The items with enough of their weight among ``hashes`` to reach the similarity. Others are near by chance."""
-        places = self._items.bounds[items][:, None] + np.arange(size)
-        weights = self._item_weights[places]
-        overlaps = (weights * np.isin(self._items.hashes[places], hashes)).sum(axis=1)
-        return set(items[overlaps / weights.sum(axis=1) >= self._rule.min_similarity].tolist())
-
-    def _similarity(self, shingles: Shingles, weights: Weights, start: int, item: int) -> float:
-        """The weighted Jaccard similarity of a window and an item, on their shingles as words and not as hashes."""
-        first, size = self._items.bounds[item], self._items.counts[item]
-        wanted = self._items.weighted(first, self._item_weights[first : first + size])
-        end = min(start + size, shingles.bounds[shingles.text_of(start) + 1])
-        window = shingles.weighted(start, weights.of(shingles.hashes[start:end]))
-        return (window & wanted).total() / (window | wanted).total()
-
-
-def shingle_weight(holders: np.ndarray | int) -> np.ndarray:
-    """A whole number that falls with the logarithm of the number of items that have a shingle."""
-    return np.ceil(64 / (1 + np.log2(holders))).astype(np.int16)
+        first, stop = self._items.bounds[item : item + 2]
+        lacking, inside = Counter(self._items.spelled(first, stop)), deque()
+        overlap, total, reached = 0, int(self._item_weights[first:stop].sum()), 0
+        for start, end, distance in spans:
+            while len(inside) > max(reached - start, 0):
+                shingle, weight = inside.popleft()
+                lacking[shingle] += 1
+                overlap, total = overlap - weight * (lacking[shingle] > 0), total - weight
+            new, reached = max(start, reached), end
+            for shingle, weight in zip(shingles.spelled(new, end), weights.of(shingles.hashes[new:end]).tolist()):
+                overlap, total = overlap + weight * (lacking[shingle] > 0), total + weight
+                lacking[shingle] -= 1
+                inside.append((shingle, weight))
+            yield -overlap / (total - overlap), distance, start
+
+
+def _block_keys(codes: np.ndarray, groups: np.ndarray, flips: np.ndarray) -> np.ndarray:
+    tables = _BLOCKS * groups[:, None] + np.arange(_BLOCKS)
+    values = tables << _BLOCK_BITS | codes.view(np.uint16).reshape(-1, _BLOCKS)
+    return (values[:, :, None] ^ flips) * (_BLOCK_BITS + 1)
+
+
+def _fingerprints(windows: Windows, weights: Weights) -> np.ndarray:
+    places = windows.covered()
+    votes = _votes(windows.shingles.hashes[places], weights)
+    sums = np.cumulative_sum(votes, axis=0, dtype=np.int32, include_initial=True)
+    firsts = np.searchsorted(places, windows.starts)
+    return _signs(sums[firsts + windows.ends - windows.starts] - sums[firsts])
 
 
 def _votes(hashes: np.ndarray, weights: Weights) -> np.ndarray:
@@ -239,16 +160,3 @@ def _votes(hashes: np.ndarray, weights: Weights) -> np.ndarray:
 
 def _signs(totals: np.ndarray) -> np.ndarray:
     return np.packbits(totals > 0, axis=1, bitorder="little").view("<u8").ravel()
-
-
-def _stretches(starts: np.ndarray, gap: int) -> Iterator[np.ndarray]:
-    """Sorted positions in groups of bounded size, cut wherever two lie over ``gap`` apart."""
-    for run in np.split(starts, np.flatnonzero(np.diff(starts) > gap) + 1):
-        yield from (run[first : first + _STARTS_AT_ONCE] for first in range(0, len(run), _STARTS_AT_ONCE))
-
-
-def _word_hashes(words: Words) -> np.ndarray:
-    """A hash of each word: its bytes, each times a random number for its place in the word, summed."""
-    lengths = np.diff(words.starts)
-    factors = scrambled(np.arange(1, lengths.max(initial=0) + 1, dtype=np.uint64))
-    return scrambled(np.add.reduceat(factors[ranges(0, lengths)] * words.data, words.starts[:-1]))

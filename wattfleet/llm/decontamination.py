@@ -4,10 +4,13 @@ Every window of a document that is as long as some item is a suspect. Its SimHas
 which return all items of that size within a radius, and each such candidate is verified by its exact weighted
 similarity. A shingle weighs less the more items have it, so that a prompt shared by many items counts for little.
 A document that is shorter than an item is compared with it as a whole, as its only window.
-The benchmark travels to the documents. Only if it takes several blocks are the suspects among them shuffled.
+
+The benchmark travels to the documents. If it takes several blocks, one pass with a screen of fixed size picks out the
+texts that may hold any item, and the blocks are searched only in those.
 """
 
 import functools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from wattfleet.llm.batches import slices
-from wattfleet.llm.benchmark_index import BenchmarkIndex, LeakRule, Shingles, Weights
+from wattfleet.llm.benchmark_index import BenchmarkIndex, LeakRule
 from wattfleet.llm.columns import packed, unpacked, whole_text
 from wattfleet.llm.models import broadcast_model
+from wattfleet.llm.shingles import SLOT_BITS, Screen, Shingles, Weights, shingle_weight
 from wattfleet.scaling.skew import attach
 from wattfleet.workspace import materialize
 
@@ -36,11 +40,12 @@ def find_leaks(
     """Add ``leaks``: the items of ``benchmark`` (``item_id``, ``text``) that each ``text`` holds, in order of id.
 
     Each has its best window's ``first_word`` (from 0), bit ``distance`` and ``similarity``. Case, spacing and
-    punctuation do not matter. A benchmark of over ``block_bytes`` is broadcast in blocks of about that size, with one
-    pass over the documents for each and the same result.
+    punctuation do not matter. A benchmark of over ``block_bytes`` is broadcast in blocks of about that size, with the
+    same result; the documents are then read twice, however many blocks there are.
 
-    Null, empty and clean texts have an empty list, and so have all texts if the benchmark is empty. An item that is
-    null or shorter than a shingle cannot be told from chance, and matches nothing. Repeated items count once.
+    Null, empty and clean texts have an empty list, and so have all texts if the benchmark is empty. Texts of any
+    length are searched whole, repeated rows are each returned, and an empty table gives no rows. An item that is
+    shorter than a shingle is one shingle, and one without words matches nothing. Repeated items count once.
     """
     return unpacked(_with_leaks(docs, benchmark, rule, block_bytes), "leaks")
 
@@ -55,17 +60,14 @@ def decontaminate(
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, block_bytes: int) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("long"), whole_text("text").alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    held = _held_shingles(items, rule).groupBy("hash").agg(F.count("*").alias("holders"))
-    shared, blocks = held.where("holders > 1"), -(-size // block_bytes)
-    if blocks == 1:
+    held = _held_shingles(items, rule)
+    shared = held.groupBy("hash").agg(F.count_distinct("item").alias("holders")).where("holders > 1")
+    if size <= block_bytes:
         return packed(docs, leaks=_leaks(_index(items, shared, rule)))
 
-    # Each pass is finished before the next begins, so that only one block is in memory at a time.
-    shared, passes = materialize(shared), []
-    for block in range(blocks):
-        members = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
-        index = _index(members, shared.join(_held_shingles(members, rule).distinct(), "hash", "left_semi"), rule)
-        passes.append(materialize(_leaks_of_block(docs, index, shared)))
+    shared = materialize(shared)
+    suspects = materialize(_suspects(docs, _screen(held, shared, rule), shared))
+    passes = _block_passes(suspects, materialize(items), shared, rule, blocks=-(-size // block_bytes))
 
     # Items with one id may lie in several blocks.
     rank = F.struct(-F.col("leak.similarity"), "leak.distance", "leak.first_word")
@@ -81,12 +83,16 @@ def _digest() -> Column:
 
 
 def _held_shingles(items: DataFrame, rule: LeakRule) -> DataFrame:
-    @F.arrow_udf("array<bigint>")
-    def hashes(texts: pa.Array) -> pa.Array:
-        shingles = Shingles(texts, rule.shingle_words)
-        return pa.ListArray.from_arrays(shingles.bounds.astype(np.int32), shingles.hashes.view(np.int64))
+    """The ``hash`` of every shingle of each ``item``, with their ``width`` and their number, the item's ``size``."""
+
+    @F.arrow_udf("width BIGINT, hashes ARRAY<BIGINT>")
+    def shingled(texts: pa.Array) -> pa.Array:
+        shingles = Shingles(texts, rule.shingle_words, pad=True)
+        hashes = pa.ListArray.from_arrays(shingles.bounds.astype(np.int32), shingles.hashes.view(np.int64))
+        return pa.StructArray.from_arrays([shingles.widths, hashes], ["width", "hashes"])
 
-    return items.select(F.explode(F.array_distinct(hashes("text"))).alias("hash"))
+    found = items.select(F.xxhash64("item_id", "text").alias("item"), shingled("text").alias("found"))
+    return found.selectExpr("item", "found.width", "size(found.hashes) AS size", "explode(found.hashes) AS hash")
 
 
 def _index(items: DataFrame, shared: DataFrame, rule: LeakRule) -> Broadcast[BenchmarkIndex]:
@@ -104,18 +110,53 @@ def _leaks(index: Broadcast[BenchmarkIndex]) -> Column:
     return F.sort_array(leaks(whole_text("text")))
 
 
-def _leaks_of_block(docs: DataFrame, index: Broadcast[BenchmarkIndex], shared: DataFrame) -> DataFrame:
-    """Each ``leak`` of one block's items, with the ``digest`` of its text.
+def _screen(held: DataFrame, shared: DataFrame, rule: LeakRule) -> Broadcast[Screen]:
+    """The screen of a whole benchmark. At most one row per slot and one per size of item are collected."""
+
+    @F.arrow_udf("short")
+    def weights(holders: pa.Array) -> pa.Array:
+        return pa.array(shingle_weight(holders.fill_null(1).to_numpy()))
 
-    A window may hold shingles that only items of other blocks share. So the suspect texts first fetch their counts
-    from ``shared``, and both fingerprint and similarity are those that the whole benchmark would give.
+    weighed = materialize(attach(held, shared, ["hash"], "left").withColumn("weight", weights("holders")))
+    slots = weighed.groupBy(F.shiftrightunsigned("hash", 64 - SLOT_BITS).cast("int")).max("weight").toArrow()
+    totals = weighed.groupBy("item", "width", "size").agg(F.sum("weight").alias("weight"))
+    lightest = totals.groupBy("width", "size").min("weight").collect()
+    needed = {(width, size): rule.needed_overlap(weight) for width, size, weight in lightest}
+    return broadcast_model(held.sparkSession, Screen(slots[0].to_numpy(), slots[1].to_numpy(), needed))
+
+
+def _suspects(docs: DataFrame, screen: Broadcast[Screen], shared: DataFrame) -> DataFrame:
+    """Each distinct ``text`` that passes the screen, with its ``digest`` and the ``counts`` of its shared shingles.
+
+    A window may hold shingles that only items of other blocks share. With these counts, its fingerprint and similarity
+    are those that the whole benchmark would give.
     """
 
     @F.arrow_udf("array<bigint>")
     def suspect_shingles(texts: pa.Array) -> pa.Array:
-        parts = [index.value.suspect_shingles(texts[rows]) for rows in slices(texts)]
-        return pa.chunked_array(parts, pa.list_(pa.int64())).combine_chunks()
+        found = (hashes for rows in slices(texts) for hashes in screen.value.suspect_shingles(texts[rows]))
+        return pa.array(map(sorted, found), pa.list_(pa.int64()))
 
+    screened = docs.select(whole_text("text").alias("text")).withColumn("hashes", suspect_shingles("text"))
+    suspects = screened.where(F.size("hashes") > 0).withColumn("digest", _digest())
+    suspects = materialize(suspects.dropDuplicates(["digest"]))
+    held = attach(suspects.select("digest", F.explode("hashes").alias("hash")), shared, ["hash"])
+    counts = held.groupBy("digest").agg(F.collect_list(F.struct("hash", "holders")).alias("counts"))
+    return attach(suspects.drop("hashes"), counts, ["digest"], "left")
+
+
+def _block_passes(
+    suspects: DataFrame, items: DataFrame, shared: DataFrame, rule: LeakRule, blocks: int
+) -> Iterator[DataFrame]:
+    """Each ``leak`` with the ``digest`` of its text. One block is finished before the next is held in memory."""
+    for block in range(blocks):
+        members = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
+        index = _index(members, shared.join(_held_shingles(members, rule), "hash", "left_semi"), rule)
+        yield materialize(suspects.select("digest", F.explode(_weighed_leaks(index)).alias("leak")))
+        index.destroy()
+
+
+def _weighed_leaks(index: Broadcast[BenchmarkIndex]) -> Column:
     @F.arrow_udf(from_arrow_type(_LEAKS))
     def leaks(texts: pa.Array, counts: pa.Array) -> pa.Array:
         found = []
@@ -123,10 +164,4 @@ def _leaks_of_block(docs: DataFrame, index: Broadcast[BenchmarkIndex], shared: D
             found += index.value.leaks(texts[rows], Weights(pa.Table.from_struct_array(counts[rows].flatten())))
         return pa.array(found, _LEAKS)
 
-    screened = docs.select(whole_text("text").alias("text")).withColumn("hashes", suspect_shingles("text"))
-    suspects = screened.where(F.size("hashes") > 0).withColumn("digest", _digest())
-    suspects = materialize(suspects.dropDuplicates(["digest"]))
-    held = attach(suspects.select("digest", F.explode(F.array_distinct("hashes")).alias("hash")), shared, ["hash"])
-    counts = held.groupBy("digest").agg(F.collect_list(F.struct("hash", "holders")).alias("counts"))
-    weighed = attach(suspects.drop("hashes"), counts, ["digest"], "left")
-    return weighed.select("digest", F.explode(leaks("text", "counts")).alias("leak"))
+    return leaks("text", "counts")
