@@ -1,3 +1,5 @@
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -13,6 +15,10 @@ from wattfleet.llm.text_statistics import text_statistics
 POINTS = {"group": pa.string(), "x": pa.list_(pa.float64())}
 
 
+def tabular(seed: int) -> str:
+    return prose(seed).replace(" ", " | ")
+
+
 def test_statistics_worked_by_hand(spark):
     texts = ["a b c d e X a b c d e", "go go go go go go", "one <b>\n \none <b>\n \nÉ", "a b c d", None]
     found = documents(spark, list(enumerate(texts))).select("doc_id", text_statistics("text")).collect()
@@ -47,10 +53,47 @@ def test_a_fifth_of_outliers_does_not_move_the_estimate(spark, either_plan):
         assert row.log_det == pytest.approx(-np.linalg.slogdet(precision)[1])
 
 
-def test_a_text_is_judged_among_its_peers(spark):
-    def tabular(seed: int) -> str:
-        return prose(seed).replace(" ", " | ")
+def test_the_steps_reach_the_subset_of_least_determinant(spark):
+    draw = np.random.default_rng(2)
+    shear, outlying = np.array([[1.0, 0.8], [0.0, 0.6]]), np.arange(12)[:, None] < 3
+    groups = {str(n): draw.normal(size=(12, 2)) @ shear + outlying * draw.normal(0, 200, (12, 2)) for n in range(10)}
+    points = table(spark, [(group, x) for group, members in groups.items() for x in members], POINTS)
+
+    estimates = RobustCovariance([1e-6] * 2, support=0.75).raw_fit(points).collect()
+
+    assert len(estimates) == len(groups)
+    for row in estimates:
+        best = min(map(np.array, combinations(groups[row.group], 9)), key=lambda part: np.linalg.det(np.cov(part.T)))
+        np.testing.assert_allclose(row.center, best.mean(axis=0))
+        shape = np.cov(best.T).ravel()
+        np.testing.assert_allclose(np.divide(row.covariance, row.covariance[0]), shape / shape[0], rtol=1e-6)
+
 
+def test_distances_are_those_from_the_blend_of_a_group_and_its_surroundings(spark):
+    draw, estimator = np.random.default_rng(3), RobustCovariance([0.1] * 2)
+    rows = [(group, x) for group, n in {"a": 1, "b": 7, "c": 90}.items() for x in draw.normal(n % 3, 1, (n, 2))]
+    fitted = estimator.fit(table(spark, rows + [("all", x) for _, x in rows], POINTS)).toPandas().set_index("group")
+    points = table(spark, rows, POINTS).withColumn("everything", F.lit("all"))
+
+    for row in estimator.distances(points, ["everything", "group"], even_points=10).collect():
+        both = fitted.loc[[row.group, "all"]]
+        shares = np.array([both.n.iloc[0] ** 2, 100]) / (both.n.iloc[0] ** 2 + 100)
+        offset, spread = row.x - shares @ np.stack(both.center), (shares @ np.stack(both.covariance)).reshape(2, 2)
+        assert row.distance == pytest.approx(offset @ np.linalg.solve(spread, offset))
+
+
+def test_one_more_document_moves_no_distance_far_even_where_a_source_ties(spark):
+    rows = [(n, prose(n, 60 + n % 90), "en", "web") for n in range(900)]
+    rows += [(1000 + size, tabular(0), "en", f"{size} tables") for size in (1, 28, 29, 30, 31) for _ in range(size)]
+    judged = judge_outliers(documents(spark, rows)).where("doc_id > 1000").select("doc_id", "kept", "distance")
+
+    lone, *larger = sorted(judged.distinct().collect())
+    assert not lone.kept and [row.kept for row in larger] == [True] * 4
+    steps = np.diff([row.distance for row in larger])
+    assert all(-0.2 < step < 0 for step in steps)
+
+
+def test_a_text_is_judged_among_its_peers(spark):
     rows = [(n, prose(n, 60 + n), "en", "web") for n in range(60)]
     rows += [(100 + n, tabular(n), "en", "tables") for n in range(40)]
     rows += [(200, tabular(200), "en", "web"), (201, prose(201).upper(), "en", "web")]

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from wattfleet.functions.sql import array
 from wattfleet.llm.robust_covariance import RobustCovariance
 from wattfleet.llm.text_statistics import text_statistics
-from wattfleet.scaling.skew import attach
 from wattfleet.workspace import materialize
 
 BASE_FAILED = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
@@ -26,40 +25,34 @@ FEATURES = {
     "asin(sqrt(n_repeat_words / n_words))": 0.12,
 }
 
+_LEVELS = ("corpus", "language", "peers")
 
-def judge_outliers(docs: DataFrame, quantile: float = 0.9999, support: float = 0.75, min_peers: int = 30) -> DataFrame:
+
+def judge_outliers(docs: DataFrame, quantile: float = 0.9999, support: float = 0.75, even_docs: int = 10) -> DataFrame:
     """For each row: ``doc_id``, its ``text_statistics``, ``base_failed``, ``kept`` and the Mahalanobis ``distance``.
 
     A text fails at once with under 10 words or over 20% repeated words, as null and empty texts do; it has no
     distance and no part in any estimate. The others are kept if they lie within ``quantile`` of the minimum
     covariance determinant estimate, which rests on the most typical ``support`` of their peers.
 
-    A language's sources with fewer than ``min_peers`` documents are judged together, and languages that still have
-    too few are too. A null language or source is a value like any other. Repeated rows each count and are each
-    returned, an empty table gives no rows, and other columns are ignored.
+    Every source of a language has its own estimate, whatever its size. It is shrunk smoothly towards that of the
+    language, halfway at ``even_docs`` documents, and the language's towards that of the corpus. So a source's style
+    counts for more with each document that shows it, and a lone odd text cannot vouch for itself.
+
+    A null language or source is a value like any other. Texts of any length are counted whole. Repeated rows each
+    count and are each returned, also where a whole source ties. An empty table gives no rows, and other columns are
+    ignored.
     """
-    origin = F.struct("lang", "source").alias("origin")
-    counted = docs.select("doc_id", origin, F.inline(F.array(text_statistics("text"))))
+    origin = F.array(F.col("lang").cast("string"), F.col("source").cast("string"))
+    groups = (F.to_json(F.slice(origin, 1, depth)).alias(level) for depth, level in enumerate(_LEVELS))
+    counted = docs.select("doc_id", *groups, F.inline(F.array(text_statistics("text"))))
     counted = materialize(counted.withColumn("base_failed", F.expr(BASE_FAILED)))
-    passed = counted.where("NOT base_failed")
 
-    points = attach(passed, _peer_groups(passed, min_peers), ["origin"]).withColumn("x", F.expr(array(FEATURES)))
+    points = counted.where("NOT base_failed").withColumn("x", F.expr(array(FEATURES)))
     estimator = RobustCovariance(list(FEATURES.values()), support)
-    judged = estimator.distances(materialize(points)).withColumns(
+    judged = estimator.distances(materialize(points), _LEVELS, even_docs).withColumns(
         {"kept": F.col("distance") <= estimator.cutoff(quantile), "distance": F.sqrt("distance")}
     )
     failed = counted.where("base_failed").withColumn("kept", F.lit(False))
-    columns = [*counted.drop("origin").columns, "kept", "distance"]
+    columns = [*counted.drop(*_LEVELS).columns, "kept", "distance"]
     return judged.unionByName(failed, allowMissingColumns=True).select(*columns)
-
-
-def _peer_groups(passed: DataFrame, min_peers: int) -> DataFrame:
-    """The ``group`` of each ``origin``: its language and source, its language alone, or neither."""
-    sizes = materialize(passed.groupBy("origin").count().withColumn("language", F.array("origin.lang")))
-    pools = sizes.where(F.col("count") < min_peers).groupBy("language").agg(F.sum("count").alias("pooled"))
-    group = (
-        F.when(F.col("count") >= min_peers, F.to_json("origin"))
-        .when(F.col("pooled") >= min_peers, F.to_json("language"))
-        .otherwise("")
-    )
-    return sizes.join(pools, "language", "left").select("origin", group.alias("group"))

@@ -8,6 +8,7 @@ the inner shells; of the shell in which the support ends, it takes the fitting f
 stay in Spark as a table with a row per group.
 """
 
+import itertools
 import math
 from collections.abc import Callable, Sequence
 from statistics import NormalDist
@@ -18,13 +19,14 @@ from pyspark.sql import functions as F
 from wattfleet.functions.sql import array, exprs, literal
 from wattfleet.llm.joins import look_up
 from wattfleet.scaling.limits import BROADCAST_ROWS
-from wattfleet.scaling.skew import crowded_groups
+from wattfleet.scaling.skew import attach, crowded_groups
 from wattfleet.workspace import materialize
 
 # Shells per factor e of one plus the squared distance.
 _SHELLS = 24
 
-# The steps end when no logarithm of a determinant falls by more than this.
+# The steps end when no logarithm of a determinant falls this far below its lowest so far. The floors bound it from
+# below, so they always do.
 _TOLERANCE = 0.01
 
 # The final estimate is refitted on the points inside this quantile of the raw one, which makes it more precise.
@@ -38,37 +40,57 @@ class RobustCovariance:
     the estimate invertible where most points agree on a coordinate, and defined for groups of any size.
     """
 
-    def __init__(self, floors: Sequence[float], support: float = 0.75, max_steps: int = 30):
-        if not floors or min(floors) <= 0 or not 0.5 <= support < 1 or max_steps < 1:
-            raise ValueError("Give positive floors, a support from 0.5 to below 1, and at least one step")
-        self._floors, self._support, self._max_steps = floors, support, max_steps
+    def __init__(self, floors: Sequence[float], support: float = 0.75):
+        if not floors or min(floors) <= 0 or not 0.5 <= support < 1:
+            raise ValueError("Give positive floors, and a support from 0.5 to below 1")
+        self._floors, self._support = floors, support
         self._axes = range(len(floors))
         self._pairs = [(i, j) for i in self._axes for j in self._axes if i <= j]
 
-    def distances(self, points: DataFrame) -> DataFrame:
-        """Add each point's ``distance``: its squared Mahalanobis distance from the estimate of its group.
+    def distances(self, points: DataFrame, levels: Sequence[str], even_points: float) -> DataFrame:
+        """Add each point's ``distance``: its squared Mahalanobis distance from the estimate of its own group.
+
+        ``levels`` are columns that name ever narrower groups, the last being its own; no name may occur in two of them.
+        Every group is fitted, and the estimate from its n points is blended with that of the group around it in the
+        ratio n² to ``even_points``². So a large group speaks for itself, a tiny one leans on its surroundings, and
+        nothing jumps in between.
 
         The points are read once per step, so they should be materialized.
         """
-        estimates = self.fit(points)
-        return self._measured(self._joiner(points, estimates)(estimates)).select(*points.columns, "distance")
+        fitted = self.fit(points.select("x", F.explode(F.array(*levels)).alias("group")))
+        nesting = materialize(points.select(*levels).distinct())
+        estimates = fitted
+        for wider, narrower in itertools.pairwise(levels):
+            priors = estimates.select(F.col("group").alias(wider), F.struct("center", "covariance").alias("prior"))
+            groups = attach(nesting.select(wider, F.col(narrower).alias("group")).distinct(), priors, [wider])
+            estimates = materialize(self._blended(fitted.join(groups, "group"), even_points))
+        own = points.withColumn("group", F.col(levels[-1]))
+        return self._measured(self._joiner(own, estimates)(estimates)).select(*points.columns, "distance")
 
     def fit(self, points: DataFrame) -> DataFrame:
-        """Per ``group``: its ``center``, the inverse covariance ``precision`` row by row, and ``log_det``."""
-        estimates = materialize(self._starts(points))
-        with_points = self._joiner(points, estimates)
-        # The guesses know no correlations. Learning those from half the points keeps a nearby cluster of outliers out.
-        for step, support in enumerate([0.5] + [self._support] * self._max_steps):
-            estimates = materialize(self._concentrate(self._measured(with_points(estimates)), support))
-            if step > 1 and estimates.where(f"previous - log_det > {_TOLERANCE}").isEmpty():
-                break
-        lowest = F.row_number().over(Window.partitionBy("group").orderBy("log_det", "start")) == 1
-        raw = estimates.withColumn("lowest", lowest).where("lowest")
+        """Per ``group``: ``center``, ``covariance`` and its inverse ``precision`` row by row, and ``log_det``.
 
-        inside = self._measured(with_points(raw)).where(F.col("distance") <= self.cutoff(_REFIT_QUANTILE))
+        They are those of the ``n`` points that the ``raw_fit`` does not take for outliers.
+        """
+        raw = self.raw_fit(points)
+        inside = self._measured(self._joiner(points, raw)(raw)).where(F.col("distance") <= self.cutoff(_REFIT_QUANTILE))
         sums = inside.groupBy("group").agg(*self._moment_sums())
         return materialize(self._estimate(sums, ["group"], self._consistency(_REFIT_QUANTILE)))
 
+    def raw_fit(self, points: DataFrame) -> DataFrame:
+        """As ``fit``, for the most concentrated ``support`` of each group that the steps converge to."""
+        estimates = materialize(self._starts(points))
+        with_points = self._joiner(points, estimates)
+        for step in itertools.count():
+            # The guesses know no correlations. Learning those from half the points keeps nearby outliers out.
+            refitted = self._concentrate(self._measured(with_points(estimates)), self._support if step else 0.5)
+            lowest = F.least("lowest", "log_det") if step else F.col("lowest")
+            estimates = materialize(refitted.withColumns({"gain": F.expr("lowest - log_det"), "lowest": lowest}))
+            if step > 1 and estimates.where(F.col("gain") > _TOLERANCE).isEmpty():
+                break
+        is_best = F.row_number().over(Window.partitionBy("group").orderBy("log_det", "start")) == 1
+        return estimates.withColumn("is_best", is_best).where("is_best").drop("is_best", "start", "gain", "lowest")
+
     def cutoff(self, quantile: float) -> float:
         """The squared distance below which that share of normal points lies (Wilson and Hilferty's formula)."""
         spread = 2 / (9 * len(self._axes))
@@ -94,20 +116,28 @@ class RobustCovariance:
             for i in self._axes
             for j in self._axes
         )
-        return guesses.selectExpr("group", "start", "center", f"{diagonal} AS precision", "double('inf') AS log_det")
+        return guesses.selectExpr("group", "start", "center", f"{diagonal} AS precision", "double('inf') AS lowest")
 
     def _concentrate(self, measured: DataFrame, support: float) -> DataFrame:
         fit = ["group", "start"]
         shell = F.floor(_SHELLS * F.log1p("distance")).alias("shell")
-        shells = measured.groupBy(*fit, shell).agg(F.max("log_det").alias("previous"), *self._moment_sums())
+        shells = measured.groupBy(*fit, shell).agg(F.max("lowest").alias("lowest"), *self._moment_sums())
 
         whole = Window.partitionBy(*fit)
         missing = support * F.sum("n").over(whole) - F.sum("n").over(whole.orderBy("shell")) + F.col("n")
         inner = shells.withColumn("part", F.least(missing / F.col("n"), F.lit(1.0))).where("part > 0")
         sums = inner.groupBy(*fit).agg(
-            F.max("previous").alias("previous"), *exprs(*(f"sum(part * {name}) AS {name}" for name in self._moments()))
+            F.max("lowest").alias("lowest"), *exprs(*(f"sum(part * {name}) AS {name}" for name in self._moments()))
         )
-        return self._estimate(sums, [*fit, "previous"], self._consistency(support))
+        return self._estimate(sums, [*fit, "lowest"], self._consistency(support))
+
+    def _blended(self, estimates: DataFrame, even_points: float) -> DataFrame:
+        share = F.col("n") ** 2 / (F.col("n") ** 2 + even_points**2)
+        blends = {
+            name: F.zip_with(name, f"prior.{name}", lambda own, prior: prior + share * (own - prior))
+            for name in ("center", "covariance")
+        }
+        return self._inverted(estimates.withColumns(blends).select("group", "n", *blends))
 
     def _moments(self) -> dict[str, str]:
         firsts = {f"s{i}": f"x[{i}]" for i in self._axes}
@@ -117,14 +147,18 @@ class RobustCovariance:
         return exprs(*(f"sum({term}) AS {name}" for name, term in self._moments().items()))
 
     def _estimate(self, sums: DataFrame, keys: list[str], factor: float) -> DataFrame:
-        """Sweeping each pivot in turn leaves minus the inverse, and the product of the pivots is the determinant."""
-        size = len(self._axes)
+        center = array(f"s{i} / n" for i in self._axes)
         covariance = array(
             f"{literal(factor)} * (s{min(i, j)}_{max(i, j)} - s{i} * s{j} / n) / n"
             + (f" + {literal(self._floors[i] ** 2)}" if i == j else "")
             for i in self._axes
             for j in self._axes
         )
+        return self._inverted(sums.selectExpr(*keys, "n", f"{center} AS center", f"{covariance} AS covariance"))
+
+    def _inverted(self, estimates: DataFrame) -> DataFrame:
+        """Sweeping each pivot in turn leaves minus the inverse, and the product of the pivots is the determinant."""
+        size = len(self._axes)
         pivot, row, column = f"m.cells[k * {size + 1}]", f"int(at DIV {size})", f"at % {size}"
         swept = f"""aggregate(sequence(0, {size - 1}), struct(covariance AS cells, 0D AS log_det), (m, k) -> struct(
             transform(m.cells, (cell, at) -> CASE
@@ -132,12 +166,8 @@ class RobustCovariance:
                 WHEN {row} = k OR {column} = k THEN cell / {pivot}
                 ELSE cell - m.cells[{row} * {size} + k] * m.cells[k * {size} + {column}] / {pivot} END) AS cells,
             m.log_det + ln({pivot}) AS log_det))"""
-        center = array(f"s{i} / n" for i in self._axes)
-        return (
-            sums.selectExpr(*keys, f"{center} AS center", f"{covariance} AS covariance")
-            .withColumn("swept", F.expr(swept))
-            .selectExpr(*keys, "center", "transform(swept.cells, cell -> -cell) AS precision", "swept.log_det")
-        )
+        precision = "transform(swept.cells, cell -> -cell) AS precision"
+        return estimates.withColumn("swept", F.expr(swept)).selectExpr(*estimates.columns, precision, "swept.log_det")
 
     def _consistency(self, share: float) -> float:
         """How much larger a normal distribution's covariance is than that of its innermost ``share``."""
