@@ -23,7 +23,32 @@ def test_few_slots_move_when_a_shard_goes():
     assert needless < 0.01 * len(before)
 
 
-@pytest.mark.parametrize("names, slots", [([], None), (["a", "a"], None), (["a"], 100), (NAMES, 7), (["a"], 2**31 - 1)])
+@pytest.mark.parametrize("count", [655, 1000])
+def test_few_slots_move_when_one_of_many_shards_is_added(count):
+    before, after = ShardTable.numbered(count).owners, ShardTable.numbered(count + 1).owners
+    assert sum(old != new for old, new in zip(before, after, strict=True)) < 0.02 * len(before)
+
+
+@pytest.mark.parametrize("slots", [23, 251])
+def test_the_table_equals_a_plain_fill_turn_by_turn(slots):
+    def preferences(name: str) -> list[int]:
+        first, stride = (xxhash.xxh64_intdigest(name, seed) for seed in (1, 2))
+        return [(first + rank * (stride % (slots - 1) + 1)) % slots for rank in range(slots)]
+
+    owners = {}
+    for turn in range(slots):
+        name = sorted(NAMES)[turn % len(NAMES)]
+        owners[[slot for slot in preferences(name) if slot not in owners][0]] = name
+    assert dict(enumerate(ShardTable.fill(NAMES, slots).owners)) == owners
+
+
+def test_repeats_can_be_placed_apart_without_moving_any_other_row(spark, either_plan):
+    table, once = ShardTable.fill(NAMES), [(n, "text") for n in [None, *range(200)]]
+    placed = tuples(table.place(documents(spark, once + once[1:51] * 2), repeats_apart=True), "doc_id", "slot")
+    assert len(set(placed)) == 301 and set(placed) > set(tuples(table.place(documents(spark, once)), "doc_id", "slot"))
+
+
+@pytest.mark.parametrize("names, slots", [([], 101), (["a", "a"], 101), (["a"], 100), (NAMES, 7), (["a"], 2**31 - 1)])
 def test_impossible_tables_are_refused(names, slots):
     with pytest.raises(ValueError):
         ShardTable.fill(names, slots)

@@ -13,16 +13,15 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattfleet.llm.columns import packed, unpacked
+from wattfleet.scaling.skew import by_group_size
 
-# The table is broadcast. Its size depends on the number of shards alone, and a larger one is refused.
+# The table is broadcast, and a larger one is refused.
 MAX_SLOTS = 1 << 22
-
-_MIN_SLOTS = 1 << 16
-_SLOTS_PER_SHARD = 100
+DEFAULT_SLOTS = 65_537
 
 
 @dataclass(frozen=True)
@@ -32,17 +31,15 @@ class ShardTable:
     owners: tuple[str, ...]
 
     @classmethod
-    def fill(cls, shards: Iterable[str], slots: int | None = None) -> ShardTable:
+    def fill(cls, shards: Iterable[str], slots: int = DEFAULT_SLOTS) -> ShardTable:
         """Let the shards take turns, each claiming the free slot that it likes best, until the table is full.
 
-        ``slots`` must be prime, and must stay the same for rows to stay in place when shards change. By default it is
-        65,537, or the first prime that gives each shard a hundred slots. The order of ``shards`` does not matter.
+        ``slots`` must be prime, and must stay the same for rows to stay in place when shards change. So it never
+        follows their number; choose some 100 for each shard that there may ever be. Their order does not matter.
         """
         names = sorted(shards)
         if not names or not all(names) or len(set(names)) < len(names):
             raise ValueError("Give at least one shard, and a name of its own to each")
-        if slots is None:
-            slots = next(filter(_is_prime, itertools.count(max(_MIN_SLOTS, _SLOTS_PER_SHARD * len(names)))))
         if not len(names) <= slots <= MAX_SLOTS or not _is_prime(slots):
             raise ValueError(f"The number of slots must be a prime from {len(names)} to {MAX_SLOTS}, not {slots}")
 
@@ -53,29 +50,40 @@ class ShardTable:
         return cls(tuple(owners))
 
     @classmethod
-    def numbered(cls, count: int) -> ShardTable:
-        return cls.fill(f"shard-{number:05d}" for number in range(count))
+    def numbered(cls, count: int, slots: int = DEFAULT_SLOTS) -> ShardTable:
+        return cls.fill((f"shard-{number:05d}" for number in range(count)), slots)
 
-    def place(self, rows: DataFrame, key: str = "doc_id") -> DataFrame:
+    def place(self, rows: DataFrame, key: str = "doc_id", repeats_apart: bool = False) -> DataFrame:
         """Add each row's ``slot`` and ``shard``: one hash and one lookup, with no shuffle.
 
-        Only ``key`` is read. Rows with equal keys share a shard, and null is a key like any other.
+        Only ``key`` is read, so texts do not matter. Rows with equal keys share a shard, and null is a key like any
+        other. With ``repeats_apart``, all but one row of a key that is not null are placed as if they had keys of
+        their own; only such rows are shuffled, to number them. An empty table gives no rows.
         """
         table = pa.table({"slot": pa.array(range(len(self.owners)), pa.int32()), "shard": self.owners})
-        slotted = packed(rows, slot=F.pmod(F.xxhash64(key), F.lit(len(self.owners))).cast("int"))
+        # A null adds nothing to a hash.
+        keyed = packed(rows, key=F.col(key), repeat=F.lit(None).cast("int"))
+        if repeats_apart:
+            keyed = by_group_size(keyed, ["key"], lambda single: single, _with_repeats_numbered, limit=1)
+        slotted = keyed.withColumn("slot", F.pmod(F.xxhash64("key", "repeat"), F.lit(len(self.owners))).cast("int"))
         return unpacked(slotted.join(F.broadcast(rows.sparkSession.createDataFrame(table)), "slot"), "slot", "shard")
 
-    def gather(self, rows: DataFrame, key: str = "doc_id") -> DataFrame:
+    def gather(self, rows: DataFrame, key: str = "doc_id", repeats_apart: bool = False) -> DataFrame:
         """As ``place``, with the rows of each shard brought together. A large shard is split over several tasks."""
-        return self.place(rows, key).hint("rebalance", "shard").sortWithinPartitions("shard", "slot")
+        return self.place(rows, key, repeats_apart).hint("rebalance", "shard").sortWithinPartitions("shard", "slot")
 
     def write(self, rows: DataFrame, path: str, key: str = "doc_id") -> DataFrame:
-        """Write the rows to a new Parquet table with one folder per shard, and return that table."""
+        """Write the rows to a new Parquet table with one folder per shard that has any, and return that table."""
         gathered = self.gather(rows, key)
         gathered.write.partitionBy("shard").parquet(path)
         return rows.sparkSession.read.schema(gathered.schema).parquet(path)
 
 
+def _with_repeats_numbered(rows: DataFrame) -> DataFrame:
+    number = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
+    return rows.drop("count").withColumn("repeat", number).withColumn("repeat", F.expr("nullif(repeat, 1)"))
+
+
 def _preferences(name: str, slots: int) -> Iterator[int]:
     """Every slot once: as the size is prime, any stride visits them all."""
     first = xxhash.xxh64_intdigest(name.encode(), seed=1) % slots
