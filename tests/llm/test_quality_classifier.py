@@ -1,7 +1,10 @@
+import math
 import zlib
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, prose, table, with_clashing_columns
@@ -42,9 +45,36 @@ def test_odd_rows_all_get_a_score(spark, model):
     assert scores[1] == scores[2]
 
 
-def test_the_training_text_is_bounded(spark):
-    small = CompressionClassifier.fit(documents(spark, EXAMPLES), table(spark, MARKS, LABELS), training_bytes=3000)
-    assert 0 < len(small.good_dictionary) <= 3000 and 0 < len(small.bad_dictionary) <= 3000
+def test_scores_equal_those_from_direct_calls_of_the_compressor(spark, model):
+    def compressed_size(text: bytes, dictionary: bytes) -> int:
+        compressor = zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
+        count = math.ceil(len(text) / 512)
+        cuts = [block * len(text) // count for block in range(count + 1)]
+        return sum(len(compressor.compress(text[start:end])) for start, end in pairwise(cuts))
+
+    for row in model.score(documents(spark, [*odd_rows(), (20, shouting(20, 300))])).collect():
+        margin, text = 0, (row.text or "").encode()
+        if text:
+            saved = compressed_size(text, model.bad_dictionary) - compressed_size(text, model.good_dictionary)
+            margin = (saved + 64 * model.typical_margin) / (len(text) + 64)
+        assert row.score == pytest.approx(1 / (1 + math.exp(-model.slope * margin - model.intercept)))
+
+
+@pytest.mark.parametrize("training_bytes, is_trained", [(1000, False), (3000, True)])
+def test_the_training_text_is_bounded_and_raw_only_if_the_trainer_refuses(
+    spark, monkeypatch, training_bytes, is_trained
+):
+    offered, train = [], zstandard.train_dictionary
+
+    def noted(size, blocks, **options):
+        offered.append(b"".join(blocks))
+        return train(size, blocks, **options)
+
+    monkeypatch.setattr(zstandard, "train_dictionary", noted)
+    docs, labels = documents(spark, EXAMPLES), table(spark, MARKS, LABELS)
+    small = CompressionClassifier.fit(docs, labels, training_bytes=training_bytes)
+    assert len(offered) == 2 and all(0 < len(text) <= training_bytes for text in offered)
+    assert ([small.good_dictionary, small.bad_dictionary] != offered) == is_trained
 
 
 def test_without_examples_every_score_is_even(spark):

@@ -25,9 +25,6 @@ GOOD, BAD = 1, 0
 _BLOCK_BYTES = 512
 _LEVEL = 3
 
-# The dictionary trainer needs about this many blocks.
-_LEAST_BLOCKS = 8
-
 # A margin counts in this much typical text, so that a byte more or less does not decide about a very short one.
 _PRIOR_BYTES = 64
 
@@ -58,8 +55,8 @@ class CompressionClassifier:
         ``training_bytes`` of whole texts from it; nothing larger leaves the executors.
 
         Null ids, null labels and ids with both labels teach nothing; of several texts with one id, the greatest
-        counts. With too little text to train on, a dictionary is that text itself. With no examples, all scores are
-        0.5.
+        counts. If the trainer refuses a class's text as too little, that text itself is the dictionary. With no
+        examples, all scores are 0.5.
         """
         sample = materialize(_sample(docs, labels, sample_rows))
         index = sample.select("doc_id", "draw", "quality", F.octet_length("text").alias("size"))
@@ -88,10 +85,14 @@ class CompressionClassifier:
         return 1 / (1 + F.exp(-(self.slope * margin + self.intercept)))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add each row's ``score``, the ``probability`` of its ``text``. No other column is read."""
+        """Add each row's ``score``, the ``probability`` of its ``text``. No other column is read.
+
+        Texts of any length count whole. Repeated rows are each returned with the same score, and no rows give none.
+        """
         return unpacked(packed(docs, score=self.probability("text")), "score")
 
     def accepted(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+        """The rows whose ``score`` would reach ``min_score``, repeated ones included."""
         return docs.where(self.probability("text") >= min_score)
 
     def _calibrated(self, unseen: DataFrame) -> CompressionClassifier:
@@ -135,10 +136,11 @@ def _blocks(text: bytes) -> list[bytes]:
 
 def _train_dictionary(texts: list[bytes], size: int) -> bytes:
     blocks = [block for text in texts for block in _blocks(text)]
-    if sum(map(len, blocks)) < _LEAST_BLOCKS * _BLOCK_BYTES:
+    try:
+        # Short segments make the dictionary a vocabulary of the class, not a few of its passages.
+        return zstandard.train_dictionary(size, blocks, k=16, d=6, split_point=1.0, level=_LEVEL, dict_id=1).as_bytes()
+    except zstandard.ZstdError:
         return b"".join(blocks)
-    # Short segments make the dictionary a vocabulary of the class, not a few of its passages.
-    return zstandard.train_dictionary(size, blocks, k=16, d=6, split_point=1.0, level=_LEVEL, dict_id=1).as_bytes()
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
