@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tests.llm.corpus import documents, odd_rows, ordered, tuples, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, ordered, prose, tuples, with_clashing_columns
 from wattfleet.llm import queries
 from wattfleet.llm.personal_data import KINDS, find_personal_data
 
@@ -23,6 +23,14 @@ DISGUISED = [
     ("email", "jo dot doe at mail dot example dot com"),
     ("email", "jo AT example DOT co DOT uk"),
     ("email", "jo @ example.org"),
+    ("email", "jo  [at]\nexample.org"),
+    ("email", "jo @ example . org"),
+    ("email", "jo (at) example punkt de"),
+    ("email", "jo arroba example punto es"),
+    ("email", "jo point doe arobase example point fr"),
+    ("email", "jo at example dot it"),
+    ("email", "jo at " + "sub dot " * 15 + "example dot museum"),
+    ("phone", "plus one, two, zero, two, five five five, zero one four two"),
     ("email", "jо＠ехаmрlе．оrg"),
     ("email", "oﬃce@exam​ple.org"),
     ("ip", "192[.]0[.]2[.]17"),
@@ -39,10 +47,46 @@ HARMLESS = [
     "look at example.org or at the dot on the map",
     "one two three, go at once",
     "3 @ 4.50 each",
+    "we are at this point in time, at boiling point and at the dot com peak",
     "Привет, как дела? ２０２４",
     "four one one one 1111 1111 1112",
 ]
 
+SPOKEN = {
+    "en": "zero one two three four five six seven eight nine at dot plus",
+    "de": "null eins zwei drei vier fünf sechs sieben acht neun at punkt plus",
+    "fr": "zéro un deux trois quatre cinq six sept huit neuf arobase point plus",
+    "es": "cero uno dos tres cuatro cinco seis siete ocho nueve arroba punto más",
+}
+
+
+def disguise(draw: random.Random, kind: str, language: str) -> str:
+    """An identifier with its signs in one random style, and its digits or letters in another."""
+    plain = {
+        "email": f"{draw.choice(['jo', 'jo.doe', 'info_desk'])}@{draw.choice(['example', 'mail.example'])}."
+        + draw.choice(["org", "it", "co.uk", "museum"]),
+        "ip": ".".join(str(draw.randrange(256)) for _ in range(4)),
+        "card": draw.choice(["4111111111111111", "5555555555554444"]),
+        "phone": f"+{draw.randrange(10**9, 10**11)}",
+    }[kind]
+    names = dict(zip("0123456789@.+", SPOKEN[language].split(), strict=True))
+    gap, case = draw.choice([" ", " ", "  ", "\n", " \t"]), draw.choice([str.lower, str.upper, str.title])
+    style = draw.choice(["{1}{0}{1}", "[{0}]", "{1}({0}){1}", "{1}<{0}>", "{{ {0} }}{1}", "{1}{2}{1}", "[{2}]", "{2}"])
+    letters = draw.choice(["plain", "spelled", "wide", "lookalike"])
+    joiner = draw.choice([" ", "-", ", ", "\n"])
+
+    def hidden(match: re.Match) -> str:
+        if match[0] in "@.":
+            return style.format(case(names[match[0]]), gap, match[0])
+        if letters == "spelled" and match[0] == "+":
+            return f"{names['+']} "
+        if letters == "spelled" and match[0].isdigit():
+            return joiner.join(case(names[digit]) for digit in match[0])
+        wide = "".join(chr(ord(character) + 0xFEE0) for character in match[0])
+        return {"wide": wide, "lookalike": match[0].translate(str.maketrans("aeo0", "аеоO"))}.get(letters, match[0])
+
+    return re.sub(r"[@.+]|[^@.+]+", hidden, plain)
+
 
 def plain_spans(text: str) -> list[tuple]:
     def is_valid(kind: str, found: str) -> bool:
@@ -69,6 +113,18 @@ def test_disguised_spans_point_into_the_original_text(spark):
         assert row.spans[0].disguised and row.redacted == f"{before}[{kind.upper()}], two"
 
 
+@pytest.mark.parametrize("language", SPOKEN)
+def test_generated_disguises_are_found_with_their_exact_spans(spark, language):
+    draw = random.Random(language)
+    secrets = [(kind, disguise(draw, kind, language)) for kind in KINDS for _ in range(250)]
+    rows = findings(spark, [f"{prose(n, 9)}: {secret}; {prose(-n, 9)}" for n, (_, secret) in enumerate(secrets)])
+    found = [
+        secret in [(span.kind, row.text[span.start : span.end]) for span in row.spans]
+        for secret, row in zip(secrets, rows, strict=True)
+    ]
+    assert sum(found) >= 0.9 * len(secrets)
+
+
 def test_harmless_text_is_left_alone(spark):
     assert [(row.spans, row.redacted) for row in findings(spark, HARMLESS)] == [([], text) for text in HARMLESS]
 
@@ -93,6 +149,7 @@ def test_plain_spans_equal_those_of_the_plain_patterns(spark, seed):
 def test_odd_and_very_long_rows(spark):
     endless = ["a" * 300_000, "1" * 300_000, "1.1.1." + "1" * 9000]
     endless += ["a at " * 60_000, "one " * 60_000, "+1" + "(" * 99_999]
+    endless += [" " * 300_000, "b dot " * 50_000 + "!", "c at " + "d." * 99_999]
     rows = odd_rows() + [(100, f"{text} x@example.org") for text in endless]
     found = find_personal_data(with_clashing_columns(documents(spark, rows)))
     expected = ((row[0], row[1] and row[1].replace("x@example.org", "[EMAIL]"), "extra") for row in rows)

@@ -28,15 +28,31 @@ _FIRST, _SECOND, _LAST = ("".join(sorted({name[place] for name in _DIGITS})) for
 _NAME_SHAPE = rf"[{_FIRST}][{_SECOND}]\w{{0,{max(map(len, _DIGITS)) - 2}}}+\b(?<=[{_LAST}])"
 _DIGIT_NAME = rf"(?={_NAME_SHAPE})(?:{'|'.join(_DIGITS)})\b"
 
+# Commas may stand between all digits of a number, or between groups of them. A lone digit after one is no group.
+_SPELLED_NUMBER = (
+    rf"\b{_DIGIT_NAME}(?:(?:,\s*+{_DIGIT_NAME}){{2,}}+|[\s-]++{_DIGIT_NAME}|,\s*+{_DIGIT_NAME}[\s-]++{_DIGIT_NAME})*+"
+)
+
 # Letters that pass for digits, in a word that has a real digit and nothing else.
 _LETTERS_AS_DIGITS = str.maketrans("OolI", "0011")
 _MIXED_NUMBER = r"[0-9OolI](?<!\w.)(?:(?<=[0-9])|[OolI]*+[0-9])[0-9OolI]*+\b"
 
-_SIGNS = {"at": "@", "arroba": "@", "arobase": "@", "dot": ".", "punkt": ".", "punto": ".", "point": "."}
+# The names of "@" and "." in the same languages.
+_AT_NAMES, _DOT_NAMES = "at|arobase|arroba", "dot|punkt|point|punto"
 
-# "at" is an everyday word, so it counts only before a domain that ends in "dot" and one of these common endings.
-_ENDINGS = "com org net edu gov mil info biz io co eu us uk ca au nz de ch fr es nl se pl ru cn jp br mx".split()
-_SPELLED_DOMAIN = rf"(?:[a-z0-9-]++(?:\.| dot )){{0,8}}[a-z0-9-]++ dot (?:{'|'.join(_ENDINGS)})\b"
+# White space is matched only from its beginning, which keeps the search linear.
+_GAP, _ANY_GAP = r"\s(?<!\s\s)\s*+", r"(?:\s(?<!\s\s)\s*+)?"
+_LABEL = r"[a-z0-9-]++"
+_LOOSE_DOT = rf"{_GAP}(?:\.|{_DOT_NAMES})\s++"
+
+# Before a real dot, or after one, an everyday word such as "point" is no part of a domain.
+_DOMAIN = rf"{_LABEL}(?:(?:{_LOOSE_DOT}{_LABEL})++|(?:(?:\.|{_GAP}dot\s++){_LABEL})*+)"
+
+# "at" is an everyday word too. It counts only before a domain with a spelled dot, which begins with no determiner.
+_DETERMINERS = "a an the this that these those some any each every no one which what my your his her its our their"
+_SPELLED_DOMAIN = (
+    rf"(?!(?:{'|'.join(_DETERMINERS.split())})\s){_LABEL}(?:\.{_LABEL})*+{_GAP}(?:dot|punkt|punto)\s++[a-z0-9]"
+)
 
 
 class Rewritten(NamedTuple):
@@ -83,18 +99,32 @@ def standard_cascade() -> tuple[Transducer, ...]:
     def step(pattern: str, output: Callable[[re.Match], str]) -> Transducer:
         return Transducer(re.compile(pattern, re.IGNORECASE), output)
 
-    def sign(match: re.Match) -> str:
-        return _SIGNS.get(match[1].lower(), match[1])
+    loose_dot = re.compile(_LOOSE_DOT, re.IGNORECASE)
+
+    def digits(names: re.Match) -> str:
+        return "".join(_DIGITS.get(name, name) for name in re.findall(r"\w+", names[0].lower()))
+
+    def dotted(text: str) -> str:
+        return loose_dot.sub(".", text)
 
     return (
         Transducer(re.compile(r"[^\x00-\x7fÀ-ÿ]"), lambda match: plain.get(match[0], match[0])),
         Transducer(re.compile(_MIXED_NUMBER), lambda match: match[0].translate(_LETTERS_AS_DIGITS)),
-        step(rf"\b({_DIGIT_NAME})(?:[ -](?={_DIGIT_NAME}))?", lambda match: _DIGITS.get(match[1].lower(), match[1])),
-        step(r" ?[\[({<] ?(\.|dot|punkt|punto|point) ?[\])}>] ?", lambda _: " dot "),
-        step(r" ?[\[({<] ?(@|at|arroba|arobase) ?[\])}>] ?", sign),
-        step(rf" (@|arroba|arobase|at(?= {_SPELLED_DOMAIN})) ", sign),
-        step(r" (dot) ", sign),
-        step(r"\bplus ?(?=[0-9])", lambda _: "+"),
+        step(_SPELLED_NUMBER, digits),
+        step(
+            rf"{_ANY_GAP}[\[({{<]\s*+(?:(@|{_AT_NAMES})|\.|{_DOT_NAMES})\s*+[\])}}>]\s*+",
+            lambda bracketed: "@" if bracketed[1] else " dot ",
+        ),
+        step(
+            rf"(?:@\s*+|{_GAP}(?:@\s*+|(?:arobase|arroba)\s++|at\s++(?={_SPELLED_DOMAIN})))({_DOMAIN})",
+            lambda domain: f"@{dotted(domain[1])}",
+        ),
+        step(
+            rf"(?:{_LOOSE_DOT}[a-z0-9._%+-]++)++(@)?",
+            lambda chain: dotted(chain[0]) if chain[1] else chain[0],
+        ),
+        step(rf"[0-9]{_LOOSE_DOT}(?=[0-9])", lambda number: dotted(number[0])),
+        step(r"\b(?:plus|más)\s*+(?=[0-9])", lambda _: "+"),
     )
 
 
