@@ -2,6 +2,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
@@ -34,6 +35,24 @@ def test_what_a_small_source_cannot_give_goes_to_the_others(spark, either_plan):
     assert_budgets_are_met(plan)
 
 
+def test_the_words_taken_equal_those_of_a_sort_and_a_running_sum(spark, either_plan):
+    def draw(row: tuple) -> int:
+        state = 42
+        for value, width in ((7, 4), (row[0], 8), (row[2], 8)):
+            state = xxhash.xxh64_intdigest(value.to_bytes(width, "little"), state)
+        return state - (state >> 63 << 64)
+
+    rows = [(n, "aaaabbc"[n % 7], n * n % 41) for n in range(700)]
+    plan = plan_mix(table(spark, rows, SIZES), {"a": 1, "b": 2, "c": 1}, seed=7).collect()
+
+    taken = Counter()
+    for source, left in {row.source: row.budget for row in plan}.items():
+        for doc_id, _, size in 3 * sorted((row for row in rows if row[1] == source), key=draw):
+            taken[doc_id] += min(size, left)
+            left -= min(size, left)
+    assert {row.doc_id: row.taken for row in plan} == dict(taken)
+
+
 def test_a_mix_depends_on_its_seed_but_not_on_partitioning(spark):
     sized = table(spark, [(n, "ab"[n % 2], n % 17) for n in range(400)], SIZES)
     plan = tuples(plan_mix(sized, (3, 1)))

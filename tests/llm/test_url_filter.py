@@ -1,5 +1,6 @@
 """All pages, hosts and redirects here are made up for the tests."""
 
+import random
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -80,6 +81,30 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark, either_plan):
     ]
 
 
+def test_verdicts_on_a_random_graph_equal_those_of_union_find(spark):
+    draw = random.Random(1)
+    urls = [f"http://{draw.choices(['bad', 'good', 'other'], [6, 2, 92])[0]}.test/{n}" for n in range(600)]
+    edges = [tuple(draw.choices(urls, k=2)) for _ in range(330)]
+    leaders = {url: url for url in urls}
+
+    def leader(url: str) -> str:
+        return url if leaders[url] == url else leader(leaders[url])
+
+    for one, other in edges:
+        leaders[leader(one)] = leader(other)
+    own = {url: BLOCK if "bad" in url else ALLOW for url in urls if "other" not in url}
+
+    def verdict(url: str) -> str:
+        among_aliases = {action for ruled, action in own.items() if leader(ruled) == leader(url)}
+        return own.get(url, BLOCK if among_aliases == {BLOCK} else ALLOW)
+
+    links = {url: "".join(canonical(target) for source, target in edges[::2] if source == url) for url in urls}
+    pages = table(spark, [(n, url, links[url]) for n, url in enumerate(urls)], PAGES)
+    judged = judge_pages(pages, rule_table(spark, RULES), table(spark, edges[1::2], REDIRECTS))
+    assert tuples(judged, "page_id", "verdict") == ordered(enumerate(map(verdict, urls)))
+    assert any(verdict(url) == BLOCK for url in urls if url not in own)
+
+
 def test_aliases_are_read_from_real_tags_only(spark):
     html = f"""<LINK HREF='/a?x=1&amp;y=2' REL=canonical><link rel="stylesheet" href="s.css">
         <!-- {canonical("/commented")} --><script>write('{canonical("/scripted")}')</script>

@@ -100,7 +100,7 @@ def format_chats(
 
     A null role or text is empty. Rows with a null ``conv_id`` are one conversation, and those with a null ``turn`` a
     last segment, which is null. Rows with one ``turn`` all appear, ordered by role and text. An empty table gives no
-    rows, and other columns are ignored.
+    rows, and other columns are ignored. Texts of any length are rendered whole.
     """
     if segment_turns < 1:
         raise ValueError("A segment needs at least one turn")

@@ -43,7 +43,7 @@ def mix_documents(
     """Carry out ``plan_mix`` with words as tokens: a document's row once for each time that it is read.
 
     The copy in which a budget ends has its ``text`` cut after the last word taken. Documents without words, null
-    texts included, add nothing to a budget and are left out.
+    texts included, add nothing to a budget and are left out. Texts of any length are counted whole.
     """
     keyed = _keyed(docs, word_count("text"), seed)
     cuts = materialize(_cuts(_plan(materialize(keyed.drop("row")), weights, share, max_epochs)))

@@ -37,7 +37,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
 
     A URL that is null or lacks ``://`` has an empty host and path, and no aliases. Null html declares nothing, rules
     without a host and redirects with a null end are ignored, and an unknown action is an error. Repeated rows are
-    each returned, an empty table gives no rows, and other columns are ignored.
+    each returned, an empty table gives no rows, and other columns are ignored. Long URLs and pages are read whole.
     """
     # The only pass over the html.
     pages = materialize(pages.select("page_id", "url", declared_aliases(F.col("html")).alias("targets")))
