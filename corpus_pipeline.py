@@ -1,14 +1,17 @@
 """From raw documents to sharded training text, in five stages that each work on all that the one before kept.
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the tables ``labels`` and
-``benchmark``. All but the last return the columns that they were given, whatever their names, and every stage turns
-an empty table into an empty table.
+``benchmark``. All but the last return the columns that they were given, whatever their names. Every stage takes
+texts of any length whole, and turns an empty table into an empty table.
 """
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattfleet.folders import Folder
+from wattfleet.llm.benchmark_index import LeakRule
 from wattfleet.llm.decontamination import decontaminate
 from wattfleet.llm.mixing import mix_documents
 from wattfleet.llm.near_duplicates import drop_near_duplicates
@@ -17,6 +20,12 @@ from wattfleet.llm.sharding import ShardTable
 from wattfleet.sources.outputs import replace_output
 from wattfleet.workspace import new_location
 
+SHINGLE_WORDS, RADIUS = 3, 2
+LEAK_RULE = LeakRule()
+
+_INPUT_TABLES = ("documents", "labels", "benchmark")
+_RECORD = "_run.json"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the compression classifier scores below 0.5. A null text is scored as an empty one."""
@@ -25,12 +34,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates. Repeated rows are a group, and so are wordless texts."""
-    return drop_near_duplicates(docs, shingle_words=3, radius=2)
+    return drop_near_duplicates(docs, SHINGLE_WORDS, RADIUS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows whose text holds a benchmark item. Null and empty texts stay."""
-    return decontaminate(docs, corpus_table(spark, sf_dir, "benchmark"))
+    return decontaminate(docs, corpus_table(spark, sf_dir, "benchmark"), LEAK_RULE)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +49,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``slot`` and ``shard``, and bring each shard's rows together. Rows with one id, or with none, share both."""
-    return ShardTable.numbered(SHARDS).gather(docs)
+    """Add ``slot`` and ``shard``, in place of any columns of those names, and bring each shard's rows together.
+
+    The epochs of a document are placed apart, so that training does not meet them in a row. Rows without an id share
+    one slot.
+    """
+    return ShardTable.numbered(SHARDS).gather(docs, repeats_apart=True)
 
 
 STAGES = [
@@ -56,13 +69,34 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_folder: str | None = None) -> DataFrame:
     """Apply the stages to the data folder's documents. Each result is written as Parquet and read from there.
 
-    The tables go to ``output_folder``, or to a new one in the shared folder. A table gets its stage's name only when
-    it is complete, and one that is there already is used, so a stopped run resumes when given the same folder.
+    The tables go to ``output_folder``, or to a new one in the shared folder; the last has a folder per shard. A table
+    gets its stage's name only when it is complete, and one that is there already is used, so a stopped run resumes
+    when given the same folder. A folder that was begun with other input files or parameters is refused.
     """
     output = Folder(spark, output_folder or new_location(spark, "corpus"))
+    _claim(output, _description(spark, sf_dir))
     docs = corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        if not output.exists(name):
-            replace_output(stage(spark, docs, sf_dir), output.path, name)
-        docs = spark.read.parquet(f"{output.path}/{name}")
+        if output.exists(name):
+            docs = spark.read.parquet(f"{output.path}/{name}")
+        else:
+            layout = "shard" if stage is place_in_shards else None
+            docs = replace_output(stage(spark, docs, sf_dir), output.path, name, by=layout)
     return docs
+
+
+def _description(spark: SparkSession, sf_dir: str) -> str:
+    """The parameters of a run, and for each input table a checksum of its files' paths, sizes and times."""
+    described = {"parameters": repr((SHINGLE_WORDS, RADIUS, LEAK_RULE, SOURCE_WEIGHTS, SHARDS))}
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    for name in _INPUT_TABLES:
+        files = corpus_table(spark, sf_dir, name).select(file.alias("file")).distinct()
+        described[name] = files.agg(F.bit_xor("file")).first()[0]
+    return json.dumps(described)
+
+
+def _claim(output: Folder, description: str) -> None:
+    if not output.exists(_RECORD) and not any(output.exists(name) for name, _ in STAGES):
+        output.create_text(_RECORD, description)
+    if output.read_text(_RECORD) != description:
+        raise ValueError(f"{output.path} holds a run on other input or with other parameters; choose a new folder")
