@@ -1,4 +1,8 @@
+from itertools import pairwise
+from pathlib import Path
+
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -43,9 +47,10 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, folder):
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_a_stage_takes_odd_and_empty_tables(spark, folder, stage):
-    docs = with_clashing_columns(documents(spark, odd_rows() + GOOD + JUNK)).drop("slot", "shard")
+    docs = with_clashing_columns(documents(spark, odd_rows() + GOOD + JUNK))
     result = stage(spark, docs, folder)
-    assert result.drop("slot", "shard").columns == docs.columns
+    placed = [*docs.drop("slot", "shard").columns, "slot", "shard"]
+    assert result.columns == (placed if stage is corpus_pipeline.place_in_shards else docs.columns)
     # The mix may pass over any one row, but not over a source.
     assert {row.source for row in result.select("source").collect()} >= {"web", "books", None}
     assert stage is corpus_pipeline.mix_sources or {4, 5, None, 7, -9} <= ids(result)
@@ -59,3 +64,10 @@ def test_the_whole_run_and_its_resumption(spark, data_dir, tmp_path):
     assert result.where("n_chars != length(text)").isEmpty()
     assert not ids(result) & ids(queries.benchmark_leaks(spark, data_dir).where("contaminated"))
     assert 0.7 < total_words(result) / total_words(docs) < 0.9
+
+    assert len(list(tmp_path.glob("sharding/shard=*"))) == queries.SHARDS
+    in_order = [pq.read_table(file)["doc_id"].to_pylist() for file in tmp_path.glob("sharding/*/*.parquet")]
+    in_a_row = sum(one == other for shard in in_order for one, other in pairwise(shard))
+    assert in_a_row < 0.05 * (result.count() - len(ids(result)))
+    with pytest.raises(ValueError, match="other input"):
+        corpus_pipeline.run(spark, str(Path(data_dir).with_name("sf0.001")), str(tmp_path))

@@ -67,17 +67,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """Keep exactly one row of each group of ``near_duplicate_groups``: that with the smallest id, null last.
 
-    Among rows with one id, hashes of their text and then of their other columns decide.
+    Among rows with one id, hashes of their text and then of their other columns decide. The keys of the rows that go
+    are sent to the texts, which are shuffled only where id and text repeat, or if those keys are too many.
     """
     identity = {"doc_id": F.coalesce("doc_id", F.lit(2**63 - 1)), "digest": F.xxhash64("text")}
     rows = packed(docs, **identity)
     prints = materialize(rows.select(*identity, simhash("row.text", shingle_words).alias("fingerprint")))
     first = _with_group(prints, radius).groupBy("component").agg(F.min(F.struct(*identity)).alias("first"))
+    counted = prints.groupBy(*identity).count()
+    judged = counted.join(first.select("first.*", F.lit(True).alias("stays")), list(identity), "left")
+    marked = attach(rows, judged.where("stays IS NULL OR count > 1"), list(identity), "left")
 
-    copy = F.row_number().over(Window.partitionBy(*identity).orderBy("rest"))
     rest = F.xxhash64(F.col("row").dropFields("text").cast("string"))
-    single = rows.withColumn("rest", rest).withColumn("copy", copy).where("copy = 1")
-    return unpacked(single.join(first.select("first.*"), list(identity), "semi"))
+    copy = F.row_number().over(Window.partitionBy(*identity).orderBy("rest"))
+    repeated = marked.where("stays").withColumn("rest", rest).withColumn("copy", copy).where("copy = 1")
+    return unpacked(marked.where("count IS NULL").select("row").union(repeated.select("row")))
 
 
 def fingerprint_components(prints: DataFrame, radius: int) -> DataFrame:
