@@ -9,6 +9,7 @@ from tests.compare import run_sql
 from wattfleet.operators import fleet, statistics
 from wattfleet.plans import dashboard, quality
 from wattfleet.plans.sql_parts import LONG
+from wattfleet.scaling import quantiles
 from wattfleet.scaling.quantiles import aggregate_with_medians, exact_quantiles, value_cells
 
 
@@ -38,7 +39,7 @@ def test_quantiles_are_exact_for_any_shape_of_values(values, groups, either_plan
     named = {f"q{place}": fraction for place, fraction in enumerate(fractions)}
     found = exact_quantiles(present, value_cells(present, ["name"]), ["name"], named)
     expected = {name: pytest.approx(np.quantile(group, fractions), rel=1e-13) for name, group in groups.items()}
-    assert {name: quantiles for name, *quantiles in rows(found)} == expected
+    assert {name: picked for name, *picked in rows(found)} == expected
 
 
 def test_medians_are_exact_in_small_and_crowded_groups(values, groups, either_plan):
@@ -46,6 +47,28 @@ def test_medians_are_exact_in_small_and_crowded_groups(values, groups, either_pl
     assert dict(rows(aggregate_with_medians(values, ["name"], [], {"median": "value"}))) == expected | {"empty": None}
 
 
+@pytest.mark.parametrize("margin", [quantiles.BRACKET_MARGIN, 0.3, -0.05], ids=["usual", "overlapping", "missing"])
+def test_percentiles_are_exact_whatever_the_brackets(values, groups, either_plan, monkeypatch, margin):
+    monkeypatch.setattr(quantiles, "BRACKET_MARGIN", margin)
+    fractions = (0, 0.013, 0.5, 0.9, 1)
+    found = statistics.describe(values.toDF("meter_id", "p1"), percentiles=fractions).where("n > 0")
+    expected = {name: pytest.approx(np.quantile(group, fractions), rel=1e-13) for name, group in groups.items()}
+    assert {row[0]: row[6:-1] for row in rows(found)} == expected
+
+
+def test_only_a_small_share_of_the_values_outlives_the_scans(spark, monkeypatch):
+    kept, materialize = [], quantiles.materialize
+    monkeypatch.setattr(quantiles, "materialize", lambda rows: kept.append(materialize(rows)) or kept[-1])
+    readings = spark.range(300_001).selectExpr("'A' AS meter_id", "double(id * 7919 % 300001) AS p1")
+    assert rows(statistics.describe(readings), "q25", "q50", "q75") == [(75_000, 150_000, 225_000)]
+    assert max(table.count() for table in kept) < 0.06 * 300_001
+
+
+def test_a_store_of_all_measures_is_described_in_groups_of_columns(spark):
+    readings = spark.range(5).selectExpr("'A' AS meter_id", *(f"float({n} * id) AS m{n:03}" for n in range(165)))
+    assert rows(statistics.describe(readings), "measure", "q75") == [(f"m{n:03}", 3 * n) for n in range(165)]
+
+
 def test_describe_takes_percentiles_and_sizes(spark):
     readings = series(spark, [at()] * 7, p1=[1, 2, 3, 4, 100, NAN, INF], pf1=[-0.5, *[None] * 6], f=[None] * 7)
     described = statistics.describe(readings, percentiles=[0.05, 0.975], by_size=["pf1"])

@@ -1,21 +1,25 @@
 """Descriptive statistics of each meter's measures."""
 
 from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
 from wattfleet.catalog import Catalog, column_names
 from wattfleet.functions.sql import array, exprs, listed, literal
-from wattfleet.functions.values import finite_columns
+from wattfleet.functions.values import is_finite
 from wattfleet.readings import catalog_columns, measure_columns, numbered_values
-from wattfleet.scaling.quantiles import exact_quantiles, quantile_of_sorted, value_cells
-from wattfleet.scaling.skew import by_group_size
+from wattfleet.scaling.quantiles import bracketed_quantiles, sketched_brackets
+from wattfleet.scaling.skew import attach
 from wattfleet.workspace import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 
 _SERIES = ["meter_id", "place"]
-_ROWS_PER_CHUNK = 1024
+
+# Wider rows would fall out of Spark's code generation.
+_MEASURES_PER_SCAN = 48
 
 
 def available_measures(readings: DataFrame, catalog: Catalog) -> DataFrame:
@@ -38,27 +42,21 @@ def describe(
 ) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact percentiles for each meter and measure, logged or not.
 
-    The 25% percentile is named ``q25``. Measures in ``by_size`` are described by their absolute values. A series
-    that fits one task is sorted there; longer ones are described by distributed counting.
+    The 25% percentile is named ``q25``. Measures in ``by_size`` are described by their absolute values.
+
+    The readings are scanned twice, in groups of columns. The first scan sketches each series, which brackets its
+    percentiles. The second keeps only the few values inside those brackets and sums up the rest.
     """
     if not percentiles or not all(0 <= fraction <= 1 for fraction in percentiles):
         raise ValueError("Give at least one percentile, each between 0 and 1")
     measures = measure_columns(readings, measures)
+    if not measures:
+        raise ValueError("There is no measure to describe")
     fractions = {_column_name(fraction): fraction for fraction in percentiles}
-    figures = by_group_size(
-        readings.selectExpr("meter_id", *(f"abs({name}) AS {name}" if name in by_size else name for name in measures)),
-        ["meter_id"],
-        lambda short: _describe_by_sorting(short, measures, fractions),
-        lambda long: _describe_by_counting(numbered_values(long, measures, keep=["meter_id"]), fractions),
-    )
-    return (
-        readings.select("meter_id")
-        .distinct()
-        .selectExpr("meter_id", f"posexplode({literal(measures)}) AS (place, measure)")
-        .join(figures.hint("merge"), _SERIES, "left")
-        .fillna(0, ["n"])
-        .drop("place")
-    )
+    sized = (f"abs({name}) AS {name}" if name in by_size else name for name in measures)
+    readings = readings.selectExpr("meter_id", *sized)
+    groups = batched(measures, _MEASURES_PER_SCAN)
+    return reduce(DataFrame.union, (_describe_columns(readings, group, fractions) for group in groups))
 
 
 def describe_as_json(readings: DataFrame, measure: str = "all", percentiles: Sequence[float] = QUARTILES) -> DataFrame:
@@ -71,58 +69,37 @@ def describe_as_json(readings: DataFrame, measure: str = "all", percentiles: Seq
     )
 
 
-def _describe_by_sorting(readings: DataFrame, measures: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    # Spark holds collected values as objects, so they are packed into arrays a few rows at a time.
-    chunk = f"monotonically_increasing_id() DIV {_ROWS_PER_CHUNK} AS _chunk"
-    series = (
-        readings.repartition("meter_id")
-        .selectExpr("meter_id", *finite_columns(measures), chunk)
-        .groupBy("meter_id", "_chunk")
-        .agg(*exprs(f"{array(f'collect_list({name})' for name in measures)} AS _packs"))
-        .selectExpr("meter_id", "posexplode(_packs) AS (place, _pack)")
-        .groupBy(*_SERIES)
-        .agg(*exprs("sort_array(flatten(collect_list(_pack))) AS _sorted"))
+def _describe_columns(readings: DataFrame, measures: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+    # Moments are taken about a value near the median. No digits cancel then, and a constant series has no deviation.
+    edges = [f"_edge{number}" for number in range(2 * len(fractions))]
+    fields = listed(f"found[{number}] AS {name}" for number, name in enumerate([*edges, "_centre"]))
+    sketched = array(sketched_brackets(name, [*fractions.values(), 0.5]) for name in measures)
+    placed = f"transform({sketched}, (found, place) -> struct(place AS place, {fields}))"
+    logged = f"filter({placed}, one -> one._centre IS NOT NULL)"
+    brackets = materialize(readings.groupBy("meter_id").agg(*exprs(f"{logged} AS _brackets")))
+
+    values = (
+        attach(readings, brackets, ["meter_id"])
+        .selectExpr("meter_id", f"CAST({array(measures)} AS ARRAY<DOUBLE>) AS _values", "_brackets")
+        .selectExpr("meter_id", "_values", "inline(_brackets)")
+        .selectExpr("*", "_values[place] AS value")
+        .where(is_finite("value"))
     )
-    percentiles = (f"{quantile_of_sorted('_sorted', fraction)} AS {name}" for name, fraction in fractions.items())
+    off = "(value - _centre)"
+    figures = bracketed_quantiles(values, _SERIES, fractions, edges, _total=off, _squares=f"{off} * {off}")
     return (
-        series.selectExpr("*", *percentiles)
-        .selectExpr(*_SERIES, *fractions, "explode(_sorted) AS value")
-        .groupBy(*_SERIES)
-        .agg(
-            *exprs(
-                "count(*) AS n",
-                "least(greatest(avg(value), min(value)), max(value)) AS mean_value",
-                "stddev_samp(value) AS std_value",
-                "min(value) AS min_value",
-                *(f"any_value({name}) AS {name}" for name in fractions),
-                "max(value) AS max_value",
-            )
-        )
-    )
-
-
-def _describe_by_counting(values: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
-    cells = materialize(value_cells(values, _SERIES, "var_pop(value) AS variance", "avg(value) AS mean"))
-    return _moments(cells).join(exact_quantiles(values, cells, _SERIES, fractions), _SERIES)
-
-
-def _moments(cells: DataFrame) -> DataFrame:
-    """Count, mean, deviation and extremes of each series. Its variance is that within cells plus that between them."""
-    series = f"OVER (PARTITION BY {listed(_SERIES)})"
-    # Means are taken relative to the smallest value, and kept within their cell, so that a constant series has none
-    # of the deviation that rounding in a long sum would give it.
-    return (
-        cells.selectExpr("*", f"least(greatest(mean, low), high) - min(low) {series} AS _above")
-        .selectExpr("*", f"sum(n * _above) {series} / sum(n) {series} AS _centre")
-        .groupBy(*_SERIES)
-        .agg(
-            *exprs(
-                "sum(n) AS n",
-                "min(low) + max(_centre) AS mean_value",
-                "sqrt(try_divide(sum(n * (variance + pow(_above - _centre, 2))), sum(n) - 1)) AS std_value",
-                "min(low) AS min_value",
-                "max(high) AS max_value",
-            )
+        brackets.selectExpr("meter_id", f"posexplode({literal(measures)}) AS (place, measure)", "_brackets")
+        .selectExpr(*_SERIES, "measure", "get(filter(_brackets, one -> one.place = place), 0)._centre AS _centre")
+        .join(figures.hint("merge"), _SERIES, "left")
+        .selectExpr(
+            "meter_id",
+            "measure",
+            "nvl(n, 0) AS n",
+            "_centre + _total / n AS mean_value",
+            "sqrt(try_divide(greatest(_squares - _total / n * _total, 0), n - 1)) AS std_value",
+            "low AS min_value",
+            *fractions,
+            "high AS max_value",
         )
     )
 

@@ -24,7 +24,7 @@ GROUP_ROWS = Limit("spark.wattfleet.groupRows", 250_000)
 
 # Most rows and bytes of a lookup table that is broadcast.
 BROADCAST_ROWS = Limit("spark.wattfleet.broadcastRows", 500_000)
-BROADCAST_BYTES = Limit("spark.wattfleet.broadcastBytes", 32 << 20)
+BROADCAST_BYTES = Limit("spark.wattfleet.broadcastBytes", 64 << 20)
 
 # Most rows of one meter in a micro-batch, when a table is replayed through a job that keeps state per meter.
 REPLAY_ROWS = Limit("spark.wattfleet.replayRows", 1_000_000)

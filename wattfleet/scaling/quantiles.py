@@ -1,18 +1,22 @@
 """Exact quantiles of groups of any size.
 
 A quantile needs the value at a given rank, and one task cannot sort a very large group. So the values are counted
-in narrow cells instead. The running count shows which cell holds the rank, and only that cell is divided further,
-until the rank falls on a cell's lowest or highest value. The rows are read twice: for the cells, and for the
-distinct values of the few cells that hide a rank. Every pass is an ordinary aggregation.
+in cells instead. The running count shows which cell holds the rank, and only that cell is divided further, until the
+rank falls on a cell's lowest or highest value. Every pass is an ordinary aggregation.
+
+Cells of fixed width need two passes over the rows. With *brackets* that a sketch has put around each quantile (Floyd
+and Rivest, 1975), one is enough: it keeps the few values inside them, and only counts the others.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 
-from wattfleet.functions.sql import exprs, listed
+from wattfleet.functions.sql import exprs, listed, literal
+from wattfleet.functions.values import finite
 from wattfleet.scaling.limits import GROUP_ROWS
-from wattfleet.scaling.skew import attach, by_group_size, crowded_groups
+from wattfleet.scaling.skew import any_crowded, attach, by_group_size, crowded_groups
 from wattfleet.workspace import materialize
 
 # Cells are 0.1% wide. The offset keeps their numbers rising from the smallest double to the largest.
@@ -20,6 +24,13 @@ _CELL = "coalesce(CAST(signum(value) * (1000000 + floor(1024 * ln(abs(value))))
 _EXTENT = ("min(value) AS low", "max(value) AS high")
 _PARTS_OF_A_LARGE_CELL = 4096
 
+# A KLL sketch of this size has a standard error of 0.13% in rank. A bracket reaches over five of those to either side.
+_SKETCH_SIZE = 800
+BRACKET_MARGIN = 0.0075
+
+# Stands for the values outside the brackets. Spark's fastest aggregation takes no null keys.
+_OUTSIDE = "double('inf')"
+
 
 def quantile_of_sorted(values: str, fraction: float) -> str:
     """SQL for a quantile of a sorted array, interpolated linearly; null for an empty one."""
@@ -38,37 +49,44 @@ def exact_quantiles(
     values: DataFrame, cells: DataFrame, keys: Sequence[str], fractions: Mapping[str, float], times: str = "1"
 ) -> DataFrame:
     """One row per group with the named quantiles of ``values``, given their ``value_cells``."""
-    ranks = [f"{side}({_place('total', fraction)})" for fraction in fractions.values() for side in ("floor", "ceil")]
-    holds_rank = " OR ".join(f"{rank} - below BETWEEN 0 AND n - 1" for rank in ranks)
-    hides_rank = f"low < high AND ({' OR '.join(f'{rank} - below BETWEEN 1 AND n - 2' for rank in ranks)})"
+    selection = _Selection(cells, keys, fractions)
+    return selection.finish(selection.hidden(values.selectExpr(*keys, "value", _CELL, f"{times} AS _times")))
 
-    def with_ranks(parts: DataFrame) -> DataFrame:
-        """The parts that hold a wanted rank, with the number of values ``below`` each."""
-        running = f"sum(n) OVER (PARTITION BY {listed(keys)}, _start ORDER BY low ROWS UNBOUNDED PRECEDING)"
-        ranked = parts.selectExpr(*keys, "cell", "total", "low", "high", "n", f"_start + {running} - n AS below")
-        return ranked.where(holds_rank)
 
-    totals = f"sum(n) OVER (PARTITION BY {listed(keys)}) AS total"
-    cells = materialize(with_ranks(cells.selectExpr("*", totals, "0L AS _start")))
-    part = f"""IF(n <= {GROUP_ROWS.of(values.sparkSession)},
-        value, floor((value - low) / (high - low) * {_PARTS_OF_A_LARGE_CELL})) AS _part"""
+def sketched_brackets(value: str, fractions: Iterable[float]) -> str:
+    """SQL for an aggregate: a lower and an upper edge for each quantile in turn; null if no ``value`` is finite."""
+    sketch = f"kll_sketch_agg_double({finite(value)}, {_SKETCH_SIZE})"
+    ranks = (min(max(share + side * BRACKET_MARGIN, 0.0), 1.0) for share in fractions for side in (-1, 1))
+    edges = f"kll_sketch_get_quantile_double({sketch}, {literal(ranks)})"
+    return f"IF(kll_sketch_get_n_double({sketch}) > 0, {edges}, NULL)"
 
-    def in_hiding_cells(rows: DataFrame) -> DataFrame:
-        return attach(rows, cells.where(hides_rank), [*keys, "cell"]).where("value >= low AND value <= high")
 
-    hidden = in_hiding_cells(values.selectExpr(*keys, "value", _CELL, f"{times} AS _times"))
-    hidden = materialize(hidden.groupBy(*keys, "cell", "value").agg(*exprs("sum(_times) AS _times")))
-    while not cells.where(hides_rank).isEmpty():
-        parts = (
-            in_hiding_cells(hidden)
-            .groupBy(*exprs(*keys, "cell", "total", "below AS _start", part))
-            .agg(*exprs(*_EXTENT, "sum(_times) AS n"))
-        )
-        cells = materialize(cells.where(f"NOT ({hides_rank})").union(with_ranks(parts)))
+def bracketed_quantiles(
+    values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float], edges: Sequence[str], **sums: str
+) -> DataFrame:
+    """As ``exact_quantiles``, for rows that have the ``sketched_brackets`` of their group in the columns ``edges``.
+
+    The same pass yields each group's count ``n``, its ``low`` and ``high``, and the named ``sums``. Brackets decide
+    only the cost: if one has missed its quantile, the values are read a second time.
+    """
+    brackets = list(batched(edges, 2))
+    cell = " + ".join(f"int(value >= {low}) + int(value > {high})" for low, high in brackets) + " AS cell"
+    inside = " OR ".join(f"value >= {low} AND value <= {high}" for low, high in brackets)
+    counted = materialize(
+        values.groupBy(*exprs(*keys, cell, f"IF({inside}, value, {_OUTSIDE}) AS _kept"))
+        .agg(*exprs(*_EXTENT, "count(*) AS n", *(f"sum({term}) AS {name}" for name, term in sums.items())))
+        .withColumnRenamed("_kept", "value")
+    )
+    merged = exprs("min(low) AS low", "max(high) AS high", *(f"sum({name}) AS {name}" for name in ("n", *sums)))
 
-    at_rank = "max(CASE WHEN {rank} = below THEN low WHEN {rank} > below THEN high END)"
-    picked = (f"{_interpolated(at_rank, 'total', fraction)} AS {name}" for name, fraction in fractions.items())
-    return cells.groupBy(*keys, "total").agg(*exprs(*picked)).drop("total")
+    # Unless they are too many for a task, the values inside the brackets are each a cell of their own at once.
+    is_crowded = any_crowded(counted, keys)
+    selection = _Selection(counted.groupBy(*keys, "cell").agg(*merged) if is_crowded else counted, keys, fractions)
+    hidden = counted.selectExpr(*keys, "cell", "value", "n AS _times")
+    missed = selection.hiding.join(hidden.where(f"value = {_OUTSIDE}"), [*keys, "cell"], "semi")
+    if selection.is_open and not missed.isEmpty():
+        hidden = selection.hidden(values.selectExpr(*keys, "value", cell, "1 AS _times"))
+    return counted.groupBy(*keys).agg(*merged).join(selection.finish(hidden).hint("merge"), list(keys))
 
 
 def aggregate_with_medians(
@@ -105,6 +123,56 @@ def medians_of_counts(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
     return by_group_size(counted, keys, in_one_task, by_counting)
 
 
+class _Selection:
+    """Narrows each group's cells down to the values at the ranks that some quantiles need.
+
+    It ``is_open`` while there are ``hiding`` cells, in which such a rank is neither the lowest nor the highest.
+    """
+
+    def __init__(self, cells: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]):
+        self._keys, self._fractions = keys, fractions
+        ranks = [f"{side}({_place('total', share)})" for share in fractions.values() for side in ("floor", "ceil")]
+        self._holds_rank = " OR ".join(f"{rank} - below BETWEEN 0 AND n - 1" for rank in ranks)
+        self._hides_rank = f"low < high AND ({' OR '.join(f'{rank} - below BETWEEN 1 AND n - 2' for rank in ranks)})"
+        totals = f"sum(n) OVER (PARTITION BY {listed(keys)}) AS total"
+        self._keep(self._with_ranks(cells.selectExpr("*", totals, "0L AS _start")))
+
+    def hidden(self, values: DataFrame) -> DataFrame:
+        """Of rows with a ``cell``, a ``value`` and the ``_times`` it occurs, the distinct values of hiding cells."""
+        distinct = self._in_hiding_cells(values).groupBy(*self._keys, "cell", "value")
+        return materialize(distinct.agg(*exprs("sum(_times) AS _times")))
+
+    def finish(self, hidden: DataFrame) -> DataFrame:
+        """The quantiles, given at least the ``hidden`` values."""
+        part = f"""IF(n <= {GROUP_ROWS.of(hidden.sparkSession)},
+            value, floor((value - low) / (high - low) * {_PARTS_OF_A_LARGE_CELL})) AS _part"""
+        while self.is_open:
+            parts = (
+                self._in_hiding_cells(hidden)
+                .groupBy(*exprs(*self._keys, "cell", "total", "below AS _start", part))
+                .agg(*exprs(*_EXTENT, "sum(_times) AS n"))
+            )
+            self._keep(self._cells.where(f"NOT ({self._hides_rank})").union(self._with_ranks(parts)))
+
+        at_rank = "max(CASE WHEN {rank} = below THEN low WHEN {rank} > below THEN high END)"
+        picked = (f"{_interpolated(at_rank, 'total', share)} AS {name}" for name, share in self._fractions.items())
+        return self._cells.groupBy(*self._keys, "total").agg(*exprs(*picked)).drop("total")
+
+    def _keep(self, cells: DataFrame) -> None:
+        self._cells = materialize(cells)
+        self.hiding = self._cells.where(self._hides_rank)
+        self.is_open = self.hiding.count() > 0
+
+    def _with_ranks(self, parts: DataFrame) -> DataFrame:
+        """The parts that hold a wanted rank, with the number of values ``below`` each."""
+        running = f"sum(n) OVER (PARTITION BY {listed(self._keys)}, _start ORDER BY low ROWS UNBOUNDED PRECEDING)"
+        ranked = parts.selectExpr(*self._keys, "cell", "total", "low", "high", "n", f"_start + {running} - n AS below")
+        return ranked.where(self._holds_rank)
+
+    def _in_hiding_cells(self, rows: DataFrame) -> DataFrame:
+        return attach(rows, self.hiding, [*self._keys, "cell"]).where("value >= low AND value <= high")
+
+
 def _with_counted_median(table: DataFrame, values: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Fill in the column ``name`` for the groups that ``values`` holds."""
     found = exact_quantiles(values, value_cells(values, keys), keys, {"_median": 0.5})
