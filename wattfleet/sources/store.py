@@ -107,6 +107,7 @@ class Store:
     def commit(self, *changes: Change, **notes: object) -> dict[str, list[str]]:
         """Write the changes side by side, then make them count in one step. Returns each table's new paths."""
         tables = {change.table: self._entry_after(change) for change in changes}
+        self._refuse_foreign_data(tables)
         if len(tables) < len(changes):
             raise ValueError("A commit can change each table only once")
         staged, version = f"{_STAGED}/{uuid.uuid4().hex}", self._marker["version"] + 1
@@ -185,16 +186,19 @@ class Store:
         return rows.withColumns({name: F.expr(f"CAST({name} AS {stored[name]})") for name in differing})
 
     def _entry_after(self, change: Change) -> dict:
-        """A table's layout and columns after a change. A first commit must not hide data that is there."""
-        if change.table not in self and (
-            self.folder.is_file()
-            or any(name == change.table or name.endswith(".parquet") or "=" in name for name in self.folder.names())
-        ):
-            raise ValueError(f"{self.folder.path} holds data but is no store; convert it to a new store first")
+        """A table's layout and columns after a change."""
         known = self._entry(change.table)["columns"] if change.table in self and change.mode != "replace" else []
         written = self._fitted_to_table(change).schema.jsonValue()["fields"]
         return {"by": change.by, "columns": list({column["name"]: column for column in known + written}.values())}
 
+    def _refuse_foreign_data(self, tables: Collection[str]) -> None:
+        """A commit must neither hide the rows of an ordinary Parquet table nor adopt a folder that is there."""
+        is_table = self._marker["version"] == 0 and (
+            self.folder.is_file() or any(name.endswith(".parquet") or "=" in name for name in self.folder.names())
+        )
+        if is_table or any(table not in self and self.folder.exists(table) for table in tables):
+            raise ValueError(f"{self.folder.path} holds data but is no store; convert it to a new store first")
+
     def _entry(self, table: str) -> dict:
         if table not in self:
             raise FileNotFoundError(f"{self.folder.path} holds no table {table!r}")

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wattfleet.functions.sql import exprs, struct
 from wattfleet.sources.devices import device_info
 from wattfleet.sources.rejects import rejected_captures, set_aside
+from wattfleet.sources.repeats import Lookback
 from wattfleet.sources.store import Change, Store
 from wattfleet.streaming.feeds import update_store
 
@@ -21,8 +22,9 @@ def keep_inventory(reads: DataFrame, output: str, every: str | None = None) -> S
 
     def upsert(store: Store, batch: DataFrame, batch_id: int) -> None:
         heard = latest_per_meter(device_info(batch).selectExpr("*", "ts AS first_seen"))
-        rejects = set_aside(store, rejected_captures("device_blocks", batch))
-        store.commit(Change(INVENTORY, heard, by=None), rejects, batch_id=batch_id)
+        lookback = Lookback.for_late(store, batch)
+        rejects = set_aside(store, rejected_captures("device_blocks", batch), lookback)
+        store.commit(Change(INVENTORY, heard, by=None), rejects, batch_id=batch_id, **lookback.notes)
 
     return update_store(reads, output, upsert, every)
 
