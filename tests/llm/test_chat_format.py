@@ -9,8 +9,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import ordered, prose, table, tuples, with_clashing_columns
 from wattfleet.llm import queries
+from wattfleet.llm import queries
 from wattfleet.llm.chat_format import ChatTemplate, format_chats, read_back
 
 TURNS = {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
@@ -108,3 +110,7 @@ def test_an_ambiguous_template_is_an_error(spark):
 def test_the_given_conversations_round_trip(spark, data_dir):
     turns = queries.corpus_table(spark, data_dir, "conversations")
     assert tuples(read_back(format_chats(turns)), *DIGESTS) == plain_digests(turns.select(*TURNS).collect())
+
+
+def test_the_query_equals_its_sql(spark, data_dir):
+    assert_same_rows(queries.chat_round_trip(spark, data_dir), run_sql(data_dir, queries.CHAT_ROUND_TRIP_SQL))

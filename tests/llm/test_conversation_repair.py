@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ordered, table, tuples, with_clashing_columns
+from wattfleet.llm import queries
 from wattfleet.llm.conversation_repair import repair_conversations, repair_report
 from wattfleet.llm.edit_lattice import END, START, cheapest_edits, crossings, seam_states
 
@@ -155,3 +156,8 @@ def test_a_long_conversation_is_never_gathered(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert tuples(repair_report(repair_conversations(table(spark, [], TURNS)))) == []
+
+
+def test_the_query_equals_the_plain_version(spark, data_dir):
+    stored = tuples(queries.corpus_table(spark, data_dir, "conversations"), *TURNS)
+    assert tuples(queries.repaired_conversations(spark, data_dir)) == plain_reports(stored)

@@ -8,7 +8,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import ordered, table, tuples, with_clashing_columns
+from wattfleet.llm import queries
 from wattfleet.llm.url_filter import ALLOW, BLOCK, judge_pages, rule_table
 from wattfleet.llm.urls import declared_aliases, resolve
 
@@ -126,3 +128,8 @@ def test_empty_tables_and_unknown_actions(spark):
     assert judge_pages(page, rule_table(spark, [])).first().verdict == ALLOW
     with pytest.raises(PySparkException, match="allow or block"):
         judge_pages(page, rule_table(spark, [("deny", "bad.test", "/")]))
+
+
+def test_the_query_equals_its_sql(spark, data_dir):
+    verdicts = queries.url_verdicts(spark, data_dir).drop("alias_rule")
+    assert_same_rows(verdicts, run_sql(data_dir, queries.OWN_VERDICTS_SQL))

@@ -10,7 +10,9 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattfleet.llm.chat_format import format_chats, read_back
 from wattfleet.llm.columns import WORD, whole_text, word_count, words
+from wattfleet.llm.conversation_repair import repair_conversations, repair_report
 from wattfleet.llm.decontamination import find_leaks
 from wattfleet.llm.lexical_search import search
 from wattfleet.llm.mixing import plan_mix
@@ -22,12 +24,19 @@ from wattfleet.llm.quality_classifier import CompressionClassifier
 from wattfleet.llm.sharding import ShardTable
 from wattfleet.llm.substring_dedup import remove_repeated_passages
 from wattfleet.llm.token_store import TokenStore
+from wattfleet.llm.url_filter import ALLOW, BLOCK, judge_pages, rule_table
 from wattfleet.sources.tables import table_path
 from wattfleet.workspace import materialize, new_location
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 64
+URL_RULES = (
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+)
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -70,6 +79,27 @@ TEXT_STATISTICS_SQL = r"""
 """
 
 
+def url_verdicts(spark: SparkSession, data_dir: str, redirects: DataFrame | None = None) -> DataFrame:
+    """Each page's verdict under ``URL_RULES``, spread over the aliases that it or a log of ``redirects`` names."""
+    return judge_pages(corpus_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES), redirects)
+
+
+# The verdicts of pages that have no aliases.
+OWN_VERDICTS_SQL = f"""
+    WITH parts AS (
+        SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS part,
+               translate(part['host'], '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS host,
+               part['path'] AS path
+        FROM pages),
+    rules(action, domain, prefix) AS (VALUES {", ".join(map(str, URL_RULES))}),
+    ruled AS (
+        SELECT *, (SELECT arg_max([action, domain || prefix], length(domain || prefix)) FROM rules
+                   WHERE ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)) AS own
+        FROM parts)
+    SELECT page_id, host, path, own[2] AS rule, coalesce(own[1], 'allow') AS verdict FROM ruled
+"""
+
+
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents to shards, and return them as read back, each with its slot and shard."""
     return ShardTable.numbered(SHARDS).write(corpus_table(spark, data_dir), new_location(spark, "shards"))
@@ -125,6 +155,27 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_round_trip(spark: SparkSession, data_dir: str, more_turns: DataFrame | None = None) -> DataFrame:
+    """Render the conversations, with any ``more_turns``, and report their turns and loss masks as read back."""
+    turns = corpus_table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
+    return read_back(format_chats(turns if more_turns is None else turns.unionByName(more_turns)))
+
+
+# Markers take 8 characters per turn, and escaping a control string 4 more. No text may hold an escape itself.
+CHAT_ROUND_TRIP_SQL = r"""
+    WITH turns AS (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations),
+    joined AS (
+        SELECT conv_id, count(*) AS n_turns,
+               string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text) AS lines,
+               string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn NULLS LAST, role, text) AS loss,
+               sum(8 + length(role || text) + 4 * len(regexp_extract_all(text, '</?s>|\[/?INST\]')))::BIGINT AS chars
+        FROM turns GROUP BY conv_id)
+    SELECT conv_id, n_turns, sha256(lines) AS turns_sha256, length(loss) AS loss_chars, sha256(loss) AS loss_sha256,
+           chars AS formatted_chars
+    FROM joined
+"""
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint over 3-word shingles, and the smallest id that it reaches in steps of 2 bits."""
     groups = near_duplicate_groups(corpus_table(spark, data_dir))
@@ -143,6 +194,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repaired_conversations(spark: SparkSession, data_dir: str, turns: DataFrame | None = None) -> DataFrame:
+    """The faults and the cheapest repair of each conversation: as it is stored, or as ``turns`` has it."""
+    stored = corpus_table(spark, data_dir, "conversations")
+    return repair_report(repair_conversations(stored if turns is None else turns), expected=stored)
+
+
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 documents that match each benchmark item best."""
     return search(corpus_table(spark, data_dir), corpus_table(spark, data_dir, "benchmark"))
