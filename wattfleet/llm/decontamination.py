@@ -85,12 +85,15 @@ def _digest() -> Column:
 def _held_shingles(items: DataFrame, rule: LeakRule) -> DataFrame:
     """The ``hash`` of every shingle of each ``item``, with their ``width`` and their number, the item's ``size``."""
 
-    @F.arrow_udf("width BIGINT, hashes ARRAY<BIGINT>")
-    def shingled(texts: pa.Array) -> pa.Array:
+    def of_slice(texts: pa.Array) -> pa.Array:
         shingles = Shingles(texts, rule.shingle_words, pad=True)
         hashes = pa.ListArray.from_arrays(shingles.bounds.astype(np.int32), shingles.hashes.view(np.int64))
         return pa.StructArray.from_arrays([shingles.widths, hashes], ["width", "hashes"])
 
+    @F.arrow_udf("width BIGINT, hashes ARRAY<BIGINT>")
+    def shingled(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([of_slice(texts[rows]) for rows in slices(texts)])
+
     found = items.select(F.xxhash64("item_id", "text").alias("item"), shingled("text").alias("found"))
     return found.selectExpr("item", "found.width", "size(found.hashes) AS size", "explode(found.hashes) AS hash")
 
