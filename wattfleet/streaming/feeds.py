@@ -105,6 +105,7 @@ def with_deliveries(captures: DataFrame, limit: int) -> DataFrame | None:
         return None
     counted = materialize(attach(captures, busy, ["meter_id"], "semi").groupBy("meter_id", "seq").count())
     per_delivery = max(limit // counted.selectExpr("max(count)").first()[0], 1)
+    # With one time for all, a series is in the order of seq alone.
     cuts = (
         Series.split(counted.selectExpr("meter_id", "seq", f"{EPOCH} AS ts"))
         .numbered("rank")
