@@ -16,13 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from wattfleet.llm.batches import slices
 from wattfleet.llm.columns import bind, packed, unpacked, whole_text, words
-from wattfleet.llm.joins import crowded_keys
 from wattfleet.llm.super_kmers import Windows
 from wattfleet.scaling.limits import GROUP_ROWS
 from wattfleet.scaling.skew import salted_join
@@ -32,6 +31,8 @@ from wattfleet.workspace import materialize
 _PASSAGE = ("doc_id", "digest", "start")
 _PLACED = ", ".join(f"{name} BIGINT" for name in _PASSAGE)
 
+_WINDOWS_WORTH_A_ROUND = 10_000
+
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _OUTCOME = pa.struct({"n_words": pa.int64(), "n_removed": pa.int64(), "removed": _SPANS, "kept_text": pa.string()})
 _SPACED_WORD = re.compile(rb"\S+\s*")
@@ -70,17 +71,17 @@ def _key(doc_id: str, digest: str, start: str) -> Column:
 
 def _rounds(passages: DataFrame, width: int, minimiser_words: int) -> Iterator[DataFrame]:
     """The spans of repeated windows that each round finds. Without a crowded minimiser, there is only one."""
-    limit = GROUP_ROWS.of(passages.sparkSession)
     for number in itertools.count():
         cuts = materialize(_cuts(passages, width, min(minimiser_words << number, width)))
         counted = cuts.groupBy("minimiser").agg(
             F.sum("windows").alias("count"), (F.min("doc_id") < F.max("doc_id")).alias("is_shared")
         )
         shared = materialize(counted.where("is_shared").drop("is_shared"))
-        crowded = crowded_keys(shared, "minimiser")
+        total, largest = shared.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
+        limit = _heat_windows(passages.sparkSession, total, width)
+        crowded = shared.where(F.col("count") > limit) if largest > limit else None
 
-        # Heats hold a few strings at least, or they would decide nothing.
-        heats = F.ceil(F.col("count") / max(limit, 4 * width))
+        heats = F.ceil(F.col("count") / limit)
         heat = F.pmod(F.xxhash64(F.lit(number), *_PASSAGE, "first"), heats)
         addressed = salted_join(cuts, shared, ["minimiser"], crowded).withColumns(
             {"bucket": F.xxhash64("minimiser", heat), "is_final": heats == 1}
@@ -95,6 +96,13 @@ def _rounds(passages: DataFrame, width: int, minimiser_words: int) -> Iterator[D
         passages = judged.where("text IS NOT NULL").select(_key(*_PASSAGE), "text").distinct()
 
 
+def _heat_windows(spark: SparkSession, total: int, width: int) -> int:
+    """The most windows in one bucket: what a task can hold, and no more than its even share of the ``total``."""
+    share = max(total // int(spark.conf.get("spark.sql.shuffle.partitions")), _WINDOWS_WORTH_A_ROUND)
+    # A heat must hold a few strings, or it would decide nothing.
+    return max(min(share, GROUP_ROWS.of(spark)), 4 * width)
+
+
 def _cuts(passages: DataFrame, width: int, gram_words: int) -> DataFrame:
     """Where the super-k-mers of each passage lie: their ``minimiser``, ``first`` word and number of ``windows``."""
 
