@@ -10,6 +10,7 @@ from wattfleet.operators import fleet, statistics
 from wattfleet.plans import dashboard, quality
 from wattfleet.plans.sql_parts import LONG
 from wattfleet.scaling import quantiles
+from wattfleet.scaling.limits import BROADCAST_BYTES
 from wattfleet.scaling.quantiles import aggregate_with_medians, exact_quantiles, value_cells
 
 
@@ -69,6 +70,17 @@ def test_a_store_of_all_measures_is_described_in_groups_of_columns(spark):
     assert rows(statistics.describe(readings), "measure", "q75") == [(f"m{n:03}", 3 * n) for n in range(165)]
 
 
+def test_brackets_that_are_too_large_to_broadcast_are_split_by_columns(spark, monkeypatch):
+    readings = spark.range(5).selectExpr("'A' AS meter_id", *(f"double({n} * id) AS m{n}" for n in range(7)))
+    monkeypatch.setattr(statistics, "attach", lambda *_: pytest.fail("The readings were about to be shuffled"))
+    spark.conf.set(BROADCAST_BYTES.setting, "300")
+    try:
+        described = statistics.describe(readings)
+    finally:
+        spark.conf.unset(BROADCAST_BYTES.setting)
+    assert rows(described, "measure", "mean_value", "q75") == [(f"m{n}", 2 * n, 3 * n) for n in range(7)]
+
+
 def test_describe_takes_percentiles_and_sizes(spark):
     readings = series(spark, [at()] * 7, p1=[1, 2, 3, 4, 100, NAN, INF], pf1=[-0.5, *[None] * 6], f=[None] * 7)
     described = statistics.describe(readings, percentiles=[0.05, 0.975], by_size=["pf1"])

@@ -5,13 +5,14 @@ from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattfleet.catalog import Catalog, column_names
 from wattfleet.functions.sql import array, exprs, listed, literal
 from wattfleet.functions.values import is_finite
 from wattfleet.readings import catalog_columns, measure_columns, numbered_values
 from wattfleet.scaling.quantiles import bracketed_quantiles, sketched_brackets
-from wattfleet.scaling.skew import attach
+from wattfleet.scaling.skew import attach, fits_broadcast
 from wattfleet.workspace import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -20,6 +21,7 @@ _SERIES = ["meter_id", "place"]
 
 # Wider rows would fall out of Spark's code generation.
 _MEASURES_PER_SCAN = 48
+_FEWEST_MEASURES_PER_SCAN = 3
 
 
 def available_measures(readings: DataFrame, catalog: Catalog) -> DataFrame:
@@ -56,7 +58,8 @@ def describe(
     sized = (f"abs({name}) AS {name}" if name in by_size else name for name in measures)
     readings = readings.selectExpr("meter_id", *sized)
     groups = batched(measures, _MEASURES_PER_SCAN)
-    return reduce(DataFrame.union, (_describe_columns(readings, group, fractions) for group in groups))
+    parts = (_described(readings, group, fractions, _brackets(readings, group, fractions)) for group in groups)
+    return reduce(DataFrame.union, parts)
 
 
 def describe_as_json(readings: DataFrame, measure: str = "all", percentiles: Sequence[float] = QUARTILES) -> DataFrame:
@@ -69,40 +72,63 @@ def describe_as_json(readings: DataFrame, measure: str = "all", percentiles: Seq
     )
 
 
-def _describe_columns(readings: DataFrame, measures: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    # Moments are taken about a value near the median. No digits cancel then, and a constant series has no deviation.
-    edges = [f"_edge{number}" for number in range(2 * len(fractions))]
-    fields = listed(f"found[{number}] AS {name}" for number, name in enumerate([*edges, "_centre"]))
+def _brackets(readings: DataFrame, measures: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+    """For each meter, ``_brackets``: the ``place`` of each measure that it has logged, its edges and its centre."""
+    fields = listed(f"found[{number}] AS {name}" for number, name in enumerate([*_edges(fractions), "_centre"]))
     sketched = array(sketched_brackets(name, [*fractions.values(), 0.5]) for name in measures)
     placed = f"transform({sketched}, (found, place) -> struct(place AS place, {fields}))"
-    logged = f"filter({placed}, one -> one._centre IS NOT NULL)"
-    brackets = materialize(readings.groupBy("meter_id").agg(*exprs(f"{logged} AS _brackets")))
+    return readings.groupBy("meter_id").agg(*exprs(f"filter({placed}, one -> one._centre IS NOT NULL) AS _brackets"))
+
+
+def _described(
+    readings: DataFrame, measures: Sequence[str], fractions: Mapping[str, float], brackets: DataFrame, first: int = 0
+) -> DataFrame:
+    """The second scan, for the ``measures`` whose places start at ``first``."""
+    brackets = materialize(brackets)
+    if fits_broadcast(brackets):
+        bracketed = readings.join(F.broadcast(brackets), "meter_id")
+    elif len(measures) <= _FEWEST_MEASURES_PER_SCAN:
+        bracketed = attach(readings, brackets, ["meter_id"])
+    else:
+        # Two scans of half the columns cost little more than one, and far less than a shuffle of the readings.
+        def half(start: int, stop: int) -> DataFrame:
+            own = f"filter(_brackets, one -> one.place - {first} BETWEEN {start} AND {stop - 1}) AS _brackets"
+            halved = brackets.selectExpr("meter_id", own)
+            return _described(readings, measures[start:stop], fractions, halved, first + start)
+
+        return half(0, len(measures) // 2).union(half(len(measures) // 2, len(measures)))
 
     values = (
-        attach(readings, brackets, ["meter_id"])
-        .selectExpr("meter_id", f"CAST({array(measures)} AS ARRAY<DOUBLE>) AS _values", "_brackets")
+        bracketed.selectExpr("meter_id", f"CAST({array(measures)} AS ARRAY<DOUBLE>) AS _values", "_brackets")
         .selectExpr("meter_id", "_values", "inline(_brackets)")
-        .selectExpr("*", "_values[place] AS value")
+        .selectExpr("*", f"_values[place - {first}] AS value")
         .where(is_finite("value"))
     )
+    places = literal({"place": place, "measure": name} for place, name in enumerate(measures, first))
+    centre = "get(filter(_brackets, one -> one.place = place), 0)._centre AS _centre"
+    series = brackets.selectExpr("*", f"inline({places})").selectExpr(*_SERIES, "measure", centre)
+    return _figures(series, values, fractions)
+
+
+def _figures(series: DataFrame, values: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
+    # Moments are taken about a value near the median. No digits cancel then, and a constant series has no deviation.
     off = "(value - _centre)"
-    figures = bracketed_quantiles(values, _SERIES, fractions, edges, _total=off, _squares=f"{off} * {off}")
-    return (
-        brackets.selectExpr("meter_id", f"posexplode({literal(measures)}) AS (place, measure)", "_brackets")
-        .selectExpr(*_SERIES, "measure", "get(filter(_brackets, one -> one.place = place), 0)._centre AS _centre")
-        .join(figures.hint("merge"), _SERIES, "left")
-        .selectExpr(
-            "meter_id",
-            "measure",
-            "nvl(n, 0) AS n",
-            "_centre + _total / n AS mean_value",
-            "sqrt(try_divide(greatest(_squares - _total / n * _total, 0), n - 1)) AS std_value",
-            "low AS min_value",
-            *fractions,
-            "high AS max_value",
-        )
+    found = bracketed_quantiles(values, _SERIES, fractions, _edges(fractions), _total=off, _squares=f"{off} * {off}")
+    return series.join(found.hint("merge"), _SERIES, "left").selectExpr(
+        "meter_id",
+        "measure",
+        "nvl(n, 0) AS n",
+        "_centre + _total / n AS mean_value",
+        "sqrt(try_divide(greatest(_squares - _total / n * _total, 0), n - 1)) AS std_value",
+        "low AS min_value",
+        *fractions,
+        "high AS max_value",
     )
 
 
+def _edges(fractions: Mapping[str, float]) -> list[str]:
+    return [f"_edge{number}" for number in range(2 * len(fractions))]
+
+
 def _column_name(fraction: float) -> str:
     return f"q{100 * fraction:02g}".replace(".", "_")
