@@ -106,7 +106,7 @@ def search(
 def _demands(named: DataFrame, postings: DataFrame, n_docs: int, bundle_items: int) -> DataFrame:
     """For each ``term`` and ``bundle`` that needs it: its ``stage``, and the ``slots`` and ``weights`` of the items."""
     holders = postings.groupBy("term").agg((F.sum(F.octet_length("places")) / PLACE.itemsize).alias("holders"))
-    weighed = attach(named, holders.join(named, "term", "semi"), ["term"]).selectExpr(
+    weighed = attach(named, holders.join(named.select("term").distinct(), "term"), ["term"]).selectExpr(
         "term",
         f"number DIV {bundle_items} AS bundle",
         f"greatest({STAGES - 1} - floor(log({_RARITY_STEP}, {n_docs} / holders)), 0) AS stage",
