@@ -1,7 +1,8 @@
 """Small inputs for the tests. All serials, readings and replies here are made up."""
 
 import struct
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wattfleet.scaling.limits import Limit
 from wattfleet.sources.tables import SCHEMAS
 
 NAN, INF = float("nan"), float("inf")
@@ -23,6 +25,15 @@ def at(seconds: float = 0, days: int = 0) -> datetime:
     return START + timedelta(days=days, seconds=seconds)
 
 
+@contextmanager
+def limited(spark: SparkSession, limit: Limit, value: int) -> Iterator[None]:
+    spark.conf.set(limit.setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(limit.setting)
+
+
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)

@@ -4,13 +4,13 @@ import math
 import numpy as np
 import pytest
 
-from tests.builders import INF, NAN, at, from_pandas, in_order, odd_fleet, rows, series, table
-from tests.compare import run_sql
+from tests.builders import INF, NAN, at, from_pandas, in_order, limited, odd_fleet, rows, series, table
+from tests.compare import assert_same_rows, run_sql
 from wattfleet.operators import fleet, statistics
 from wattfleet.plans import dashboard, quality
 from wattfleet.plans.sql_parts import LONG
 from wattfleet.scaling import quantiles
-from wattfleet.scaling.limits import BROADCAST_BYTES
+from wattfleet.scaling.limits import BROADCAST_BYTES, GROUP_ROWS
 from wattfleet.scaling.quantiles import aggregate_with_medians, exact_quantiles, value_cells
 
 
@@ -49,10 +49,12 @@ def test_medians_are_exact_in_small_and_crowded_groups(values, groups, either_pl
 
 
 @pytest.mark.parametrize("margin", [quantiles.BRACKET_MARGIN, 0.3, -0.05], ids=["usual", "overlapping", "missing"])
-def test_percentiles_are_exact_whatever_the_brackets(values, groups, either_plan, monkeypatch, margin):
+@pytest.mark.parametrize("group_rows", [3000, 40])
+def test_percentiles_are_exact_whatever_the_brackets(spark, values, groups, monkeypatch, margin, group_rows):
     monkeypatch.setattr(quantiles, "BRACKET_MARGIN", margin)
     fractions = (0, 0.013, 0.5, 0.9, 1)
-    found = statistics.describe(values.toDF("meter_id", "p1"), percentiles=fractions).where("n > 0")
+    with limited(spark, GROUP_ROWS, group_rows):
+        found = statistics.describe(values.toDF("meter_id", "p1"), percentiles=fractions).where("n > 0")
     expected = {name: pytest.approx(np.quantile(group, fractions), rel=1e-13) for name, group in groups.items()}
     assert {row[0]: row[6:-1] for row in rows(found)} == expected
 
@@ -71,14 +73,17 @@ def test_a_store_of_all_measures_is_described_in_groups_of_columns(spark):
 
 
 def test_brackets_that_are_too_large_to_broadcast_are_split_by_columns(spark, monkeypatch):
-    readings = spark.range(5).selectExpr("'A' AS meter_id", *(f"double({n} * id) AS m{n}" for n in range(7)))
+    readings = spark.range(101).selectExpr("'A' AS meter_id", *(f"float({n} * id) AS m{n:02}" for n in range(30)))
     monkeypatch.setattr(statistics, "attach", lambda *_: pytest.fail("The readings were about to be shuffled"))
-    spark.conf.set(BROADCAST_BYTES.setting, "300")
-    try:
+    with limited(spark, GROUP_ROWS, 100), limited(spark, BROADCAST_BYTES, 1500):
         described = statistics.describe(readings)
-    finally:
-        spark.conf.unset(BROADCAST_BYTES.setting)
-    assert rows(described, "measure", "mean_value", "q75") == [(f"m{n}", 2 * n, 3 * n) for n in range(7)]
+    assert rows(described, "measure", "mean_value", "q75") == [(f"m{n:02}", 50 * n, 75 * n) for n in range(30)]
+
+
+def test_the_bracketed_description_of_all_readings_equals_its_sql(spark, data_dir):
+    with limited(spark, GROUP_ROWS, 10_000):
+        described = quality.describe_measures(spark, data_dir)
+    assert_same_rows(described, run_sql(data_dir, quality.DESCRIBE_MEASURES_SQL))
 
 
 def test_describe_takes_percentiles_and_sizes(spark):

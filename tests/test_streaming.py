@@ -16,6 +16,7 @@ from tests.builders import (
     fleet,
     float_words,
     frame,
+    limited,
     rows,
     rows_on_disk,
     series,
@@ -128,11 +129,8 @@ def test_a_busy_meter_is_replayed_in_small_deliveries(spark, tmp_path):
     frames = [frame(seq, seq + int(random.integers(-3, 3)), *random.integers(0, 4, 2)) for seq in range(90)]
     pq.write_table(arrow_table("coil_frames", frames[::-1] + frames[::9]), tmp_path / "coil_frames.parquet")
     pq.write_table(arrow_table("coil_catalog", standard_coils()), tmp_path / "coil_catalog.parquet")
-    spark.conf.set(REPLAY_ROWS.setting, "40")
-    try:
+    with limited(spark, REPLAY_ROWS, 40):
         found = streams.stream_alarm_transitions(spark, str(tmp_path))
-    finally:
-        spark.conf.unset(REPLAY_ROWS.setting)
     assert_same_rows(found, run_sql(tmp_path, streams.STREAM_ALARM_TRANSITIONS_SQL))
     assert len(found.inputFiles()) >= 3
 
@@ -151,11 +149,8 @@ def test_a_burst_of_one_meter_never_exceeds_the_limit_in_a_batch(spark, catalog,
         return commit(store, result, **notes)
 
     monkeypatch.setattr(Store, "commit", noted)
-    spark.conf.set(REPLAY_ROWS.setting, "20")
-    try:
+    with limited(spark, REPLAY_ROWS, 20):
         found = getattr(streams, name)(spark, str(tmp_path))
-    finally:
-        spark.conf.unset(REPLAY_ROWS.setting)
     assert of_the_burst == [20, 20, 20]
     assert_same_rows(found, run_sql(tmp_path, getattr(streams, f"{name.upper()}_SQL")))
 

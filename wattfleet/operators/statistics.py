@@ -1,8 +1,8 @@
 """Descriptive statistics of each meter's measures."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
-from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from wattfleet.catalog import Catalog, column_names
 from wattfleet.functions.sql import array, exprs, listed, literal
 from wattfleet.functions.values import is_finite
-from wattfleet.readings import catalog_columns, measure_columns, numbered_values
-from wattfleet.scaling.quantiles import bracketed_quantiles, sketched_brackets
+from wattfleet.readings import catalog_columns, measure_columns, numbered_values, project
+from wattfleet.scaling.limits import GROUP_ROWS
+from wattfleet.scaling.quantiles import bracketed_quantiles, quantile_of_sorted, sketched_brackets
 from wattfleet.scaling.skew import attach, fits_broadcast
 from wattfleet.workspace import materialize
 
@@ -19,9 +20,15 @@ QUARTILES = (0.25, 0.5, 0.75)
 
 _SERIES = ["meter_id", "place"]
 
-# Wider rows would fall out of Spark's code generation.
-_MEASURES_PER_SCAN = 48
-_FEWEST_MEASURES_PER_SCAN = 3
+# Narrow rows stay within Spark's code generation, and a table of few files still gives every core a task.
+_MEASURES_PER_SCAN = 12
+
+
+class _Scan(NamedTuple):
+    """Measures that are read together, and the place of the ``first`` of them among all."""
+
+    first: int
+    measures: Sequence[str]
 
 
 def available_measures(readings: DataFrame, catalog: Catalog) -> DataFrame:
@@ -46,8 +53,9 @@ def describe(
 
     The 25% percentile is named ``q25``. Measures in ``by_size`` are described by their absolute values.
 
-    The readings are scanned twice, in groups of columns. The first scan sketches each series, which brackets its
-    percentiles. The second keeps only the few values inside those brackets and sums up the rest.
+    The readings are read twice, in groups of columns. The first pass sketches each series, which brackets its
+    percentiles. The second keeps only the few values inside those brackets and sums up the rest. A table that
+    one task could hold is simply sorted, series by series.
     """
     if not percentiles or not all(0 <= fraction <= 1 for fraction in percentiles):
         raise ValueError("Give at least one percentile, each between 0 and 1")
@@ -57,9 +65,12 @@ def describe(
     fractions = {_column_name(fraction): fraction for fraction in percentiles}
     sized = (f"abs({name}) AS {name}" if name in by_size else name for name in measures)
     readings = readings.selectExpr("meter_id", *sized)
-    groups = batched(measures, _MEASURES_PER_SCAN)
-    parts = (_described(readings, group, fractions, _brackets(readings, group, fractions)) for group in groups)
-    return reduce(DataFrame.union, parts)
+    firsts = range(0, len(measures), _MEASURES_PER_SCAN)
+    scans = [_Scan(first, measures[first : first + _MEASURES_PER_SCAN]) for first in firsts]
+    if readings.count() <= GROUP_ROWS.of(readings.sparkSession):
+        return _united(_described_by_sorting(readings, scan.measures, fractions) for scan in scans)
+    brackets = materialize(_united(_brackets(readings, scan, fractions) for scan in scans))
+    return _described(readings, scans, fractions, brackets)
 
 
 def describe_as_json(readings: DataFrame, measure: str = "all", percentiles: Sequence[float] = QUARTILES) -> DataFrame:
@@ -72,45 +83,68 @@ def describe_as_json(readings: DataFrame, measure: str = "all", percentiles: Seq
     )
 
 
-def _brackets(readings: DataFrame, measures: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    """For each meter, ``_brackets``: the ``place`` of each measure that it has logged, its edges and its centre."""
+def _described_by_sorting(readings: DataFrame, measures: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+    series = array(
+        f"struct({literal(name)}, avg({name}), stddev_samp({name}), sort_array(collect_list({name})))"
+        for name in measures
+    )
+    low, high = "get(_sorted, 0)", "get(_sorted, size(_sorted) - 1)"
+    return (
+        project(readings, measures, keep=["meter_id"])
+        .groupBy("meter_id")
+        .agg(*exprs(f"{series} AS _series"))
+        .selectExpr("meter_id", "inline(_series) AS (measure, _mean, _deviation, _sorted)")
+        .selectExpr(
+            "meter_id",
+            "measure",
+            "bigint(size(_sorted)) AS n",
+            # Rounding in a long sum must not move the mean of a constant series, nor give it a deviation.
+            f"least(greatest(_mean, {low}), {high}) AS mean_value",
+            f"IF({low} < {high}, _deviation, 0 * _deviation) AS std_value",
+            f"{low} AS min_value",
+            *(f"{quantile_of_sorted('_sorted', fraction)} AS {name}" for name, fraction in fractions.items()),
+            f"{high} AS max_value",
+        )
+    )
+
+
+def _brackets(readings: DataFrame, scan: _Scan, fractions: Mapping[str, float]) -> DataFrame:
+    """For each meter, ``_brackets``: the ``place``, edges and centre of each measure of a scan that it has logged."""
     fields = listed(f"found[{number}] AS {name}" for number, name in enumerate([*_edges(fractions), "_centre"]))
-    sketched = array(sketched_brackets(name, [*fractions.values(), 0.5]) for name in measures)
-    placed = f"transform({sketched}, (found, place) -> struct(place AS place, {fields}))"
-    return readings.groupBy("meter_id").agg(*exprs(f"filter({placed}, one -> one._centre IS NOT NULL) AS _brackets"))
+    sketched = array(sketched_brackets(name, [*fractions.values(), 0.5]) for name in scan.measures)
+    placed = f"transform({sketched}, (found, place) -> struct({scan.first} + place AS place, {fields}))"
+    logged = f"filter({placed}, one -> one._centre IS NOT NULL) AS _brackets"
+    return readings.groupBy("meter_id").agg(*exprs(f"{scan.first} AS _first", logged))
 
 
 def _described(
-    readings: DataFrame, measures: Sequence[str], fractions: Mapping[str, float], brackets: DataFrame, first: int = 0
+    readings: DataFrame, scans: Sequence[_Scan], fractions: Mapping[str, float], brackets: DataFrame
 ) -> DataFrame:
-    """The second scan, for the ``measures`` whose places start at ``first``."""
-    brackets = materialize(brackets)
-    if fits_broadcast(brackets):
-        bracketed = readings.join(F.broadcast(brackets), "meter_id")
-    elif len(measures) <= _FEWEST_MEASURES_PER_SCAN:
-        bracketed = attach(readings, brackets, ["meter_id"])
-    else:
-        # Two scans of half the columns cost little more than one, and far less than a shuffle of the readings.
-        def half(start: int, stop: int) -> DataFrame:
-            own = f"filter(_brackets, one -> one.place - {first} BETWEEN {start} AND {stop - 1}) AS _brackets"
-            halved = brackets.selectExpr("meter_id", own)
-            return _described(readings, measures[start:stop], fractions, halved, first + start)
-
-        return half(0, len(measures) // 2).union(half(len(measures) // 2, len(measures)))
-
-    values = (
-        bracketed.selectExpr("meter_id", f"CAST({array(measures)} AS ARRAY<DOUBLE>) AS _values", "_brackets")
-        .selectExpr("meter_id", "_values", "inline(_brackets)")
-        .selectExpr("*", f"_values[place - {first}] AS value")
-        .where(is_finite("value"))
-    )
-    places = literal({"place": place, "measure": name} for place, name in enumerate(measures, first))
+    """The second pass. Scans run together as far as their brackets can be broadcast together."""
+    brackets = brackets.where(f"_first BETWEEN {scans[0].first} AND {scans[-1].first}")
+    is_small = fits_broadcast(brackets)
+    if not is_small and len(scans) > 1:
+        halves = scans[: len(scans) // 2], scans[len(scans) // 2 :]
+        return _united(_described(readings, half, fractions, brackets) for half in halves)
+
+    def values(scan: _Scan) -> DataFrame:
+        own = brackets.where(f"_first = {scan.first}")
+        bracketed = readings.join(F.broadcast(own), "meter_id") if is_small else attach(readings, own, ["meter_id"])
+        return (
+            bracketed.selectExpr("meter_id", f"CAST({array(scan.measures)} AS ARRAY<DOUBLE>) AS _values", "_brackets")
+            .selectExpr("meter_id", "_values", "inline(_brackets)")
+            .selectExpr("*", f"_values[place % {_MEASURES_PER_SCAN}] AS value")
+            .where(is_finite("value"))
+        )
+
+    places = literal({"place": at, "measure": name} for first, names in scans for at, name in enumerate(names, first))
+    own_places = f"inline(slice({places}, _first - {scans[0].first} + 1, {_MEASURES_PER_SCAN}))"
     centre = "get(filter(_brackets, one -> one.place = place), 0)._centre AS _centre"
-    series = brackets.selectExpr("*", f"inline({places})").selectExpr(*_SERIES, "measure", centre)
-    return _figures(series, values, fractions)
+    series = brackets.selectExpr("*", own_places).selectExpr(*_SERIES, "measure", centre)
+    return _figures(series, [values(scan) for scan in scans], fractions)
 
 
-def _figures(series: DataFrame, values: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
+def _figures(series: DataFrame, values: Sequence[DataFrame], fractions: Mapping[str, float]) -> DataFrame:
     # Moments are taken about a value near the median. No digits cancel then, and a constant series has no deviation.
     off = "(value - _centre)"
     found = bracketed_quantiles(values, _SERIES, fractions, _edges(fractions), _total=off, _squares=f"{off} * {off}")
@@ -126,6 +160,10 @@ def _figures(series: DataFrame, values: DataFrame, fractions: Mapping[str, float
     )
 
 
+def _united(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, tables)
+
+
 def _edges(fractions: Mapping[str, float]) -> list[str]:
     return [f"_edge{number}" for number in range(2 * len(fractions))]
 

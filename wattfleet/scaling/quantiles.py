@@ -9,6 +9,7 @@ and Rivest, 1975), one is enough: it keeps the few values inside them, and only
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
@@ -62,9 +63,9 @@ def sketched_brackets(value: str, fractions: Iterable[float]) -> str:
 
 
 def bracketed_quantiles(
-    values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float], edges: Sequence[str], **sums: str
+    scans: Sequence[DataFrame], keys: Sequence[str], fractions: Mapping[str, float], edges: Sequence[str], **sums: str
 ) -> DataFrame:
-    """As ``exact_quantiles``, for rows that have the ``sketched_brackets`` of their group in the columns ``edges``.
+    """As ``exact_quantiles``, for ``scans`` whose rows have their group's ``sketched_brackets`` in ``edges``.
 
     The same pass yields each group's count ``n``, its ``low`` and ``high``, and the named ``sums``. Brackets decide
     only the cost: if one has missed its quantile, the values are read a second time.
@@ -72,11 +73,10 @@ def bracketed_quantiles(
     brackets = list(batched(edges, 2))
     cell = " + ".join(f"int(value >= {low}) + int(value > {high})" for low, high in brackets) + " AS cell"
     inside = " OR ".join(f"value >= {low} AND value <= {high}" for low, high in brackets)
-    counted = materialize(
-        values.groupBy(*exprs(*keys, cell, f"IF({inside}, value, {_OUTSIDE}) AS _kept"))
-        .agg(*exprs(*_EXTENT, "count(*) AS n", *(f"sum({term}) AS {name}" for name, term in sums.items())))
-        .withColumnRenamed("_kept", "value")
-    )
+    grouping = exprs(*keys, cell, f"IF({inside}, value, {_OUTSIDE}) AS _kept")
+    figures = exprs(*_EXTENT, "count(*) AS n", *(f"sum({term}) AS {name}" for name, term in sums.items()))
+    counted = reduce(DataFrame.union, (values.groupBy(*grouping).agg(*figures) for values in scans))
+    counted = materialize(counted.withColumnRenamed("_kept", "value"))
     merged = exprs("min(low) AS low", "max(high) AS high", *(f"sum({name}) AS {name}" for name in ("n", *sums)))
 
     # Unless they are too many for a task, the values inside the brackets are each a cell of their own at once.
@@ -85,7 +85,7 @@ def bracketed_quantiles(
     hidden = counted.selectExpr(*keys, "cell", "value", "n AS _times")
     missed = selection.hiding.join(hidden.where(f"value = {_OUTSIDE}"), [*keys, "cell"], "semi")
     if selection.is_open and not missed.isEmpty():
-        hidden = selection.hidden(values.selectExpr(*keys, "value", cell, "1 AS _times"))
+        hidden = selection.hidden(reduce(DataFrame.union, scans).selectExpr(*keys, "value", cell, "1 AS _times"))
     return counted.groupBy(*keys).agg(*merged).join(selection.finish(hidden).hint("merge"), list(keys))
 
 
