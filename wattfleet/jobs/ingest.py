@@ -60,12 +60,13 @@ def ingest_logs(spark: SparkSession, pattern: str, store_path: str, catalog: Cat
 
 def load_logs(store: Store, folder: LogFolder, chosen: DataFrame, catalog: Catalog) -> Loaded:
     """Commit the ledger entries, readings and rejected lines of the ``chosen`` files together."""
-    # Files keep landing and growing, so each is opened once and its text frozen before the three writes.
+    chosen = materialize(chosen)
+    # Files keep landing and growing, so each is opened once and its text frozen before the writes.
     files = materialize(folder.fetch(chosen))
     lines = data_lines(files, catalog.logged)
     readings = good_readings(lines, catalog.logged, keep=["file_path"])
-    new = Loaded(ledger.new_entries(files), readings, rejected_lines(lines))
-    if files.isEmpty():
+    new = Loaded(ledger.new_entries(chosen), readings, rejected_lines(lines))
+    if chosen.isEmpty():
         return new
     log.info("Loading new log files from %s into %s", folder.pattern, store.folder.path)
     written = store.commit(
