@@ -39,9 +39,10 @@ def text_statistics(text: Column | str) -> Column:
 def _repeated_words(tokens: Column) -> Column:
     """Sorted, equal windows are neighbours. Most texts have none, which distinct hashes prove without the sort."""
 
-    def each_window(values: Column, summary: Callable[[Column, Column], Column]) -> Column:
+    def each_window(values: Column, summary: Callable[[list[Column], Column], Column]) -> Column:
         lasts = F.slice(values, REPEAT_WINDOW, F.size(values))
-        return F.transform(lasts, lambda _, start: summary(F.slice(values, start + 1, REPEAT_WINDOW), start))
+        steps = range(REPEAT_WINDOW - 1)
+        return F.transform(lasts, lambda last, start: summary([*(values[start + step] for step in steps), last], start))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, rank: Column) -> Column:
@@ -53,11 +54,11 @@ def _repeated_words(tokens: Column) -> Column:
         new_words = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
 
-    def spelled(window: Column, start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", window).alias("words"), start.alias("start"))
+    def spelled(window: list[Column], start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window).alias("words"), start.alias("start"))
 
     word_hashes = F.transform(tokens, lambda word: F.xxhash64(word))
-    hashes = bind(word_hashes, lambda values: each_window(values, lambda window, _: F.xxhash64(window)))
+    hashes = bind(word_hashes, lambda values: each_window(values, lambda window, _: F.xxhash64(*window)))
     all_differ = F.size(F.array_distinct(hashes)) > F.size(tokens) - REPEAT_WINDOW
     placed = each_window(tokens, spelled)
     return F.when(all_differ, 0).otherwise(bind(bind(F.sort_array(placed), repeated_starts), covered))
