@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -24,14 +24,15 @@ from wattfleet.llm.batches import slices
 from wattfleet.llm.columns import bind, packed, unpacked, whole_text, words
 from wattfleet.llm.super_kmers import Windows
 from wattfleet.scaling.limits import GROUP_ROWS
-from wattfleet.scaling.skew import salted_join
+from wattfleet.scaling.skew import attach
 from wattfleet.workspace import materialize
 
 # A passage is known by its document's id, a hash that tells apart the texts of one id, and its first word there.
 _PASSAGE = ("doc_id", "digest", "start")
 _PLACED = ", ".join(f"{name} BIGINT" for name in _PASSAGE)
 
-_WINDOWS_WORTH_A_ROUND = 10_000
+# A super-k-mer has about this many words for each of its windows.
+_WORDS_PER_WINDOW = 4
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _OUTCOME = pa.struct({"n_words": pa.int64(), "n_removed": pa.int64(), "removed": _SPANS, "kept_text": pa.string()})
@@ -71,75 +72,77 @@ def _key(doc_id: str, digest: str, start: str) -> Column:
 
 def _rounds(passages: DataFrame, width: int, minimiser_words: int) -> Iterator[DataFrame]:
     """The spans of repeated windows that each round finds. Without a crowded minimiser, there is only one."""
+    # The most words in one bucket. A heat must hold a few strings, or it would decide nothing.
+    limit = max(_WORDS_PER_WINDOW * GROUP_ROWS.of(passages.sparkSession), 8 * width)
     for number in itertools.count():
         cuts = materialize(_cuts(passages, width, min(minimiser_words << number, width)))
         counted = cuts.groupBy("minimiser").agg(
-            F.sum("windows").alias("count"), (F.min("doc_id") < F.max("doc_id")).alias("is_shared")
+            F.sum("length").alias("words"), (F.min("doc_id") < F.max("doc_id")).alias("is_shared")
         )
-        shared = materialize(counted.where("is_shared").drop("is_shared"))
-        total, largest = shared.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
-        limit = _heat_windows(passages.sparkSession, total, width)
-        crowded = shared.where(F.col("count") > limit) if largest > limit else None
-
-        heats = F.ceil(F.col("count") / limit)
-        heat = F.pmod(F.xxhash64(F.lit(number), *_PASSAGE, "first"), heats)
-        addressed = salted_join(cuts, shared, ["minimiser"], crowded).withColumns(
-            {"bucket": F.xxhash64("minimiser", heat), "is_final": heats == 1}
-        )
-        buckets = _strings(passages, addressed, width).repartition("bucket").sortWithinPartitions("bucket")
-        judged = buckets.mapInArrow(functools.partial(_judge, width), f"{_PLACED}, end BIGINT, text STRING")
-        if crowded is None:
-            yield judged
+        shared = materialize(counted.where("is_shared"))
+        crowded = shared.where(f"words > {limit}").selectExpr("minimiser", f"ceil(words / {limit}) AS heats")
+        if crowded.count() == 0:
+            yield _decided(passages, cuts, shared, width)
             return
-        judged = materialize(judged)
-        yield judged.where("text IS NULL")
-        passages = judged.where("text IS NOT NULL").select(_key(*_PASSAGE), "text").distinct()
 
+        cuts = attach(cuts, crowded, ["minimiser"], "left")
+        yield _decided(passages, cuts.where("heats IS NULL"), shared, width)
 
-def _heat_windows(spark: SparkSession, total: int, width: int) -> int:
-    """The most windows in one bucket: what a task can hold, and no more than its even share of the ``total``."""
-    share = max(total // int(spark.conf.get("spark.sql.shuffle.partitions")), _WINDOWS_WORTH_A_ROUND)
-    # A heat must hold a few strings, or it would decide nothing.
-    return max(min(share, GROUP_ROWS.of(spark)), 4 * width)
+        heat = F.pmod(F.xxhash64(F.lit(number), *_PASSAGE, "first"), "heats")
+        contested = _listed(cuts.where("heats IS NOT NULL"), F.xxhash64("minimiser", heat))
+        judged = materialize(_judged(attach(passages, contested, ["key"]), width, is_heat=True))
+        yield judged.where("text IS NULL")
+        passages = judged.where("text IS NOT NULL").select(_key(*_PASSAGE), "text").distinct()
 
 
 def _cuts(passages: DataFrame, width: int, gram_words: int) -> DataFrame:
-    """Where the super-k-mers of each passage lie: their ``minimiser``, ``first`` word and number of ``windows``."""
+    """Where the super-k-mers of each passage lie: their ``minimiser``, ``first`` word and ``length`` in words."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
             runs = Windows(part["text"], width).super_kmers(gram_words)
             places = {name: part[name].take(runs.row) for name in _PASSAGE}
-            yield pa.record_batch(places | {"minimiser": runs.value, "first": runs.first, "windows": runs.count})
+            found = {"minimiser": runs.value, "first": runs.first, "length": runs.count + width - 1}
+            yield pa.record_batch(places | found)
 
     texts = passages.select("key.*", whole_text("text").alias("text")).where("doc_id IS NOT NULL")
-    return texts.mapInArrow(cut, f"{_PLACED}, minimiser BIGINT, first BIGINT, windows BIGINT")
+    return texts.mapInArrow(cut, f"{_PLACED}, minimiser BIGINT, first BIGINT, length BIGINT")
+
+
+def _decided(passages: DataFrame, cuts: DataFrame, shared: DataFrame, width: int) -> DataFrame:
+    """The spans of the repeats among those ``cuts`` whose minimiser is ``shared``, with one bucket for each."""
+    listed = _listed(cuts.join(shared, "minimiser", "semi"), F.col("minimiser"))
+    return _judged(passages.join(listed.hint("shuffle_hash"), "key"), width, is_heat=False)
+
+
+def _listed(cuts: DataFrame, bucket: Column) -> DataFrame:
+    each = F.struct(bucket.alias("bucket"), "first", "length")
+    return cuts.groupBy(_key(*_PASSAGE)).agg(F.collect_set(each).alias("cuts"))
 
 
-def _strings(passages: DataFrame, cuts: DataFrame, width: int) -> DataFrame:
-    """The ``text`` of the super-k-mers that ``cuts`` lists, each a passage of its own."""
-    each = F.collect_set(F.struct("bucket", "is_final", "first", "windows"))
-    listed = cuts.groupBy(_key(*_PASSAGE)).agg(each.alias("cuts"))
+def _judged(passages: DataFrame, width: int, is_heat: bool) -> DataFrame:
+    """Send the ``cuts`` of each passage as strings to their buckets, and sort the windows there."""
 
     def spelled(tokens: Column, cut: Column) -> Column:
-        stretch = F.slice(tokens, cut["first"].cast("int") + 1, cut["windows"].cast("int") + width - 1)
+        stretch = F.slice(tokens, cut["first"].cast("int") + 1, cut["length"].cast("int"))
         return cut.withField("text", F.array_join(stretch, " "))
 
     strings = bind(words(whole_text("text")), lambda tokens: F.transform("cuts", lambda cut: spelled(tokens, cut)))
     return (
-        passages.join(listed.hint("shuffle_hash"), "key")
-        .select("key", F.inline(strings))
-        .selectExpr("bucket", "is_final", "key.doc_id", "key.digest", "key.start + first AS start", "text")
+        passages.select("key", F.inline(strings))
+        .selectExpr("bucket", "key.doc_id", "key.digest", "key.start + first AS start", "text")
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(functools.partial(_judge, width, is_heat), f"{_PLACED}, end BIGINT, text STRING")
     )
 
 
-def _judge(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The spans of repeated windows, and with their ``text`` those that have won only a heat."""
+def _judge(width: int, is_heat: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The spans of repeated windows. After a heat also those of the others, with their ``text``."""
     for strings in _whole_buckets(batches):
         windows = Windows(strings["text"], width)
         runs = windows.repeats(strings["doc_id"].to_numpy())
-        told = runs.value | ~strings["is_final"].to_numpy(zero_copy_only=False)[runs.row]
-        rows, firsts, counts, is_repeat = (column[told] for column in runs)
+        rows, firsts, counts, is_repeat = (column[runs.value | is_heat] for column in runs)
         starts = strings["start"].to_numpy()[rows] + firsts
         texts = [None if lost else windows.text(*run) for lost, *run in zip(is_repeat, rows, firsts, counts)]
         spans = {"start": starts, "end": starts + counts + width - 1, "text": pa.array(texts, pa.string())}
