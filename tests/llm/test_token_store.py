@@ -1,3 +1,4 @@
+import itertools
 import os
 import zlib
 from collections import Counter
@@ -48,6 +49,15 @@ def test_the_memo_never_changes_an_id(name):
     check()
 
 
+def test_no_text_is_cut_by_what_its_neighbour_holds(tokenizer):
+    edges = ["", " ", "\n", "\n\n", "  ", " \n", "a", "0", ".", "..", "'s", "é"]
+    short = ["".join(pair) for pair in itertools.product(edges, repeat=2)]
+    texts = [text for pair in itertools.product(short, repeat=2) for text in pair]
+    ids, bounds = TextEncoder(Path(vocabulary()).read_text(encoding="utf-8")).encode(pa.array(texts))
+    expected = {text: tokenizer.encode(text, add_special_tokens=False).ids for text in short}
+    assert [text for text, part in zip(texts, np.split(ids, bounds[1:-1])) if part.tolist() != expected[text]] == []
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.tuples(st.lists(st.integers(0, 4), min_size=1), st.integers(1, 9)), min_size=1), st.data())
 def test_any_range_of_a_grammar_reads_back(runs, data):

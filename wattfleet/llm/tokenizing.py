@@ -57,6 +57,8 @@ class TextEncoder:
         starts_word = (data > 0x20) & ~_is_any(data, (*_WIDE_SPACE_LEADS, *self._added_leads))
         cut = np.zeros(len(data) + 1, bool)
         cut[:-2] = space[:-1] & starts_word[1:]
+        # The white space that ends one text opens no word of the next.
+        cut[offsets - 1] = False
         cut[1:-1] |= is_letter(data[:-1]) & _is_any(data[1:], _SENTENCE_MARKS)
         cut[offsets] = True
         return np.flatnonzero(cut)
