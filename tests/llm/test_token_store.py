@@ -1,4 +1,5 @@
 import itertools
+import json
 import os
 import zlib
 from collections import Counter
@@ -58,6 +59,26 @@ def test_no_text_is_cut_by_what_its_neighbour_holds(tokenizer):
     assert [text for text, part in zip(texts, np.split(ids, bounds[1:-1])) if part.tolist() != expected[text]] == []
 
 
+def test_new_words_reach_the_tokenizer_in_few_texts(tokenizer, monkeypatch):
+    encoder, asked = TextEncoder(Path(vocabulary()).read_text(encoding="utf-8")), []
+    ask = encoder._ask_tokenizer
+    monkeypatch.setattr(encoder, "_ask_tokenizer", lambda texts: asked.extend(texts) or ask(texts))
+    text = "".join(f" wört{number}" for number in range(3000))
+    for _ in range(2):
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(asked) < 10
+
+
+def test_a_vocabulary_that_lacks_a_byte_keeps_its_ids():
+    gapped = json.loads(Path(vocabulary()).read_text(encoding="utf-8"))
+    # This is how a byte-level vocabulary spells the byte 1.
+    del gapped["model"]["vocab"]["ā"]
+    plain, texts = Tokenizer.from_str(json.dumps(gapped)), ["one\x01\x01\x01 two three", "three two"]
+    ids, bounds = TextEncoder(json.dumps(gapped)).encode(pa.array(texts))
+    found = [part.tolist() for part in np.split(ids, bounds[1:-1])]
+    assert found == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.tuples(st.lists(st.integers(0, 4), min_size=1), st.integers(1, 9)), min_size=1), st.data())
 def test_any_range_of_a_grammar_reads_back(runs, data):

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from wattfleet.llm.batches import binary_array, is_letter, is_space, slices, utf8_bytes
 
@@ -16,6 +17,8 @@ _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 _SENTENCE_MARKS = b".,!?;:"
 
+_PIECES_PER_CHAIN = 512
+
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, asking it about each word only once.
@@ -52,27 +55,60 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes of text each id stands for. A byte-level vocabulary spells a byte as one character."""
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        added = self._tokenizer.get_added_tokens_decoder()
+        sizes |= {number: len(token.content.encode()) for number, token in added.items()}
+        return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        space = is_space(data)
-        starts_word = (data > 0x20) & ~_is_any(data, (*_WIDE_SPACE_LEADS, *self._added_leads))
-        cut = np.zeros(len(data) + 1, bool)
-        cut[:-2] = space[:-1] & starts_word[1:]
-        # The white space that ends one text opens no word of the next.
-        cut[offsets - 1] = False
+        cut = self._word_starts(data, offsets)
         cut[1:-1] |= is_letter(data[:-1]) & _is_any(data[1:], _SENTENCE_MARKS)
         cut[offsets] = True
         return np.flatnonzero(cut)
 
+    def _word_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each byte and for the end, whether it is the white space that opens a word."""
+        starts_word = (data > 0x20) & ~_is_any(data, (*_WIDE_SPACE_LEADS, *self._added_leads))
+        starts = np.zeros(len(data) + 1, bool)
+        starts[:-2] = is_space(data[:-1]) & starts_word[1:]
+        # The white space that ends one text opens no word of the next.
+        starts[offsets - 1] = False
+        return starts
+
     def _recall(self, pieces: pa.Array) -> pa.ListArray:
         # The pieces met first tend to be the frequent ones, so a full memo gives up its newer half.
         while self._pieces.nbytes + self._ids.nbytes > self._memo_bytes and len(self._pieces):
             half = len(self._pieces) // 2
             self._pieces, self._ids = self._pieces[:half], self._ids[:half]
-        known = len(self._pieces)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._pieces, pieces]))
-        self._pieces = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._ask_tokenizer(self._pieces[known:].cast(pa.string()))])
-        return self._ids.take(numbered.indices[known:])
+
+        # The memo is looked up in the batch, whose hash table is the smaller one and stays in the processor's cache.
+        numbered = pc.dictionary_encode(pieces)
+        found = pc.index_in(self._pieces, value_set=numbered.dictionary)
+        places = np.full(len(numbered.dictionary), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._pieces) + np.arange(len(new))
+
+        if len(new):
+            new_pieces = numbered.dictionary.take(new)
+            self._pieces = pa.concat_arrays([self._pieces, new_pieces])
+            self._ids = pa.concat_arrays([self._ids, self._ask_in_chains(new_pieces)])
+        return self._ids.take(places).take(numbered.indices)
+
+    def _ask_in_chains(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of each piece. The library is slow on many tiny texts, so pieces are chained into longer ones.
+
+        One that opens a word keeps its ids whatever it follows. The tokens' sizes then tell where each piece ends.
+        """
+        data, offsets = utf8_bytes(pieces)
+        may_follow = self._word_starts(data, offsets)[offsets]
+        may_follow[::_PIECES_PER_CHAIN] = False
+        ids = self._ask_tokenizer(binary_array(data, offsets[~may_follow]).cast(pa.string())).values
+        token_starts = np.cumulative_sum(self._token_bytes[ids.to_numpy()], include_initial=True)
+        return pa.ListArray.from_arrays(np.searchsorted(token_starts, offsets).astype(np.int32), ids)
 
     def _ask_tokenizer(self, texts: pa.Array) -> pa.ListArray:
         answers = [self._ids[:0]]
@@ -83,17 +119,23 @@ class TextEncoder:
 
 
 def _splits_like_byte_bpe(settings: dict) -> bool:
-    splitter = settings["pre_tokenizer"] or {}
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     added_are_plain = not any(
         token["lstrip"] or token["rstrip"] or set(token["content"].encode()) & set(b" \t\n\v\f\r" + _SENTENCE_MARKS)
         for token in settings["added_tokens"]
     )
+    spells_every_byte = (
+        model.get("type") == "BPE"
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(character in model["vocab"] for character in ByteLevel.alphabet())
+    )
     return (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and added_are_plain
+        and spells_every_byte
     )
 
 
