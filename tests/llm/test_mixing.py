@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose, sql_over, table, tuples, with_clashing_columns
-from wattfleet.llm import queries
+from wattfleet.llm import prefix_sums, queries
 from wattfleet.llm.columns import word_count
 from wattfleet.llm.mixing import mix_documents, plan_mix
 from wattfleet.workspace import materialize
@@ -76,6 +76,19 @@ def test_repeated_rows_share_what_is_left_at_the_cut(spark):
     assert Counter(row.text for row in mix_documents(docs, (1,), share=1.5).collect()) == {"a b c d": 7, "a b": 1}
 
 
+def test_a_large_tie_at_the_cut_is_summed_in_small_ranges(spark, small_limits, monkeypatch):
+    dealt, attach = [], prefix_sums.attach
+    monkeypatch.setattr(prefix_sums, "attach", lambda rows, *others: dealt.append(rows) or attach(rows, *others))
+    rows = [(1, "web", 4)] * 301 + [(None, "books", 7)] * 200
+
+    plan = plan_mix(table(spark, rows, SIZES), (1, 2), share=0.9).collect()
+
+    assert Counter(row[:3] for row in plan) == Counter(rows)
+    assert_budgets_are_met(plan)
+    ranges = Counter(row["_range"] for row in dealt[-1].collect())
+    assert ranges.total() == len(rows) and max(ranges.values()) <= 80
+
+
 def test_documents_follow_the_plan_and_stay_in_their_partition(spark):
     docs = documents(spark, [(n, prose(n, n % 23), "en", "abc"[n % 3]) for n in range(300)])
     plan = plan_mix(docs.withColumn("size", word_count("text")), (5, 2, 1))

@@ -7,7 +7,7 @@ fate by comparing its key with the one at which its source was cut, so the texts
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattfleet.llm.columns import WORD, packed, unpacked, word_count
@@ -32,9 +32,8 @@ def plan_mix(rows: DataFrame, weights: Weights, share: float = 1.0, max_epochs:
     count. The result depends on ``seed`` but not on partitioning, and an empty table gives no rows.
     """
     keyed = _keyed(rows, F.coalesce(F.col("size").cast("long"), F.lit(0)), seed)
-    planned = _plan(keyed, weights, share, max_epochs)
-    taken = F.expr("size * epochs + least(size, greatest(remainder - position, 0))")
-    return unpacked(planned.withColumn("taken", taken), "source_size", "target", "budget", "taken")
+    planned = _with_taken(keyed, _cuts(keyed, weights, share, max_epochs))
+    return unpacked(planned, "source_size", "target", "budget", "taken")
 
 
 def mix_documents(
@@ -46,7 +45,7 @@ def mix_documents(
     texts included, add nothing to a budget and are left out. Texts of any length are counted whole.
     """
     keyed = _keyed(docs, word_count("text"), seed)
-    cuts = materialize(_cuts(_plan(materialize(keyed.drop("row")), weights, share, max_epochs)))
+    cuts = _cuts(keyed, weights, share, max_epochs)
     epochs = F.explode(F.expr("IF(taken > 0, sequence(0, int((taken - 1) DIV size)), array())"))
     copies = _with_taken(keyed, cuts).select("row", "size", "taken", epochs.alias("epoch"))
 
@@ -64,20 +63,27 @@ def _keyed(rows: DataFrame, size: Column, seed: int) -> DataFrame:
     return sized.withColumn("key", key).drop("doc_id")
 
 
-def _plan(keyed: DataFrame, weights: Weights, share: float, max_epochs: int) -> DataFrame:
-    """Add the columns of ``_budgets``, and the ``position`` of each row: the tokens before it in its source."""
+def _cuts(keyed: DataFrame, weights: Weights, share: float, max_epochs: int) -> DataFrame:
+    """Each source's ``_budgets``, and the ``cut`` that ends its partial epoch, if it has one.
+
+    A cut has the last ``key`` that is read, the tokens that are ``left`` for it, and the number of ``rows`` with it.
+    """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or share < 0 or max_epochs < 1:
         raise ValueError("Give weights and a share that are not negative, and at least one epoch")
 
-    # Prefix sums in two levels: over the totals of a source's ranges, then over the rows of each range.
-    ranged = _with_key_ranges(keyed)
+    # Rows with equal keys are summed up first, so that no number of repeats crowds a range.
+    keys = keyed.groupBy("source", "key").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+    ranged = _with_key_ranges(materialize(keys))
+
+    # Prefix sums in two levels: over the totals of a source's ranges, then over the keys of each range.
     totals = materialize(ranged.groupBy("source", "key_range").agg(F.sum("size").alias("size")))
-    sources = totals.groupBy("source").agg(F.sum("size").alias("source_size"))
+    budgets = _budgets(totals.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, max_epochs)
     starts = totals.select("source", "key_range", sum_before("size", ["source"], ["key_range"]).alias("range_start"))
-    starts = starts.join(_budgets(sources, weights, share, max_epochs), "source")
-    position = F.col("range_start") + sum_before("size", ["source", "key_range"], ["key"])
-    return attach(ranged, starts, ["source", "key_range"]).withColumn("position", position)
+    placed = attach(ranged, starts.join(budgets, "source"), ["source", "key_range"])
+    left = F.col("remainder") - F.col("range_start") - sum_before("size", ["source", "key_range"], ["key"])
+    cut = F.max(F.when(F.col("left") > 0, F.struct("key", "left", "rows")))
+    return materialize(placed.withColumn("left", left).groupBy(*budgets.columns).agg(cut.alias("cut")))
 
 
 def _with_key_ranges(keyed: DataFrame) -> DataFrame:
@@ -123,27 +129,23 @@ def _with_weight(sources: DataFrame, count: int, weights: Weights) -> DataFrame:
     return numbered.withColumn("weight", F.lit([float(weight) for weight in weights])[turn])
 
 
-def _cuts(planned: DataFrame) -> DataFrame:
-    """Each source's whole ``epochs``, and the ``cut`` that ends the partial one, if it has one.
-
-    A cut has the last ``key`` that is read, the tokens that are ``left`` for it, and whether rows are ``tied`` on it.
-    """
-    peers = Window.partitionBy("source", "key_range").orderBy("key").rangeBetween(Window.currentRow, Window.currentRow)
-    left = F.col("remainder") - F.col("position")
-    reached = F.when(left > 0, F.struct("key", left.alias("left"), "tied"))
-    return (
-        planned.withColumn("tied", F.count("*").over(peers) > 1)
-        .groupBy("source", "epochs")
-        .agg(F.max(reached).alias("cut"))
-    )
-
-
 def _with_taken(keyed: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Add the tokens ``taken`` of each row. Only rows that are tied at a cut meet in a task, to share what is left."""
-    at_tied_cut = F.expr("(cut.tied AND key = cut.key) IS TRUE")
-    alone = attach(keyed, cuts, ["source"]).where(~at_tied_cut).withColumn("used", F.lit(0))
-    tied = attach(keyed, cuts.where("cut.tied"), ["source"]).where(at_tied_cut)
-    tied = tied.withColumn("used", sum_before("size", ["source"], [F.xxhash64(F.col("row").cast("string"))]))
+    """Add its source's row of ``cuts`` and the tokens ``taken`` to each row. Rows tied at a cut share what is left."""
+    marked, at_tied_cut = attach(keyed, cuts, ["source"]), F.expr("(cut.rows > 1 AND key = cut.key) IS TRUE")
+    judged = marked.withColumn("used", F.lit(0))
+    if n_tied := cuts.where("cut.rows > 1").agg(F.sum("cut.rows")).first()[0]:
+        judged = judged.where(~at_tied_cut).unionByName(_with_used(marked.where(at_tied_cut), n_tied))
     taken = """size * epochs + CASE
         WHEN key < cut.key THEN size WHEN key = cut.key THEN least(size, greatest(cut.left - used, 0)) ELSE 0 END"""
-    return alone.unionByName(tied).withColumn("taken", F.expr(taken))
+    return judged.withColumn("taken", F.expr(taken))
+
+
+def _with_used(tied: DataFrame, count: int) -> DataFrame:
+    """Add the tokens ``used`` by the earlier rows of each source's tie, however many they are.
+
+    Rows are ordered by a hash of their content. Equal ones may come in any order, as long as it stays fixed.
+    """
+    order = {"content": F.xxhash64(F.col("row").cast("string")), "copy": F.monotonically_increasing_id()}
+    summed = with_sums_before(materialize(tied.withColumns(order)), count, ["source", *order], before=F.col("size"))
+    starts = summed.groupBy("source").agg(F.min("before").alias("start"))
+    return attach(summed, starts, ["source"]).select(*tied.columns, F.expr("before - start AS used"))
