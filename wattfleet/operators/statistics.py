@@ -18,7 +18,8 @@ from wattfleet.workspace import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-_SERIES = ["meter_id", "place"]
+# Every value is grouped by its series, and a number is hashed several times faster than the meter's name.
+_SERIES = ["_owner", "place"]
 
 # Narrow rows stay within Spark's code generation, and a table of few files still gives every core a task.
 _MEASURES_PER_SCAN = 12
@@ -37,7 +38,7 @@ def available_measures(readings: DataFrame, catalog: Catalog) -> DataFrame:
     names = catalog_columns(held, "measure", "api_no", "code", "csv_code")
     return (
         numbered_values(readings, column_names(held), keep=["meter_id", "ts"])
-        .groupBy(*_SERIES)
+        .groupBy("meter_id", "place")
         .agg(*exprs("count(*) AS n_values", "min(ts) AS first_ts", "max(ts) AS last_ts"))
         .selectExpr("meter_id", *names, "n_values", "first_ts", "last_ts")
     )
@@ -69,7 +70,8 @@ def describe(
     scans = [_Scan(first, measures[first : first + _MEASURES_PER_SCAN]) for first in firsts]
     if readings.count() <= GROUP_ROWS.of(readings.sparkSession):
         return _united(_described_by_sorting(readings, scan.measures, fractions) for scan in scans)
-    brackets = materialize(_united(_brackets(readings, scan, fractions) for scan in scans))
+    brackets = _united(_brackets(readings, scan, fractions) for scan in scans)
+    brackets = materialize(brackets.withColumn("_owner", F.monotonically_increasing_id()))
     return _described(readings, scans, fractions, brackets)
 
 
@@ -114,7 +116,9 @@ def _brackets(readings: DataFrame, scan: _Scan, fractions: Mapping[str, float])
     sketched = array(sketched_brackets(name, [*fractions.values(), 0.5]) for name in scan.measures)
     placed = f"transform({sketched}, (found, place) -> struct({scan.first} + place AS place, {fields}))"
     logged = f"filter({placed}, one -> one._centre IS NOT NULL) AS _brackets"
-    return readings.groupBy("meter_id").agg(*exprs(f"{scan.first} AS _first", logged))
+    # Inside the sketch's aggregate, the test for missing values would be interpreted instead of compiled.
+    values = project(readings, scan.measures, keep=["meter_id"])
+    return values.groupBy("meter_id").agg(*exprs(f"{scan.first} AS _first", logged))
 
 
 def _described(
@@ -131,8 +135,8 @@ def _described(
         own = brackets.where(f"_first = {scan.first}")
         bracketed = readings.join(F.broadcast(own), "meter_id") if is_small else attach(readings, own, ["meter_id"])
         return (
-            bracketed.selectExpr("meter_id", f"CAST({array(scan.measures)} AS ARRAY<DOUBLE>) AS _values", "_brackets")
-            .selectExpr("meter_id", "_values", "inline(_brackets)")
+            bracketed.selectExpr("_owner", f"CAST({array(scan.measures)} AS ARRAY<DOUBLE>) AS _values", "_brackets")
+            .selectExpr("_owner", "_values", "inline(_brackets)")
             .selectExpr("*", f"_values[place % {_MEASURES_PER_SCAN}] AS value")
             .where(is_finite("value"))
         )
@@ -140,7 +144,7 @@ def _described(
     places = literal({"place": at, "measure": name} for first, names in scans for at, name in enumerate(names, first))
     own_places = f"inline(slice({places}, _first - {scans[0].first} + 1, {_MEASURES_PER_SCAN}))"
     centre = "get(filter(_brackets, one -> one.place = place), 0)._centre AS _centre"
-    series = brackets.selectExpr("*", own_places).selectExpr(*_SERIES, "measure", centre)
+    series = brackets.selectExpr("*", own_places).selectExpr(*_SERIES, "meter_id", "measure", centre)
     return _figures(series, [values(scan) for scan in scans], fractions)
 
 

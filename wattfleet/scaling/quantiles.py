@@ -15,7 +15,6 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame
 
 from wattfleet.functions.sql import exprs, listed, literal
-from wattfleet.functions.values import finite
 from wattfleet.scaling.limits import GROUP_ROWS
 from wattfleet.scaling.skew import any_crowded, attach, by_group_size, crowded_groups
 from wattfleet.workspace import materialize
@@ -55,8 +54,8 @@ def exact_quantiles(
 
 
 def sketched_brackets(value: str, fractions: Iterable[float]) -> str:
-    """SQL for an aggregate: a lower and an upper edge for each quantile in turn; null if no ``value`` is finite."""
-    sketch = f"kll_sketch_agg_double({finite(value)}, {_SKETCH_SIZE})"
+    """SQL for an aggregate: a lower and an upper edge for each quantile of a finite ``value``; null without any."""
+    sketch = f"kll_sketch_agg_double({value}, {_SKETCH_SIZE})"
     ranks = (min(max(share + side * BRACKET_MARGIN, 0.0), 1.0) for share in fractions for side in (-1, 1))
     edges = f"kll_sketch_get_quantile_double({sketch}, {literal(ranks)})"
     return f"IF(kll_sketch_get_n_double({sketch}) > 0, {edges}, NULL)"
