@@ -124,6 +124,20 @@ def test_a_capture_that_lands_after_a_later_one_is_set_aside(spark, tmp_path):
     assert rows(feed.read(REJECTED_CAPTURES), "seq", "reason", "raw") == [(2, "out_of_order", '{"mask":2}')]
 
 
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "coil_frames")
+    for number in range(4):
+        feed.deliver([(seq, "A", at(seq), *flickering_reply(seq)) for seq in range(10 * number, 10 * number + 10)])
+        os.utime(feed.inbox / f"{number}.parquet", (1 + number, 1 + number))
+    limit = 2 * max(path.stat().st_size for path in feed.inbox.iterdir())
+    frames = read_feed(spark, str(feed.inbox), feed.kind, files_per_batch=1000, bytes_per_batch=limit)
+    query = stateful.notify_transitions(frames, feed.output, standard_coils())
+    query.awaitTermination()
+    assert [batch.numInputRows for batch in query.recentProgress] == [20, 20]
+    expected = [(seq, "cleared" if seq % 2 else "raised") for seq in range(40)]
+    assert rows(feed.read(stateful.TRANSITIONS), "seq", "transition") == expected
+
+
 def test_a_busy_meter_is_replayed_in_small_deliveries(spark, tmp_path):
     random = np.random.default_rng(0)
     frames = [frame(seq, seq + int(random.integers(-3, 3)), *random.integers(0, 4, 2)) for seq in range(90)]

@@ -177,7 +177,7 @@ def _measures(spark: SparkSession, catalog: Catalog, options: argparse.Namespace
 def _follow(spark: SparkSession, catalog: Catalog, options: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files that land in a folder."""
     columns = band.FEED_COLUMNS if options.job == "band" else ()
-    feed = read_feed(spark, options.feed, FEEDS[options.job], columns, options.files_per_batch)
+    feed = read_feed(spark, options.feed, FEEDS[options.job], columns, options.files_per_batch, options.bytes_per_batch)
     output, every = options.output, options.every
     names = [entry.api_no for entry in _chosen_measures(catalog, options)]
     jobs = {
@@ -235,6 +235,7 @@ def _parser() -> argparse.ArgumentParser:
         "--aggregate": {"choices": STATISTICS, "help": "of each bucket of the resampled series (default: mean)"},
         "--append": {"action": "store_true", "help": "keep the store's earlier readings"},
         "--bins": {"type": _bins, "help": "lower limit, upper limit and number of a histogram's bins: 1,1000,999"},
+        "--bytes-per-batch": {"type": int, "help": "bound a micro-batch by its files' size, not by their number"},
         "--days": {"nargs": "+", "help": "such as 2024-03-05 (default: all)"},
         "--every": {"help": "keep running at this interval, such as '1 minute'"},
         "--files-per-batch": {"type": int, "default": 1000, "help": "most files in one micro-batch"},
@@ -275,7 +276,7 @@ def _parser() -> argparse.ArgumentParser:
         _series: "source what --meters --range --rule --today",
         _describe: "source --meters --measure --percentiles --range --today",
         _measures: "--held-by --meters",
-        _follow: "job feed output --measures --phase --style --every --files-per-batch",
+        _follow: "job feed output --measures --phase --style --every --files-per-batch --bytes-per-batch",
         _query: "name data_dir",
     }
     parser = argparse.ArgumentParser(prog="wattfleet", description=__doc__)

@@ -23,15 +23,24 @@ _CHECKPOINT = "_checkpoint"
 
 
 def read_feed(
-    spark: SparkSession, path: str, table: str, columns: Sequence[str] = (), files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    table: str,
+    columns: Sequence[str] = (),
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """The Parquet files that land under ``path``, as a stream with the declared schema of ``table``.
 
     A stream reads every column that is declared, used or not, so a job on a wide table should name its ``columns``.
+    ``bytes_per_batch`` takes the place of ``files_per_batch``. It bounds the share of a backlog that one meter's task
+    can get, except that a larger file still makes a micro-batch of its own.
     """
     schema = StructType([field for field in StructType.fromDDL(SCHEMAS[table]) if not columns or field.name in columns])
     options = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
-    if files_per_batch:
+    if bytes_per_batch:
+        options["maxBytesPerTrigger"] = str(bytes_per_batch)
+    elif files_per_batch:
         options["maxFilesPerTrigger"] = str(files_per_batch)
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
