@@ -14,6 +14,7 @@ from wattfleet.folders import Folder
 from wattfleet.functions.sql import exprs, literal
 from wattfleet.functions.times import bucket_start
 from wattfleet.readings import IDENTITY, measure_columns, project
+from wattfleet.scaling.layout import TASK, deal, task_key
 from wattfleet.sources.outputs import REPLACED
 from wattfleet.sources.store import READINGS, Change, Store, days_of
 
@@ -52,12 +53,15 @@ def age_out(store: Store, archive: Store, cut_off: date) -> list[str]:
 def summarize(readings: DataFrame) -> DataFrame:
     measures = measure_columns(readings)
     figures = (f"{how}({name}) AS {name}_{kind}" for name in measures for kind, how in _STATISTICS.items())
+    # A summary is wider than a reading, so for a meter that logs seldom it is the summaries that fill a task.
+    per_measure = f"greatest(n_rows, {len(_STATISTICS)} * least(n_rows, {3600 // BUCKET_SECONDS}))"
+    dealt = deal(project(readings, measures), f"{len(measures) + 1} * {per_measure}")
     return (
-        project(readings, measures)
-        .selectExpr("*", f"{bucket_start(BUCKET_SECONDS)} AS _bucket")
-        .groupBy("meter_id", "_bucket")
+        dealt.selectExpr("*", f"{bucket_start(BUCKET_SECONDS)} AS _bucket")
+        .groupBy("meter_id", "_bucket", *task_key(dealt))
         .agg(*exprs("min(seq) AS seq", "count(*) AS n_rows", *figures))
         .withColumnRenamed("_bucket", "ts")
+        .drop(TASK)
     )
 
 
@@ -98,4 +102,5 @@ def _merged(summaries: DataFrame) -> DataFrame:
             f"try_divide(sum({name}_mean * {name}_n), sum({name}_n)) AS {name}_mean",
             f"max({name}_max) AS {name}_max",
         ]
-    return summaries.groupBy("meter_id", "ts").agg(*exprs(*figures))
+    dealt = deal(summaries)
+    return dealt.groupBy("meter_id", "ts", *task_key(dealt)).agg(*exprs(*figures))

@@ -22,6 +22,10 @@ class Limit(NamedTuple):
 # Most rows of one group that a single task sorts or holds. A day logged every second and loaded twice fits.
 GROUP_ROWS = Limit("spark.wattfleet.groupRows", 250_000)
 
+# About the most bytes of wide rows that a task sorts or aggregates. In memory a field takes its bytes even when null.
+TASK_BYTES = Limit("spark.wattfleet.taskBytes", 128 << 20)
+FIELD_BYTES = 8
+
 # Most rows and bytes of a lookup table that is broadcast.
 BROADCAST_ROWS = Limit("spark.wattfleet.broadcastRows", 500_000)
 BROADCAST_BYTES = Limit("spark.wattfleet.broadcastBytes", 64 << 20)

@@ -28,11 +28,15 @@ from pyspark.sql.types import StructType
 
 from wattfleet.folders import Folder
 from wattfleet.functions.times import DAY
+from wattfleet.scaling.layout import TASK, deal, task_key
 from wattfleet.sources.outputs import REPLACED
 
 READINGS = "readings"
 _MARKERS, _STAGED = "_commit", "_staged"
 
+# Rows of up to so many columns cannot shrink much in a shuffle, so Spark's own sizing of tasks suits them.
+_NARROW_COLUMNS = 16
+
 
 @dataclass(frozen=True)
 class Change:
@@ -152,9 +156,8 @@ class Store:
         table, rows = change.table, self._fitted_to_table(change)
         if change.by:
             order = [column for column in ("meter_id", "ts") if column in rows.columns]
-            # Rebalancing gives a small partition one file and shares a large one among many tasks.
-            rows = rows.hint("rebalance", change.by).sortWithinPartitions(change.by, *order)
-        rows.write.parquet(f"{self.folder.path}/{staged}/{table}", partitionBy=change.by, compression="zstd")
+            rows = _shared_out(rows, change.by).sortWithinPartitions(change.by, *order)
+        rows.drop(TASK).write.parquet(f"{self.folder.path}/{staged}/{table}", partitionBy=change.by, compression="zstd")
         replaced = set(change.retired)
         if table in self and change.mode != "append":
             days = [name.removeprefix("day=") for name in self.folder.names(f"{staged}/{table}")]
@@ -188,7 +191,7 @@ class Store:
     def _entry_after(self, change: Change) -> dict:
         """A table's layout and columns after a change."""
         known = self._entry(change.table)["columns"] if change.table in self and change.mode != "replace" else []
-        written = self._fitted_to_table(change).schema.jsonValue()["fields"]
+        written = self._fitted_to_table(change).drop(TASK).schema.jsonValue()["fields"]
         return {"by": change.by, "columns": list({column["name"]: column for column in known + written}.values())}
 
     def _refuse_foreign_data(self, tables: Collection[str]) -> None:
@@ -220,5 +223,11 @@ class Store:
                 yield f"{folder}/{entry.name}", entry.size
 
 
+def _shared_out(rows: DataFrame, by: str) -> DataFrame:
+    """Give a small partition of a table one file, and share a large one among many tasks."""
+    is_wide_series = by == "day" and {"meter_id", "ts"} <= set(rows.columns) and len(rows.columns) > _NARROW_COLUMNS
+    return deal(rows) if is_wide_series or task_key(rows) else rows.hint("rebalance", by)
+
+
 def _marker_name(version: int) -> str:
     return f"{_MARKERS}/{version:08d}.json"
