@@ -61,3 +61,21 @@ def test_a_crowded_second_is_written_by_many_tasks(spark, store):
 def test_rows_that_a_layout_has_not_measured_are_kept(spark):
     readings = series(spark, [at(), at(days=1), None], p1=[1, 2, 3])
     assert rows(Layout.of(readings.where("p1 = 1")).deal(readings), *readings.columns) == rows(readings)
+
+
+@pytest.fixture
+def logs(tmp_path) -> str:
+    text = "\n".join(["Date;Time;PSYS", *(f"8/3/2024;{hour}:00:00;{hour}" for hour in range(24))])
+    return write_files(tmp_path / "logs", {f"M{meter}_1.csv": text for meter in range(10)})
+
+
+def assert_loaded_in_bounded_tasks(store: Store) -> None:
+    store.refresh()
+    assert largest_task(store) < 2 * SMALL_TASK
+    expected = [(f"M{meter}", at(3600 * hour), hour) for meter in range(10) for hour in range(24)]
+    assert rows(store.read(), "meter_id", "ts", "psys") == expected
+
+
+def test_logs_of_few_measures_are_converted_in_bounded_tasks(spark, catalog, store, logs):
+    maintenance.convert(spark, logs, store.folder.path, catalog)
+    assert_loaded_in_bounded_tasks(store)

@@ -36,7 +36,8 @@ def read_readings(spark: SparkSession, path: str, catalog: Catalog) -> DataFrame
         return read_stored(spark, path)
     location = Folder(spark, path)
     if _suffix(path) in (LOG_SUFFIX, "") or (location.exists() and not location.is_file()):
-        return read_logs(LogFolder(spark, path).read(), catalog.logged)
+        # Readings are counted before they are written, so the text is kept and each log is opened only once.
+        return read_logs(materialize(LogFolder(spark, path).read()), catalog.logged)
     raise ValueError(f"{path} names neither logs nor a store")
 
 
