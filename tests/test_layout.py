@@ -79,3 +79,8 @@ def assert_loaded_in_bounded_tasks(store: Store) -> None:
 def test_logs_of_few_measures_are_converted_in_bounded_tasks(spark, catalog, store, logs):
     maintenance.convert(spark, logs, store.folder.path, catalog)
     assert_loaded_in_bounded_tasks(store)
+
+
+def test_a_backlog_of_logs_is_streamed_in_bounded_tasks(spark, catalog, store, logs):
+    watch_logs(spark, logs, store.folder.path, catalog).awaitTermination()
+    assert_loaded_in_bounded_tasks(store)
