@@ -84,3 +84,8 @@ def test_logs_of_few_measures_are_converted_in_bounded_tasks(spark, catalog, sto
 def test_a_backlog_of_logs_is_streamed_in_bounded_tasks(spark, catalog, store, logs):
     watch_logs(spark, logs, store.folder.path, catalog).awaitTermination()
     assert_loaded_in_bounded_tasks(store)
+
+
+def test_a_day_of_logs_is_ingested_in_bounded_tasks(spark, catalog, store, logs):
+    ingest.ingest_logs(spark, logs, store.folder.path, catalog)
+    assert_loaded_in_bounded_tasks(store)
