@@ -89,3 +89,29 @@ def test_a_backlog_of_logs_is_streamed_in_bounded_tasks(spark, catalog, store, l
 def test_a_day_of_logs_is_ingested_in_bounded_tasks(spark, catalog, store, logs):
     ingest.ingest_logs(spark, logs, store.folder.path, catalog)
     assert_loaded_in_bounded_tasks(store)
+
+
+@pytest.fixture
+def committed_plans(monkeypatch, capsys) -> list[str]:
+    plans, commit = [], Store.commit
+
+    def explain_and_commit(store: Store, change: Change):
+        change.rows.explain()
+        plans.append(capsys.readouterr().out)
+        return commit(store, change)
+
+    monkeypatch.setattr(Store, "commit", explain_and_commit)
+    return plans
+
+
+def test_copies_are_dropped_in_the_bounded_tasks_that_write_the_rest(spark, store, committed_plans):
+    maintenance.deduplicate(wide(spark, [*range(0, 86_400, 3600)] * 2, 50), store)
+    assert "Exchange hashpartitioning" not in committed_plans[-1]
+    assert largest_task(store) < 2 * SMALL_TASK
+    expected = sorted((f"M{meter}", at(3600 * hour), hour, 2, True) for meter in range(50) for hour in range(24))
+    assert rows(store.read(), "meter_id", "ts", "p1", "n_copies", "conflicting") == expected
+
+
+def test_copies_that_fill_many_tasks_leave_one_row(spark, store):
+    maintenance.deduplicate(wide(spark, [7] * 2000 + [8]), store)
+    assert rows(store.read(), "ts", "p1", "n_copies") == [(at(7), 0, 2000), (at(8), 2000, 1)]

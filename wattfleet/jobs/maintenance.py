@@ -9,6 +9,7 @@ from wattfleet.catalog import Catalog
 from wattfleet.folders import Folder
 from wattfleet.operators.duplicates import checked_first_copies, first_copies, latest_lines, merge_corrections
 from wattfleet.operators.selection import as_single_precision
+from wattfleet.scaling.layout import deal
 from wattfleet.scaling.skew import attach
 from wattfleet.sources.downloads import LOG_SUFFIX, LogFolder
 from wattfleet.sources.logs import data_lines, good_readings, read_logs
@@ -71,7 +72,7 @@ def upsert_logs(store: Store, files: DataFrame, catalog: Catalog) -> None:
 
 def deduplicate(readings: DataFrame, store: Store) -> None:
     """Make the first copy of each reading the content of ``store``, which may be the one that they come from."""
-    store.commit(Change(READINGS, checked_first_copies(readings), "replace"))
+    store.commit(Change(READINGS, checked_first_copies(deal(readings)), "replace"))
 
 
 def compact(

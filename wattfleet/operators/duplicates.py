@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from wattfleet.functions.sql import exprs, struct
 from wattfleet.functions.values import fingerprint, finite
 from wattfleet.readings import measure_columns
+from wattfleet.scaling.layout import task_key
 
 KEY = ("meter_id", "ts")
 
@@ -12,17 +13,18 @@ KEY = ("meter_id", "ts")
 def first_copies(readings: DataFrame, **over_copies: str) -> DataFrame:
     """The reading with the lowest ``seq`` of each meter and second, whole, with NaN and infinities as null.
 
-    ``over_copies`` adds named aggregates over all readings of that second.
+    ``over_copies`` adds named aggregates over all readings of that second. Rows that a ``Layout`` has dealt out stay
+    in their tasks.
     """
-    measures = measure_columns(readings)
-    others = [column for column in readings.columns if column not in (*KEY, *measures, *over_copies)]
+    measures, keys = measure_columns(readings), [*KEY, *task_key(readings)]
+    others = [column for column in readings.columns if column not in (*keys, *measures, *over_copies)]
     aggregates = (f"{aggregate} AS {name}" for name, aggregate in over_copies.items())
     return (
         readings.selectExpr("*", f"{struct([*others, *measures])} AS _row")
-        .groupBy(*KEY)
+        .groupBy(*keys)
         .agg(*exprs("min_by(_row, seq) AS _row", *aggregates))
         .selectExpr(
-            *KEY,
+            *keys,
             *(f"_row.{column}" for column in others),
             *over_copies,
             *(f"{finite(f'_row.{name}')} AS {name}" for name in measures),
