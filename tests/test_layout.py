@@ -115,3 +115,23 @@ def test_copies_are_dropped_in_the_bounded_tasks_that_write_the_rest(spark, stor
 def test_copies_that_fill_many_tasks_leave_one_row(spark, store):
     maintenance.deduplicate(wide(spark, [7] * 2000 + [8]), store)
     assert rows(store.read(), "ts", "p1", "n_copies") == [(at(7), 0, 2000), (at(8), 2000, 1)]
+
+
+def corrections(spark):
+    return table(spark, "log_files", [("M0_1.csv", at(), "Date;Time;P1\n8/3/2024;0:00:00;70\n8/3/2024;5:00:01;80")])
+
+
+def test_corrections_are_merged_in_the_bounded_tasks_that_write_them(spark, catalog, store, committed_plans):
+    store.commit(Change(READINGS, wide(spark, range(0, 86_400, 3600), 50)))
+    maintenance.upsert_logs(store, corrections(spark), catalog)
+    assert "Exchange hashpartitioning" not in committed_plans[-1]
+    assert largest_task(store) < 2 * SMALL_TASK
+    expected = {(f"M{meter}", at(3600 * hour)): hour for meter in range(50) for hour in range(24)}
+    expected |= {("M0", at()): 70, ("M0", at(18_001)): 80}
+    assert rows(store.read(), "meter_id", "ts", "p1") == sorted((*key, value) for key, value in expected.items())
+
+
+def test_a_correction_reaches_copies_that_fill_many_tasks(spark, catalog, store):
+    store.commit(Change(READINGS, wide(spark, [0] * 2000)))
+    maintenance.upsert_logs(store, corrections(spark), catalog)
+    assert rows(store.read(), "p1", "p2", "action") == [(70, 0, "matched"), (80, None, "inserted")]

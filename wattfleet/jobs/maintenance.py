@@ -9,7 +9,7 @@ from wattfleet.catalog import Catalog
 from wattfleet.folders import Folder
 from wattfleet.operators.duplicates import checked_first_copies, first_copies, latest_lines, merge_corrections
 from wattfleet.operators.selection import as_single_precision
-from wattfleet.scaling.layout import deal
+from wattfleet.scaling.layout import Layout, deal
 from wattfleet.scaling.skew import attach
 from wattfleet.sources.downloads import LOG_SUFFIX, LogFolder
 from wattfleet.sources.logs import data_lines, good_readings, read_logs
@@ -59,14 +59,16 @@ def upsert_logs(store: Store, files: DataFrame, catalog: Catalog) -> None:
     """Merge overlapping and corrected logs into the stored measures, leaving one row per meter and second.
 
     Only the meter-days on which the logs have lines are merged. The other rows of those days are copied as they are,
-    and no other day is read.
+    and no other day is read. A stored row is shuffled once, to the task that both merges and writes it.
     """
     measures = catalog.held_by(store.read(days=())).logged
     corrections = good_readings(materialize(latest_lines(data_lines(files, measures))), measures)
     touched = with_day(corrections).selectExpr("meter_id", "day", "true AS _touched").distinct()
-    stored = attach(store.read(READINGS, days_of(corrections)), touched, ["meter_id", "day"], "left").drop("day")
-    merged = merge_corrections(first_copies(stored.where("_touched").drop("_touched")), corrections)
-    others = stored.where("_touched IS NULL").drop("_touched")
+    stored = store.read(READINGS, days_of(corrections))
+    layout = Layout.of(stored.unionByName(corrections, allowMissingColumns=True))
+    marked = attach(stored, touched, ["meter_id", "day"], "left").drop("day")
+    reached, others = (layout.deal(marked.where(test).drop("_touched")) for test in ("_touched", "_touched IS NULL"))
+    merged = merge_corrections(first_copies(reached), layout.deal(corrections))
     store.commit(Change(READINGS, merged.unionByName(others, allowMissingColumns=True), "replace_days"))
 
 

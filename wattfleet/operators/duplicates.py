@@ -52,17 +52,18 @@ def merge_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     """Lay ``corrections`` over ``stored``, value by value. Both must have one row per meter and second.
 
     ``action`` records what the latest merge to reach a row did: ``inserted`` or ``matched``; null if none has.
+    If the rows have been dealt out, one ``Layout`` must have dealt both sides. They then stay in their tasks.
     """
     if "action" not in stored.columns:
         stored = stored.selectExpr("*", "CAST(NULL AS STRING) AS action")
-    measures = measure_columns(corrections)
-    untouched = [column for column in stored.columns if column not in (*KEY, "seq", "action", *measures)]
+    measures, keys = measure_columns(corrections), [*KEY, *task_key(stored)]
+    untouched = [column for column in stored.columns if column not in (*keys, "seq", "action", *measures)]
     action = "CASE WHEN new.seq IS NULL THEN old.action WHEN old.seq IS NULL THEN 'inserted' ELSE 'matched' END"
     return (
         stored.alias("old")
-        .join(corrections.alias("new"), list(KEY), "full")
+        .join(corrections.alias("new"), keys, "full")
         .selectExpr(
-            *KEY,
+            *keys,
             "coalesce(old.seq, new.seq) AS seq",
             f"{action} AS action",
             *untouched,
