@@ -1,7 +1,10 @@
+from collections import Counter
+
 import pytest
 
-from tests.builders import NAN, at, rows, series, table
+from tests.builders import NAN, at, fleet, limited, rows, series, table
 from wattfleet.operators import requests
+from wattfleet.scaling.limits import TASK_BYTES
 
 DAY = 86_400
 
@@ -32,6 +35,17 @@ def test_buckets_count_from_the_first_selected_day_of_each_request(spark, readin
     ]
 
 
+def test_more_answers_take_more_tasks_and_not_larger_ones(spark, either_plan):
+    readings = fleet(series(spark, [at(30 * step) for step in range(200)], p1=range(200), f=[None] * 200), 20)
+    calls = [(number, f"M{number % 20}", at(), "F,P1", "", "1min") for number in range(40)]
+    with limited(spark, TASK_BYTES, 100_000):
+        answers = requests.answer(table(spark, "series_requests", calls), readings)
+    found = rows(answers, "*", "spark_partition_id()")
+    expected = [(number, "p1", at(60 * minute), 2 * minute + 0.5) for number in range(40) for minute in range(100)]
+    assert [row[:-1] for row in found] == expected
+    assert max(Counter(row[-1] for row in found).values()) < 200
+
+
 def test_refused_requests_get_a_reason_and_no_rows(spark, readings):
     refused = {
         ("P1", "Today", "1min"): "invalid_range",

@@ -15,13 +15,18 @@ from wattfleet.operators.buckets import UNIT_SECONDS, Rule, fill_slots
 from wattfleet.operators.resample import bucket_statistics, mean_series
 from wattfleet.operators.selection import within_days, within_range
 from wattfleet.readings import measure_columns, project
-from wattfleet.scaling.skew import attach
+from wattfleet.scaling.limits import GROUP_ROWS
+from wattfleet.scaling.skew import attach, share_out
 from wattfleet.workspace import materialize
 
 DEFAULT_RULE = "2min"
 
 _RULE = rf"^([0-9]{{1,4}})({'|'.join(UNIT_SECONDS)})\z"
 _IN_RANGE = "kind = 'all' OR entry.day BETWEEN first_day AND last_day"
+_METER_DAY = ["meter_id", "day"]
+
+# What the sum of one bucket takes in the two hash tables of an aggregation, keys and pointers included.
+_FIELDS_PER_SUM = 32
 
 
 class Preset(NamedTuple):
@@ -135,10 +140,11 @@ def answer(requests: DataFrame, readings: DataFrame) -> DataFrame:
 
     Readings are never paired with requests. Each wanted meter-day is summed once into cells that fit every width
     asked of it, the cells are summed once per distinct grid, and only those sums reach the requests that share it.
+    The daily counts of readings bound the number of sums, and that bound decides how many tasks share them.
     """
     wanted = materialize(
         _with_days(validate(requests, measure_columns(readings)).where("reason IS NULL"), readings)
-        .selectExpr("*", once(f"filter(_days, entry -> {_IN_RANGE}).day") + " AS days")
+        .selectExpr("*", once(f"filter(_days, entry -> {_IN_RANGE})") + " AS days")
         .where("size(days) > 0")
         .selectExpr(
             "request_id",
@@ -146,19 +152,33 @@ def answer(requests: DataFrame, readings: DataFrame) -> DataFrame:
             "days",
             "explode(measures) AS measure",
             "width_s",
-            f"pmod({DAY_SECONDS}L * unix_date(array_min(days)), width_s) AS shift_s",
+            f"pmod({DAY_SECONDS}L * unix_date(array_min(days.day)), width_s) AS shift_s",
         )
     )
-    by_day = wanted.selectExpr("*", "explode(days) AS day").drop("days")
-    grid = ["meter_id", "day", "measure", "width_s", "shift_s"]
+    by_day = wanted.selectExpr("*", "inline(days)").drop("days")
+    most_sums = f"nvl(sum(least(n_rows, {DAY_SECONDS} DIV width_s + 2)), 0)"
+    measures, *span, n_sums = by_day.selectExpr(
+        "sort_array(collect_set(measure))", "min(day)", "max(day)", most_sums
+    ).first()
+    if measures:
+        readings = within_days(readings, DayRange(*span))
+    else:
+        readings, measures = readings.where("false"), measure_columns(readings)[:1]
+
+    grid, bucket = [*_METER_DAY, "measure", "width_s", "shift_s"], ["request_id", "measure", "_start"]
+    grids = by_day.selectExpr(*grid, f"int(array_position({literal(measures)}, measure)) - 1 AS _place").distinct()
+    fields = _FIELDS_PER_SUM * n_sums
     sums = (
-        attach(_cells(readings, by_day), by_day.select(*grid).distinct(), ["meter_id", "day", "measure"])
+        attach(_cells(readings, by_day, measures, fields), grids, _METER_DAY)
+        .selectExpr(*grid, "_second", "inline(array(_sums[_place]))")
+        .where("n > 0")
         .groupBy(*exprs(*grid, "_second - pmod(_second - shift_s, width_s) AS _start"))
         .agg(*exprs("sum(total) AS total", "sum(n) AS n"))
     )
+    shared = share_out(sums, fields, *grid).join(by_day.hint("merge"), grid)
     return (
-        sums.join(by_day.hint("merge"), grid)
-        .groupBy("request_id", "measure", "_start")
+        share_out(shared, fields, *bucket)
+        .groupBy(*bucket)
         .agg(*exprs("sum(total) / sum(n) AS mean_value"))
         .selectExpr("request_id", "measure", f"{from_epoch_seconds('_start')} AS bucket", "mean_value")
     )
@@ -175,22 +195,24 @@ def _with_days(requests: DataFrame, readings: DataFrame) -> DataFrame:
     return attach(requests, days, ["meter_id"], "left")
 
 
-def _cells(readings: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Sum and count per meter, measure and cell, for only the meter-days and measures that some request wants."""
-    measures, first, last = wanted.selectExpr("sort_array(collect_set(measure))", "min(day)", "max(day)").first()
-    if measures:
-        readings = within_days(readings, DayRange(first, last))
-    else:
-        readings, measures = readings.where("false"), measure_columns(readings)[:1]
-    sums = array(f"struct({literal(name)} AS measure, sum({name}) AS total, count({name}) AS n)" for name in measures)
+def _cells(readings: DataFrame, wanted: DataFrame, measures: Sequence[str], sum_fields: int) -> DataFrame:
+    """``_sums``, the ``total`` and ``n`` of each measure, per cell of the meter-days that some request wants.
+
+    The cells of a meter-day are left in one task, among enough tasks to hold ``sum_fields`` as well.
+    """
     divisors = literal(seconds for seconds in range(1, DAY_SECONDS + 1) if DAY_SECONDS % seconds == 0)
     widest = f"array_max(filter({divisors}, cell -> forall(collect_set(width_s), width -> width % cell = 0)))"
-    cell_widths = wanted.groupBy("meter_id", "day").agg(*exprs(f"{widest} AS _cell_s"))
+    days = materialize(wanted.groupBy(*_METER_DAY).agg(*exprs(f"{widest} AS _cell_s", "max(n_rows) AS _n_rows")))
+    most_cells = f"nvl(sum(least(_n_rows, {DAY_SECONDS} DIV _cell_s)), 0)"
+    n_cells, largest_day = days.selectExpr(most_cells, "nvl(max(_n_rows), 0)").first()
+    fields = sum_fields + n_cells * (_FIELDS_PER_SUM + 4 * len(measures))
+
+    def summed(rows: DataFrame) -> DataFrame:
+        sums = array(f"struct(sum({name}) AS total, count({name}) AS n)" for name in measures)
+        return rows.groupBy(*exprs(*_METER_DAY, "_at - pmod(_at, _cell_s) AS _second")).agg(*exprs(f"{sums} AS _sums"))
+
     timed = project(readings, measures).selectExpr("*", f"{DAY} AS day", f"{epoch_seconds('ts')} AS _at")
-    return (
-        attach(timed, cell_widths, ["meter_id", "day"])
-        .groupBy(*exprs("meter_id", "day", "_at - pmod(_at, _cell_s) AS _second"))
-        .agg(*exprs(f"{sums} AS _sums"))
-        .selectExpr("meter_id", "day", "_second", "inline(_sums)")
-        .where("n > 0")
-    )
+    selected = attach(timed, days, _METER_DAY)
+    if largest_day > GROUP_ROWS.of(readings.sparkSession):
+        return share_out(summed(selected), fields, *_METER_DAY)
+    return summed(share_out(selected, fields, *_METER_DAY))

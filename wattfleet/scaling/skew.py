@@ -1,12 +1,13 @@
 """Size checks and joins for tables in which one key may hold a large share of all rows."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattfleet.scaling.limits import BROADCAST_BYTES, BROADCAST_ROWS, GROUP_ROWS
+from wattfleet.scaling.limits import BROADCAST_BYTES, BROADCAST_ROWS, FIELD_BYTES, GROUP_ROWS, TASK_BYTES
 from wattfleet.workspace import materialize
 
 Plan = Callable[[DataFrame], DataFrame]
@@ -87,6 +88,13 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
+def share_out(rows: DataFrame, fields: int, *keys: str) -> DataFrame:
+    """Shuffle rows to as many tasks as it takes to hold the ``fields`` that will be made from them."""
+    spark = rows.sparkSession
+    tasks = math.ceil(FIELD_BYTES * fields / TASK_BYTES.of(spark))
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, tasks), *keys)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a small scan before heavy work on each row. A large scan is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
