@@ -1,5 +1,7 @@
 """The analysis session, against the same recipes in pandas and NumPy."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,7 +11,7 @@ from tests.compare import run_sql
 from wattfleet.cli import main
 from wattfleet.jobs.analysis import analyze
 from wattfleet.operators.histograms import Bins
-from wattfleet.operators.recipes import Settings
+from wattfleet.operators.recipes import Settings, apply_recipe
 from wattfleet.plans import signals
 from wattfleet.plans.sql_parts import LONG
 from wattfleet.readings import PHASE_POWERS
@@ -75,6 +77,18 @@ def test_every_recipe_follows_its_settings(spark, catalog, tmp_path):
         np.testing.assert_allclose(result, expected)
 
 
+@pytest.mark.parametrize("name", ["resampled", "rolling_mean", "ewma", "step_histogram", "step_noise"])
+def test_measures_share_a_recipe_without_affecting_each_other(spark, name, capsys):
+    readings = from_pandas(spark, odd_fleet()).selectExpr("*", "IF(seq % 7 = 0, NULL, double(seq % 90)) AS p2")
+    settings = Settings("7H", "median", window=3, bins=Bins(0, 800, 4))
+    together = apply_recipe(name, readings, ["p1", "p2"], settings)
+    together.explain()
+    assert not re.search(r"Generate stack.*\n.*Project.*\n.*Scan", capsys.readouterr().out)
+    alone = [row for measure in ("p1", "p2") for row in rows(apply_recipe(name, readings, [measure], settings))]
+    alone.sort(key=lambda row: row[:2])
+    pd.testing.assert_frame_equal(pd.DataFrame(rows(together)), pd.DataFrame(alone), rtol=1e-9)
+
+
 def test_a_rerun_replaces_all_output_and_a_refusal_none(spark, catalog, tmp_path):
     store, output = Store(spark, str(tmp_path / "meters.store")), tmp_path / "out"
     store.commit(Change(READINGS, fleet(series(spark, [at(), at(1), at(days=1)], p1=[1, 3, 99], f=[None] * 3), 2)))

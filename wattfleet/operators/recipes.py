@@ -1,18 +1,23 @@
 """The analyses of an exploratory session, each applied to any number of measures in one plan.
 
-Every measure of every meter becomes a series of its own, so a recipe shuffles once however many measures it covers.
-Its table has a ``measure`` column beside ``meter_id``.
+A recipe's table has a ``measure`` column beside ``meter_id``. The measures stay side by side while the readings are
+shuffled and sorted, and become rows only afterwards. Spectra skip missing values, so they take each measure apart.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
 from wattfleet.functions.sql import listed, literal
 from wattfleet.operators import histograms, resample, smoothing, spectra, steps
 from wattfleet.operators.buckets import Rule
-from wattfleet.readings import measure_columns, project
+from wattfleet.readings import measure_columns, per_measure, project
+
+# With more measures side by side, the rows of steps outgrow Spark's code generation.
+_MEASURES_AT_ONCE = 6
 
 
 @dataclass(frozen=True)
@@ -39,28 +44,68 @@ class Settings:
                 raise ValueError(f"The {name} must be above {bound}, not {getattr(self, name)}")
 
 
-RECIPES: dict[str, Callable[[DataFrame, Settings], DataFrame]] = {
-    "resampled": lambda series, given: resample.resample(series, given.rule, {"value": [given.aggregate]}),
-    "rolling_mean": lambda series, given: smoothing.trailing_mean(series, "value", given.window),
-    "ewma": lambda series, given: smoothing.exponential_mean(series, "value", given.span),
-    "value_histogram": lambda series, given: histograms.value_counts(series, ["value"], given.bins),
-    "step_histogram": lambda series, given: histograms.pooled_step_counts(series, ["value"], given.lags, given.bins),
-    "step_noise": lambda series, given: steps.step_noise(series, "value", given.noise_limit, given.rule),
-    "spectrum": lambda series, given: spectra.whole_series_spectrum(series, "value", given.spacing_s),
-    # Segments overlap by an eighth.
-    "spectrogram": lambda series, given: spectra.short_time_spectrum(
-        series, "value", given.segment, given.segment // 8, 60 / given.spacing_s
-    ),
+def _resampled(readings: DataFrame, measures: Sequence[str], given: Settings) -> DataFrame:
+    table = resample.resample(readings, given.rule, dict.fromkeys(measures, [given.aggregate]))
+    return _stacked(table, measures, given.aggregate)
+
+
+def _rolling_mean(readings: DataFrame, measures: Sequence[str], given: Settings) -> DataFrame:
+    return _stacked(smoothing.trailing_mean(readings, measures, given.window), measures, "rolling")
+
+
+def _ewma(readings: DataFrame, measures: Sequence[str], given: Settings) -> DataFrame:
+    return _stacked(smoothing.exponential_mean(readings, measures, given.span), measures, "ewma")
+
+
+def _value_histogram(readings: DataFrame, measures: Sequence[str], given: Settings) -> DataFrame:
+    return _stacked(histograms.value_counts(readings, measures, given.bins), measures, "n")
+
+
+def _step_histogram(readings: DataFrame, measures: Sequence[str], given: Settings) -> DataFrame:
+    return _stacked(histograms.pooled_step_counts(readings, measures, given.lags, given.bins), measures, "n")
+
+
+def _step_noise(readings: DataFrame, measures: Sequence[str], given: Settings) -> DataFrame:
+    return steps.step_noise(readings, measures, given.noise_limit, given.rule)
+
+
+def _spectrum(readings: DataFrame, measures: Sequence[str], given: Settings) -> DataFrame:
+    def transform(series: DataFrame) -> DataFrame:
+        return spectra.whole_series_spectrum(series, "value", given.spacing_s)
+
+    return per_measure(readings, {name: name for name in measures}, transform)
+
+
+def _spectrogram(readings: DataFrame, measures: Sequence[str], given: Settings) -> DataFrame:
+    def transform(series: DataFrame) -> DataFrame:
+        # Segments overlap by an eighth.
+        return spectra.short_time_spectrum(series, "value", given.segment, given.segment // 8, 60 / given.spacing_s)
+
+    return per_measure(readings, {name: name for name in measures}, transform)
+
+
+RECIPES: dict[str, Callable[[DataFrame, Sequence[str], Settings], DataFrame]] = {
+    "resampled": _resampled,
+    "rolling_mean": _rolling_mean,
+    "ewma": _ewma,
+    "value_histogram": _value_histogram,
+    "step_histogram": _step_histogram,
+    "step_noise": _step_noise,
+    "spectrum": _spectrum,
+    "spectrogram": _spectrogram,
 }
 
 
 def apply_recipe(name: str, readings: DataFrame, measures: Sequence[str], settings: Settings = Settings()) -> DataFrame:
     """The table of one of ``RECIPES`` for some measures. A missing value keeps its place in its series."""
-    measures = measure_columns(readings, measures)
-    stacked = listed(f"{literal(f'{measure}:')} || meter_id, {measure}" for measure in measures)
-    series = project(readings, measures).selectExpr("seq", "ts", f"stack({len(measures)}, {stacked}) AS (id, value)")
-    return RECIPES[name](series.selectExpr("seq", "id AS meter_id", "ts", "value"), settings).selectExpr(
-        "substr(meter_id, instr(meter_id, ':') + 1) AS meter_id",
-        "substring_index(meter_id, ':', 1) AS measure",
-        "* EXCEPT (meter_id)",
-    )
+    groups = batched(measure_columns(readings, measures), _MEASURES_AT_ONCE)
+    return reduce(DataFrame.union, (RECIPES[name](project(readings, group), group, settings) for group in groups))
+
+
+def _stacked(table: DataFrame, measures: Sequence[str], figure: str) -> DataFrame:
+    """The columns ``<measure>_<figure>`` as rows with a ``measure`` and a ``value_<figure>``."""
+    columns = {measure: f"{measure}_{figure}" for measure in measures}
+    shared = [column for column in table.columns if column not in ("meter_id", *columns.values())]
+    pairs = listed(f"{literal(measure)}, {column}" for measure, column in columns.items())
+    stacked = table.selectExpr("*", f"stack({len(columns)}, {pairs}) AS (measure, _figure)")
+    return stacked.selectExpr("meter_id", "measure", *shared, f"_figure AS value_{figure}")

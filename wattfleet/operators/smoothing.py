@@ -1,27 +1,34 @@
-"""Moving averages. Their windows count rows, not time."""
+"""Moving averages. Their windows count rows, not time. Several measures share one sort, and each gets a column."""
+
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wattfleet.functions.sql import exprs
-from wattfleet.readings import IDENTITY, project
+from wattfleet.functions.sql import exprs, listed
+from wattfleet.functions.values import finite
+from wattfleet.readings import IDENTITY, one_or_more, project
 from wattfleet.scaling.series import BLOCK, Series
 
 
-def trailing_mean(readings: DataFrame, measure: str = "p1", size: int = 60) -> DataFrame:
+def trailing_mean(readings: DataFrame, measure: str | Sequence[str] = "p1", size: int = 60) -> DataFrame:
     """The mean of each reading and the ``size - 1`` before it; null unless all of them have a value."""
     if size < 1:
         raise ValueError("A rolling mean needs at least one row")
+    measures = one_or_more(measure)
 
-    def mean(window: str) -> list[str]:
-        frame = f"OVER ({window} ROWS {size - 1} PRECEDING)"
-        return [f"IF(count({measure}) {frame} = {size}, sum({measure}) {frame} / {size}, NULL) AS {measure}_rolling"]
+    def means(window: str) -> list[str]:
+        is_full, frame = f"lag(true, {size - 1}, false) OVER ({window})", f"OVER ({window} ROWS {size - 1} PRECEDING)"
+        sums = {name: f"nanvl(sum({name}) {frame}, NULL)" for name in measures}
+        return [f"IF({is_full}, {total} / {size}, NULL) AS {name}_rolling" for name, total in sums.items()]
 
-    return Series.split(project(readings, [measure])).look_back(size - 1, mean).select(*IDENTITY, f"{measure}_rolling")
+    # Spark goes through the whole window for every row. A NaN shows in the sum, which spares counting the values too.
+    values = readings.selectExpr(*IDENTITY, *(f"nvl({finite(name)}, double('nan')) AS {name}" for name in measures))
+    return Series.split(values).look_back(size - 1, means).select(*IDENTITY, *(f"{name}_rolling" for name in measures))
 
 
-def exponential_mean(readings: DataFrame, measure: str = "p1", span: float = 20) -> DataFrame:
+def exponential_mean(readings: DataFrame, measure: str | Sequence[str] = "p1", span: float = 20) -> DataFrame:
     """The weighted mean of all values so far, where each step back shrinks a weight by (span - 1) / (span + 1).
 
     A row without a value ages the weights and repeats the mean. The mean is a ratio of two linear recurrences, so
@@ -30,53 +37,66 @@ def exponential_mean(readings: DataFrame, measure: str = "p1", span: float = 20)
     """
     if span <= 1:
         raise ValueError("The span must exceed 1")
-    decay = (span - 1) / (span + 1)
-    series = Series.split(project(readings, [measure]).withColumnRenamed(measure, "value"))
+    decay, measures = (span - 1) / (span + 1), one_or_more(measure)
+    series = Series.split(project(readings, measures))
     # Both passes over the blocks read this one shuffle.
     blocks = series.rows.repartition("meter_id", BLOCK)
-    weight = f"IF(value IS NULL, NULL, pow({decay}D, last_place - _place))"
+    last_places, figures, state = [], ["count(*) AS n_rows"], ["meter_id STRING", f"{BLOCK} BIGINT"]
+    for name in measures:
+        last = f"{name}_last_place"
+        weight = f"IF({name} IS NULL, NULL, pow({decay}D, {last} - _place))"
+        last_places.append(f"max(IF({name} IS NULL, 0, _place)) OVER (PARTITION BY meter_id, {BLOCK}) AS {last}")
+        figures += [f"max({last}) AS {last}", f"sum({weight} * {name}) AS {name}_total"]
+        figures.append(f"sum({weight}) AS {name}_weight")
+        state += [f"{name}_mean DOUBLE", f"{name}_weight DOUBLE"]
     starts = (
         blocks.selectExpr("*", f"row_number() OVER ({series.in_block}) AS _place")
-        .selectExpr("*", f"max(IF(value IS NULL, 0, _place)) OVER (PARTITION BY meter_id, {BLOCK}) AS last_place")
-        .groupBy("meter_id", BLOCK, "last_place")
-        .agg(*exprs("count(*) AS n_rows", f"sum({weight} * value) AS total", f"sum({weight}) AS weight"))
+        .selectExpr("*", *last_places)
+        .groupBy("meter_id", BLOCK)
+        .agg(*exprs(*figures))
         .groupBy("meter_id")
-        .applyInArrow(lambda sums: _starts(sums, decay), f"meter_id STRING, {BLOCK} BIGINT, mean DOUBLE, weight DOUBLE")
+        .applyInArrow(lambda sums: _starts(sums, measures, decay), listed(state))
     )
     return (
         blocks.groupBy("meter_id", BLOCK)
         .cogroup(starts.groupBy("meter_id", BLOCK))
-        .applyInArrow(lambda block, start: _smooth(block, start, decay), series.rows.drop(BLOCK).schema)
-        .selectExpr(*IDENTITY, f"value AS {measure}_ewma")
+        .applyInArrow(lambda block, start: _smooth(block, start, measures, decay), series.rows.drop(BLOCK).schema)
+        .selectExpr(*IDENTITY, *(f"{name} AS {name}_ewma" for name in measures))
     )
 
 
-def _starts(sums: pa.Table, decay: float) -> pa.Table:
-    """The mean and weight before each block of a meter. A block's sums are as of its last row with a value."""
+def _starts(sums: pa.Table, measures: Sequence[str], decay: float) -> pa.Table:
+    """The means and weights before each block of a meter. A block's sums are as of its last row with a value."""
     sums = sums.sort_by(BLOCK)
-    mean, weight, means, weights = np.nan, 0.0, [], []
-    for block in sums.to_pylist():
-        means.append(mean)
-        weights.append(weight)
-        if block["last_place"]:
-            carried = weight * decay ** block["last_place"]
-            weight = carried + block["weight"]
-            mean = ((carried * mean if carried else 0) + block["total"]) / weight
-        weight *= decay ** (block["n_rows"] - block["last_place"])
-    return pa.table({"meter_id": sums["meter_id"], BLOCK: sums[BLOCK], "mean": means, "weight": weights})
+    blocks, columns = sums.to_pylist(), {"meter_id": sums["meter_id"], BLOCK: sums[BLOCK]}
+    for name in measures:
+        mean, weight, means, weights = np.nan, 0.0, [], []
+        for block in blocks:
+            means.append(mean)
+            weights.append(weight)
+            if last_place := block[f"{name}_last_place"]:
+                carried = weight * decay**last_place
+                weight = carried + block[f"{name}_weight"]
+                mean = ((carried * mean if carried else 0) + block[f"{name}_total"]) / weight
+            weight *= decay ** (block["n_rows"] - last_place)
+        columns |= {f"{name}_mean": means, f"{name}_weight": weights}
+    return pa.table(columns)
 
 
-def _smooth(block: pa.Table, start: pa.Table, decay: float) -> pa.Table:
-    mean, weight = start["mean"][0].as_py(), start["weight"][0].as_py()
+def _smooth(block: pa.Table, start: pa.Table, measures: Sequence[str], decay: float) -> pa.Table:
     order = np.lexsort((block["seq"].to_numpy(), block["ts"].to_numpy()))
-    values = np.append(mean, block["value"].to_numpy()[order])
-    present = ~np.isnan(values)
-    weights = np.append(weight, present[1:])
-    sums = np.stack([np.where(present, values, 0) * weights, weights])
-    # Each step doubles the number of earlier rows that a sum covers.
-    for reach in 2 ** np.arange(len(order).bit_length()):
-        sums[:, reach:] += decay**reach * sums[:, :-reach]
-    present[0] = False
-    means = np.empty(len(order))
-    means[order] = np.append(mean, sums[0, present] / sums[1, present])[np.cumsum(present[1:])]
-    return block.select(IDENTITY).append_column("value", pa.array(means, from_pandas=True))
+    smoothed = block.select(IDENTITY)
+    for name in measures:
+        mean, weight = start[f"{name}_mean"][0].as_py(), start[f"{name}_weight"][0].as_py()
+        values = np.append(mean, block[name].to_numpy()[order])
+        present = ~np.isnan(values)
+        weights = np.append(weight, present[1:])
+        sums = np.stack([np.where(present, values, 0) * weights, weights])
+        # Each step doubles the number of earlier rows that a sum covers.
+        for reach in 2 ** np.arange(len(order).bit_length()):
+            sums[:, reach:] += decay**reach * sums[:, :-reach]
+        present[0] = False
+        means = np.empty(len(order))
+        means[order] = np.append(mean, sums[0, present] / sums[1, present])[np.cumsum(present[1:])]
+        smoothed = smoothed.append_column(name, pa.array(means, from_pandas=True))
+    return smoothed

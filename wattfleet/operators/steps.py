@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from wattfleet.functions.sql import listed
 from wattfleet.functions.times import DAY
 from wattfleet.operators.resample import resample
-from wattfleet.readings import IDENTITY, project
+from wattfleet.readings import IDENTITY, one_or_more, per_measure, project
 from wattfleet.scaling.series import Series
 
 LAGS = (1, 2, 3, 4)
@@ -47,10 +47,20 @@ def lagged_differences(readings: DataFrame, measure: str = "p1", lags: Sequence[
     )
 
 
-def step_noise(readings: DataFrame, measure: str = "p1", below_w: float = 50, rule: str = "5min") -> DataFrame:
-    """How restless a load is between switchings: the deviation, per bucket, of its steps smaller than ``below_w``."""
-    step = step_column(measure)
-    small = steps(readings, [measure]).where(f"abs({step}) < {below_w}").selectExpr(*IDENTITY, f"{step} AS step")
-    return resample(small, rule, {"step": ["count", "std"]}).selectExpr(
-        "meter_id", "bucket", "step_count AS n_steps", "step_std AS noise_w"
-    )
+def step_noise(
+    readings: DataFrame, measure: str | Sequence[str] = "p1", below_w: float = 50, rule: str = "5min"
+) -> DataFrame:
+    """How restless a load is between switchings: the deviation, per bucket, of its steps smaller than ``below_w``.
+
+    A list of measures shares one sort of the readings, and its table has a ``measure`` column.
+    """
+
+    def noise(changes: DataFrame) -> DataFrame:
+        return resample(changes.where(f"abs(value) < {below_w}"), rule, {"value": ["count", "std"]}).selectExpr(
+            "meter_id", "bucket", "value_count AS n_steps", "value_std AS noise_w"
+        )
+
+    stepped = steps(readings, one_or_more(measure))
+    if isinstance(measure, str):
+        return noise(stepped.selectExpr(*IDENTITY, f"{step_column(measure)} AS value"))
+    return per_measure(stepped, {name: step_column(name) for name in measure}, noise)

@@ -4,12 +4,12 @@ Every reading and capture has ``meter_id``, its wall-clock time ``ts``, and a nu
 same second.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from wattfleet.catalog import Measure, column_names
-from wattfleet.functions.sql import array, literal
+from wattfleet.functions.sql import array, listed, literal
 from wattfleet.functions.values import finite_columns, is_finite
 
 IDENTITY = ["seq", "meter_id", "ts"]
@@ -29,6 +29,10 @@ def measure_columns(readings: DataFrame, wanted: Sequence[str] | None = None) ->
     return list(dict.fromkeys(name.lower() for name in wanted))
 
 
+def one_or_more(measure: str | Sequence[str]) -> list[str]:
+    return [measure] if isinstance(measure, str) else list(measure)
+
+
 def with_all_measures(readings: DataFrame, measures: Sequence[Measure]) -> DataFrame:
     """Add an empty column for each of ``measures`` that ``readings`` lacks."""
     columns = set(readings.columns)
@@ -53,6 +57,20 @@ def to_long(readings: DataFrame, columns: Sequence[str], keep: Sequence[str] = I
     return numbered_values(readings, columns, keep).selectExpr(*keep, measure, "value")
 
 
+def per_measure(rows: DataFrame, columns: Mapping[str, str], operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run an operator on several measures in one plan. Its table gets a ``measure`` column beside ``meter_id``.
+
+    Each measure's column becomes the ``value`` of a series of its own, in which a missing value keeps its place.
+    """
+    stacked = listed(f"{literal(f'{measure}:')} || meter_id, {column}" for measure, column in columns.items())
+    series = rows.selectExpr("seq", "ts", f"stack({len(columns)}, {stacked}) AS (id, value)")
+    return operator(series.selectExpr("seq", "id AS meter_id", "ts", "value")).selectExpr(
+        "substr(meter_id, instr(meter_id, ':') + 1) AS meter_id",
+        "substring_index(meter_id, ':', 1) AS measure",
+        "* EXCEPT (meter_id)",
+    )
+
+
 def catalog_columns(measures: Sequence[Measure], *fields: str) -> list[str]:
     """Fields of the catalog entry at each row's ``place``. Indexing a constant is cheaper than a join per value."""
     entries = [entry._replace(phases=",".join(entry.phases)) for entry in measures]
