@@ -6,15 +6,18 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.builders import at, fleet, from_pandas, in_order, odd_fleet, rows, series
+from tests.builders import NAN, at, fleet, from_pandas, in_order, odd_fleet, rows, series
 from tests.compare import run_sql
 from wattfleet.cli import main
 from wattfleet.jobs.analysis import analyze
 from wattfleet.operators.histograms import Bins
-from wattfleet.operators.recipes import Settings, apply_recipe
+from wattfleet.operators.recipes import RECIPES, Settings, apply_recipe
 from wattfleet.plans import signals
 from wattfleet.plans.sql_parts import LONG
 from wattfleet.readings import PHASE_POWERS
+from wattfleet.scaling import skew
+from wattfleet.scaling.census import Census
+from wattfleet.scaling.series import BLOCK, Series
 from wattfleet.sources.store import READINGS, Change, Store
 
 
@@ -89,6 +92,42 @@ def test_measures_share_a_recipe_without_affecting_each_other(spark, name, capsy
     pd.testing.assert_frame_equal(pd.DataFrame(rows(together)), pd.DataFrame(alone), rtol=1e-9)
 
 
+def test_the_recipes_share_one_count_of_the_days(spark, catalog, tmp_path, monkeypatch):
+    store, counted, over_limit = Store(spark, str(tmp_path / "meters.store")), [], skew._over_limit
+    store.commit(Change(READINGS, series(spark, [at(), at(1), at(days=1)], p1=[1, 3, 99])))
+
+    def note_and_count(table, keys, *limit):
+        counted.append(list(keys))
+        return over_limit(table, keys, *limit)
+
+    monkeypatch.setattr(skew, "_over_limit", note_and_count)
+    output, settings = str(tmp_path / "out"), Settings("1H", "median")
+    analyze(spark, store.folder.path, output, catalog, measures=["p1"], settings=settings)
+    # Only the spectrum counts for itself, as it holds a meter's whole series.
+    assert counted == [["meter_id"]]
+
+
+@pytest.mark.parametrize("name", RECIPES)
+def test_a_census_changes_no_recipe_on_odd_rows(spark, name):
+    usual = series(spark, [at(), at(1), at(2), at(3), at(days=1), None], p1=[1, 3, NAN, 4, 9, 5])
+    nameless, valueless = series(spark, [at(), at(1)], None, p1=[2, 6]), series(spark, [at()], "B", p1=[None])
+    readings = usual.union(usual.where("seq = 1")).union(nameless).union(valueless)
+    settings = Settings("12H", "median", window=2, bins=Bins(0, 10, 2), segment=3)
+    alone = rows(apply_recipe(name, readings, ["p1"], settings))
+    assert rows(apply_recipe(name, readings, ["p1"], settings, Census.of(readings))) == alone
+
+
+def test_a_census_leaves_crowded_days_to_be_split(spark, small_limits):
+    readings = from_pandas(spark, odd_fleet())
+    census = Census.of(readings)
+    assert census.rows == len(odd_fleet())
+    blocks = [Series.split(readings, census=census), Series.by_day(readings)]
+    split, daily = (cut.rows.select("meter_id", BLOCK).distinct().count() for cut in blocks)
+    assert split > daily
+    nothing = Census.of(readings.limit(0))
+    assert (nothing.rows, nothing.most_per_day) == (0, 0)
+
+
 def test_a_rerun_replaces_all_output_and_a_refusal_none(spark, catalog, tmp_path):
     store, output = Store(spark, str(tmp_path / "meters.store")), tmp_path / "out"
     store.commit(Change(READINGS, fleet(series(spark, [at(), at(1), at(days=1)], p1=[1, 3, 99], f=[None] * 3), 2)))

@@ -12,6 +12,7 @@ from wattfleet.operators.recipes import RECIPES, Settings, apply_recipe
 from wattfleet.operators.selection import within_range
 from wattfleet.operators.statistics import QUARTILES, available_measures, describe
 from wattfleet.readings import PHASE_POWERS, measure_columns
+from wattfleet.scaling.census import Census
 from wattfleet.sources.outputs import replace_outputs, retire_output
 
 MEASURES, STATISTICS = "measures", "statistics"
@@ -44,11 +45,12 @@ def analyze(
     if not measure_columns(readings, measures) and recipes:
         raise ValueError("Recipes need at least one measure")
 
+    census = Census.of(readings)
     tables = {
         MEASURES: available_measures(readings, catalog),
-        STATISTICS: describe(readings, percentiles=percentiles).where("n > 0"),
+        STATISTICS: describe(readings, percentiles=percentiles, census=census).where("n > 0"),
     }
-    tables |= {name: apply_recipe(name, readings, measures, settings) for name in recipes}
+    tables |= {name: apply_recipe(name, readings, measures, settings, census) for name in recipes}
     written = replace_outputs(tables, output_folder)
     for name in RECIPES.keys() - written.keys():
         retire_output(Folder(spark, output_folder), name)

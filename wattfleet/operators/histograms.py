@@ -9,6 +9,7 @@ from wattfleet.functions.sql import array, exprs
 from wattfleet.operators.buckets import lay_on, spans
 from wattfleet.operators.steps import LAGS, step_column, steps
 from wattfleet.readings import PHASE_POWERS, POWERS
+from wattfleet.scaling.census import Census
 from wattfleet.scaling.skew import fan_out
 
 
@@ -34,9 +35,11 @@ WATT_BINS = Bins(1, 1000, 999)
 TEN_WATT_BINS = Bins(0, 4000, 400)
 
 
-def value_counts(readings: DataFrame, measures: Sequence[str] = PHASE_POWERS, bins: Bins = WATT_BINS) -> DataFrame:
+def value_counts(
+    readings: DataFrame, measures: Sequence[str] = PHASE_POWERS, bins: Bins = WATT_BINS, census: Census = Census()
+) -> DataFrame:
     """How often each measure takes each value, per meter."""
-    return _histogram(readings, _meters(readings), {f"{measure}_n": [measure] for measure in measures}, bins)
+    return _histogram(readings, _meters(readings, census), {f"{measure}_n": [measure] for measure in measures}, bins)
 
 
 def step_counts_by_lag(
@@ -48,10 +51,15 @@ def step_counts_by_lag(
 
 
 def pooled_step_counts(
-    readings: DataFrame, measures: Sequence[str] = PHASE_POWERS, lags: Sequence[int] = LAGS, bins: Bins = WATT_BINS
+    readings: DataFrame,
+    measures: Sequence[str] = PHASE_POWERS,
+    lags: Sequence[int] = LAGS,
+    bins: Bins = WATT_BINS,
+    census: Census = Census(),
 ) -> DataFrame:
     """The sizes of steps per meter with several lags pooled, which also catches loads that switch slowly."""
-    return _histogram(steps(readings, measures, lags), _meters(readings), _pooled(measures, lags), bins)
+    stepped = steps(readings, measures, lags, census=census)
+    return _histogram(stepped, _meters(readings, census), _pooled(measures, lags), bins)
 
 
 def daily_step_counts(
@@ -65,8 +73,8 @@ def daily_step_counts(
     return counts.selectExpr("*", *(f"log10({measure}_n) AS {measure}_log" for measure in measures))
 
 
-def _meters(readings: DataFrame) -> DataFrame:
-    return readings.select("meter_id").distinct()
+def _meters(readings: DataFrame, census: Census = Census()) -> DataFrame:
+    return (readings if census.days is None else census.days).select("meter_id").distinct()
 
 
 def _pooled(measures: Sequence[str], lags: Sequence[int]) -> dict[str, list[str]]:

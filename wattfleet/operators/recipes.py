@@ -15,6 +15,7 @@ from wattfleet.functions.sql import listed, literal
 from wattfleet.operators import histograms, resample, smoothing, spectra, steps
 from wattfleet.operators.buckets import Rule
 from wattfleet.readings import measure_columns, per_measure, project
+from wattfleet.scaling.census import Census
 
 # With more measures side by side, the rows of steps outgrow Spark's code generation.
 _MEASURES_AT_ONCE = 6
@@ -44,47 +45,48 @@ class Settings:
                 raise ValueError(f"The {name} must be above {bound}, not {getattr(self, name)}")
 
 
-def _resampled(readings: DataFrame, measures: Sequence[str], given: Settings) -> DataFrame:
-    table = resample.resample(readings, given.rule, dict.fromkeys(measures, [given.aggregate]))
+def _resampled(readings: DataFrame, measures: Sequence[str], given: Settings, census: Census) -> DataFrame:
+    table = resample.resample(readings, given.rule, dict.fromkeys(measures, [given.aggregate]), census)
     return _stacked(table, measures, given.aggregate)
 
 
-def _rolling_mean(readings: DataFrame, measures: Sequence[str], given: Settings) -> DataFrame:
-    return _stacked(smoothing.trailing_mean(readings, measures, given.window), measures, "rolling")
+def _rolling_mean(readings: DataFrame, measures: Sequence[str], given: Settings, census: Census) -> DataFrame:
+    return _stacked(smoothing.trailing_mean(readings, measures, given.window, census), measures, "rolling")
 
 
-def _ewma(readings: DataFrame, measures: Sequence[str], given: Settings) -> DataFrame:
-    return _stacked(smoothing.exponential_mean(readings, measures, given.span), measures, "ewma")
+def _ewma(readings: DataFrame, measures: Sequence[str], given: Settings, census: Census) -> DataFrame:
+    return _stacked(smoothing.exponential_mean(readings, measures, given.span, census), measures, "ewma")
 
 
-def _value_histogram(readings: DataFrame, measures: Sequence[str], given: Settings) -> DataFrame:
-    return _stacked(histograms.value_counts(readings, measures, given.bins), measures, "n")
+def _value_histogram(readings: DataFrame, measures: Sequence[str], given: Settings, census: Census) -> DataFrame:
+    return _stacked(histograms.value_counts(readings, measures, given.bins, census), measures, "n")
 
 
-def _step_histogram(readings: DataFrame, measures: Sequence[str], given: Settings) -> DataFrame:
-    return _stacked(histograms.pooled_step_counts(readings, measures, given.lags, given.bins), measures, "n")
+def _step_histogram(readings: DataFrame, measures: Sequence[str], given: Settings, census: Census) -> DataFrame:
+    return _stacked(histograms.pooled_step_counts(readings, measures, given.lags, given.bins, census), measures, "n")
 
 
-def _step_noise(readings: DataFrame, measures: Sequence[str], given: Settings) -> DataFrame:
-    return steps.step_noise(readings, measures, given.noise_limit, given.rule)
+def _step_noise(readings: DataFrame, measures: Sequence[str], given: Settings, census: Census) -> DataFrame:
+    return steps.step_noise(readings, measures, given.noise_limit, given.rule, census)
 
 
-def _spectrum(readings: DataFrame, measures: Sequence[str], given: Settings) -> DataFrame:
+def _spectrum(readings: DataFrame, measures: Sequence[str], given: Settings, census: Census) -> DataFrame:
     def transform(series: DataFrame) -> DataFrame:
         return spectra.whole_series_spectrum(series, "value", given.spacing_s)
 
     return per_measure(readings, {name: name for name in measures}, transform)
 
 
-def _spectrogram(readings: DataFrame, measures: Sequence[str], given: Settings) -> DataFrame:
+def _spectrogram(readings: DataFrame, measures: Sequence[str], given: Settings, census: Census) -> DataFrame:
     def transform(series: DataFrame) -> DataFrame:
         # Segments overlap by an eighth.
-        return spectra.short_time_spectrum(series, "value", given.segment, given.segment // 8, 60 / given.spacing_s)
+        overlap = given.segment // 8
+        return spectra.short_time_spectrum(series, "value", given.segment, overlap, 60 / given.spacing_s, census)
 
     return per_measure(readings, {name: name for name in measures}, transform)
 
 
-RECIPES: dict[str, Callable[[DataFrame, Sequence[str], Settings], DataFrame]] = {
+RECIPES: dict[str, Callable[[DataFrame, Sequence[str], Settings, Census], DataFrame]] = {
     "resampled": _resampled,
     "rolling_mean": _rolling_mean,
     "ewma": _ewma,
@@ -96,10 +98,13 @@ RECIPES: dict[str, Callable[[DataFrame, Sequence[str], Settings], DataFrame]] =
 }
 
 
-def apply_recipe(name: str, readings: DataFrame, measures: Sequence[str], settings: Settings = Settings()) -> DataFrame:
+def apply_recipe(
+    name: str, readings: DataFrame, measures: Sequence[str], settings: Settings = Settings(), census: Census = Census()
+) -> DataFrame:
     """The table of one of ``RECIPES`` for some measures. A missing value keeps its place in its series."""
     groups = batched(measure_columns(readings, measures), _MEASURES_AT_ONCE)
-    return reduce(DataFrame.union, (RECIPES[name](project(readings, group), group, settings) for group in groups))
+    tables = (RECIPES[name](project(readings, group), group, settings, census) for group in groups)
+    return reduce(DataFrame.union, tables)
 
 
 def _stacked(table: DataFrame, measures: Sequence[str], figure: str) -> DataFrame:

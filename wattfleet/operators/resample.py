@@ -1,5 +1,6 @@
 """Statistics per meter and time bucket. Missing values are skipped; nothing is weighted by time or interpolated."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from wattfleet.functions.times import DAY_SECONDS, bucket_start, midnight, secon
 from wattfleet.functions.values import finite
 from wattfleet.operators.buckets import Rule, fill_buckets, grid, lay_on, spans, with_buckets
 from wattfleet.readings import POWERS, measure_columns, project
+from wattfleet.scaling.census import Census
 from wattfleet.scaling.quantiles import aggregate_with_medians, medians_of_counts
 from wattfleet.workspace import materialize
 
@@ -34,26 +36,32 @@ _AGGREGATES = {
 STATISTICS = (*_AGGREGATES, "median", "prod")
 
 
-def bucket_statistics(readings: DataFrame, rule: Rule, statistics: Mapping[str, Sequence[str]]) -> DataFrame:
+def bucket_statistics(
+    readings: DataFrame, rule: Rule, statistics: Mapping[str, Sequence[str]], census: Census = Census()
+) -> DataFrame:
     """``n_rows`` and a column ``<measure>_<statistic>`` for each one asked for, in the buckets that hold readings."""
     wanted = [(measure, statistic) for measure, names in statistics.items() for statistic in names]
     unknown = sorted({statistic for _, statistic in wanted} - set(STATISTICS))
     if unknown:
         raise ValueError(f"Unknown statistics {unknown}; choose from {', '.join(STATISTICS)}")
+    is_within_a_day = rule.unit == "second" and DAY_SECONDS % rule.size == 0
     table = aggregate_with_medians(
         with_buckets(project(readings, list(statistics)), rule),
         ["meter_id", "bucket"],
         [F.expr("count(*) AS n_rows"), *(_aggregate(measure, name) for measure, name in wanted if name != "median")],
         {f"{measure}_median": measure for measure, name in wanted if name == "median"},
+        census.most_per_day if is_within_a_day else math.inf,
     )
     return table.selectExpr("meter_id", "bucket", "n_rows", *(f"{measure}_{name}" for measure, name in wanted))
 
 
-def resample(readings: DataFrame, rule: str, statistics: Mapping[str, Sequence[str]]) -> DataFrame:
+def resample(
+    readings: DataFrame, rule: str, statistics: Mapping[str, Sequence[str]], census: Census = Census()
+) -> DataFrame:
     """``bucket_statistics`` for every bucket from each meter's first to its last. Empty ones count 0."""
     width = Rule.parse(rule)
     counts = ["n_rows", *(f"{measure}_count" for measure, names in statistics.items() if "count" in names)]
-    return fill_buckets(bucket_statistics(readings, width, statistics), width).fillna(0, counts)
+    return fill_buckets(bucket_statistics(readings, width, statistics, census), width).fillna(0, counts)
 
 
 def mean_series(readings: DataFrame, rule: str = "5min", measures: Sequence[str] | None = None) -> DataFrame:

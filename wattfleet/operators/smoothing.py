@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame
 from wattfleet.functions.sql import exprs, listed
 from wattfleet.functions.values import finite
 from wattfleet.readings import IDENTITY, one_or_more, project
+from wattfleet.scaling.census import Census
 from wattfleet.scaling.series import BLOCK, Series
 
 
-def trailing_mean(readings: DataFrame, measure: str | Sequence[str] = "p1", size: int = 60) -> DataFrame:
+def trailing_mean(
+    readings: DataFrame, measure: str | Sequence[str] = "p1", size: int = 60, census: Census = Census()
+) -> DataFrame:
     """The mean of each reading and the ``size - 1`` before it; null unless all of them have a value."""
     if size < 1:
         raise ValueError("A rolling mean needs at least one row")
@@ -25,10 +28,13 @@ def trailing_mean(readings: DataFrame, measure: str | Sequence[str] = "p1", size
 
     # Spark goes through the whole window for every row. A NaN shows in the sum, which spares counting the values too.
     values = readings.selectExpr(*IDENTITY, *(f"nvl({finite(name)}, double('nan')) AS {name}" for name in measures))
-    return Series.split(values).look_back(size - 1, means).select(*IDENTITY, *(f"{name}_rolling" for name in measures))
+    series = Series.split(values, census=census)
+    return series.look_back(size - 1, means).select(*IDENTITY, *(f"{name}_rolling" for name in measures))
 
 
-def exponential_mean(readings: DataFrame, measure: str | Sequence[str] = "p1", span: float = 20) -> DataFrame:
+def exponential_mean(
+    readings: DataFrame, measure: str | Sequence[str] = "p1", span: float = 20, census: Census = Census()
+) -> DataFrame:
     """The weighted mean of all values so far, where each step back shrinks a weight by (span - 1) / (span + 1).
 
     A row without a value ages the weights and repeats the mean. The mean is a ratio of two linear recurrences, so
@@ -38,7 +44,7 @@ def exponential_mean(readings: DataFrame, measure: str | Sequence[str] = "p1", s
     if span <= 1:
         raise ValueError("The span must exceed 1")
     decay, measures = (span - 1) / (span + 1), one_or_more(measure)
-    series = Series.split(project(readings, measures))
+    series = Series.split(project(readings, measures), census=census)
     # Both passes over the blocks read this one shuffle.
     blocks = series.rows.repartition("meter_id", BLOCK)
     last_places, figures, state = [], ["count(*) AS n_rows"], ["meter_id STRING", f"{BLOCK} BIGINT"]

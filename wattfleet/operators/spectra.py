@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wattfleet.readings import project
+from wattfleet.scaling.census import Census
 from wattfleet.scaling.long_fft import squared_magnitudes
 from wattfleet.scaling.series import Series
 from wattfleet.scaling.skew import by_group_size
@@ -27,7 +28,12 @@ def whole_series_spectrum(
 
 
 def short_time_spectrum(
-    readings: DataFrame, measure: str = "v1n", size: int = 1024, overlap: int = 128, samples_per_minute: float = 12
+    readings: DataFrame,
+    measure: str = "v1n",
+    size: int = 1024,
+    overlap: int = 128,
+    samples_per_minute: float = 12,
+    census: Census = Census(),
 ) -> DataFrame:
     """The one-sided power density of every full segment of ``size`` values, under a Hann taper."""
     if size < 3 or not 0 <= overlap < size:
@@ -55,7 +61,7 @@ def short_time_spectrum(
     # A group of segments also needs the first ``overlap`` values of the group after it.
     groups = f"sequence(greatest(0L, floor((place - {overlap}) / {stride})), place DIV {stride})"
     return (
-        Series.split(_samples(readings, measure))
+        Series.split(_samples(readings, measure), census=census)
         .numbered("place")
         .selectExpr("meter_id", "place", "value", f"explode({groups}) AS _group")
         .groupBy("meter_id", "_group")

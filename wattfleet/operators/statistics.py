@@ -11,6 +11,7 @@ from wattfleet.catalog import Catalog, column_names
 from wattfleet.functions.sql import array, exprs, listed, literal
 from wattfleet.functions.values import is_finite
 from wattfleet.readings import catalog_columns, measure_columns, numbered_values, project
+from wattfleet.scaling.census import Census
 from wattfleet.scaling.limits import GROUP_ROWS
 from wattfleet.scaling.quantiles import bracketed_quantiles, quantile_of_sorted, sketched_brackets
 from wattfleet.scaling.skew import attach, fits_broadcast
@@ -49,6 +50,7 @@ def describe(
     measures: Sequence[str] | None = None,
     percentiles: Sequence[float] = QUARTILES,
     by_size: Collection[str] = (),
+    census: Census = Census(),
 ) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact percentiles for each meter and measure, logged or not.
 
@@ -68,7 +70,8 @@ def describe(
     readings = readings.selectExpr("meter_id", *sized)
     firsts = range(0, len(measures), _MEASURES_PER_SCAN)
     scans = [_Scan(first, measures[first : first + _MEASURES_PER_SCAN]) for first in firsts]
-    if readings.count() <= GROUP_ROWS.of(readings.sparkSession):
+    n_rows = readings.count() if census.rows is None else census.rows
+    if n_rows <= GROUP_ROWS.of(readings.sparkSession):
         return _united(_described_by_sorting(readings, scan.measures, fractions) for scan in scans)
     brackets = _united(_brackets(readings, scan, fractions) for scan in scans)
     brackets = materialize(brackets.withColumn("_owner", F.monotonically_increasing_id()))

@@ -8,6 +8,7 @@ from wattfleet.functions.sql import listed
 from wattfleet.functions.times import DAY
 from wattfleet.operators.resample import resample
 from wattfleet.readings import IDENTITY, one_or_more, per_measure, project
+from wattfleet.scaling.census import Census
 from wattfleet.scaling.series import Series
 
 LAGS = (1, 2, 3, 4)
@@ -17,7 +18,13 @@ def step_column(measure: str, lag: int = 1) -> str:
     return f"{measure}_step{lag}"
 
 
-def steps(readings: DataFrame, measures: Sequence[str], lags: Sequence[int] = (1,), daily: bool = False) -> DataFrame:
+def steps(
+    readings: DataFrame,
+    measures: Sequence[str],
+    lags: Sequence[int] = (1,),
+    daily: bool = False,
+    census: Census = Census(),
+) -> DataFrame:
     """Each reading with a ``step_column`` per measure and lag: its value less the one ``lag`` rows earlier.
 
     With ``daily``, no step crosses midnight and the rows also have their ``day``.
@@ -27,7 +34,7 @@ def steps(readings: DataFrame, measures: Sequence[str], lags: Sequence[int] = (1
     values, keys = project(readings, measures), ["meter_id"]
     if daily:
         values, keys = values.selectExpr("*", f"{DAY} AS day"), ["meter_id", "day"]
-    return Series.split(values, keys).look_back(
+    return Series.split(values, keys, census).look_back(
         max(lags),
         lambda window: [
             f"{measure} - lag({measure}, {lag}) OVER ({window}) AS {step_column(measure, lag)}"
@@ -48,7 +55,11 @@ def lagged_differences(readings: DataFrame, measure: str = "p1", lags: Sequence[
 
 
 def step_noise(
-    readings: DataFrame, measure: str | Sequence[str] = "p1", below_w: float = 50, rule: str = "5min"
+    readings: DataFrame,
+    measure: str | Sequence[str] = "p1",
+    below_w: float = 50,
+    rule: str = "5min",
+    census: Census = Census(),
 ) -> DataFrame:
     """How restless a load is between switchings: the deviation, per bucket, of its steps smaller than ``below_w``.
 
@@ -60,7 +71,7 @@ def step_noise(
             "meter_id", "bucket", "value_count AS n_steps", "value_std AS noise_w"
         )
 
-    stepped = steps(readings, one_or_more(measure))
+    stepped = steps(readings, one_or_more(measure), census=census)
     if isinstance(measure, str):
         return noise(stepped.selectExpr(*IDENTITY, f"{step_column(measure)} AS value"))
     return per_measure(stepped, {name: step_column(name) for name in measure}, noise)

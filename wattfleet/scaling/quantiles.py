@@ -8,6 +8,7 @@ Cells of fixed width need two passes over the rows. With *brackets* that a sketc
 and Rivest, 1975), one is enough: it keeps the few values inside them, and only counts the others.
 """
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import batched
@@ -89,15 +90,20 @@ def bracketed_quantiles(
 
 
 def aggregate_with_medians(
-    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], medians: Mapping[str, str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregates: Sequence[Column],
+    medians: Mapping[str, str],
+    at_most: float = math.inf,
 ) -> DataFrame:
     """Group ``rows`` into ``aggregates`` and the exact medians of some columns, whose values are finite or null.
 
-    A group that fits one task is sorted there. The others get their medians from ``exact_quantiles``.
+    A group that fits one task is sorted there. The others get their medians from ``exact_quantiles``. Groups that
+    are known to have ``at_most`` as many rows as fit are not counted first.
     """
     if not medians:
         return rows.groupBy(*keys).agg(*aggregates)
-    crowded = crowded_groups(rows, keys)
+    crowded = crowded_groups(rows, keys) if at_most > GROUP_ROWS.of(rows.sparkSession) else None
     if crowded is None:
         return _with_sorted_medians(rows, keys, aggregates, medians)
 

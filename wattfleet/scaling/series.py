@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wattfleet.functions.sql import exprs, listed, struct
 from wattfleet.functions.times import DAY
+from wattfleet.scaling.census import Census
 from wattfleet.scaling.limits import GROUP_ROWS
 from wattfleet.scaling.skew import any_crowded, by_group_size
 from wattfleet.workspace import materialize
@@ -46,10 +47,10 @@ class Series:
         return cls(numbered, keys, has_seams="day" not in keys)
 
     @classmethod
-    def split(cls, rows: DataFrame, keys: Sequence[str] = ("meter_id",)) -> Series:
+    def split(cls, rows: DataFrame, keys: Sequence[str] = ("meter_id",), census: Census = Census()) -> Series:
         """Cut at midnight, and cut the days that are too crowded for one task into ranges of about equal size."""
         daily = cls.by_day(rows, keys)
-        if not any_crowded(daily.rows, [*keys, BLOCK]):
+        if not any_crowded(daily.rows, [*keys, BLOCK], census.most_per_day):
             return daily
 
         def in_ranges(crowded: DataFrame) -> DataFrame:

@@ -16,9 +16,12 @@ Plan = Callable[[DataFrame], DataFrame]
 _MOST_SALTED_KEYS = 100_000
 
 
-def any_crowded(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some group has too many rows for one task. The job reads only the keys and shuffles only counts."""
-    return not _over_limit(rows, keys).isEmpty()
+def any_crowded(rows: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> bool:
+    """Whether some group has too many rows for one task. The job reads only the keys and shuffles only counts.
+
+    No job runs if the groups are known to have ``at_most`` as many rows as fit.
+    """
+    return at_most > GROUP_ROWS.of(rows.sparkSession) and not _over_limit(rows, keys).isEmpty()
 
 
 def crowded_groups(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame | None:
