@@ -5,6 +5,7 @@ import pytest
 from tests.builders import NAN, at, fleet, rows, rows_on_disk, series, table, write_files
 from wattfleet.folders import Folder
 from wattfleet.jobs import audit, daily_table, ingest, inspection, maintenance, reports, retention
+from wattfleet.scaling.layout import TASK
 from wattfleet.sources import ledger
 from wattfleet.sources.store import READINGS, Change, Store
 
@@ -209,6 +210,38 @@ def test_retention_survives_a_stop_and_takes_in_late_readings(spark, tmp_path, m
     assert stores()[0].read().inputFiles() == newer_files
 
 
+def test_retention_writes_odd_rows_to_the_archive_from_the_tasks_that_summarize_them(spark, tmp_path, monkeypatch):
+    store, archive = (Store(spark, str(tmp_path / name)) for name in ("meters.store", "archive.store"))
+    usual, nameless = series(spark, [at(0), at(1), None], p1=[1, NAN, 3]), series(spark, [at(0)], None, p1=[5])
+    store.commit(Change(READINGS, usual.union(usual).union(nameless)))
+    commit, changes = Store.commit, []
+    monkeypatch.setattr(Store, "commit", lambda to, *new, **notes: changes.extend(new) or commit(to, *new, **notes))
+    retention.age_out(store, archive, at(days=1).date())
+
+    assert [TASK in change.rows.columns for change in changes if change.table == retention.SUMMARIES] == [True]
+    assert rows(retention.both_tiers(store, archive), "tier", "meter_id", "ts", "n_rows", "p1_mean") == [
+        ("archive", None, at(0), 1, 5),
+        ("archive", "A", at(0), 4, 1),
+        *[("raw", "A", None, 1, 3)] * 2,
+    ]
+
+
+@pytest.mark.parametrize("parcel_holds", ["nothing", "one file", "summaries"])
+def test_retention_finishes_any_parcel_that_a_stop_has_left(spark, tmp_path, parcel_holds):
+    store, archive = (Store(spark, str(tmp_path / name)) for name in ("meters.store", "archive.store"))
+    first, second = series(spark, [at(0)], p1=[10]), series(spark, [at(1)], p1=[30])
+    if parcel_holds == "summaries":
+        retention.summarize(first).write.parquet(f"{store.folder.path}/_parcels/left")
+    else:
+        store.commit(Change(READINGS, first))
+    store.commit(Change(READINGS, second), parcel="left")
+    if parcel_holds == "one file":
+        moved = min(store.files(READINGS))
+        store.folder.move(moved, f"_parcels/left/{moved}")
+    retention.age_out(store, archive, at(days=1).date())
+    assert rows(retention.both_tiers(store, archive), "tier", "n_rows", "p1_mean") == [("archive", 2, 20)]
+
+
 def test_retention_leaves_no_copy_and_names_the_folders_that_it_frees(spark, tmp_path):
     store, archive = (Store(spark, str(tmp_path / name)) for name in ("meters.store", "archive.store"))
     store.commit(Change(READINGS, fleet(series(spark, [at(0), at(1), at(days=1)], p1=[1, 2, 3]), 10)))

age_out_store: write summaries once, straight to the archive

Symptom: Retention wrote its summaries to a parcel, then read them twice, shuffled them and wrote them again.
Evidence: On 2.4 million readings, that round trip read 1,572,662 rows and shuffled 189 MB.
Fix: The parcel now holds the old days' own files, moved by renaming. The tasks that summarise them also write the archive, and only a run that meets archived days merges. A stopped run is still finished by the next.
Effect: at 1 GB of input CPU 1788 -> 1484 s, shuffle 5.11 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.32 GB, longest task 38 -> 42 s, peak JVM execution memory of a task 411 -> 1342 MB; at 6 GB of input CPU 8747 -> 6656 s, shuffle 30.50 -> 21.93 GB, spill 21.93 -> 12.62 GB, read 19.97 -> 13.46 GB, longest task 55 -> 58 s, peak JVM execution memory of a task 1174 -> 1342 MB; with hot keys, at 1 GB of input CPU 1951 -> 1550 s, shuffle 5.03 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 2.37 GB, longest task 44 -> 37 s, peak JVM execution memory of a task 344 -> 274 MB.

@@ -1,11 +1,12 @@
 """Retention: readings before a cut-off day leave the store, and live on in an archive as five-minute summaries.
 
-Store and archive cannot change in one step. So the summaries are first written to a *parcel*, and the store notes
-its name as it gives up the readings. The archive takes the parcel in together with that name, and never takes one
-twice. A run that stopped in between is finished by the next; one that does not stop clears its parcel away.
+Store and archive cannot change in one step. So the store notes the name of a *parcel*, and moves the files of the old
+days there. The archive takes in their summaries together with that name, and never takes a parcel twice. A run that
+stopped in between is finished by the next. Only then does the parcel join the store's replaced files.
 """
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -37,32 +38,34 @@ def age_out(store: Store, archive: Store, cut_off: date) -> list[str]:
     """
     if left_behind := store.notes.get("parcel"):
         _hand_over(store, archive, left_behind)
-    for name in store.folder.names(_PARCELS):
-        store.folder.move(f"{_PARCELS}/{name}", f"{REPLACED}/{name}")
 
     if old_days := [day for day in store.days(READINGS) if day < cut_off.isoformat()]:
-        old, name = store.read(READINGS, old_days), uuid.uuid4().hex
-        parcel = _parcel(store, name)
-        with parcel.temporary(kept_on_failure=True):
-            summarize(old).write.parquet(parcel.path, "append")
-            store.commit(Change(READINGS, old.limit(0), retired=store.files(READINGS, old_days)), parcel=name)
-            _hand_over(store, archive, name)
+        old_files, name = store.files(READINGS, old_days), uuid.uuid4().hex
+        store.commit(parcel=name)
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            list(pool.map(lambda path: store.folder.move(path, f"{_PARCELS}/{name}/{path}"), old_files))
+        _hand_over(store, archive, name)
+
+    for name in store.folder.names(_PARCELS):
+        store.folder.move(f"{_PARCELS}/{name}", f"{REPLACED}/{name}")
     return store.unused_folders() + archive.unused_folders()
 
 
-def summarize(readings: DataFrame) -> DataFrame:
+def summarize(readings: DataFrame, keep_tasks: bool = False) -> DataFrame:
+    """The five-minute summaries. With ``keep_tasks``, a store writes them from the tasks that make them."""
     measures = measure_columns(readings)
     figures = (f"{how}({name}) AS {name}_{kind}" for name in measures for kind, how in _STATISTICS.items())
     # A summary is wider than a reading, so for a meter that logs seldom it is the summaries that fill a task.
-    per_measure = f"greatest(n_rows, {len(_STATISTICS)} * least(n_rows, {3600 // BUCKET_SECONDS}))"
+    # They count twice, as the task both aggregates them and sorts them for writing.
+    per_measure = f"greatest(n_rows, {2 * len(_STATISTICS)} * least(n_rows, {3600 // BUCKET_SECONDS}))"
     dealt = deal(project(readings, measures), f"{len(measures) + 1} * {per_measure}")
-    return (
+    summaries = (
         dealt.selectExpr("*", f"{bucket_start(BUCKET_SECONDS)} AS _bucket")
         .groupBy("meter_id", "_bucket", *task_key(dealt))
         .agg(*exprs("min(seq) AS seq", "count(*) AS n_rows", *figures))
         .withColumnRenamed("_bucket", "ts")
-        .drop(TASK)
     )
+    return summaries if keep_tasks else summaries.drop(TASK)
 
 
 def both_tiers(store: Store, archive: Store) -> DataFrame:
@@ -85,14 +88,27 @@ def _parcel(store: Store, name: str) -> Folder:
 def _hand_over(store: Store, archive: Store, name: str) -> None:
     receipt = store.spark.sql(f"SELECT {literal(name)} AS hand_over")
     if HAND_OVERS not in archive or archive.read(HAND_OVERS).join(receipt, "hand_over").isEmpty():
-        summaries = store.spark.read.parquet(_parcel(store, name).path)
-        if SUMMARIES in archive:
-            earlier = archive.read(SUMMARIES, days_of(summaries)).drop("day")
-            summaries = _merged(summaries.unionByName(earlier, allowMissingColumns=True))
+        summaries, days = _unpacked(store, _parcel(store, name))
+        if SUMMARIES in archive and days.intersection(archive.days(SUMMARIES)):
+            earlier = archive.read(SUMMARIES, days).drop("day")
+            summaries = _merged(summaries.drop(TASK).unionByName(earlier, allowMissingColumns=True))
         archive.commit(Change(SUMMARIES, summaries, "replace_days"), Change(HAND_OVERS, receipt, by=None))
     store.commit(parcel=None)
 
 
+def _unpacked(store: Store, parcel: Folder) -> tuple[DataFrame, set[str]]:
+    """The summaries of a parcel, and their days. A stopped run may have left it incomplete, or empty."""
+    if any(name.endswith(".parquet") for name in parcel.names()):
+        # Earlier versions filled a parcel with summaries instead of readings.
+        summaries = store.spark.read.parquet(parcel.path)
+        return summaries, days_of(summaries)
+    folders = [name for name in parcel.names(READINGS) if parcel.names(f"{READINGS}/{name}")]
+    readings = store.read(days=())
+    if folders:
+        readings = store.spark.read.schema(readings.schema).parquet(f"{parcel.path}/{READINGS}")
+    return summarize(readings, keep_tasks=True), {name.removeprefix("day=") for name in folders}
+
+
 def _merged(summaries: DataFrame) -> DataFrame:
     figures = ["min(seq) AS seq", "sum(n_rows) AS n_rows"]
     for name in (column.removesuffix("_mean") for column in summaries.columns if column.endswith("_mean")):
